@@ -1,0 +1,35 @@
+"""Small numeric building blocks."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def at_least(value: Column, floor: float) -> Column:
+    """Raise a value to ``floor``. Unlike ``greatest``, null stays null."""
+    return F.when(value < floor, floor).otherwise(value)
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """Keep a value within ``low`` and ``high``; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def is_true(condition: Column) -> Column:
+    """A condition with "unknown" read as false."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def total(value: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: the sum over the rows that meet ``where``, and 0 over nothing."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+
+
+def mapped(key: Column | str, values: Mapping) -> Column:
+    """Look a key up in a small literal mapping; an unlisted key gives null."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.coalesce(*(F.when(key == name, F.lit(value)) for name, value in values.items()), F.lit(None))
