@@ -22,9 +22,12 @@ from haulwatt.sources.workspace import materialize, output_folder
 
 
 def publish_pings(table: Table, pings: DataFrame) -> DataFrame:
-    """Publish messages split by vehicle family and UTC day, in files of even size."""
-    split = ["vehicle_type", "day"]
-    return table.publish(pings.withColumn("day", utc_date("ts")).hint("rebalance", *split), partition_by=split)
+    """Publish messages split by ``vehicle_type`` and UTC day, in files of even size.
+
+    The folders go by a copy of the type, ``family``, because a folder name cannot tell empty from null.
+    """
+    split = {"family": F.col("vehicle_type"), "day": utc_date("ts")}
+    return table.publish(pings.withColumns(split).hint("rebalance", *split), partition_by=list(split))
 
 
 def conform_archive_telemetry(

@@ -78,6 +78,9 @@ class Table:
         """Replace the table and return the rows as read back from it."""
         replaced = self._current()
         folder = self._write(rows, file_format, partition_by)
+        if partition_by and not any("=" in name for name in (self.location / folder).names()):
+            # Without rows there are no partition folders from which to read the partition columns.
+            return self._scan(self._commit(replaced, rows.schema, "parquet", {}))
         return self._scan(self._commit(replaced, rows.schema, file_format, {"all": folder}))
 
 
