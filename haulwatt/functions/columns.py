@@ -1,4 +1,4 @@
-"""Small numeric building blocks."""
+"""Small general building blocks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    """A column, given as such or by name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(costly: Column) -> Column:
+    """The same value, as a one-row generator, which Catalyst does not copy into each later filter that uses it."""
+    return F.explode(F.array(costly))
+
+
 def at_least(value: Column, floor: float) -> Column:
     """Raise a value to ``floor``. Unlike ``greatest``, null stays null."""
     return F.when(value < floor, floor).otherwise(value)
@@ -25,11 +35,10 @@ def is_true(condition: Column) -> Column:
 
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet ``where``, and 0 over nothing."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+    return F.coalesce(F.sum(value if where is None else F.when(where, as_column(value))), F.lit(0))
 
 
 def mapped(key: Column | str, values: Mapping) -> Column:
     """Look a key up in a small literal mapping; an unlisted key gives null."""
-    key = F.col(key) if isinstance(key, str) else key
+    key = as_column(key)
     return F.coalesce(*(F.when(key == name, F.lit(value)) for name, value in values.items()), F.lit(None))

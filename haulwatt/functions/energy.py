@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulwatt.functions.numbers import is_true
+from haulwatt.functions.columns import is_true
 
 # Consumption: an empty vehicle's rate, the extra share at full load, and the payload assumed
 # where none is on record.
@@ -55,8 +55,3 @@ def usable_kwh() -> Column:
 def payload_kg() -> Column:
     """The vehicle's payload capacity, or the fleet default."""
     return F.coalesce("payload_capacity_kg", F.lit(DEFAULT_PAYLOAD_KG))
-
-
-def load_share() -> Column:
-    """Cargo as a share of payload capacity; unknown cargo counts as none."""
-    return F.coalesce("cargo_weight_kg", F.lit(0)) / F.greatest(payload_kg(), F.lit(1))

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulwatt.functions.columns import as_column, clamp
+
 EARTH_RADIUS_KM = 6371.0
 
 
 def great_circle_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
     """Haversine distance between two positions in degrees; null if a coordinate is."""
-    north1, north2 = F.radians(lat1), F.radians(lat2)
-    across = F.pow(F.sin((F.radians(lon2) - F.radians(lon1)) / 2), 2)
-    haversine = F.pow(F.sin((north2 - north1) / 2), 2) + F.cos(north1) * F.cos(north2) * across
-    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
+    lat1, lon1, lat2, lon2 = (as_column(degrees) for degrees in (lat1, lon1, lat2, lon2))
+    north, east = (F.pow(F.sin(F.radians(step) / 2), 2) for step in (lat2 - lat1, lon2 - lon1))
+    haversine = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamp(haversine, 0.0, 1.0)))
 
 
 def cartesian_km(latitude: Column | str, longitude: Column | str) -> tuple[Column, Column, Column]:

@@ -1,13 +1,12 @@
 """Strict JSON parsing, forgiving field conversion and compact encoding.
 
-Records are parsed to ``map<string,string>`` rather than to a struct. Makers use keys that differ
-only by case or hold dots and spaces, and a value of the wrong type must cost its own column
-only. Nested objects and arrays stay JSON text and are parsed when asked for.
+Every field is first read as text and then converted, so that a value of the wrong type costs only
+its own column. Nested objects and arrays stay JSON text and are parsed when asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,8 +16,18 @@ from haulwatt.functions.clock import iso_text
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z"
-_DATE = r"^\d{4}-\d\d-\d\d\z"
-_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[-+]\d\d:?\d\d)?\z"
+_WHOLE_NUMBER = r"^\s*[-+]?\d+(?=(\.0*)?\s*\z)"
+
+# What the text of a field must look like to be read as each type.
+_PATTERNS = {
+    "boolean": r"^(true|false)\z",
+    "int": _WHOLE_NUMBER,
+    "bigint": _WHOLE_NUMBER,
+    "double": _NUMBER,
+    "decimal": _NUMBER,
+    "date": r"^\d{4}-\d\d-\d\d\z",
+    "timestamp": r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[-+]\d\d:?\d\d)?\z",
+}
 
 
 def _sole_value(text: Column | str, value_type: str) -> Column:
@@ -31,9 +40,14 @@ def _sole_value(text: Column | str, value_type: str) -> Column:
     return F.get(F.get(F.filter(F.array(values), lambda found: F.size(found) == 2), 0), 0)
 
 
-def parse_record(text: Column | str) -> Column:
-    """Untrusted text as a map of its fields; null unless it is exactly one JSON object."""
-    return _sole_value(text, "map<string,string>")
+def parse_record(text: Column | str, keys: Sequence[str] = ()) -> Column:
+    """Untrusted text as the texts of its fields; null unless it is exactly one JSON object.
+
+    With ``keys`` the result is a struct, and all other fields are skipped. Without, it is a map,
+    which also holds keys that differ only by case or contain dots and spaces.
+    """
+    declared = ",".join(f"{key}:string" for key in keys)
+    return _sole_value(text, f"struct<{declared}>" if keys else "map<string,string>")
 
 
 def parse_list(text: Column | str) -> Column:
@@ -56,37 +70,21 @@ def first_filled(*texts: Column) -> Column:
     return F.coalesce(*(F.when(text != "", text) for text in texts))
 
 
-def _as_instant(text: Column) -> Column:
-    with_seconds = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00")
-    with_zone = F.when(text.rlike(r"[T ][\d:.]+\z"), F.concat(with_seconds, F.lit("Z"))).otherwise(with_seconds)
-    return F.when(text.rlike(_INSTANT), with_zone.try_cast("timestamp"))
-
-
-def _as_whole_number(text: Column, type_name: str) -> Column:
-    number = read_as(text, "decimal(38,18)")
-    return F.coalesce(text.try_cast(type_name), F.when(number % 1 == 0, number.try_cast(type_name)))
-
-
 def read_as(text: Column, type_name: str) -> Column:
     """A field's text as the given type, or null if it cannot be read as one.
 
-    Quoted numbers count as numbers. Times are ISO 8601, and UTC unless they give an offset.
+    Quoted numbers count as numbers. Times are ISO 8601, and UTC unless they give an offset. The
+    patterns keep out what a cast alone would let through, such as "NaN", "yes" or a bare year.
     """
     if type_name == "string":
         return text
     if type_name == "array<string>":
         return elements(text)
-    if type_name == "boolean":
-        return F.when(text == "true", True).when(text == "false", False)
+    readable = F.regexp_extract(text, _PATTERNS[type_name.partition("(")[0]], 0)
     if type_name == "timestamp":
-        return _as_instant(text)
-    if type_name == "date":
-        return F.when(text.rlike(_DATE), text.try_cast("date"))
-    if type_name in ("int", "bigint"):
-        return _as_whole_number(text, type_name)
-    if type_name == "double" or type_name.startswith("decimal"):
-        return F.when(text.rlike(_NUMBER), text.try_cast(type_name))
-    raise ValueError(f"no conversion from JSON text to {type_name}")
+        with_seconds = F.regexp_replace(readable, r"^(.{16})(?!:)", "$1:00")
+        readable = F.regexp_replace(with_seconds, r"^(.{19}[.\d]*)\z", "$1Z")
+    return readable.try_cast(type_name)
 
 
 def encodable(fields: Iterable[StructField]) -> list[Column]:
@@ -100,3 +98,9 @@ def encodable(fields: Iterable[StructField]) -> list[Column]:
 def encode(*columns: Column | str) -> Column:
     """Columns as one compact JSON object with explicit nulls."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def merge_objects(*columns: str) -> Column:
+    """Compact JSON objects that have no key in common, as one."""
+    contents = (F.when(F.col(name) != "{}", F.substring(name, 2, F.length(name) - 2)) for name in columns)
+    return F.concat(F.lit("{"), F.concat_ws(",", *contents), F.lit("}"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulwatt.functions.numbers import is_true
+from haulwatt.functions.columns import is_true
 
 TRUCK = "human_driven"
 POD = "autonomous_pod"

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import MICROS_PER_SECOND, plus_seconds, seconds_between
+from haulwatt.functions.columns import is_true, mapped
 from haulwatt.functions.message import is_driving
-from haulwatt.functions.numbers import is_true, mapped
 from haulwatt.operators.messages import BY_VEHICLE, IDENTITY, distinct_messages
 from haulwatt.operators.rows import stack
 from haulwatt.operators.series import Measure, Series
@@ -81,11 +81,11 @@ def raise_threshold_alerts(telemetry: DataFrame) -> DataFrame:
             for code, severity, reading, limit in THRESHOLDS
         )
     )
-    already_reported = is_true(F.array_contains("alerts", F.col("code")))
+    already_reported = is_true(F.array_contains("alerts", F.col("code"))).alias("already_reported")
     return (
         telemetry.select(*IDENTITY, "alerts", F.inline(checks))
         .where("is_raised")
-        .select("event_id", "code", "severity", "vehicle_id", "ts", "reading", already_reported.alias("already_reported"))
+        .select("event_id", "code", "severity", "vehicle_id", "ts", "reading", already_reported)
         .distinct()
     )
 

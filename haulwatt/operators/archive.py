@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulwatt.functions import json
 from haulwatt.functions.clock import midnight
-from haulwatt.functions.numbers import total
+from haulwatt.functions.columns import total
 from haulwatt.operators.feeds import line_bytes
 from haulwatt.operators.ledger import SHIPMENT_MESSAGE
 from haulwatt.operators.rows import last_per, stack

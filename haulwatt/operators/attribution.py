@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulwatt.functions.columns import clamp, is_true
 from haulwatt.functions.energy import CHARGE_EFFICIENCY
 from haulwatt.functions.geo import great_circle_km, whole_metres
 from haulwatt.functions.message import is_driving
-from haulwatt.functions.numbers import clamp, is_true
 from haulwatt.operators.charging import mean_intensity
 from haulwatt.operators.messages import COUNTER_COLUMNS, MESSAGE_ORDER, distinct_messages, with_intervals
 from haulwatt.operators.rows import overall, stack

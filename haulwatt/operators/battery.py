@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import DAY, exact_seconds_between, midnight
+from haulwatt.functions.columns import at_least
 from haulwatt.functions.message import POD
-from haulwatt.functions.numbers import at_least
 from haulwatt.operators.history import VEHICLE_DAY, by_date, distinct_snapshots, full_cycles, latest_snapshots, rise
 from haulwatt.operators.rows import overall
 from haulwatt.operators.vehicles import in_service_at, with_battery_specs
@@ -24,12 +24,12 @@ LOWEST_MODEL_SOH_PCT = 60.0
 TRUCK_AGEING = (0.005, 85.0)
 POD_AGEING = (0.003, 92.0)
 
+_WEAR_READINGS = ("state_of_health_pct", "cumulative_energy_kwh", "fast_charge_sessions_total")
+
 
 def asset_health(vehicles: DataFrame, vehicle_days: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per listed vehicle: its latest health, cycles and fast charging, beside what its age predicts."""
-    latest = latest_snapshots(
-        vehicle_days, "state_of_health_pct", "cumulative_energy_kwh", "charge_sessions_total", "fast_charge_sessions_total"
-    )
+    latest = latest_snapshots(vehicle_days, *_WEAR_READINGS, "charge_sessions_total")
     days = at_least(F.floor(exact_seconds_between(in_service_at(), "as_of") / DAY), 0).cast("int")
 
     def aged(points_per_day: float, floor: float) -> Column:
@@ -57,7 +57,7 @@ def asset_health(vehicles: DataFrame, vehicle_days: DataFrame, specs: DataFrame)
 
 def model_wear(vehicle_days: DataFrame, vehicles: DataFrame, specs: DataFrame) -> DataFrame:
     """Health as cycling, fast charging and age should have left it, beside the health reported."""
-    usage = distinct_snapshots(vehicle_days, "state_of_health_pct", "cumulative_energy_kwh", "fast_charge_sessions_total")
+    usage = distinct_snapshots(vehicle_days, *_WEAR_READINGS)
     packs = with_battery_specs(vehicles.where(F.col("battery_capacity_kwh") > 0), specs)
     days = rise(F.unix_date("report_date"))
     cycles = at_least(rise("cumulative_energy_kwh"), 0) / F.col("battery_capacity_kwh")

@@ -36,7 +36,8 @@ def _requests(sessions: DataFrame, legs: DataFrame, depots: DataFrame, packs: Da
     departures = legs.select("vehicle_id", F.col("dispatched_at").alias("started_at"), "dispatch_id")
     time_line = Series(["vehicle_id"], ["started_at", "start_event_id", "dispatch_id"])
     duration = seconds_between("started_at", "ended_at")
-    stays = time_line.with_next(stack([materialize(sessions), departures])).where((F.col("grid_kwh") > 0) & (duration > 0))
+    drew_energy = (F.col("grid_kwh") > 0) & (duration > 0)
+    stays = time_line.with_next(stack([materialize(sessions), departures])).where(drew_energy)
     # The observed mean power already reflects the charger in use and the taper.
     power = F.least(F.col("grid_kwh") * HOUR / duration, "max_charger_power_kw", "pack_limit_kw")
     shifted = {"from": plus_seconds("started_at", -DAY_STARTS_AT), "to": plus_seconds("ended_at", -DAY_STARTS_AT)}

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import HOUR, seconds_between, utc_date, utc_hour
+from haulwatt.functions.columns import total
 from haulwatt.functions.energy import CHARGE_EFFICIENCY, grid_kwh, is_fast
-from haulwatt.functions.numbers import total
 from haulwatt.operators.depots import with_nearest_depot
 from haulwatt.operators.messages import (
     BY_VEHICLE,
@@ -17,7 +17,7 @@ from haulwatt.operators.messages import (
     step_measures,
     valid_intervals,
 )
-from haulwatt.operators.rows import overall, split_by_period
+from haulwatt.operators.rows import first_per, overall, split_by_period
 from haulwatt.operators.series import Measure, Series
 from haulwatt.sources.workspace import materialize
 
@@ -202,7 +202,7 @@ def choose_chargers(pack_limits: DataFrame, depots: DataFrame, charger_types: Da
     pages = depots.groupBy(F.pmod(F.hash("depot_id"), F.lit(page_count)).alias("page")).agg(
         F.collect_list(F.struct("depot_id", "max_charger_power_kw")).alias("depots")
     )
-    powers = charger_types.dropna(subset="power_kw").groupBy("power_kw").agg(F.min("charger_name").alias("charger_name"))
+    powers = first_per(charger_types.dropna(subset="power_kw"), ["power_kw"], ["charger_name"])
     catalogue = overall(powers, F.sort_array(F.collect_list(F.struct("power_kw", "charger_name"))))
     strongest = F.array_max(F.filter("catalogue", lambda charger: charger["power_kw"] <= F.col("limit_kw")))
     return (

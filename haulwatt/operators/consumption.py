@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import HOUR, period_number, utc_date
-from haulwatt.functions.energy import EMPTY_KWH_PER_KM, FULL_LOAD_PENALTY, load_share
+from haulwatt.functions.columns import total
+from haulwatt.functions.energy import EMPTY_KWH_PER_KM, FULL_LOAD_PENALTY, payload_kg
 from haulwatt.functions.message import DRIVING_COLUMNS, is_driving
-from haulwatt.functions.numbers import total
 from haulwatt.operators.messages import COUNTER_COLUMNS, narrow, valid_intervals, with_intervals
 from haulwatt.operators.rows import overall, stack
 from haulwatt.operators.weather import RouteWeather
@@ -52,24 +52,38 @@ def efficiency_by_maker(pings: DataFrame) -> DataFrame:
     return _use_per_vehicle(steps).groupBy("oem").agg(*_efficiency(F.count("*")))
 
 
-def _driving_effort(telemetry: DataFrame, vehicles: DataFrame, weather: RouteWeather, *columns: str) -> DataFrame:
-    """Valid driving intervals with ``weather_km``, their distance weighted by the weather, and ``load_share``."""
-    driving = valid_intervals(telemetry, *DRIVING_COLUMNS, "cargo_weight_kg", *columns).where(is_driving())
+def _driving_effort(telemetry: DataFrame, vehicles: DataFrame, weather: RouteWeather, **group: Column) -> DataFrame:
+    """Valid driving intervals totalled per vehicle and ``group``.
+
+    Beside ``km`` and ``kwh`` it gives ``weather_km``, the distance weighted by the weather, and
+    ``loaded_km``, which is weighted by the share of the payload carried as well.
+    """
+    driving = valid_intervals(telemetry.withColumns(group), *DRIVING_COLUMNS, "cargo_weight_kg", *group)
+    weather_km = F.col("km") * F.coalesce("consumption_factor", F.lit(1.0))
     return (
-        weather.attach(driving, "ts")
+        weather.attach(driving.where(is_driving()), "ts")
+        .groupBy("vehicle_id", *group)
+        .agg(
+            F.sum("km").alias("km"),
+            F.sum("kwh").alias("kwh"),
+            F.sum(weather_km).alias("weather_km"),
+            total(weather_km * F.col("cargo_weight_kg")).alias("kg_km"),
+        )
         .join(vehicles.select("vehicle_id", "payload_capacity_kg"), "vehicle_id", "left")
-        .withColumns({"weather_km": F.col("km") * F.coalesce("consumption_factor", F.lit(1.0)), "load_share": load_share()})
+        .withColumn("loaded_km", F.col("kg_km") / F.greatest(payload_kg(), F.lit(1)))
     )
 
 
 def against_expectation(telemetry: DataFrame, vehicles: DataFrame, weather: RouteWeather) -> DataFrame:
     """Metered energy per vehicle and day, beside what distance, load and weather predict."""
-    expected = F.col("weather_km") * EMPTY_KWH_PER_KM * (1 + FULL_LOAD_PENALTY * F.col("load_share"))
-    return (
-        _driving_effort(telemetry, vehicles, weather)
-        .groupBy("vehicle_id", utc_date("ts").alias("report_date"))
-        .agg(F.sum("km").alias("distance_km"), F.sum("kwh").alias("metered_kwh"), F.sum(expected).alias("expected_kwh"))
-        .withColumn("metered_to_expected", F.try_divide("metered_kwh", "expected_kwh"))
+    expected = EMPTY_KWH_PER_KM * (F.col("weather_km") + FULL_LOAD_PENALTY * F.col("loaded_km"))
+    return _driving_effort(telemetry, vehicles, weather, report_date=utc_date("ts")).select(
+        "vehicle_id",
+        "report_date",
+        F.col("km").alias("distance_km"),
+        F.col("kwh").alias("metered_kwh"),
+        expected.alias("expected_kwh"),
+        F.try_divide(F.col("kwh"), expected).alias("metered_to_expected"),
     )
 
 
@@ -80,15 +94,8 @@ def fit_rates(telemetry: DataFrame, vehicles: DataFrame, weather: RouteWeather)
     ``u`` its weather-weighted distance and ``v`` that distance times load. The normal equations
     need five sums per maker, so the fit is one aggregation.
     """
-    hours = (
-        _driving_effort(telemetry, vehicles, weather, "oem")
-        .groupBy("oem", "vehicle_id", period_number("ts", HOUR))
-        .agg(
-            F.sum("kwh").alias("y"),
-            F.sum("weather_km").alias("u"),
-            F.sum(F.col("weather_km") * F.col("load_share")).alias("v"),
-        )
-    )
+    effort = _driving_effort(telemetry, vehicles, weather, oem=F.col("oem"), hour=period_number("ts", HOUR))
+    hours = effort.withColumnsRenamed({"kwh": "y", "weather_km": "u", "loaded_km": "v"})
     uu, uv, vv, uy, vy = (F.sum(F.col(left) * F.col(right)) for left, right in ("uu", "uv", "vv", "uy", "vy"))
     determinant = F.when(uv * uv < _COLLINEAR * uu * vv, uu * vv - uv * uv)
     empty_rate, load_rate = (uy * vv - vy * uv) / determinant, (vy * uu - uy * uv) / determinant
@@ -104,9 +111,8 @@ def by_weather(telemetry: DataFrame, legs: DataFrame, weather: RouteWeather) ->
     """Consumption, speed and lateness under each weather condition, and relative to clear weather."""
     driving = valid_intervals(telemetry, *DRIVING_COLUMNS).where(is_driving())
     settled = legs.where(F.col("delivered_on_time").isNotNull()).withColumnRenamed("dispatched_at", "ts")
-    traffic = stack(
-        [driving.select("route_id", "ts", "km", "kwh", "seconds"), settled.select("route_id", "ts", "delivered_on_time")]
-    )
+    measured = driving.select("route_id", "ts", "km", "kwh", "seconds")
+    traffic = stack([measured, settled.select("route_id", "ts", "delivered_on_time")])
     conditions = materialize(
         weather.attach(traffic, "ts")
         .fillna({"weather_condition": "unknown"})

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import HOUR, plus_seconds, seconds_between, utc_date
+from haulwatt.functions.columns import total
 from haulwatt.functions.energy import payload_kg
-from haulwatt.functions.numbers import total
 from haulwatt.operators.rows import overall
 from haulwatt.operators.weather import RouteWeather, with_rolling_resistance
 

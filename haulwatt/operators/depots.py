@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulwatt.functions.columns import evaluated_once
 from haulwatt.functions.geo import cartesian_km, great_circle_km, whole_metres
 from haulwatt.functions.message import is_driving
 from haulwatt.operators.messages import IDENTITY, distinct_messages
@@ -24,20 +25,23 @@ def with_nearest_depot(rows: DataFrame, depots: DataFrame, radius_km: float = DE
     def cell(km: Column) -> Column:
         return F.floor(km / (2 * radius_km))
 
-    def candidate(depot: Column) -> Column:
-        km = great_circle_km("latitude", "longitude", depot["latitude"], depot["longitude"])
-        found = F.struct(km.alias("depot_km"), depot["depot_id"].alias("depot_id"), depot["region"].alias("price_zone"))
-        return F.when(km <= radius_km, found)
+    def km_to(depot: Column) -> Column:
+        return great_circle_km("latitude", "longitude", depot["latitude"], depot["longitude"])
 
     coordinates = dict(zip(_AXES, cartesian_km("latitude", "longitude")))
     reach = depots
     for axis, km in coordinates.items():
         reach = reach.withColumn(axis, F.explode(F.sequence(cell(km - radius_km), cell(km + radius_km))))
     sites = F.collect_list(F.struct("depot_id", "region", "latitude", "longitude"))
+    ranked = F.transform("_nearby", lambda depot: F.struct(km_to(depot).alias("km"), depot.alias("depot")))
+    nearest = F.when(F.size("_nearby") > 1, F.array_min(ranked)["depot"]).otherwise(F.get("_nearby", 0))
+    found = {"depot_id": F.col("_nearest.depot_id"), "price_zone": F.col("_nearest.region"), "depot_km": F.col("_km")}
     return (
         rows.withColumns({axis: cell(km) for axis, km in coordinates.items()})
         .join(reach.groupBy(*_AXES).agg(sites.alias("_nearby")), _AXES, "left")
-        .select(*rows.columns, F.inline_outer(F.array(F.array_min(F.transform("_nearby", candidate)))))
+        .withColumn("_nearest", evaluated_once(nearest))
+        .withColumn("_km", evaluated_once(km_to(F.col("_nearest"))))
+        .select(*rows.columns, *(F.when(F.col("_km") <= radius_km, value).alias(name) for name, value in found.items()))
     )
 
 

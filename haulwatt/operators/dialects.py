@@ -13,7 +13,7 @@ from haulwatt.functions import json
 from haulwatt.functions.clock import iso_text, period_start
 from haulwatt.functions.message import ARCHIVE_FEED, POD, names_of, sensor_defects
 from haulwatt.operators.rows import first_per, stack
-from haulwatt.sources.records import REASONS, accepted, field, shed_accepted_text, with_fields, with_record
+from haulwatt.sources.records import REASONS, accepted, field, parse_lines, shed_accepted_text, with_fields, with_record
 from haulwatt.sources.schemas import POD_FIELDS, POD_RECORDS, TELEMETRY
 
 # A ping carries every telemetry column but the time of its receipt.
@@ -31,7 +31,7 @@ def _alert(element: Column) -> Column:
 
 
 def _typed_pings(parsed: DataFrame, readings: dict[str, Column]) -> DataFrame:
-    listed = F.coalesce(json.elements(field("alerts")), F.array().cast("array<string>"))
+    listed = F.coalesce(json.elements(F.nullif(field("alerts"), F.lit("[]"))), F.array().cast("array<string>"))
     details = F.filter(F.transform(listed, _alert), lambda alert: alert["code"].isNotNull())
     sources = {
         "vehicle_id": json.first_filled(field("truck_id"), field("pod_id")),
@@ -77,11 +77,10 @@ def first_copies(lines: DataFrame) -> DataFrame:
     return first_per(keyed, ["event_id", "_rejected_line"], ["line_id"]).drop("_rejected_line")
 
 
-def parse_pod_records(raw: DataFrame, text: str) -> DataFrame:
-    """Add to each row of JSON text its identity, the fields that only pods send, and ``reasons``."""
+def parse_pod_lines(lines: DataFrame) -> DataFrame:
+    """Add to each line its identity, the fields that only pods send, and ``reasons``."""
     identity = {"event_id": "string", "pod_id": "string", "ts": "timestamp"}
-    sources = {"ts": json.read_as(field("timestamp"), "timestamp")}
-    return with_fields(with_record(raw, text), {**identity, **POD_RECORDS, **POD_FIELDS}, list(identity), sources)
+    return parse_lines(lines, {**identity, **POD_RECORDS, **POD_FIELDS}, list(identity), keys={"ts": "timestamp"})
 
 
 def flatten_pod_records(pods: DataFrame) -> DataFrame:
@@ -95,14 +94,18 @@ def merge_copies(telemetry: DataFrame, lines: DataFrame, hub_messages: DataFrame
     The vehicle's own archive is trusted over the live feed. After that, what is stored stays, a
     file goes before the hub, and the earliest copy wins. Adds ``loaded_from`` and ``copy_count``.
     """
-    filed = accepted(parse_pings(lines, "line_text", dialects)).withColumn("received_at", F.lit(None).cast("timestamp"))
-    sent = accepted(parse_pings(hub_messages, "body", dialects)).withColumn("received_at", F.col("enqueued_at"))
-    places = {"stored": (telemetry, F.lit(0)), "file": (filed, F.col("line_id")), "hub": (sent, F.col("sequence_number"))}
+    filed = accepted(parse_pings(lines, "line_text", dialects))
+    sent = accepted(parse_pings(hub_messages, "body", dialects))
+    places = {
+        "stored": telemetry,
+        "file": filed.select(*PING, "line_id"),
+        "hub": sent.select(*PING, "sequence_number", F.col("enqueued_at").alias("received_at")),
+    }
     copies = stack(
-        rows.select(*TELEMETRY, F.lit(place).alias("loaded_from"), F.lit(rank).alias("_rank"), copy.alias(f"_{place}"))
-        for rank, (place, (rows, copy)) in enumerate(places.items())
+        rows.withColumns({"loaded_from": F.lit(place), "rank": F.lit(rank)})
+        for rank, (place, rows) in enumerate(places.items())
     )
-    preference = [~F.col("ingested_by").eqNullSafe(ARCHIVE_FEED), "_rank", "_file", "_hub"]
+    preference = [~F.col("ingested_by").eqNullSafe(ARCHIVE_FEED), "rank", "line_id", "sequence_number"]
     merged = first_per(copies, ["event_id"], preference, copy_count=F.count("*"))
     return merged.select(*TELEMETRY, "loaded_from", "copy_count")
 
@@ -119,19 +122,18 @@ def to_dialect_lines(telemetry: DataFrame, dialects: DataFrame) -> DataFrame:
     unchanged = [name for name in PING if name not in ("vehicle_id", "ts", "soc_pct", "speed_kmh")]
     id_key = F.when(F.col("vehicle_type") == POD, "pod_id").otherwise("truck_id")
     readings = F.create_map(*(name for alias in _ALIASED.items() for name in alias))
-    objects = (
-        F.to_json(F.create_map(id_key, "vehicle_id")),
-        json.encode(iso_text(period_start("ts", 1)).alias("timestamp"), *unchanged),
-        F.to_json(F.map_filter(readings, lambda key, _: ~key.isin(unchanged))),
-    )
-    contents = (json.first_filled(text.substr(F.lit(2), F.length(text) - 2)) for text in objects)
-    return messages.select("vehicle_type", F.concat(F.lit("{"), F.concat_ws(",", *contents), F.lit("}")).alias("line_text"))
+    parts = {
+        "sender": F.to_json(F.create_map(id_key, "vehicle_id")),
+        "common": json.encode(iso_text(period_start("ts", 1)).alias("timestamp"), *unchanged),
+        "readings": F.to_json(F.map_filter(readings, lambda key, _: ~key.isin(unchanged))),
+    }
+    return messages.withColumns(parts).select("vehicle_type", json.merge_objects(*parts).alias("line_text"))
 
 
 def describe_dialect_lines(lines: DataFrame, dialects: DataFrame) -> DataFrame:
     """What a consumer finds in each exported line: the keys in use and the values under them."""
-    parsed = _with_maker_keys(with_record(lines.select("line_text"), "line_text").withColumn("oem", field("oem")), dialects)
-    return parsed.select(
+    parsed = with_record(lines.select("line_text"), "line_text").withColumn("oem", field("oem"))
+    return _with_maker_keys(parsed, dialects).select(
         field("event_id").alias("event_id"),
         field("vehicle_type").alias("vehicle_type"),
         F.when(field("pod_id").isNotNull(), "pod_id").otherwise("truck_id").alias("id_key"),

@@ -35,8 +35,8 @@ def readiness(states: DataFrame) -> DataFrame:
         .when(utc_hour("ts").between(*SHIFT_HOURS), "available")
         .otherwise("off_shift")
     )
-    range_km = F.col("usable_kwh") / PLANNING_KWH_PER_KM
-    return states.select("vehicle_id", "ts", "soc_pct", "usable_kwh", range_km.alias("range_km"), verdict.alias("readiness"))
+    range_km = (F.col("usable_kwh") / PLANNING_KWH_PER_KM).alias("range_km")
+    return states.select("vehicle_id", "ts", "soc_pct", "usable_kwh", range_km, verdict.alias("readiness"))
 
 
 def _at_depots(states: DataFrame, depots: DataFrame) -> DataFrame:
@@ -86,6 +86,6 @@ def suggest_drivers(legs: DataFrame, drivers: DataFrame) -> DataFrame:
         legs.join(local, "origin_depot_id", "left")
         .withColumns({"pool_kind": kind, "pool_depot": depot, "pool_size": size})
         .withColumn("seat", seat)
-        .join(seats, [*pool, "seat"], "left")
-        .select("dispatch_id", "origin_depot_id", "pool_kind", "pool_size", F.col("driver_id").alias("suggested_driver_id"))
+        .join(seats.withColumnRenamed("driver_id", "suggested_driver_id"), [*pool, "seat"], "left")
+        .select("dispatch_id", "origin_depot_id", "pool_kind", "pool_size", "suggested_driver_id")
     )

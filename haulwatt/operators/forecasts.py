@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import DAY, HOUR, plus_seconds, seconds_between, utc_hour
-from haulwatt.functions.numbers import at_least, clamp, total
+from haulwatt.functions.columns import at_least, clamp, total
 from haulwatt.operators.deliveries import nominal_hours
 from haulwatt.operators.history import VEHICLE_DAY, distinct_snapshots, rise
 from haulwatt.operators.rows import overall

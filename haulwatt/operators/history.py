@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import utc_date
+from haulwatt.functions.columns import as_column, is_true
 from haulwatt.functions.energy import effective_capacity_kwh, is_fast, payload_kg
 from haulwatt.functions.message import ROLLUP_FEED
-from haulwatt.functions.numbers import is_true
 from haulwatt.operators.messages import BY_VEHICLE, MESSAGE_ORDER, distinct_messages
 from haulwatt.operators.rows import last_per, stack
 from haulwatt.operators.vehicles import with_battery_specs
@@ -38,8 +38,7 @@ def by_date() -> WindowSpec:
 
 def rise(value: Column | str) -> Column:
     """How much a value grew since the vehicle's previous day on record; null on its first."""
-    value = F.col(value) if isinstance(value, str) else value
-    return value - F.lag(value).over(by_date())
+    return as_column(value) - F.lag(value).over(by_date())
 
 
 def distinct_snapshots(vehicle_days: DataFrame, *columns: str) -> DataFrame:
@@ -80,7 +79,8 @@ def merge_rollup(vehicle_days: DataFrame, rolled_up: DataFrame) -> DataFrame:
 
     def continued(counter: str, started: str) -> Column:
         opening = F.last(F.when(F.col("_is_before_pings"), F.col(counter)), ignorenulls=True).over(by_date())
-        return F.when(is_derived, F.coalesce(opening, F.lit(0)) + F.sum(started).over(by_date())).otherwise(F.col(counter))
+        running = F.coalesce(opening, F.lit(0)) + F.sum(started).over(by_date())
+        return F.when(is_derived, running).otherwise(F.col(counter))
 
     counted = days.withColumn("_is_before_pings", ~F.max(is_derived).over(by_date())).withColumns(
         {
@@ -122,9 +122,8 @@ def increments(vehicle_days: DataFrame) -> DataFrame:
 def enrich(vehicle_days: DataFrame, vehicles: DataFrame, depots: DataFrame, specs: DataFrame) -> DataFrame:
     """Every snapshot with its vehicle, home region and battery figures. No day is lost to a missing lookup."""
     homes = depots.select(F.col("depot_id").alias("home_depot_id"), F.col("region").alias("home_region"))
-    fleet = vehicles.join(homes, "home_depot_id", "left")
-    days = distinct_snapshots(vehicle_days, "state_of_health_pct").join(fleet, "vehicle_id", "left")
-    return with_battery_specs(days, specs).select(
+    days = distinct_snapshots(vehicle_days, "state_of_health_pct").join(vehicles, "vehicle_id", "left")
+    return with_battery_specs(days.join(homes, "home_depot_id", "left"), specs).select(
         *VEHICLE_DAY,
         "oem",
         "vehicle_type",

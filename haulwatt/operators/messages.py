@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import HOUR, seconds_between
-from haulwatt.functions.numbers import is_true
+from haulwatt.functions.columns import is_true
 from haulwatt.operators.rows import last_per
 from haulwatt.operators.series import Series
 from haulwatt.sources.schemas import TELEMETRY, Schema

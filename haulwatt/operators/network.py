@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from haulwatt.functions.columns import is_true
 from haulwatt.functions.energy import CHARGE_TARGET_SOC_PCT, PLANNING_KWH_PER_KM, effective_capacity_kwh
 from haulwatt.functions.geo import great_circle_km
-from haulwatt.functions.numbers import is_true
 from haulwatt.operators.history import latest_snapshots
 from haulwatt.operators.rows import first_per, last_per, overall, stack
 from haulwatt.sources.workspace import materialize

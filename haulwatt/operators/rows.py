@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import period_number, plus_seconds
 
+# The most rows of a few narrow columns that are sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def _pick(choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence, extra: dict) -> DataFrame:
     """An aggregate rather than a ranking window: each task passes on one row per key, however hot."""
@@ -39,6 +42,15 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark narrow, materialized rows for broadcast if they prove few.
+
+    Spark does not know the size of checkpointed rows. Beyond the limit a join shuffles, and
+    adaptive execution splits its hot keys.
+    """
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def split_by_period(spans: DataFrame, start: str, end: str, width: int) -> DataFrame:
     """One row per span and epoch-aligned period that it overlaps. Spans must last a second or more.
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import utc_date
+from haulwatt.functions.columns import total
 from haulwatt.functions.message import POD, is_driving
-from haulwatt.functions.numbers import total
 from haulwatt.operators.alerts import ALERT_CLASSES, reports
 from haulwatt.operators.messages import intervals
 
@@ -43,12 +43,10 @@ def pod_safety_days(telemetry: DataFrame) -> DataFrame:
     def share(condition: Column | str) -> Column:
         return F.count_if(condition) / F.count("*")
 
-    is_pod = F.col("vehicle_type") == POD
-    # An interval ends at the vehicle's next message, even one that is labelled with another type.
-    messages = telemetry.join(telemetry.where(is_pod).select("vehicle_id").distinct(), "vehicle_id", "left_semi")
+    # Pods are picked after pairing: an interval ends at the vehicle's next message, however that is labelled.
     return (
-        intervals(messages, "vehicle_type", "safety", "perception", "safety_confidence_score")
-        .where(is_pod)
+        intervals(telemetry, "vehicle_type", "safety", "perception", "safety_confidence_score")
+        .where(F.col("vehicle_type") == POD)
         .groupBy("vehicle_id", utc_date("ts").alias("report_date"))
         .agg(
             F.count("*").alias("message_count"),

@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 # The sample has a fixed number of slots, which bounds everything that is broadcast here.
 _CUTS_PER_PARTITION = 8
-_MAX_CUTS = 2**17 - 1
+_MAX_CUTS = 2**16 - 1
+
+# Cutting at every few sampled rows evens out the segments, and leaves small keys uncut.
+_SAMPLES_PER_CUT = 4
 
 _KEY, _POSITION, _CUTS, _SEGMENT = "_series_key", "_series_position", "_series_cuts", "_series_segment"
 
@@ -118,21 +121,23 @@ class Series:
     def _segmented(self, rows: DataFrame) -> DataFrame:
         """Add the key's sorted cut points and the row's segment: how many of them lie at or before it."""
         partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        slots = min(int(partitions) * _CUTS_PER_PARTITION - 1, _MAX_CUTS)
+        most_cuts = min(int(partitions) * _CUTS_PER_PARTITION - 1, _MAX_CUTS)
         # Structs compare field by field with nulls equal and first, which is how windows treat them.
         placed = rows.withColumns({_KEY: F.struct(*self.keys), _POSITION: F.struct(*self.order)})
         draw = F.xxhash64(*self.keys, *self.order)
         cuts = (
             placed.where(F.pmod(draw, F.lit(self.sample_one_in)) == 0)
-            .groupBy(F.pmod(F.hash(draw), F.lit(slots)))
-            .agg(F.min(F.struct(draw, _KEY, _POSITION)).alias("cut"))
-            .groupBy(F.col("cut")[_KEY].alias(_KEY))
-            .agg(F.sort_array(F.collect_list(F.col("cut")[_POSITION])).alias(_CUTS))
+            .groupBy(F.pmod(F.hash(draw), F.lit(most_cuts * _SAMPLES_PER_CUT)))
+            .agg(F.min(F.struct(draw, _KEY, _POSITION)).alias("drawn"))
+            .groupBy(F.col("drawn")[_KEY].alias(_KEY))
+            .agg(F.sort_array(F.collect_list(F.col("drawn")[_POSITION])).alias("sample"))
+            .where(F.size("sample") >= _SAMPLES_PER_CUT)
+            .select(_KEY, F.filter("sample", lambda _, index: (index + 1) % _SAMPLES_PER_CUT == 0).alias(_CUTS))
         )
         located = placed.join(F.broadcast(cuts), _KEY, "left").withColumn(_SEGMENT, F.lit(0))
         # A binary search, one projection per step. Unlike a lambda it stays in generated code,
         # where the cut points are read in place rather than copied for each row.
-        for bit in reversed(range(slots.bit_length())):
+        for bit in reversed(range(most_cuts.bit_length())):
             further = F.col(_SEGMENT) + 2**bit
             reached = F.get(_CUTS, further - 1) <= F.col(_POSITION)
             located = located.withColumn(_SEGMENT, F.when(reached, further).otherwise(F.col(_SEGMENT)))

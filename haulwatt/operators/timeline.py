@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import DAY, HOUR, period_number, plus_seconds, seconds_between, utc_date
+from haulwatt.functions.columns import is_true, mapped, total
 from haulwatt.functions.message import (
     DRIVING_COLUMNS,
     PING_SECONDS,
@@ -19,7 +20,6 @@ from haulwatt.functions.message import (
     names_of,
     operating_state,
 )
-from haulwatt.functions.numbers import is_true, mapped, total
 from haulwatt.operators.messages import (
     BY_VEHICLE,
     COUNTER_COLUMNS,

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions import json
+from haulwatt.functions.columns import mapped
 from haulwatt.functions.message import POD, TRUCK
-from haulwatt.functions.numbers import mapped
 from haulwatt.operators.rows import last_per
 from haulwatt.sources.lookups import POD_FILE, TRUCK_FILE, Lookups
 from haulwatt.sources.schemas import VEHICLES
@@ -78,14 +78,12 @@ def backfill(
     """
     options = mapped("oem", {maker: list(listed) for maker, listed in chemistries.items()})
     drawn = F.get(options, F.pmod(F.xxhash64("vehicle_id"), F.array_size(options)).cast("int"))
-    sizes = (
-        F.struct(F.abs(F.col("battery_capacity_kwh") - size).alias("off"), F.lit(size).alias("size"), F.lit(kg).alias("kg"))
-        for size, kg in payloads.items()
-    )
+    sizes = (F.struct(F.abs(F.col("battery_capacity_kwh") - size), F.lit(size).alias("size")) for size in payloads)
+    nearest_size = F.array_min(F.array(*sizes))["size"]
     return vehicles.withColumns(
         {
             "battery_chemistry": F.coalesce("battery_chemistry", drawn, F.lit(DEFAULT_CHEMISTRY)),
-            "payload_capacity_kg": F.coalesce("payload_capacity_kg", F.array_min(F.array(*sizes))["kg"]),
+            "payload_capacity_kg": F.coalesce("payload_capacity_kg", mapped(nearest_size, payloads)),
             "chemistry_added": F.col("battery_chemistry").isNull(),
             "payload_added": F.col("payload_capacity_kg").isNull(),
         }

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import HOUR, period_number, period_start, utc_date, utc_hour
+from haulwatt.functions.columns import mapped
 from haulwatt.functions.message import DRIVING_COLUMNS, is_driving
-from haulwatt.functions.numbers import mapped
 from haulwatt.operators.messages import IDENTITY, distinct_messages
 from haulwatt.operators.rows import overall
 from haulwatt.sources.warehouse import Warehouse
@@ -33,21 +33,24 @@ class RouteWeather(NamedTuple):
         """The three tables of a warehouse."""
         return cls(*(warehouse[name] for name in cls._fields))
 
-    def regions(self) -> DataFrame:
-        """``route_id`` and ``region`` of every route whose origin is a listed depot."""
-        origins = self.depots.select(F.col("depot_id").alias("origin"), "region")
-        return self.routes.join(origins, "origin").select("route_id", "region")
-
     def attach(self, rows: DataFrame, instant: str) -> DataFrame:
         """Add the region and readings for each row's ``route_id`` at an instant, or nulls."""
-        return with_weather(rows.join(self.regions(), "route_id", "left"), self.weather_hours, instant)
+        return self.at_depot(self.with_origin(rows), F.col("origin"), instant)
 
+    def with_origin(self, rows: DataFrame) -> DataFrame:
+        """Add the listed ``origin`` of each row's route."""
+        return rows.join(self.routes.select("route_id", "origin"), "route_id", "left")
 
-def with_weather(rows: DataFrame, weather_hours: DataFrame, instant: str) -> DataFrame:
-    """Add the readings of each row's ``region`` in the hour of an instant. No other hour stands in."""
-    hours = weather_hours.select("region", "observed_at", *_READINGS).distinct()
-    dated = rows.withColumn("observed_at", period_start(instant, HOUR))
-    return dated.join(hours, ["region", "observed_at"], "left").select(*rows.columns, *_READINGS)
+    def at_depot(self, rows: DataFrame, depot: Column, instant: str) -> DataFrame:
+        """Add a depot's ``region`` and its readings in the hour of an instant. No other hour stands in."""
+        regions = self.depots.select(F.col("depot_id").alias("_depot"), "region")
+        hours = self.weather_hours.select("region", "observed_at", *_READINGS).distinct()
+        return (
+            rows.withColumns({"_depot": depot, "observed_at": period_start(instant, HOUR)})
+            .join(regions, "_depot", "left")
+            .join(hours, ["region", "observed_at"], "left")
+            .select(*rows.columns, "region", *_READINGS)
+        )
 
 
 def with_rolling_resistance(rows: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -59,14 +62,10 @@ def with_rolling_resistance(rows: DataFrame, conditions: DataFrame) -> DataFrame
 
 def message_weather(telemetry: DataFrame, vehicles: DataFrame, weather: RouteWeather) -> DataFrame:
     """The weather of every message: on its route while driving, else at the vehicle's home depot."""
-    homes = vehicles.join(weather.depots, F.col("home_depot_id") == F.col("depot_id"))
-    located = (
-        distinct_messages(telemetry, *DRIVING_COLUMNS)
-        .join(weather.regions(), "route_id", "left")
-        .join(homes.select("vehicle_id", F.col("region").alias("home_region")), "vehicle_id", "left")
-        .select(*IDENTITY, F.when(is_driving(), F.col("region")).otherwise(F.col("home_region")).alias("region"))
-    )
-    return with_weather(located, weather.weather_hours, "ts")
+    messages = weather.with_origin(distinct_messages(telemetry, *DRIVING_COLUMNS))
+    based = messages.join(vehicles.select("vehicle_id", "home_depot_id"), "vehicle_id", "left")
+    depot = F.when(is_driving(), F.col("origin")).otherwise(F.col("home_depot_id"))
+    return weather.at_depot(based, depot, "ts").select(*IDENTITY, "region", *_READINGS)
 
 
 def normal_temperature_c(instant: str) -> Column:

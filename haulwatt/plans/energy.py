@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatt.functions.numbers import total
+from haulwatt.functions.columns import total
 from haulwatt.operators import charge_planning, charging, consumption, vehicles
 from haulwatt.operators.rows import overall
 from haulwatt.operators.weather import RouteWeather

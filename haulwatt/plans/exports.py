@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from haulwatt.functions import json
 from haulwatt.functions.clock import midnight
+from haulwatt.functions.columns import total
 from haulwatt.functions.message import POD, TRUCK
-from haulwatt.functions.numbers import total
 from haulwatt.operators import archive, dialects, feeds, history, ledger
 from haulwatt.operators.messages import last_messages, message_schema
 from haulwatt.operators.rows import first_per, stack
@@ -80,7 +80,7 @@ def _write_output(warehouse: Warehouse, folder: Location, name: str) -> DataFram
     ordered = rows.orderBy(output.time, rows.columns[0])
     lines = Table(folder / name).publish(to_json_lines(ordered), file_format="text")
     at = F.coalesce(json.read_as(field(output.time), "timestamp"), midnight(json.read_as(field(output.time), "date")))
-    found = with_record(lines, "line_text").select(
+    found = with_record(lines, "line_text", output.subject, output.time).select(
         field(output.subject).alias("subject"), at.alias("at"), feeds.line_bytes("line_text").alias("size")
     )
     return found.select(

@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatt.functions import json
 from haulwatt.functions.clock import utc_date
 from haulwatt.operators import archive, dialects, history, ledger, weather
 from haulwatt.sources import schemas
 from haulwatt.sources.drop import read_lines
-from haulwatt.sources.records import accepted, field, screened, with_fields, with_record
+from haulwatt.sources.records import accepted, parse_lines, screened
 from haulwatt.sources.tables import Table
 from haulwatt.sources.warehouse import PING_FILES, POD_PING_FILE, ROLLUP_FILE, SHIPMENT_FILE, WEATHER_FILE, Warehouse
 from haulwatt.sources.workspace import materialize, output_folder
@@ -75,7 +74,7 @@ def conform_archive_telemetry(
 
 def flatten_pod_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the pods' nested perception, planning and safety records into a typed table."""
-    parsed = dialects.parse_pod_records(Warehouse(spark, data_dir).lines(POD_PING_FILE), "line_text")
+    parsed = dialects.parse_pod_lines(Warehouse(spark, data_dir).lines(POD_PING_FILE))
     return dialects.flatten_pod_records(accepted(dialects.first_copies(parsed)))
 
 
@@ -104,8 +103,8 @@ def load_shipment_ledger(
 ) -> DataFrame:
     """Upsert the shipment file into the ledger, and write ``legs`` in dispatch order."""
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
-    parsed = with_record(read_lines(warehouse, drop_dir, SHIPMENT_FILE), "line_text")
-    typed = with_fields(parsed, schemas.LEGS, required=["dispatch_id", "vehicle_id", "dispatched_at"])
+    lines = read_lines(warehouse, drop_dir, SHIPMENT_FILE)
+    typed = parse_lines(lines, schemas.LEGS, required=["dispatch_id", "vehicle_id", "dispatched_at"])
     loaded_from = F.when(F.col("outcome") == "kept", "stored").otherwise("file")
     with screened(typed, Table(folder / "shipment_quarantine")) as loaded:
         merged = archive.apply_lines(warehouse["legs"], loaded, ["dispatch_id"])
@@ -125,12 +124,8 @@ def load_rollup_history(
 ) -> DataFrame:
     """Merge the late and corrected days of the daily rollup file into the history, and write ``vehicle_days``."""
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
-    typed = with_fields(
-        with_record(read_lines(warehouse, drop_dir, ROLLUP_FILE), "line_text"),
-        schemas.VEHICLE_DAYS,
-        required=history.VEHICLE_DAY,
-        sources={"report_date": json.read_as(field("date"), "date")},
-    )
+    lines = read_lines(warehouse, drop_dir, ROLLUP_FILE)
+    typed = parse_lines(lines, schemas.VEHICLE_DAYS, required=history.VEHICLE_DAY, keys={"report_date": "date"})
     with screened(typed, Table(folder / "rollup_quarantine")) as loaded:
         merged = archive.apply_lines(warehouse["vehicle_days"], loaded, history.VEHICLE_DAY)
         return Table(folder / "vehicle_days").publish(merged).drop("ingested_by")
@@ -157,8 +152,7 @@ def load_weather_feed(
     """Merge the weather pull into ``weather_hours``, adding road condition, resistance and temperature anomaly."""
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
     key = ["region", "observed_at"]
-    parsed = with_record(read_lines(warehouse, drop_dir, WEATHER_FILE), "line_text")
-    typed = with_fields(parsed, schemas.WEATHER_HOURS, required=key)
+    typed = parse_lines(read_lines(warehouse, drop_dir, WEATHER_FILE), schemas.WEATHER_HOURS, required=key)
     with screened(typed, Table(folder / "weather_quarantine")) as loaded:
         merged = archive.apply_lines(warehouse["weather_hours"], loaded, key).drop("outcome")
         enriched = weather.enrich_hours(merged, warehouse.lookups.keyed("weather_conditions"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions import json
+from haulwatt.functions.columns import evaluated_once
 from haulwatt.functions.message import names_of
 from haulwatt.sources.schemas import Schema
 from haulwatt.sources.tables import Table
@@ -17,12 +18,9 @@ RECORD = "record"
 REASONS = "reasons"
 
 
-def with_record(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``record``, the fields of the JSON object in column ``text``; null if it holds none.
-
-    The one-element ``explode`` keeps Catalyst from copying the parse into each later filter.
-    """
-    return rows.withColumn(RECORD, F.explode(F.array(json.parse_record(text))))
+def with_record(rows: DataFrame, text: str, *keys: str) -> DataFrame:
+    """Add ``record``: the ``keys``, or all fields, of the JSON object in column ``text``; null if it holds none."""
+    return rows.withColumn(RECORD, evaluated_once(json.parse_record(text, keys)))
 
 
 def field(key: Column | str) -> Column:
@@ -54,16 +52,25 @@ def with_fields(
     ``sources`` gives the columns that do not come from the field of the same name.
     """
     typed = parsed.withColumns({**typed_fields(F.col(RECORD), schema), **(sources or {})})
-    lacking = {
-        f"missing_{name}" if schema[name] == "string" else f"invalid_{name}": (
-            json.first_filled(F.col(name)) if schema[name] == "string" else F.col(name)
-        ).isNull()
-        for name in required
-    }
+    lacking = {}
+    for name in required:
+        if schema[name] == "string":
+            lacking[f"missing_{name}"] = json.first_filled(F.col(name)).isNull()
+        else:
+            lacking[f"invalid_{name}"] = F.col(name).isNull()
     reasons = F.when(F.col(RECORD).isNull(), F.lit(["not_a_json_object"])).otherwise(names_of(lacking))
     return typed.withColumn(REASONS, reasons).drop(RECORD)
 
 
+def parse_lines(
+    lines: DataFrame, schema: Schema, required: Sequence[str], keys: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add the schema's columns and ``reasons`` to JSON lines. ``keys`` maps columns to other JSON names."""
+    keys = keys or {}
+    parsed = with_record(lines, "line_text", *(keys.get(name, name) for name in schema))
+    return with_fields(parsed, schema, required, {name: _typed(field(key), schema[name]) for name, key in keys.items()})
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows against which there is no reason."""
     return rows.where(F.size(REASONS) == 0).drop(REASONS)

@@ -13,7 +13,6 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulwatt.sources.paths import Location

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulwatt.functions.clock import HOUR, iso_text, period_start, plus_seconds
+from haulwatt.functions.columns import total
 from haulwatt.functions.message import is_timer
-from haulwatt.functions.numbers import total
 from haulwatt.sources.paths import Location
 from haulwatt.sources.tables import Table
 from haulwatt.sources.warehouse import Warehouse

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from haulwatt.functions import json
 from haulwatt.functions.clock import DAY, HOUR, MINUTE, plus_seconds, seconds_between, utc_date
+from haulwatt.functions.columns import is_true
 from haulwatt.functions.message import ROLLUP_FEED, names_of, operating_state
-from haulwatt.functions.numbers import is_true
 from haulwatt.operators.dialects import PING, parse_pings, with_defect_reasons
 from haulwatt.operators.ledger import SHIPMENT_MESSAGE
 from haulwatt.sources.paths import Location
 from haulwatt.sources.records import REASONS, accepted, field, rejected, with_record
+from haulwatt.sources.schemas import HUB_MESSAGES
 from haulwatt.sources.topic import enqueued_since
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
@@ -40,7 +41,7 @@ def route(messages: DataFrame) -> DataFrame:
         .otherwise("dead_letter")
     )
     vehicle_id = json.first_filled(sender, field("vehicle_id"))
-    return with_record(messages, "body").select(
+    return with_record(messages, "body", "message_type", "ingested_by", "truck_id", "pod_id", "vehicle_id").select(
         *messages.columns,
         vehicle_id.alias("vehicle_id"),
         is_true(vehicle_id == F.col("message_key")).alias("key_matches"),
@@ -91,7 +92,7 @@ def set_aside_pings(checked: DataFrame) -> DataFrame:
 
     Shipment changes and rollups share the topic, but are not failed pings.
     """
-    failed = rejected(checked).select("sequence_number", "enqueued_at", "message_key", "body", "event_id", "ts", REASONS)
+    failed = rejected(checked).select(*HUB_MESSAGES, "event_id", "ts", REASONS)
     is_other_kind = F.col("kind").isin("shipment", "rollup") & F.col("event_id").isNull()
     shelf = F.when(F.col(REASONS) == F.lit(["late"]), "late").otherwise("quarantine")
     return route(failed).where(~is_other_kind).select(*failed.columns, shelf.alias("shelf"))

@@ -16,6 +16,8 @@ from haulwatt.sources.paths import Location
 
 DEFAULT_BATCHES = 3
 
+# A batch has a file for every core, as far as these sizes allow.
+_MIN_ROWS_PER_FILE = 20_000
 _MAX_ROWS_PER_FILE = 2_000_000
 
 # Range partitions are only about equal, so they aim below the limit of a file.
@@ -45,8 +47,8 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The released rows as a streaming DataFrame."""
-        reader = self._released.spark.readStream.schema(self._schema).option("maxFilesPerTrigger", self._files_per_batch)
-        return reader.parquet(self._released.path)
+        reader = self._released.spark.readStream.schema(self._schema)
+        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(self._released.path)
 
     def waiting_batches(self) -> list[list[str]]:
         """The file names of each batch that is still to be released."""
@@ -85,9 +87,10 @@ def _catch_up(queries: Sequence[StreamingQuery]) -> None:
 def _cut_into_files(rows: DataFrame, arrival: str, folder: Location, rows_per_batch: int | None) -> None:
     row_count = rows.count()
     limit = rows_per_batch or math.ceil(row_count / DEFAULT_BATCHES / _FILL) + 1
-    files_per_batch = math.ceil(limit / _MAX_ROWS_PER_FILE)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = max(math.ceil(limit / _MAX_ROWS_PER_FILE), min(cores, limit // _MIN_ROWS_PER_FILE))
     rows_per_file = limit // files_per_batch
-    partitions = max(1, math.ceil(row_count / (rows_per_file * _FILL)))
+    partitions = max(1, round(row_count / (rows_per_file * _FILL)))
     # The input partition breaks ties, so a flood with one arrival time is spread out too.
     ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(partitions, arrival, "_source")
     ordered = ranged.sortWithinPartitions(arrival).drop("_source")

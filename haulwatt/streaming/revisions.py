@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import DAY, period_start, utc_date
 from haulwatt.operators.messages import MESSAGE_ORDER
-from haulwatt.operators.rows import stack
+from haulwatt.operators.rows import broadcast_if_few, stack
 from haulwatt.operators.series import Measure
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import Schema
@@ -77,7 +77,7 @@ class RevisedTable(ABC):
             .groupBy(*keys, "earliest", "days")
             .agg(F.least("earliest", self.redo_from()).alias("since"))
         )
-        starts = rewinds.select(*keys, "since")
+        starts = broadcast_if_few(rewinds.select(*keys, "since"))
         is_redone = F.col(self.first_column) >= F.col("since")
         covered = F.sequence(utc_date(self.first_column), utc_date(self.covers_until())).alias("days")
         touched = stack([rewinds.select("days"), stored.join(starts, keys).where(is_redone).select(covered)])

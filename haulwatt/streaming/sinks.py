@@ -24,7 +24,9 @@ def read_files(stream: DataFrame, folder: Location, name: str) -> DataFrame:
     return folder.spark.read.schema(stream.schema).parquet((folder / name).path)
 
 
-def each_batch(stream: DataFrame, folder: Location, name: str, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, folder: Location, name: str, apply: Callable[[DataFrame], object]
+) -> DataStreamWriter:
     """Hand each micro-batch to ``apply``, which must be idempotent: a batch comes again after a failure."""
     checkpoint = folder / "checkpoints" / name
     return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(lambda batch, _: apply(batch))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import DAY, midnight, plus_seconds, utc_date
-from haulwatt.functions.numbers import total
+from haulwatt.functions.columns import total
 from haulwatt.operators.messages import COUNTER_COLUMNS, intervals, message_schema
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder

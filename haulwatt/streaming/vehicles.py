@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from haulwatt.functions.columns import is_true
 from haulwatt.functions.message import ARCHIVE_FEED, DRIVING_COLUMNS, LIVE_FEED
-from haulwatt.functions.numbers import is_true
 from haulwatt.operators.alerts import light_switch
 from haulwatt.operators.anomalies import regression_flags
 from haulwatt.operators.history import END_OF_DAY, VEHICLE_DAY, rollup_candidates

@@ -53,8 +53,8 @@ VEHICLES = [
 
 _SENDERS = [*VEHICLES[:5], vehicle("v1 "), *[VEHICLES[2]] * 4]
 _PLACES = [(60.0, 15.0), (60.0, 15.0), (60.007, 15.0), (60.5, 15.01), (0.0, 0.0), (0.0, 15.0), (-16.5, -179.999)]
-_CODES = ["brake_fault", "brake_fault", "low_state_of_charge", "over_speed", "harsh_braking", "WARN_LOW_SOC", "Brake_Fault"]
-_BROKEN = ["", " \t", "[]", "null", "17", '"text"', "<gateway timeout>", '{"event_id":"a"}{"event_id":"b"}', "{'a':1}", "{}"]
+_CODES = [*["brake_fault"] * 2, "low_state_of_charge", "over_speed", "harsh_braking", "WARN_LOW_SOC", "Brake_Fault"]
+_BROKEN = ["", " \t", "[]", "null", "17", '"text"', "<timeout>", '{"event_id":"a"}{"event_id":"b"}', "{'a':1}", "{}"]
 
 
 def _telemetry(draw):
@@ -106,7 +106,8 @@ def _telemetry(draw):
             }
             rows.append(ping(seconds, **state, **readings))
     parked = [("V1", 90.0), ("V2", 5.0), ("V3", None)]
-    rows += [ping(400_000, vehicle_id=name, soc_pct=soc, received_at=at(), ingested_by="event_hub_stream") for name, soc in parked]
+    live = {"received_at": at(), "ingested_by": "event_hub_stream"}
+    rows += [ping(400_000, vehicle_id=name, soc_pct=soc, **live) for name, soc in parked]
     rows += draw.choices(rows, k=100) + [rows[0]] * 300
     return draw.sample(rows, len(rows))
 
@@ -149,7 +150,8 @@ def _leg_changes(draw):
 
 
 def _vehicle_days(draw):
-    rows = [vehicle_day(-9, vehicle_id="once"), *(vehicle_day(-n, vehicle_id="V4", state_of_health_pct=79.1) for n in range(7))]
+    rows = [vehicle_day(-9, vehicle_id="once")]
+    rows += [vehicle_day(-number, vehicle_id="V4", state_of_health_pct=79.1) for number in range(7)]
     for name in ("V1", "V2", "V3", "v1 "):
         km, sessions, health = 100.0, 5, 83.0
         for number in sorted(draw.sample(range(-60, 1), 45)):
@@ -214,21 +216,24 @@ def _damaged(draw, record):
 
 def _lookups(draw):
     def hourly(name, **fixed):
-        slots = [(zone, hour) for zone in ("Z1", "Z2") for hour in [*range(22), 5, 6]]
-        return [{"price_zone": zone, "hour_of_day": hour, name: draw.randrange(1, 900) / 100} | fixed for zone, hour in slots]
+        slots = [{"price_zone": zone, "hour_of_day": hour} for zone in ("Z1", "Z2") for hour in [*range(22), 5, 6]]
+        return [slot | fixed | {name: draw.randrange(1, 900) / 100} for slot in slots]
 
-    intensity = "carbon_intensity_gco2_per_kwh"
+    price, intensity = "price_sek_per_kwh", "carbon_intensity_gco2_per_kwh"
     listed = [("data", "truck_pings.ndjson", "ndjson"), ("data", "shipments.ndjson", "ndjson")] * 2
-    listed += [("other", "shipments.ndjson", "json"), ("data", "tariffs.json", "ndjson"), ("data", "absent.ndjson", "ndjson")]
+    listed += [("other", "shipments.ndjson", "json"), ("data", "tariffs.json", "ndjson"), ("data", "absent", "ndjson")]
     listed += [("mapping", name, "json") for name in ("tariffs.json", "sla_tiers.json", "cut [1].json", "void.json")]
     return {
         "manifest.json": [dict(zip(("folder", "file", "format"), entry)) for entry in listed],
         "cut [1].json": '[{"å": 1}',
         "void.json": "",
         "oem_config.json": [
-            {name: {"telemetry_fields": keys, "units": {"soc": "%"}, "models": ["a", "b"]} for name, keys in MAKERS.items()}
+            {
+                name: {"telemetry_fields": keys, "units": {"soc": "%"}, "models": ["a", "b"]}
+                for name, keys in MAKERS.items()
+            }
         ],
-        "oem_config_legacy.json": {"Alpha": {"telemetry_fields": {"soc": "s", "energy_type": "cumulative"}}, "Bare": {}},
+        "oem_config_legacy.json": {"Alpha": {"telemetry_fields": {"soc": "s", "energy_type": "delta"}}, "Bare": {}},
         "customers.json": [
             {"customer_id": "C1", "sla_otif_target_pct": 99, "diesel_baseline_gco2_per_tonkm": 80},
             {"customer_id": "C2", "sla_otif_target_pct": 50.0, "diesel_baseline_gco2_per_tonkm": 95},
@@ -236,7 +241,7 @@ def _lookups(draw):
             {"customer_id": "C4"},
             {"customer_id": "C1", "sla_otif_target_pct": 75},
         ],
-        "tariffs.json": hourly("price_sek_per_kwh", day_type="weekday") + hourly("price_sek_per_kwh", day_type="weekend"),
+        "tariffs.json": hourly(price, day_type="weekday") + hourly(price, day_type="weekend"),
         "grid_carbon_intensity.json": hourly(intensity),
         "grid_carbon_dated.json": [
             {"price_zone": "Z1", "datetime_hour": "2025-01-31T14:00:00", intensity: 20},
@@ -262,9 +267,11 @@ def _lookups(draw):
             }
         },
         "charger_types.json": {
-            "charger_types": {name: {"power_kw": kw} for name, kw in {"y": 22, "x": 22, "m": 75, "q": 100, "p": 100}.items()}
+            "charger_types": {name: {"power_kw": kw} for name, kw in zip("yxmqp", [22, 22, 75, 100, 100])}
+        },
+        "vehicle_types.json": {
+            "vehicle_types": {"pod": {"data_sources": ["lidar", "imu"], "has_driver": False, "note": None}}
         },
-        "vehicle_types.json": {"vehicle_types": {"pod": {"data_sources": ["lidar", "imu"], "has_driver": False, "x": None}}},
         "weather_mapping.json": {"weather_conditions": {"clear": {}, "snow": {"rolling_resistance": 1.13}}},
         "sla_tiers.json": {
             "sla_tiers": {
@@ -282,7 +289,7 @@ def awkward_tables(seed):
     fresh = [row | {"event_id": row["event_id"][::-1]} for row in draw.sample(telemetry, 400)]
     resent = [row | {"soc_pct": 33.3, "ingested_by": "batch_archive"} for row in draw.sample(telemetry, 40)]
     pings = [as_sent(row) for row in draw.choices(fresh + resent, k=700)]
-    rollups = [row | {"date": row["report_date"] + timedelta(days=draw.choice([0, 3]))} for row in draw.choices(days, k=80)]
+    rollups = [row | {"date": row["report_date"] + timedelta(draw.choice([0, 3]))} for row in draw.choices(days, k=80)]
     files = {
         "truck_pings.ndjson": [sent for sent in pings if "truck_id" in sent],
         "pod_pings.ndjson": [sent for sent in pings if "pod_id" in sent] + pings[:30],
@@ -291,12 +298,14 @@ def awkward_tables(seed):
         "weather_hourly.ndjson": draw.choices(_weather(draw), k=80),
     }
     # Copies of one ping on the hub are identical, because the stream may keep any one of them.
-    bodies = {sent["event_id"]: (sent["timestamp"], _damaged(draw, sent)) for sent in pings[::2] + [as_sent(telemetry[5])]}
+    bodies = {sent["event_id"]: (sent["timestamp"], _damaged(draw, sent)) for sent in pings[::2]}
     others = [change | {"message_type": "shipment"} for change in changes[:20]] + rollups[:20]
-    queued = draw.choices(list(bodies.values()), k=500) + [(at(), _damaged(draw, other)) for other in others] + [(at(), None)]
+    queued = draw.choices(list(bodies.values()), k=500)
+    queued += [(at(), None), *((at(), _damaged(draw, other)) for other in [*others, as_sent(telemetry[5])])]
+    lines = {name: [_damaged(draw, record) for record in content] for name, content in files.items()}
     return {
         "telemetry": telemetry,
-        "archive_lines": packed_lines({name: [_damaged(draw, record) for record in content] for name, content in files.items()}),
+        "archive_lines": packed_lines(lines),
         "hub_messages": [
             {
                 "sequence_number": number,
