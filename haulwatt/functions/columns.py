@@ -42,3 +42,8 @@ def mapped(key: Column | str, values: Mapping) -> Column:
     """Look a key up in a small literal mapping; an unlisted key gives null."""
     key = as_column(key)
     return F.coalesce(*(F.when(key == name, F.lit(value)) for name, value in values.items()), F.lit(None))
+
+
+def names_of(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that hold, as an array."""
+    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))

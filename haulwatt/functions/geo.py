@@ -30,4 +30,4 @@ def cartesian_km(latitude: Column | str, longitude: Column | str) -> tuple[Colum
 
 def whole_metres(km: Column) -> Column:
     """Kilometres as the nearest whole number of metres."""
-    return F.round(km * 1000).cast("long")
+    return F.round(km * 1000).try_cast("long")

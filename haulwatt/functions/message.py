@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulwatt.functions.clock import HOUR, MINUTE, plus_seconds
 from haulwatt.functions.columns import is_true
 
 TRUCK = "human_driven"
@@ -17,6 +18,10 @@ LIVE_FEED = "event_hub_stream"
 # Seconds between the timer pings of each vehicle family.
 PING_SECONDS = {TRUCK: 60, POD: 5}
 
+# How far a vehicle's clock may run ahead of the hub's, and how long a message may take to reach it.
+MAX_AHEAD_SECONDS = 5 * MINUTE
+MAX_DELAY_SECONDS = HOUR
+
 # The columns that is_driving and operating_state read.
 DRIVING_COLUMNS = ("route_id", "is_charging")
 STATE_COLUMNS = (*DRIVING_COLUMNS, "trigger_type")
@@ -56,6 +61,9 @@ def sensor_defects() -> dict[str, Column]:
     }
 
 
-def names_of(conditions: dict[str, Column]) -> Column:
-    """The names of the conditions that hold, as an array."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+def untimeliness(received_at: str) -> dict[str, Column]:
+    """Whether a message is stamped in the ``future`` or came ``late``, judged by its own time of receipt alone."""
+    return {
+        "future": F.col("ts") > plus_seconds(received_at, MAX_AHEAD_SECONDS),
+        "late": F.col("ts") < plus_seconds(received_at, -MAX_DELAY_SECONDS),
+    }

@@ -52,14 +52,9 @@ def reports(telemetry: DataFrame, *columns: str, codes: Sequence[str] = LATCHING
     return mentions.where(F.col("code").isin(*codes))
 
 
-def classify(telemetry: DataFrame, parsed_pings: DataFrame) -> DataFrame:
-    """One classified row per vehicle, time and code in stored telemetry or in freshly parsed pings."""
-    mentions = stack(
-        [
-            telemetry.select("vehicle_id", "ts", F.explode("alerts").alias("code")),
-            parsed_pings.select("vehicle_id", "ts", F.inline("alert_details")),
-        ]
-    )
+def classify(telemetry: DataFrame, parsed_alerts: DataFrame) -> DataFrame:
+    """One classified row per vehicle, time and code in stored telemetry or among freshly parsed alerts."""
+    mentions = stack([telemetry.select("vehicle_id", "ts", F.explode("alerts").alias("code")), parsed_alerts])
     classes = {code: name for name, codes in ALERT_CLASSES.items() for code in codes}
     return (
         mentions.where(F.col("code").isNotNull())

@@ -6,17 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import HOUR, seconds_between
-from haulwatt.functions.columns import clamp, is_true, mapped
+from haulwatt.functions.columns import clamp, is_true, mapped, names_of
 from haulwatt.functions.energy import CHARGE_EFFICIENCY, effective_capacity_kwh, grid_kwh, taper
 from haulwatt.functions.geo import great_circle_km
-from haulwatt.functions.message import (
-    DRIVING_COLUMNS,
-    PING_SECONDS,
-    is_driving,
-    is_null_island,
-    names_of,
-    sensor_defects,
-)
+from haulwatt.functions.message import DRIVING_COLUMNS, PING_SECONDS, is_driving, is_null_island, sensor_defects
 from haulwatt.operators.messages import BY_VEHICLE, COUNTER_COLUMNS, IDENTITY, distinct_messages, valid_intervals
 from haulwatt.sources.records import REASONS
 

@@ -207,7 +207,7 @@ def choose_chargers(pack_limits: DataFrame, depots: DataFrame, charger_types: Da
     strongest = F.array_max(F.filter("catalogue", lambda charger: charger["power_kw"] <= F.col("limit_kw")))
     return (
         pack_limits.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(page_count - 1))))
-        .join(pages, "page")
+        .join(F.broadcast(pages) if page_count == 1 else pages, "page")
         .select("vehicle_id", "pack_limit_kw", F.inline("depots"))
         .withColumns({"limit_kw": F.least("max_charger_power_kw", "pack_limit_kw"), "catalogue": catalogue})
         .withColumn("strongest", strongest)

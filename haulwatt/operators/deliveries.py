@@ -82,13 +82,13 @@ def delay_quantiles(legs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def daily_operations(legs: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Empty running, on-time delivery and fill rate per dispatch day, depot and vehicle family."""
+def operations_by(legs: DataFrame, vehicles: DataFrame, *group: Column | str) -> DataFrame:
+    """Empty running, on-time delivery and fill rate for any grouping of the legs."""
     is_loaded, km = ~F.col("is_deadhead"), F.col("planned_distance_km")
     on_time = F.when(is_loaded, F.col("delivered_on_time"))
     return (
         legs.join(vehicles.select("vehicle_id", "payload_capacity_kg"), "vehicle_id", "left")
-        .groupBy(utc_date("dispatched_at").alias("dispatch_date"), "origin_depot_id", "vehicle_type")
+        .groupBy(*group)
         .agg(
             F.count("*").alias("leg_count"),
             total(km).alias("total_km"),

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from haulwatt.functions import json
 from haulwatt.functions.clock import iso_text, period_start
-from haulwatt.functions.message import ARCHIVE_FEED, POD, names_of, sensor_defects
+from haulwatt.functions.columns import names_of
+from haulwatt.functions.message import ARCHIVE_FEED, POD, sensor_defects
+from haulwatt.operators.messages import IDENTITY, message_schema
 from haulwatt.operators.rows import first_per, stack
 from haulwatt.sources.records import REASONS, accepted, field, parse_lines, shed_accepted_text, with_fields, with_record
 from haulwatt.sources.schemas import POD_FIELDS, POD_RECORDS, TELEMETRY
@@ -30,22 +32,23 @@ def _alert(element: Column) -> Column:
     return F.struct(code.alias("code"), F.when(is_legacy, json.members(element)["severity"]).alias("severity"))
 
 
-def _typed_pings(parsed: DataFrame, readings: dict[str, Column]) -> DataFrame:
+def _alerts() -> Column:
     listed = F.coalesce(json.elements(F.nullif(field("alerts"), F.lit("[]"))), F.array().cast("array<string>"))
-    details = F.filter(F.transform(listed, _alert), lambda alert: alert["code"].isNotNull())
-    sources = {
+    return F.filter(F.transform(listed, _alert), lambda alert: alert["code"].isNotNull())
+
+
+def _identity() -> dict[str, Column]:
+    return {
         "vehicle_id": json.first_filled(field("truck_id"), field("pod_id")),
         "ts": json.read_as(field("timestamp"), "timestamp"),
-        "alerts": details["code"],
-        "alert_details": details,
-        **readings,
     }
-    return with_fields(parsed, PING, required=["event_id", "vehicle_id", "ts"], sources=sources)
 
 
-def parse_common_fields(raw: DataFrame, text: str) -> DataFrame:
-    """Like :func:`parse_pings`, for work that needs none of the readings that go by a maker's name."""
-    return _typed_pings(with_record(raw, text), {}).drop("soc_pct", "speed_kmh")
+def parse_alerts(lines: DataFrame) -> DataFrame:
+    """``vehicle_id``, ``ts``, ``code`` and ``severity`` of every alert on an acceptable ping line."""
+    parsed = with_record(lines, "line_text", "event_id", "truck_id", "pod_id", "timestamp", "alerts")
+    pings = with_fields(parsed, message_schema(), IDENTITY, {**_identity(), "alerts": _alerts()})
+    return accepted(pings).select("vehicle_id", "ts", F.inline("alerts"))
 
 
 def parse_pings(raw: DataFrame, text: str, dialects: DataFrame) -> DataFrame:
@@ -56,13 +59,15 @@ def parse_pings(raw: DataFrame, text: str, dialects: DataFrame) -> DataFrame:
     """
     aliases = dialects.select(F.col("oem").alias("_maker"), *_ALIASED)
     parsed = with_record(raw, text).join(aliases, field("oem") == F.col("_maker"), "left")
-    readings = {
+    sources = {
+        **_identity(),
+        "alerts": _alerts()["code"],
         "soc_pct": json.read_as(field(F.col("soc_key")), "double"),
         "speed_kmh": json.read_as(field(F.col("speed_key")), "double"),
         "oem_energy_kwh": json.read_as(field(F.col("energy_key")), "double"),
         "known_oem": F.col("_maker").isNotNull(),
     }
-    return _typed_pings(parsed, readings).drop(*aliases.columns)
+    return with_fields(parsed, PING, IDENTITY, sources).drop(*aliases.columns)
 
 
 def with_defect_reasons(pings: DataFrame) -> DataFrame:
@@ -88,24 +93,23 @@ def flatten_pod_records(pods: DataFrame) -> DataFrame:
     return pods.select("event_id", "pod_id", "ts", *(f"{record}.*" for record in POD_RECORDS), *POD_FIELDS)
 
 
-def merge_copies(telemetry: DataFrame, lines: DataFrame, hub_messages: DataFrame, dialects: DataFrame) -> DataFrame:
-    """One telemetry row per ``event_id`` out of stored rows, archive lines and hub bodies.
+def incoming_copies(lines: DataFrame, hub_messages: DataFrame, dialects: DataFrame) -> DataFrame:
+    """Every acceptable ping among archive lines and hub bodies as a telemetry row, with where it was found."""
+    filed = accepted(parse_pings(lines, "line_text", dialects)).select(*PING, "line_id")
+    sent = accepted(parse_pings(hub_messages, "body", dialects)).select(*PING, "sequence_number", "enqueued_at")
+    places = {"file": filed, "hub": sent.withColumnRenamed("enqueued_at", "received_at")}
+    return stack(rows.withColumn("loaded_from", F.lit(place)) for place, rows in places.items())
+
+
+def merge_copies(telemetry: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row per ``event_id`` out of stored rows and :func:`incoming_copies`, with ``loaded_from`` and ``copy_count``.
 
     The vehicle's own archive is trusted over the live feed. After that, what is stored stays, a
-    file goes before the hub, and the earliest copy wins. Adds ``loaded_from`` and ``copy_count``.
+    file goes before the hub, and the earliest copy wins.
     """
-    filed = accepted(parse_pings(lines, "line_text", dialects))
-    sent = accepted(parse_pings(hub_messages, "body", dialects))
-    places = {
-        "stored": telemetry,
-        "file": filed.select(*PING, "line_id"),
-        "hub": sent.select(*PING, "sequence_number", F.col("enqueued_at").alias("received_at")),
-    }
-    copies = stack(
-        rows.withColumns({"loaded_from": F.lit(place), "rank": F.lit(rank)})
-        for rank, (place, rows) in enumerate(places.items())
-    )
-    preference = [~F.col("ingested_by").eqNullSafe(ARCHIVE_FEED), "rank", "line_id", "sequence_number"]
+    copies = stack([telemetry.select(*TELEMETRY, F.lit("stored").alias("loaded_from")), incoming])
+    place = F.array_position(F.lit(["stored", "file", "hub"]), F.col("loaded_from"))
+    preference = [~F.col("ingested_by").eqNullSafe(ARCHIVE_FEED), place, "line_id", "sequence_number"]
     merged = first_per(copies, ["event_id"], preference, copy_count=F.count("*"))
     return merged.select(*TELEMETRY, "loaded_from", "copy_count")
 

@@ -1,4 +1,4 @@
-"""Keeping the ledger of legs: change feeds in both directions, and its chronological order.
+"""Keeping the ledger of legs: change feeds in both directions, and how one leg follows another.
 
 A leg's key is ``dispatch_id``. Empty legs have no ``shipment_id``, so that cannot serve.
 """
@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatt.functions.clock import utc_date
+from haulwatt.functions.clock import seconds_between, utc_date
+from haulwatt.functions.columns import is_true
 from haulwatt.operators.rows import last_per
 from haulwatt.operators.series import Series
 from haulwatt.sources.schemas import LEGS
@@ -82,3 +83,48 @@ def with_ledger_position(legs: DataFrame) -> DataFrame:
         .join(offsets, "day")
         .select(*legs.columns, (F.col("before_day") + F.col("within_day")).alias("ledger_position"))
     )
+
+
+def _with_previous_leg(legs: DataFrame) -> DataFrame:
+    return Series(["vehicle_id"], ["dispatched_at", "dispatch_id"]).with_previous(
+        legs, "dest_depot_id", "actual_arrival_at"
+    )
+
+
+def find_breaks(legs: DataFrame) -> DataFrame:
+    """The legs that cannot follow their vehicle's previous one, which points to lost or wrong changes."""
+    arrival = F.col("previous.actual_arrival_at")
+    flags = {
+        "previous_left_open": arrival.isNull(),
+        "overlaps_previous": is_true(arrival > F.col("dispatched_at")),
+        "starts_elsewhere": F.col("origin_depot_id") != F.col("previous.dest_depot_id"),
+    }
+    previous_id = F.col("previous.dispatch_id").alias("previous_dispatch_id")
+    return (
+        _with_previous_leg(legs)
+        .withColumns(flags)
+        .where(F.col("previous").isNotNull() & F.greatest(*flags))
+        .select("dispatch_id", "vehicle_id", "dispatched_at", previous_id, *flags)
+    )
+
+
+def turnarounds(legs: DataFrame) -> DataFrame:
+    """How long vehicles stand at each depot between two legs, and how often they leave it empty.
+
+    A stop over UTC midnight is a night's rest rather than a turnaround, and is only counted.
+    """
+    arrival = "previous.actual_arrival_at"
+    seconds = seconds_between(arrival, "dispatched_at")
+    is_overnight = utc_date(arrival) < utc_date("dispatched_at")
+    return (
+        _with_previous_leg(legs)
+        .where((F.col("origin_depot_id") == F.col("previous.dest_depot_id")) & (seconds >= 0))
+        .groupBy(F.col("origin_depot_id").alias("depot_id"), "vehicle_type")
+        .agg(
+            F.count("*").alias("stop_count"),
+            F.count_if(is_overnight).alias("overnight_count"),
+            F.avg(F.when(~is_overnight, seconds)).alias("mean_turnaround_seconds"),
+            F.min(F.when(~is_overnight, seconds)).alias("shortest_turnaround_seconds"),
+            F.avg(F.col("is_deadhead").cast("int")).alias("left_empty_share"),
+        )
+    )

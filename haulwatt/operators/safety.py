@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatt.functions.clock import utc_date
+from haulwatt.functions.clock import DAY, HOUR, utc_date
 from haulwatt.functions.columns import total
-from haulwatt.functions.message import POD, is_driving
+from haulwatt.functions.message import DRIVING_COLUMNS, POD, is_driving
 from haulwatt.operators.alerts import ALERT_CLASSES, reports
-from haulwatt.operators.messages import intervals
+from haulwatt.operators.messages import intervals, valid_intervals
+from haulwatt.operators.rows import split_by_period
+
+DAILY_DRIVING_LIMIT_HOURS = 9.0
 
 
 def driver_scores(telemetry: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -37,6 +40,22 @@ def driver_scores(telemetry: DataFrame, drivers: DataFrame) -> DataFrame:
     )
 
 
+def driving_days(telemetry: DataFrame, limit_hours: float = DAILY_DRIVING_LIMIT_HOURS) -> DataFrame:
+    """Each driver's time and distance at the wheel per UTC day, over all vehicles, against a daily limit."""
+    driving = valid_intervals(telemetry, *DRIVING_COLUMNS, "driver_id").where(is_driving() & (F.col("seconds") > 0))
+    seconds = F.sum("period_seconds")
+    return (
+        split_by_period(driving.where(F.col("driver_id").isNotNull()), "ts", "next.ts", DAY)
+        .groupBy("driver_id", utc_date("period_start").alias("report_date"))
+        .agg(
+            F.count_distinct("vehicle_id").alias("vehicle_count"),
+            seconds.alias("driving_seconds"),
+            F.sum(F.col("km") * F.col("period_seconds") / F.col("seconds")).alias("distance_km"),
+            (seconds > limit_hours * HOUR).alias("over_limit"),
+        )
+    )
+
+
 def pod_safety_days(telemetry: DataFrame) -> DataFrame:
     """Each pod's daily safety record. ``disengagement_count`` is per message, not a counter, so it is summed."""
 

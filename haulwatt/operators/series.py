@@ -120,8 +120,7 @@ class Series:
 
     def _segmented(self, rows: DataFrame) -> DataFrame:
         """Add the key's sorted cut points and the row's segment: how many of them lie at or before it."""
-        partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        most_cuts = min(int(partitions) * _CUTS_PER_PARTITION - 1, _MAX_CUTS)
+        most_cuts = min(_shuffle_partitions(rows) * _CUTS_PER_PARTITION - 1, _MAX_CUTS)
         # Structs compare field by field with nulls equal and first, which is how windows treat them.
         placed = rows.withColumns({_KEY: F.struct(*self.keys), _POSITION: F.struct(*self.order)})
         draw = F.xxhash64(*self.keys, *self.order)
@@ -180,3 +179,9 @@ class Series:
             .where(F.col("_until") > F.col(_SEGMENT))
             .select(_KEY, F.explode(F.sequence(F.col(_SEGMENT) + 1, "_until")).alias(_SEGMENT), *carried)
         )
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import DAY, HOUR, period_number, plus_seconds, seconds_between, utc_date
-from haulwatt.functions.columns import is_true, mapped, total
+from haulwatt.functions.columns import is_true, mapped, names_of, total
 from haulwatt.functions.message import (
     DRIVING_COLUMNS,
     PING_SECONDS,
@@ -17,7 +17,6 @@ from haulwatt.functions.message import (
     TRUCK,
     is_driving,
     is_timer,
-    names_of,
     operating_state,
 )
 from haulwatt.operators.messages import (
@@ -162,7 +161,7 @@ def with_milestones(messages: DataFrame, every_km: int = MILESTONE_KM) -> DataFr
     Each feed counts from its own first odometer, since odometers jump between feeds. The
     arithmetic is in whole tenths of a kilometre, the odometer's resolution, so marks are exact.
     """
-    odometer = F.round(F.col("cumulative_distance_km") * 10).cast("long")
+    odometer = F.round(F.col("cumulative_distance_km") * 10).try_cast("long")
     history = Series(["vehicle_id", "ingested_by"], MESSAGE_ORDER).with_earlier(
         messages.withColumn("_odometer", odometer),
         _start=Measure(F.min, F.when(F.col("_odometer").isNotNull(), F.struct(*MESSAGE_ORDER, "_odometer"))),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulwatt.functions.clock import utc_date
 from haulwatt.operators import attribution, battery, consumption, deliveries, dialects
 from haulwatt.plans.energy import charging_hour_slices
-from haulwatt.plans.loads import publish_pings
+from haulwatt.plans.loads import ping_table
 from haulwatt.sources.drop import read_lines
 from haulwatt.sources.records import screened
 from haulwatt.sources.tables import Table
@@ -26,9 +27,10 @@ def raw_to_maker_efficiency(
     lines = read_lines(warehouse, drop_dir, *PING_FILES) if drop_dir else warehouse.lines(*PING_FILES)
     bronze = Table(folder / "bronze_pings").publish(lines, partition_by=["file_name"])
     distinct = dialects.first_copies(dialects.parse_pings(bronze, "line_text", warehouse.lookups.dialects()))
+    silver = ping_table(folder / "silver_pings")
     with screened(dialects.with_defect_reasons(distinct), Table(folder / "silver_quarantine")) as clean:
-        silver = publish_pings(Table(folder / "silver_pings"), clean)
-    return Table(folder / "maker_efficiency").publish(consumption.efficiency_by_maker(silver))
+        silver.replace_days(clean)
+    return Table(folder / "maker_efficiency").publish(consumption.efficiency_by_maker(silver.read()))
 
 
 def asset_health_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,7 +44,8 @@ def asset_health_dashboard(spark: SparkSession, data_dir: str, out_dir: str | No
 def ops_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``operations``: empty running, on-time delivery and fill rate per day, depot and vehicle family."""
     warehouse = Warehouse(spark, data_dir)
-    operations = deliveries.daily_operations(warehouse["legs"], warehouse["vehicles"])
+    group = (utc_date("dispatched_at").alias("dispatch_date"), "origin_depot_id", "vehicle_type")
+    operations = deliveries.operations_by(warehouse["legs"], warehouse["vehicles"], *group)
     return Table(output_folder(spark, out_dir) / "operations").publish(operations)
 
 

@@ -14,19 +14,16 @@ from haulwatt.functions.clock import utc_date
 from haulwatt.operators import archive, dialects, history, ledger, weather
 from haulwatt.sources import schemas
 from haulwatt.sources.drop import read_lines
+from haulwatt.sources.paths import Location
 from haulwatt.sources.records import accepted, parse_lines, screened
-from haulwatt.sources.tables import Table
+from haulwatt.sources.tables import DailyTable, Table
 from haulwatt.sources.warehouse import PING_FILES, POD_PING_FILE, ROLLUP_FILE, SHIPMENT_FILE, WEATHER_FILE, Warehouse
 from haulwatt.sources.workspace import materialize, output_folder
 
 
-def publish_pings(table: Table, pings: DataFrame) -> DataFrame:
-    """Publish messages split by ``vehicle_type`` and UTC day, in files of even size.
-
-    The folders go by a copy of the type, ``family``, because a folder name cannot tell empty from null.
-    """
-    split = {"family": F.col("vehicle_type"), "day": utc_date("ts")}
-    return table.publish(pings.withColumns(split).hint("rebalance", *split), partition_by=list(split))
+def ping_table(location: Location) -> DailyTable:
+    """A table of messages, in folders by UTC day and ``vehicle_type``."""
+    return DailyTable(location, utc_date("ts"), family=F.col("vehicle_type"))
 
 
 def conform_archive_telemetry(
@@ -39,9 +36,10 @@ def conform_archive_telemetry(
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
     lines = read_lines(warehouse, drop_dir, *PING_FILES)
     parsed = dialects.parse_pings(lines, "line_text", warehouse.lookups.dialects())
+    conformed = ping_table(folder / "conformed_pings")
     with screened(dialects.first_copies(parsed), Table(folder / "ping_quarantine")) as pings:
-        conformed = publish_pings(Table(folder / "conformed_pings"), pings)
-    return conformed.select(
+        conformed.replace_days(pings)
+    return conformed.read().select(
         "event_id",
         "vehicle_id",
         "vehicle_type",
@@ -79,12 +77,20 @@ def flatten_pod_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unify_telemetry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge stored telemetry, the new archive drop and everything on the hub into ``telemetry``, without repeats."""
-    warehouse = Warehouse(spark, data_dir)
-    merged = dialects.merge_copies(
-        warehouse["telemetry"], warehouse.lines(*PING_FILES), warehouse["hub_messages"], warehouse.lookups.dialects()
-    )
-    return publish_pings(Table(output_folder(spark, out_dir) / "telemetry"), merged).select(
+    """Merge stored telemetry, the new archive drop and everything on the hub into ``telemetry``, without repeats.
+
+    The first merge into a warehouse writes the whole table. Later ones rewrite only the days that
+    hold an incoming message; ``loaded_from`` and ``copy_count`` tell of a day's latest merge.
+    """
+    warehouse, table = Warehouse(spark, data_dir), ping_table(output_folder(spark, out_dir) / "telemetry")
+    incoming = dialects.incoming_copies(warehouse.lines(*PING_FILES), warehouse.bodies(), warehouse.lookups.dialects())
+    if table.location == warehouse.location / "telemetry" and table.exists():
+        incoming = materialize(incoming)
+        days = table.days_affected_by(incoming, movable_key=["event_id"])
+        table.replace_days(dialects.merge_copies(table.read_days(days), incoming), days)
+    else:
+        table.replace_days(dialects.merge_copies(warehouse["telemetry"], incoming))
+    return table.read().select(
         "event_id",
         "vehicle_id",
         "vehicle_type",

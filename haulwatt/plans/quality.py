@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatt.functions.message import sensor_defects
-from haulwatt.operators import anomalies, feeds, network, weather
+from haulwatt.operators import anomalies, feeds, ledger, network, weather
 from haulwatt.sources.tables import Table
 from haulwatt.sources.warehouse import PING_FILES, Warehouse
 from haulwatt.sources.workspace import concurrently, output_folder
@@ -75,17 +75,22 @@ def feed_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.continuity(warehouse["vehicle_days"], warehouse["telemetry"])
 
 
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late, or how far ahead of the hub's clock, each maker's messages arrive on each feed and day."""
+    return feeds.latency(Warehouse(spark, data_dir)["telemetry"])
+
+
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the rows, encoded size, time span and rate of every raw feed."""
     warehouse = Warehouse(spark, data_dir)
-    return feeds.profile(warehouse["archive_lines"], warehouse["hub_messages"])
+    return feeds.profile(warehouse.lines(), warehouse["hub_messages"])
 
 
 def reconcile_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match what vehicles logged as sent with what the hub received: delivered, lost, duplicated or unexpected."""
     warehouse = Warehouse(spark, data_dir)
     sent = feeds.with_event_id(warehouse.lines(*PING_FILES), "line_text")
-    return feeds.reconcile(sent, feeds.with_event_id(warehouse["hub_messages"], "body"))
+    return feeds.reconcile(sent, feeds.with_event_id(warehouse.bodies(), "body"))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +108,11 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.find_orphans({name: warehouse[name] for name in FOREIGN_KEYS}, FOREIGN_KEYS, lookups)
 
 
+def ledger_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find legs that start while the vehicle's previous one is open or under way, or from another depot."""
+    return ledger.find_breaks(Warehouse(spark, data_dir)["legs"])
+
+
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the region hours that the weather feed lacks, and how many dispatches each affects."""
     warehouse = Warehouse(spark, data_dir)

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatt.operators import alerts, dialects, safety
-from haulwatt.sources.records import accepted
 from haulwatt.sources.warehouse import PING_FILES, Warehouse
 
 
 def normalize_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one classified alert table from current and legacy alert shapes, counting each alert once."""
     warehouse = Warehouse(spark, data_dir)
-    dropped = accepted(dialects.parse_common_fields(warehouse.lines(*PING_FILES), "line_text"))
-    return alerts.classify(warehouse["telemetry"], dropped)
+    return alerts.classify(warehouse["telemetry"], dialects.parse_alerts(warehouse.lines(*PING_FILES)))
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +43,13 @@ def driver_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.driver_scores(warehouse["telemetry"], warehouse["drivers"])
 
 
+def driver_hours(
+    spark: SparkSession, data_dir: str, limit_hours: float = safety.DAILY_DRIVING_LIMIT_HOURS
+) -> DataFrame:
+    """Total each driver's daily time at the wheel over all vehicles, and flag days beyond the limit."""
+    return safety.driving_days(Warehouse(spark, data_dir)["telemetry"], limit_hours)
+
+
 def pod_safety(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each driverless pod's daily safety record, including disengagements per 1,000 km."""
     return safety.pod_safety_days(Warehouse(spark, data_dir)["telemetry"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwatt.operators import attribution, deliveries, forecasts
+from haulwatt.operators import attribution, deliveries, forecasts, ledger
 from haulwatt.operators.weather import RouteWeather
 from haulwatt.plans.reporting import report
 from haulwatt.sources.tables import Table
@@ -36,6 +36,18 @@ def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delay_quantiles(Warehouse(spark, data_dir)["legs"])
 
 
+def lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show empty running, on-time delivery and fill rate per route and direction, to find lanes that need freight."""
+    warehouse = Warehouse(spark, data_dir)
+    lane = ("route_id", "origin_depot_id", "dest_depot_id")
+    return deliveries.operations_by(warehouse["legs"], warehouse["vehicles"], *lane)
+
+
+def depot_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long vehicles stand at each depot between two legs, and how often they leave it empty."""
+    return ledger.turnarounds(Warehouse(spark, data_dir)["legs"])
+
+
 def leg_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute metered distance and energy to the ledger's legs by vehicle and time."""
     warehouse = Warehouse(spark, data_dir)

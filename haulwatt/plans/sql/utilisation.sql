@@ -1,13 +1,9 @@
--- uses: intervals
-SELECT vehicle_id, midnight::DATE AS report_date,
+-- uses: day_slices
+SELECT vehicle_id, report_date,
     sum(if(is_driving, covered, 0))::BIGINT AS driving_seconds,
     sum(if(is_charging, covered, 0))::BIGINT AS charging_seconds,
     sum(if(is_driving OR is_charging, 0, covered))::BIGINT AS idle_seconds,
     driving_seconds / sum(covered) AS driving_share, charging_seconds / sum(covered) AS charging_share,
     sum(km * covered / seconds) AS distance_km
-FROM (
-    SELECT *, date_diff('second', greatest(ts, midnight), least(next_ts, midnight + INTERVAL 1 DAY)) AS covered
-    FROM (SELECT *, unnest(generate_series(date_trunc('day', ts), next_ts, INTERVAL 1 DAY)) AS midnight FROM intervals)
-)
-WHERE is_valid AND covered > 0
+FROM day_slices
 GROUP BY 1, 2

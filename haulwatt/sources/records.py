@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions import json
-from haulwatt.functions.columns import evaluated_once
-from haulwatt.functions.message import names_of
+from haulwatt.functions.columns import evaluated_once, names_of
 from haulwatt.sources.schemas import Schema
 from haulwatt.sources.tables import Table
 
@@ -51,7 +50,9 @@ def with_fields(
 
     ``sources`` gives the columns that do not come from the field of the same name.
     """
-    typed = parsed.withColumns({**typed_fields(F.col(RECORD), schema), **(sources or {})})
+    columns = {**typed_fields(F.col(RECORD), schema), **(sources or {})}
+    # As a generator, so that the optimizer neither copies the conversions into filters nor reasons about them.
+    typed = parsed.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
     lacking = {}
     for name in required:
         if schema[name] == "string":

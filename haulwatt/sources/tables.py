@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
@@ -21,53 +23,30 @@ from haulwatt.sources.schemas import Schema, ddl
 _DAY = "utc_day"
 
 
+class _Version(NamedTuple):
+    """What a version file says. ``folders`` maps each part of the table to its place under ``data/``."""
+
+    number: int = 0
+    schema: str = ""
+    folders: Mapping[str, str] = {}
+    file_format: str = "parquet"
+    has_partition_columns: bool = False
+
+
 class Table:
     """A table that is replaced as a whole."""
 
     def __init__(self, location: Location):
         self.location = location
 
-    def _version_names(self) -> list[str]:
-        return [name for name in (self.location / "_versions").names() if name[0].isdigit()]
-
-    def _current(self) -> dict | None:
-        names = self._version_names()
-        return json.loads((self.location / "_versions" / names[-1]).read_text()) if names else None
-
-    def _write(self, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.format(file_format).partitionBy(*partition_by).save((self.location / folder).path)
-        return folder
-
-    def _commit(self, replaced: dict | None, schema: StructType, file_format: str, folders: dict[str, str]) -> dict:
-        """Make the folders the version after ``replaced``. Fails if another run got there first."""
-        number = replaced["number"] + 1 if replaced else 1
-        version = {"number": number, "format": file_format, "schema": schema.jsonValue(), "folders": folders}
-        (self.location / "_versions" / f"{number:010d}.json").create_text(json.dumps(version))
-        return version
-
-    def _scan(self, version: dict | None, wanted: Callable[[str], bool] = lambda part: True) -> DataFrame:
-        if version is None:
-            raise FileNotFoundError(f"no table has been written at {self.location.path}")
-        spark = self.location.spark
-        schema = StructType.fromJson(version["schema"])
-        paths = [(self.location / folder).literal for part, folder in version["folders"].items() if wanted(part)]
-        rows = spark.read.format(version["format"]).schema(schema).option("lineSep", "\n").load(paths)
-        return rows.select(*schema.names)
-
     def exists(self) -> bool:
         """Whether a write has ever completed."""
-        return bool(self._version_names())
+        return self._version_file(1).exists()
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows."""
         if not self.exists():
-            self._commit(None, schema, "parquet", {})
-
-    def folders(self) -> list[str]:
-        """The folders that hold the current version's files, for readers outside this library."""
-        version = self._current()
-        return [(self.location / folder).path for folder in version["folders"].values()] if version else []
+            self._commit(_Version(1, schema.json()))
 
     def read(self) -> DataFrame:
         """The current version. The result stays readable when the table is replaced."""
@@ -75,57 +54,98 @@ class Table:
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
         """Replace the table and return the rows as read back from it."""
-        replaced = self._current()
-        folder = self._write(rows, file_format, partition_by)
-        if partition_by and not any("=" in name for name in (self.location / folder).names()):
-            # Without rows there are no partition folders from which to read the partition columns.
-            return self._scan(self._commit(replaced, rows.schema, "parquet", {}))
-        return self._scan(self._commit(replaced, rows.schema, file_format, {"all": folder}))
+        version = _Version(self._current().number + 1, rows.schema.json())
+        folder = self._write(rows, partition_by, file_format)
+        # A partitioned write without rows leaves no folders from which to read the partition columns.
+        if not partition_by or any("=" in name for name in (self.location / folder).names()):
+            version = _Version(version.number, version.schema, {"all": folder}, file_format, bool(partition_by))
+        self._commit(version)
+        return self._scan(version)
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current version's files, for readers outside this library."""
+        return [(self.location / folder).path for folder in self._current().folders.values()]
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the current version does not need: replaced, abandoned or still being written."""
+        in_use = {folder.split("/")[1] for folder in self._current().folders.values()}
+        data = self.location / "data"
+        return [(data / name).path for name in data.names() if name not in in_use]
+
+    def _version_file(self, number: int) -> Location:
+        return self.location / "_versions" / f"{number:010d}.json"
+
+    def _current(self) -> _Version:
+        """A stream adds a version per batch, so the newest is found by bisection rather than by listing."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=lambda number: not self._version_file(number).exists())
+        return _Version(**json.loads(self._version_file(newest).read_text())) if newest else _Version()
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], file_format: str = "parquet") -> str:
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.format(file_format).partitionBy(*partition_by).save((self.location / folder).path)
+        return folder
+
+    def _commit(self, version: _Version) -> None:
+        """Fails if another run has taken the version's number in the meantime."""
+        self._version_file(version.number).create_text(json.dumps(version._asdict()))
+
+    def _scan(self, version: _Version) -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"no table has been written at {self.location.path}")
+        schema = StructType.fromJson(json.loads(version.schema))
+        paths = [(self.location / folder).literal for folder in version.folders.values()]
+        options = {"lineSep": "\n", "recursiveFileLookup": not version.has_partition_columns}
+        return self.location.spark.read.load(paths, version.file_format, schema, **options).select(*schema.names)
 
 
 class DailyTable(Table):
     """A table split by UTC day, in which an update rewrites only the days that it touches."""
 
-    def __init__(self, location: Location, day: Column):
-        """``day`` computes a row's day, and is never null."""
+    def __init__(self, location: Location, day: Column, **subfolders: Column):
+        """``day`` computes a row's day, and is never null. ``subfolders`` split each day further."""
         super().__init__(location)
         self.day = day
+        self._split = {_DAY: day, **subfolders}
 
-    def read_days(self, wanted: Callable[[date], bool]) -> DataFrame:
-        """The rows of the wanted days. Other days' files are not even listed."""
-        return self._scan(self._current(), lambda day: wanted(date.fromisoformat(day)))
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some days. Other days' files are not even listed."""
+        version = self._current()
+        wanted = {day: folder for day, folder in version.folders.items() if date.fromisoformat(day) in days}
+        return self._scan(version._replace(folders=wanted))
 
-    def replace_days(self, replaced: Callable[[date], bool], rows: DataFrame) -> None:
-        """Swap the rows of the chosen days for ``rows``, all at once."""
+    def replace_days(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Swap the rows of some days, or of all, for ``rows``, in one step."""
         version = self._current()
-        stored = version["folders"] if version else {}
-        folders = {day: folder for day, folder in stored.items() if not replaced(date.fromisoformat(day))}
-        written = self._write(_split_by_day(rows, self.day), "parquet", [_DAY])
+        stored = {} if days is None else version.folders
+        folders = {day: folder for day, folder in stored.items() if date.fromisoformat(day) not in days}
+        written = self._write(_gathered(rows, self._split), list(self._split))
         for day, name in _day_folders(self.location / written).items():
-            if not replaced(day):
+            if days is not None and day not in days:
                 raise ValueError(f"rows fall on {day}, which is not among the days to replace")
             folders[day.isoformat()] = f"{written}/{name}"
-        self._commit(version, rows.schema, "parquet", folders)
+        self._commit(_Version(version.number + 1, rows.schema.json(), folders))
 
     def upsert(
-        self,
-        incoming: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        movable_key: Sequence[str] | None = None,
+        self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame], movable_key: Sequence[str] = ()
     ) -> None:
-        """Merge rows in. ``resolve`` reduces stored and incoming rows to one per key.
+        """Merge rows in. ``resolve`` reduces stored and incoming rows to one per key."""
+        self.create_if_missing(incoming.schema)
+        if days := self.days_affected_by(incoming, movable_key):
+            self.replace_days(resolve(self.read_days(days).unionByName(incoming)), days)
+
+    def days_affected_by(self, incoming: DataFrame, movable_key: Sequence[str] = ()) -> set[date]:
+        """The days that merging these rows can change.
 
         If an update can move a row to another day, name its key as ``movable_key``: the key
         columns of all days are then searched for the row's former place.
         """
-        self.create_if_missing(incoming.schema)
-        affected = incoming
+        places = incoming.select(self.day)
         if movable_key:
-            affected = affected.unionByName(self.read().join(incoming, list(movable_key), "left_semi"))
-        days = distinct_days(affected, self.day)
-        if days:
-            stored = self.read_days(days.__contains__)
-            self.replace_days(days.__contains__, resolve(stored.unionByName(incoming)))
+            places = places.union(self.read().join(incoming, list(movable_key), "left_semi").select(self.day))
+        return distinct_days(places)
 
 
 class DailyLog:
@@ -141,22 +161,23 @@ class DailyLog:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the folders of their days."""
-        _split_by_day(rows, self.day).write.mode("append").partitionBy(_DAY).parquet(self.location.path)
+        _gathered(rows, {_DAY: self.day}).write.mode("append").partitionBy(_DAY).parquet(self.location.path)
 
-    def read_days(self, wanted: Callable[[date], bool]) -> DataFrame:
-        """The rows of the wanted days. Other days' files are not even listed."""
-        paths = [(self.location / name).literal for day, name in _day_folders(self.location).items() if wanted(day)]
-        return self.location.spark.read.schema(ddl(self.schema)).parquet(*paths)
+    def read_days(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of some days, or of all. Other days' files are not even listed."""
+        names = [name for day, name in _day_folders(self.location).items() if days is None or day in days]
+        reader = self.location.spark.read.schema(ddl(self.schema))
+        return reader.parquet(*((self.location / name).literal for name in names))
 
 
-def distinct_days(rows: DataFrame, day: Column) -> Collection[date]:
-    """The days on which rows fall. The calendar, not the data, bounds their number."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+def distinct_days(days: DataFrame) -> set[date]:
+    """The values of a frame's one date column. The calendar, not the data, bounds their number."""
+    return {row[0] for row in days.distinct().collect()}
 
 
-def _split_by_day(rows: DataFrame, day: Column) -> DataFrame:
-    """Gather each day's rows into few files; rebalancing spreads a large day over several tasks."""
-    return rows.withColumn(_DAY, day).hint("rebalance", _DAY)
+def _gathered(rows: DataFrame, split: dict[str, Column]) -> DataFrame:
+    """Gather each folder's rows into few files; rebalancing spreads a large folder over several tasks."""
+    return rows.withColumns(split).hint("rebalance", *split)
 
 
 def _day_folders(location: Location) -> dict[date, str]:

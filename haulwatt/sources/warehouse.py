@@ -40,10 +40,21 @@ class Warehouse:
         return reader.parquet((self.location / f"{name}.parquet").literal)
 
     def lines(self, *file_names: str) -> DataFrame:
-        """The lines of the named files in the newest drop."""
-        return self["archive_lines"].where(F.col("file_name").isin(*file_names))
+        """The lines of the named files in the newest drop, or of all, ready for parsing."""
+        lines = self["archive_lines"]
+        return _spread(lines.where(F.col("file_name").isin(*file_names)) if file_names else lines, "line_id")
+
+    def bodies(self) -> DataFrame:
+        """The hub's messages, ready for parsing."""
+        return _spread(self["hub_messages"], "sequence_number")
 
     @cached_property
     def lookups(self) -> Lookups:
         """The JSON lookup files, as typed tables."""
         return Lookups(self["mapping_files"])
+
+
+def _spread(texts: DataFrame, unique_key: str) -> DataFrame:
+    """Give every core a share. JSON compresses so well that a scan can be too few splits for the parsing it needs."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores, unique_key) if 2 * texts.rdd.getNumPartitions() <= cores else texts

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from haulwatt.functions.clock import HOUR, iso_text, period_start, plus_seconds
+from haulwatt.functions.clock import HOUR, iso_text, period_start
 from haulwatt.functions.columns import total
-from haulwatt.functions.message import is_timer
+from haulwatt.functions.message import is_timer, untimeliness
 from haulwatt.sources.paths import Location
 from haulwatt.sources.tables import Table
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
-from haulwatt.streaming.hub import MAX_DELAY_SECONDS
 from haulwatt.streaming.replay import Replay
 from haulwatt.streaming.sinks import each_batch
 
@@ -85,7 +84,7 @@ def feed_count_writer(telemetry: DataFrame, folder: Location) -> DataStreamWrite
     counts = telemetry.groupBy(period_start("ts", HOUR).alias("hour_start"), "vehicle_type", "ingested_by").agg(
         F.count("*").alias("row_count"),
         F.count_if(is_timer()).alias("timer_count"),
-        F.count_if(F.col("received_at") > plus_seconds("ts", MAX_DELAY_SECONDS)).alias("late_count"),
+        F.count_if(untimeliness("received_at")["late"]).alias("late_count"),
         F.max("ts").alias("last_ts"),
     )
     table = Table(folder / _COUNTS)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from haulwatt.functions import json
-from haulwatt.functions.clock import DAY, HOUR, MINUTE, plus_seconds, seconds_between, utc_date
-from haulwatt.functions.columns import is_true
-from haulwatt.functions.message import ROLLUP_FEED, names_of, operating_state
+from haulwatt.functions.clock import DAY, MINUTE, seconds_between, utc_date
+from haulwatt.functions.columns import is_true, names_of
+from haulwatt.functions.message import ROLLUP_FEED, operating_state, untimeliness
 from haulwatt.operators.dialects import PING, parse_pings, with_defect_reasons
 from haulwatt.operators.ledger import SHIPMENT_MESSAGE
 from haulwatt.sources.paths import Location
@@ -23,10 +23,6 @@ from haulwatt.sources.workspace import output_folder
 from haulwatt.streaming.replay import Replay
 from haulwatt.streaming.sinks import read_files, to_files
 
-# How far a vehicle's clock may run ahead of the hub's, and how long a ping may take to reach it.
-MAX_AHEAD_SECONDS = 5 * MINUTE
-MAX_DELAY_SECONDS = HOUR
-
 # How long the hub keeps a message, and so how long it can be delivered again.
 RETENTION_SECONDS = DAY
 
@@ -79,12 +75,8 @@ def check_pings(messages: DataFrame, dialects: DataFrame) -> DataFrame:
 
     Timeliness is judged against the message's own enqueue time, so one bad clock affects no other message.
     """
-    untimely = {
-        "future": F.col("ts") > plus_seconds("enqueued_at", MAX_AHEAD_SECONDS),
-        "late": F.col("ts") < plus_seconds("enqueued_at", -MAX_DELAY_SECONDS),
-    }
     pings = with_defect_reasons(parse_pings(messages, "body", dialects))
-    return pings.withColumn(REASONS, F.concat(REASONS, names_of(untimely)))
+    return pings.withColumn(REASONS, F.concat(REASONS, names_of(untimeliness("enqueued_at"))))
 
 
 def set_aside_pings(checked: DataFrame) -> DataFrame:

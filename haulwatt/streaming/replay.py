@@ -17,7 +17,7 @@ from haulwatt.sources.paths import Location
 DEFAULT_BATCHES = 3
 
 # A batch has a file for every core, as far as these sizes allow.
-_MIN_ROWS_PER_FILE = 20_000
+_MIN_ROWS_PER_FILE = 2_000
 _MAX_ROWS_PER_FILE = 2_000_000
 
 # Range partitions are only about equal, so they aim below the limit of a file.
@@ -25,10 +25,10 @@ _FILL = 0.8
 
 
 class Replay:
-    """Cuts rows into files by arrival time, then releases these into the folder that a stream follows.
+    """Cuts rows into batches by arrival time, then moves these one by one to where a stream reads.
 
-    What has been released is recorded by where the files are. A replay over the same ``folder``
-    therefore goes on where the last one stopped, with the batch size that it began with.
+    What has been released is recorded by where the batches are. A replay over the same ``folder``
+    therefore goes on where the last one stopped, with the rows and the batch size that it began with.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, folder: Location, rows_per_batch: int | None = None):
@@ -38,7 +38,7 @@ class Replay:
         self._waiting, self._released = folder / "waiting", folder / "released"
         if not self._waiting.exists():
             draft = folder / f"draft-{uuid.uuid4().hex}"
-            _cut_into_files(rows, arrival, draft, rows_per_batch)
+            _cut_into_batches(rows, arrival, draft, rows_per_batch)
             draft.move_to(self._waiting)
         self._released.make_folder()
         layout = json.loads((self._waiting / "_layout.json").read_text())
@@ -48,12 +48,11 @@ class Replay:
     def stream(self) -> DataFrame:
         """The released rows as a streaming DataFrame."""
         reader = self._released.spark.readStream.schema(self._schema)
-        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(self._released.path)
+        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(f"{self._released.literal}/*")
 
-    def waiting_batches(self) -> list[list[str]]:
-        """The file names of each batch that is still to be released."""
-        files = [name for name in self._waiting.names() if name.startswith("part-")]
-        return [files[at : at + self._files_per_batch] for at in range(0, len(files), self._files_per_batch)]
+    def waiting_batches(self) -> list[str]:
+        """The names of the batches that are still to be released."""
+        return [name for name in self._waiting.names() if name.startswith("batch-")]
 
     def play(
         self,
@@ -72,8 +71,7 @@ class Replay:
                 running.callback(queries[-1].stop)
             _catch_up(queries)
             for batch in self.waiting_batches()[:max_batches]:
-                for name in batch:
-                    (self._waiting / name).move_to(self._released / name)
+                (self._waiting / batch).move_to(self._released / batch)
                 _catch_up(queries)
                 if not keep_going(queries):
                     break
@@ -84,15 +82,19 @@ def _catch_up(queries: Sequence[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
-def _cut_into_files(rows: DataFrame, arrival: str, folder: Location, rows_per_batch: int | None) -> None:
+def _cut_into_batches(rows: DataFrame, arrival: str, folder: Location, rows_per_batch: int | None) -> None:
     row_count = rows.count()
     limit = rows_per_batch or math.ceil(row_count / DEFAULT_BATCHES / _FILL) + 1
     cores = rows.sparkSession.sparkContext.defaultParallelism
     files_per_batch = max(math.ceil(limit / _MAX_ROWS_PER_FILE), min(cores, limit // _MIN_ROWS_PER_FILE))
     rows_per_file = limit // files_per_batch
-    partitions = max(1, round(row_count / (rows_per_file * _FILL)))
+    partitions = max(1, math.ceil(row_count / rows_per_file), round(row_count / (rows_per_file * _FILL)))
     # The input partition breaks ties, so a flood with one arrival time is spread out too.
     ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(partitions, arrival, "_source")
     ordered = ranged.sortWithinPartitions(arrival).drop("_source")
     ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    for number, name in enumerate(name for name in folder.names() if name.startswith("part-")):
+        batch = folder / f"batch-{number // files_per_batch:09d}"
+        batch.make_folder()
+        (folder / name).move_to(batch / name)
     (folder / "_layout.json").create_text(json.dumps({"row_count": row_count, "files_per_batch": files_per_batch}))

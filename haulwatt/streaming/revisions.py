@@ -58,7 +58,7 @@ class RevisedTable(ABC):
 
     def read(self) -> DataFrame:
         """The results of everything absorbed so far."""
-        return self.table.read() if self.table.exists() else self.derive(self.log.read_days(lambda day: False), None)
+        return self.table.read() if self.table.exists() else self.derive(self.log.read_days([]), None)
 
     def absorb(self, batch: DataFrame) -> None:
         """Log a batch and bring the results up to date. Absorbing it again changes nothing."""
@@ -67,7 +67,7 @@ class RevisedTable(ABC):
         if self.table.exists():
             self._revise(batch)
         else:
-            self.table.replace_days(lambda day: True, self.derive(self.log.read_days(lambda day: True), None))
+            self.table.replace_days(self.derive(self.log.read_days(), None))
 
     def _revise(self, batch: DataFrame) -> None:
         keys, stored = list(self.keys), self.table.read()
@@ -81,12 +81,12 @@ class RevisedTable(ABC):
         is_redone = F.col(self.first_column) >= F.col("since")
         covered = F.sequence(utc_date(self.first_column), utc_date(self.covers_until())).alias("days")
         touched = stack([rewinds.select("days"), stored.join(starts, keys).where(is_redone).select(covered)])
-        is_touched = distinct_days(touched, F.explode("days")).__contains__
+        days = distinct_days(touched.select(F.explode("days")))
 
-        rows = self.log.read_days(is_touched).join(starts, keys).where(F.col("ts") >= F.col("since")).drop("since")
+        rows = self.log.read_days(days).join(starts, keys).where(F.col("ts") >= F.col("since")).drop("since")
         settled = stored.join(starts, keys).where(~is_redone).drop("since")
-        kept = self.table.read_days(is_touched).join(starts, keys, "left").where(F.col("since").isNull() | ~is_redone)
-        self.table.replace_days(is_touched, self.compact(stack([kept.drop("since"), self.derive(rows, settled)])))
+        kept = self.table.read_days(days).join(starts, keys, "left").where(F.col("since").isNull() | ~is_redone)
+        self.table.replace_days(self.compact(stack([kept.drop("since"), self.derive(rows, settled)])), days)
 
 
 class MessageTallies(RevisedTable):

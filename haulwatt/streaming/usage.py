@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatt.functions.clock import DAY, midnight, plus_seconds, utc_date
+from haulwatt.functions.clock import midnight, utc_date
 from haulwatt.functions.columns import total
 from haulwatt.operators.messages import COUNTER_COLUMNS, intervals, message_schema
+from haulwatt.sources.tables import DailyTable
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
 from haulwatt.streaming.revisions import RevisedTable
@@ -55,13 +56,19 @@ def incremental_daily_usage(
     Each loaded increment is recorded under ``loaded/`` with its row count. A later run skips it,
     unless more rows have been received on that day since.
     """
-    folder, telemetry = output_folder(spark, out_dir), Warehouse(spark, data_dir)["telemetry"]
+    folder = output_folder(spark, out_dir)
     usage, receipts = DailyUsage(folder), folder / "loaded"
-    days = telemetry.groupBy(utc_date("received_at")).count().collect()
-    increments = {f"{day}_{row_count}_rows": day for day, row_count in days}
-    for receipt in sorted(increments.keys() - set(receipts.names()))[:max_increments]:
-        start, received_at = midnight(F.lit(increments[receipt])), F.col("received_at")
-        usage.absorb(telemetry.where((received_at >= start) & (received_at < plus_seconds(start, DAY))))
-        (receipts / receipt).create_text("")
-        _log.info("loaded increment %s", receipt)
+    arrivals = Warehouse(spark, data_dir)["telemetry"].select(*usage.log_schema, "received_at")
+    increments = DailyTable(folder / "increments", utc_date("received_at"))
+    found = {day: f"{day}_{row_count}_rows" for day, row_count in arrivals.groupBy(increments.day).count().collect()}
+    loaded = set(receipts.names())
+    due = sorted(day for day, receipt in found.items() if receipt not in loaded)[:max_increments]
+    if due:
+        # One scan of the source cuts all increments, however many are due.
+        recent = arrivals.where(F.col("received_at") >= midnight(F.lit(due[0])))
+        increments.replace_days(recent.where(increments.day.isin(due)))
+    for day in due:
+        usage.absorb(increments.read_days([day]))
+        (receipts / found[day]).create_text("")
+        _log.info("loaded increment %s", found[day])
     return usage.read().where(F.col("interval_count") > 0).drop("first_ts", "last_ts")

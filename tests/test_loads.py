@@ -10,7 +10,20 @@ from haulwatt.operators import vehicles
 from haulwatt.plans import dashboards, dimensions, loads, manifest, quality
 from haulwatt.sources.warehouse import Warehouse
 from tests.awkward_fleet import MAKERS, as_sent, awkward_tables
-from tests.support import frame, leg, packed_documents, ping, published, records, to_json, values, vehicle
+from tests.support import (
+    at,
+    frame,
+    leg,
+    packed_documents,
+    packed_lines,
+    ping,
+    published,
+    records,
+    to_json,
+    values,
+    vehicle,
+    write_warehouse,
+)
 
 ALIASES = {"oem_config.json": {name: {"telemetry_fields": keys} for name, keys in MAKERS.items()}}
 
@@ -48,9 +61,21 @@ def test_pings_are_typed_split_and_quarantined(spark, warehouse, ping_drop, out_
     quarantine = records(published(spark, out_dir, "ping_quarantine").read(), "line_id")
     assert [row["reasons"] for row in quarantine] == [["missing_event_id", "invalid_ts"], ["not_a_json_object"]]
     assert quarantine[1]["line_text"] == '{"event_id":"cut'
-    (folder,) = published(spark, out_dir, "conformed_pings").folders()
-    days = sorted(path.name for path in Path(folder).glob("family=human_driven/day=*"))
-    assert days == ["day=2025-02-03", "day=2025-02-04"]
+    days = [Path(folder) for folder in published(spark, out_dir, "conformed_pings").folders()]
+    assert [folder.name for folder in days] == ["utc_day=2025-02-03", "utc_day=2025-02-04"]
+    assert all((folder / "family=human_driven").is_dir() for folder in days)
+
+
+def test_a_later_merge_rewrites_only_the_days_with_incoming_messages(spark, warehouse):
+    stored = [ping(86_400 * n, event_id=f"day {n}", ingested_by="event_hub_stream") for n in range(3)]
+    data_dir = warehouse(telemetry=stored)
+    loads.unify_telemetry(spark, data_dir, data_dir)
+    before = published(spark, data_dir, "telemetry").folders()
+    redated = as_sent(ping(86_400 * 2, event_id="day 1"))
+    write_warehouse(data_dir, archive_lines=packed_lines({"truck_pings.ndjson": [redated]}))
+    merged = loads.unify_telemetry(spark, data_dir, data_dir)
+    assert values(merged, "event_id", "ts") == [("day 0", at()), ("day 1", at(days=2)), ("day 2", at(days=2))]
+    assert set(before) & set(published(spark, data_dir, "telemetry").folders()) == {before[0]}
 
 
 def test_the_medallion_job_accounts_for_every_line(spark, warehouse, ping_drop, out_dir):

@@ -27,6 +27,13 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, location):
     assert values(table.read(), "id") == [10, 11, 12]
     assert values(first, "id") == [0, 1, 2]
     assert values(spark.read.parquet(*table.folders()), "id") == [10, 11, 12]
+    assert values(spark.read.parquet(*table.unused_folders()), "id") == [0, 1, 2]
+
+
+def test_the_newest_of_many_versions_is_read(spark, location):
+    for number in range(10):
+        Table(location).publish(spark.range(number, number + 1, numPartitions=1))
+        assert values(Table(location).read(), "id") == [number]
 
 
 def test_a_failed_write_leaves_the_old_version(spark, location):
@@ -55,7 +62,7 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, location):
 def test_rows_outside_the_replaced_days_are_refused(spark, location):
     table = DailyTable(location, F.col("on"))
     with pytest.raises(ValueError, match="not among the days"):
-        table.replace_days({day(0)}.__contains__, spark.createDataFrame([(day(1),)], "on date"))
+        table.replace_days(spark.createDataFrame([(day(1),)], "on date"), [day(0)])
     assert not table.exists()
 
 

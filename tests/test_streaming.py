@@ -13,7 +13,7 @@ from haulwatt.sources import schemas
 from haulwatt.sources.paths import Location
 from haulwatt.sources.tables import DailyTable
 from haulwatt.sources.warehouse import Warehouse
-from haulwatt.streaming import backfill, faults, hub, legs, usage, vehicles
+from haulwatt.streaming import backfill, faults, hub, legs, silence, usage, vehicles
 from tests.awkward_fleet import MAKERS, as_sent
 from tests.support import (
     assert_matches_definition,
@@ -45,6 +45,7 @@ def metered(seconds, km, **more):
         vehicles.stream_vehicle_state,
         faults.stream_fault_episodes,
         faults.stream_throttle_alerts,
+        silence.stream_signal_loss,
     ],
 )
 def test_a_stopped_stream_resumes_without_loss_or_repeats(spark, awkward_dir, out_dir, job):
