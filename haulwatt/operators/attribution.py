@@ -13,6 +13,7 @@ from haulwatt.operators.charging import mean_intensity
 from haulwatt.operators.messages import COUNTER_COLUMNS, MESSAGE_ORDER, distinct_messages, with_intervals
 from haulwatt.operators.rows import overall, stack
 from haulwatt.operators.series import Measure, Series
+from haulwatt.sources.workspace import materialize
 
 NO_CUSTOMER = "(none)"
 
@@ -25,10 +26,10 @@ def with_current_leg(messages: DataFrame, legs: DataFrame, *leg_columns: str) ->
     avoids pairing each message with every leg of its vehicle.
     """
     leg = F.struct("dispatched_at", "dispatch_id", "actual_arrival_at", *leg_columns)
-    dispatches = legs.select("vehicle_id", F.col("dispatched_at").alias("ts"), "dispatch_id", leg.alias("_dispatched"))
+    dispatches = legs.select("vehicle_id", F.col("dispatched_at").alias("ts"), "dispatch_id", leg.alias("_leg"))
     # A dispatch has no event_id, so it sorts before the messages of the same instant.
     time_line = Series(["vehicle_id"], [*MESSAGE_ORDER, "dispatch_id"])
-    carried = time_line.with_earlier(stack([messages, dispatches]), _leg=Measure(F.max, F.col("_dispatched")))
+    carried = time_line.carry_forward(stack([messages, dispatches]), "_leg")
     under_way = F.when(~is_true(F.col("_leg.actual_arrival_at") <= F.col("ts")), F.col("_leg"))
     return carried.where(F.col("event_id").isNotNull()).select(
         *messages.columns, *(under_way[name].alias(name) for name in ("dispatch_id", *leg_columns))
@@ -64,7 +65,7 @@ def progress_along_legs(telemetry: DataFrame, legs: DataFrame, depots: DataFrame
     messages = distinct_messages(driving, "cumulative_distance_km", "latitude", "longitude")
     on_leg = with_current_leg(messages, legs, "origin_depot_id", "dest_depot_id", "planned_distance_km")
     started = Series(["dispatch_id"], MESSAGE_ORDER).with_earlier(
-        on_leg.where(F.col("dispatch_id").isNotNull()),
+        materialize(on_leg.where(F.col("dispatch_id").isNotNull())),
         start=Measure(F.min, F.struct(*MESSAGE_ORDER, "cumulative_distance_km")),
     )
     km_done = F.coalesce(F.col("cumulative_distance_km") - F.col("start.cumulative_distance_km"), F.lit(0.0))

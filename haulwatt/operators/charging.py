@@ -76,18 +76,21 @@ def depot_sessions(telemetry: DataFrame, depots: DataFrame) -> DataFrame:
 def fast_share(sessions: DataFrame, vehicles: DataFrame) -> DataFrame:
     """How much charging is fast, by sessions and by energy, per maker and chemistry."""
     group = ["oem", "battery_chemistry"]
-    fast_sessions, fast_kwh = F.count_if("is_fast"), total("grid_kwh", F.col("is_fast"))
+    session_count, fast_sessions = total("sessions"), total("sessions", F.col("is_fast"))
+    all_kwh, fast_kwh = total("kwh"), total("kwh", F.col("is_fast"))
     return (
-        sessions.join(vehicles.select("vehicle_id", *group), "vehicle_id", "left")
+        sessions.groupBy("vehicle_id", "is_fast")
+        .agg(F.count("*").alias("sessions"), F.sum("grid_kwh").alias("kwh"))
+        .join(vehicles.select("vehicle_id", *group), "vehicle_id", "left")
         .fillna("unknown", group)
         .groupBy(*group)
         .agg(
-            F.count("*").alias("session_count"),
+            session_count.alias("session_count"),
             fast_sessions.alias("fast_session_count"),
-            (fast_sessions / F.count("*")).alias("fast_session_share"),
-            total("grid_kwh").alias("grid_kwh"),
+            (fast_sessions / session_count).alias("fast_session_share"),
+            all_kwh.alias("grid_kwh"),
             fast_kwh.alias("fast_grid_kwh"),
-            F.try_divide(fast_kwh, total("grid_kwh")).alias("fast_energy_share"),
+            F.try_divide(fast_kwh, all_kwh).alias("fast_energy_share"),
         )
     )
 

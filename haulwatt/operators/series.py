@@ -4,7 +4,8 @@
 of rows serves as cut points instead. They divide each key's series into consecutive segments, and
 windows run per segment. A key gets cuts in proportion to its rows: an ordinary vehicle gets none,
 and one that floods the feed is spread over the cluster, even if its clock is stuck on one second.
-What crosses a cut is stitched back, so results equal those of the plain window.
+The sample only places the cuts. Every row is processed, and what crosses a cut is stitched back, so
+results equal those of the plain window.
 
 The sample depends only on the rows' values. Every retry and every branch of a plan therefore sees
 the same cuts, provided that the input is deterministic. The input is read more than once; only its
@@ -64,23 +65,21 @@ class Series:
 
     def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the struct ``next``: the order columns and ``columns`` of the following row, or null."""
-        return self._with_neighbour(rows, columns, forward=True).drop(_KEY, _SEGMENT)
+        return self._with_neighbour(rows, columns, forward=True).drop(_SEGMENT)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the struct ``previous``: the order columns and ``columns`` of the preceding row, or null."""
-        return self._with_neighbour(rows, columns, forward=False).drop(_KEY, _SEGMENT)
+        return self._with_neighbour(rows, columns, forward=False).drop(_SEGMENT)
 
     def with_earlier(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add each measure over all earlier rows of the series. It is null on the first row."""
-        segmented = self._segmented(rows)
-        before = self._within_segment().rowsBetween(Window.unboundedPreceding, -1)
-        local = segmented.drop(_CUTS, _POSITION).withColumns(
-            {name: measure.over_rows().over(before) for name, measure in measures.items()}
-        )
-        carried = self._carried_in(segmented, measures)
-        whole = {name: measure.combine(F.col(f"_carried_{name}"), F.col(name)) for name, measure in measures.items()}
-        joined = local.join(F.broadcast(carried), [_KEY, _SEGMENT], "left")
-        return joined.withColumns(whole).select(*rows.columns, *measures)
+        return self._with_earlier(rows, measures, contributes=F.lit(True))
+
+    def carry_forward(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace a mostly null column by its last value on an earlier row. Its values must rise along the series."""
+        latest = {"_latest": Measure(F.max, F.col(column))}
+        carried = self._with_earlier(rows, latest, contributes=F.col(column).isNotNull())
+        return carried.drop(column).withColumnRenamed("_latest", column)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its series, from 1."""
@@ -95,36 +94,32 @@ class Series:
         ``member`` tells whether a row is in any run, and ``continues`` whether the following row is
         in the same one. These and the measures can read the ``ahead`` columns from ``next``.
         """
-        earlier = self._within_segment().rowsBetween(Window.unboundedPreceding, -1)
         ends = F.col("next").isNull() | ~F.coalesce(continues, F.lit(False))
         members = self._with_neighbour(rows, ahead, forward=True).where(member).withColumn("_ends", ends)
         pieces = (
-            members.withColumn("_piece", F.count_if("_ends").over(earlier))
-            .groupBy(_KEY, _SEGMENT, "_piece")
+            members.withColumn("_piece", F.count_if("_ends").over(_earlier(self._within_segment())))
+            .groupBy(*self.keys, _SEGMENT, "_piece")
             .agg(F.max("_ends").alias("_ends"), *(m.over_rows().alias(name) for name, m in measures.items()))
         )
         # Only the first and last piece of a segment can be parts of a longer run. They meet in one
         # lane per key, at most two per segment; all other pieces stay in their segment's lane.
         is_whole_run = (F.col("_piece") > 0) & F.col("_ends")
-        lane = Window.partitionBy(_KEY, "_lane").orderBy(_SEGMENT, "_piece").rowsBetween(Window.unboundedPreceding, -1)
+        lane = Window.partitionBy(*self.keys, "_lane").orderBy(_SEGMENT, "_piece")
         return (
             pieces.withColumn("_lane", F.when(is_whole_run, F.col(_SEGMENT)).otherwise(-1))
-            .withColumn("_run", F.count_if("_ends").over(lane))
-            .groupBy(_KEY, "_lane", "_run")
+            .withColumn("_run", F.count_if("_ends").over(_earlier(lane)))
+            .groupBy(*self.keys, "_lane", "_run")
             .agg(*(measure.over_parts(name).alias(name) for name, measure in measures.items()))
-            .select(*(F.col(_KEY)[key].alias(key) for key in self.keys), *measures)
+            .select(*self.keys, *measures)
         )
 
     def _within_segment(self) -> WindowSpec:
-        return Window.partitionBy(_KEY, _SEGMENT).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, _SEGMENT).orderBy(*self.order)
 
-    def _segmented(self, rows: DataFrame) -> DataFrame:
-        """Add the key's sorted cut points and the row's segment: how many of them lie at or before it."""
-        most_cuts = min(_shuffle_partitions(rows) * _CUTS_PER_PARTITION - 1, _MAX_CUTS)
-        # Structs compare field by field with nulls equal and first, which is how windows treat them.
-        placed = rows.withColumns({_KEY: F.struct(*self.keys), _POSITION: F.struct(*self.order)})
+    def _cut_points(self, placed: DataFrame, most_cuts: int) -> DataFrame:
+        """One row per heavy key, with its sorted cut points. Each slot of the sample keeps its lowest hash."""
         draw = F.xxhash64(*self.keys, *self.order)
-        cuts = (
+        return (
             placed.where(F.pmod(draw, F.lit(self.sample_one_in)) == 0)
             .groupBy(F.pmod(F.hash(draw), F.lit(most_cuts * _SAMPLES_PER_CUT)))
             .agg(F.min(F.struct(draw, _KEY, _POSITION)).alias("drawn"))
@@ -133,6 +128,13 @@ class Series:
             .where(F.size("sample") >= _SAMPLES_PER_CUT)
             .select(_KEY, F.filter("sample", lambda _, index: (index + 1) % _SAMPLES_PER_CUT == 0).alias(_CUTS))
         )
+
+    def _segmented(self, rows: DataFrame) -> DataFrame:
+        """Add to every row its key's cut points, and its segment: how many of them lie at or before it."""
+        most_cuts = min(_shuffle_partitions(rows) * _CUTS_PER_PARTITION - 1, _MAX_CUTS)
+        # Structs compare field by field with nulls equal and first, which is how windows treat them.
+        placed = rows.withColumns({_KEY: F.struct(*self.keys), _POSITION: F.struct(*self.order)})
+        cuts = self._cut_points(placed, most_cuts)
         located = placed.join(F.broadcast(cuts), _KEY, "left").withColumn(_SEGMENT, F.lit(0))
         # A binary search, one projection per step. Unlike a lambda it stays in generated code,
         # where the cut points are read in place rather than copied for each row.
@@ -149,7 +151,7 @@ class Series:
         overlapping = (
             self._segmented(rows)
             .withColumns(sides)
-            .select(*rows.columns, _KEY, *sides, F.explode(F.sequence("_left", "_right")).alias(_SEGMENT))
+            .select(*rows.columns, *sides, F.explode(F.sequence("_left", "_right")).alias(_SEGMENT))
         )
         name, shift, own_side = ("next", F.lead, "_right") if forward else ("previous", F.lag, "_left")
         fields = list(dict.fromkeys([*self.order, *columns]))
@@ -161,13 +163,19 @@ class Series:
             .drop(*sides)
         )
 
+    def _with_earlier(self, rows: DataFrame, measures: dict[str, Measure], contributes: Column) -> DataFrame:
+        segmented = self._segmented(rows)
+        earlier = _earlier(self._within_segment())
+        local = segmented.withColumns({name: measure.over_rows().over(earlier) for name, measure in measures.items()})
+        carried = self._carried_in(segmented.where(contributes), measures)
+        whole = {name: measure.combine(F.col(f"_carried_{name}"), F.col(name)) for name, measure in measures.items()}
+        joined = local.withColumn(_KEY, F.struct(*self.keys)).join(F.broadcast(carried), [_KEY, _SEGMENT], "left")
+        return joined.withColumns(whole).select(*rows.columns, *measures)
+
     def _carried_in(self, segmented: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For every segment after a cut, the measures over all of the key's earlier segments."""
-        has_value = F.lit(False)
-        for measure in measures.values():
-            has_value = has_value | measure.value.isNotNull()
         totals = (
-            segmented.where(F.col(_CUTS).isNotNull() & has_value)
+            segmented.where(F.col(_CUTS).isNotNull())
             .groupBy(_KEY, F.size(_CUTS).alias("_last_segment"), _SEGMENT)
             .agg(*(measure.over_rows().alias(name) for name, measure in measures.items()))
         )
@@ -181,6 +189,10 @@ class Series:
         )
 
 
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

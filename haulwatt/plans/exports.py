@@ -167,12 +167,13 @@ def publish_keyed_messages(
     if grain not in _GRAINS:
         raise ValueError(f"grain must be one of {list(_GRAINS)}, not {grain!r}")
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
-    messages = stack(_outgoing(warehouse, kind, families) for kind in _GRAINS[grain])
+    outgoing = [_outgoing(warehouse, kind, families) for kind in _GRAINS[grain]]
     topic = Topic(folder / "topic")
-    sent_at = topic.send(archive.in_key_order(messages))
+    sent_at = topic.send(archive.in_key_order(stack(outgoing)))
     headers = {"kind": "string", "record_id": "string", "event_at": "timestamp"}
     published = topic.read(sent_at, headers)
-    sides = {"sent": published, "expected": messages}
+    expected = stack(messages.select("kind", "message_key", "record_id").distinct() for messages in outgoing)
+    sides = {"sent": published, "expected": expected}
     tally = stack(rows.select("kind", F.lit(1).alias(side)) for side, rows in sides.items())
     report(folder, "publish_report", tally.groupBy("kind").agg(*(total(side).alias(side) for side in sides)))
     return published.select("message_key", F.col("sequence_number").alias("key_position"), *headers, "body")

@@ -1,4 +1,4 @@
-"""A message topic kept as a folder, with the columns that a broker's connector exposes."""
+"""The message topic: a folder that can stand in for it, and the columns of a real broker."""
 
 from __future__ import annotations
 
@@ -49,3 +49,23 @@ class Topic:
 def enqueued_since(messages: DataFrame, since: Column | datetime | None) -> DataFrame:
     """A batch or stream of messages from an enqueue time on, or all of it."""
     return messages if since is None else messages.where(F.col("enqueued_at") >= F.lit(since))
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """A batch or stream from Spark's Kafka connector as hub messages. Offsets are unique only per key."""
+    return records.select(
+        F.col("offset").alias("sequence_number"),
+        F.col("timestamp").alias("enqueued_at"),
+        F.col("key").cast("string").alias("message_key"),
+        F.col("value").cast("string").alias("body"),
+    )
+
+
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages in the columns that Spark's Kafka sink takes.
+
+    Several tasks can send one key, so the sequence number goes along as a header to restore its order.
+    """
+    number = F.col("sequence_number").cast("string").cast("binary")
+    header = F.struct(F.lit("sequence_number").alias("key"), number.alias("value"))
+    return messages.select("message_key", "body", F.array(header)).toDF("key", "value", "headers")

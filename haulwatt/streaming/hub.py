@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,39 +12,59 @@ from haulwatt.functions import json
 from haulwatt.functions.clock import DAY, MINUTE, seconds_between, utc_date
 from haulwatt.functions.columns import is_true, names_of
 from haulwatt.functions.message import ROLLUP_FEED, operating_state, untimeliness
-from haulwatt.operators.dialects import PING, parse_pings, with_defect_reasons
+from haulwatt.operators.dialects import parse_pings, with_defect_reasons
 from haulwatt.operators.ledger import SHIPMENT_MESSAGE
 from haulwatt.sources.paths import Location
-from haulwatt.sources.records import REASONS, accepted, field, rejected, with_record
-from haulwatt.sources.schemas import HUB_MESSAGES
+from haulwatt.sources.records import REASONS, RECORD, accepted, field, with_fields, with_record
+from haulwatt.sources.schemas import LEG_CHANGES, TELEMETRY, VEHICLES, ddl
 from haulwatt.sources.topic import enqueued_since
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
 from haulwatt.streaming.replay import Replay
-from haulwatt.streaming.sinks import read_files, to_files
+from haulwatt.streaming.sinks import follow_files, read_files, to_files
 
 # How long the hub keeps a message, and so how long it can be delivered again.
 RETENTION_SECONDS = DAY
 
+_ROUTING_KEYS = ("message_type", "ingested_by", "truck_id", "pod_id", "vehicle_id")
+_VEHICLE_DATA = {name: VEHICLES[name] for name in ("home_depot_id", "battery_capacity_kwh")}
+_READINGS = ("soc_pct", "speed_kmh", "cumulative_energy_kwh", "cumulative_distance_km")
+_SILVER_SUMMARY = {
+    **{name: TELEMETRY[name] for name in ("event_id", "vehicle_id", "oem", "ts", *_READINGS)},
+    "operating_state": "string",
+    **_VEHICLE_DATA,
+}
 
-def route(messages: DataFrame) -> DataFrame:
-    """Add each message's ``kind``, the ``vehicle_id`` in its body, and whether its key agrees with that."""
-    sender = json.first_filled(field("truck_id"), field("pod_id"))
-    kind = (
-        F.when(field("message_type") == SHIPMENT_MESSAGE, "shipment")
-        .when(field("ingested_by") == ROLLUP_FEED, "rollup")
-        .when(sender.isNotNull(), "telemetry")
+
+def _kind(record: Column) -> Column:
+    return (
+        F.when(record["message_type"] == SHIPMENT_MESSAGE, "shipment")
+        .when(record["ingested_by"] == ROLLUP_FEED, "rollup")
+        .when(json.first_filled(record["truck_id"], record["pod_id"]).isNotNull(), "telemetry")
         .otherwise("dead_letter")
     )
-    vehicle_id = json.first_filled(sender, field("vehicle_id"))
-    return with_record(messages, "body", "message_type", "ingested_by", "truck_id", "pod_id", "vehicle_id").select(
+
+
+def route(messages: DataFrame) -> DataFrame:
+    """Add each message's ``kind``, the ``vehicle_id`` in its body, and whether its key agrees with that."""
+    vehicle_id = json.first_filled(field("truck_id"), field("pod_id"), field("vehicle_id"))
+    return with_record(messages, "body", *_ROUTING_KEYS).select(
         *messages.columns,
         vehicle_id.alias("vehicle_id"),
         is_true(vehicle_id == F.col("message_key")).alias("key_matches"),
-        kind.alias("kind"),
+        _kind(F.col(RECORD)).alias("kind"),
     )
 
 
+def decode_leg_changes(messages: DataFrame) -> DataFrame:
+    """The readable shipment changes of the topic as ``leg_changes`` rows, for the writers that keep the ledger."""
+    parsed = with_record(messages, "body", "message_type", *LEG_CHANGES)
+    changes = parsed.where(field("message_type") == SHIPMENT_MESSAGE)
+    required = ["dispatch_id", "change_seq", "vehicle_id", "dispatched_at"]
+    typed = with_fields(changes, LEG_CHANGES, required, sources={"received_at": F.col("enqueued_at")})
+    return accepted(typed).select(*LEG_CHANGES)
+
+
 def routing_writer(messages: DataFrame, folder: Location) -> DataStreamWriter:
     """Write each message, body unchanged, to ``routed/kind=...``."""
     return to_files(route(messages), folder, "routed", "kind")
@@ -66,44 +86,36 @@ def stream_route_messages(
     replay = Replay(Warehouse(spark, data_dir)["hub_messages"], "enqueued_at", folder / "replay", rows_per_batch)
     messages = enqueued_since(replay.stream(), since)
     replay.play(routing_writer(messages, folder), max_batches=max_batches)
-    routed = read_files(route(messages), folder, "routed")
+    routed = read_files(folder, "routed", route(messages).schema)
     return routed.select("sequence_number", "enqueued_at", "kind", "vehicle_id", "key_matches")
 
 
-def check_pings(messages: DataFrame, dialects: DataFrame) -> DataFrame:
-    """Type each body as a ping, with ``reasons`` if it is unreadable, defective, from the future or late.
+def screen_pings(messages: DataFrame, dialects: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Type each ping, add its state and vehicle data, and give it a ``shelf``: clean, late or quarantine.
 
-    Timeliness is judged against the message's own enqueue time, so one bad clock affects no other message.
+    A ping is late if that is all that is wrong with it, so a batch job can still use it. One that is
+    unreadable, defective or from the future is quarantined. Both keep their body and ``reasons``.
+    Timeliness is judged against a message's own enqueue time, so one bad clock affects no other.
     """
-    pings = with_defect_reasons(parse_pings(messages, "body", dialects))
-    return pings.withColumn(REASONS, F.concat(REASONS, names_of(untimeliness("enqueued_at"))))
-
-
-def set_aside_pings(checked: DataFrame) -> DataFrame:
-    """The rejected messages by ``shelf``: ``late`` if a batch job can still use them, else ``quarantine``.
-
-    Shipment changes and rollups share the topic, but are not failed pings.
-    """
-    failed = rejected(checked).select(*HUB_MESSAGES, "event_id", "ts", REASONS)
-    is_other_kind = F.col("kind").isin("shipment", "rollup") & F.col("event_id").isNull()
-    shelf = F.when(F.col(REASONS) == F.lit(["late"]), "late").otherwise("quarantine")
-    return route(failed).where(~is_other_kind).select(*failed.columns, shelf.alias("shelf"))
-
-
-def clean_pings(checked: DataFrame, vehicles: DataFrame, retention_seconds: int = RETENTION_SECONDS) -> DataFrame:
-    """Each acceptable ping of a stream once, with its operating state and vehicle data.
-
-    The watermark follows the hub's clock, never a vehicle's, and ids are forgotten after the retention.
-    """
-    pings = accepted(checked).select(*PING, "oem_energy_kwh", "enqueued_at")
+    checked = with_defect_reasons(parse_pings(messages, "body", dialects))
+    is_no_ping = F.col("event_id").isNull() & _kind(json.parse_record("body", _ROUTING_KEYS)).isin("shipment", "rollup")
+    is_clean = F.size(REASONS) == 0
+    shelf = F.when(is_clean, "clean").when(F.col(REASONS) == F.lit(["late"]), "late").otherwise("quarantine")
     return (
-        pings.withWatermark("enqueued_at", f"{retention_seconds} seconds")
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .join(vehicles.select("vehicle_id", "home_depot_id", "battery_capacity_kwh"), "vehicle_id", "left")
-        .withColumns({"operating_state": operating_state(), "day": utc_date("ts")})
+        checked.where(~is_no_ping)
+        .withColumn(REASONS, F.concat(REASONS, names_of(untimeliness("enqueued_at"))))
+        .withColumns({"operating_state": operating_state(), "body": F.when(~is_clean, F.col("body"))})
+        .join(vehicles.select("vehicle_id", *_VEHICLE_DATA), "vehicle_id", "left")
+        .withColumn("shelf", shelf)
     )
 
 
+def drop_redeliveries(pings: DataFrame, retention_seconds: int = RETENTION_SECONDS) -> DataFrame:
+    """Each ``event_id`` of a stream once. The watermark follows the hub's clock, never a vehicle's."""
+    watermarked = pings.withWatermark("enqueued_at", f"{retention_seconds} seconds")
+    return watermarked.dropDuplicatesWithinWatermark(["event_id"])
+
+
 def ingest_writers(
     messages: DataFrame,
     dialects: DataFrame,
@@ -111,12 +123,18 @@ def ingest_writers(
     folder: Location,
     retention_seconds: int = RETENTION_SECONDS,
 ) -> list[DataStreamWriter]:
-    """Write every message to ``bronze``, rejected pings to ``set_aside`` and clean ones to ``silver``."""
-    checked = check_pings(messages, dialects)
+    """Write every message to ``bronze``, every ping to its shelf in ``screened``, and clean ones once to ``silver``.
+
+    Silver follows the clean shelf in a query of its own. That parses each body once, and keeps the
+    joins out of the stateful query, where adaptive execution could not split a hot vehicle.
+    """
+    screened = screen_pings(messages, dialects, vehicles)
+    clean = follow_files(folder, "screened", screened.schema).where(F.col("shelf") == "clean")
+    silver = drop_redeliveries(clean.drop("shelf", "body", REASONS), retention_seconds)
     return [
         to_files(messages.withColumn("day", utc_date("enqueued_at")), folder, "bronze", "day"),
-        to_files(set_aside_pings(checked), folder, "set_aside", "shelf"),
-        to_files(clean_pings(checked, vehicles, retention_seconds), folder, "silver", "day"),
+        to_files(screened, folder, "screened", "shelf"),
+        to_files(silver.withColumn("day", utc_date("ts")), folder, "silver", "day"),
     ]
 
 
@@ -135,19 +153,6 @@ def stream_live_ingest(
     topic, dialects, vehicles = warehouse["hub_messages"], warehouse.lookups.dialects(), warehouse["vehicles"]
     span = topic.agg(seconds_between(F.min("enqueued_at"), F.max("enqueued_at"))).first()[0] or 0
     replay = Replay(topic, "enqueued_at", folder / "replay", rows_per_batch)
-    messages = replay.stream()
-    writers = ingest_writers(messages, dialects, vehicles, folder, max(RETENTION_SECONDS, span + MINUTE))
+    writers = ingest_writers(replay.stream(), dialects, vehicles, folder, max(RETENTION_SECONDS, span + MINUTE))
     replay.play(*writers, max_batches=max_batches)
-    return read_files(clean_pings(check_pings(messages, dialects), vehicles), folder, "silver").select(
-        "event_id",
-        "vehicle_id",
-        "oem",
-        "ts",
-        "soc_pct",
-        "speed_kmh",
-        "cumulative_energy_kwh",
-        "cumulative_distance_km",
-        "operating_state",
-        "home_depot_id",
-        "battery_capacity_kwh",
-    )
+    return read_files(folder, "silver", ddl(_SILVER_SUMMARY)).select(*_SILVER_SUMMARY)

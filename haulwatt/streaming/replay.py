@@ -14,7 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulwatt.sources.paths import Location
 
+# Without a given batch size, a table is played in this many batches, or more if they would be larger than this.
 DEFAULT_BATCHES = 3
+DEFAULT_MAX_ROWS_PER_BATCH = 1_000_000_000
 
 # A batch has a file for every core, as far as these sizes allow.
 _MIN_ROWS_PER_FILE = 2_000
@@ -84,7 +86,7 @@ def _catch_up(queries: Sequence[StreamingQuery]) -> None:
 
 def _cut_into_batches(rows: DataFrame, arrival: str, folder: Location, rows_per_batch: int | None) -> None:
     row_count = rows.count()
-    limit = rows_per_batch or math.ceil(row_count / DEFAULT_BATCHES / _FILL) + 1
+    limit = rows_per_batch or min(math.ceil(row_count / DEFAULT_BATCHES / _FILL) + 1, DEFAULT_MAX_ROWS_PER_BATCH)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     files_per_batch = max(math.ceil(limit / _MAX_ROWS_PER_FILE), min(cores, limit // _MIN_ROWS_PER_FILE))
     rows_per_file = limit // files_per_batch

@@ -59,4 +59,4 @@ def stream_signal_loss(
     replay = Replay(pings, "received_at", folder / "replay", rows_per_batch)
     messages = replay.stream()
     replay.play(signal_loss_writer(messages, folder, silence_minutes), max_batches=max_batches)
-    return read_files(signal_losses(messages, silence_minutes), folder, "signal_losses")
+    return read_files(folder, "signal_losses", signal_losses(messages).schema)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from haulwatt.sources.paths import Location
 
@@ -19,9 +20,15 @@ def to_files(stream: DataFrame, folder: Location, name: str, *partition_by: str)
     )
 
 
-def read_files(stream: DataFrame, folder: Location, name: str) -> DataFrame:
-    """What :func:`to_files` has committed of that stream."""
-    return folder.spark.read.schema(stream.schema).parquet((folder / name).path)
+def read_files(folder: Location, name: str, schema: StructType | str) -> DataFrame:
+    """What :func:`to_files` has committed to a table so far."""
+    return folder.spark.read.schema(schema).parquet((folder / name).path)
+
+
+def follow_files(folder: Location, name: str, schema: StructType | str) -> DataFrame:
+    """What :func:`to_files` commits to a table, as a stream of its own."""
+    (folder / name).make_folder()
+    return folder.spark.readStream.schema(schema).parquet((folder / name).path)
 
 
 def each_batch(

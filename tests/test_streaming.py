@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from haulwatt.operators.alerts import reports
-from haulwatt.sources import schemas
+from haulwatt.operators.archive import in_key_order, shipment_messages
+from haulwatt.sources import schemas, topic
 from haulwatt.sources.paths import Location
 from haulwatt.sources.tables import DailyTable
 from haulwatt.sources.warehouse import Warehouse
@@ -119,6 +120,17 @@ def test_a_writer_follows_any_streaming_source(spark, tmp_path, out_dir):
     assert deliver(metered(-86_400, 0), metered(120, 150, event_id="twin")) == [(150, 2)]
 
 
+def test_published_changes_keep_the_ledger_through_a_brokers_columns(spark, awkward_dir, tmp_path, out_dir):
+    outgoing = topic.to_kafka(in_key_order(shipment_messages(Warehouse(spark, awkward_dir)["leg_changes"])))
+    delivered = outgoing.selectExpr("binary(key) AS key", "binary(value) AS value", "0L AS offset", "now() timestamp")
+    delivered.write.parquet(str(tmp_path / "broker"))
+    incoming = topic.from_kafka(spark.readStream.schema(delivered.schema).parquet(str(tmp_path / "broker")))
+    writer = legs.leg_table_writer(hub.decode_leg_changes(incoming), Location(spark, out_dir))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    current = published(spark, out_dir, "current_legs").read().drop("last_heard_at")
+    assert_matches_definition(current, "stream_apply_leg_changes", awkward_dir)
+
+
 def test_increments_are_recorded_and_loaded_once(spark, awkward_dir, out_dir):
     usage.incremental_daily_usage(spark, awkward_dir, out_dir, max_increments=1)
     assert len((Location(spark, out_dir) / "loaded").names()) == 1
@@ -153,7 +165,8 @@ def test_live_ingest_sets_each_bad_ping_aside_with_its_reason(spark, warehouse,
     silver = hub.stream_live_ingest(spark, warehouse(hub_messages=topic, mapping_files=aliases), out_dir)
     assert values(silver, "event_id") == ["after the future stamp", "good"]
     assert values(spark.read.parquet(f"{out_dir}/bronze"), "body") == sorted(message["body"] for message in topic)
-    assert values(spark.read.parquet(f"{out_dir}/set_aside"), "sequence_number", "shelf", "reasons") == [
+    set_aside = spark.read.parquet(f"{out_dir}/screened").where("shelf <> 'clean' AND body IS NOT NULL")
+    assert values(set_aside, "sequence_number", "shelf", "reasons") == [
         (0, "quarantine", ["future"]),
         (2, "late", ["late"]),
         (3, "quarantine", ["soc_pegged"]),
