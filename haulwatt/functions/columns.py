@@ -14,7 +14,7 @@ def as_column(value: Column | str) -> Column:
 
 
 def evaluated_once(costly: Column) -> Column:
-    """The same value, as a one-row generator, which Catalyst does not copy into each later filter that uses it."""
+    """The same value, as a one-row generator, which Catalyst does not copy into later filters and join keys."""
     return F.explode(F.array(costly))
 
 

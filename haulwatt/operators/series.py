@@ -21,6 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from haulwatt.functions.columns import evaluated_once
+
 # The sample has a fixed number of slots, which bounds everything that is broadcast here.
 _CUTS_PER_PARTITION = 8
 _MAX_CUTS = 2**16 - 1
@@ -164,7 +166,8 @@ class Series:
         )
 
     def _with_earlier(self, rows: DataFrame, measures: dict[str, Measure], contributes: Column) -> DataFrame:
-        segmented = self._segmented(rows)
+        # Catalyst traces a join key back through projections, which would triple its size at each step of the search.
+        segmented = self._segmented(rows).withColumn(_SEGMENT, evaluated_once(F.col(_SEGMENT)))
         earlier = _earlier(self._within_segment())
         local = segmented.withColumns({name: measure.over_rows().over(earlier) for name, measure in measures.items()})
         carried = self._carried_in(segmented.where(contributes), measures)

@@ -25,6 +25,8 @@ _MAX_ROWS_PER_FILE = 2_000_000
 # Range partitions are only about equal, so they aim below the limit of a file.
 _FILL = 0.8
 
+_ROWS_PER_STATE_PARTITION = 500_000
+
 
 class Replay:
     """Cuts rows into batches by arrival time, then moves these one by one to where a stream reads.
@@ -69,7 +71,7 @@ class Replay:
         with ExitStack() as running:
             queries = []
             for writer in writers:
-                queries.append(writer.start())
+                queries.append(self._start(writer))
                 running.callback(queries[-1].stop)
             _catch_up(queries)
             for batch in self.waiting_batches()[:max_batches]:
@@ -78,6 +80,20 @@ class Replay:
                 if not keep_going(queries):
                     break
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query with no more state partitions than the rows call for.
+
+        A query copies that setting as it starts, and pays for every partition in every batch.
+        """
+        spark, setting = self._released.spark, "spark.sql.shuffle.partitions"
+        configured = spark.conf.get(setting)
+        needed = max(spark.sparkContext.defaultParallelism, self.row_count // _ROWS_PER_STATE_PARTITION)
+        spark.conf.set(setting, min(int(configured), needed))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(setting, configured)
+
 
 def _catch_up(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:

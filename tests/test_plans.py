@@ -2,6 +2,7 @@
 
 import inspect
 import re
+import time
 
 import pytest
 
@@ -35,6 +36,15 @@ def test_no_plan_pairs_all_rows_or_windows_a_whole_key(plan_of, name):
         assert all("_series_segment" in window for window in windows)
 
 
+@pytest.mark.parametrize("name", ["trips", "leg_energy", "distance_milestones", "eligible_drivers"])
+def test_planning_stays_quick_with_a_clusters_partition_count(spark, sample_dir, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    started = time.monotonic()
+    JOBS[name](session, sample_dir).explain()
+    assert time.monotonic() - started < 60
+
+
 def test_scans_read_only_the_columns_in_use(plan_of):
     schemas = " ".join(re.findall("ReadSchema: (.*)", plan_of("energy_efficiency")))
     assert set(re.findall(r"(\w+):", schemas)) == {*IDENTITY, *COUNTER_COLUMNS, "oem"}
