@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 from posixpath import basename
@@ -13,7 +14,9 @@ from haulwatt.operators.rows import stack
 from haulwatt.sources.lookups import Lookups
 from haulwatt.sources.paths import Location
 from haulwatt.sources.warehouse import Warehouse
-from haulwatt.sources.workspace import concurrently, output_folder
+from haulwatt.sources.workspace import concurrently, new_folder
+
+_log = logging.getLogger(__name__)
 
 
 class Drop:
@@ -27,7 +30,10 @@ class Drop:
 
     def _text(self, name: str, **options: str | bool) -> DataFrame:
         file = self.root / name
-        return self.root.spark.read.text([file.literal] if file.exists() else [], **options)
+        paths = [file.literal] if file.exists() else []
+        if not paths:
+            _log.warning("%s is missing and is read as empty", file.path)
+        return self.root.spark.read.text(paths, **options)
 
     def lines(self, *names: str) -> DataFrame:
         """``file_name``, ``line_id`` and ``line_text`` of every line, blank and broken ones too.
@@ -81,9 +87,19 @@ def unpack_documents(warehouse: Warehouse, root: Location, names: Sequence[str])
                 (root / name).create_text(file_text)
 
 
+def drop_folder(warehouse: Warehouse, drop_dir: str | None) -> Location:
+    """``drop_dir``, which must exist, or else a new folder to unpack the warehouse's own drop into."""
+    if not drop_dir:
+        return new_folder(warehouse.location.spark)
+    root = Location(warehouse.location.spark, str(drop_dir))
+    if not root.exists():
+        raise FileNotFoundError(f"there is no drop folder {root.path}")
+    return root
+
+
 def read_lines(warehouse: Warehouse, drop_dir: str | None, *names: str) -> DataFrame:
     """The lines of files in ``drop_dir`` or, without one, of the drop that is packed in the warehouse."""
-    root = output_folder(warehouse.location.spark, drop_dir)
+    root = drop_folder(warehouse, drop_dir)
     if not drop_dir:
         names = unpack_lines(warehouse, root, names) or names
     return Drop(root).lines(*names)
@@ -91,7 +107,7 @@ def read_lines(warehouse: Warehouse, drop_dir: str | None, *names: str) -> DataF
 
 def read_lookups(warehouse: Warehouse, drop_dir: str | None, *names: str) -> Lookups:
     """The lookup files in ``drop_dir`` or, without one, those that are packed in the warehouse."""
-    root = output_folder(warehouse.location.spark, drop_dir)
+    root = drop_folder(warehouse, drop_dir)
     if not drop_dir:
         unpack_documents(warehouse, root, names)
     return Lookups(Drop(root).documents(*names))

@@ -34,13 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
-    """Where a job writes: ``out_dir``, or a new folder of its own in the shared folder."""
-    if out_dir:
-        return Location(spark, str(out_dir))
+def new_folder(spark: SparkSession) -> Location:
+    """A place in the shared folder that nothing else uses."""
     return Location(spark, shared_folder(spark)) / f"haulwatt-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
+    """Where a job writes: ``out_dir``, or else a new folder of its own."""
+    return Location(spark, str(out_dir)) if out_dir else new_folder(spark)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

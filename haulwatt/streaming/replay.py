@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+import re
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
@@ -26,6 +28,7 @@ _MAX_ROWS_PER_FILE = 2_000_000
 _FILL = 0.8
 
 _ROWS_PER_STATE_PARTITION = 500_000
+_STARTING = threading.Lock()
 
 
 class Replay:
@@ -86,13 +89,14 @@ class Replay:
         A query copies that setting as it starts, and pays for every partition in every batch.
         """
         spark, setting = self._released.spark, "spark.sql.shuffle.partitions"
-        configured = spark.conf.get(setting)
         needed = max(spark.sparkContext.defaultParallelism, self.row_count // _ROWS_PER_STATE_PARTITION)
-        spark.conf.set(setting, min(int(configured), needed))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(setting, configured)
+        with _STARTING:
+            configured = spark.conf.get(setting)
+            spark.conf.set(setting, min(int(configured), needed))
+            try:
+                return writer.start()
+            finally:
+                spark.conf.set(setting, configured)
 
 
 def _catch_up(queries: Sequence[StreamingQuery]) -> None:
@@ -100,6 +104,12 @@ def _catch_up(queries: Sequence[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
+def _parts_in_order(folder: Location) -> list[str]:
+    """A write's files by task and then by count. Their names stop sorting that way once the numbers grow."""
+    parts = (re.match(r"part-(\d+)-.*-c(\d+)\.", name) for name in folder.names())
+    return [part.string for part in sorted(filter(None, parts), key=lambda part: (int(part[1]), int(part[2])))]
+
+
 def _cut_into_batches(rows: DataFrame, arrival: str, folder: Location, rows_per_batch: int | None) -> None:
     row_count = rows.count()
     limit = rows_per_batch or min(math.ceil(row_count / DEFAULT_BATCHES / _FILL) + 1, DEFAULT_MAX_ROWS_PER_BATCH)
@@ -111,7 +121,7 @@ def _cut_into_batches(rows: DataFrame, arrival: str, folder: Location, rows_per_
     ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(partitions, arrival, "_source")
     ordered = ranged.sortWithinPartitions(arrival).drop("_source")
     ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-    for number, name in enumerate(name for name in folder.names() if name.startswith("part-")):
+    for number, name in enumerate(_parts_in_order(folder)):
         batch = folder / f"batch-{number // files_per_batch:09d}"
         batch.make_folder()
         (folder / name).move_to(batch / name)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -45,3 +46,26 @@ def warehouse(tmp_path_factory):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def pool():
+    executor = ThreadPoolExecutor(6)
+    yield executor, {}
+    executor.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, pool):
+    """Calls a function with this test's parameters. Small jobs leave most cores idle, so the first
+    case of a parametrized test starts the same function for all its selected cases.
+    """
+    executor, futures = pool
+
+    def run(work):
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in futures:
+                futures[item.nodeid] = executor.submit(work, **item.callspec.params)
+        return futures[request.node.nodeid].result()
+
+    return run

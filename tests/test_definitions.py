@@ -9,17 +9,18 @@ JOBS = jobs()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_job_matches_its_definition(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, DEFINITIONS[name])
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_matches_its_definition(spark, side_by_side, sample_dir, awkward_dir, tables, name):
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    result = side_by_side(lambda tables, name: JOBS[name](spark, folders[tables]).toArrow())
+    expected = run_sql(folders[tables], DEFINITIONS[name])
     assert expected.num_rows > 0, "an empty result would prove nothing"
-    assert_same_table(JOBS[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(result, expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir).toArrow()
+def test_job_copes_with_empty_tables(spark, side_by_side, empty_dir, name):
+    result = side_by_side(lambda name: JOBS[name](spark, empty_dir).toArrow())
     if name in DEFINITIONS:
         assert_same_table(result, run_sql(empty_dir, DEFINITIONS[name]))
     else:

@@ -9,6 +9,7 @@ import pytest
 from haulwatt.operators import deliveries, dispatch, forecasts, network, timeline
 from haulwatt.operators.weather import RouteWeather
 from haulwatt.plans import batteries, shipments, telemetry
+from haulwatt.plans.dispatch import eligible_drivers
 from haulwatt.sources.warehouse import Warehouse
 from tests.support import (
     assert_matches_definition,
@@ -54,14 +55,14 @@ def test_active_counts_stay_close_for_a_large_fleet(spark):
     assert_counts_are_close(records(timeline.active_counts(frame(spark, "telemetry", pings))), pings)
 
 
-def test_delay_quantiles_stand_at_their_ranks(spark):
+def test_delay_quantiles_stand_at_their_ranks(spark, warehouse):
     delays = {"long": [n * n % 10_007 - 500 for n in range(30_000)], "tied": [5, 5, 5, 9], "single": [-3]}
     legs = [
         leg(f"{name}{n}", route_id=name, promised_arrival_at=at(), actual_arrival_at=at(delay))
         for name, series in delays.items()
         for n, delay in enumerate(series)
     ]
-    found = records(deliveries.delay_quantiles(frame(spark, "legs", [*legs, leg("open", route_id="unsettled")])))
+    found = records(shipments.delay_percentiles(spark, warehouse(legs=[*legs, leg("open", route_id="unsettled")])))
     assert {row["route_id"] for row in found} == set(delays)
     for row in found:
         ranked = sorted(delays[row["route_id"]])
@@ -71,11 +72,12 @@ def test_delay_quantiles_stand_at_their_ranks(spark):
             assert min(abs(rank - share * len(ranked)) for rank in ranks) <= 0.005 * len(ranked) + 1
 
 
-def test_suggested_drivers_come_evenly_from_the_right_pool(spark):
-    drivers = frame(spark, "drivers", [{"driver_id": f"P{n}", "home_depot_id": home} for n, home in enumerate("AAAB")])
+def test_suggested_drivers_come_evenly_from_the_right_pool(spark, warehouse):
+    staff = [{"driver_id": f"P{n}", "home_depot_id": home} for n, home in enumerate("AAAB")]
     runs = [leg(f"{home}{n}", origin_depot_id=home) for home in "AC" for n in range(1_200)]
-    legs = frame(spark, "legs", [*runs, leg("pod", vehicle_type="autonomous_pod")])
-    suggestions = dispatch.suggest_drivers(legs, drivers)
+    data_dir = warehouse(legs=[*runs, leg("pod", vehicle_type="autonomous_pod")], drivers=staff)
+    legs, drivers = (Warehouse(spark, data_dir)[name] for name in ("legs", "drivers"))
+    suggestions = eligible_drivers(spark, data_dir)
     assert Counter(values(suggestions, "origin_depot_id", "pool_kind", "pool_size", "suggested_driver_id")) == {
         **{("A", "depot", 3, f"P{n}"): pytest.approx(400, abs=60) for n in range(3)},
         **{("C", "all", 4, f"P{n}"): pytest.approx(300, abs=60) for n in range(4)},

@@ -1,13 +1,12 @@
-import json
 import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from json import loads
 
 import pytest
 from pyspark.sql import functions as F
 
-from haulwatt.functions import clock, geo
-from haulwatt.functions import json as json_columns
+from haulwatt.functions import clock, geo, json
 from tests.support import records
 
 
@@ -20,7 +19,7 @@ def is_json_object(text):
         raise ValueError(constant)
 
     try:
-        return isinstance(json.loads(text, parse_constant=refuse), dict)
+        return isinstance(loads(text, parse_constant=refuse), dict)
     except ValueError:
         return False
 
@@ -34,13 +33,13 @@ def test_a_record_is_exactly_one_json_object(spark, keys):
     texts += [line[:at] + draw.choice("{}[],:\"x1 '\\") + line[at:] for at in cuts for _ in range(8)]
     texts += ["  ", "null", "[]", "[{}]", "5", '"x"', "{'a':1}", '{"a":NaN}', "{},{}", "{}]", "{}", " {} "]
     parsed = spark.createDataFrame([(text,) for text in texts], "text string").select(
-        "text", json_columns.parse_record("text", keys).isNotNull().alias("is_record")
+        "text", json.parse_record("text", keys).isNotNull().alias("is_record")
     )
     assert [row["text"] for row in records(parsed) if row["is_record"] != is_json_object(row["text"])] == []
 
 
 def test_keys_that_differ_by_case_stay_apart(spark):
-    record = json_columns.parse_record(F.lit('{"Wheel Speed":70.5,"Wheel speed":60,"batt.soc":9}'))
+    record = json.parse_record(F.lit('{"Wheel Speed":70.5,"Wheel speed":60,"batt.soc":9}'))
     found = evaluate(spark, *(record[key] for key in ("Wheel Speed", "Wheel speed", "wheel speed", "batt.soc")))
     assert found == ["70.5", "60", None, "9"]
 
@@ -68,7 +67,7 @@ def test_keys_that_differ_by_case_stay_apart(spark):
     ],
 )
 def test_unreadable_values_become_null(spark, type_name, cases):
-    assert evaluate(spark, *(json_columns.read_as(F.lit(text), type_name) for text in cases)) == list(cases.values())
+    assert evaluate(spark, *(json.read_as(F.lit(text), type_name) for text in cases)) == list(cases.values())
 
 
 @pytest.mark.parametrize("text", ["2025-02-03T23:59:59.25Z", "1969-12-31T23:00:01Z", "2025-09-28T03:00:00Z"])

@@ -78,6 +78,12 @@ def test_a_later_merge_rewrites_only_the_days_with_incoming_messages(spark, ware
     assert set(before) & set(published(spark, data_dir, "telemetry").folders()) == {before[0]}
 
 
+def test_a_mistyped_drop_folder_replaces_nothing(spark, empty_dir, tmp_path, out_dir):
+    with pytest.raises(FileNotFoundError):
+        loads.conform_archive_telemetry(spark, empty_dir, out_dir, str(tmp_path / "no such drop"))
+    assert not published(spark, out_dir, "conformed_pings").exists()
+
+
 def test_the_medallion_job_accounts_for_every_line(spark, warehouse, ping_drop, out_dir):
     data_dir = warehouse(mapping_files=packed_documents(ALIASES))
     for _ in range(2):

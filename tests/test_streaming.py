@@ -49,9 +49,12 @@ def metered(seconds, km, **more):
         silence.stream_signal_loss,
     ],
 )
-def test_a_stopped_stream_resumes_without_loss_or_repeats(spark, awkward_dir, out_dir, job):
-    partial = records(job(spark, awkward_dir, out_dir, max_batches=1))
-    resumed = job(spark, awkward_dir, out_dir)
+def test_a_stopped_stream_resumes_without_loss_or_repeats(spark, side_by_side, awkward_dir, out_dir, job):
+    def stop_and_resume(job):
+        folder = f"{out_dir}/{job.__name__}"
+        return records(job(spark, awkward_dir, folder, max_batches=1)), job(spark, awkward_dir, folder)
+
+    partial, resumed = side_by_side(stop_and_resume)
     assert partial and sorted(partial, key=str) != sorted(records(resumed), key=str)
     assert_matches_definition(resumed, job.__name__, awkward_dir)
 
