@@ -121,7 +121,8 @@ class DailyTable(Table):
         version = self._current()
         stored = {} if days is None else version.folders
         folders = {day: folder for day, folder in stored.items() if date.fromisoformat(day) not in days}
-        written = self._write(_gathered(rows, self._split), list(self._split))
+        # Rebalancing gathers a small folder's rows into one file, and spreads a large one over many tasks.
+        written = self._write(rows.withColumns(self._split).hint("rebalance", *self._split), list(self._split))
         for day, name in _day_folders(self.location / written).items():
             if days is not None and day not in days:
                 raise ValueError(f"rows fall on {day}, which is not among the days to replace")
@@ -160,8 +161,8 @@ class DailyLog:
         self.schema = schema
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to the folders of their days."""
-        _gathered(rows, {_DAY: self.day}).write.mode("append").partitionBy(_DAY).parquet(self.location.path)
+        """Add the distinct rows to the folders of their days."""
+        rows.distinct().withColumn(_DAY, self.day).write.mode("append").partitionBy(_DAY).parquet(self.location.path)
 
     def read_days(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of some days, or of all. Other days' files are not even listed."""
@@ -175,11 +176,6 @@ def distinct_days(days: DataFrame) -> set[date]:
     return {row[0] for row in days.distinct().collect()}
 
 
-def _gathered(rows: DataFrame, split: dict[str, Column]) -> DataFrame:
-    """Gather each folder's rows into few files; rebalancing spreads a large folder over several tasks."""
-    return rows.withColumns(split).hint("rebalance", *split)
-
-
 def _day_folders(location: Location) -> dict[date, str]:
     prefix = f"{_DAY}="
     return {date.fromisoformat(name.removeprefix(prefix)): name for name in location.names() if name.startswith(prefix)}

@@ -117,9 +117,9 @@ def _cut_into_batches(rows: DataFrame, arrival: str, folder: Location, rows_per_
     files_per_batch = max(math.ceil(limit / _MAX_ROWS_PER_FILE), min(cores, limit // _MIN_ROWS_PER_FILE))
     rows_per_file = limit // files_per_batch
     partitions = max(1, math.ceil(row_count / rows_per_file), round(row_count / (rows_per_file * _FILL)))
-    # The input partition breaks ties, so a flood with one arrival time is spread out too.
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(partitions, arrival, "_source")
-    ordered = ranged.sortWithinPartitions(arrival).drop("_source")
+    # A row's place in the scan breaks ties, so a flood with one arrival time is spread out too.
+    ranged = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(partitions, arrival, "_row")
+    ordered = ranged.sortWithinPartitions(arrival).drop("_row")
     ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
     for number, name in enumerate(_parts_in_order(folder)):
         batch = folder / f"batch-{number // files_per_batch:09d}"

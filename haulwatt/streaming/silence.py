@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from haulwatt.functions.clock import MINUTE, period_start
 from haulwatt.functions.message import STATE_COLUMNS, operating_state
 from haulwatt.operators.messages import MESSAGE_ORDER, narrow
 from haulwatt.sources.paths import Location
@@ -23,15 +24,17 @@ _LAST_KNOWN = ("latitude", "longitude", "soc_pct")
 
 
 def signal_losses(telemetry: DataFrame, silence_minutes: int = SILENCE_MINUTES) -> DataFrame:
-    """One row whenever a driving or charging vehicle has not been heard for ``silence_minutes``.
+    """One row whenever a driving or charging vehicle has not been heard for ``silence_minutes`` whole minutes.
 
-    A session window on the time of receipt closes as the watermark passes its end, so the notice
-    needs no further message from the vehicle, and no vehicle's clock can make a row late.
+    A session window on the minute of receipt closes as the watermark passes its end, so the notice
+    needs no further message from the vehicle, and no vehicle's clock can make a row late. A
+    vehicle's messages of one minute are combined before the shuffle, however many they are.
     """
     newest = F.struct(*MESSAGE_ORDER, operating_state().alias("operating_state"), *_LAST_KNOWN)
     return (
-        telemetry.withWatermark("received_at", _RECEIPT_DISORDER)
-        .groupBy("vehicle_id", F.session_window("received_at", f"{silence_minutes} minutes"))
+        telemetry.withColumn("minute", period_start("received_at", MINUTE))
+        .withWatermark("minute", _RECEIPT_DISORDER)
+        .groupBy("vehicle_id", F.session_window("minute", f"{silence_minutes} minutes"))
         .agg(F.max("received_at").alias("last_heard_at"), F.max(newest).alias("newest"))
         .select("vehicle_id", "last_heard_at", "newest.*")
         .where(F.col("operating_state").isin("en_route", "charging"))

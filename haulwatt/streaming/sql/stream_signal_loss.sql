@@ -1,13 +1,14 @@
 -- uses: messages
--- A contact is over once ten minutes of silence, and one more for disorder, have passed on the hub's clock.
+-- A contact is over once ten whole minutes of the hub's clock have passed without a message.
 WITH gaps AS (
-    SELECT *, received_at - lag(received_at) OVER (PARTITION BY vehicle_id ORDER BY received_at) AS gap FROM messages
+    SELECT *, date_diff('minute', lag(received_at) OVER (PARTITION BY vehicle_id ORDER BY received_at), received_at) AS gap
+    FROM messages
 ), contacts AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 10 MINUTE) OVER (PARTITION BY vehicle_id ORDER BY received_at) AS contact
-    FROM gaps
+    SELECT *, count(*) FILTER (gap > 10) OVER (PARTITION BY vehicle_id ORDER BY received_at) AS contact FROM gaps
 )
-SELECT vehicle_id, max(received_at) OVER heard AS last_heard_at, ts, event_id, operating_state, latitude, longitude, soc_pct
+SELECT vehicle_id, max(received_at) OVER heard AS last_heard_at, ts, event_id, operating_state, latitude, longitude,
+    soc_pct
 FROM contacts
 WINDOW heard AS (PARTITION BY vehicle_id, contact)
 QUALIFY row_number() OVER (heard ORDER BY ts DESC, event_id DESC) = 1 AND operating_state IN ('en_route', 'charging')
-    AND last_heard_at + INTERVAL 11 MINUTE <= (SELECT max(received_at) FROM telemetry)
+    AND date_diff('minute', last_heard_at, (SELECT max(received_at) FROM telemetry)) > 10

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulwatt.functions.clock import midnight, utc_date
 from haulwatt.functions.columns import total
 from haulwatt.operators.messages import COUNTER_COLUMNS, intervals, message_schema
-from haulwatt.sources.tables import DailyTable
+from haulwatt.sources.tables import Table
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
 from haulwatt.streaming.revisions import RevisedTable
@@ -59,16 +59,15 @@ def incremental_daily_usage(
     folder = output_folder(spark, out_dir)
     usage, receipts = DailyUsage(folder), folder / "loaded"
     arrivals = Warehouse(spark, data_dir)["telemetry"].select(*usage.log_schema, "received_at")
-    increments = DailyTable(folder / "increments", utc_date("received_at"))
-    found = {day: f"{day}_{row_count}_rows" for day, row_count in arrivals.groupBy(increments.day).count().collect()}
+    arrivals = arrivals.withColumn("received_on", utc_date("received_at"))
+    found = {day: f"{day}_{row_count}_rows" for day, row_count in arrivals.groupBy("received_on").count().collect()}
     loaded = set(receipts.names())
-    due = sorted(day for day, receipt in found.items() if receipt not in loaded)[:max_increments]
-    if due:
+    if due := sorted(day for day, receipt in found.items() if receipt not in loaded)[:max_increments]:
         # One scan of the source cuts all increments, however many are due.
-        recent = arrivals.where(F.col("received_at") >= midnight(F.lit(due[0])))
-        increments.replace_days(recent.where(increments.day.isin(due)))
-    for day in due:
-        usage.absorb(increments.read_days([day]))
-        (receipts / found[day]).create_text("")
-        _log.info("loaded increment %s", found[day])
+        is_due = (F.col("received_at") >= midnight(F.lit(due[0]))) & F.col("received_on").isin(due)
+        increments = Table(folder / "increments").publish(arrivals.where(is_due), partition_by=["received_on"])
+        for day in due:
+            usage.absorb(increments.where(F.col("received_on") == day))
+            (receipts / found[day]).create_text("")
+            _log.info("loaded increment %s", found[day])
     return usage.read().where(F.col("interval_count") > 0).drop("first_ts", "last_ts")
