@@ -94,10 +94,16 @@ def flatten_pod_records(pods: DataFrame) -> DataFrame:
 
 
 def incoming_copies(lines: DataFrame, hub_messages: DataFrame, dialects: DataFrame) -> DataFrame:
-    """Every acceptable ping among archive lines and hub bodies as a telemetry row, with where it was found."""
+    """Every acceptable ping among archive lines and hub bodies as a telemetry row, with where it was found.
+
+    A line counts as received now, so that the next incremental load picks it up.
+    """
     filed = accepted(parse_pings(lines, "line_text", dialects)).select(*PING, "line_id")
     sent = accepted(parse_pings(hub_messages, "body", dialects)).select(*PING, "sequence_number", "enqueued_at")
-    places = {"file": filed, "hub": sent.withColumnRenamed("enqueued_at", "received_at")}
+    places = {
+        "file": filed.withColumn("received_at", F.current_timestamp()),
+        "hub": sent.withColumnRenamed("enqueued_at", "received_at"),
+    }
     return stack(rows.withColumn("loaded_from", F.lit(place)) for place, rows in places.items())
 
 
@@ -115,8 +121,9 @@ def merge_copies(telemetry: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _with_maker_keys(messages: DataFrame, dialects: DataFrame) -> DataFrame:
-    """Add the three alias columns. An unlisted maker keeps the telemetry column names."""
-    keys = {key: F.coalesce(key, F.lit(column)) for key, column in _ALIASED.items()}
+    """Add the three alias columns. A reading keeps its column name if it has no alias, or one that is taken."""
+    taken = [*PING, "timestamp", "truck_id", "pod_id"]
+    keys = {key: F.when(~F.col(key).isin(taken), F.col(key)).otherwise(column) for key, column in _ALIASED.items()}
     return messages.join(dialects.select("oem", *_ALIASED), "oem", "left").withColumns(keys)
 
 

@@ -72,7 +72,8 @@ def to_changes(legs: DataFrame) -> DataFrame:
 def with_ledger_position(legs: DataFrame) -> DataFrame:
     """Add ``ledger_position``, which numbers all legs from 1 in dispatch order.
 
-    Legs are numbered within their day. Only the days' counts, one row each, pass through one task.
+    Legs are numbered within their day. Only the days' counts, one row each, pass through one task
+    and are broadcast.
     """
     dated = legs.withColumn("day", utc_date("dispatched_at"))
     before_day = F.sum("count").over(Window.orderBy("day")) - F.col("count")
@@ -80,7 +81,7 @@ def with_ledger_position(legs: DataFrame) -> DataFrame:
     return (
         Series(["day"], ["dispatched_at", "dispatch_id"])
         .numbered(dated, "within_day")
-        .join(offsets, "day")
+        .join(F.broadcast(offsets), "day")
         .select(*legs.columns, (F.col("before_day") + F.col("within_day")).alias("ledger_position"))
     )
 

@@ -10,7 +10,8 @@ SELECT vehicle_id, oem, report_date AS last_report_date, state_of_health_pct,
          ELSE greatest(100 - 0.005 * days_in_service, 85) END::DOUBLE AS age_expected_soh_pct
 FROM (
     SELECT *,
-        (SELECT epoch(max(report_date)) FROM vehicle_days) - epoch(coalesce(purchase_date, deployment_date)) AS age_seconds
+        (SELECT epoch(max(report_date)) FROM vehicle_days) - epoch(coalesce(purchase_date, deployment_date))
+            AS age_seconds
     FROM packs
 )
 LEFT JOIN last_days USING (vehicle_id)

@@ -19,7 +19,8 @@ WITH marked AS (
     SELECT derived.* EXCLUDE (first_day, started, started_fast),
         started + coalesce(charge_sessions_total, 0), started_fast + coalesce(fast_charge_sessions_total, 0), 'pings'
     FROM derived
-    ASOF LEFT JOIN vehicle_days AS opening ON opening.vehicle_id = derived.vehicle_id AND first_day > opening.report_date
+    ASOF LEFT JOIN vehicle_days AS opening ON opening.vehicle_id = derived.vehicle_id
+        AND first_day > opening.report_date
 )
 SELECT vehicle_id, report_date, end_of_day_soc_pct, state_of_health_pct, cumulative_energy_kwh, cumulative_distance_km,
     cumulative_energy_kwh / nullif(battery_capacity_kwh, 0) AS full_cycle_equivalents,

@@ -6,7 +6,8 @@ WITH stays AS (
 ), moments AS (
     SELECT depot_id, moment,
         date_diff('second', moment, lead(moment) OVER (PARTITION BY depot_id ORDER BY moment)) AS lasts,
-        (SELECT count(*) FROM stays WHERE stays.depot_id = plugs.depot_id AND started_at <= moment AND moment < ended_at)
+        (SELECT count(*) FROM stays WHERE stays.depot_id = plugs.depot_id AND started_at <= moment
+            AND moment < ended_at)
             AS in_use
     FROM (SELECT DISTINCT depot_id, unnest([started_at, ended_at]) AS moment FROM stays) AS plugs
 )

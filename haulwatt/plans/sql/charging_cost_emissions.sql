@@ -1,5 +1,6 @@
 -- uses: charging_hour_slices
-SELECT hour_start::DATE AS charge_date, price_zone, count(DISTINCT vehicle_id) AS vehicle_count, sum(grid_kwh) AS grid_kwh,
+SELECT hour_start::DATE AS charge_date, price_zone, count(DISTINCT vehicle_id) AS vehicle_count,
+    sum(grid_kwh) AS grid_kwh,
     sum(if(tariff_band = 'peak', grid_kwh, 0)) / sum(grid_kwh) AS peak_share,
     coalesce(sum(grid_kwh * price_sek_per_kwh), 0) AS cost_sek,
     sum(if(price_sek_per_kwh IS NULL, grid_kwh, 0)) AS unpriced_kwh,

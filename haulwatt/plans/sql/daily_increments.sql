@@ -1,7 +1,8 @@
 SELECT vehicle_id, report_date, days_covered,
     if(km < 0, NULL, km) AS distance_km, if(kwh < 0, NULL, kwh) AS energy_kwh,
     if(sessions < 0, NULL, sessions) AS charge_sessions, if(fast < 0, NULL, fast) AS fast_charge_sessions, soh_loss,
-    coalesce(km < 0 OR kwh < 0 OR sessions < 0 OR fast < 0, false) AS counter_fell, coalesce(km = 0, false) AS is_rest_day
+    coalesce(km < 0 OR kwh < 0 OR sessions < 0 OR fast < 0, false) AS counter_fell,
+    coalesce(km = 0, false) AS is_rest_day
 FROM (
     SELECT *, (report_date - lag(report_date) OVER days)::INT AS days_covered,
         cumulative_distance_km - lag(cumulative_distance_km) OVER days AS km,

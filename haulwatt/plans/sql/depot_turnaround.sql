@@ -1,5 +1,6 @@
 -- uses: leg_pairs
-SELECT origin_depot_id AS depot_id, vehicle_type, count(*) AS stop_count, count(*) - count(turnaround) AS overnight_count,
+SELECT origin_depot_id AS depot_id, vehicle_type, count(*) AS stop_count,
+    count(*) - count(turnaround) AS overnight_count,
     avg(turnaround) AS mean_turnaround_seconds, min(turnaround) AS shortest_turnaround_seconds,
     count(*) FILTER (is_deadhead) / count(*) AS left_empty_share
 FROM (

@@ -9,5 +9,6 @@ FROM (
     FROM vehicles
 )
 LEFT JOIN (
-    SELECT vehicle_id, ts::DATE AS report_date, count(*) AS timers FROM messages WHERE trigger_type = 'TIMER' GROUP BY ALL
+    SELECT vehicle_id, ts::DATE AS report_date, count(*) AS timers FROM messages WHERE trigger_type = 'TIMER'
+        GROUP BY ALL
 ) USING (vehicle_id, report_date)

@@ -4,7 +4,8 @@ SELECT feed AS feed_name, count(*) AS row_count, sum(size)::BIGINT AS byte_count
     row_count / nullif((epoch_us(last_at) - epoch_us(first_at)) / 1e6, 0) AS rows_per_second
 FROM (
     SELECT feed, coalesce(strlen(raw_text), 0) + 1 AS size,
-        coalesce(enqueued_at, times['timestamp'], times['dispatched_at'], times['observed_at'], dated::TIMESTAMPTZ) AS moment
+        coalesce(enqueued_at, times['timestamp'], times['dispatched_at'], times['observed_at'], dated::TIMESTAMPTZ)
+            AS moment
     FROM raw_records
 )
 GROUP BY feed

@@ -7,7 +7,8 @@ WITH RECURSIVE moves AS (
     SELECT vehicle_type, dest_depot_id, 0, count(*)::DOUBLE
     FROM (
         FROM legs
-        QUALIFY row_number() OVER (PARTITION BY vehicle_type, vehicle_id ORDER BY dispatched_at DESC, dispatch_id DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY vehicle_type, vehicle_id ORDER BY dispatched_at DESC,
+        dispatch_id DESC) = 1
     )
     GROUP BY 1, 2
     UNION ALL

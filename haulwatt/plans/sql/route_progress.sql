@@ -1,6 +1,7 @@
 -- uses: message_legs
 SELECT event_id, dispatch_id, m.vehicle_id, ts,
-    cumulative_distance_km - first(cumulative_distance_km) OVER (PARTITION BY dispatch_id ORDER BY ts, event_id) AS km_done,
+    cumulative_distance_km - first(cumulative_distance_km) OVER (PARTITION BY dispatch_id ORDER BY ts, event_id)
+        AS km_done,
     CASE WHEN planned_distance_km > 0 THEN least(1, greatest(0, km_done / planned_distance_km)) END AS progress,
     a.latitude + (b.latitude - a.latitude) * progress AS expected_latitude,
     a.longitude + (b.longitude - a.longitude) * progress AS expected_longitude,

@@ -5,7 +5,8 @@ WITH carbon AS (FROM grid_rates WHERE file_name = 'grid_carbon_intensity.json'),
         coalesce(
             (SELECT sum(grid_kwh * gco2_per_kwh) / nullif(sum(grid_kwh), 0) FROM charging_hour_slices AS slices
              WHERE slices.vehicle_id = legs.vehicle_id AND gco2_per_kwh IS NOT NULL),
-            (SELECT avg(intensity) FROM vehicles JOIN depots ON depot_id = home_depot_id JOIN carbon ON price_zone = region
+            (SELECT avg(intensity) FROM vehicles JOIN depots ON depot_id = home_depot_id
+                JOIN carbon ON price_zone = region
              WHERE vehicles.vehicle_id = legs.vehicle_id),
             (SELECT avg(intensity) FROM carbon)
         ) AS vehicle_intensity

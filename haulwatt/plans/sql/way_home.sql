@@ -4,7 +4,8 @@ WITH RECURSIVE fleet AS (
         coalesce((SELECT dest_depot_id FROM legs WHERE legs.vehicle_id = vehicles.vehicle_id
                   ORDER BY dispatched_at DESC, dispatch_id DESC LIMIT 1), home_depot_id) AS from_depot_id,
         home_depot_id,
-        battery_capacity_kwh * coalesce(state_of_health_pct, initial_state_of_health_pct) / 100 * 0.9 / 1.400175 AS range_km
+        battery_capacity_kwh * coalesce(state_of_health_pct, initial_state_of_health_pct) / 100 * 0.9 / 1.400175
+            AS range_km
     FROM vehicles LEFT JOIN last_days USING (vehicle_id)
 ), walks (vehicle_id, range_km, reached, km, hops) AS (
     -- The shortest walk of each number of routes. A shortest way never takes a route twice.

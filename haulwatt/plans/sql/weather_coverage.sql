@@ -3,7 +3,8 @@ WITH dispatches AS (
     FROM legs LEFT JOIN depots ON depot_id = origin_depot_id
 ), expected AS (
     SELECT DISTINCT region,
-        unnest((SELECT generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR) FROM dispatches)) AS hour_start
+        unnest((SELECT generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR) FROM dispatches))
+            AS hour_start
     FROM depots
 )
 SELECT region, hour_start, count(dispatch_id) AS leg_count

@@ -1,6 +1,7 @@
 -- uses: driving_intervals
 WITH driven AS (
-    SELECT coalesce(weather_condition, 'unknown') AS weather_condition, sum(km) AS km, sum(kwh) AS kwh, sum(hours) AS hours
+    SELECT coalesce(weather_condition, 'unknown') AS weather_condition, sum(km) AS km, sum(kwh) AS kwh,
+        sum(hours) AS hours
     FROM driving_intervals
     GROUP BY 1
 ), settled AS (

@@ -1,7 +1,8 @@
 -- uses: messages
 -- A contact is over once ten whole minutes of the hub's clock have passed without a message.
 WITH gaps AS (
-    SELECT *, date_diff('minute', lag(received_at) OVER (PARTITION BY vehicle_id ORDER BY received_at), received_at) AS gap
+    SELECT *, date_diff('minute', lag(received_at) OVER (PARTITION BY vehicle_id ORDER BY received_at), received_at)
+        AS gap
     FROM messages
 ), contacts AS (
     SELECT *, count(*) FILTER (gap > 10) OVER (PARTITION BY vehicle_id ORDER BY received_at) AS contact FROM gaps

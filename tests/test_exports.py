@@ -12,7 +12,7 @@ from haulwatt.plans import exports
 from haulwatt.sources.paths import Location
 from haulwatt.sources.topic import Topic
 from tests.awkward_fleet import MAKERS
-from tests.support import assert_same_table, at, ping, published, records, run_sql, to_json, values
+from tests.support import assert_same_table, at, packed_documents, ping, published, records, run_sql, to_json, values
 
 OUTPUTS = ("daily_rollup", "truck_pings", "pod_pings", "shipments", "handoff", "weather_hourly")
 
@@ -70,6 +70,13 @@ def test_exported_times_are_cut_to_whole_seconds(spark, warehouse):
     assert values(described, "timestamp_text") == ["2025-02-03T00:00:01Z"]
 
 
+def test_an_alias_that_names_another_field_loses_no_value(spark, warehouse):
+    aliases = packed_documents({"oem_config.json": {"Alpha": {"telemetry_fields": {"soc": "latitude"}}}})
+    data_dir = warehouse(telemetry=[ping()], mapping_files=aliases)
+    (line,) = values(exports.export_dialect_archive(spark, data_dir), "line_text")
+    assert (decode(line)["latitude"], decode(line)["soc_pct"]) == (60, 50)
+
+
 def test_budgeted_files_keep_their_leading_lines_unchanged(spark, awkward_dir, out_dir):
     cuts = records(exports.budget_archive_files(spark, awkward_dir, out_dir, budgets=[9_000, 40_000]))
     assert any(cut["dropped_lines"] for cut in cuts)

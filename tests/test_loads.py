@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from haulwatt.operators import vehicles
 from haulwatt.plans import dashboards, dimensions, loads, manifest, quality
 from haulwatt.sources.warehouse import Warehouse
+from haulwatt.streaming import usage
 from tests.awkward_fleet import MAKERS, as_sent, awkward_tables
 from tests.support import (
     at,
@@ -78,6 +79,14 @@ def test_a_later_merge_rewrites_only_the_days_with_incoming_messages(spark, ware
     assert set(before) & set(published(spark, data_dir, "telemetry").folders()) == {before[0]}
 
 
+def test_incremental_usage_picks_up_what_a_merge_adds(spark, warehouse, out_dir):
+    dropped = as_sent(ping(60, cumulative_distance_km=7.0))
+    data_dir = warehouse(telemetry=[ping()], archive_lines=packed_lines({"truck_pings.ndjson": [dropped]}))
+    assert usage.incremental_daily_usage(spark, data_dir, out_dir).isEmpty()
+    loads.unify_telemetry(spark, data_dir, data_dir)
+    assert values(usage.incremental_daily_usage(spark, data_dir, out_dir), "distance_km") == [7]
+
+
 def test_a_mistyped_drop_folder_replaces_nothing(spark, empty_dir, tmp_path, out_dir):
     with pytest.raises(FileNotFoundError):
         loads.conform_archive_telemetry(spark, empty_dir, out_dir, str(tmp_path / "no such drop"))
