@@ -24,6 +24,8 @@ PEER_WEIGHT_DAYS = 10
 
 # The ridge penalty on the lateness model, as the precision of a normal prior on each coefficient.
 _PRIOR_PRECISION = 1.0
+
+_CIRCUMSTANCES = ("weather_condition", "hour", "vehicle_type")
 _HASHED_FEATURES = 2**12
 _PROBABILITY_DIGITS = 4
 
@@ -80,42 +82,46 @@ def health_forecast_error(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _lateness_features(legs: DataFrame, weather: RouteWeather) -> DataFrame:
-    """What is known at dispatch: how generous the promise is, the weather, the hour and the vehicle family."""
+def _known_at_dispatch(legs: DataFrame, weather: RouteWeather) -> DataFrame:
+    """Each leg's outcome, and what foretells it: how generous the promise is, weather, hour and vehicle family."""
     promised_hours = seconds_between("dispatched_at", "promised_arrival_at") / HOUR
     ratio = clamp(F.coalesce(F.try_divide(promised_hours, nominal_hours()), F.lit(1.0)), 0.5, 2.0)
-    known = weather.attach(legs, "dispatched_at").select(
+    return weather.attach(legs, "dispatched_at").select(
         "dispatch_id",
         (~F.col("delivered_on_time")).alias("was_late"),
-        # In steps of 5 % more time, which puts its effect on the scale of the other features.
-        F.log(1.05, ratio).alias("allowance"),
+        # One unit is 5 % more time, which puts its effect on the scale of the other features.
+        F.round(F.log(1.05, ratio), 1).alias("allowance"),
         "weather_condition",
         utc_hour("dispatched_at").cast("string").alias("hour"),
         "vehicle_type",
     )
-    hasher = FeatureHasher(
-        inputCols=["weather_condition", "hour", "vehicle_type"], outputCol="circumstances", numFeatures=_HASHED_FEATURES
-    )
+
+
+def _with_features(known: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_CIRCUMSTANCES), outputCol="circumstances", numFeatures=_HASHED_FEATURES)
     assembler = VectorAssembler(inputCols=["allowance", "circumstances"], outputCol="features")
-    return assembler.transform(hasher.transform(known)).select("dispatch_id", "was_late", "features")
+    return assembler.transform(hasher.transform(known))
 
 
 def predict_lateness(legs: DataFrame, weather: RouteWeather, holdout_days: int = 14) -> DataFrame:
     """The chance of each load of the last ``holdout_days`` being late, by logistic regression.
 
-    The model learns only from loads that had arrived before those days began.
+    The model learns only from loads that had arrived before those days began. Equal cases are
+    counted into one weighted row first, so the solver's passes do not grow with the ledger.
     """
     cut = overall(legs, plus_seconds(F.max("dispatched_at"), -holdout_days * DAY))
     promised = legs.where(F.col("promised_arrival_at").isNotNull())
     settled = promised.where(
         (F.col("dispatched_at") < cut) & (F.col("actual_arrival_at") < cut) & F.col("delivered_on_time").isNotNull()
     )
-    recent = _lateness_features(promised.where(F.col("dispatched_at") >= cut), weather)
-    settled_count, late_count = settled.agg(F.count("*"), F.count_if(~F.col("delivered_on_time"))).first()
+    cases = materialize(_known_at_dispatch(settled, weather).groupBy("was_late", "allowance", *_CIRCUMSTANCES).count())
+    recent = _known_at_dispatch(promised.where(F.col("dispatched_at") >= cut), weather)
+    settled_count, late_count = cases.agg(total("count"), total("count", F.col("was_late"))).first()
     if 0 < late_count < settled_count:
-        training = _lateness_features(settled, weather).withColumn("label", F.col("was_late").cast("double"))
-        learner = LogisticRegression(regParam=_PRIOR_PRECISION / settled_count, standardization=False)
-        recent = learner.fit(training).transform(recent)
+        penalty = _PRIOR_PRECISION / settled_count
+        learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False)
+        model = learner.fit(_with_features(cases).withColumn("label", F.col("was_late").cast("double")))
+        recent = model.transform(_with_features(recent))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         # With a single outcome there is nothing to tell apart, so all get the smoothed base rate.

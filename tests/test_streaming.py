@@ -1,6 +1,8 @@
 """Stops, restarts, retries and late rows. Uninterrupted runs are covered by the SQL definitions."""
 
+import random
 import time
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +17,7 @@ from haulwatt.sources.paths import Location
 from haulwatt.sources.tables import DailyTable
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.streaming import backfill, faults, hub, legs, silence, usage, vehicles
-from tests.awkward_fleet import MAKERS, as_sent
+from tests.awkward_fleet import MAKERS, as_sent, awkward_tables
 from tests.support import (
     assert_matches_definition,
     at,
@@ -28,6 +30,7 @@ from tests.support import (
     records,
     to_json,
     values,
+    write_warehouse,
 )
 
 
@@ -79,6 +82,31 @@ def test_a_batch_that_fails_halfway_is_retried_cleanly(spark, awkward_dir, out_d
     assert_matches_definition(job(spark, awkward_dir, out_dir), job.__name__, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def mostly_ordered_dir(tmp_path_factory):
+    """The awkward fleet arriving in order but for a few stragglers, so that most batches only add on."""
+    tables = awkward_tables(seed=3)
+    for row in tables["telemetry"]:
+        is_straggler = random.Random(row["event_id"]).random() < 0.01
+        row["received_at"] = row["ts"] + timedelta(hours=30 * is_straggler)
+    return write_warehouse(tmp_path_factory.mktemp("ordered"), **tables)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        vehicles.stream_vehicle_state,
+        vehicles.stream_resume_from_archive,
+        faults.stream_fault_episodes,
+        faults.stream_throttle_alerts,
+        silence.stream_signal_loss,
+    ],
+)
+def test_many_small_batches_give_the_same_result(spark, side_by_side, mostly_ordered_dir, job):
+    result = side_by_side(lambda job: job(spark, mostly_ordered_dir, rows_per_batch=300))
+    assert_matches_definition(result, job.__name__, mostly_ordered_dir)
+
+
 def test_a_late_report_joins_two_episodes_and_moves_the_throttle(spark, out_dir):
     episodes, passed = faults.Episodes(Location(spark, out_dir)), faults.PassedAlerts(Location(spark, out_dir))
 
