@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 import re
 import threading
@@ -16,6 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulwatt.sources.paths import Location
 
+_log = logging.getLogger(__name__)
+
 # Without a given batch size, a table is played in this many batches, or more if they would be larger than this.
 DEFAULT_BATCHES = 3
 DEFAULT_MAX_ROWS_PER_BATCH = 1_000_000_000
@@ -43,7 +46,8 @@ class Replay:
             raise ValueError("rows_per_batch must be at least 1")
         self._schema = rows.schema
         self._waiting, self._released = folder / "waiting", folder / "released"
-        if not self._waiting.exists():
+        is_resumed = self._waiting.exists()
+        if not is_resumed:
             draft = folder / f"draft-{uuid.uuid4().hex}"
             _cut_into_batches(rows, arrival, draft, rows_per_batch)
             draft.move_to(self._waiting)
@@ -51,6 +55,8 @@ class Replay:
         layout = json.loads((self._waiting / "_layout.json").read_text())
         self.row_count: int = layout["row_count"]
         self._files_per_batch: int = layout["files_per_batch"]
+        if is_resumed and rows.count() != self.row_count:
+            _log.warning("the table has changed since the replay in %s began, and the change is not in it", folder.path)
 
     def stream(self) -> DataFrame:
         """The released rows as a streaming DataFrame."""

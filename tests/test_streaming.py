@@ -239,6 +239,12 @@ def test_a_backfill_keeps_to_its_rate(spark, warehouse, monkeypatch):
     assert 900 < pauses[-1] <= 1_000
 
 
+def test_resuming_over_a_changed_table_warns(spark, warehouse, out_dir, caplog):
+    backfill.stream_backfill(spark, warehouse(telemetry=[ping()]), out_dir, max_batches=0)
+    result = backfill.stream_backfill(spark, warehouse(telemetry=[ping(), ping()]), out_dir)
+    assert values(result, "row_count") == [1] and "has changed" in caplog.text
+
+
 def test_a_dead_backfill_can_be_taken_over(spark, warehouse, out_dir):
     data_dir = warehouse(telemetry=[ping()])
     with backfill.Runs(Location(spark, out_dir)).exclusive():
