@@ -31,6 +31,12 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, for libraries that do not know the cluster's default file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         file_system, path = self._resolve()
@@ -64,12 +70,16 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create a small UTF-8 file that appears complete or not at all. Fails if it exists."""
+        """Create a small UTF-8 file, as :meth:`create_file` does."""
+        self.create_file(text.encode())
+
+    def create_file(self, content: bytes) -> None:
+        """Create a small file that appears complete or not at all. Fails if it exists."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
         file_system, path = draft._resolve()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
