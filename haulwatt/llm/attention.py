@@ -19,7 +19,7 @@ _MAX_LOGIT = 80.0
 _MAX_ATTENTION_SCORE = 30.0
 
 _START = 0
-_SCORED_WINDOWS = 256
+_SCORED_WINDOWS = 160
 _ADAM_DECAYS = (0.9, 0.99)
 _ADAM_EPSILON = 1e-8
 
@@ -28,8 +28,8 @@ _ADAM_EPSILON = 1e-8
 class Architecture:
     """A window shows ``window`` subwords and predicts after its last ``stride``; the rest overlaps the one before."""
 
-    window: int = 24
-    stride: int = 16
+    window: int = 16
+    stride: int = 12
     width: int = 16
     classes: int = 64
     embeddings: int = 2048
@@ -43,7 +43,7 @@ class Architecture:
         """The shapes of the :class:`Layers`."""
         square = (self.width, self.width)
         tables = [(self.embeddings, self.width), (self.window, self.width)]
-        return [*tables, square, square, square, (self.classes, self.width), (self.classes,)]
+        return [*tables, square, square, square, (self.width, self.classes), (self.classes,)]
 
 
 class Layers(NamedTuple):
@@ -116,8 +116,14 @@ class Vocabulary:
         return weights
 
 
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy rather than a view, because small products are several times faster with a contiguous right side."""
+    return np.ascontiguousarray(matrices.swapaxes(-1, -2))
+
+
 class _Activations(NamedTuple):
     inputs: np.ndarray
+    keys: np.ndarray
     latest: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -152,6 +158,10 @@ class Network:
     def _class_odds(self) -> np.ndarray:
         return np.exp(self._layers.bias) * self._is_class
 
+    def _cells(self, classes: np.ndarray) -> np.ndarray:
+        """Where each row's class is in the flattened odds."""
+        return np.arange(0, len(classes) * self._shape.classes, self._shape.classes) + classes
+
     def _forward(self, shown: np.ndarray) -> _Activations:
         layers, stride, width = self._layers, self._shape.stride, self._shape.width
         inputs = layers.embedding.take(shown, axis=0)
@@ -159,7 +169,8 @@ class Network:
         latest = inputs[:, -stride:].reshape(-1, width)
         queries = (latest @ self._affinity()).reshape(-1, stride, width)
 
-        attention = queries @ inputs.transpose(0, 2, 1)
+        keys = _transposed(inputs)
+        attention = queries @ keys
         np.clip(attention, -_MAX_ATTENTION_SCORE, _MAX_ATTENTION_SCORE, out=attention)
         np.exp(attention, out=attention)
         attention *= self._is_visible
@@ -169,18 +180,18 @@ class Network:
         hidden = mixed @ layers.value
         hidden += latest
         np.tanh(hidden, out=hidden)
-        odds = layers.output @ hidden.T
-        np.exp(odds, out=odds)
-        return _Activations(inputs, latest, queries, attention, mixed, hidden, odds, self._class_odds() @ odds)
+        odds = hidden @ (layers.output / math.log(2))
+        np.exp2(odds, out=odds)
+        return _Activations(inputs, keys, latest, queries, attention, mixed, hidden, odds, odds @ self._class_odds())
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each wanted subword's probability, and zero past the end of a text."""
-        classes = self._vocabulary.class_of[windows.wanted]
-        result = self._vocabulary.log_share[windows.wanted]
+        classes = self._vocabulary.class_of.take(windows.wanted)
+        result = self._vocabulary.log_share.take(windows.wanted)
         for first in range(0, len(classes), _SCORED_WINDOWS):
             some = slice(first, first + _SCORED_WINDOWS)
             seen, wanted = self._forward(windows.shown[some]), classes[some].ravel()
-            logs = np.log(seen.odds[wanted, np.arange(len(wanted))]) - np.log(seen.totals) + self._layers.bias[wanted]
+            logs = np.log(seen.odds.take(self._cells(wanted))) - np.log(seen.totals) + self._layers.bias.take(wanted)
             result[some] += logs.reshape(-1, self._shape.stride)
         result[windows.wanted < 0] = 0
         return result
@@ -191,19 +202,19 @@ class Network:
         seen, wanted, class_odds = self._forward(shown), wanted.ravel(), self._class_odds()
 
         # The slope of a logit is class_odds * errors * scale. The outer factors are applied to smaller matrices.
-        classes, errors = self._vocabulary.class_of[wanted], seen.odds
-        errors[classes, np.arange(len(classes))] -= seen.totals / class_odds[classes]
+        classes, errors = self._vocabulary.class_of.take(wanted), seen.odds
+        errors.ravel()[self._cells(classes)] -= seen.totals / class_odds.take(classes)
         scale = (wanted >= 0) / seen.totals
         scales = np.repeat(scale, width).reshape(-1, width)
-        slopes.bias[:] = class_odds * (errors @ scale)
-        slopes.output[:] = class_odds[:, None] * (errors @ (seen.hidden * scales))
-        d_hidden = errors.T @ (class_odds[:, None] * layers.output)
+        slopes.bias[:] = class_odds * (scale @ errors)
+        slopes.output[:] = class_odds * ((seen.hidden * scales).T @ errors)
+        d_hidden = errors @ _transposed(class_odds * layers.output)
         d_hidden *= scales
         d_hidden *= 1 - np.square(seen.hidden)
 
         slopes.value[:] = seen.mixed.T @ d_hidden
-        d_mixed = (d_hidden @ layers.value.T).reshape(-1, stride, width)
-        d_scores = d_mixed @ seen.inputs.transpose(0, 2, 1)
+        d_mixed = (d_hidden @ _transposed(layers.value)).reshape(-1, stride, width)
+        d_scores = d_mixed @ seen.keys
         d_scores -= self._row_sums(d_scores * seen.attention)
         d_scores *= seen.attention
         d_queries = (d_scores @ seen.inputs).reshape(-1, width)
@@ -212,7 +223,7 @@ class Network:
 
         d_inputs = seen.attention.transpose(0, 2, 1) @ d_mixed
         d_inputs += d_scores.transpose(0, 2, 1) @ seen.queries
-        d_hidden += d_queries @ self._affinity().T
+        d_hidden += d_queries @ _transposed(self._affinity())
         d_inputs[:, -stride:] += d_hidden.reshape(-1, stride, width)
         slopes.position[:] = d_inputs.sum(axis=0)
         rows = shown.ravel().astype(np.intp)

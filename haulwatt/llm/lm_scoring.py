@@ -20,13 +20,13 @@ from tokenizers import Tokenizer
 from haulwatt.llm.attention import Architecture, Network, Vocabulary, Windows
 from haulwatt.llm.frames import store
 from haulwatt.llm.subwords import read_tokenizer, shared_encoder
-from haulwatt.llm.tasks import binary_array, flat_bytes, map_texts, slices, struct_array
+from haulwatt.llm.tasks import binary_array, flat_bytes, map_texts, slices, struct_array, take_lists
 from haulwatt.llm.unigrams import TALLY_FIELDS, Unigrams, lower_words, tally
 
 # Each phase's percentage of the training texts, and its learning rate. Early phases are short, because tasks
 # drift apart fastest while the weights are still random.
-_PHASES = ((5, 0.02), (25, 0.02), (70, 0.005))
-_WINDOWS_PER_STEP = 192
+_PHASES = ((5, 0.02), (25, 0.01), (70, 0.005))
+_WINDOWS_PER_STEP = 160
 _AVERAGED_BLOCKS = 16
 
 
@@ -129,11 +129,12 @@ def score_documents(
 
     def encode(batch: pa.Array) -> pa.Array:
         words = lower_words(batch)
-        spaced = pc.binary_join_element_wise(b"", words.flatten(), b" ")
-        data, word_bounds = flat_bytes(spaced)
-        ids, bounds = shared_encoder(tokenizer.value).encode(binary_array(data, word_bounds[words.offsets.to_numpy()]))
+        coded, offsets = words.flatten().dictionary_encode(), words.offsets.to_numpy()
+        of_distinct = shared_encoder(tokenizer.value).encode(pc.binary_join_element_wise(b"", coded.dictionary, b" "))
+        ids, word_bounds = take_lists(*of_distinct, coded.indices.to_numpy())
+        bounds = word_bounds[offsets]
         encoded = binary_array(ids.astype(_id_type(n_ids)), bounds)
-        return struct_array(ids=encoded, n_subwords=np.diff(bounds) + 1, **tally(words, frequent.value))
+        return struct_array(ids=encoded, n_subwords=np.diff(bounds) + 1, **tally(coded, offsets, frequent.value))
 
     fields = map_texts(spark, encode, f"struct<ids binary, n_subwords long, {TALLY_FIELDS}>").alias("fields")
     row = F.monotonically_increasing_id().alias("row")

@@ -89,6 +89,14 @@ def binary_array(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(items)])
 
 
+def take_lists(items: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen ones of the lists that lie between consecutive bounds, in the same form."""
+    starts = bounds.take(chosen)
+    lengths = bounds[1:].take(chosen) - starts
+    new_bounds = np.concatenate([[0], np.cumsum(lengths)])
+    return items.take(np.arange(new_bounds[-1]) + np.repeat(starts - new_bounds[:-1], lengths)), new_bounds
+
+
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.Array:
     """An array of structs from equally long arrays."""
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], names=list(fields))

@@ -42,21 +42,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(counted.flatten(), names=["word", "count"])
 
 
-def tally(words: pa.ListArray, frequent: pa.RecordBatch) -> dict[str, pa.Array | np.ndarray]:
-    """The ``TALLY_FIELDS`` of each text: what its frequent words contribute, and the words still to be looked up."""
-    coded = words.flatten().dictionary_encode()
+def tally(coded: pa.DictionaryArray, offsets: np.ndarray, frequent: pa.RecordBatch) -> dict[str, pa.Array | np.ndarray]:
+    """The ``TALLY_FIELDS`` of each text: what its frequent words contribute, and the words still to be looked up.
+
+    The texts are given as all their words, and the offsets at which each text's words start and end.
+    """
     found_at = pc.index_in(frequent["word"], coded.dictionary).fill_null(-1).to_numpy()
     logs = np.zeros(len(coded.dictionary))
     logs[found_at[found_at >= 0]] = np.log10(frequent["count"].to_numpy()[found_at >= 0] + 1)
-    logs = logs[coded.indices.to_numpy()]
+    logs = logs.take(coded.indices.to_numpy())
     rare = np.flatnonzero(logs == 0)
-    offsets = words.offsets.to_numpy().astype(np.int64)
     rare_offsets = np.searchsorted(rare, offsets)
     return {
-        "n_words": np.diff(offsets),
+        "n_words": np.diff(offsets).astype(np.int64),
         "n_frequent": np.diff(offsets - rare_offsets),
-        "frequent_logs": np.bincount(words.value_parent_indices().to_numpy(), logs, len(words)).astype(np.float64),
-        "rare_words": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), words.flatten().take(rare)),
+        "frequent_logs": np.array([of_text.sum() for of_text in np.split(logs, offsets[1:-1])]),
+        "rare_words": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), coded.take(rare).dictionary_decode()),
     }
 
 
