@@ -1,130 +1,111 @@
 """Moving observed charging into the cheapest or cleanest time for which each vehicle stays parked.
 
-Time is planned in five-minute slots, in planning days from noon to noon UTC so that a night stays
-whole. Each depot and day is planned on its own: the sessions with the least time to spare choose
-first, and take the best slots in which a charger is still free. This is a greedy heuristic. The
-plan is always feasible, but not proven optimal.
+A stay is planned whole, in five-minute slots, by repeated bidding. Each session bids for as many of its best
+slots as it still needs. Each slot gives its free chargers to the bidders with the least time to spare. Bidding
+ends when every session has its energy or no free charger is left in its stay. This is a greedy heuristic: the
+plan is always feasible, but not proven optimal. No task holds more than one stay or one slot of one depot.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatt.functions.clock import DAY, HOUR, plus_seconds, seconds_between
+from haulwatt.functions.clock import HOUR, period_start, seconds_between
 from haulwatt.operators.charging import with_grid_rates
 from haulwatt.operators.rows import split_by_period, stack
 from haulwatt.operators.series import Series
 from haulwatt.sources.workspace import materialize
 
 SLOT_SECONDS = 300
-DAY_STARTS_AT = 12 * HOUR
 
 # The rate that each objective minimises.
 OBJECTIVES = {"cost": "price_sek_per_kwh", "carbon": "gco2_per_kwh"}
 
-# A depot day with more sessions than this is planned in several banks, each with its share of the chargers.
-SESSIONS_PER_BANK = 2_000
-
+_SESSION = "start_event_id"
 _NEGLIGIBLE_KWH = 1e-9
 
 
 def _requests(sessions: DataFrame, legs: DataFrame, depots: DataFrame, packs: DataFrame, now: Column) -> DataFrame:
-    """One row per session and planning day: its power, its energy, and its window in seconds of that day."""
+    """One row per session that drew energy, with its ``power_kw`` and when the vehicle ``leaves_at``."""
     departures = legs.select("vehicle_id", F.col("dispatched_at").alias("started_at"), "dispatch_id")
-    time_line = Series(["vehicle_id"], ["started_at", "start_event_id", "dispatch_id"])
+    time_line = Series(["vehicle_id"], ["started_at", _SESSION, "dispatch_id"])
     duration = seconds_between("started_at", "ended_at")
-    drew_energy = (F.col("grid_kwh") > 0) & (duration > 0)
-    stays = time_line.with_next(stack([materialize(sessions), departures])).where(drew_energy)
+    stays = time_line.with_next(stack([materialize(sessions), departures])).where((F.col("grid_kwh") > 0) & (duration > 0))
     # The observed mean power already reflects the charger in use and the taper.
     power = F.least(F.col("grid_kwh") * HOUR / duration, "max_charger_power_kw", "pack_limit_kw")
-    shifted = {"from": plus_seconds("started_at", -DAY_STARTS_AT), "to": plus_seconds("ended_at", -DAY_STARTS_AT)}
-    leaves_at = F.greatest("ended_at", F.coalesce("next.started_at", now))
-    day = F.unix_seconds("period_start") + DAY_STARTS_AT
     return (
-        split_by_period(stays.withColumns(shifted), "from", "to", DAY)
-        .join(depots.select("depot_id", "charger_count", "max_charger_power_kw"), "depot_id")
+        stays.join(depots.select("depot_id", "charger_count", "max_charger_power_kw"), "depot_id")
         .join(packs, "vehicle_id", "left")
         .select(
-            "start_event_id",
+            _SESSION,
             "vehicle_id",
             "depot_id",
             "price_zone",
             "charger_count",
-            day.alias("day"),
+            "started_at",
+            "ended_at",
+            F.greatest("ended_at", F.coalesce("next.started_at", now)).alias("leaves_at"),
             power.alias("power_kw"),
-            (F.col("grid_kwh") * F.col("period_seconds") / duration).alias("needed_kwh"),
-            F.greatest(F.unix_seconds("started_at") - day, F.lit(0)).alias("opens"),
-            F.least(F.unix_seconds(leaves_at) - day, F.lit(DAY)).alias("closes"),
-            F.col("period_seconds").alias("observed_seconds"),
+            F.col("grid_kwh").alias("needed_kwh"),
         )
     )
 
 
-def _allocate(requests: DataFrame, sessions_per_bank: int) -> DataFrame:
-    """Give out the slots. Returns ``kwh`` per request and ``hour`` of its day; hour -1 found no charger."""
-    slot_starts = np.arange(0, DAY, SLOT_SECONDS)
-
-    def plan_bank(bank: pd.DataFrame) -> pd.DataFrame:
-        chargers, number, bank_count = (int(bank[name].iloc[0]) for name in ("charger_count", "bank", "bank_count"))
-        # The depot's charger slots are dealt to the banks in turn, so banks never compete for one.
-        dealt = np.arange(len(slot_starts) + 1) * max(chargers, 0)
-        free = np.diff((dealt - number + bank_count - 1) // bank_count)
-        best_first = np.argsort(np.repeat(bank["scores"].iloc[0], HOUR // SLOT_SECONDS), kind="stable")
-        spare = bank["closes"] - bank["opens"] - bank["needed_kwh"] / bank["power_kw"] * HOUR
-        plan = []
-        for request in bank.assign(spare=spare.round()).sort_values(["spare", "start_event_id"]).itertuples():
-            parked = np.minimum(slot_starts + SLOT_SECONDS, request.closes) - np.maximum(slot_starts, request.opens)
-            offered = np.where(free > 0, parked.clip(min=0) / HOUR * max(request.power_kw, 0), 0)[best_first]
-            still_needed = request.needed_kwh - (offered.cumsum() - offered)
-            taken = np.zeros(len(free))
-            taken[best_first] = np.where(still_needed > _NEGLIGIBLE_KWH, np.minimum(offered, still_needed), 0)
-            free -= taken > 0
-            hourly = np.append(request.needed_kwh - taken.sum(), taken.reshape(24, -1).sum(axis=1))
-            for index in np.flatnonzero(hourly > _NEGLIGIBLE_KWH):
-                plan.append((request.start_event_id, request.day, index - 1, hourly[index]))
-        return pd.DataFrame(plan)
-
-    depot_day = ["depot_id", "day"]
-    banks = requests.groupBy(*depot_day).agg(F.ceil(F.count("*") / sessions_per_bank).alias("bank_count"))
-    return (
-        requests.join(banks, depot_day)
-        .withColumn("bank", F.pmod(F.xxhash64("start_event_id"), F.col("bank_count")))
-        .groupBy(*depot_day, "bank")
-        .applyInPandas(plan_bank, "start_event_id string, day bigint, hour int, kwh double")
+def _wanted_kwh() -> Column:
+    """What a session would draw in a slot if it got all its better ones."""
+    better = Window.partitionBy(_SESSION).orderBy(F.asc_nulls_last("rate"), "slot").rowsBetween(Window.unboundedPreceding, -1)
+    return F.least("offered_kwh", F.col("needed_kwh") - F.coalesce(F.sum("offered_kwh").over(better), F.lit(0.0)))
+
+
+def _with_bids(options: DataFrame) -> DataFrame:
+    spare_kwh = F.sum("offered_kwh").over(Window.partitionBy(_SESSION)) - F.col("needed_kwh")
+    spare_seconds = F.round(spare_kwh / F.col("power_kw") * HOUR)
+    return options.withColumns({"bids": _wanted_kwh() > _NEGLIGIBLE_KWH, "spare_seconds": spare_seconds})
+
+
+def _settle(bids: DataFrame) -> DataFrame:
+    """The options that are ``won``, and those that are still of use afterwards."""
+    slot = Window.partitionBy("depot_id", "slot")
+    place = F.count_if("bids").over(slot.orderBy("spare_seconds", _SESSION))
+    awarded = {"won": F.col("bids") & (place <= F.col("free")), "free": F.col("free") - F.count_if("bids").over(slot)}
+    gained = F.sum(F.when(F.col("won"), F.col("offered_kwh")).otherwise(0.0)).over(Window.partitionBy(_SESSION))
+    settled = bids.withColumns(awarded).withColumn("needed_kwh", F.col("needed_kwh") - gained)
+    return settled.where(F.col("won") | ((F.col("free") > 0) & (F.col("needed_kwh") > _NEGLIGIBLE_KWH)))
+
+
+def _allocate(requests: DataFrame, rates: tuple[DataFrame, DataFrame], objective: str) -> DataFrame:
+    """The ``kwh`` that each session draws in each ``slot``. Every lost bid fills a slot, so bidding ends."""
+    slots = split_by_period(requests, "started_at", "leaves_at", SLOT_SECONDS)
+    options = with_grid_rates(slots.withColumn("hour_start", period_start("period_start", HOUR)), *rates).select(
+        _SESSION,
+        "depot_id",
+        "power_kw",
+        "needed_kwh",
+        F.col("needed_kwh").alias("whole_kwh"),
+        F.col("period_start").alias("slot"),
+        F.col(OBJECTIVES[objective]).alias("rate"),
+        (F.col("power_kw") * F.col("period_seconds") / HOUR).alias("offered_kwh"),
+        F.col("charger_count").cast("long").alias("free"),
     )
+    options, won = options.where(F.col("offered_kwh") > _NEGLIGIBLE_KWH), []
+    while not won or options.count():
+        settled = materialize(_settle(_with_bids(options)))
+        won.append(settled.where("won"))
+        options = settled.where("NOT won")
+    held = stack(won).withColumn("needed_kwh", F.col("whole_kwh"))
+    return held.select(_SESSION, "slot", _wanted_kwh().alias("kwh"))
 
 
-def _hour_start() -> Column:
-    return F.timestamp_seconds(F.col("day") + F.col("hour") * HOUR)
-
-
-def _with_hourly_rates(requests: DataFrame, tariffs: DataFrame, carbon_profile: DataFrame) -> DataFrame:
-    """Add ``rates``: the price and carbon intensity of each hour of the request's planning day."""
-    zone_day = ["price_zone", "day"]
-    hours = requests.select(*zone_day).distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    rate = F.struct("hour", *(F.col(name).cast("double").alias(name) for name in OBJECTIVES.values()))
-    rates = with_grid_rates(hours.withColumn("hour_start", _hour_start()), tariffs, carbon_profile)
-    return requests.join(rates.groupBy(*zone_day).agg(F.sort_array(F.collect_list(rate)).alias("rates")), zone_day)
-
-
-def _planned_rate(name: str) -> Column:
-    return F.get("rates", F.col("hour"))[name]
-
+def _observed_rates(requests: DataFrame, rates: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The mean of each rate over the time for which a session really charged, where the rate is known."""
+    hours = split_by_period(requests, "started_at", "ended_at", HOUR).withColumnRenamed("period_start", "hour_start")
 
-def _observed_rate(name: str) -> Column:
-    """The mean of a rate over the time for which the request really charged, where the rate is known."""
+    def mean(rate: str) -> Column:
+        known_seconds = F.when(F.col(rate).isNotNull(), F.col("period_seconds"))
+        return (F.sum(F.col(rate).cast("double") * known_seconds) / F.sum(known_seconds)).alias(f"observed_{rate}")
 
-    def overlap(rate: Column) -> Column:
-        start = F.greatest(F.col("opens"), rate["hour"] * HOUR)
-        end = F.least(F.col("opens") + F.col("observed_seconds"), (rate["hour"] + 1) * HOUR)
-        return F.greatest(end - start, F.lit(0))
-
-    known = F.filter("rates", lambda rate: rate[name].isNotNull())
-    weighted = F.aggregate(known, F.lit(0.0), lambda so_far, rate: so_far + overlap(rate) * rate[name])
-    return F.try_divide(weighted, F.aggregate(known, F.lit(0.0), lambda so_far, rate: so_far + overlap(rate)))
+    return with_grid_rates(hours, *rates).groupBy(_SESSION).agg(*map(mean, OBJECTIVES.values()))
 
 
 def plan_charging(
@@ -136,7 +117,6 @@ def plan_charging(
     carbon_profile: DataFrame,
     now: Column,
     objective: str = "cost",
-    sessions_per_bank: int = SESSIONS_PER_BANK,
 ) -> DataFrame:
     """Reschedule depot sessions: one row per session and planned hour, priced as planned and as observed.
 
@@ -146,26 +126,24 @@ def plan_charging(
     """
     if objective not in OBJECTIVES:
         raise ValueError(f"objective must be one of {list(OBJECTIVES)}, not {objective!r}")
-    requests = materialize(_requests(sessions, legs, depots, pack_limits, now))
-    priced = _with_hourly_rates(requests, tariffs, carbon_profile)
-    scores = F.transform("rates", lambda rate: F.coalesce(rate[OBJECTIVES[objective]], F.lit(float("inf"))))
-    is_placed, (price, intensity) = F.col("hour") >= 0, OBJECTIVES.values()
-    return (
-        _allocate(priced.withColumn("scores", scores).drop("rates"), sessions_per_bank)
-        .join(priced, ["start_event_id", "day"])
-        .groupBy(
-            "start_event_id",
-            "vehicle_id",
-            "depot_id",
-            F.when(is_placed, _hour_start()).alias("hour_start"),
-            is_placed.alias("is_placed"),
-            "power_kw",
-        )
-        .agg(
-            F.sum("kwh").alias("grid_kwh"),
-            F.sum(F.col("kwh") * _planned_rate(price)).alias("planned_cost_sek"),
-            F.sum(F.col("kwh") * _observed_rate(price)).alias("observed_cost_sek"),
-            F.sum(F.col("kwh") * _planned_rate(intensity) / 1000).alias("planned_co2_kg"),
-            F.sum(F.col("kwh") * _observed_rate(intensity) / 1000).alias("observed_co2_kg"),
-        )
+    requests, rates = materialize(_requests(sessions, legs, depots, pack_limits, now)), (tariffs, carbon_profile)
+    hour = period_start("slot", HOUR).alias("hour_start")
+    placed = _allocate(requests, rates, objective).groupBy(_SESSION, hour).agg(F.sum("kwh").alias("kwh"))
+    balance = requests.select(_SESSION, "needed_kwh").union(placed.select(_SESSION, -F.col("kwh")))
+    unplaced = balance.groupBy(_SESSION).agg(F.sum("needed_kwh").alias("kwh"))
+    drawn = stack([placed, unplaced]).where(F.col("kwh") > _NEGLIGIBLE_KWH)
+    described = drawn.join(requests, _SESSION).join(_observed_rates(requests, rates), _SESSION)
+    kwh, (price, intensity) = F.col("kwh"), OBJECTIVES.values()
+    return with_grid_rates(described, *rates).select(
+        _SESSION,
+        "vehicle_id",
+        "depot_id",
+        "hour_start",
+        F.col("hour_start").isNotNull().alias("is_placed"),
+        "power_kw",
+        kwh.alias("grid_kwh"),
+        (kwh * F.col(price)).alias("planned_cost_sek"),
+        (kwh * F.col(f"observed_{price}")).alias("observed_cost_sek"),
+        (kwh * F.col(intensity) / 1000).alias("planned_co2_kg"),
+        (kwh * F.col(f"observed_{intensity}") / 1000).alias("observed_co2_kg"),
     )
