@@ -1,33 +1,28 @@
 """The route network as a graph: its edges, shortest ways, and where traffic drifts.
 
-Both iterative calculations first shrink the fleet's data to the size of the network. A network of
-at most :data:`SMALL_NETWORK_EDGES` edges is then worked inside tasks. A larger one is iterated with
-joins, and gives the same result.
+Both iterative calculations first shrink the fleet's data to the size of the network, and then take
+one join per leg of the way.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatt.functions.columns import is_true
+from haulwatt.functions.columns import is_true, total
 from haulwatt.functions.energy import CHARGE_TARGET_SOC_PCT, PLANNING_KWH_PER_KM, effective_capacity_kwh
 from haulwatt.functions.geo import great_circle_km
 from haulwatt.operators.history import latest_snapshots
-from haulwatt.operators.rows import first_per, last_per, overall, stack
+from haulwatt.operators.rows import broadcast_if_few, first_per, last_per, overall, stack
 from haulwatt.sources.workspace import materialize
 
-SMALL_NETWORK_EDGES = 200_000
-
 # Each column of the drift forecast, and the number of legs that it looks ahead.
 DRIFT_HORIZONS = {"after_1_leg": 1, "after_5_legs": 5, "after_20_legs": 20}
 
+_STEPS_PER_CHECKPOINT = 5
+
 _SEARCH = ["home_depot_id", "reach_km"]
 _WAY = [*_SEARCH, "from_depot_id"]
 
@@ -75,57 +70,33 @@ def _last_destinations(legs: DataFrame, *keys: str) -> DataFrame:
     return last_per(legs.select(*keys, *order, "dest_depot_id"), keys, order).drop(*order)
 
 
-def _ways_by_search(wanted: DataFrame, roads: list[Row]) -> DataFrame:
-    """Dijkstra's algorithm outwards from each home. A group has at most one row per depot."""
-    neighbours = defaultdict(list)
-    for road in roads:
-        neighbours[road.depot_id].append((road.to_depot_id, road.distance_km))
-    network = wanted.sparkSession.sparkContext.broadcast(dict(neighbours))
-
-    def search(key: tuple, starts: pd.DataFrame) -> pd.DataFrame:
-        home, reach_km = key
-        best, frontier = {}, [(0, 0, home)]
-        while frontier:
-            km, leg_count, depot = heapq.heappop(frontier)
-            if depot not in best:
-                best[depot] = (km, leg_count)
-                for neighbour, length in network.value.get(depot, ()):
-                    if length <= reach_km and neighbour not in best:
-                        heapq.heappush(frontier, (km + length, leg_count + 1, neighbour))
-        return pd.DataFrame([(*key, start, *best[start]) for start in starts["from_depot_id"] if start in best])
-
-    found = "home_depot_id string, reach_km bigint, from_depot_id string, home_km bigint, leg_count int"
-    return wanted.groupBy(*_SEARCH).applyInPandas(search, found)
+def _one_leg_further(ways: DataFrame, roads: DataFrame) -> DataFrame:
+    """Extend the ways that have just improved, and keep the best way to each depot."""
+    drivable = (F.col("from_depot_id") == F.col("depot_id")) & (F.col("distance_km") <= F.col("reach_km"))
+    kept = F.struct("from_depot_id", "home_km", "leg_count", F.lit(False).alias("is_new"))
+    extended = F.struct(
+        F.col("to_depot_id").alias("from_depot_id"),
+        (F.col("home_km") + F.col("distance_km")).alias("home_km"),
+        (F.col("leg_count") + 1).alias("leg_count"),
+        F.lit(True).alias("is_new"),
+    )
+    both = ways.join(roads, drivable & F.col("is_new"), "left").select(*_SEARCH, F.inline(F.array(kept, extended)))
+    return first_per(both.where(F.col("home_km").isNotNull()), _WAY, ["home_km", "leg_count", "is_new"])
 
 
-def _ways_by_joins(wanted: DataFrame, roads: DataFrame) -> DataFrame:
-    """Bellman-Ford for all searches at once: extend the ways that just improved until none does."""
+def _ways_home(searches: DataFrame, roads: DataFrame) -> DataFrame:
+    """Bellman-Ford outwards from every home at once, until no way improves."""
+    roads = broadcast_if_few(materialize(roads))
     start = {"from_depot_id": F.col("home_depot_id"), "home_km": F.lit(0).cast("long"), "leg_count": F.lit(0)}
-    ways = materialize(wanted.select(*_SEARCH).distinct().withColumns(start))
-    leg_count = 0
-    while not (frontier := ways.where(F.col("leg_count") == leg_count)).isEmpty():
-        leg_count += 1
-        extended = (
-            frontier.join(roads, F.col("from_depot_id") == F.col("depot_id"))
-            .where(F.col("distance_km") <= F.col("reach_km"))
-            .select(
-                *_SEARCH,
-                F.col("to_depot_id").alias("from_depot_id"),
-                (F.col("home_km") + F.col("distance_km")).alias("home_km"),
-                F.lit(leg_count).alias("leg_count"),
-            )
-        )
-        ways = materialize(first_per(stack([ways, extended]), _WAY, ["home_km", "leg_count"]))
+    ways = searches.withColumns({**start, "is_new": F.lit(True)})
+    while not ways.where("is_new").isEmpty():
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            ways = _one_leg_further(ways, roads)
+        ways = materialize(ways)
     return ways
 
 
-def shortest_ways_home(
-    vehicles: DataFrame,
-    legs: DataFrame,
-    vehicle_days: DataFrame,
-    routes: DataFrame,
-    small_network_edges: int = SMALL_NETWORK_EDGES,
-) -> DataFrame:
+def shortest_ways_home(vehicles: DataFrame, legs: DataFrame, vehicle_days: DataFrame, routes: DataFrame) -> DataFrame:
     """Each vehicle's shortest way from its last destination to its home depot, recharging at every stop.
 
     Routes are whole kilometres long, so vehicles with the same home and whole-kilometre range
@@ -145,11 +116,7 @@ def shortest_ways_home(
             F.least(F.floor(range_km), overall(roads, F.max("distance_km"))).alias("reach_km"),
         )
     )
-    wanted = fleet.select(*_WAY).distinct()
-    first_roads = roads.take(small_network_edges + 1)
-    is_small = len(first_roads) <= small_network_edges
-    ways = _ways_by_search(wanted, first_roads) if is_small else _ways_by_joins(wanted, roads)
-    return fleet.join(ways, _WAY, "left").select(
+    return fleet.join(_ways_home(fleet.select(*_SEARCH).distinct(), roads), _WAY, "left").select(
         "vehicle_id",
         "from_depot_id",
         "home_depot_id",
@@ -160,40 +127,23 @@ def shortest_ways_home(
     )
 
 
-def _drift_in_tasks(moves: DataFrame, horizons: Mapping[str, int]) -> DataFrame:
-    def project(family: pd.DataFrame) -> pd.DataFrame:
-        depots = family.drop_duplicates("depot_id")[["vehicle_type", "depot_id", "vehicles_now"]]
-        index = pd.Index(depots["depot_id"])
-        origins, destinations = index.get_indexer(family["depot_id"]), index.get_indexer(family["to_depot_id"])
-        spread = [depots["vehicles_now"].to_numpy(float)]
-        for _ in range(max(horizons.values())):
-            spread.append(np.bincount(destinations, spread[-1][origins] * family["share"].to_numpy(), len(index)))
-        return depots.assign(**{name: spread[legs] for name, legs in horizons.items()})
-
-    expected = ", ".join(f"{name} double" for name in horizons)
-    columns = f"vehicle_type string, depot_id string, vehicles_now bigint, {expected}"
-    return moves.groupBy("vehicle_type").applyInPandas(project, columns)
-
-
-def _drift_by_joins(moves: DataFrame, horizons: Mapping[str, int]) -> DataFrame:
-    place = ["vehicle_type", "depot_id"]
-    depots = moves.select(*place, "vehicles_now", F.col("vehicles_now").cast("double").alias("expected")).distinct()
-    for step in range(1, max(horizons.values()) + 1):
-        arriving = (
-            depots.select(*place, "expected")
-            .join(moves, place)
+def _spreads(start: DataFrame, moves: DataFrame, steps: set[int]) -> DataFrame:
+    """The vehicles ``expected`` at each depot after each of the given numbers of ``legs``."""
+    spread, reached = start, [start.withColumn("legs", F.lit(0))]
+    for step in range(1, max(steps) + 1):
+        spread = (
+            spread.join(moves, ["vehicle_type", "depot_id"])
             .groupBy("vehicle_type", F.col("to_depot_id").alias("depot_id"))
             .agg(F.sum(F.col("expected") * F.col("share")).alias("expected"))
         )
-        moved = depots.drop("expected").join(arriving, place, "left").fillna({"expected": 0.0})
-        reached = {name: F.col("expected") for name, legs in horizons.items() if legs == step}
-        depots = materialize(moved.withColumns(reached))
-    return depots.select(*place, "vehicles_now", *horizons)
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            spread = materialize(spread)
+        if step in steps:
+            reached.append(spread.withColumn("legs", F.lit(step)))
+    return stack(reached)
 
 
-def project_drift(
-    legs: DataFrame, horizons: Mapping[str, int] = DRIFT_HORIZONS, small_network_edges: int = SMALL_NETWORK_EDGES
-) -> DataFrame:
+def project_drift(legs: DataFrame, horizons: Mapping[str, int] = DRIFT_HORIZONS) -> DataFrame:
     """The vehicles expected at each depot after some more legs, as a Markov chain per vehicle family.
 
     Vehicles leave a depot for each destination as often as past legs did. Where no leg ever left, they stay.
@@ -209,9 +159,14 @@ def project_drift(
         .join(departures, place, "left_anti")
     )
     last_stops = _last_destinations(legs, "vehicle_type", "vehicle_id")
-    present = last_stops.groupBy("vehicle_type", "dest_depot_id").count().toDF(*place, "vehicles_now")
-    moves = materialize(
-        stack([leaving.select(*staying.columns), staying]).join(present, place, "left").fillna({"vehicles_now": 0})
+    present = last_stops.groupBy("vehicle_type", "dest_depot_id").agg(F.count("*").cast("double"))
+    moves = materialize(stack([leaving.select(*staying.columns), staying]))
+    spreads = _spreads(materialize(present.toDF(*place, "expected")), broadcast_if_few(moves), set(horizons.values()))
+    return (
+        stack([spreads, moves.select(*place)])
+        .groupBy(*place)
+        .agg(
+            total("expected", F.col("legs") == 0).cast("long").alias("vehicles_now"),
+            *(total("expected", F.col("legs") == steps).alias(name) for name, steps in horizons.items()),
+        )
     )
-    is_small = moves.count() <= small_network_edges
-    return _drift_in_tasks(moves, horizons) if is_small else _drift_by_joins(moves, horizons)

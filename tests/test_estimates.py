@@ -89,16 +89,6 @@ def test_suggested_drivers_come_evenly_from_the_right_pool(spark, warehouse):
     assert set(values(unstaffed, "pool_size", "suggested_driver_id")) == {(0, None)}
 
 
-def test_ways_home_are_the_same_on_a_network_too_large_to_broadcast(spark, awkward_dir):
-    tables = (Warehouse(spark, awkward_dir)[name] for name in ("vehicles", "legs", "vehicle_days", "routes"))
-    assert_matches_definition(network.shortest_ways_home(*tables, small_network_edges=0), "way_home", awkward_dir)
-
-
-def test_drift_is_the_same_on_a_network_too_large_for_one_task(spark, awkward_dir):
-    drift = network.project_drift(Warehouse(spark, awkward_dir)["legs"], small_network_edges=0)
-    assert_matches_definition(drift, "fleet_drift_forecast", awkward_dir)
-
-
 def test_the_health_forecast_halves_the_error_of_no_change(spark, sample_dir, out_dir):
     forecast = records(batteries.forecast_battery_health(spark, sample_dir, out_dir))
     model, no_change = (
