@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatt.functions.clock import seconds_between, utc_date
+from haulwatt.functions.clock import HOUR, seconds_between, utc_date
 from haulwatt.functions.columns import is_true
 from haulwatt.operators.rows import last_per
 from haulwatt.operators.series import Series
@@ -16,6 +16,8 @@ from haulwatt.sources.schemas import LEGS
 
 SHIPMENT_MESSAGE = "shipment"
 
+REST_HOURS = 6.0
+
 
 def latest_changes(changes: DataFrame, **aggregates: Column) -> DataFrame:
     """Each leg's change with the highest ``change_seq``, whatever the order or repetition of arrival."""
@@ -109,23 +111,24 @@ def find_breaks(legs: DataFrame) -> DataFrame:
     )
 
 
-def turnarounds(legs: DataFrame) -> DataFrame:
+def turnarounds(legs: DataFrame, rest_hours: float = REST_HOURS) -> DataFrame:
     """How long vehicles stand at each depot between two legs, and how often they leave it empty.
 
-    A stop over UTC midnight is a night's rest rather than a turnaround, and is only counted.
+    Standing time covers every stop. A stop of ``rest_hours`` or more is a rest, and the others are turnarounds.
     """
-    arrival = "previous.actual_arrival_at"
-    seconds = seconds_between(arrival, "dispatched_at")
-    is_overnight = utc_date(arrival) < utc_date("dispatched_at")
+    seconds = seconds_between("previous.actual_arrival_at", "dispatched_at")
+    is_rest = seconds >= rest_hours * HOUR
     return (
         _with_previous_leg(legs)
         .where((F.col("origin_depot_id") == F.col("previous.dest_depot_id")) & (seconds >= 0))
         .groupBy(F.col("origin_depot_id").alias("depot_id"), "vehicle_type")
         .agg(
             F.count("*").alias("stop_count"),
-            F.count_if(is_overnight).alias("overnight_count"),
-            F.avg(F.when(~is_overnight, seconds)).alias("mean_turnaround_seconds"),
-            F.min(F.when(~is_overnight, seconds)).alias("shortest_turnaround_seconds"),
+            F.sum(seconds).alias("standing_seconds"),
+            F.avg(seconds).alias("mean_standing_seconds"),
+            F.count_if(is_rest).alias("rest_count"),
+            F.avg(F.when(~is_rest, seconds)).alias("mean_turnaround_seconds"),
+            F.min(F.when(~is_rest, seconds)).alias("shortest_turnaround_seconds"),
             F.avg(F.col("is_deadhead").cast("int")).alias("left_empty_share"),
         )
     )

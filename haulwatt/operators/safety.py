@@ -11,6 +11,8 @@ from haulwatt.functions.message import DRIVING_COLUMNS, POD, is_driving
 from haulwatt.operators.alerts import ALERT_CLASSES, reports
 from haulwatt.operators.messages import intervals, valid_intervals
 from haulwatt.operators.rows import split_by_period
+from haulwatt.operators.series import Measure, Series
+from haulwatt.sources.workspace import materialize
 
 DAILY_DRIVING_LIMIT_HOURS = 9.0
 
@@ -41,16 +43,32 @@ def driver_scores(telemetry: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def driving_days(telemetry: DataFrame, limit_hours: float = DAILY_DRIVING_LIMIT_HOURS) -> DataFrame:
-    """Each driver's time and distance at the wheel per UTC day, over all vehicles, against a daily limit."""
+    """Each driver's time and distance at the wheel per UTC day, over all vehicles, against a daily limit.
+
+    Time in which several vehicles name the same driver counts once. What they report beyond that is
+    ``overlap_seconds``, and points to a wrong or shared login. The distance is that of all those vehicles.
+    """
     driving = valid_intervals(telemetry, *DRIVING_COLUMNS, "driver_id").where(is_driving() & (F.col("seconds") > 0))
-    seconds = F.sum("period_seconds")
+    slices = split_by_period(driving.where(F.col("driver_id").isNotNull()), "ts", "next.ts", DAY).select(
+        "driver_id",
+        utc_date("period_start").alias("report_date"),
+        F.unix_seconds(F.greatest("ts", "period_start")).alias("start"),
+        "event_id",
+        "vehicle_id",
+        "period_seconds",
+        (F.col("km") * F.col("period_seconds") / F.col("seconds")).alias("km"),
+    )
+    end = F.col("start") + F.col("period_seconds")
+    seconds = F.sum(F.greatest(end - F.greatest("start", "covered_until"), F.lit(0)))
     return (
-        split_by_period(driving.where(F.col("driver_id").isNotNull()), "ts", "next.ts", DAY)
-        .groupBy("driver_id", utc_date("period_start").alias("report_date"))
+        Series(["driver_id", "report_date"], ["start", "event_id"])
+        .with_earlier(materialize(slices), covered_until=Measure(F.max, end))
+        .groupBy("driver_id", "report_date")
         .agg(
             F.count_distinct("vehicle_id").alias("vehicle_count"),
             seconds.alias("driving_seconds"),
-            F.sum(F.col("km") * F.col("period_seconds") / F.col("seconds")).alias("distance_km"),
+            (F.sum("period_seconds") - seconds).alias("overlap_seconds"),
+            F.sum("km").alias("distance_km"),
             (seconds > limit_hours * HOUR).alias("over_limit"),
         )
     )
