@@ -7,13 +7,12 @@ same list. So an alert is counted once per vehicle, time and code, and a fault o
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatt.functions.clock import MICROS_PER_SECOND, plus_seconds, seconds_between
+from haulwatt.functions.clock import MICROS_PER_SECOND, period_number, plus_seconds, seconds_between
 from haulwatt.functions.columns import is_true, mapped
 from haulwatt.functions.message import is_driving
 from haulwatt.operators.messages import BY_VEHICLE, IDENTITY, distinct_messages
@@ -137,34 +136,43 @@ def summarise_episodes(episodes: DataFrame, vehicles: DataFrame) -> DataFrame:
 def throttle(fault_reports: DataFrame, every_seconds: int = REPEAT_SECONDS) -> DataFrame:
     """The reports to pass on: a fault's first, then each one at least ``every_seconds`` after the last passed.
 
-    ``suppressed_after`` counts the reports held back until the next passed one. Each decision
-    depends on the one before, which no window can express, so sorted reports are walked in constant
-    memory. Repeats are dropped first: the clock, not the volume of the feed, limits a fault's reports.
+    ``suppressed_after`` counts the reports held back until the next passed one. Each decision depends on the one
+    before, which no window can express. But a report after a pause of a whole wait always passes, so a fault's
+    reports are cut there into bursts that are walked apart. A burst is walked one period of the wait's length at
+    a time: a period passes at most one report, which a binary search finds.
     """
+    wait = every_seconds * MICROS_PER_SECOND
 
-    def walk(wait: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         passed = []
         for batch in batches:
-            for vehicle_id, code, at in batch.itertuples(index=False, name=None):
-                if passed and passed[-1][:2] == [vehicle_id, code] and at - passed[-1][2] < wait:
-                    passed[-1][3] += 1
-                else:
-                    passed.append([vehicle_id, code, at, 0])
+            for vehicle_id, code, times in batch.itertuples(index=False, name=None):
+                held = 0
+                if passed and passed[-1][:2] == [vehicle_id, code]:
+                    held = int(times.searchsorted(passed[-1][2] + wait))
+                    passed[-1][3] += held
+                if held < len(times):
+                    passed.append([vehicle_id, code, int(times[held]), len(times) - held - 1])
             if len(passed) > 1:
                 yield pd.DataFrame(passed[:-1])
                 passed = passed[-1:]
         if passed:
             yield pd.DataFrame(passed)
 
+    periods = fault_reports.groupBy(*FAULT, period_number("ts", every_seconds).alias("period")).agg(
+        F.sort_array(F.collect_set(F.unix_micros("ts"))).alias("times")
+    )
+    # Only each period's first and last time pass through this window, so the calendar bounds it.
+    in_order = Window.partitionBy(*FAULT).orderBy("period")
+    ends = periods.select(*FAULT, "period", F.array_min("times").alias("first"), F.array_max("times").alias("last"))
+    paused = ends.withColumn("follows_pause", F.col("first") - F.lag("last").over(in_order) >= wait)
+    bursts = paused.select(*FAULT, "period", F.count_if("follows_pause").over(in_order).alias("burst"))
     return (
-        fault_reports.select(*FAULT, F.unix_micros("ts").alias("at"))
-        .distinct()
-        .repartition(*FAULT)
-        .sortWithinPartitions(*FAULT, "at")
-        .mapInPandas(
-            partial(walk, every_seconds * MICROS_PER_SECOND),
-            "vehicle_id string, code string, at bigint, suppressed_after bigint",
-        )
+        periods.join(bursts, [*FAULT, "period"])
+        .repartition(*FAULT, "burst")
+        .sortWithinPartitions(*FAULT, "period")
+        .select(*FAULT, "times")
+        .mapInPandas(walk, "vehicle_id string, code string, at bigint, suppressed_after bigint")
         .select(*FAULT, F.timestamp_micros("at").alias("ts"), "suppressed_after")
     )
 
