@@ -58,12 +58,16 @@ def lines_within(lines: DataFrame, cuts: DataFrame) -> DataFrame:
 
 
 def _messages(rows: DataFrame, kind: str, record_id: Column, event_at: Column) -> DataFrame:
-    return rows.distinct().select(
+    """Beside each message, ``arrived_at`` and ``copies`` tell when and how often its row reached the warehouse."""
+    counted = rows.groupBy(*rows.columns).count()
+    return counted.select(
         F.col("vehicle_id").alias("message_key"),
         F.lit(kind).alias("kind"),
         record_id.alias("record_id"),
         event_at.alias("event_at"),
         json.encode(*json.encodable(rows.schema)).alias("body"),
+        (F.col("received_at") if "received_at" in rows.columns else event_at).alias("arrived_at"),
+        F.col("count").alias("copies"),
     )
 
 

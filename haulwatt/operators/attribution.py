@@ -9,8 +9,8 @@ from haulwatt.functions.columns import clamp, is_true
 from haulwatt.functions.energy import CHARGE_EFFICIENCY
 from haulwatt.functions.geo import great_circle_km, whole_metres
 from haulwatt.functions.message import is_driving
-from haulwatt.operators.charging import mean_intensity
-from haulwatt.operators.messages import COUNTER_COLUMNS, MESSAGE_ORDER, distinct_messages, with_intervals
+from haulwatt.operators.charging import CHARGE_READINGS, draws_power, mean_intensity
+from haulwatt.operators.messages import BY_VEHICLE, COUNTER_COLUMNS, MESSAGE_ORDER, distinct_messages, step_measures
 from haulwatt.operators.rows import overall, stack
 from haulwatt.operators.series import Measure, Series
 from haulwatt.sources.workspace import materialize
@@ -18,6 +18,14 @@ from haulwatt.sources.workspace import materialize
 NO_CUSTOMER = "(none)"
 
 
+def _leg(*columns: str) -> Column:
+    return F.struct("dispatched_at", "dispatch_id", "actual_arrival_at", *columns).alias("_leg")
+
+
+def _leg_under_way() -> Column:
+    return F.when(~is_true(F.col("_leg.actual_arrival_at") <= F.col("ts")), F.col("_leg"))
+
+
 def with_current_leg(messages: DataFrame, legs: DataFrame, *leg_columns: str) -> DataFrame:
     """Add to distinct messages the ``dispatch_id`` and ``leg_columns`` of the leg under way, or nulls.
 
@@ -25,26 +33,27 @@ def with_current_leg(messages: DataFrame, legs: DataFrame, *leg_columns: str) ->
     at the next dispatch. Dispatches are sorted in among the messages and carried forward, which
     avoids pairing each message with every leg of its vehicle.
     """
-    leg = F.struct("dispatched_at", "dispatch_id", "actual_arrival_at", *leg_columns)
-    dispatches = legs.select("vehicle_id", F.col("dispatched_at").alias("ts"), "dispatch_id", leg.alias("_leg"))
+    dispatches = legs.select("vehicle_id", F.col("dispatched_at").alias("ts"), "dispatch_id", _leg(*leg_columns))
     # A dispatch has no event_id, so it sorts before the messages of the same instant.
     time_line = Series(["vehicle_id"], [*MESSAGE_ORDER, "dispatch_id"])
     carried = time_line.carry_forward(stack([messages, dispatches]), "_leg")
-    under_way = F.when(~is_true(F.col("_leg.actual_arrival_at") <= F.col("ts")), F.col("_leg"))
     return carried.where(F.col("event_id").isNotNull()).select(
-        *messages.columns, *(under_way[name].alias(name) for name in ("dispatch_id", *leg_columns))
+        *messages.columns, *(_leg_under_way()[name].alias(name) for name in ("dispatch_id", *leg_columns))
     )
 
 
-def meter_legs(telemetry: DataFrame, legs: DataFrame) -> DataFrame:
-    """Add to every leg the distance and energy of the valid intervals that start on it."""
-    messages = with_current_leg(distinct_messages(telemetry, *COUNTER_COLUMNS), legs)
-    metered = (
-        with_intervals(messages)
-        .where(F.col("is_valid") & F.col("dispatch_id").isNotNull())
-        .groupBy("dispatch_id")
-        .agg(F.count("*").alias("interval_count"), F.sum("km").alias("measured_km"), F.sum("kwh").alias("measured_kwh"))
-    )
+def _leg_intervals(telemetry: DataFrame, legs: DataFrame, *columns: str) -> DataFrame:
+    """The valid intervals, each with the ``dispatch_id`` that :func:`with_current_leg` would give it, from one sort."""
+    no_event = F.lit(None).cast("string").alias("event_id")
+    dispatches = legs.select("vehicle_id", F.col("dispatched_at").alias("ts"), no_event, _leg())
+    messages = distinct_messages(telemetry, *COUNTER_COLUMNS, *columns)
+    paired = BY_VEHICLE.with_next_and_latest(messages, dispatches, "_leg", *COUNTER_COLUMNS)
+    return paired.withColumns({**step_measures(), "dispatch_id": _leg_under_way()["dispatch_id"]}).where("is_valid")
+
+
+def _with_meters(legs: DataFrame, steps: DataFrame) -> DataFrame:
+    sums = {"interval_count": "intervals", "measured_km": "km", "measured_kwh": "kwh"}
+    metered = steps.groupBy("dispatch_id").agg(*(F.sum(column).alias(name) for name, column in sums.items()))
     return (
         legs.join(metered, "dispatch_id", "left")
         .fillna({"interval_count": 0})
@@ -52,6 +61,22 @@ def meter_legs(telemetry: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
+def meter_legs(telemetry: DataFrame, legs: DataFrame) -> DataFrame:
+    """Add to every leg the distance and energy of the valid intervals that start on it."""
+    return _with_meters(legs, _leg_intervals(telemetry, legs).withColumn("intervals", F.lit(1)))
+
+
+def meter_legs_and_charging(telemetry: DataFrame, legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`meter_legs`, and the valid intervals that draw power, from one pass over the messages."""
+    charge = F.struct("vehicle_id", *MESSAGE_ORDER, F.struct("next.ts").alias("next"), *CHARGE_READINGS)
+    totals = materialize(
+        _leg_intervals(telemetry, legs, *CHARGE_READINGS)
+        .groupBy("dispatch_id", F.when(draws_power(), charge).alias("charge"))
+        .agg(F.count("*").alias("intervals"), F.sum("km").alias("km"), F.sum("kwh").alias("kwh"))
+    )
+    return _with_meters(legs, totals), totals.where(F.col("charge").isNotNull()).select("charge.*")
+
+
 def progress_along_legs(telemetry: DataFrame, legs: DataFrame, depots: DataFrame) -> DataFrame:
     """How far along its leg each driving message is, and how far off the straight line between the depots."""
 

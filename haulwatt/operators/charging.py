@@ -17,14 +17,15 @@ from haulwatt.operators.messages import (
     step_measures,
     valid_intervals,
 )
-from haulwatt.operators.rows import first_per, overall, split_by_period
+from haulwatt.operators.rows import broadcast_if_few, first_per, overall, split_by_period
 from haulwatt.operators.series import Measure, Series
 from haulwatt.sources.workspace import materialize
 
 # The first and the last UTC hour of the weekday peak tariff.
 PEAK_HOURS = (8, 19)
 
-_DEPOTS_PER_PAGE = 1_000
+# What :func:`slice_hours` reads of the message that starts an interval.
+CHARGE_READINGS = ("is_charging", "charge_power_kw", "soc_pct", "latitude", "longitude")
 
 
 def find_sessions(telemetry: DataFrame, *start_columns: str) -> DataFrame:
@@ -122,10 +123,18 @@ def with_grid_rates(rows: DataFrame, tariffs: DataFrame, carbon_profile: DataFra
     )
 
 
+def draws_power() -> Column:
+    """Whether an interval takes energy from the grid."""
+    return F.col("is_charging") & (F.col("seconds") > 0) & (F.col("charge_power_kw") > 0)
+
+
 def hour_slices(telemetry: DataFrame, depots: DataFrame, tariffs: DataFrame, carbon_profile: DataFrame) -> DataFrame:
     """Grid energy per vehicle, UTC hour and price zone, with that hour's price and carbon intensity."""
-    steps = valid_intervals(telemetry, "is_charging", "charge_power_kw", "soc_pct", "latitude", "longitude")
-    charging = steps.where(F.col("is_charging") & (F.col("seconds") > 0) & (F.col("charge_power_kw") > 0))
+    return slice_hours(valid_intervals(telemetry, *CHARGE_READINGS).where(draws_power()), depots, tariffs, carbon_profile)
+
+
+def slice_hours(charging: DataFrame, depots: DataFrame, tariffs: DataFrame, carbon_profile: DataFrame) -> DataFrame:
+    """:func:`hour_slices` from the valid intervals that draw power."""
     zoned = with_nearest_depot(charging, depots).fillna({"price_zone": "unknown"})
     slices = (
         split_by_period(zoned, "ts", "next.ts", HOUR)
@@ -198,20 +207,13 @@ def occupancy(sessions: DataFrame, depots: DataFrame) -> DataFrame:
 def choose_chargers(pack_limits: DataFrame, depots: DataFrame, charger_types: DataFrame) -> DataFrame:
     """For every vehicle at every depot, the strongest charger within both their limits, else the weakest.
 
-    Depots are gathered into pages of bounded size, and each vehicle expands each page. So the work
-    is that of writing the result, and no row or broadcast holds all depots of a large network.
+    The result is the product of vehicles and depots. The depots are broadcast once they have proved few.
     """
-    page_count = depots.count() // _DEPOTS_PER_PAGE + 1
-    pages = depots.groupBy(F.pmod(F.hash("depot_id"), F.lit(page_count)).alias("page")).agg(
-        F.collect_list(F.struct("depot_id", "max_charger_power_kw")).alias("depots")
-    )
     powers = first_per(charger_types.dropna(subset="power_kw"), ["power_kw"], ["charger_name"])
     catalogue = overall(powers, F.sort_array(F.collect_list(F.struct("power_kw", "charger_name"))))
     strongest = F.array_max(F.filter("catalogue", lambda charger: charger["power_kw"] <= F.col("limit_kw")))
     return (
-        pack_limits.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(page_count - 1))))
-        .join(F.broadcast(pages) if page_count == 1 else pages, "page")
-        .select("vehicle_id", "pack_limit_kw", F.inline("depots"))
+        pack_limits.crossJoin(broadcast_if_few(depots.select("depot_id", "max_charger_power_kw")))
         .withColumns({"limit_kw": F.least("max_charger_power_kw", "pack_limit_kw"), "catalogue": catalogue})
         .withColumn("strongest", strongest)
         .withColumn("charger", F.coalesce("strongest", F.get("catalogue", 0)))

@@ -129,19 +129,25 @@ def service_levels(legs: DataFrame, customers: DataFrame, tiers: DataFrame) -> D
     )
 
 
-def customer_standing(legs: DataFrame, now: Column) -> DataFrame:
-    """Each customer's open, overdue and on-time loads at the instant ``now``."""
+def customer_subtotals(legs: DataFrame, *group: str, **aggregates: Column) -> DataFrame:
+    """Counts of legs per group and customer. Open legs are also told apart by when they are ``due_at``."""
     is_open = F.col("actual_arrival_at").isNull()
+    return legs.groupBy(*group, "customer_id", F.when(is_open, F.col("promised_arrival_at")).alias("due_at")).agg(
+        F.count("*").alias("leg_count"),
+        F.count_if(is_open).alias("open_count"),
+        F.count("delivered_on_time").alias("settled_count"),
+        F.count_if("delivered_on_time").alias("on_time_count"),
+        *(value.alias(name) for name, value in aggregates.items()),
+    )
+
+
+def customer_standing(subtotals: DataFrame, now: Column) -> DataFrame:
+    """Each customer's open, overdue and on-time loads at the instant ``now``, from :func:`customer_subtotals`."""
+    counts = ("leg_count", "open_count", "overdue_count", "settled_count", "on_time_count")
     return (
-        legs.where(F.col("customer_id").isNotNull())
-        .withColumn("is_overdue", is_open & (F.col("promised_arrival_at") < now))
+        subtotals.where(F.col("customer_id").isNotNull())
+        .withColumn("overdue_count", F.when(F.col("due_at") < now, F.col("open_count")))
         .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("leg_count"),
-            F.count_if(is_open).alias("open_count"),
-            F.count_if("is_overdue").alias("overdue_count"),
-            F.count("delivered_on_time").alias("settled_count"),
-            F.count_if("delivered_on_time").alias("on_time_count"),
-        )
+        .agg(*(total(name).alias(name) for name in counts))
         .withColumn("otif_ratio", F.try_divide("on_time_count", "settled_count"))
     )

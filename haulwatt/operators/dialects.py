@@ -11,11 +11,20 @@ from pyspark.sql import functions as F
 
 from haulwatt.functions import json
 from haulwatt.functions.clock import iso_text, period_start
-from haulwatt.functions.columns import names_of
-from haulwatt.functions.message import ARCHIVE_FEED, POD, sensor_defects
+from haulwatt.functions.message import ARCHIVE_FEED, POD, ROLLUP_FEED, sensor_defects
+from haulwatt.operators.ledger import SHIPMENT_MESSAGE
 from haulwatt.operators.messages import IDENTITY, message_schema
 from haulwatt.operators.rows import first_per, stack
-from haulwatt.sources.records import REASONS, accepted, field, parse_lines, shed_accepted_text, with_fields, with_record
+from haulwatt.sources.records import (
+    REASONS,
+    accepted,
+    field,
+    parse_lines,
+    shed_accepted_text,
+    with_fields,
+    with_reasons,
+    with_record,
+)
 from haulwatt.sources.schemas import POD_FIELDS, POD_RECORDS, TELEMETRY
 
 # A ping carries every telemetry column but the time of its receipt.
@@ -24,6 +33,19 @@ PING = {name: kind for name, kind in TELEMETRY.items() if name != "received_at"}
 # Each column of the alias table, and the telemetry column that it renames.
 _ALIASED = {"soc_key": "soc_pct", "speed_key": "speed_kmh", "energy_key": "cumulative_energy_kwh"}
 
+# The keys of a topic message that tell its kind and its vehicle.
+ROUTING_KEYS = ("message_type", "ingested_by", "truck_id", "pod_id", "vehicle_id")
+
+
+def message_kind(record: Column) -> Column:
+    """Whether a parsed topic message is a shipment change, a rollup, telemetry or a dead letter."""
+    return (
+        F.when(record["message_type"] == SHIPMENT_MESSAGE, "shipment")
+        .when(record["ingested_by"] == ROLLUP_FEED, "rollup")
+        .when(json.first_filled(record["truck_id"], record["pod_id"]).isNotNull(), "telemetry")
+        .otherwise("dead_letter")
+    )
+
 
 def _alert(element: Column) -> Column:
     """An element of ``alerts``: a bare code, or a legacy object with a code and a severity."""
@@ -70,10 +92,15 @@ def parse_pings(raw: DataFrame, text: str, dialects: DataFrame) -> DataFrame:
     return with_fields(parsed, PING, IDENTITY, sources).drop(*aliases.columns)
 
 
+def parse_ping_bodies(messages: DataFrame, dialects: DataFrame) -> DataFrame:
+    """:func:`parse_pings` over a topic, leaving out the messages that are shipment changes or rollups instead."""
+    is_other_kind = message_kind(json.parse_record("body", ROUTING_KEYS)).isin("shipment", "rollup")
+    return parse_pings(messages, "body", dialects).where(~(F.col("event_id").isNull() & is_other_kind))
+
+
 def with_defect_reasons(pings: DataFrame) -> DataFrame:
     """Add the sensor defects of readable pings to their ``reasons``."""
-    is_readable = F.size(REASONS) == 0
-    return pings.withColumn(REASONS, F.when(is_readable, names_of(sensor_defects())).otherwise(F.col(REASONS)))
+    return with_reasons(pings, sensor_defects())
 
 
 def first_copies(lines: DataFrame) -> DataFrame:
@@ -98,11 +125,15 @@ def incoming_copies(lines: DataFrame, hub_messages: DataFrame, dialects: DataFra
 
     A line counts as received now, so that the next incremental load picks it up.
     """
-    filed = accepted(parse_pings(lines, "line_text", dialects)).select(*PING, "line_id")
-    sent = accepted(parse_pings(hub_messages, "body", dialects)).select(*PING, "sequence_number", "enqueued_at")
+    filed, sent = parse_pings(lines, "line_text", dialects), parse_pings(hub_messages, "body", dialects)
+    return placed_copies(accepted(filed), accepted(sent), filed_at=F.current_timestamp())
+
+
+def placed_copies(filed: DataFrame, sent: DataFrame, filed_at: Column) -> DataFrame:
+    """:func:`incoming_copies` from typed lines and hub pings. A line counts as received at ``filed_at``."""
     places = {
-        "file": filed.withColumn("received_at", F.current_timestamp()),
-        "hub": sent.withColumnRenamed("enqueued_at", "received_at"),
+        "file": filed.select(*PING, "line_id", filed_at.alias("received_at")),
+        "hub": sent.select(*PING, "sequence_number", F.col("enqueued_at").alias("received_at")),
     }
     return stack(rows.withColumn("loaded_from", F.lit(place)) for place, rows in places.items())
 

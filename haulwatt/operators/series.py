@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulwatt.functions.columns import evaluated_once
+from haulwatt.sources.workspace import materialize
 
 # The sample has a fixed number of slots, which bounds everything that is broadcast here.
 _CUTS_PER_PARTITION = 8
@@ -73,6 +74,27 @@ class Series:
         """Add the struct ``previous``: the order columns and ``columns`` of the preceding row, or null."""
         return self._with_neighbour(rows, columns, forward=False).drop(_SEGMENT)
 
+    def with_next_and_latest(self, rows: DataFrame, marks: DataFrame, mark: str, *columns: str) -> DataFrame:
+        """:meth:`with_next`, and from the same sort the ``mark`` of the last earlier row of ``marks``, or null.
+
+        ``marks`` has the keys, the order columns and that value, which must rise along the series. Only ``rows``
+        place the cuts, so marks should be the sparser of the two. The cuts are drawn at once and stored.
+        """
+        cuts = materialize(self._cut_points(self._placed(rows), _most_cuts(rows)))
+        located = self._segmented(marks, cuts).withColumn(_SEGMENT, evaluated_once(F.col(_SEGMENT)))
+        carried = self._carried_in(located, {mark: Measure(F.max, F.col(mark))})
+        both = self._overlapping(rows, cuts).unionByName(located.select(*marks.columns, _SEGMENT), allowMissingColumns=True)
+        row = F.when(F.col("_right").isNotNull(), F.struct(*dict.fromkeys([*self.order, *columns])))
+        window = self._within_segment()
+        found = {"next": F.expr("lead(_row) IGNORE NULLS").over(window), mark: F.max(mark).over(_earlier(window))}
+        return (
+            both.withColumn("_row", row)
+            .withColumns({**found, _KEY: F.struct(*self.keys)})
+            .where(F.col(_SEGMENT) == F.col("_right"))
+            .join(F.broadcast(carried), [_KEY, _SEGMENT], "left")
+            .select(*rows.columns, "next", F.greatest(mark, f"_carried_{mark}").alias(mark))
+        )
+
     def with_earlier(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add each measure over all earlier rows of the series. It is null on the first row."""
         return self._with_earlier(rows, measures, contributes=F.lit(True))
@@ -131,12 +153,14 @@ class Series:
             .select(_KEY, F.filter("sample", lambda _, index: (index + 1) % _SAMPLES_PER_CUT == 0).alias(_CUTS))
         )
 
-    def _segmented(self, rows: DataFrame) -> DataFrame:
-        """Add to every row its key's cut points, and its segment: how many of them lie at or before it."""
-        most_cuts = min(_shuffle_partitions(rows) * _CUTS_PER_PARTITION - 1, _MAX_CUTS)
+    def _placed(self, rows: DataFrame) -> DataFrame:
         # Structs compare field by field with nulls equal and first, which is how windows treat them.
-        placed = rows.withColumns({_KEY: F.struct(*self.keys), _POSITION: F.struct(*self.order)})
-        cuts = self._cut_points(placed, most_cuts)
+        return rows.withColumns({_KEY: F.struct(*self.keys), _POSITION: F.struct(*self.order)})
+
+    def _segmented(self, rows: DataFrame, cuts: DataFrame | None = None) -> DataFrame:
+        """Add to every row its key's cut points, and its segment: how many of them lie at or before it."""
+        most_cuts, placed = _most_cuts(rows), self._placed(rows)
+        cuts = self._cut_points(placed, most_cuts) if cuts is None else cuts
         located = placed.join(F.broadcast(cuts), _KEY, "left").withColumn(_SEGMENT, F.lit(0))
         # A binary search, one projection per step. Unlike a lambda it stays in generated code,
         # where the cut points are read in place rather than copied for each row.
@@ -146,15 +170,18 @@ class Series:
             located = located.withColumn(_SEGMENT, F.when(reached, further).otherwise(F.col(_SEGMENT)))
         return located
 
-    def _with_neighbour(self, rows: DataFrame, columns: Sequence[str], forward: bool) -> DataFrame:
-        """A cut row joins the segments on both its sides, so every adjacent pair shares a segment."""
+    def _overlapping(self, rows: DataFrame, cuts: DataFrame | None = None) -> DataFrame:
+        """A cut row joins the segments on its ``_left`` and ``_right``, so every adjacent pair shares a segment."""
         is_cut = F.get(_CUTS, F.col(_SEGMENT) - 1).eqNullSafe(F.col(_POSITION))
         sides = {"_left": F.col(_SEGMENT) - is_cut.cast("int"), "_right": F.col(_SEGMENT)}
-        overlapping = (
-            self._segmented(rows)
+        return (
+            self._segmented(rows, cuts)
             .withColumns(sides)
             .select(*rows.columns, *sides, F.explode(F.sequence("_left", "_right")).alias(_SEGMENT))
         )
+
+    def _with_neighbour(self, rows: DataFrame, columns: Sequence[str], forward: bool) -> DataFrame:
+        overlapping = self._overlapping(rows)
         name, shift, own_side = ("next", F.lead, "_right") if forward else ("previous", F.lag, "_left")
         fields = list(dict.fromkeys([*self.order, *columns]))
         window = self._within_segment()
@@ -162,7 +189,7 @@ class Series:
         return (
             overlapping.withColumn(name, F.when(shift(_SEGMENT).over(window).isNotNull(), neighbour))
             .where(F.col(_SEGMENT) == F.col(own_side))
-            .drop(*sides)
+            .drop("_left", "_right")
         )
 
     def _with_earlier(self, rows: DataFrame, measures: dict[str, Measure], contributes: Column) -> DataFrame:
@@ -196,7 +223,7 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def _most_cuts(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+    return min(int(initial or settings.get("spark.sql.shuffle.partitions")) * _CUTS_PER_PARTITION - 1, _MAX_CUTS)

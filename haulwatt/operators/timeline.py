@@ -199,9 +199,9 @@ def downsample(telemetry: DataFrame) -> DataFrame:
     return kept.select(*telemetry.columns, "stands_for")
 
 
-def recent_messages(telemetry: DataFrame, families: Sequence[str], days: int) -> DataFrame:
-    """The families' distinct messages of the last ``days`` x 24 hours before the table's newest one."""
-    start = overall(telemetry, plus_seconds(F.max("ts"), -days * DAY))
+def recent_messages(telemetry: DataFrame, families: Sequence[str], days: int, clock: DataFrame) -> DataFrame:
+    """The families' distinct messages of the last ``days`` x 24 hours before the newest message in ``clock``."""
+    start = overall(clock, plus_seconds(F.max("ts"), -days * DAY))
     return telemetry.where(F.col("vehicle_type").isin(*families) & (F.col("ts") > start)).distinct()
 
 

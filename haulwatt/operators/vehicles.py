@@ -11,7 +11,7 @@ from haulwatt.functions import json
 from haulwatt.functions.columns import mapped
 from haulwatt.functions.message import POD, TRUCK
 from haulwatt.operators.rows import last_per
-from haulwatt.sources.lookups import POD_FILE, TRUCK_FILE, Lookups
+from haulwatt.sources.lookups import DELIVERIES, POD_FILE, TRUCK_FILE, Lookups
 from haulwatt.sources.schemas import VEHICLES
 
 DEFAULT_CHEMISTRY = "NMC"
@@ -49,7 +49,7 @@ def in_service_at() -> Column:
 
 def deliveries(lookups: Lookups) -> DataFrame:
     """The truck and pod lists as vehicle rows. A repeated id takes its last entry."""
-    entries = lookups.entries({**VEHICLES, "truck_id": "string", "pod_id": "string"}, *DELIVERY_FILES)
+    entries = lookups.entries(DELIVERIES, *DELIVERY_FILES)
     identified = entries.withColumns(
         {
             "vehicle_id": json.first_filled(F.col("truck_id"), F.col("pod_id")),

@@ -2,62 +2,76 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import utc_date
-from haulwatt.operators import attribution, battery, consumption, deliveries, dialects
-from haulwatt.plans.energy import charging_hour_slices
-from haulwatt.plans.loads import ping_table
-from haulwatt.sources.drop import read_lines
+from haulwatt.operators import attribution, battery, charging, consumption, deliveries, dialects
+from haulwatt.sources.drop import numbered_place, read_lines
 from haulwatt.sources.records import screened
 from haulwatt.sources.tables import Table
-from haulwatt.sources.warehouse import PING_FILES, Warehouse
+from haulwatt.sources.warehouse import PING_FILES, Warehouse, ping_table
 from haulwatt.sources.workspace import output_folder
 
 
 def raw_to_maker_efficiency(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, drop_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    drop_dir: str | None = None,
+    ping_files: Sequence[str] = PING_FILES,
 ) -> DataFrame:
     """From raw dialect files to kWh per km for each manufacturer, through bronze, silver and gold.
 
-    Writes ``bronze_pings`` (the lines as they came), ``silver_pings`` (typed, distinct and free of
-    sensor defects), ``silver_quarantine`` (the rest, with reasons) and ``maker_efficiency``.
+    Adds the drop to ``bronze_pings`` (the lines as they came), ``silver_pings`` (typed, distinct and free of
+    sensor defects) and ``silver_quarantine`` (the rest, with reasons). ``maker_efficiency`` covers all drops so far.
     """
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
-    lines = read_lines(warehouse, drop_dir, *PING_FILES) if drop_dir else warehouse.lines(*PING_FILES)
-    bronze = Table(folder / "bronze_pings").publish(lines, partition_by=["file_name"])
+    if drop_dir:
+        lines = read_lines(warehouse, drop_dir, *ping_files)
+    else:
+        lines = warehouse.lines(*ping_files).withColumn("line_id", numbered_place(F.col("line_id")))
+    bronze = Table(folder / "bronze_pings").publish_part(lines)
     distinct = dialects.first_copies(dialects.parse_pings(bronze, "line_text", warehouse.lookups.dialects()))
     silver = ping_table(folder / "silver_pings")
     with screened(dialects.with_defect_reasons(distinct), Table(folder / "silver_quarantine")) as clean:
-        silver.replace_days(clean)
+        silver.insert_new(clean, ["event_id"])
     return Table(folder / "maker_efficiency").publish(consumption.efficiency_by_maker(silver.read()))
 
 
+def asset_health(warehouse: Warehouse) -> DataFrame:
+    """The rows of :func:`asset_health_dashboard`."""
+    specs = warehouse.lookups.keyed("battery_specs")
+    return battery.asset_health(warehouse["vehicles"], warehouse["vehicle_days"], specs)
+
+
+def operations(warehouse: Warehouse) -> DataFrame:
+    """The rows of :func:`ops_dashboard`."""
+    group = (utc_date("dispatched_at").alias("dispatch_date"), "origin_depot_id", "vehicle_type")
+    return deliveries.operations_by(warehouse["legs"], warehouse["vehicles"], *group)
+
+
+def sustainability(warehouse: Warehouse) -> DataFrame:
+    """The rows of :func:`sustainability_dashboard`."""
+    depots, lookups = warehouse["depots"], warehouse.lookups
+    legs, charges = attribution.meter_legs_and_charging(warehouse["telemetry"], warehouse["legs"])
+    slices = charging.slice_hours(charges, depots, lookups.tariffs(), lookups.carbon_profile())
+    dimensions = warehouse["vehicles"], depots, lookups.carbon_entries(), lookups.customers()
+    return attribution.customer_emissions(legs, slices, *dimensions)
+
+
 def asset_health_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``asset_health``: each battery's health, cycles, share of rated life used and fast charging share."""
-    warehouse = Warehouse(spark, data_dir)
-    specs = warehouse.lookups.keyed("battery_specs")
-    health = battery.asset_health(warehouse["vehicles"], warehouse["vehicle_days"], specs)
-    return Table(output_folder(spark, out_dir) / "asset_health").publish(health)
+    return Table(output_folder(spark, out_dir) / "asset_health").publish(asset_health(Warehouse(spark, data_dir)))
 
 
 def ops_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``operations``: empty running, on-time delivery and fill rate per day, depot and vehicle family."""
-    warehouse = Warehouse(spark, data_dir)
-    group = (utc_date("dispatched_at").alias("dispatch_date"), "origin_depot_id", "vehicle_type")
-    operations = deliveries.operations_by(warehouse["legs"], warehouse["vehicles"], *group)
-    return Table(output_folder(spark, out_dir) / "operations").publish(operations)
+    return Table(output_folder(spark, out_dir) / "operations").publish(operations(Warehouse(spark, data_dir)))
 
 
 def sustainability_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``sustainability``: the charging emissions behind each customer's freight, against diesel."""
-    warehouse = Warehouse(spark, data_dir)
-    emissions = attribution.customer_emissions(
-        attribution.meter_legs(warehouse["telemetry"], warehouse["legs"]),
-        charging_hour_slices(spark, data_dir),
-        warehouse["vehicles"],
-        warehouse["depots"],
-        warehouse.lookups.carbon_entries(),
-        warehouse.lookups.customers(),
-    )
-    return Table(output_folder(spark, out_dir) / "sustainability").publish(emissions)
+    return Table(output_folder(spark, out_dir) / "sustainability").publish(sustainability(Warehouse(spark, data_dir)))

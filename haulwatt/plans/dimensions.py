@@ -15,8 +15,8 @@ from haulwatt.operators.rows import stack
 from haulwatt.plans.reporting import report
 from haulwatt.sources.drop import read_lookups
 from haulwatt.sources.lookups import (
-    CARBON,
     CARBON_FILE,
+    DATED_CARBON,
     DATED_CARBON_FILE,
     DIALECT_FILE,
     KEYED_LOOKUPS,
@@ -56,7 +56,7 @@ def rekey_grid_carbon(
     lookups = read_lookups(Warehouse(spark, data_dir), drop_dir, *files)
 
     def publish(name: str) -> DataFrame:
-        profile = charging.hour_of_day_profile(lookups.entries({**CARBON, "datetime_hour": "string"}, name))
+        profile = charging.hour_of_day_profile(lookups.entries(DATED_CARBON, name))
         return Table(folder / name.removesuffix(".json")).publish(profile).select(F.lit(name).alias("file_name"), "*")
 
     return stack(concurrently(spark, (partial(publish, name) for name in files)))

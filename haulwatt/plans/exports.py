@@ -18,6 +18,7 @@ from haulwatt.operators import archive, dialects, feeds, history, ledger
 from haulwatt.operators.messages import last_messages, message_schema
 from haulwatt.operators.rows import first_per, stack
 from haulwatt.plans.reporting import report
+from haulwatt.plans.staging import write_drop
 from haulwatt.sources import schemas
 from haulwatt.sources.paths import Location
 from haulwatt.sources.records import accepted, field, to_json_lines, with_fields, with_record
@@ -94,11 +95,16 @@ def _write_output(warehouse: Warehouse, folder: Location, name: str) -> DataFram
     )
 
 
-def rebuild_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, stage: str = "all") -> DataFrame:
+def rebuild_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stage: str = "all", with_drop: bool = False
+) -> DataFrame:
     """Write the archive as JSON lines in time order, in one ``stage`` (rollup, pings or weather) or in all.
 
     Each vehicle's state is saved after the rollup as ``state_after_rollup``, and after the pings as
     ``handoff``, from which the live feed continues. A stage replaces only its own outputs.
+
+    The outputs keep the tables' column names. ``with_drop`` also writes the archive as ``drop``, in the format of
+    the source files, which the load jobs and ``stage_manifest_tables`` read.
     """
     if stage not in _STAGES:
         raise ValueError(f"stage must be one of {list(_STAGES)}, not {stage!r}")
@@ -111,6 +117,8 @@ def rebuild_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     if "rollup" in _STAGES[stage]:
         readings = (name for name in schemas.VEHICLE_DAYS if name not in history.VEHICLE_DAY)
         rollup_state.publish(history.latest_snapshots(warehouse["vehicle_days"], *readings))
+    if with_drop:
+        Table(folder / "drop").publish_files(partial(write_drop, warehouse))
     return report(folder, f"{stage}_stage_report", stack(measures)).drop("byte_count")
 
 
@@ -169,7 +177,7 @@ def publish_keyed_messages(
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
     outgoing = [_outgoing(warehouse, kind, families) for kind in _GRAINS[grain]]
     topic = Topic(folder / "topic")
-    sent_at = topic.send(archive.in_key_order(stack(outgoing)))
+    sent_at = topic.send(archive.in_key_order(stack(outgoing).drop("arrived_at", "copies")))
     headers = {"kind": "string", "record_id": "string", "event_at": "timestamp"}
     published = topic.read(sent_at, headers)
     expected = stack(messages.select("kind", "message_key", "record_id").distinct() for messages in outgoing)

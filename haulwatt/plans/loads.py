@@ -2,43 +2,79 @@
 
 Jobs that take a ``drop_dir`` read their files from it, or else from the drop that is packed in the
 warehouse. Merged tables are published under the warehouse's own table names, so with ``out_dir``
-set to ``data_dir`` a load updates the warehouse for all later jobs.
+set to ``data_dir`` a load updates the warehouse for all later jobs. Such a table is then kept by day, and later
+merges rewrite only the days that they change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import utc_date
 from haulwatt.operators import archive, dialects, history, ledger, weather
+from haulwatt.operators.rows import stack
+from haulwatt.operators.staging import FACTS
 from haulwatt.sources import schemas
 from haulwatt.sources.drop import read_lines
-from haulwatt.sources.paths import Location
-from haulwatt.sources.records import accepted, parse_lines, screened
+from haulwatt.sources.records import accepted, screened
 from haulwatt.sources.tables import DailyTable, Table
-from haulwatt.sources.warehouse import PING_FILES, POD_PING_FILE, ROLLUP_FILE, SHIPMENT_FILE, WEATHER_FILE, Warehouse
+from haulwatt.sources.warehouse import (
+    PING_FILES,
+    POD_PING_FILE,
+    ROLLUP_FILE,
+    SHIPMENT_FILE,
+    WEATHER_FILE,
+    Warehouse,
+    ping_table,
+)
 from haulwatt.sources.workspace import materialize, output_folder
 
 
-def ping_table(location: Location) -> DailyTable:
-    """A table of messages, in folders by UTC day and ``vehicle_type``."""
-    return DailyTable(location, utc_date("ts"), family=F.col("vehicle_type"))
+def _merge_into(
+    warehouse: Warehouse,
+    table: DailyTable,
+    name: str,
+    changed_days: Callable[[], set[date]],
+    merge: Callable[[DataFrame], DataFrame],
+    **unchanged: Column,
+) -> DataFrame:
+    """Write ``merge`` of the warehouse's table ``name`` to ``table``, and return all its rows.
+
+    If that is the warehouse's own table and split by day, only the ``changed_days`` are merged and written.
+    The rows of other days are returned with the ``unchanged`` columns.
+    """
+    if table.location != warehouse.location / name:
+        return table.publish(merge(warehouse[name]))
+    if not table.is_split():
+        table.replace_days(merge(warehouse[name]))
+        return table.read()
+    days, columns = changed_days(), schemas.TABLES[name]
+    table.replace_days(merge(table.read_days(days).select(*columns)), days)
+    return stack([table.read_days(days), table.read_days(table.days() - days).select(*columns).withColumns(unchanged)])
 
 
 def conform_archive_telemetry(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, drop_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    drop_dir: str | None = None,
+    ping_files: Sequence[str] = PING_FILES,
 ) -> DataFrame:
     """Load the truck and pod files, in every maker's dialect and the legacy shape, into one typed table.
 
-    Writes ``conformed_pings``, with the first line of each event, and ``ping_quarantine``.
+    Adds the first line of each new event to ``conformed_pings``, and rejected lines to ``ping_quarantine``.
+    What earlier drops brought stays. ``ping_files`` are paths within the drop, as a manifest lists them.
     """
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
-    lines = read_lines(warehouse, drop_dir, *PING_FILES)
+    lines = read_lines(warehouse, drop_dir, *ping_files)
     parsed = dialects.parse_pings(lines, "line_text", warehouse.lookups.dialects())
     conformed = ping_table(folder / "conformed_pings")
     with screened(dialects.first_copies(parsed), Table(folder / "ping_quarantine")) as pings:
-        conformed.replace_days(pings)
+        conformed.insert_new(pings, ["event_id"])
     return conformed.read().select(
         "event_id",
         "vehicle_id",
@@ -109,8 +145,7 @@ def load_shipment_ledger(
 ) -> DataFrame:
     """Upsert the shipment file into the ledger, and write ``legs`` in dispatch order."""
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
-    lines = read_lines(warehouse, drop_dir, SHIPMENT_FILE)
-    typed = parse_lines(lines, schemas.LEGS, required=["dispatch_id", "vehicle_id", "dispatched_at"])
+    typed = FACTS["legs"].parse(read_lines(warehouse, drop_dir, SHIPMENT_FILE))
     loaded_from = F.when(F.col("outcome") == "kept", "stored").otherwise("file")
     with screened(typed, Table(folder / "shipment_quarantine")) as loaded:
         merged = archive.apply_lines(warehouse["legs"], loaded, ["dispatch_id"])
@@ -120,9 +155,16 @@ def load_shipment_ledger(
 
 def merge_leg_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge a batch of out-of-order, repeated leg changes into the ledger, and write ``legs``."""
-    warehouse = Warehouse(spark, data_dir)
-    merged = ledger.merge_changes(warehouse["legs"], warehouse["leg_changes"])
-    return Table(output_folder(spark, out_dir) / "legs").publish(merged)
+    warehouse, table = Warehouse(spark, data_dir), DailyTable(output_folder(spark, out_dir) / "legs", utc_date("dispatched_at"))
+    changes = warehouse["leg_changes"]
+    return _merge_into(
+        warehouse,
+        table,
+        "legs",
+        changed_days=lambda: table.days_affected_by(changes, movable_key=["dispatch_id"]),
+        merge=lambda legs: ledger.merge_changes(legs, changes),
+        outcome=F.lit("untouched"),
+    )
 
 
 def load_rollup_history(
@@ -130,19 +172,33 @@ def load_rollup_history(
 ) -> DataFrame:
     """Merge the late and corrected days of the daily rollup file into the history, and write ``vehicle_days``."""
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
-    lines = read_lines(warehouse, drop_dir, ROLLUP_FILE)
-    typed = parse_lines(lines, schemas.VEHICLE_DAYS, required=history.VEHICLE_DAY, keys={"report_date": "date"})
+    typed = FACTS["vehicle_days"].parse(read_lines(warehouse, drop_dir, ROLLUP_FILE))
+    table = DailyTable(folder / "vehicle_days", F.col("report_date"))
     with screened(typed, Table(folder / "rollup_quarantine")) as loaded:
-        merged = archive.apply_lines(warehouse["vehicle_days"], loaded, history.VEHICLE_DAY)
-        return Table(folder / "vehicle_days").publish(merged).drop("ingested_by")
+        return _merge_into(
+            warehouse,
+            table,
+            "vehicle_days",
+            changed_days=lambda: table.days_affected_by(loaded),
+            merge=lambda stored: archive.apply_lines(stored, loaded, history.VEHICLE_DAY),
+            outcome=F.lit("kept"),
+        ).drop("ingested_by")
 
 
 def build_daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll pings up to one snapshot per vehicle and day, merge these into the history, and write ``vehicle_days``."""
     warehouse = Warehouse(spark, data_dir)
-    merged = history.merge_rollup(warehouse["vehicle_days"], history.roll_up(warehouse["telemetry"]))
-    table = Table(output_folder(spark, out_dir) / "vehicle_days")
-    return table.publish(history.with_full_cycles(merged, warehouse["vehicles"])).select(
+    stored, table = warehouse["vehicle_days"], DailyTable(output_folder(spark, out_dir) / "vehicle_days", F.col("report_date"))
+    merged = history.merge_rollup(stored, history.roll_up(warehouse["telemetry"]))
+    rollup = history.with_full_cycles(merged, warehouse["vehicles"])
+    if table.location != warehouse.location / "vehicle_days":
+        rollup = table.publish(rollup)
+    else:
+        # Session totals run on from earlier days, so the changed days are known only after the merge.
+        rollup = materialize(rollup)
+        days = table.days_affected_by(rollup.select(*stored.columns).subtract(stored)) if table.is_split() else None
+        table.replace_days(rollup if days is None else rollup.where(table.day.isin(list(days))), days)
+    return rollup.select(
         *history.VEHICLE_DAY,
         *history.END_OF_DAY,
         "full_cycle_equivalents",
@@ -157,10 +213,9 @@ def load_weather_feed(
 ) -> DataFrame:
     """Merge the weather pull into ``weather_hours``, adding road condition, resistance and temperature anomaly."""
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
-    key = ["region", "observed_at"]
-    typed = parse_lines(read_lines(warehouse, drop_dir, WEATHER_FILE), schemas.WEATHER_HOURS, required=key)
+    typed = FACTS["weather_hours"].parse(read_lines(warehouse, drop_dir, WEATHER_FILE))
     with screened(typed, Table(folder / "weather_quarantine")) as loaded:
-        merged = archive.apply_lines(warehouse["weather_hours"], loaded, key).drop("outcome")
+        merged = archive.apply_lines(warehouse["weather_hours"], loaded, FACTS["weather_hours"].key).drop("outcome")
         enriched = weather.enrich_hours(merged, warehouse.lookups.keyed("weather_conditions"))
         published = Table(folder / "weather_hours").publish(enriched)
     return published.drop("hour_of_day", "wind_speed_ms", "precipitation_mm", "ingested_by")

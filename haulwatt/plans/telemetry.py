@@ -65,7 +65,8 @@ def downsample_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_fleet(spark: SparkSession, data_dir: str, families: Sequence[str] = (TRUCK,), days: int = 1) -> DataFrame:
     """Extract the chosen vehicle families' messages of the most recent days."""
-    extract = Warehouse(spark, data_dir)["telemetry"].select(
+    warehouse = Warehouse(spark, data_dir)
+    extract = warehouse.recent_telemetry(days, families).select(
         "event_id",
         "vehicle_id",
         "vehicle_type",
@@ -78,7 +79,7 @@ def select_fleet(spark: SparkSession, data_dir: str, families: Sequence[str] = (
         "cumulative_energy_kwh",
         "cumulative_distance_km",
     )
-    return timeline.recent_messages(extract, families, days)
+    return timeline.recent_messages(extract, families, days, clock=warehouse.recent_telemetry(0))
 
 
 def utilisation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import partial
 from posixpath import basename
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.operators.rows import stack
@@ -18,15 +18,29 @@ from haulwatt.sources.workspace import concurrently, new_folder
 
 _log = logging.getLogger(__name__)
 
+LINE_PLACE = "struct<file_rank int, part string, split_start bigint, row bigint>"
+
+
+def _place(file_rank: int, part: Column, split_start: Column, row: Column) -> Column:
+    return F.struct(F.lit(file_rank), part, split_start, row).cast(LINE_PLACE)
+
+
+def numbered_place(line_id: Column) -> Column:
+    """The place of a line that has a number of its own, which orders it among the lines of all files."""
+    return _place(0, F.lit(""), F.lit(0), line_id)
+
 
 class Drop:
     """UTF-8 files under one folder, named by their paths within it. A missing file has no rows.
 
     A large line-delimited file may be a folder of parts, which are read in the order of their names.
+    In a drop that ``is_unpacked`` from the warehouse, each line starts with its number and a tab, and each
+    document ends in a newline that is not its own.
     """
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, is_unpacked: bool = False):
         self.root = root
+        self.is_unpacked = is_unpacked
 
     def _text(self, name: str, **options: str | bool) -> DataFrame:
         file = self.root / name
@@ -35,56 +49,54 @@ class Drop:
             _log.warning("%s is missing and is read as empty", file.path)
         return self.root.spark.read.text(paths, **options)
 
-    def lines(self, *names: str) -> DataFrame:
+    def lines(self, *names: str, first_rank: int = 0) -> DataFrame:
         """``file_name``, ``line_id`` and ``line_text`` of every line, blank and broken ones too.
 
-        ``line_id`` sorts lines as they stand in the files, taken in the given order. It is a struct
-        of where the line was found, because numbering lines would need a pass over each whole file.
+        ``line_id`` sorts lines by their numbers or else as they stand in the files, taken in the given order
+        and ranked from ``first_rank``. It is a struct of where the line was found, because numbering lines
+        would need a pass over each whole file.
         """
 
-        def numbered(rank: int, name: str) -> DataFrame:
-            place = F.struct(
-                F.lit(rank).alias("file_rank"),
-                F.col("_metadata.file_name").alias("part"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("row"),
-            )
+        def placed(rank: int, name: str) -> DataFrame:
+            if self.is_unpacked:
+                number, text = (F.split("value", "\t", 2)[part] for part in (0, 1))
+                place = numbered_place(number.cast("long"))
+            else:
+                split = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
+                place, text = _place(rank, *split, F.monotonically_increasing_id()), F.col("value")
             return self._text(name, lineSep="\n").select(
-                F.lit(name).alias("file_name"), place.alias("line_id"), F.col("value").alias("line_text")
+                F.lit(name).alias("file_name"), place.alias("line_id"), text.alias("line_text")
             )
 
-        return stack(numbered(rank, name) for rank, name in enumerate(names))
+        return stack(placed(rank, name) for rank, name in enumerate(names, first_rank))
 
     def documents(self, *names: str) -> DataFrame:
         """``file_name`` and ``file_text``, with one row per whole file."""
+        text = F.regexp_replace("value", r"\n\z", "") if self.is_unpacked else F.col("value")
         return stack(
-            self._text(name, wholetext=True).select(F.lit(name).alias("file_name"), F.col("value").alias("file_text"))
+            self._text(name, wholetext=True).select(F.lit(name).alias("file_name"), text.alias("file_text"))
             for name in names
         )
 
 
-def unpack_lines(warehouse: Warehouse, root: Location, names: Sequence[str]) -> list[str]:
-    """Restore files that are packed in ``archive_lines``. Returns those found, in the order they were packed."""
-    packed = warehouse["archive_lines"]
+def _restore(packed: DataFrame, text: Column, root: Location, names: Sequence[str]) -> None:
     wanted = packed.where(F.col("file_name").isin([basename(name) for name in names]))
-    starts = dict(wanted.groupBy("file_name").agg(F.min("line_id")).collect())
-    found = sorted((name for name in names if basename(name) in starts), key=lambda name: starts[basename(name)])
+    found = {row.file_name for row in wanted.select("file_name").distinct().collect()}
+
+    def write(name: str) -> None:
+        packed.where(F.col("file_name") == basename(name)).select(text).write.text((root / name).path, lineSep="\n")
+
+    concurrently(root.spark, (partial(write, name) for name in names if basename(name) in found))
 
-    def restore(name: str) -> None:
-        lines = packed.where(F.col("file_name") == basename(name)).orderBy("line_id").select("line_text")
-        lines.write.text((root / name).path, lineSep="\n")
 
-    concurrently(root.spark, (partial(restore, name) for name in found))
-    return found
+def unpack_lines(warehouse: Warehouse, root: Location, names: Sequence[str]) -> None:
+    """Restore files that are packed in ``archive_lines``, as a drop whose lines keep their numbers."""
+    _restore(warehouse.lines(), F.concat_ws("\t", "line_id", "line_text"), root, names)
 
 
 def unpack_documents(warehouse: Warehouse, root: Location, names: Sequence[str]) -> None:
-    """Restore lookup files that are packed in ``mapping_files``, where each is a single row."""
-    packed = warehouse["mapping_files"].where(F.col("file_name").isin([basename(name) for name in names]))
-    for file_name, file_text in packed.toLocalIterator():
-        for name in names:
-            if basename(name) == file_name:
-                (root / name).create_text(file_text)
+    """Restore lookup files that are packed in ``mapping_files``. Each gains a newline at its end."""
+    _restore(warehouse["mapping_files"], F.col("file_text"), root, names)
 
 
 def drop_folder(warehouse: Warehouse, drop_dir: str | None) -> Location:
@@ -101,8 +113,8 @@ def read_lines(warehouse: Warehouse, drop_dir: str | None, *names: str) -> DataF
     """The lines of files in ``drop_dir`` or, without one, of the drop that is packed in the warehouse."""
     root = drop_folder(warehouse, drop_dir)
     if not drop_dir:
-        names = unpack_lines(warehouse, root, names) or names
-    return Drop(root).lines(*names)
+        unpack_lines(warehouse, root, names)
+    return Drop(root, is_unpacked=not drop_dir).lines(*names)
 
 
 def read_lookups(warehouse: Warehouse, drop_dir: str | None, *names: str) -> Lookups:
@@ -110,4 +122,4 @@ def read_lookups(warehouse: Warehouse, drop_dir: str | None, *names: str) -> Loo
     root = drop_folder(warehouse, drop_dir)
     if not drop_dir:
         unpack_documents(warehouse, root, names)
-    return Lookups(Drop(root).documents(*names))
+    return Lookups(Drop(root, is_unpacked=not drop_dir).documents(*names))

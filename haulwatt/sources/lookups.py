@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from haulwatt.functions import json
 from haulwatt.sources.records import RECORD, field, typed_fields, with_record
-from haulwatt.sources.schemas import Schema
+from haulwatt.sources.schemas import VEHICLES, Schema
 
 
 class KeyedLookup(NamedTuple):
@@ -76,6 +76,18 @@ CUSTOMERS = {
 }
 TARIFFS = {"price_zone": "string", "hour_of_day": "int", "day_type": "string", "price_sek_per_kwh": "decimal(10,4)"}
 CARBON = {"price_zone": "string", "hour_of_day": "int", "carbon_intensity_gco2_per_kwh": "double"}
+DATED_CARBON = {**CARBON, "datetime_hour": "string"}
+DELIVERIES = {**VEHICLES, "truck_id": "string", "pod_id": "string"}
+
+# The files that hold an array of objects.
+_LISTS = {
+    CUSTOMER_FILE: CUSTOMERS,
+    TARIFF_FILE: TARIFFS,
+    CARBON_FILE: CARBON,
+    DATED_CARBON_FILE: DATED_CARBON,
+    TRUCK_FILE: DELIVERIES,
+    POD_FILE: DELIVERIES,
+}
 
 
 class Lookups:
@@ -94,6 +106,18 @@ class Lookups:
         typed = parsed.where(F.col(RECORD).isNotNull()).withColumns(typed_fields(F.col(RECORD), schema))
         return typed.select("file_name", "position", *schema)
 
+    def typed(self, name: str) -> DataFrame:
+        """One file as the table that it declares. Any other gives each of its objects as a map of ``fields``."""
+        keyed = {lookup.file_name: table for table, lookup in KEYED_LOOKUPS.items()}
+        if name in keyed:
+            return self.keyed(keyed[name])
+        if name in (DIALECT_FILE, LEGACY_DIALECT_FILE):
+            return self.dialects(name)
+        if name in _LISTS:
+            return self.entries(_LISTS[name], name)
+        objects = F.posexplode(F.coalesce(json.parse_list("file_text"), F.array("file_text"))).alias("position", "text")
+        return self._files(name).select(objects).select("position", json.parse_record("text").alias("fields"))
+
     def _last_entries(self, name: str, schema: Schema, *key: str) -> DataFrame:
         values = (F.max_by(column, "position").alias(column) for column in schema if column not in key)
         return self.entries(schema, name).groupBy(*key).agg(*values)

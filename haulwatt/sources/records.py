@@ -72,6 +72,11 @@ def parse_lines(
     return with_fields(parsed, schema, required, {name: _typed(field(key), schema[name]) for name, key in keys.items()})
 
 
+def with_reasons(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Reject the rows that are acceptable so far but have any of these faults, with the faults' names as reasons."""
+    return rows.withColumn(REASONS, F.when(F.size(REASONS) == 0, names_of(faults)).otherwise(F.col(REASONS)))
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows against which there is no reason."""
     return rows.where(F.size(REASONS) == 0).drop(REASONS)
@@ -89,10 +94,10 @@ def shed_accepted_text(lines: DataFrame) -> DataFrame:
 
 @contextmanager
 def screened(lines: DataFrame, quarantine: Table) -> Iterator[DataFrame]:
-    """Publish the rejected lines as the quarantine and yield the accepted ones, parsing each line once."""
+    """Add the rejected lines to the quarantine and yield the accepted ones, parsing each line once."""
     parsed = shed_accepted_text(lines).persist()
     try:
-        quarantine.publish(rejected(parsed))
+        quarantine.publish_part(rejected(parsed))
         yield accepted(parsed).drop("line_text")
     finally:
         parsed.unpersist()
@@ -101,3 +106,8 @@ def screened(lines: DataFrame, quarantine: Table) -> Iterator[DataFrame]:
 def to_json_lines(rows: DataFrame) -> DataFrame:
     """Each row as ``line_text``: compact JSON with explicit nulls and times in UTC."""
     return rows.select(json.encode(*json.encodable(rows.schema)).alias("line_text"))
+
+
+def from_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
+    """The schema's columns of lines that :func:`to_json_lines` made."""
+    return parse_lines(lines.select("line_text"), schema, required=list(schema)[:1]).select(*schema)

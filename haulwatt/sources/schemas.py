@@ -174,3 +174,16 @@ TABLES = {
     "weather_hours": WEATHER_HOURS,
     "mapping_files": MAPPING_FILES,
 }
+
+# The columns that jobs expect to be filled in every stored row, beside those without which a row is not accepted.
+NEVER_NULL = {
+    "telemetry": (
+        *("vehicle_type", "oem", "ingested_by", "latitude", "longitude"),
+        *("battery_temp_c", "is_charging", "cumulative_energy_kwh"),
+    ),
+    "legs": (
+        *("vehicle_type", "route_id", "origin_depot_id", "dest_depot_id"),
+        *("planned_distance_km", "cargo_weight_kg", "is_deadhead"),
+    ),
+    "vehicle_days": tuple(VEHICLE_DAYS),
+}

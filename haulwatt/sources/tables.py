@@ -15,12 +15,14 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import Schema, ddl
 
 _DAY = "utc_day"
+_WRITE = "write_id"
 
 
 class _Version(NamedTuple):
@@ -43,6 +45,10 @@ class Table:
         """Whether a write has ever completed."""
         return self._version_file(1).exists()
 
+    def version(self) -> int:
+        """How many writes have completed."""
+        return self._current().number
+
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows."""
         if not self.exists():
@@ -62,6 +68,26 @@ class Table:
         self._commit(version)
         return self._scan(version)
 
+    def publish_part(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Add a named part to the table, or replace that part, and return its rows as read back.
+
+        Without a name it goes by a checksum of its rows, so adding the same rows again changes nothing.
+        """
+        version = self._current()
+        folder = self._write(rows, ())
+        added = _Version(version.number + 1, rows.schema.json(), {"added": folder})
+        written = self._scan(added)
+        name = name or str(written.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+        self._commit(added._replace(folders={**version.folders, name: folder}))
+        return written
+
+    def publish_files(self, write: Callable[[Location], object]) -> Location:
+        """Replace the table by a folder of whatever files ``write`` puts there, and return that folder."""
+        number, folder = self._current().number + 1, _new_folder()
+        write(self.location / folder)
+        self._commit(_Version(number, StructType().add("line_text", "string").json(), {"all": folder}, "text"))
+        return self.location / folder
+
     def folders(self) -> list[str]:
         """The folders that hold the current version's files, for readers outside this library."""
         return [(self.location / folder).path for folder in self._current().folders.values()]
@@ -81,10 +107,13 @@ class Table:
         while self._version_file(beyond).exists():
             beyond *= 2
         newest = bisect_left(range(1, beyond), True, key=lambda number: not self._version_file(number).exists())
-        return _Version(**json.loads(self._version_file(newest).read_text())) if newest else _Version()
+        return self._numbered(newest)
+
+    def _numbered(self, number: int) -> _Version:
+        return _Version(**json.loads(self._version_file(number).read_text())) if number else _Version()
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str], file_format: str = "parquet") -> str:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = _new_folder()
         rows.write.format(file_format).partitionBy(*partition_by).save((self.location / folder).path)
         return folder
 
@@ -110,11 +139,32 @@ class DailyTable(Table):
         self.day = day
         self._split = {_DAY: day, **subfolders}
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of some days. Other days' files are not even listed."""
+    def is_split(self) -> bool:
+        """Whether the table exists and its current version is split by day, rather than published whole."""
+        return self.exists() and "all" not in self._current().folders
+
+    def days(self) -> set[date]:
+        """The days that have rows."""
+        return set(map(date.fromisoformat, self._current().folders))
+
+    def days_changed_in(self, version: int) -> set[date]:
+        """The days that one write added, replaced or emptied."""
+        before, after = self._numbered(version - 1).folders, self._numbered(version).folders
+        return {date.fromisoformat(day) for day, _ in before.items() ^ after.items()}
+
+    def read_days(self, days: Collection[date], **subfolders: Collection[str]) -> DataFrame:
+        """The rows of some days, and of the named values of subfolders. Other days' files are not even listed."""
         version = self._current()
         wanted = {day: folder for day, folder in version.folders.items() if date.fromisoformat(day) in days}
-        return self._scan(version._replace(folders=wanted))
+        if not (subfolders and wanted):
+            return self._scan(version._replace(folders=wanted))
+        schema = StructType.fromJson(json.loads(version.schema))
+        with_folders = StructType([*schema, *(StructField(name, StringType()) for name in (_WRITE, *self._split))])
+        paths = [(self.location / folder).literal for folder in wanted.values()]
+        rows = self.location.spark.read.load(paths, "parquet", with_folders, basePath=(self.location / "data").path)
+        for name, values in subfolders.items():
+            rows = rows.where(F.col(name).isin(list(values)))
+        return rows.select(*schema.names)
 
     def replace_days(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Swap the rows of some days, or of all, for ``rows``, in one step."""
@@ -137,6 +187,15 @@ class DailyTable(Table):
         if days := self.days_affected_by(incoming, movable_key):
             self.replace_days(resolve(self.read_days(days).unionByName(incoming)), days)
 
+    def insert_new(self, incoming: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose key is not stored yet. They must not repeat a key among themselves."""
+        if not self.exists():
+            self.replace_days(incoming)
+            return
+        new = incoming.join(self.read(), list(key), "left_anti").select(*incoming.columns)
+        if days := self.days_affected_by(new):
+            self.replace_days(self.read_days(days).unionByName(new), days)
+
     def days_affected_by(self, incoming: DataFrame, movable_key: Sequence[str] = ()) -> set[date]:
         """The days that merging these rows can change.
 
@@ -149,10 +208,30 @@ class DailyTable(Table):
         return distinct_days(places)
 
 
+class DailyTotals(DailyTable):
+    """Subtotals of each day of another daily table, so that a figure over all its days need not read their rows."""
+
+    def __init__(self, location: Location, source: DailyTable, summarize: Callable[[DataFrame], DataFrame]):
+        """``summarize`` gets the source's rows with their ``day``, and must keep that column."""
+        super().__init__(location, F.col("day"))
+        self._source, self._summarize = source, summarize
+
+    def caught_up(self) -> DataFrame:
+        """All subtotals, after redoing the days that the source has changed. Each of its versions gets one here."""
+        for version in range(self.version() + 1, self._source.version() + 1):
+            days = self._source.days_changed_in(version)
+            totals = self._summarize(self._source.read_days(days).withColumn("day", self._source.day))
+            if days or self.exists():
+                self.replace_days(totals, days)
+            else:
+                self.create_if_missing(totals.schema)
+        return self.read()
+
+
 class DailyLog:
     """An append-only log, split by UTC day.
 
-    A retried append repeats its rows, so it suits readers that drop repeats anyway.
+    A retried append repeats its rows, so either its readers drop repeats or its writer looks first.
     """
 
     def __init__(self, location: Location, day: Column, schema: Schema):
@@ -161,8 +240,8 @@ class DailyLog:
         self.schema = schema
 
     def append(self, rows: DataFrame) -> None:
-        """Add the distinct rows to the folders of their days."""
-        rows.distinct().withColumn(_DAY, self.day).write.mode("append").partitionBy(_DAY).parquet(self.location.path)
+        """Add rows to the folders of their days."""
+        rows.withColumn(_DAY, self.day).write.mode("append").partitionBy(_DAY).parquet(self.location.path)
 
     def read_days(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of some days, or of all. Other days' files are not even listed."""
@@ -176,6 +255,11 @@ def distinct_days(days: DataFrame) -> set[date]:
     return {row[0] for row in days.distinct().collect()}
 
 
+def _new_folder() -> str:
+    """Named like a partition, so that Spark can discover the partitions below several of them."""
+    return f"data/{_WRITE}={uuid.uuid4().hex}"
+
+
 def _day_folders(location: Location) -> dict[date, str]:
     prefix = f"{_DAY}="
     return {date.fromisoformat(name.removeprefix(prefix)): name for name in location.names() if name.startswith(prefix)}

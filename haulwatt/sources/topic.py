@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import HUB_MESSAGES, ddl
 
+_ORDER_HEADER = "sequence_number"
+
 
 class Topic:
     """Messages with ``sequence_number``, ``enqueued_at``, ``message_key`` and ``body``.
@@ -52,9 +54,17 @@ def enqueued_since(messages: DataFrame, since: Column | datetime | None) -> Data
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """A batch or stream from Spark's Kafka connector as hub messages. Offsets are unique only per key."""
+    """A batch or stream from Spark's Kafka connector as hub messages.
+
+    Read with ``includeHeaders``, a message has the sequence number that :func:`to_kafka` gave it, and so its
+    place in its key's order. Any other has its offset. Either is unique only per key.
+    """
+    number = F.col("offset")
+    if "headers" in records.columns:
+        header = F.get(F.filter("headers", lambda header: header["key"] == _ORDER_HEADER), 0)
+        number = F.coalesce(header["value"].cast("string").try_cast("long"), number)
     return records.select(
-        F.col("offset").alias("sequence_number"),
+        number.alias("sequence_number"),
         F.col("timestamp").alias("enqueued_at"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("body"),
@@ -67,5 +77,5 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     Several tasks can send one key, so the sequence number goes along as a header to restore its order.
     """
     number = F.col("sequence_number").cast("string").cast("binary")
-    header = F.struct(F.lit("sequence_number").alias("key"), number.alias("value"))
+    header = F.struct(F.lit(_ORDER_HEADER).alias("key"), number.alias("value"))
     return messages.select("message_key", "body", F.array(header)).toDF("key", "value", "headers")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulwatt.functions.clock import utc_date
 from haulwatt.sources import schemas
 from haulwatt.sources.lookups import Lookups
 from haulwatt.sources.paths import Location
-from haulwatt.sources.tables import Table
+from haulwatt.sources.tables import DailyTable, Table
 
 # The line-delimited files of an archive drop.
 TRUCK_PING_FILE = "truck_pings.ndjson"
@@ -21,24 +24,45 @@ ROLLUP_FILE = "daily_rollup.ndjson"
 WEATHER_FILE = "weather_hourly.ndjson"
 
 
+def ping_table(location: Location) -> DailyTable:
+    """A table of messages, in folders by UTC day and ``vehicle_type``."""
+    return DailyTable(location, utc_date("ts"), family=F.col("vehicle_type"))
+
+
 class Warehouse:
     """A folder that holds the tables of :data:`haulwatt.sources.schemas.TABLES`.
 
     ``warehouse["legs"]`` reads ``legs.parquet``, a file or a folder. Once a load job has published
     a table named ``legs`` into the same folder, that newer table is read instead.
+    ``replacements`` stand in for the tables of their names.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **replacements: DataFrame):
         self.location = Location(spark, str(data_dir))
+        self._replacements = replacements
 
     def __getitem__(self, name: str) -> DataFrame:
         schema = schemas.TABLES[name]
+        if name in self._replacements:
+            return self._replacements[name].select(*schema)
         published = Table(self.location / name)
         if published.exists():
             return published.read().select(*schema)
         reader = self.location.spark.read.schema(schemas.ddl(schema))
         return reader.parquet((self.location / f"{name}.parquet").literal)
 
+    def recent_telemetry(self, days: int, families: Sequence[str] | None = None) -> DataFrame:
+        """Telemetry that includes the families' messages of the ``days`` x 24 hours before the newest message.
+
+        Merged telemetry lies in folders by day and family, of which only those are read.
+        """
+        merged = ping_table(self.location / "telemetry")
+        if "telemetry" in self._replacements or not merged.is_split():
+            return self["telemetry"]
+        stored = sorted(merged.days())
+        recent = {day for day in stored if stored[-1] - day <= timedelta(max(days, 0))}
+        return merged.read_days(recent, **({"family": families} if families else {})).select(*schemas.TELEMETRY)
+
     def lines(self, *file_names: str) -> DataFrame:
         """The lines of the named files in the newest drop, or of all, ready for parsing."""
         lines = self["archive_lines"]

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from haulwatt.functions.clock import HOUR, iso_text, period_start
 from haulwatt.functions.columns import total
@@ -75,8 +77,10 @@ class Runs:
             self._marker(previous + 1, "ended").create_text("")
 
 
-def feed_count_writer(telemetry: DataFrame, folder: Location) -> DataStreamWriter:
-    """Keep the table ``hourly_feed_counts`` up to date.
+def feed_count_writer(
+    telemetry: DataFrame, folder: Location, around_batch: Callable[[], AbstractContextManager] = nullcontext
+) -> DataStreamWriter:
+    """Keep the table ``hourly_feed_counts`` up to date. Each batch is written inside ``around_batch()``.
 
     The state is a few rows per hour whatever the size of the fleet, so it is kept without a
     watermark and no row is ever too late.
@@ -89,7 +93,12 @@ def feed_count_writer(telemetry: DataFrame, folder: Location) -> DataStreamWrite
     )
     table = Table(folder / _COUNTS)
     table.create_if_missing(counts.schema)
-    return each_batch(counts, folder, _COUNTS, table.publish).outputMode("complete")
+
+    def publish(batch: DataFrame) -> None:
+        with around_batch():
+            table.publish(batch)
+
+    return each_batch(counts, folder, _COUNTS, publish).outputMode("complete")
 
 
 def stream_backfill(
@@ -109,22 +118,32 @@ def stream_backfill(
     """
     folder, pings = output_folder(spark, out_dir), Warehouse(spark, data_dir)["telemetry"].select(*_COLUMNS)
     counts = Table(folder / _COUNTS)
-    with Runs(folder).exclusive(take_over) as stop_requested:
-        replay = Replay(pings, "received_at", folder / "replay", rows_per_batch)
-        next_batch_due = time.monotonic()
 
-        def after_batch(queries: Sequence[StreamingQuery]) -> bool:
-            nonlocal next_batch_due
-            batch_rows = next((run.numInputRows for run in reversed(queries[0].recentProgress) if run.numInputRows), 0)
-            rows_so_far, event_clock = counts.read().agg(total("row_count"), iso_text(F.max("last_ts"))).first()
-            progress = Progress(batch_rows, rows_so_far, replay.row_count, event_clock)
+    def standing() -> tuple[int, str | None]:
+        return counts.read().agg(total("row_count"), iso_text(F.max("last_ts"))).first() if counts.exists() else (0, None)
+
+    with Runs(folder).exclusive(take_over) as stop_requested:
+        target_rows, rows_before, next_batch_due, has_stopped = pings.count(), standing()[0], time.monotonic(), False
+
+        @contextmanager
+        def supervised() -> Iterator[None]:
+            nonlocal rows_before, next_batch_due, has_stopped
+            if has_stopped := stop_requested():
+                raise InterruptedError("stopped on request; the next run begins with this batch")
+            yield
+            rows_so_far, event_clock = standing()
+            progress, rows_before = Progress(rows_so_far - rows_before, rows_so_far, target_rows, event_clock), rows_so_far
             _log.info("backfill: %d rows in this batch, %d of %d so far, event clock %s", *progress)
             if on_progress:
                 on_progress(progress)
             if rows_per_second and not stop_requested():
-                next_batch_due += batch_rows / rows_per_second
+                next_batch_due += progress.batch_rows / rows_per_second
                 time.sleep(max(0.0, next_batch_due - time.monotonic()))
-            return not stop_requested()
 
-        replay.play(feed_count_writer(replay.stream(), folder), max_batches=max_batches, keep_going=after_batch)
+        replay = Replay(pings, "received_at", folder / "replay", rows_per_batch)
+        try:
+            replay.play(partial(feed_count_writer, folder=folder, around_batch=supervised), max_batches=max_batches)
+        except StreamingQueryException:
+            if not has_stopped:
+                raise
     return counts.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -80,7 +82,7 @@ def stream_fault_episodes(
     """Collapse repeated fault reports on the stream into episodes, those still lit included."""
     folder = output_folder(spark, out_dir)
     replay = _replay_alerts(spark, data_dir, folder, rows_per_batch)
-    replay.play(episode_writer(replay.stream(), folder), max_batches=max_batches)
+    replay.play(partial(episode_writer, folder=folder), max_batches=max_batches)
     return Episodes(folder).read()
 
 
@@ -94,7 +96,7 @@ def stream_throttle_alerts(
     """Pass a fault on when first seen and then at most every 15 minutes, counting the reports held back."""
     folder = output_folder(spark, out_dir)
     replay = _replay_alerts(spark, data_dir, folder, rows_per_batch)
-    replay.play(throttle_writer(replay.stream(), folder), max_batches=max_batches)
+    replay.play(partial(throttle_writer, folder=folder), max_batches=max_batches)
     # The throttle itself bounds this window, at 96 rows per fault and day.
     held_back = F.lag("suppressed_after", default=0).over(Window.partitionBy(*FAULT).orderBy("ts"))
     return PassedAlerts(folder).read().select(*FAULT, "ts", held_back.alias("suppressed_before"))

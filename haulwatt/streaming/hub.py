@@ -2,67 +2,60 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from haulwatt.functions import json
-from haulwatt.functions.clock import DAY, MINUTE, seconds_between, utc_date
+from haulwatt.functions.clock import utc_date
 from haulwatt.functions.columns import is_true, names_of
-from haulwatt.functions.message import ROLLUP_FEED, operating_state, untimeliness
-from haulwatt.operators.dialects import parse_pings, with_defect_reasons
+from haulwatt.functions.message import operating_state, untimeliness
+from haulwatt.operators.dialects import PING, ROUTING_KEYS, message_kind, parse_ping_bodies, with_defect_reasons
 from haulwatt.operators.ledger import SHIPMENT_MESSAGE
+from haulwatt.operators.rows import first_per
 from haulwatt.sources.paths import Location
 from haulwatt.sources.records import REASONS, RECORD, accepted, field, with_fields, with_record
-from haulwatt.sources.schemas import LEG_CHANGES, TELEMETRY, VEHICLES, ddl
+from haulwatt.sources.schemas import HUB_MESSAGES, LEG_CHANGES, VEHICLES, ddl
+from haulwatt.sources.tables import DailyLog, distinct_days
 from haulwatt.sources.topic import enqueued_since
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
 from haulwatt.streaming.replay import Replay
-from haulwatt.streaming.sinks import follow_files, read_files, to_files
+from haulwatt.streaming.sinks import each_batch, follow_files, read_files, run_available, to_files
 
-# How long the hub keeps a message, and so how long it can be delivered again.
-RETENTION_SECONDS = DAY
-
-_ROUTING_KEYS = ("message_type", "ingested_by", "truck_id", "pod_id", "vehicle_id")
 _VEHICLE_DATA = {name: VEHICLES[name] for name in ("home_depot_id", "battery_capacity_kwh")}
 _READINGS = ("soc_pct", "speed_kmh", "cumulative_energy_kwh", "cumulative_distance_km")
-_SILVER_SUMMARY = {
-    **{name: TELEMETRY[name] for name in ("event_id", "vehicle_id", "oem", "ts", *_READINGS)},
+_SILVER = {
+    **{name: kind for name, kind in HUB_MESSAGES.items() if name != "body"},
+    **PING,
+    "oem_energy_kwh": "double",
+    "known_oem": "boolean",
     "operating_state": "string",
     **_VEHICLE_DATA,
 }
 
 
-def _kind(record: Column) -> Column:
-    return (
-        F.when(record["message_type"] == SHIPMENT_MESSAGE, "shipment")
-        .when(record["ingested_by"] == ROLLUP_FEED, "rollup")
-        .when(json.first_filled(record["truck_id"], record["pod_id"]).isNotNull(), "telemetry")
-        .otherwise("dead_letter")
-    )
-
-
 def route(messages: DataFrame) -> DataFrame:
     """Add each message's ``kind``, the ``vehicle_id`` in its body, and whether its key agrees with that."""
     vehicle_id = json.first_filled(field("truck_id"), field("pod_id"), field("vehicle_id"))
-    return with_record(messages, "body", *_ROUTING_KEYS).select(
+    return with_record(messages, "body", *ROUTING_KEYS).select(
         *messages.columns,
         vehicle_id.alias("vehicle_id"),
         is_true(vehicle_id == F.col("message_key")).alias("key_matches"),
-        _kind(F.col(RECORD)).alias("kind"),
+        message_kind(F.col(RECORD)).alias("kind"),
     )
 
 
 def decode_leg_changes(messages: DataFrame) -> DataFrame:
-    """The readable shipment changes of the topic as ``leg_changes`` rows, for the writers that keep the ledger."""
+    """The readable shipment changes of the topic as ``leg_changes`` rows, each with its ``sequence_number``."""
     parsed = with_record(messages, "body", "message_type", *LEG_CHANGES)
     changes = parsed.where(field("message_type") == SHIPMENT_MESSAGE)
     required = ["dispatch_id", "change_seq", "vehicle_id", "dispatched_at"]
     typed = with_fields(changes, LEG_CHANGES, required, sources={"received_at": F.col("enqueued_at")})
-    return accepted(typed).select(*LEG_CHANGES)
+    return accepted(typed).select(*LEG_CHANGES, "sequence_number")
 
 
 def routing_writer(messages: DataFrame, folder: Location) -> DataStreamWriter:
@@ -83,13 +76,19 @@ def stream_route_messages(
     Reading starts at the enqueue time ``since``, by default at the oldest message.
     """
     folder = output_folder(spark, out_dir)
-    replay = Replay(Warehouse(spark, data_dir)["hub_messages"], "enqueued_at", folder / "replay", rows_per_batch)
-    messages = enqueued_since(replay.stream(), since)
-    replay.play(routing_writer(messages, folder), max_batches=max_batches)
+    messages = enqueued_since(Warehouse(spark, data_dir)["hub_messages"], since)
+    replay = Replay(messages, "enqueued_at", folder / "replay", rows_per_batch)
+    replay.play(partial(routing_writer, folder=folder), max_batches=max_batches)
     routed = read_files(folder, "routed", route(messages).schema)
     return routed.select("sequence_number", "enqueued_at", "kind", "vehicle_id", "key_matches")
 
 
+def check_pings(messages: DataFrame, dialects: DataFrame) -> DataFrame:
+    """Type the topic's pings. Their ``reasons`` name what is unreadable, defective or untimely about them."""
+    checked = with_defect_reasons(parse_ping_bodies(messages, dialects))
+    return checked.withColumn(REASONS, F.concat(REASONS, names_of(untimeliness("enqueued_at"))))
+
+
 def screen_pings(messages: DataFrame, dialects: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Type each ping, add its state and vehicle data, and give it a ``shelf``: clean, late or quarantine.
 
@@ -97,45 +96,46 @@ def screen_pings(messages: DataFrame, dialects: DataFrame, vehicles: DataFrame)
     unreadable, defective or from the future is quarantined. Both keep their body and ``reasons``.
     Timeliness is judged against a message's own enqueue time, so one bad clock affects no other.
     """
-    checked = with_defect_reasons(parse_pings(messages, "body", dialects))
-    is_no_ping = F.col("event_id").isNull() & _kind(json.parse_record("body", _ROUTING_KEYS)).isin("shipment", "rollup")
     is_clean = F.size(REASONS) == 0
     shelf = F.when(is_clean, "clean").when(F.col(REASONS) == F.lit(["late"]), "late").otherwise("quarantine")
     return (
-        checked.where(~is_no_ping)
-        .withColumn(REASONS, F.concat(REASONS, names_of(untimeliness("enqueued_at"))))
+        check_pings(messages, dialects)
         .withColumns({"operating_state": operating_state(), "body": F.when(~is_clean, F.col("body"))})
         .join(vehicles.select("vehicle_id", *_VEHICLE_DATA), "vehicle_id", "left")
         .withColumn("shelf", shelf)
     )
 
 
-def drop_redeliveries(pings: DataFrame, retention_seconds: int = RETENTION_SECONDS) -> DataFrame:
-    """Each ``event_id`` of a stream once. The watermark follows the hub's clock, never a vehicle's."""
-    watermarked = pings.withWatermark("enqueued_at", f"{retention_seconds} seconds")
-    return watermarked.dropDuplicatesWithinWatermark(["event_id"])
+def bronze_writer(messages: DataFrame, folder: Location) -> DataStreamWriter:
+    """Write every message as it came to ``bronze``."""
+    return to_files(messages.withColumn("day", utc_date("enqueued_at")), folder, "bronze", "day")
+
 
+def screening_writer(messages: DataFrame, dialects: DataFrame, vehicles: DataFrame, folder: Location) -> DataStreamWriter:
+    """Write every ping to its shelf in ``screened``."""
+    return to_files(screen_pings(messages, dialects, vehicles), folder, "screened", "shelf")
 
-def ingest_writers(
-    messages: DataFrame,
-    dialects: DataFrame,
-    vehicles: DataFrame,
-    folder: Location,
-    retention_seconds: int = RETENTION_SECONDS,
-) -> list[DataStreamWriter]:
-    """Write every message to ``bronze``, every ping to its shelf in ``screened``, and clean ones once to ``silver``.
 
-    Silver follows the clean shelf in a query of its own. That parses each body once, and keeps the
-    joins out of the stateful query, where adaptive execution could not split a hot vehicle.
+def silver_table(folder: Location) -> DailyLog:
+    """The clean pings, by the day of their own clock."""
+    return DailyLog(folder / "silver", utc_date("ts"), _SILVER)
+
+
+def silver_writer(folder: Location) -> DataStreamWriter:
+    """Follow the clean shelf of ``screened``, and add to ``silver`` the pings that it does not hold yet.
+
+    A redelivery carries the time of its original, so a batch looks its ids up in its own and the adjacent days.
+    The query keeps no state, a retried batch adds nothing, and a copy is recognised however late it comes.
     """
-    screened = screen_pings(messages, dialects, vehicles)
-    clean = follow_files(folder, "screened", screened.schema).where(F.col("shelf") == "clean")
-    silver = drop_redeliveries(clean.drop("shelf", "body", REASONS), retention_seconds)
-    return [
-        to_files(messages.withColumn("day", utc_date("enqueued_at")), folder, "bronze", "day"),
-        to_files(screened, folder, "screened", "shelf"),
-        to_files(silver.withColumn("day", utc_date("ts")), folder, "silver", "day"),
-    ]
+    silver = silver_table(folder)
+
+    def merge(batch: DataFrame) -> None:
+        days = {day + timedelta(shift) for day in distinct_days(batch.select(silver.day)) for shift in (-1, 0, 1)}
+        firsts = first_per(batch, ["event_id"], ["sequence_number"])
+        silver.append(firsts.join(silver.read_days(days), "event_id", "left_anti"))
+
+    screened = follow_files(folder, "screened", ddl({**_SILVER, "shelf": "string"}))
+    return each_batch(screened.where(F.col("shelf") == "clean").drop("shelf"), folder, "silver", merge)
 
 
 def stream_live_ingest(
@@ -145,14 +145,14 @@ def stream_live_ingest(
     rows_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Turn the live topic into clean, typed pings without redeliveries, setting all others aside.
-
-    A stored topic may reach back further than a live one, so its own span counts as its retention.
-    """
+    """Turn the live topic into clean, typed pings without redeliveries, setting all others aside."""
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
-    topic, dialects, vehicles = warehouse["hub_messages"], warehouse.lookups.dialects(), warehouse["vehicles"]
-    span = topic.agg(seconds_between(F.min("enqueued_at"), F.max("enqueued_at"))).first()[0] or 0
-    replay = Replay(topic, "enqueued_at", folder / "replay", rows_per_batch)
-    writers = ingest_writers(replay.stream(), dialects, vehicles, folder, max(RETENTION_SECONDS, span + MINUTE))
+    lookups = {"dialects": warehouse.lookups.dialects(), "vehicles": warehouse["vehicles"]}
+    writers = partial(bronze_writer, folder=folder), partial(screening_writer, folder=folder, **lookups)
+    replay = Replay(warehouse["hub_messages"], "enqueued_at", folder / "replay", rows_per_batch)
     replay.play(*writers, max_batches=max_batches)
-    return read_files(folder, "silver", ddl(_SILVER_SUMMARY)).select(*_SILVER_SUMMARY)
+    run_available(silver_writer(folder))
+    columns = ("event_id", "vehicle_id", "oem", "ts", *_READINGS, "operating_state", *_VEHICLE_DATA)
+    # An id that comes back with a time days away from its first is in silver under both.
+    pings = silver_table(folder).read_days().select(*columns, "sequence_number")
+    return first_per(pings, ["event_id"], ["sequence_number"]).select(*columns)

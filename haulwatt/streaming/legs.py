@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from haulwatt.functions.clock import utc_date
-from haulwatt.operators.deliveries import customer_standing
+from haulwatt.operators.deliveries import customer_standing, customer_subtotals
 from haulwatt.operators.ledger import latest_changes
 from haulwatt.operators.rows import overall
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import LEGS
-from haulwatt.sources.tables import DailyTable, Table
+from haulwatt.sources.tables import DailyTable, DailyTotals, Table
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
 from haulwatt.streaming.replay import Replay
@@ -47,12 +49,18 @@ def leg_table_writer(changes: DataFrame, folder: Location) -> DataStreamWriter:
 
 
 def customer_standing_writer(changes: DataFrame, folder: Location) -> DataStreamWriter:
-    """Keep ``current_legs`` and, from it, ``customer_otif`` up to date. The feed's newest change is the clock."""
+    """Keep ``current_legs`` and ``customer_otif`` up to date. The feed's newest change is the clock.
+
+    The standing adds up subtotals per dispatch day, of which a batch redoes only those that it changes.
+    """
     legs, standing = CurrentLegs(folder, changes), Table(folder / "customer_otif")
 
+    def summarize(current: DataFrame) -> DataFrame:
+        return customer_subtotals(current, "day", last_heard_at=F.max("last_heard_at"))
+
     def current_standing() -> DataFrame:
-        current = legs.table.read()
-        return customer_standing(current, now=overall(current, F.max("last_heard_at")))
+        subtotals = DailyTotals(folder / "customer_days", legs.table, summarize).caught_up()
+        return customer_standing(subtotals, now=overall(subtotals, F.max("last_heard_at")))
 
     def apply(batch: DataFrame) -> None:
         legs.apply(batch)
@@ -72,7 +80,7 @@ def stream_apply_leg_changes(
     """Keep a table of legs current from the change feed, whatever the order or repetition of its messages."""
     folder = output_folder(spark, out_dir)
     replay = Replay(Warehouse(spark, data_dir)["leg_changes"], "received_at", folder / "replay", rows_per_batch)
-    replay.play(leg_table_writer(replay.stream(), folder), max_batches=max_batches)
+    replay.play(partial(leg_table_writer, folder=folder), max_batches=max_batches)
     return Table(folder / "current_legs").read().select(*_IMAGE)
 
 
@@ -86,5 +94,5 @@ def stream_customer_otif(
     """Keep each customer's open, overdue and on-time loads current from the change feed."""
     folder = output_folder(spark, out_dir)
     replay = Replay(Warehouse(spark, data_dir)["leg_changes"], "received_at", folder / "replay", rows_per_batch)
-    replay.play(customer_standing_writer(replay.stream(), folder), max_batches=max_batches)
+    replay.play(partial(customer_standing_writer, folder=folder), max_batches=max_batches)
     return Table(folder / "customer_otif").read()

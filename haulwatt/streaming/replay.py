@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import json
-import logging
 import math
-import re
-import threading
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from bisect import bisect_right
+from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from haulwatt.sources.paths import Location
+from haulwatt.streaming.sinks import run_available
 
-_log = logging.getLogger(__name__)
-
-# Without a given batch size, a table is played in this many batches, or more if they would be larger than this.
+# Without a given batch size, new rows are played in this many batches, or more if they would be larger than this.
 DEFAULT_BATCHES = 3
 DEFAULT_MAX_ROWS_PER_BATCH = 1_000_000_000
 
@@ -27,108 +23,70 @@ DEFAULT_MAX_ROWS_PER_BATCH = 1_000_000_000
 _MIN_ROWS_PER_FILE = 2_000
 _MAX_ROWS_PER_FILE = 2_000_000
 
-# Range partitions are only about equal, so they aim below the limit of a file.
-_FILL = 0.8
-
-_ROWS_PER_STATE_PARTITION = 500_000
-_STARTING = threading.Lock()
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
 
 
 class Replay:
-    """Cuts rows into batches by arrival time, then moves these one by one to where a stream reads.
+    """A folder that stands in for a feed. Each run appends the rows of a table that the folder does not hold yet.
 
-    What has been released is recorded by where the batches are. A replay over the same ``folder``
-    therefore goes on where the last one stopped, with the rows and the batch size that it began with.
+    Spark's file source and the query's checkpoint keep track of what has been read. A later run therefore goes
+    on where the last one stopped, and takes in whatever the table has gained.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, folder: Location, rows_per_batch: int | None = None):
         if rows_per_batch is not None and rows_per_batch < 1:
             raise ValueError("rows_per_batch must be at least 1")
-        self._schema = rows.schema
-        self._waiting, self._released = folder / "waiting", folder / "released"
-        is_resumed = self._waiting.exists()
-        if not is_resumed:
-            draft = folder / f"draft-{uuid.uuid4().hex}"
-            _cut_into_batches(rows, arrival, draft, rows_per_batch)
-            draft.move_to(self._waiting)
-        self._released.make_folder()
-        layout = json.loads((self._waiting / "_layout.json").read_text())
-        self.row_count: int = layout["row_count"]
-        self._files_per_batch: int = layout["files_per_batch"]
-        if is_resumed and rows.count() != self.row_count:
-            _log.warning("the table has changed since the replay in %s began, and the change is not in it", folder.path)
-
-    def stream(self) -> DataFrame:
-        """The released rows as a streaming DataFrame."""
-        reader = self._released.spark.readStream.schema(self._schema)
-        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(f"{self._released.literal}/*")
-
-    def waiting_batches(self) -> list[str]:
-        """The names of the batches that are still to be released."""
-        return [name for name in self._waiting.names() if name.startswith("batch-")]
-
-    def play(
-        self,
-        *writers: DataStreamWriter,
-        max_batches: int | None = None,
-        keep_going: Callable[[Sequence[StreamingQuery]], bool] = lambda queries: True,
-    ) -> None:
-        """Start the writers, feed them batch by batch, and stop them.
-
-        Playing ends early after ``max_batches``, or when ``keep_going``, asked after each batch, says no.
-        """
-        with ExitStack() as running:
-            queries = []
-            for writer in writers:
-                queries.append(self._start(writer))
-                running.callback(queries[-1].stop)
-            _catch_up(queries)
-            for batch in self.waiting_batches()[:max_batches]:
-                (self._waiting / batch).move_to(self._released / batch)
-                _catch_up(queries)
-                if not keep_going(queries):
-                    break
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query with no more state partitions than the rows call for.
-
-        A query copies that setting as it starts, and pays for every partition in every batch.
-        """
-        spark, setting = self._released.spark, "spark.sql.shuffle.partitions"
-        needed = max(spark.sparkContext.defaultParallelism, self.row_count // _ROWS_PER_STATE_PARTITION)
-        with _STARTING:
-            configured = spark.conf.get(setting)
-            spark.conf.set(setting, min(int(configured), needed))
-            try:
-                return writer.start()
-            finally:
-                spark.conf.set(setting, configured)
-
-
-def _catch_up(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        query.processAllAvailable()
-
-
-def _parts_in_order(folder: Location) -> list[str]:
-    """A write's files by task and then by count. Their names stop sorting that way once the numbers grow."""
-    parts = (re.match(r"part-(\d+)-.*-c(\d+)\.", name) for name in folder.names())
-    return [part.string for part in sorted(filter(None, parts), key=lambda part: (int(part[1]), int(part[2])))]
-
-
-def _cut_into_batches(rows: DataFrame, arrival: str, folder: Location, rows_per_batch: int | None) -> None:
-    row_count = rows.count()
-    limit = rows_per_batch or min(math.ceil(row_count / DEFAULT_BATCHES / _FILL) + 1, DEFAULT_MAX_ROWS_PER_BATCH)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files_per_batch = max(math.ceil(limit / _MAX_ROWS_PER_FILE), min(cores, limit // _MIN_ROWS_PER_FILE))
-    rows_per_file = limit // files_per_batch
-    partitions = max(1, math.ceil(row_count / rows_per_file), round(row_count / (rows_per_file * _FILL)))
-    # A row's place in the scan breaks ties, so a flood with one arrival time is spread out too.
-    ranged = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(partitions, arrival, "_row")
-    ordered = ranged.sortWithinPartitions(arrival).drop("_row")
-    ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-    for number, name in enumerate(_parts_in_order(folder)):
-        batch = folder / f"batch-{number // files_per_batch:09d}"
-        batch.make_folder()
-        (folder / name).move_to(batch / name)
-    (folder / "_layout.json").create_text(json.dumps({"row_count": row_count, "files_per_batch": files_per_batch}))
+        self._rows, self._arrival, self._rows_per_batch = rows, arrival, rows_per_batch
+        self._sorted, self._batches = folder / "sorted", folder / "batches"
+
+    def play(self, *writers: Callable[[DataFrame], DataStreamWriter], max_batches: int | None = None) -> None:
+        """Run the writers, each built on the stream, until they have read every row or ``max_batches`` new batches."""
+        is_resumed = bool(self._batches.names())
+        if is_resumed:
+            self._drain(writers)
+        new_rows = self._rows.exceptAll(self._appended()) if is_resumed else self._rows
+        if self._append(new_rows, max_batches) or not is_resumed:
+            self._drain(writers)
+
+    def _appended(self) -> DataFrame:
+        return self._rows.sparkSession.read.schema(self._rows.schema).parquet(f"{self._batches.literal}/*")
+
+    def _drain(self, writers: tuple[Callable[[DataFrame], DataStreamWriter], ...]) -> None:
+        """Unread batches all come from one run and have the number of files that the newest one's name ends in."""
+        files = int(max(self._batches.names(), default="1").rpartition("-")[2])
+        reader = self._rows.sparkSession.readStream.schema(self._rows.schema).option("maxFilesPerTrigger", files)
+        run_available(*(writer(reader.parquet(f"{self._batches.literal}/*")) for writer in writers))
+
+    def _append(self, rows: DataFrame, max_batches: int | None) -> bool:
+        """Write rows as equal batches. The file source reads older files first, so they are written in turn."""
+        if max_batches == 0 or not (row_count := rows.count()):
+            return False
+        limit = self._rows_per_batch or min(math.ceil(row_count / DEFAULT_BATCHES), DEFAULT_MAX_ROWS_PER_BATCH)
+        batch_count = math.ceil(row_count / limit)
+        size, cores = row_count // batch_count, rows.sparkSession.sparkContext.defaultParallelism
+        files = max(math.ceil(size / _MAX_ROWS_PER_FILE), min(cores, size // _MIN_ROWS_PER_FILE))
+        between = self._in_arrival_order(rows, batch_count * files)
+        earlier = len(self._batches.names())
+        for batch in range(batch_count)[:max_batches]:
+            part = between(batch * row_count // batch_count, (batch + 1) * row_count // batch_count - 1)
+            part.repartition(files).write.parquet((self._batches / f"{earlier + batch:012d}-files-{files}").path)
+        return True
+
+    def _in_arrival_order(self, rows: DataFrame, ranges: int) -> Callable[[int, int], DataFrame]:
+        """Store rows sorted by arrival, and return a function that reads those from one position to another."""
+        # A row's place in the scan breaks ties, so a flood with one arrival time is spread out too.
+        ranged = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(ranges, self._arrival, "_row")
+        places = {"_row": F.monotonically_increasing_id(), "key_range": F.spark_partition_id()}
+        placed, folder = ranged.sortWithinPartitions(self._arrival).withColumns(places), self._sorted / uuid.uuid4().hex
+        placed.write.parquet(folder.path, partitionBy="key_range")
+        stored = rows.sparkSession.read.schema(placed.schema).parquet(folder.literal)
+        sizes = dict(stored.groupBy("key_range").count().collect())
+        starts = list(accumulate((sizes.get(key_range, 0) for key_range in range(ranges)), initial=0))
+
+        def between(*positions: int) -> DataFrame:
+            key_ranges = [bisect_right(starts, position) - 1 for position in positions]
+            ids = [(key_range << _ROW_BITS) + at - starts[key_range] for key_range, at in zip(key_ranges, positions)]
+            return stored.where(F.col("key_range").between(*key_ranges) & F.col("_row").between(*ids)).drop(*places)
+
+        return between

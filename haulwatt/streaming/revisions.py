@@ -5,6 +5,7 @@ after the fact, and a watermark would have to drop it. So state is kept in table
 the narrow input rows, and result rows that each cover a stretch of one key's series. A batch redoes
 only the keys that it touches, from the first stretch that it disturbs, and reads and rewrites only
 those days. Redoing uses the batch operators, and so shares their rules and their handling of skew.
+A summary of each key stands in for its stored results, so older days are read only for keys with a late row.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import DAY, period_start, utc_date
+from haulwatt.functions.columns import is_true
 from haulwatt.operators.messages import MESSAGE_ORDER
-from haulwatt.operators.rows import broadcast_if_few, stack
+from haulwatt.operators.rows import broadcast_if_few, last_per, stack
 from haulwatt.operators.series import Measure
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import Schema
-from haulwatt.sources.tables import DailyLog, DailyTable, distinct_days
+from haulwatt.sources.tables import DailyLog, DailyTable, Table, distinct_days
 from haulwatt.sources.workspace import materialize
 
 
@@ -39,6 +41,7 @@ class RevisedTable(ABC):
     def __init__(self, folder: Location):
         self.log = DailyLog(folder / f"{self.name}_log", utc_date("ts"), self.log_schema)
         self.table = DailyTable(folder / self.name, utc_date(self.first_column))
+        self._summary = Table(folder / f"{self.name}_summary")
 
     @abstractmethod
     def derive(self, rows: DataFrame, settled: DataFrame | None) -> DataFrame:
@@ -56,37 +59,62 @@ class RevisedTable(ABC):
         """Combine kept and new results before they are stored."""
         return results
 
+    def summarize(self, results: DataFrame) -> DataFrame:
+        """Rows that can stand in for all of a key's results, as long as no new row :meth:`is_late` for them."""
+        return last_per(results, self.keys, [self.first_column])
+
+    def is_late(self) -> Column:
+        """For a summary row: whether a new row at ``earliest`` may disturb more than the summary tells."""
+        return F.col("earliest") <= F.col(self.first_column)
+
     def read(self) -> DataFrame:
         """The results of everything absorbed so far."""
         return self.table.read() if self.table.exists() else self.derive(self.log.read_days([]), None)
 
+    def summary(self) -> DataFrame:
+        """The summary of the results. It has one version for each of theirs, and is rebuilt if a failure cost it one."""
+        if not self.table.exists():
+            return self.summarize(self.read())
+        if self._summary.version() < self.table.version():
+            return self._summary.publish(self.summarize(self.table.read()))
+        return self._summary.read()
+
     def absorb(self, batch: DataFrame) -> None:
         """Log a batch and bring the results up to date. Absorbing it again changes nothing."""
         batch = batch.select(*self.log_schema)
-        self.log.append(batch)
+        self.log.append(batch.distinct())
         if self.table.exists():
             self._revise(batch)
         else:
             self.table.replace_days(self.derive(self.log.read_days(), None))
+            self.summary()
 
     def _revise(self, batch: DataFrame) -> None:
-        keys, stored = list(self.keys), self.table.read()
+        keys, summary = list(self.keys), self.summary()
         arrivals = batch.groupBy(*keys).agg(F.min("ts").alias("earliest"), F.collect_set(utc_date("ts")).alias("days"))
+        late = arrivals.join(summary, keys).where(self.is_late()).select(*keys)
+        known = summary
+        if not late.isEmpty():
+            known = materialize(stack([summary.join(late, keys, "left_anti"), self.table.read().join(late, keys, "left_semi")]))
         rewinds = materialize(
-            stored.join(arrivals, keys, "right")
+            known.join(arrivals, keys, "right")
             .groupBy(*keys, "earliest", "days")
             .agg(F.least("earliest", self.redo_from()).alias("since"))
         )
         starts = broadcast_if_few(rewinds.select(*keys, "since"))
-        is_redone = F.col(self.first_column) >= F.col("since")
+        is_redone = is_true(F.col(self.first_column) >= F.col("since"))
         covered = F.sequence(utc_date(self.first_column), utc_date(self.covers_until())).alias("days")
-        touched = stack([rewinds.select("days"), stored.join(starts, keys).where(is_redone).select(covered)])
+        touched = stack([rewinds.select("days"), known.join(starts, keys).where(is_redone).select(covered)])
         days = distinct_days(touched.select(F.explode("days")))
 
         rows = self.log.read_days(days).join(starts, keys).where(F.col("ts") >= F.col("since")).drop("since")
-        settled = stored.join(starts, keys).where(~is_redone).drop("since")
-        kept = self.table.read_days(days).join(starts, keys, "left").where(F.col("since").isNull() | ~is_redone)
-        self.table.replace_days(self.compact(stack([kept.drop("since"), self.derive(rows, settled)])), days)
+        derived = materialize(self.derive(rows, known.join(starts, keys).where(~is_redone).drop("since")))
+
+        def revised(results: DataFrame) -> DataFrame:
+            return stack([results.join(starts, keys, "left").where(~is_redone).drop("since"), derived])
+
+        self.table.replace_days(self.compact(revised(self.table.read_days(days))), days)
+        self._summary.publish(self.summarize(revised(known)))
 
 
 class MessageTallies(RevisedTable):
@@ -144,6 +172,12 @@ class MessageTallies(RevisedTable):
     def compact(self, results: DataFrame) -> DataFrame:
         return self._combined(results, "vehicle_id", "day", "ingested_by")
 
+    def summarize(self, results: DataFrame) -> DataFrame:
+        return self._combined(results, "vehicle_id", "ingested_by")
+
+    def is_late(self) -> Column:
+        return F.col("earliest") <= F.col("last_ts")
+
     def per_vehicle(self) -> DataFrame:
         """Every measure and landmark over each vehicle's whole series."""
-        return self._combined(self.read(), "vehicle_id")
+        return self._combined(self.summary(), "vehicle_id")

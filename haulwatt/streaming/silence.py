@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,14 +31,19 @@ def signal_losses(telemetry: DataFrame, silence_minutes: int = SILENCE_MINUTES)
     A session window on the minute of receipt closes as the watermark passes its end, so the notice
     needs no further message from the vehicle, and no vehicle's clock can make a row late. A
     vehicle's messages of one minute are combined before the shuffle, however many they are.
+
+    A message cannot be newer than its receipt, so a stamp from the future does not hide what follows it.
+    The watermark moves only with new messages: while the whole feed is down, no notice is raised.
     """
-    newest = F.struct(*MESSAGE_ORDER, operating_state().alias("operating_state"), *_LAST_KNOWN)
+    sent_by = F.least("ts", "received_at").alias("sent_by")
+    newest = F.struct(sent_by, *MESSAGE_ORDER, operating_state().alias("operating_state"), *_LAST_KNOWN)
     return (
         telemetry.withColumn("minute", period_start("received_at", MINUTE))
         .withWatermark("minute", _RECEIPT_DISORDER)
         .groupBy("vehicle_id", F.session_window("minute", f"{silence_minutes} minutes"))
         .agg(F.max("received_at").alias("last_heard_at"), F.max(newest).alias("newest"))
         .select("vehicle_id", "last_heard_at", "newest.*")
+        .drop("sent_by")
         .where(F.col("operating_state").isin("en_route", "charging"))
     )
 
@@ -60,6 +67,5 @@ def stream_signal_loss(
     folder = output_folder(spark, out_dir)
     pings = narrow(Warehouse(spark, data_dir)["telemetry"], *STATE_COLUMNS, *_LAST_KNOWN, "received_at")
     replay = Replay(pings, "received_at", folder / "replay", rows_per_batch)
-    messages = replay.stream()
-    replay.play(signal_loss_writer(messages, folder, silence_minutes), max_batches=max_batches)
-    return read_files(folder, "signal_losses", signal_losses(messages).schema)
+    replay.play(partial(signal_loss_writer, folder=folder, silence_minutes=silence_minutes), max_batches=max_batches)
+    return read_files(folder, "signal_losses", signal_losses(pings).schema)

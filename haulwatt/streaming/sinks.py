@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +11,19 @@ from pyspark.sql.types import StructType
 
 from haulwatt.sources.paths import Location
 
+_FOLLOWED_BYTES_PER_BATCH = 64 << 30
+
+
+def run_available(*writers: DataStreamWriter) -> None:
+    """Run writers side by side until they have read what their sources hold now."""
+    with ExitStack() as running:
+        queries = []
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+            running.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
+
 
 def to_files(stream: DataFrame, folder: Location, name: str, *partition_by: str) -> DataStreamWriter:
     """Append a stream exactly once to the Parquet table ``name``."""
@@ -28,7 +42,8 @@ def read_files(folder: Location, name: str, schema: StructType | str) -> DataFra
 def follow_files(folder: Location, name: str, schema: StructType | str) -> DataFrame:
     """What :func:`to_files` commits to a table, as a stream of its own."""
     (folder / name).make_folder()
-    return folder.spark.readStream.schema(schema).parquet((folder / name).path)
+    reader = folder.spark.readStream.schema(schema).option("maxBytesPerTrigger", _FOLLOWED_BYTES_PER_BATCH)
+    return reader.parquet((folder / name).path)
 
 
 def each_batch(

@@ -11,5 +11,6 @@ SELECT vehicle_id, max(received_at) OVER heard AS last_heard_at, ts, event_id, o
     soc_pct
 FROM contacts
 WINDOW heard AS (PARTITION BY vehicle_id, contact)
-QUALIFY row_number() OVER (heard ORDER BY ts DESC, event_id DESC) = 1 AND operating_state IN ('en_route', 'charging')
+QUALIFY row_number() OVER (heard ORDER BY least(ts, received_at) DESC, ts DESC, event_id DESC) = 1
+    AND operating_state IN ('en_route', 'charging')
     AND date_diff('minute', last_heard_at, (SELECT max(received_at) FROM telemetry)) > 10

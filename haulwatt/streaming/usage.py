@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,19 @@ class DailyUsage(RevisedTable):
         return F.max(F.when(F.col("first_ts") < F.col("earliest"), F.col("first_ts")))
 
 
+def _rows_per_day(arrivals: DataFrame, loaded: dict[date, int]) -> dict[date, int]:
+    """The rows received on each day. Days before the last loaded one are scanned only if the total says they grew."""
+
+    def counted(rows: DataFrame) -> dict[date, int]:
+        return dict(rows.groupBy("received_on").count().collect())
+
+    if loaded:
+        counts = loaded | counted(arrivals.where(F.col("received_at") >= midnight(F.lit(max(loaded)))))
+        if sum(counts.values()) == arrivals.count():
+            return counts
+    return counted(arrivals)
+
+
 def incremental_daily_usage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_increments: int | None = None
 ) -> DataFrame:
@@ -60,9 +74,10 @@ def incremental_daily_usage(
     usage, receipts = DailyUsage(folder), folder / "loaded"
     arrivals = Warehouse(spark, data_dir)["telemetry"].select(*usage.log_schema, "received_at")
     arrivals = arrivals.withColumn("received_on", utc_date("received_at"))
-    found = {day: f"{day}_{row_count}_rows" for day, row_count in arrivals.groupBy("received_on").count().collect()}
-    loaded = set(receipts.names())
-    if due := sorted(day for day, receipt in found.items() if receipt not in loaded)[:max_increments]:
+    recorded = (name.split("_") for name in receipts.names() if name.endswith("_rows"))
+    loaded = dict(sorted((date.fromisoformat(day), int(row_count)) for day, row_count, _ in recorded))
+    found = {day: f"{day}_{row_count}_rows" for day, row_count in _rows_per_day(arrivals, loaded).items()}
+    if due := sorted(day for day, receipt in found.items() if not (receipts / receipt).exists())[:max_increments]:
         # One scan of the source cuts all increments, however many are due.
         is_due = (F.col("received_at") >= midnight(F.lit(due[0]))) & F.col("received_on").isin(due)
         increments = Table(folder / "increments").publish(arrivals.where(is_due), partition_by=["received_on"])

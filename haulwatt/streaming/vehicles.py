@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,6 +26,7 @@ from haulwatt.operators.rows import last_per
 from haulwatt.operators.series import Measure
 from haulwatt.operators.timeline import with_milestones
 from haulwatt.sources.paths import Location
+from haulwatt.sources.records import from_json_lines, to_json_lines
 from haulwatt.sources.tables import DailyTable, Table
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
@@ -63,7 +66,7 @@ def stream_daily_rollup(
     readings = ("soc_pct", "state_of_health_pct", "cumulative_energy_kwh", _ODOMETER)
     pings = narrow(Warehouse(spark, data_dir)["telemetry"], *readings, "received_at")
     replay = Replay(pings, "received_at", folder / "replay", rows_per_batch)
-    replay.play(daily_rollup_writer(replay.stream(), folder), max_batches=max_batches)
+    replay.play(partial(daily_rollup_writer, folder=folder), max_batches=max_batches)
     rollup = Table(folder / "daily_rollup").read()
     return rollup.select(*VEHICLE_DAY, "first_ts", F.col("ts").alias("last_ts"), *END_OF_DAY)
 
@@ -133,7 +136,7 @@ def stream_vehicle_state(
     folder = output_folder(spark, out_dir)
     pings = Warehouse(spark, data_dir)["telemetry"].select(*RunningState.log_schema, "received_at")
     replay = Replay(pings, "received_at", folder / "replay", rows_per_batch)
-    replay.play(vehicle_state_writer(replay.stream(), folder), max_batches=max_batches)
+    replay.play(partial(vehicle_state_writer, folder=folder), max_batches=max_batches)
     return Table(folder / "vehicle_state").read()
 
 
@@ -191,19 +194,27 @@ def resumed_state_writer(live: DataFrame, snapshot: DataFrame, folder: Location)
 
 
 def stream_resume_from_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rows_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rows_per_batch: int | None = None,
+    handoff_dir: str | None = None,
 ) -> DataFrame:
     """Start live per-vehicle state from the archive's hand-off snapshot, and carry it across a restart.
 
-    The stream is stopped halfway and started again from its checkpoint, as a drill of the cut-over.
+    ``handoff_dir`` names a snapshot such as the ``handoff`` that ``rebuild_history`` writes. Without it, each
+    vehicle's last metered archive message is written to ``archive_handoff`` and serves. The stream is stopped
+    after its first batch and started again from its checkpoint, as a drill of the cut-over.
     """
     folder = output_folder(spark, out_dir)
     metered = Warehouse(spark, data_dir)["telemetry"].where(F.col(_ODOMETER).isNotNull())
-    snapshot = Table(folder / "handoff")
-    if not snapshot.exists():
-        snapshot.publish(last_messages(metered.where(F.col("ingested_by") == ARCHIVE_FEED), "soc_pct", _ODOMETER))
+    handoff = Table(Location(spark, handoff_dir) if handoff_dir else folder / "archive_handoff")
+    if not handoff_dir and not handoff.exists():
+        archived = last_messages(metered.where(F.col("ingested_by") == ARCHIVE_FEED), "soc_pct", _ODOMETER)
+        handoff.publish(to_json_lines(archived), file_format="text")
+    snapshot = from_json_lines(handoff.read(), message_schema("soc_pct", _ODOMETER))
     live = metered.where(F.col("ingested_by") == LIVE_FEED).select(*LiveProgress.log_schema, "received_at")
     replay = Replay(live, "received_at", folder / "replay", rows_per_batch)
-    for max_batches in (len(replay.waiting_batches()) // 2, None):
-        replay.play(resumed_state_writer(replay.stream(), snapshot.read(), folder), max_batches=max_batches)
+    for max_batches in (1, None):
+        replay.play(partial(resumed_state_writer, snapshot=snapshot, folder=folder), max_batches=max_batches)
     return Table(folder / "live_state").read()
