@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import DAY, exact_seconds_between, midnight
 from haulwatt.functions.columns import at_least
-from haulwatt.functions.message import POD
+from haulwatt.functions.message import DRIVING_COLUMNS, POD, is_driving
 from haulwatt.operators.history import VEHICLE_DAY, by_date, distinct_snapshots, full_cycles, latest_snapshots, rise
+from haulwatt.operators.messages import valid_intervals
 from haulwatt.operators.rows import overall
 from haulwatt.operators.vehicles import in_service_at, with_battery_specs
 
 END_OF_LIFE_SOH_PCT = 80.0
 
+# A longer interval may hide a charge, and a smaller drop of charge is mostly rounding.
+MEASURING_INTERVAL_SECONDS = 300
+MEASURABLE_DROP_PCT = 20
+
 # The wear model: points of health lost over a pack's rated cycles, the extra wear of fast
 # charging, and the health below which the model does not go.
 FADE_OVER_RATED_CYCLES_PCT = 20
@@ -95,3 +100,26 @@ def fit_trend(vehicle_days: DataFrame, end_of_life_pct: float = END_OF_LIFE_SOH_
             F.when(slope < 0, at_least((end_of_life_pct - fitted) / slope, 0.0)).alias("days_to_end_of_life"),
         )
     )
+
+
+def measure_capacity(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Each pack's capacity from the energy drawn per point of charge while driving, beside its reported health."""
+    before, after = F.col("soc_pct"), F.col("next.soc_pct")
+    is_unpegged = (before > 0) & (before < 100) & (after > 0) & (after < 100)
+    driven = (
+        valid_intervals(telemetry, *DRIVING_COLUMNS, "state_of_health_pct", ahead=["soc_pct"])
+        .where(is_driving() & (F.col("seconds") <= MEASURING_INTERVAL_SECONDS) & is_unpegged)
+        .groupBy("vehicle_id")
+        .agg(
+            F.count("*").alias("interval_count"),
+            F.sum("kwh").alias("energy_kwh"),
+            F.round(F.sum(before - after), 3).alias("soc_drop_pct"),
+            F.avg("state_of_health_pct").alias("reported_soh_pct"),
+        )
+    )
+    sums, nameplate = ["interval_count", "energy_kwh", "soc_drop_pct"], F.col("battery_capacity_kwh")
+    capacity = F.when(F.col("soc_drop_pct") >= MEASURABLE_DROP_PCT, 100 * F.col("energy_kwh") / F.col("soc_drop_pct"))
+    health = F.when(nameplate > 0, 100 * capacity / nameplate)
+    measured = capacity.alias("measured_capacity_kwh"), health.alias("measured_soh_pct")
+    fleet = vehicles.join(driven, "vehicle_id", "left").fillna(0, sums)
+    return fleet.select("vehicle_id", "oem", *sums, *measured, "reported_soh_pct")

@@ -47,3 +47,9 @@ def forecast_battery_health(
     published = Table(folder / "health_forecast").publish(forecast)
     report(folder, "health_forecast_report", forecasts.health_forecast_error(published))
     return published
+
+
+def measure_pack_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each battery's real capacity from energy drawn per point of charge, as a check on its reported health."""
+    warehouse = Warehouse(spark, data_dir)
+    return battery.measure_capacity(warehouse["telemetry"], warehouse["vehicles"])

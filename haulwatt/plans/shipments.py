@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwatt.operators import attribution, deliveries, forecasts, ledger
+from haulwatt.operators import arrivals, attribution, deliveries, forecasts, ledger
 from haulwatt.operators.weather import RouteWeather
 from haulwatt.plans.reporting import report
 from haulwatt.sources.tables import Table
@@ -81,3 +81,10 @@ def predict_late_delivery(
     published = Table(folder / "late_delivery_scores").publish(scores)
     report(folder, "late_delivery_report", forecasts.lateness_quality(published))
     return published
+
+
+def close_silent_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the arrival of legs whose arrival message never came, so that they do not look under way for ever."""
+    warehouse = Warehouse(spark, data_dir)
+    legs = ledger.latest_changes(warehouse["leg_changes"])
+    return arrivals.infer_arrivals(legs, warehouse["telemetry"], warehouse["depots"])
