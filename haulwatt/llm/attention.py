@@ -242,6 +242,9 @@ class Network:
         self._variance += (1 - second) * (np.square(gradient) - self._variance)
         unbiased_rate = rate * math.sqrt(1 - second**self._steps) / (1 - first**self._steps)
         self.weights -= unbiased_rate * self._momentum / np.sqrt(self._variance + _ADAM_EPSILON)
+        # Without this decay the softmax can harden on one position, from where no gradient leads away.
+        self._layers.query[:] *= 1 - rate
+        self._layers.key[:] *= 1 - rate
         limit = _MAX_LOGIT / (self._shape.width + 4)
         np.clip(self._layers.output, -limit, limit, out=self._layers.output)
         np.clip(self._layers.bias, -2 * limit, 2 * limit, out=self._layers.bias)
