@@ -146,10 +146,12 @@ class LicenseIndex:
     def _matches(self, words: list[bytes], candidates: set[tuple[int, int]]) -> Iterator[_Match]:
         for number, diagonal in candidates:
             template = self._words[number]
-            nearby = set(words[max(diagonal - self._band, 0) : diagonal + len(template) + self._band])
+            # In a wider band, the next occurrence of a short notice could be aligned instead of this one.
+            band = min(self._band, len(template) // 2)
+            nearby = set(words[max(diagonal - band, 0) : diagonal + len(template) + band])
             if sum(word in nearby for word in template) / len(template) < self._min_coverage:
                 continue
-            score, matched = align(template, words, diagonal, self._band)
+            score, matched = align(template, words, diagonal, band)
             coverage = len(matched) / len(template)
             has_key_phrases = all(
                 all(word in matched for word in phrase) and matched[phrase[-1]] - matched[phrase[0]] == len(phrase) - 1
@@ -176,8 +178,9 @@ def scan_licenses(
 
     Coverage is the share of a template's words that the alignment matches, ignoring ASCII case and punctuation.
     ``text[start:end]``, in code points, runs from the first matched word to the last. A notice may gain or lose up to
-    ``band`` words against its template. Of overlapping matches the best aligned one is reported, and a tie goes to
-    the first license by name. A text without notices, or a null one, has an empty list. Nothing is shuffled.
+    ``band`` words against its template, or half its length if that is less. Of overlapping matches the best aligned
+    one is reported, and a tie goes to the first license by name. A text without notices, or a null one, has an empty
+    list. Nothing is shuffled.
     """
     if not 0 < min_coverage <= 1 or band < 0:
         raise ValueError("min_coverage must be above 0 and at most 1, and band not negative")
