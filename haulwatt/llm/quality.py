@@ -31,7 +31,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _PRIOR_GOOD_SHARE = 0.8
 _PRIOR_ACCURACY_ON_GOOD = 0.98
 _PRIOR_ACCURACY_ON_BAD = 0.4
-_PRIOR_WEIGHT = 0.02
+_PRIOR_WEIGHT = 0.005
 
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-9
