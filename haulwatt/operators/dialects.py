@@ -56,7 +56,7 @@ def _alert(element: Column) -> Column:
 
 def _alerts() -> Column:
     listed = F.coalesce(json.elements(F.nullif(field("alerts"), F.lit("[]"))), F.array().cast("array<string>"))
-    return F.filter(F.transform(listed, _alert), lambda alert: alert["code"].isNotNull())
+    return F.transform(listed, _alert)
 
 
 def _identity() -> dict[str, Column]:
@@ -70,7 +70,7 @@ def parse_alerts(lines: DataFrame) -> DataFrame:
     """``vehicle_id``, ``ts``, ``code`` and ``severity`` of every alert on an acceptable ping line."""
     parsed = with_record(lines, "line_text", "event_id", "truck_id", "pod_id", "timestamp", "alerts")
     pings = with_fields(parsed, message_schema(), IDENTITY, {**_identity(), "alerts": _alerts()})
-    return accepted(pings).select("vehicle_id", "ts", F.inline("alerts"))
+    return accepted(pings).select("vehicle_id", "ts", F.inline("alerts")).where(F.col("code").isNotNull())
 
 
 def parse_pings(raw: DataFrame, text: str, dialects: DataFrame) -> DataFrame:
