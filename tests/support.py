@@ -81,6 +81,11 @@ def leg(dispatch_id, seconds=0, **values):
     } | values
 
 
+def leg_change(dispatch_id, change_seq=1, **values):
+    change = {"change_seq": change_seq, "change_type": "DISPATCHED", "changed_at": at(), "received_at": at()}
+    return leg(dispatch_id, **change) | values
+
+
 def vehicle(vehicle_id="V1", **values):
     return {
         "vehicle_id": vehicle_id,
@@ -141,6 +146,21 @@ def packed_documents(files):
     return [{"file_name": name, "file_text": to_json(content)} for name, content in files.items()]
 
 
+def hub_messages(bodies):
+    """Messages a second apart."""
+    return [{"sequence_number": n, "enqueued_at": at(n), "body": to_json(body)} for n, body in enumerate(bodies)]
+
+
+def write_files(folder, files):
+    """Lists become JSON lines under an .ndjson name; everything else is one document."""
+    for name, content in files.items():
+        path = Path(folder) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        is_lines = name.endswith(".ndjson")
+        path.write_text("".join(f"{to_json(line)}\n" for line in content) if is_lines else to_json(content), "utf-8")
+    return str(folder)
+
+
 def _arrow_fields(schema):
     return [
         (name, _ARROW_TYPES[kind] if isinstance(kind, str) else pa.struct(_arrow_fields(kind)))

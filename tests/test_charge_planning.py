@@ -22,9 +22,9 @@ def plan(spark):
         spark.createDataFrame(intensities, ["price_zone", "hour_of_day", "gco2_per_kwh"]),
     )
 
-    def planned(departure_hours, site=None, **options):
+    def planned(departure_hours, site=None, start=18, **options):
         sessions = spark.createDataFrame(
-            [(name, name, "A", "Z1", at(hours=18), at(hours=19), 100.0) for name in departure_hours],
+            [(name, name, "A", "Z1", at(hours=start), at(hours=start + 1), 100.0) for name in departure_hours],
             ["start_event_id", "vehicle_id", "depot_id", "price_zone", "started_at", "ended_at", "grid_kwh"],
         )
         legs = frame(spark, "legs", [leg(name, 3_600 * h, vehicle_id=name) for name, h in departure_hours.items()])
@@ -59,11 +59,19 @@ def test_energy_that_finds_no_charger_is_reported(plan):
     assert energy_by_hour(plan({"V1": 19, "V2": 19})) == {("V1", 18): 100, ("V2", None): 100}
 
 
-def test_banks_of_a_crowded_depot_never_share_a_charger(plan):
-    crowd = plan({f"V{n}": 30 for n in range(60)}, depot(charger_count=3), sessions_per_bank=8)
+def test_a_stay_from_the_morning_reaches_the_next_night(plan):
+    assert values(plan({"V1": 30}, start=10), "hour_start", "planned_cost_sek") == [(at(hours=26), pytest.approx(10))]
+
+
+def test_no_energy_is_unplaced_while_a_charger_is_free_during_the_stay(plan):
+    crowd = plan({f"V{n}": 22 + n % 2 for n in range(60)}, depot(charger_count=3))
     per_hour = dict(values(crowd.groupBy("hour_start").agg(F.sum("grid_kwh").alias("kwh")), "hour_start", "kwh"))
-    assert sum(per_hour.values()) == pytest.approx(6_000)
-    assert max(kwh for hour, kwh in per_hour.items() if hour) == pytest.approx(300)
+    assert per_hour == pytest.approx({None: 4_500, **{at(hours=hour): 300 for hour in range(18, 23)}})
+
+
+def test_thousands_of_sessions_at_one_depot_all_find_their_chargers(plan):
+    crowd = plan({f"V{n}": 19 for n in range(2_500)}, depot(charger_count=2_500))
+    assert values(crowd.groupBy("is_placed").count(), "is_placed", "count") == [(True, 2_500)]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])

@@ -1,5 +1,6 @@
 """What the load jobs read and write, beyond the results that they return."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -7,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulwatt.operators import vehicles
-from haulwatt.plans import dashboards, dimensions, loads, manifest, quality
+from haulwatt.plans import dashboards, dimensions, loads, manifest, quality, telemetry
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.streaming import usage
 from tests.awkward_fleet import MAKERS, as_sent, awkward_tables
 from tests.support import (
     at,
+    day,
     frame,
     leg,
+    leg_change,
     packed_documents,
     packed_lines,
     ping,
@@ -23,22 +26,14 @@ from tests.support import (
     to_json,
     values,
     vehicle,
+    vehicle_day,
+    write_files,
     write_warehouse,
 )
 
 ALIASES = {"oem_config.json": {name: {"telemetry_fields": keys} for name, keys in MAKERS.items()}}
 
 
-def write_files(folder, files):
-    """Lists become JSON lines under an .ndjson name; everything else is one document."""
-    for name, content in files.items():
-        path = Path(folder) / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        is_lines = name.endswith(".ndjson")
-        path.write_text("".join(f"{to_json(line)}\n" for line in content) if is_lines else to_json(content), "utf-8")
-    return str(folder)
-
-
 @pytest.fixture
 def ping_drop(tmp_path):
     # The broken lines are made up for the test.
@@ -79,6 +74,79 @@ def test_a_later_merge_rewrites_only_the_days_with_incoming_messages(spark, ware
     assert set(before) & set(published(spark, data_dir, "telemetry").folders()) == {before[0]}
 
 
+def test_the_lowest_line_id_wins_across_interleaved_files(spark, warehouse):
+    def line(number, file_name, **readings):
+        return {"line_id": number, "file_name": f"{file_name}_pings.ndjson", "line_text": to_json(as_sent(ping(**readings)))}
+
+    second = {"seconds": 60, "event_id": "b", "cumulative_distance_km": 10.0}
+    lines = [line(1, "truck", event_id="a"), line(9, "truck", **second | {"cumulative_distance_km": 90.0}), line(2, "pod", **second)]
+    data_dir = warehouse(archive_lines=lines, mapping_files=packed_documents(ALIASES))
+    assert values(loads.conform_archive_telemetry(spark, data_dir), "cumulative_distance_km") == [0, 10]
+    assert values(dashboards.raw_to_maker_efficiency(spark, data_dir), "distance_km") == [10]
+
+
+def test_a_second_drop_keeps_the_first_whatever_its_files_are_called(spark, warehouse, ping_drop, tmp_path, out_dir):
+    data_dir = warehouse(mapping_files=packed_documents(ALIASES))
+    further = ping(200_000, event_id="c", cumulative_distance_km=30.0, cumulative_energy_kwh=20.0)
+    files = {"feeds/tuesday.ndjson": [as_sent(further), as_sent(ping(200_001, event_id="a", soc_pct=9.0)), "[]"]}
+    for job in (loads.conform_archive_telemetry, dashboards.raw_to_maker_efficiency):
+        job(spark, data_dir, out_dir, ping_drop)
+        gold = job(spark, data_dir, out_dir, write_files(tmp_path / "tuesday", files), ping_files=list(files))
+    conformed = published(spark, out_dir, "conformed_pings").read()
+    assert values(conformed, "event_id", "soc_pct") == [("a", 50), ("b", 50), ("c", 50), ("pegged", 100)]
+    assert [published(spark, out_dir, name).read().count() for name in ("ping_quarantine", "bronze_pings")] == [3, 9]
+    assert values(gold, "distance_km") == [30]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "news", "column", "expected"),
+    [
+        (
+            loads.merge_leg_changes,
+            "legs",
+            {"leg_changes": [leg_change("1", dispatched_at=at(days=1))]},
+            "outcome",
+            ["untouched", "untouched", "updated"],
+        ),
+        (
+            loads.load_rollup_history,
+            "vehicle_days",
+            {"archive_lines": packed_lines({"daily_rollup.ndjson": [{"vehicle_id": "V1", "date": day(1)}]})},
+            "outcome",
+            ["kept", "kept", "replaced"],
+        ),
+        (
+            loads.build_daily_rollup,
+            "vehicle_days",
+            {"telemetry": [ping(), ping(86_400, soc_pct=7.0)]},
+            "end_of_day_soc_pct",
+            [7, 50, 50],
+        ),
+    ],
+)
+def test_an_upsert_into_the_warehouse_leaves_untouched_days_alone(spark, warehouse, job, table, news, column, expected):
+    data_dir = warehouse(legs=[leg(str(n), 86_400 * n) for n in range(3)], vehicle_days=[vehicle_day(n) for n in range(3)])
+    job(spark, data_dir, data_dir)
+    before = set(published(spark, data_dir, table).folders())
+    write_warehouse(data_dir, **news)
+    assert values(job(spark, data_dir, data_dir), column) == expected
+    rewritten = set(published(spark, data_dir, table).folders()) - before
+    assert [Path(folder).name for folder in rewritten] == [f"utc_day={day(1)}"]
+
+
+def test_an_extract_of_merged_telemetry_reads_only_its_days_and_families(spark, warehouse, capsys):
+    newest = ping(4 * 86_400 + 10, vehicle_type="autonomous_pod")
+    data_dir = warehouse(telemetry=[*(ping(86_400 * n + 11) for n in range(4)), newest])
+    loads.unify_telemetry(spark, data_dir, data_dir)
+    write_warehouse(data_dir, archive_lines=packed_lines({"truck_pings.ndjson": [as_sent(ping(4 * 86_400))]}))
+    loads.unify_telemetry(spark, data_dir, data_dir)
+    extract = telemetry.select_fleet(spark, data_dir)
+    assert values(extract, "ts") == [at(11, days=3), at(days=4)]
+    assert {Path(file).parts[-3] for file in extract.inputFiles()} == {f"utc_day={day(n)}" for n in (3, 4)}
+    extract.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*family#\d+ = human_driven", capsys.readouterr().out)
+
+
 def test_incremental_usage_picks_up_what_a_merge_adds(spark, warehouse, out_dir):
     dropped = as_sent(ping(60, cumulative_distance_km=7.0))
     data_dir = warehouse(telemetry=[ping()], archive_lines=packed_lines({"truck_pings.ndjson": [dropped]}))

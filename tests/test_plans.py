@@ -14,7 +14,9 @@ QUERIES = [name for name, job in JOBS.items() if "out_dir" not in inspect.signat
 
 # Their windows run over days, feeds or episodes, of which the calendar allows a vehicle only so many.
 BOUNDED_WINDOWS = {"daily_increments", "battery_wear", "feed_continuity", "fault_episodes"}
-PYTHON_IN_TASKS = {"way_home", "fleet_drift_forecast"}
+
+# Its result is every vehicle at every depot.
+PRODUCTS = {"select_charger"}
 
 
 @pytest.fixture
@@ -29,8 +31,8 @@ def plan_of(spark, sample_dir, capsys):
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_plan_pairs_all_rows_or_windows_a_whole_key(plan_of, name):
     plan = plan_of(name)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert ("InPandas" in plan) == (name in PYTHON_IN_TASKS)
+    assert not re.search("CartesianProduct|EvalPython|InPandas", plan)
+    assert ("BroadcastNestedLoopJoin" in plan) == (name in PRODUCTS)
     if name not in BOUNDED_WINDOWS:
         windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindow", plan)
         assert all("_series_segment" in window for window in windows)
@@ -56,3 +58,18 @@ def test_scans_read_only_the_columns_in_use(plan_of):
 )
 def test_filters_reach_the_scan(plan_of, name, pushed):
     assert pushed in plan_of(name)
+
+
+@pytest.mark.parametrize("name", ["sustainability_dashboard", "leg_energy"])
+def test_metering_reads_telemetry_once_for_its_cuts_and_once_for_its_rows(spark, sample_dir, name):
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def plans():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = executions.executionsList(max(executions.executionsCount() - 20, 0), 20)
+        return {listed.apply(n).executionId(): listed.apply(n).physicalPlanDescription() for n in range(listed.size())}
+
+    earlier = max(plans(), default=-1)
+    JOBS[name](spark, sample_dir).toArrow()
+    run = "".join(plan for number, plan in plans().items() if number > earlier)
+    assert len(re.findall(r"Location: .*telemetry\.parquet", run)) == 2

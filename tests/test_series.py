@@ -53,6 +53,23 @@ def test_neighbours_cross_cuts(rows, groups, sample_one_in, side, step):
     assert by_row(getattr(series, f"with_{side}")(rows, "value"), side) == expected
 
 
+@SAMPLING
+def test_the_next_row_and_the_latest_mark_cross_cuts_together(rows, groups, sample_one_in):
+    marks = rows.where("value IS NULL").selectExpr("key", "at", "id", "id AS mark")
+    series = Series(["key"], ["at", "id"], sample_one_in)
+    result = series.with_next_and_latest(rows.where("value IS NOT NULL"), marks, "mark")
+    expected = {
+        (row["key"], row["id"]): [
+            min((other["id"] for other in group if other["value"] and other["id"] > row["id"]), default=None),
+            max((other["id"] for other in group if not other["value"] and other["id"] < row["id"]), default=None),
+        ]
+        for group in groups
+        for row in group
+        if row["value"]
+    }
+    assert by_row(result.withColumn("both", F.array("next.id", "mark")), "both") == expected
+
+
 @SAMPLING
 def test_running_measures_cross_cuts(rows, groups, sample_one_in):
     value = F.col("value")

@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from haulwatt.operators.alerts import reports
 from haulwatt.operators.archive import in_key_order, shipment_messages
+from haulwatt.plans import exports
 from haulwatt.sources import schemas, topic
 from haulwatt.sources.paths import Location
 from haulwatt.sources.tables import DailyTable
 from haulwatt.sources.warehouse import Warehouse
-from haulwatt.streaming import backfill, faults, hub, legs, silence, usage, vehicles
+from haulwatt.streaming import backfill, board, faults, hub, legs, ordering, silence, usage, vehicles
 from tests.awkward_fleet import MAKERS, as_sent, awkward_tables
 from tests.support import (
     assert_matches_definition,
     at,
     day,
     frame,
+    hub_messages,
     leg,
     packed_documents,
     ping,
@@ -50,6 +52,7 @@ def metered(seconds, km, **more):
         faults.stream_fault_episodes,
         faults.stream_throttle_alerts,
         silence.stream_signal_loss,
+        ordering.stream_restore_key_order,
     ],
 )
 def test_a_stopped_stream_resumes_without_loss_or_repeats(spark, side_by_side, awkward_dir, out_dir, job):
@@ -62,6 +65,37 @@ def test_a_stopped_stream_resumes_without_loss_or_repeats(spark, side_by_side, a
     assert_matches_definition(resumed, job.__name__, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def half_dir(tmp_path_factory):
+    """The awkward fleet with every second row of its feeds, so that the rest arrives both early and late."""
+    tables = awkward_tables(seed=1)
+    halves = {name: tables[name][::2] for name in ("telemetry", "hub_messages", "leg_changes")}
+    return write_warehouse(tmp_path_factory.mktemp("half"), **tables | halves)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        hub.stream_route_messages,
+        hub.stream_live_ingest,
+        legs.stream_apply_leg_changes,
+        vehicles.stream_daily_rollup,
+        faults.stream_fault_episodes,
+        board.stream_live_fleet_board,
+    ],
+)
+def test_a_rerun_over_a_grown_table_equals_a_fresh_run(spark, side_by_side, half_dir, awkward_dir, out_dir, job):
+    def run_twice(job):
+        options = {"out_dir": f"{out_dir}/{job.__name__}", "rows_per_batch": 10_000}
+        if job is board.stream_live_fleet_board:
+            exports.rebuild_history(spark, awkward_dir, f"{out_dir}/history", stage="pings")
+            options["archive_dir"] = f"{out_dir}/history"
+        job(spark, half_dir, **options)
+        return job(spark, awkward_dir, **options)
+
+    assert_matches_definition(side_by_side(run_twice), job.__name__, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "job", [legs.stream_customer_otif, faults.stream_throttle_alerts, vehicles.stream_vehicle_state]
 )
@@ -135,6 +169,86 @@ def test_a_message_from_weeks_ago_rewrites_only_the_days_it_disturbs(spark, out_
     assert values(own, "report_date", "distance_km") == [(day(0), 30), (day(3), 70), (day(20), 0)]
 
 
+@pytest.mark.parametrize("kind", [vehicles.RunningState, usage.DailyUsage, faults.Episodes, faults.PassedAlerts])
+def test_a_batch_that_arrives_in_order_reads_no_old_days_results(spark, side_by_side, out_dir, kind):
+    def absorb_without_the_first_day(kind):
+        def batch(*days):
+            rows = frame(spark, "telemetry", [metered(86_400 * n, n, alerts=["brake_fault"]) for n in days])
+            return reports(rows) if "code" in kind.keys else rows
+
+        table = kind(Location(spark, out_dir))
+        table.absorb(batch(0, 1))
+        for file in Path(min(table.table.folders())).glob("*.parquet"):
+            file.write_text("deliberately unreadable")
+        table.absorb(batch(2))
+        return table.table.days(), table.summary().count()
+
+    assert side_by_side(absorb_without_the_first_day) == ({day(0), day(1), day(2)}, 1)
+
+
+def test_the_stream_continues_from_the_written_hand_off(spark, warehouse, out_dir):
+    archived = [metered(0, 100), metered(60, 110)]
+    exports.rebuild_history(spark, warehouse(telemetry=archived), out_dir, stage="pings")
+    live = [metered(seconds, km, ingested_by="event_hub_stream") for seconds, km in [(30, 0), (90, 115), (120, 118)]]
+    resumed = vehicles.stream_resume_from_archive(
+        spark, warehouse(telemetry=live), out_dir, rows_per_batch=2, handoff_dir=f"{out_dir}/handoff"
+    )
+    assert values(resumed, "has_handoff", "live_count", "handoff_step_km", "live_km") == [(True, 2, 5, 3)]
+
+
+def test_the_board_closes_archived_legs_and_withdraws_a_superseded_ping(spark, warehouse, out_dir, caplog):
+    aliases = packed_documents({"oem_config.json": {"Alpha": {"telemetry_fields": MAKERS["Alpha"]}}})
+    stored = [leg("open"), leg("closed", -9, actual_arrival_at=at())]
+    data_dir = warehouse(telemetry=[ping(5, soc_pct=40.0)], legs=stored, mapping_files=aliases)
+    folder, dialects = Location(spark, out_dir), Warehouse(spark, data_dir).lookups.dialects()
+    assert board.FleetBoard(folder / "fresh", folder, dialects).table.read().isEmpty() and "no handoff" in caplog.text
+
+    exports.rebuild_history(spark, data_dir, out_dir, stage="pings")
+    change = {"message_type": "shipment", "change_seq": 2}
+    copies = [as_sent(ping(seconds, event_id="twice")) for seconds in (1, 9)]
+    messages = hub_messages([*copies, leg("open", actual_arrival_at=at(7), **change), leg("closed", 99, **change)])
+    fleet = board.FleetBoard(folder, folder, dialects)
+    columns = "state_from", "soc_pct", "dispatch_id", "actual_arrival_at", "closed_since_handoff"
+    fleet.apply(frame(spark, "hub_messages", messages[1:]))
+    assert values(fleet.table.read(), *columns) == [("live", 50, "open", at(7), 1)]
+    fleet.apply(frame(spark, "hub_messages", messages[:1]))
+    assert values(fleet.table.read(), *columns) == [("handoff", 40, "open", at(7), 1)]
+
+
+def test_held_messages_are_reported_and_released_once_with_their_bodies(spark, out_dir):
+    def deliver(*positions):
+        rows = [("V1", n, "telemetry", f"r{n}", at(), at(n), f"body {n}") for n in positions]
+        columns = ["message_key", "key_position", "kind", "record_id", "event_at", "arrived_at", "body"]
+        resequencer = ordering.Resequencer(Location(spark, out_dir))
+        resequencer.apply(spark.createDataFrame(rows, columns))
+        return values(resequencer.released.read(), "body"), values(resequencer.waiting.read(), "missing_position", "held_count")
+
+    assert deliver(1, 3, 3, 5) == (["body 1"], [(2, 2)])
+    assert deliver(2, 1, 3) == deliver(2, 1, 3) == (["body 1", "body 2", "body 3"], [(4, 1)])
+
+
+def test_live_ingest_keeps_no_state_yet_drops_a_copy_that_comes_weeks_later(spark, warehouse, out_dir):
+    aliases = packed_documents({"oem_config.json": {"Alpha": {"telemetry_fields": MAKERS["Alpha"]}}})
+    sent = [("a", 86_399), ("a", 86_401), ("b", 10 * 86_400), ("a", 30 * 86_400)]
+    topic = [
+        {"sequence_number": n, "enqueued_at": at(seconds), "body": to_json(as_sent(ping(seconds, event_id=name)))}
+        for n, (name, seconds) in enumerate(sent)
+    ]
+    for count in (1, 4):
+        data_dir = warehouse(hub_messages=topic[:count], mapping_files=aliases)
+        result = hub.stream_live_ingest(spark, data_dir, out_dir, rows_per_batch=4)
+    assert values(result, "event_id", "ts") == [("a", at(86_399)), ("b", at(days=10))]
+    assert values(hub.silver_table(Location(spark, out_dir)).read_days([day(0), day(1)]), "event_id") == ["a"]
+    assert not list(Path(out_dir).glob("checkpoints/*/state"))
+
+
+def test_the_order_header_outranks_a_brokers_offsets(spark):
+    sent = spark.createDataFrame([("V1", f"body {n}", n) for n in (1, 2, 3)], ["message_key", "body", "sequence_number"])
+    delivered = topic.to_kafka(sent).selectExpr("*", "100L - int(right(value, 1)) AS offset", "now() AS timestamp")
+    assert values(topic.from_kafka(delivered), "sequence_number", "body") == [(n, f"body {n}") for n in (1, 2, 3)]
+    assert values(topic.from_kafka(delivered.drop("headers")), "sequence_number") == [97, 98, 99]
+
+
 def test_a_writer_follows_any_streaming_source(spark, tmp_path, out_dir):
     inbox = str(tmp_path / "inbox")
 
@@ -191,7 +305,7 @@ def test_live_ingest_sets_each_bad_ping_aside_with_its_reason(spark, warehouse,
         as_sent(ping(event_id="good")),
         as_sent(ping(event_id="after the future stamp")),
     ]
-    topic = [{"sequence_number": n, "enqueued_at": at(n), "body": to_json(body)} for n, body in enumerate(bodies)]
+    topic = hub_messages(bodies)
     aliases = packed_documents({"oem_config.json": {"Alpha": {"telemetry_fields": MAKERS["Alpha"]}}})
     silver = hub.stream_live_ingest(spark, warehouse(hub_messages=topic, mapping_files=aliases), out_dir)
     assert values(silver, "event_id") == ["after the future stamp", "good"]
@@ -239,10 +353,10 @@ def test_a_backfill_keeps_to_its_rate(spark, warehouse, monkeypatch):
     assert 900 < pauses[-1] <= 1_000
 
 
-def test_resuming_over_a_changed_table_warns(spark, warehouse, out_dir, caplog):
-    backfill.stream_backfill(spark, warehouse(telemetry=[ping()]), out_dir, max_batches=0)
+def test_resuming_over_a_grown_table_takes_in_the_new_row(spark, warehouse, out_dir):
+    backfill.stream_backfill(spark, warehouse(telemetry=[ping()]), out_dir)
     result = backfill.stream_backfill(spark, warehouse(telemetry=[ping(), ping()]), out_dir)
-    assert values(result, "row_count") == [1] and "has changed" in caplog.text
+    assert values(result, "row_count") == [2]
 
 
 def test_a_dead_backfill_can_be_taken_over(spark, warehouse, out_dir):
