@@ -26,12 +26,10 @@ MAX_RULES = 12
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
-# Before it sees any votes, the model believes this of documents and rules, as firmly as if this share of the
-# corpus had shown it. That keeps "good" and "bad" from trading places, also in a corpus that has only one kind.
+# What the model believes of documents and rules before it sees any votes.
 _PRIOR_GOOD_SHARE = 0.8
 _PRIOR_ACCURACY_ON_GOOD = 0.98
 _PRIOR_ACCURACY_ON_BAD = 0.4
-_PRIOR_WEIGHT = 0.005
 
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-9
@@ -144,7 +142,7 @@ class LabelModel:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def _improved(model: LabelModel, patterns: list[tuple[list[int], float]]) -> LabelModel:
+def _improved(model: LabelModel, patterns: list[tuple[list[int], float]], prior_weight: float) -> LabelModel:
     """One step of expectation-maximisation over vote patterns and their shares of the corpus."""
     weights = model.vote_weights()
     good, bad = ([{1: 0.0, 0: 0.0, -1: 0.0} for _ in weights] for _ in range(2))
@@ -158,7 +156,7 @@ def _improved(model: LabelModel, patterns: list[tuple[list[int], float]]) -> Lab
             bad[rule][vote] += share - expected_good
 
     def estimate(right: float, wrong: float, prior: float) -> float:
-        return (right + _PRIOR_WEIGHT * prior) / (right + wrong + _PRIOR_WEIGHT)
+        return (right + prior_weight * prior) / (right + wrong + prior_weight)
 
     return LabelModel(
         estimate(good_share, sum(share for _, share in patterns) - good_share, _PRIOR_GOOD_SHARE),
@@ -167,10 +165,12 @@ def _improved(model: LabelModel, patterns: list[tuple[list[int], float]]) -> Lab
     )
 
 
-def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
+def fit_label_model(voted: DataFrame, n_rules: int, prior_weight: float = 0.1) -> LabelModel:
     """Estimate the rules' accuracies from all rows' ``votes``: arrays of 1 (good), -1 (bad) and 0 (abstains).
 
-    Spark counts the rows of each pattern of votes, which is all that the estimate depends on.
+    Spark counts the rows of each pattern of votes, which is all that the estimate depends on. The
+    belief that rules seldom object to good documents counts like a share ``prior_weight`` of the corpus. Without
+    it, a flood of one kind of junk would come to define "bad", and every other kind would pass.
     """
     if not 0 < n_rules <= MAX_RULES:
         raise ValueError(f"there must be between 1 and {MAX_RULES} rules")
@@ -179,7 +179,7 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
     patterns = [(votes, count / total) for votes, count in counts]
     model = LabelModel(_PRIOR_GOOD_SHARE, (_PRIOR_ACCURACY_ON_GOOD,) * n_rules, (_PRIOR_ACCURACY_ON_BAD,) * n_rules)
     for _ in range(_MAX_ITERATIONS):
-        previous, model = model, _improved(model, patterns)
+        previous, model = model, _improved(model, patterns, prior_weight)
         before, after = ((m.good_share, *m.accuracy_on_good, *m.accuracy_on_bad) for m in (previous, model))
         if math.dist(before, after) < _TOLERANCE:
             break

@@ -42,7 +42,7 @@ def test_the_rules_accuracies_are_recovered_without_labels(spark):
 
     truths = [1 if draw.random() < 0.6 else -1 for _ in range(8_000)]
     voted = spark.createDataFrame([(truth, votes(truth)) for truth in truths], "truth int, votes array<int>")
-    model = quality.fit_label_model(voted, len(accuracies))
+    model = quality.fit_label_model(voted, len(accuracies), prior_weight=0.005)
     assert model.good_share == pytest.approx(0.6, abs=0.03)
     assert model.accuracy_on_good == pytest.approx(accuracies, abs=0.06)
     assert model.accuracy_on_bad == pytest.approx(accuracies, abs=0.08)
@@ -61,6 +61,8 @@ def test_junk_goes_and_prose_stays(spark):
     assert "symbols" in values(judged.where("doc_id = 101"), "objections")[0]
     assert quality.judge_quality(frame(spark, clean)).where("NOT kept").isEmpty()
     assert quality.judge_quality(frame(spark, spoiled)).where("kept").isEmpty()
+    flooded = quality.judge_quality(frame(spark, clean + spoiled + spoiled[:1] * 46))
+    assert values(flooded.where("kept"), "doc_id") == list(range(80))
 
 
 def test_verdicts_agree_with_the_samples_labels(spark, sample_dir):
