@@ -6,19 +6,27 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 JOB_PACKAGES = ("haulwatt.plans", "haulwatt.streaming")
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's own public functions whose parameters start with ``(spark, data_dir)``."""
+    found = {}
+    for name, member in vars(module).items():
+        is_own = inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+            found[name] = member
+    return found
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages whose parameters start with ``(spark, data_dir)``."""
+    """The jobs of every module in the job packages."""
     found = {}
     for package in JOB_PACKAGES:
         for listed in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
-            for name, member in vars(import_module(listed.name)).items():
-                is_own = inspect.isfunction(member) and member.__module__ == listed.name and not name.startswith("_")
-                if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = member
+            found |= jobs_in(import_module(listed.name))
     return found

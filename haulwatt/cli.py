@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
@@ -45,21 +45,22 @@ def _add_job(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print when not saving")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    parser = argparse.ArgumentParser("haulwatt", description="Analytics for electric freight fleets.")
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """The parser for the ``offered`` jobs, by default those of the fleet."""
+    parser = argparse.ArgumentParser("haulwatt", description="Run one of the library's jobs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         _add_job(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
-    stop = commands.add_parser(_STOP_BACKFILL, help="Ask a running backfill to stop after its current batch.")
-    stop.add_argument("out_dir", help="the output folder of that backfill")
+    if not offered:
+        stop = commands.add_parser(_STOP_BACKFILL, help="Ask a running backfill to stop after its current batch.")
+        stop.add_argument("out_dir", help="the output folder of that backfill")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(offered).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("haulwatt").setLevel(logging.INFO)
     command = arguments.pop("command")
@@ -68,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         Runs(Location(spark, arguments["out_dir"])).request_stop()
         return
     save, show = arguments.pop("save"), arguments.pop("show")
-    result = jobs()[command](spark, **arguments)
+    result = (offered or jobs())[command](spark, **arguments)
     if save:
         result.write.parquet(save)
     else:

@@ -18,7 +18,8 @@ from haulwatt.sources.workspace import materialize
 def _first_sightings(legs: DataFrame, telemetry: DataFrame, depots: DataFrame) -> DataFrame:
     """When each open leg's vehicle was first ``seen_at`` its destination, off any route, until its next dispatch."""
     ends = depots.select(F.col("depot_id").alias("dest_depot_id"), F.struct("latitude", "longitude").alias("dest"))
-    leg = F.struct("dispatched_at", "dispatch_id", F.when(F.col("actual_arrival_at").isNull(), F.col("dest")).alias("dest"))
+    awaited = F.when(F.col("actual_arrival_at").isNull(), F.col("dest")).alias("dest")
+    leg = F.struct("dispatched_at", "dispatch_id", awaited)
     dispatches = legs.join(ends, "dest_depot_id", "left").select(
         "vehicle_id", F.col("dispatched_at").alias("ts"), "dispatch_id", leg.alias("leg")
     )

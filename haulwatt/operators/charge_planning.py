@@ -31,7 +31,8 @@ def _requests(sessions: DataFrame, legs: DataFrame, depots: DataFrame, packs: Da
     departures = legs.select("vehicle_id", F.col("dispatched_at").alias("started_at"), "dispatch_id")
     time_line = Series(["vehicle_id"], ["started_at", _SESSION, "dispatch_id"])
     duration = seconds_between("started_at", "ended_at")
-    stays = time_line.with_next(stack([materialize(sessions), departures])).where((F.col("grid_kwh") > 0) & (duration > 0))
+    drew_energy = (F.col("grid_kwh") > 0) & (duration > 0)
+    stays = time_line.with_next(stack([materialize(sessions), departures])).where(drew_energy)
     # The observed mean power already reflects the charger in use and the taper.
     power = F.least(F.col("grid_kwh") * HOUR / duration, "max_charger_power_kw", "pack_limit_kw")
     return (
@@ -54,7 +55,8 @@ def _requests(sessions: DataFrame, legs: DataFrame, depots: DataFrame, packs: Da
 
 def _wanted_kwh() -> Column:
     """What a session would draw in a slot if it got all its better ones."""
-    better = Window.partitionBy(_SESSION).orderBy(F.asc_nulls_last("rate"), "slot").rowsBetween(Window.unboundedPreceding, -1)
+    best_first = Window.partitionBy(_SESSION).orderBy(F.asc_nulls_last("rate"), "slot")
+    better = best_first.rowsBetween(Window.unboundedPreceding, -1)
     return F.least("offered_kwh", F.col("needed_kwh") - F.coalesce(F.sum("offered_kwh").over(better), F.lit(0.0)))
 
 

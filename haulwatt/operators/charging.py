@@ -130,7 +130,8 @@ def draws_power() -> Column:
 
 def hour_slices(telemetry: DataFrame, depots: DataFrame, tariffs: DataFrame, carbon_profile: DataFrame) -> DataFrame:
     """Grid energy per vehicle, UTC hour and price zone, with that hour's price and carbon intensity."""
-    return slice_hours(valid_intervals(telemetry, *CHARGE_READINGS).where(draws_power()), depots, tariffs, carbon_profile)
+    charging = valid_intervals(telemetry, *CHARGE_READINGS).where(draws_power())
+    return slice_hours(charging, depots, tariffs, carbon_profile)
 
 
 def slice_hours(charging: DataFrame, depots: DataFrame, tariffs: DataFrame, carbon_profile: DataFrame) -> DataFrame:

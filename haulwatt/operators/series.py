@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulwatt.functions.columns import evaluated_once
+from haulwatt.operators.rows import stack
 from haulwatt.sources.workspace import materialize
 
 # The sample has a fixed number of slots, which bounds everything that is broadcast here.
@@ -83,7 +84,7 @@ class Series:
         cuts = materialize(self._cut_points(self._placed(rows), _most_cuts(rows)))
         located = self._segmented(marks, cuts).withColumn(_SEGMENT, evaluated_once(F.col(_SEGMENT)))
         carried = self._carried_in(located, {mark: Measure(F.max, F.col(mark))})
-        both = self._overlapping(rows, cuts).unionByName(located.select(*marks.columns, _SEGMENT), allowMissingColumns=True)
+        both = stack([self._overlapping(rows, cuts), located.select(*marks.columns, _SEGMENT)])
         row = F.when(F.col("_right").isNotNull(), F.struct(*dict.fromkeys([*self.order, *columns])))
         window = self._within_segment()
         found = {"next": F.expr("lead(_row) IGNORE NULLS").over(window), mark: F.max(mark).over(_earlier(window))}

@@ -155,7 +155,8 @@ def load_shipment_ledger(
 
 def merge_leg_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge a batch of out-of-order, repeated leg changes into the ledger, and write ``legs``."""
-    warehouse, table = Warehouse(spark, data_dir), DailyTable(output_folder(spark, out_dir) / "legs", utc_date("dispatched_at"))
+    warehouse = Warehouse(spark, data_dir)
+    table = DailyTable(output_folder(spark, out_dir) / "legs", utc_date("dispatched_at"))
     changes = warehouse["leg_changes"]
     return _merge_into(
         warehouse,
@@ -188,7 +189,8 @@ def load_rollup_history(
 def build_daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll pings up to one snapshot per vehicle and day, merge these into the history, and write ``vehicle_days``."""
     warehouse = Warehouse(spark, data_dir)
-    stored, table = warehouse["vehicle_days"], DailyTable(output_folder(spark, out_dir) / "vehicle_days", F.col("report_date"))
+    stored = warehouse["vehicle_days"]
+    table = DailyTable(output_folder(spark, out_dir) / "vehicle_days", F.col("report_date"))
     merged = history.merge_rollup(stored, history.roll_up(warehouse["telemetry"]))
     rollup = history.with_full_cycles(merged, warehouse["vehicles"])
     if table.location != warehouse.location / "vehicle_days":

@@ -46,7 +46,8 @@ def _refresh_telemetry(given: Warehouse, folder: Location) -> DataFrame:
     aliases, table = given.lookups.dialects(), ping_table(folder / "telemetry")
     lines = _checked(dialects.parse_pings(given.lines(*PING_FILES), "line_text", aliases), "telemetry")
     bodies = _checked(dialects.parse_ping_bodies(given.bodies(), aliases), "telemetry")
-    bodies = with_reasons(bodies, {"future": untimeliness("enqueued_at")["future"]}).withColumnRenamed("body", "line_text")
+    is_ahead = {"future": untimeliness("enqueued_at")["future"]}
+    bodies = with_reasons(bodies, is_ahead).withColumnRenamed("body", "line_text")
     with (
         screened(lines, Table(folder / "ping_quarantine")) as filed,
         screened(bodies, Table(folder / "hub_quarantine")) as sent,
@@ -77,7 +78,8 @@ def _refresh_history(given: Warehouse, folder: Location, telemetry: DataFrame) -
 def _column_totals(dashboard: str, rows: DataFrame, moment: str) -> DataFrame:
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     sums = rows.agg(F.count("*").alias(f"rows_{moment}"), *(total(F.col(n).cast("double")).alias(n) for n in numbers))
-    return sums.unpivot(f"rows_{moment}", numbers, "column_name", f"total_{moment}").withColumn("dashboard", F.lit(dashboard))
+    by_column = sums.unpivot(f"rows_{moment}", numbers, "column_name", f"total_{moment}")
+    return by_column.withColumn("dashboard", F.lit(dashboard))
 
 
 def refresh_lakehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,7 +92,8 @@ def refresh_lakehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     live, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
     # Reading the tables now fixes their versions, also for a run that writes into the warehouse itself.
-    given = Warehouse(spark, data_dir, **{name: live[name] for name in ("vehicles", "telemetry", "legs", "vehicle_days")})
+    stored = {name: live[name] for name in ("vehicles", "telemetry", "legs", "vehicle_days")}
+    given = Warehouse(spark, data_dir, **stored)
     loads = {"vehicles": _refresh_vehicles, "telemetry": _refresh_telemetry, "legs": _refresh_legs}
     tables = dict(zip(loads, concurrently(spark, (partial(load, given, folder) for load in loads.values()))))
     updated = Warehouse(spark, data_dir, **tables, vehicle_days=_refresh_history(given, folder, tables["telemetry"]))

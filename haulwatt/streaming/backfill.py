@@ -120,7 +120,9 @@ def stream_backfill(
     counts = Table(folder / _COUNTS)
 
     def standing() -> tuple[int, str | None]:
-        return counts.read().agg(total("row_count"), iso_text(F.max("last_ts"))).first() if counts.exists() else (0, None)
+        if not counts.exists():
+            return 0, None
+        return counts.read().agg(total("row_count"), iso_text(F.max("last_ts"))).first()
 
     with Runs(folder).exclusive(take_over) as stop_requested:
         target_rows, rows_before, next_batch_due, has_stopped = pings.count(), standing()[0], time.monotonic(), False
@@ -132,7 +134,8 @@ def stream_backfill(
                 raise InterruptedError("stopped on request; the next run begins with this batch")
             yield
             rows_so_far, event_clock = standing()
-            progress, rows_before = Progress(rows_so_far - rows_before, rows_so_far, target_rows, event_clock), rows_so_far
+            progress = Progress(rows_so_far - rows_before, rows_so_far, target_rows, event_clock)
+            rows_before = rows_so_far
             _log.info("backfill: %d rows in this batch, %d of %d so far, event clock %s", *progress)
             if on_progress:
                 on_progress(progress)

@@ -69,7 +69,8 @@ class FleetBoard:
         self._pings.create_if_missing(handoff.withColumn("sequence_number", F.lit(None).cast("long")).schema)
         no_change = F.lit(None).cast(f"struct<change_seq bigint, preference bigint, leg struct<{ddl(_LEG)}>>")
         shipments = _archived(archive, "shipments", _LEG)
-        self._legs.replace_days(shipments.select("dispatch_id", F.struct(*_LEG).alias("archived"), no_change.alias("change")))
+        archived = F.struct(*_LEG).alias("archived")
+        self._legs.replace_days(shipments.select("dispatch_id", archived, no_change.alias("change")))
         self._publish(self._last_pings(), self._last_legs())
 
     def _last_pings(self) -> DataFrame:
@@ -78,7 +79,8 @@ class FleetBoard:
 
     def _last_legs(self) -> DataFrame:
         was_open = F.col("archived").isNotNull() & F.col("archived.actual_arrival_at").isNull()
-        columns = {"leg": _current_leg(), "closed": (was_open & _current_leg()["actual_arrival_at"].isNotNull()).cast("long")}
+        has_closed = was_open & _current_leg()["actual_arrival_at"].isNotNull()
+        columns = {"leg": _current_leg(), "closed": has_closed.cast("long")}
 
         def summarize(legs: DataFrame) -> DataFrame:
             return _per_vehicle(legs.withColumns({**columns, "vehicle_id": _current_leg()["vehicle_id"]}), "day")
@@ -103,16 +105,18 @@ class FleetBoard:
         """Take in a batch of the topic. Taking it in again changes nothing."""
 
         def merge_pings() -> DataFrame:
-            clean = accepted(check_pings(messages, self._dialects)).select(*message_schema(*_POSITION), "sequence_number")
+            checked = check_pings(messages, self._dialects)
+            clean = accepted(checked).select(*message_schema(*_POSITION), "sequence_number")
             first_copy = partial(first_per, keys=["event_id"], order=["sequence_number"])
             self._pings.upsert(materialize(clean), first_copy, movable_key=["event_id"])
             return self._last_pings()
 
         def merge_changes() -> DataFrame:
             def newest(rows: DataFrame) -> DataFrame:
-                return rows.groupBy("dispatch_id").agg(F.max("archived").alias("archived"), F.max("change").alias("change"))
+                return rows.groupBy("dispatch_id").agg(*(F.max(name).alias(name) for name in ("archived", "change")))
 
-            change = F.struct("change_seq", F.bitwise_not("sequence_number").alias("preference"), F.struct(*_LEG).alias("leg"))
+            earliest_copy_first = F.bitwise_not("sequence_number").alias("preference")
+            change = F.struct("change_seq", earliest_copy_first, F.struct(*_LEG).alias("leg"))
             not_archived = F.lit(None).cast(f"struct<{ddl(_LEG)}>").alias("archived")
             changes = decode_leg_changes(messages).select("dispatch_id", not_archived, change.alias("change"))
             self._legs.upsert(materialize(changes), newest, movable_key=["dispatch_id"])
@@ -144,5 +148,6 @@ def stream_live_fleet_board(
     if not archive_dir and not board.exists():
         rebuild_history(spark, data_dir, archive.path)
     writer = partial(board_writer, archive=archive, dialects=warehouse.lookups.dialects(), folder=folder)
-    Replay(warehouse["hub_messages"], "enqueued_at", folder / "replay", rows_per_batch).play(writer, max_batches=max_batches)
+    replay = Replay(warehouse["hub_messages"], "enqueued_at", folder / "replay", rows_per_batch)
+    replay.play(writer, max_batches=max_batches)
     return board.read()

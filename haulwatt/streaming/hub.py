@@ -111,7 +111,9 @@ def bronze_writer(messages: DataFrame, folder: Location) -> DataStreamWriter:
     return to_files(messages.withColumn("day", utc_date("enqueued_at")), folder, "bronze", "day")
 
 
-def screening_writer(messages: DataFrame, dialects: DataFrame, vehicles: DataFrame, folder: Location) -> DataStreamWriter:
+def screening_writer(
+    messages: DataFrame, dialects: DataFrame, vehicles: DataFrame, folder: Location
+) -> DataStreamWriter:
     """Write every ping to its shelf in ``screened``."""
     return to_files(screen_pings(messages, dialects, vehicles), folder, "screened", "shelf")
 

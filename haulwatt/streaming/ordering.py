@@ -62,7 +62,8 @@ class Resequencer:
         pending = placed.where(F.col("is_cursor") | (F.col("key_position") > F.col("reached")))
 
         # Bodies take no part in the ordering, and are moved only once it is decided where they go.
-        firsts = pending.groupBy(*_PLACE, "reached", "is_cursor", "record_id").agg(F.min("arrived_at").alias("arrived_at"))
+        copies = pending.groupBy(*_PLACE, "reached", "is_cursor", "record_id")
+        firsts = copies.agg(F.min("arrived_at").alias("arrived_at"))
         counted = Series(["message_key"], ["key_position"]).with_earlier(
             materialize(firsts),
             arrived_before=Measure(F.sum, (~F.col("is_cursor")).cast("long")),
@@ -75,7 +76,8 @@ class Resequencer:
         )
         whole = decided.where("NOT is_cursor").join(pending, [*_PLACE, "is_cursor", "record_id", "arrived_at"])
 
-        release = {"previous_record_id": F.col("previous.record_id"), "was_held": F.col("released_at") > F.col("arrived_at")}
+        was_held = F.col("released_at") > F.col("arrived_at")
+        release = {"previous_record_id": F.col("previous.record_id"), "was_held": was_held}
         released = whole.where("is_released").withColumns(release).select(*_RELEASED).distinct()
         self.released.publish_part(released.orderBy(*_PLACE), name=f"{version:010d}")
         newest = (F.max("key_position"), F.max_by("record_id", "key_position"), F.max("released_at"), F.lit(True))
@@ -86,7 +88,7 @@ class Resequencer:
 
 
 def resequencing_writer(messages: DataFrame, folder: Location) -> DataStreamWriter:
-    """Append messages to ``released_messages`` in each key's order, and list in ``waiting_keys`` the keys with a gap."""
+    """Append messages to ``released_messages`` in each key's order, and list keys with a gap in ``waiting_keys``."""
     return each_batch(messages, folder, "released_messages", Resequencer(folder).apply)
 
 

@@ -76,7 +76,8 @@ class Replay:
     def _in_arrival_order(self, rows: DataFrame, ranges: int) -> Callable[[int, int], DataFrame]:
         """Store rows sorted by arrival, and return a function that reads those from one position to another."""
         # A row's place in the scan breaks ties, so a flood with one arrival time is spread out too.
-        ranged = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(ranges, self._arrival, "_row")
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        ranged = numbered.repartitionByRange(ranges, self._arrival, "_row")
         places = {"_row": F.monotonically_increasing_id(), "key_range": F.spark_partition_id()}
         placed, folder = ranged.sortWithinPartitions(self._arrival).withColumns(places), self._sorted / uuid.uuid4().hex
         placed.write.parquet(folder.path, partitionBy="key_range")

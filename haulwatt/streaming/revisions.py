@@ -72,7 +72,7 @@ class RevisedTable(ABC):
         return self.table.read() if self.table.exists() else self.derive(self.log.read_days([]), None)
 
     def summary(self) -> DataFrame:
-        """The summary of the results. It has one version for each of theirs, and is rebuilt if a failure cost it one."""
+        """The summary of the results. It has a version for each of theirs, and is rebuilt if a failure cost it one."""
         if not self.table.exists():
             return self.summarize(self.read())
         if self._summary.version() < self.table.version():
@@ -95,7 +95,8 @@ class RevisedTable(ABC):
         late = arrivals.join(summary, keys).where(self.is_late()).select(*keys)
         known = summary
         if not late.isEmpty():
-            known = materialize(stack([summary.join(late, keys, "left_anti"), self.table.read().join(late, keys, "left_semi")]))
+            in_full = self.table.read().join(late, keys, "left_semi")
+            known = materialize(stack([summary.join(late, keys, "left_anti"), in_full]))
         rewinds = materialize(
             known.join(arrivals, keys, "right")
             .groupBy(*keys, "earliest", "days")

@@ -22,7 +22,8 @@ WITH live AS (
     QUALIFY row_number() OVER (PARTITION BY dispatch_id ORDER BY change_seq DESC, place) = 1
 ), applied AS (
     SELECT changes.*,
-        legs.dispatch_id IS NOT NULL AND legs.actual_arrival_at IS NULL AND changes.actual_arrival_at IS NOT NULL AS closed
+        legs.dispatch_id IS NOT NULL AND legs.actual_arrival_at IS NULL AND changes.actual_arrival_at IS NOT NULL
+            AS closed
     FROM changes LEFT JOIN legs ON legs.dispatch_id = changes.dispatch_id
     WHERE changes.actual_arrival_at IS NOT NULL OR legs.actual_arrival_at IS NULL
 ), last_legs AS (

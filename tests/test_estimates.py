@@ -6,13 +6,12 @@ from datetime import timedelta
 
 import pytest
 
-from haulwatt.operators import deliveries, dispatch, forecasts, network, timeline
+from haulwatt.operators import deliveries, dispatch, forecasts, timeline
 from haulwatt.operators.weather import RouteWeather
 from haulwatt.plans import batteries, shipments, telemetry
 from haulwatt.plans.dispatch import eligible_drivers
 from haulwatt.sources.warehouse import Warehouse
 from tests.support import (
-    assert_matches_definition,
     assert_same_table,
     at,
     frame,

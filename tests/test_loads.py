@@ -76,10 +76,12 @@ def test_a_later_merge_rewrites_only_the_days_with_incoming_messages(spark, ware
 
 def test_the_lowest_line_id_wins_across_interleaved_files(spark, warehouse):
     def line(number, file_name, **readings):
-        return {"line_id": number, "file_name": f"{file_name}_pings.ndjson", "line_text": to_json(as_sent(ping(**readings)))}
+        text = to_json(as_sent(ping(**readings)))
+        return {"line_id": number, "file_name": f"{file_name}_pings.ndjson", "line_text": text}
 
     second = {"seconds": 60, "event_id": "b", "cumulative_distance_km": 10.0}
-    lines = [line(1, "truck", event_id="a"), line(9, "truck", **second | {"cumulative_distance_km": 90.0}), line(2, "pod", **second)]
+    outranked = second | {"cumulative_distance_km": 90.0}
+    lines = [line(1, "truck", event_id="a"), line(9, "truck", **outranked), line(2, "pod", **second)]
     data_dir = warehouse(archive_lines=lines, mapping_files=packed_documents(ALIASES))
     assert values(loads.conform_archive_telemetry(spark, data_dir), "cumulative_distance_km") == [0, 10]
     assert values(dashboards.raw_to_maker_efficiency(spark, data_dir), "distance_km") == [10]
@@ -125,7 +127,8 @@ def test_a_second_drop_keeps_the_first_whatever_its_files_are_called(spark, ware
     ],
 )
 def test_an_upsert_into_the_warehouse_leaves_untouched_days_alone(spark, warehouse, job, table, news, column, expected):
-    data_dir = warehouse(legs=[leg(str(n), 86_400 * n) for n in range(3)], vehicle_days=[vehicle_day(n) for n in range(3)])
+    legs = [leg(str(n), 86_400 * n) for n in range(3)]
+    data_dir = warehouse(legs=legs, vehicle_days=[vehicle_day(n) for n in range(3)])
     job(spark, data_dir, data_dir)
     before = set(published(spark, data_dir, table).folders())
     write_warehouse(data_dir, **news)

@@ -122,4 +122,5 @@ def test_a_refresh_merges_everything_and_keeps_the_gold_tables_if_it_fails(spark
     with pytest.raises(ConnectionError):
         refresh.refresh_lakehouse(spark, data_dir, out_dir)
     assert contents() == before
-    assert {published(spark, out_dir, name).version() for name in ("asset_health", "operations", "sustainability")} == {1}
+    gold = ("asset_health", "operations", "sustainability")
+    assert {published(spark, out_dir, name).version() for name in gold} == {1}

@@ -221,7 +221,8 @@ def test_held_messages_are_reported_and_released_once_with_their_bodies(spark, o
         columns = ["message_key", "key_position", "kind", "record_id", "event_at", "arrived_at", "body"]
         resequencer = ordering.Resequencer(Location(spark, out_dir))
         resequencer.apply(spark.createDataFrame(rows, columns))
-        return values(resequencer.released.read(), "body"), values(resequencer.waiting.read(), "missing_position", "held_count")
+        released, waiting = resequencer.released.read(), resequencer.waiting.read()
+        return values(released, "body"), values(waiting, "missing_position", "held_count")
 
     assert deliver(1, 3, 3, 5) == (["body 1"], [(2, 2)])
     assert deliver(2, 1, 3) == deliver(2, 1, 3) == (["body 1", "body 2", "body 3"], [(4, 1)])
@@ -243,7 +244,8 @@ def test_live_ingest_keeps_no_state_yet_drops_a_copy_that_comes_weeks_later(spar
 
 
 def test_the_order_header_outranks_a_brokers_offsets(spark):
-    sent = spark.createDataFrame([("V1", f"body {n}", n) for n in (1, 2, 3)], ["message_key", "body", "sequence_number"])
+    rows = [("V1", f"body {n}", n) for n in (1, 2, 3)]
+    sent = spark.createDataFrame(rows, ["message_key", "body", "sequence_number"])
     delivered = topic.to_kafka(sent).selectExpr("*", "100L - int(right(value, 1)) AS offset", "now() AS timestamp")
     assert values(topic.from_kafka(delivered), "sequence_number", "body") == [(n, f"body {n}") for n in (1, 2, 3)]
     assert values(topic.from_kafka(delivered.drop("headers")), "sequence_number") == [97, 98, 99]

@@ -11,13 +11,13 @@ from tests.support import (
     at,
     day,
     depot,
+    hub_messages,
     leg,
     leg_change,
     packed_documents,
     packed_lines,
     ping,
     route,
-    to_json,
     values,
     vehicle,
     vehicle_day,
@@ -81,7 +81,9 @@ CASES = {
             vehicle_day(0, state_of_health_pct=80.0, cumulative_energy_kwh=45_000.0)
             | {"charge_sessions_total": 8, "fast_charge_sessions_total": 2},
         ],
-        lookups={"battery_specs.json": {"battery_chemistries": {"NMC": {"cycle_life": 1500}, "LFP": {"cycle_life": 1}}}},
+        lookups={
+            "battery_specs.json": {"battery_chemistries": {"NMC": {"cycle_life": 1500}, "LFP": {"cycle_life": 1}}}
+        },
     ),
     "ops_dashboard": case(
         "dispatch_date leg_count total_km deadhead_ratio settled_count otif_ratio fill_rate tonne_km",
@@ -152,7 +154,12 @@ CASES = {
     ),
     "merge_leg_changes": case(
         "dispatch_id actual_arrival_at change_seq outcome",
-        [("a", at(9), None, "stale"), ("b", at(7), 2, "updated"), ("c", None, None, "untouched"), ("d", None, 1, "inserted")],
+        [
+            ("a", at(9), None, "stale"),
+            ("b", at(7), 2, "updated"),
+            ("c", None, None, "untouched"),
+            ("d", None, 1, "inserted"),
+        ],
         legs=[leg("a", actual_arrival_at=at(9)), leg("b"), leg("c")],
         leg_changes=[leg_change("a", 5), leg_change("b", 2, actual_arrival_at=at(7)), leg_change("b"), leg_change("d")],
     ),
@@ -306,7 +313,10 @@ CASES = {
     "threshold_alerts": case(
         "code reading already_reported",
         [("WARN_BATTERY_COLD", 4.9, False), ("WARN_LOW_SOC", 19.9, True)],
-        telemetry=[ping(soc_pct=20.0, battery_temp_c=5.0), ping(soc_pct=19.9, battery_temp_c=4.9, alerts=["WARN_LOW_SOC"])],
+        telemetry=[
+            ping(soc_pct=20.0, battery_temp_c=5.0),
+            ping(soc_pct=19.9, battery_temp_c=4.9, alerts=["WARN_LOW_SOC"]),
+        ],
     ),
     "rekey_grid_carbon": case(
         "hour_of_day carbon_intensity_gco2_per_kwh entry_count",
@@ -343,7 +353,8 @@ CASES = {
         "km_done progress expected_latitude off_line_m",
         [(0, 0, 60, 0), (39, 0.5, 60.5, 11_119), (100, 1, 61, 0)],
         telemetry=[
-            meter(n, km, latitude=north, **DRIVING) for n, (km, north) in enumerate([(500, 60.0), (539, 60.4), (600, 61.0)])
+            meter(n, km, latitude=north, **DRIVING)
+            for n, (km, north) in enumerate([(500, 60.0), (539, 60.4), (600, 61.0)])
         ],
         legs=[leg("L1")],
         **NETWORK,
@@ -398,9 +409,7 @@ CASES = {
         "event_id sent_count received_count status",
         [("a", 2, 1, "delivered"), ("b", 1, 2, "duplicated"), ("c", 1, 0, "lost"), ("d", 0, 2, "unexpected")],
         archive_lines=packed_lines({"truck_pings.ndjson": [{"event_id": name} for name in "aabc"]}),
-        hub_messages=[
-            {"sequence_number": n, "enqueued_at": at(), "body": to_json({"event_id": name})} for n, name in enumerate("abbdd")
-        ],
+        hub_messages=hub_messages({"event_id": name} for name in "abbdd"),
     ),
     "orphan_keys": case(
         "table_name column_name missing_value row_count",
@@ -412,7 +421,7 @@ CASES = {
     "health_trend": case(
         "day_count slope_per_day fitted_soh_pct days_to_end_of_life",
         [(3, -0.3, 89, 30)],
-        vehicle_days=[vehicle_day(n, state_of_health_pct=soh) for n, soh in [(0, 96.0), (0, 96.0), (10, 90.0), (20, 90.0)]],
+        vehicle_days=[vehicle_day(n, state_of_health_pct=soh) for n, soh in [(0, 96), (0, 96), (10, 90), (20, 90)]],
     ),
     "fast_charge_share": case(
         "oem session_count fast_session_share grid_kwh fast_energy_share",
@@ -520,7 +529,11 @@ CASES = {
     "fit_consumption_model": case(
         "observation_count empty_kwh_per_km full_load_extra_kwh_per_km load_penalty",
         [(2, 1.2, 0.6, 0.5)],
-        telemetry=[meter(0, 0, **DRIVING), meter(3_600, 50, 60, cargo_weight_kg=13_000, **DRIVING), meter(7_200, 90, 120)],
+        telemetry=[
+            meter(0, 0, **DRIVING),
+            meter(3_600, 50, 60, cargo_weight_kg=13_000, **DRIVING),
+            meter(7_200, 90, 120),
+        ],
     ),
     "stream_daily_rollup": case(
         "report_date first_ts last_ts cumulative_distance_km",
