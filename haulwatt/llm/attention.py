@@ -35,7 +35,8 @@ class Architecture:
     embeddings: int = 2048
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.window or min(self.width, self.classes) < 1 or not 8 <= self.embeddings < 1 << 16:
+        are_positive = min(self.stride, self.width, self.classes) > 0
+        if not (are_positive and self.stride <= self.window and 8 <= self.embeddings < 1 << 16):
             raise ValueError("sizes must be positive, stride at most window, and embeddings from 8 to 65,535")
 
     @property
@@ -112,7 +113,8 @@ class Vocabulary:
         size = sum(math.prod(shape) for shape in self.architecture.shapes)
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         filled = self.class_counts > 0
-        Layers.of(weights, self.architecture).bias[filled] = np.log(self.class_counts[filled] / self.class_counts.mean())
+        frequencies = self.class_counts[filled] / self.class_counts.mean()
+        Layers.of(weights, self.architecture).bias[filled] = np.log(frequencies)
         return weights
 
 
@@ -134,7 +136,7 @@ class _Activations(NamedTuple):
 
 
 class Network:
-    """One attention head with a residual connection, a tanh and a softmax over classes. It owns a copy of its weights."""
+    """One attention head with a residual connection, a tanh and a softmax over classes. It copies its weights."""
 
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray):
         self._vocabulary = vocabulary

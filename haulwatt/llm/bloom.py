@@ -69,7 +69,8 @@ def _merge_segment(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
             twice[entries["word"]] |= entries["twice"] | (once[entries["word"]] & entries["once"])
             once[entries["word"]] |= entries["once"]
     can_match = np.flatnonzero(twice.view(np.uint8).reshape(-1, 8).all(axis=1))
-    yield pa.record_batch({"word": can_match + (key[0].as_py() << _SEGMENT_BITS), "bits": twice[can_match].view(np.int64)})
+    words = can_match + (key[0].as_py() << _SEGMENT_BITS)
+    yield pa.record_batch({"word": words, "bits": twice[can_match].view(np.int64)})
 
 
 def twice_seen_filter(

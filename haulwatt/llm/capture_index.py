@@ -130,7 +130,7 @@ def build_index(captures: DataFrame, out_dir: str | None = None, part_rows: int
 
 
 def capture_histories(index: DataFrame) -> DataFrame:
-    """The entries plus their ``position`` in the whole index and their ``capture_number`` within the URL, both from 0."""
+    """The entries plus their ``position`` in the index and their ``capture_number`` within the URL, both from 0."""
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("count").over(earlier_parts), F.lit(0)).alias("before")
     offsets = store(index.groupBy("part").count().select("part", before))

@@ -109,7 +109,8 @@ def _with_verdict(
     rows = docs.withColumn(name, first)
     hits, more = F.col(name), unused_name(rows, "more_hits")
     for search in others:
-        found = store(docs.select(row_key().alias("key"), search.alias("fact")).where("size(fact.spans) > 0").distinct())
+        searched = docs.select(row_key().alias("key"), search.alias("fact"))
+        found = store(searched.where(F.size("fact.spans") > 0).distinct())
         size = 32 * (F.size("fact.spans") + F.size("fact.item_ids"))
         both = (F.array_union(hits[part], F.col(more)[part]).alias(part) for part in ("spans", "item_ids"))
         joined = F.when(F.col(more).isNull(), hits).otherwise(F.struct(hits["n_words"].alias("n_words"), *both))

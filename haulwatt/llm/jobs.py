@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table. Texts and ids are reported as digests, so that runs can be compared."""
+"""Each corpus operator applied to a whole table. Texts and ids are reported as digests, to compare runs by."""
 
 from __future__ import annotations
 

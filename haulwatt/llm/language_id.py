@@ -93,7 +93,8 @@ def _fit_machine(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         excerpt = b" ".join(words[len(words) // 2 :][:_EXCERPT_WORDS])
         examples += [features(row["text"]), features(excerpt)]
         signs += [row["sign"]] * 2
-    return pa.table({"machine": pa.array([key[0].as_py()], pa.int32()), "weights": [fit_svm(examples, signs).tobytes()]})
+    weights = fit_svm(examples, signs)
+    return pa.table({"machine": pa.array([key[0].as_py()], pa.int32()), "weights": [weights.tobytes()]})
 
 
 def _elect(margins: list[float], n_rivals: int) -> tuple[int, float]:
@@ -142,7 +143,7 @@ def fit_language_model(
     sample_texts: int = 1000,
     sample_bytes: int = 16 << 20,
 ) -> LanguageModel:
-    """Learn the languages in ``lang`` from ``text``. Rows without a label or a letter, or labelled ``und``, are ignored.
+    """Learn the languages in ``lang`` from ``text``, ignoring rows without a letter or a label, or labelled ``und``.
 
     Each machine is fitted in a task of its own. Per side it sees at most ``sample_texts`` distinct whole texts, and
     no more once they reach ``sample_bytes``. Texts are drawn by their hashes, so copies count once and the model does
@@ -169,7 +170,8 @@ def fit_language_model(
         # A draw is a text's expected rank within its language, so related languages get equal parts of a side.
         n_texts = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair))[F.col("lang")]
         draw = (F.col("hash") / 2.0**64 + 0.5) * n_texts
-        sample = store(usable.select("lang", "text", draw.alias("draw")).where(F.col("draw") <= sample_texts).distinct())
+        drawn = usable.select("lang", "text", draw.alias("draw")).where(F.col("draw") <= sample_texts)
+        sample = store(drawn.distinct())
         sides = [(lang, n, sign) for n, duel in enumerate(duels) for sign, side in zip((1, -1), duel) for lang in side]
         roles = spark.createDataFrame(pa.table(list(zip(*sides)), names=["lang", "machine", "sign"]))
         shown = sample.join(F.broadcast(roles), "lang").repartition(4 * len(duels), "machine")

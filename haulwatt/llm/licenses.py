@@ -133,7 +133,7 @@ class LicenseIndex:
         self._is_present[np.array(list(self._postings), np.int64) % len(self._is_present)] = True
 
     def _candidates(self, buffer: WordBuffer) -> dict[int, set[tuple[int, int]]]:
-        """For each text with any, the templates that share a fingerprint with it and the word where they would start."""
+        """Per text, the templates that share a fingerprint with it and the word where each would start."""
         positions, hashes = winnow(buffer)
         likely = np.flatnonzero(self._is_present[hashes & (len(self._is_present) - 1)])
         texts, words = buffer.locate(positions[likely])

@@ -180,4 +180,5 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     padded_bytes = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity) * ID_BYTES
     padded = F.rpad(ids, padded_bytes.cast("int"), F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    return sequences.select("sequence_id", "n_tokens", padded.alias("ids"), F.col("pieces.offset").alias("piece_offsets"))
+    offsets = F.col("pieces.offset").alias("piece_offsets")
+    return sequences.select("sequence_id", "n_tokens", padded.alias("ids"), offsets)

@@ -52,7 +52,9 @@ RULES = (
     Rule("wordless_tokens", "n_wordless > 0.2 * n_words", "n_wordless < 0.05 * n_words"),
     Rule("duplicate_lines", "n_dup_lines > 0.3 * n_lines", "n_lines > 2 AND n_dup_lines < 0.1 * n_lines"),
     Rule("repeated_passages", "n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
-    Rule("vocabulary", "n_distinct_words < least(n_words / 2, 3 * sqrt(n_words))", "n_distinct_words > 5 * sqrt(n_words)"),
+    Rule(
+        "vocabulary", "n_distinct_words < least(n_words / 2, 3 * sqrt(n_words))", "n_distinct_words > 5 * sqrt(n_words)"
+    ),
     Rule("finished_lines", "n_finished_lines < 0.3 * n_lines", "n_finished_lines > 0.7 * n_lines"),
 )
 
@@ -63,7 +65,8 @@ def _repeated_words(words: Column) -> Column:
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return (entry["window"] == F.get(ordered, i - 1)["window"]) | (entry["window"] == F.get(ordered, i + 1)["window"])
+            before, after = (F.get(ordered, i + step)["window"] for step in (-1, 1))
+            return (entry["window"] == before) | (entry["window"] == after)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

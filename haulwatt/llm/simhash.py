@@ -82,7 +82,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(batch["members"], max_distance) for batch in batches)
 
-    blocks = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in _block_masks(max_distance)))
+    masks = (F.lit(mask).cast("long") for mask in _block_masks(max_distance))
+    blocks = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     # The rows multiply after this point, so adaptive execution must not size their tasks.
     distinct = fingerprints.select("fingerprint").distinct().repartition(shuffle_partitions(spark))
     keyed = distinct.select("fingerprint", F.posexplode(blocks).alias("choice", "blocks"))

@@ -1,6 +1,9 @@
 WITH lines AS (
     SELECT text_number, doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS line_number
-    FROM (SELECT row_number() OVER () AS text_number, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+    FROM (
+        SELECT row_number() OVER () AS text_number, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+        FROM documents
+    )
 ), judged AS (
     SELECT *,
         translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),

@@ -36,7 +36,7 @@ def _archive() -> bytes:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library where it is not installed. One that runs from ``--py-files`` is there already."""
+    """Let executors import this library where it is not installed. One from ``--py-files`` is there already."""
     if not _LIBRARY.is_dir():
         return
     with _shipping:

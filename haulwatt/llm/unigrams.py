@@ -89,7 +89,7 @@ class Unigrams:
         return cls(frequent, counts.where(~is_frequent), n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
 
     def score(self, tallies: DataFrame) -> DataFrame:
-        """Add ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` to stored tallies with a unique ``row``."""
+        """Add ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` to tallies that have a unique ``row``."""
         occurrences = tallies.select("row", F.explode("rare_words").alias("word"))
         sums = F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
         looked_up = occurrences.join(self.rare, "word").groupBy("row").agg(*sums)

@@ -60,7 +60,8 @@ _CAPTURES = pa.schema(
 
 def _target(url: bytes | None) -> str:
     """A URL that cannot break out of its header line."""
-    return re.sub(r"[\x00-\x20\x7F]", lambda found: quote(found[0]), url.decode(errors="replace")) if url else UNKNOWN_URL
+    text = url.decode(errors="replace") if url else UNKNOWN_URL
+    return re.sub(r"[\x00-\x20\x7F]", lambda found: quote(found[0]), text)
 
 
 def _date(moment: datetime) -> str:
@@ -128,7 +129,7 @@ def write_archives(
     file_bytes: int = 1 << 30,
     compression_level: int = 6,
 ) -> DataFrame:
-    """Write one record per page to ``.warc.gz`` files in ``out_dir``, and return their ``path``, ``records`` and ``bytes``.
+    """Write a record per page to ``.warc.gz`` files in ``out_dir``; return their ``path``, ``records`` and ``bytes``.
 
     ``pages`` has ``page_id``, ``url``, ``html`` and optionally a timestamp ``captured_at``, for which ``default_time``
     stands in. The payload is the html in UTF-8, empty for null. A missing URL becomes ``about:blank``.
@@ -217,7 +218,7 @@ def _read_file(uri: str, with_payloads: bool) -> Iterator[pa.RecordBatch]:
 def read_archives(files: DataFrame, with_payloads: bool = False) -> DataFrame:
     """One row per response or revisit record in the files that ``path`` names; other records are skipped.
 
-    The columns are ``page_id``, ``url``, ``captured_at``, ``record_id``, ``record_type``, ``refers_to`` (the page that a
+    Rows have ``page_id``, ``url``, ``captured_at``, ``record_id``, ``record_type``, ``refers_to`` (the page that a
     revisit repeats), ``payload_bytes`` and ``payload_digest`` (both of the full payload), the record's ``path``,
     ``offset`` and ``length``, and if wanted a response's ``payload``. Page ids are null in other tools' archives.
     Responses are checked against their digests, and damage fails the job with :class:`CorruptArchive`.

@@ -35,7 +35,9 @@ DOCUMENTS = [
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.text("ab ", max_size=1500), max_size=3), st.lists(st.tuples(st.integers(0, 400), st.integers(1, 150))))
+@given(
+    st.lists(st.text("ab ", max_size=1500), max_size=3), st.lists(st.tuples(st.integers(0, 400), st.integers(1, 150)))
+)
 def test_the_search_finds_what_trying_every_position_finds(texts, ranges):
     source = WordBuffer([b"a b ab " * 80])
     text = WordBuffer([*(text.encode() for text in texts), b"b ab a " * 200])

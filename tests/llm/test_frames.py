@@ -1,17 +1,17 @@
 """What all corpus jobs have in common."""
 
-import inspect
-
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from haulwatt import cli
+from haulwatt.catalog import jobs_in
 from haulwatt.llm import frames, jobs, tasks
 from tests.llm.corpus import write_corpus
 from tests.support import values
 
-JOBS = [name for name, job in inspect.getmembers(jobs, inspect.isfunction) if job.__module__ == jobs.__name__]
+JOBS = jobs_in(jobs)
 
 
 @pytest.fixture(scope="module")
@@ -19,12 +19,17 @@ def empty_corpus(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("empty"), parts=1)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "in_fold"])
+@pytest.mark.parametrize("name", JOBS)
 def test_an_empty_table_gives_an_empty_result(spark, side_by_side, empty_corpus, name):
-    result = side_by_side(lambda name: getattr(jobs, name)(spark, empty_corpus).toArrow())
+    result = side_by_side(lambda name: JOBS[name](spark, empty_corpus).toArrow())
     assert result.num_rows == 0 and result.column_names[0] in ("doc_id", "page_id")
 
 
+def test_the_jobs_are_commands_with_typed_options():
+    arguments = cli.build_parser(JOBS).parse_args(["shuffled_shards", "tables", "--seed", "7"])
+    assert len(JOBS) == 10 and (arguments.command, arguments.seed) == ("shuffled_shards", 7)
+
+
 def test_slices_are_bounded_and_keep_every_text_whole():
     texts = pa.array([b"x" * length for length in (4, 4, 4, 30, 0, 0, 9, 9)])
     assert [(part.start, part.stop) for part in tasks.slices(texts, 10)] == [(0, 3), (3, 4), (4, 7), (7, 8)]

@@ -16,7 +16,8 @@ MIT_GRANT = max((template.text for template in TEMPLATES if template.license ==
 
 
 def scan(text):
-    return [(name, round(coverage, 2), text[start:end]) for name, coverage, start, end in INDEX.scan([text.encode()])[0]]
+    (matches,) = INDEX.scan([text.encode()])
+    return [(name, round(coverage, 2), text[start:end]) for name, coverage, start, end in matches]
 
 
 @pytest.mark.parametrize("template", TEMPLATES, ids=lambda template: template.license)
@@ -40,7 +41,8 @@ def test_fragments_and_lookalikes_are_not_reported():
 
 def test_each_of_several_notices_has_its_own_span():
     found = scan("© Åsa. All rights reserved. Licensed under CC BY-NC 4.0. All rights reserved")
-    assert [span for _, _, span in found] == ["All rights reserved", "Licensed under CC BY-NC 4.0", "All rights reserved"]
+    spans = [span for _, _, span in found]
+    assert spans == ["All rights reserved", "Licensed under CC BY-NC 4.0", "All rights reserved"]
 
 
 @settings(deadline=None)

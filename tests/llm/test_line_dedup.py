@@ -52,7 +52,8 @@ def test_the_job_matches_its_definition(spark, corpus, sample_dir, tables):
 
 def test_the_twice_seen_filter_misses_no_repeat_and_passes_few_others(spark):
     hashes = np.random.default_rng(0).integers(0, 2**64, 300_000, np.uint64)
-    across_tasks, within_a_task = spark.range(0, 3_000, numPartitions=2), spark.range(6_000, 6_200).selectExpr("id div 2")
+    across_tasks = spark.range(0, 3_000, numPartitions=2)
+    within_a_task = spark.range(6_000, 6_200).selectExpr("id div 2")
     rows = spark.range(3_100, 300_000, numPartitions=3).union(across_tasks).union(across_tasks).union(within_a_task)
     twice = bloom.twice_seen_filter(rows, lambda batch: hashes[batch["id"].to_numpy()], 303_100, max_bytes=1 << 20)
     assert twice.nbytes <= 1 << 20

@@ -64,7 +64,8 @@ def test_gradients_agree_with_finite_differences(layer):
     direction = np.zeros_like(gradient)
     part = getattr(Layers.of(direction, SMALL), layer)
     part[:] = np.random.default_rng(0).normal(0, 0.003, part.shape)
-    up, down = (Network(vocabulary, network.weights + step).log_probabilities(windows).sum() for step in (direction, -direction))
+    moved = (Network(vocabulary, network.weights + step) for step in (direction, -direction))
+    up, down = (other.log_probabilities(windows).sum() for other in moved)
     assert gradient @ direction == pytest.approx((down - up) / 2, rel=0.02)
 
 
@@ -105,7 +106,7 @@ def test_the_baseline_is_exact_on_odd_rows(spark, corpus):
 
 
 def test_held_out_prose_scores_above_its_scrambled_twin_and_teaches_nothing(spark):
-    rows = [document(number, "the quick brown fox jumps over my lazy dog " * 30 + prose(number, 9)) for number in range(600)]
+    rows = [document(n, "the quick brown fox jumps over my lazy dog " * 30 + prose(n, 9)) for n in range(600)]
     fluent = "the quick brown fox jumps over my lazy dog " * 5
     # The last two texts are deliberately scrambled and unlike the rest.
     scrambled = " ".join(random.Random(0).sample(fluent.split(), 45))

@@ -110,6 +110,7 @@ def test_repeated_rows_are_packed_again_and_sequences_are_padded_unless_a_power_
     ids = Counter()
     for row in records(packing.assemble_sequences(pieces, capacity=12, pad_id=99_999)):
         sequence = np.frombuffer(row["ids"], "<u4").tolist()
-        assert sequence[row["n_tokens"] :] == ([] if row["n_tokens"] in (1, 2, 4, 8) else [99_999] * (12 - row["n_tokens"]))
+        padding = 0 if row["n_tokens"] in (1, 2, 4, 8) else 12 - row["n_tokens"]
+        assert sequence[row["n_tokens"] :] == [99_999] * padding
         ids.update(sequence[: row["n_tokens"]])
     assert ids == {64: 30, 275: 30, 269: 30, 288: 30, 0: 31}

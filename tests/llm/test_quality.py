@@ -66,7 +66,8 @@ def test_junk_goes_and_prose_stays(spark):
 
 
 def test_verdicts_agree_with_the_samples_labels(spark, sample_dir):
-    labelled = jobs.document_quality(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    labelled = jobs.document_quality(spark, sample_dir).join(labels, "doc_id")
     counts = multiset(labelled.where("n_words >= 20"), "quality", "kept")
     assert counts[1, False] <= 0.02 * counts[1, True]
     assert counts[0, True] <= 0.05 * counts[0, False]

@@ -9,7 +9,7 @@ import xxhash
 from haulwatt.llm import jobs, simhash
 from haulwatt.llm.components import connected_components
 from tests.llm.corpus import document, frame, lower_ascii, multiset, odd_documents, prose
-from tests.support import records, values
+from tests.support import values
 
 
 def plain_fingerprint(text):
@@ -84,4 +84,4 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     docs = frame(spark, kept + dropped, clashing=True)
     result = simhash.drop_near_duplicates(docs)
     assert result.columns == docs.columns
-    assert multiset(records(result), "doc_id", "text", "stays") == Counter((r["doc_id"], r["text"], "mine") for r in kept)
+    assert multiset(result, "doc_id", "text", "stays") == Counter((row["doc_id"], row["text"], "mine") for row in kept)

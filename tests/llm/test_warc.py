@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from haulwatt.llm import capture_index, jobs, warc, warc_format
 from tests.llm.corpus import frame, multiset, prose
-from tests.support import at, records, values
+from tests.support import at, records
 
 # The pages are made up for the test; one URL and one payload deliberately imitate WARC syntax.
 PAGES = [
@@ -31,6 +31,10 @@ PAGES = [
 ROWS = [dict(zip(("page_id", "url", "html"), page)) for page in PAGES]
 
 
+def digest(payload):
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def local(uri):
     return Path(unquote(urlparse(uri).path))
 
@@ -39,7 +43,7 @@ def test_every_page_comes_back_and_equal_payloads_revisit_the_largest_id(spark,
     result = jobs.archive_pages(spark, corpus(pages=ROWS))
     payloads = [(html or "").encode() for _, _, html in PAGES]
     expected = Counter(
-        (page[0], len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), "revisit" if to else "response", to)
+        (page[0], len(payload), digest(payload), "revisit" if to else "response", to)
         for page, payload, to in zip(PAGES, payloads, [5, None, 5, 5, None, None, 7, None, None, None])
     )
     assert multiset(result, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
