@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulwatt import cli
 from haulwatt.llm import decontamination, language_id, line_dedup, packing, simhash
 from haulwatt.llm.frames import store
 from haulwatt.llm.tables import read_table
@@ -61,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), folder / name)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(offered={"run": run})
