@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulwatt.functions.clock import utc_date
 from haulwatt.operators import attribution, battery, charging, consumption, deliveries, dialects
-from haulwatt.sources.drop import numbered_place, read_lines
+from haulwatt.sources.drop import packed_lines, read_lines
 from haulwatt.sources.records import screened
 from haulwatt.sources.tables import Table
 from haulwatt.sources.warehouse import PING_FILES, Warehouse, ping_table
@@ -29,10 +28,7 @@ def raw_to_maker_efficiency(
     sensor defects) and ``silver_quarantine`` (the rest, with reasons). ``maker_efficiency`` covers all drops so far.
     """
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
-    if drop_dir:
-        lines = read_lines(warehouse, drop_dir, *ping_files)
-    else:
-        lines = warehouse.lines(*ping_files).withColumn("line_id", numbered_place(F.col("line_id")))
+    lines = read_lines(warehouse, drop_dir, *ping_files) if drop_dir else packed_lines(warehouse, *ping_files)
     bronze = Table(folder / "bronze_pings").publish_part(lines)
     distinct = dialects.first_copies(dialects.parse_pings(bronze, "line_text", warehouse.lookups.dialects()))
     silver = ping_table(folder / "silver_pings")

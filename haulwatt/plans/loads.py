@@ -57,6 +57,23 @@ def _merge_into(
     return stack([table.read_days(days), table.read_days(table.days() - days).select(*columns).withColumns(unchanged)])
 
 
+def write_changed_days(warehouse: Warehouse, table: DailyTable, name: str, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the content of ``table``. Of the warehouse's own table ``name``, days that stay equal are kept.
+
+    This suits merges whose changed days are known only afterwards, as where totals run on from earlier days.
+    """
+    if table.location != warehouse.location / name:
+        return table.publish(rows)
+    rows, before = materialize(rows), warehouse[name]
+    if table.is_split():
+        after = rows.select(*before.columns)
+        days = table.days_affected_by(after.subtract(before).union(before.subtract(after)))
+        table.replace_days(rows.where(table.day.isin(list(days))), days)
+    else:
+        table.replace_days(rows)
+    return rows
+
+
 def conform_archive_telemetry(
     spark: SparkSession,
     data_dir: str,
@@ -189,18 +206,10 @@ def load_rollup_history(
 def build_daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll pings up to one snapshot per vehicle and day, merge these into the history, and write ``vehicle_days``."""
     warehouse = Warehouse(spark, data_dir)
-    stored = warehouse["vehicle_days"]
     table = DailyTable(output_folder(spark, out_dir) / "vehicle_days", F.col("report_date"))
-    merged = history.merge_rollup(stored, history.roll_up(warehouse["telemetry"]))
+    merged = history.merge_rollup(warehouse["vehicle_days"], history.roll_up(warehouse["telemetry"]))
     rollup = history.with_full_cycles(merged, warehouse["vehicles"])
-    if table.location != warehouse.location / "vehicle_days":
-        rollup = table.publish(rollup)
-    else:
-        # Session totals run on from earlier days, so the changed days are known only after the merge.
-        rollup = materialize(rollup)
-        days = table.days_affected_by(rollup.select(*stored.columns).subtract(stored)) if table.is_split() else None
-        table.replace_days(rollup if days is None else rollup.where(table.day.isin(list(days))), days)
-    return rollup.select(
+    return write_changed_days(warehouse, table, "vehicle_days", rollup).select(
         *history.VEHICLE_DAY,
         *history.END_OF_DAY,
         "full_cycle_equivalents",

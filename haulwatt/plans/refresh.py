@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from haulwatt.functions.clock import utc_date
 from haulwatt.functions.columns import total
 from haulwatt.functions.message import untimeliness
 from haulwatt.operators import archive, dialects, history, ledger, vehicles
 from haulwatt.operators.rows import stack
 from haulwatt.operators.staging import FACTS
 from haulwatt.plans import dashboards
+from haulwatt.plans.loads import write_changed_days
 from haulwatt.plans.reporting import report
 from haulwatt.sources import schemas
+from haulwatt.sources.drop import packed_lines
 from haulwatt.sources.paths import Location
 from haulwatt.sources.records import screened, with_reasons
-from haulwatt.sources.tables import Table
+from haulwatt.sources.tables import DailyTable, Table
 from haulwatt.sources.warehouse import PING_FILES, ROLLUP_FILE, SHIPMENT_FILE, Warehouse, ping_table
 from haulwatt.sources.workspace import concurrently, materialize, output_folder
 
@@ -44,7 +47,7 @@ def _refresh_vehicles(given: Warehouse, folder: Location) -> DataFrame:
 def _refresh_telemetry(given: Warehouse, folder: Location) -> DataFrame:
     """A line counts as received at its own time, so that a second run gives the same table."""
     aliases, table = given.lookups.dialects(), ping_table(folder / "telemetry")
-    lines = _checked(dialects.parse_pings(given.lines(*PING_FILES), "line_text", aliases), "telemetry")
+    lines = _checked(dialects.parse_pings(packed_lines(given, *PING_FILES), "line_text", aliases), "telemetry")
     bodies = _checked(dialects.parse_ping_bodies(given.bodies(), aliases), "telemetry")
     is_ahead = {"future": untimeliness("enqueued_at")["future"]}
     bodies = with_reasons(bodies, is_ahead).withColumnRenamed("body", "line_text")
@@ -61,18 +64,20 @@ def _refresh_telemetry(given: Warehouse, folder: Location) -> DataFrame:
 
 
 def _refresh_legs(given: Warehouse, folder: Location) -> DataFrame:
-    lines = _checked(FACTS["legs"].parse(given.lines(SHIPMENT_FILE)), "legs")
+    lines = _checked(FACTS["legs"].parse(packed_lines(given, SHIPMENT_FILE)), "legs")
     with screened(lines, Table(folder / "shipment_quarantine")) as loaded:
         merged = ledger.merge_changes(archive.apply_lines(given["legs"], loaded, ["dispatch_id"]), given["leg_changes"])
-        return Table(folder / "legs").publish(merged.select(*schemas.LEGS))
+        table = DailyTable(folder / "legs", utc_date("dispatched_at"))
+        return write_changed_days(given, table, "legs", merged.select(*schemas.LEGS))
 
 
 def _refresh_history(given: Warehouse, folder: Location, telemetry: DataFrame) -> DataFrame:
-    lines = _checked(FACTS["vehicle_days"].parse(given.lines(ROLLUP_FILE)), "vehicle_days")
+    lines = _checked(FACTS["vehicle_days"].parse(packed_lines(given, ROLLUP_FILE)), "vehicle_days")
     with screened(lines, Table(folder / "rollup_quarantine")) as loaded:
         corrected = archive.apply_lines(given["vehicle_days"], loaded, history.VEHICLE_DAY).drop("outcome")
         merged = history.merge_rollup(corrected, history.roll_up(telemetry))
-        return Table(folder / "vehicle_days").publish(merged.select(*schemas.VEHICLE_DAYS))
+        table = DailyTable(folder / "vehicle_days", F.col("report_date"))
+        return write_changed_days(given, table, "vehicle_days", merged.select(*schemas.VEHICLE_DAYS))
 
 
 def _column_totals(dashboard: str, rows: DataFrame, moment: str) -> DataFrame:

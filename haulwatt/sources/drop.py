@@ -25,7 +25,7 @@ def _place(file_rank: int, part: Column, split_start: Column, row: Column) -> Co
     return F.struct(F.lit(file_rank), part, split_start, row).cast(LINE_PLACE)
 
 
-def numbered_place(line_id: Column) -> Column:
+def _numbered_place(line_id: Column) -> Column:
     """The place of a line that has a number of its own, which orders it among the lines of all files."""
     return _place(0, F.lit(""), F.lit(0), line_id)
 
@@ -60,7 +60,7 @@ class Drop:
         def placed(rank: int, name: str) -> DataFrame:
             if self.is_unpacked:
                 number, text = (F.split("value", "\t", 2)[part] for part in (0, 1))
-                place = numbered_place(number.cast("long"))
+                place = _numbered_place(number.cast("long"))
             else:
                 split = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
                 place, text = _place(rank, *split, F.monotonically_increasing_id()), F.col("value")
@@ -109,6 +109,11 @@ def drop_folder(warehouse: Warehouse, drop_dir: str | None) -> Location:
     return root
 
 
+def packed_lines(warehouse: Warehouse, *names: str) -> DataFrame:
+    """What :func:`read_lines` gives for the warehouse's own drop, without restoring its files."""
+    return warehouse.lines(*names).withColumn("line_id", _numbered_place(F.col("line_id")))
+
+
 def read_lines(warehouse: Warehouse, drop_dir: str | None, *names: str) -> DataFrame:
     """The lines of files in ``drop_dir`` or, without one, of the drop that is packed in the warehouse."""
     root = drop_folder(warehouse, drop_dir)

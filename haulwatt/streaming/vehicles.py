@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,17 +205,21 @@ def stream_resume_from_archive(
 
     ``handoff_dir`` names a snapshot such as the ``handoff`` that ``rebuild_history`` writes. Without it, each
     vehicle's last metered archive message is written to ``archive_handoff`` and serves. The stream is stopped
-    after its first batch and started again from its checkpoint, as a drill of the cut-over.
+    after its first batch and started again from its checkpoint, as a drill of the cut-over. A new version
+    of the hand-off changes which live messages count, so the stream then starts over from it.
     """
     folder = output_folder(spark, out_dir)
     metered = Warehouse(spark, data_dir)["telemetry"].where(F.col(_ODOMETER).isNotNull())
     handoff = Table(Location(spark, handoff_dir) if handoff_dir else folder / "archive_handoff")
-    if not handoff_dir and not handoff.exists():
-        archived = last_messages(metered.where(F.col("ingested_by") == ARCHIVE_FEED), "soc_pct", _ODOMETER)
-        handoff.publish(to_json_lines(archived), file_format="text")
+    if not handoff_dir:
+        archive = metered.where(F.col("ingested_by") == ARCHIVE_FEED)
+        archived = to_json_lines(last_messages(archive, "soc_pct", _ODOMETER))
+        if not (handoff.exists() and archived.subtract(handoff.read()).isEmpty()):
+            handoff.publish(archived, file_format="text")
     snapshot = from_json_lines(handoff.read(), message_schema("soc_pct", _ODOMETER))
     live = metered.where(F.col("ingested_by") == LIVE_FEED).select(*LiveProgress.log_schema, "received_at")
-    replay = Replay(live, "received_at", folder / "replay", rows_per_batch)
+    cutover = folder / f"since_handoff_{crc32(str(handoff.folders()).encode()):08x}"
+    replay = Replay(live, "received_at", cutover / "replay", rows_per_batch)
     for max_batches in (1, None):
-        replay.play(partial(resumed_state_writer, snapshot=snapshot, folder=folder), max_batches=max_batches)
-    return Table(folder / "live_state").read()
+        replay.play(partial(resumed_state_writer, snapshot=snapshot, folder=cutover), max_batches=max_batches)
+    return Table(folder / "live_state").publish(Table(cutover / "live_state").read())

@@ -7,7 +7,10 @@ import time
 import pytest
 
 from haulwatt.catalog import jobs
+from haulwatt.operators.attribution import meter_legs
 from haulwatt.operators.messages import COUNTER_COLUMNS, IDENTITY
+from haulwatt.plans import dashboards
+from haulwatt.sources.warehouse import Warehouse
 
 JOBS = jobs()
 QUERIES = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
@@ -60,16 +63,17 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
     assert pushed in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["sustainability_dashboard", "leg_energy"])
-def test_metering_reads_telemetry_once_for_its_cuts_and_once_for_its_rows(spark, sample_dir, name):
-    executions = spark._jsparkSession.sharedState().statusStore()
+@pytest.mark.parametrize(
+    "build", [dashboards.sustainability, lambda tables: meter_legs(tables["telemetry"], tables["legs"])]
+)
+def test_metering_reads_telemetry_once_for_its_cuts_and_once_in_full(spark, sample_dir, monkeypatch, capsys, build):
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
 
-    def plans():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = executions.executionsList(max(executions.executionsCount() - 20, 0), 20)
-        return {listed.apply(n).executionId(): listed.apply(n).physicalPlanDescription() for n in range(listed.size())}
+    def explain_and_checkpoint(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
 
-    earlier = max(plans(), default=-1)
-    JOBS[name](spark, sample_dir).toArrow()
-    run = "".join(plan for number, plan in plans().items() if number > earlier)
-    assert len(re.findall(r"Location: .*telemetry\.parquet", run)) == 2
+    monkeypatch.setattr(frame_type, "checkpoint", explain_and_checkpoint)
+    build(Warehouse(spark, sample_dir)).explain("formatted")
+    assert len(re.findall(r"Location: .*telemetry\.parquet", capsys.readouterr().out)) == 2
