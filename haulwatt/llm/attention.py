@@ -8,6 +8,7 @@ likely each subword is within its class. Probabilities over the whole vocabulary
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,10 +17,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 # Weights and attention scores are held within these bounds, so that no exponential can overflow.
 _MAX_LOGIT = 80.0
-_MAX_ATTENTION_SCORE = 30.0
+_MAX_ATTENTION_SCORE = 40.0
 
 _START = 0
 _SCORED_WINDOWS = 160
+
+# The output layer is the widest, and stays in the processor's cache if taken this many tokens at a time.
+_OUTPUT_TOKENS = 640
+
 _ADAM_DECAYS = (0.9, 0.99)
 _ADAM_EPSILON = 1e-8
 
@@ -36,8 +41,8 @@ class Architecture:
 
     def __post_init__(self):
         are_positive = min(self.stride, self.width, self.classes) > 0
-        if not (are_positive and self.stride <= self.window and 8 <= self.embeddings < 1 << 16):
-            raise ValueError("sizes must be positive, stride at most window, and embeddings from 8 to 65,535")
+        if not (are_positive and self.width % 2 == 0 and self.stride <= self.window and 8 <= self.embeddings < 1 << 16):
+            raise ValueError("sizes must be positive, width even, stride at most window, and embeddings 8 to 65,535")
 
     @property
     def shapes(self) -> list[tuple[int, ...]]:
@@ -131,8 +136,6 @@ class _Activations(NamedTuple):
     attention: np.ndarray
     mixed: np.ndarray
     hidden: np.ndarray
-    odds: np.ndarray
-    totals: np.ndarray
 
 
 class Network:
@@ -148,105 +151,124 @@ class Network:
         self._is_visible = np.tri(shape.stride, shape.window, shape.window - shape.stride, np.float32)
         self._is_class = (vocabulary.class_counts > 0).astype(np.float32)
         self._ones = np.ones((shape.window, shape.window), np.float32)
+        self._row_starts = np.arange(_OUTPUT_TOKENS) * shape.classes
+        self._pair_numbers = np.arange(shape.embeddings * shape.width // 2).reshape(shape.embeddings, -1)
 
     def _affinity(self) -> np.ndarray:
-        """Query and key projections as one matrix, which spares projecting the keys."""
-        return self._layers.query @ self._layers.key.T / math.sqrt(self._shape.width)
+        """Query and key projections as one matrix, which spares projecting the keys. It gives base-2 scores."""
+        return self._layers.query @ self._layers.key.T / (math.sqrt(self._shape.width) * math.log(2))
 
     def _row_sums(self, scores: np.ndarray) -> np.ndarray:
         """Each row's sum in all its places. A matrix product does this faster than numpy reduces short rows."""
         return (scores.reshape(-1, self._shape.window) @ self._ones).reshape(scores.shape)
 
-    def _class_odds(self) -> np.ndarray:
-        return np.exp(self._layers.bias) * self._is_class
-
-    def _cells(self, classes: np.ndarray) -> np.ndarray:
-        """Where each row's class is in the flattened odds."""
-        return np.arange(0, len(classes) * self._shape.classes, self._shape.classes) + classes
-
-    def _forward(self, shown: np.ndarray) -> _Activations:
+    def _attend(self, shown: np.ndarray, affinity: np.ndarray) -> _Activations:
         layers, stride, width = self._layers, self._shape.stride, self._shape.width
         inputs = layers.embedding.take(shown, axis=0)
         inputs += layers.position
         latest = inputs[:, -stride:].reshape(-1, width)
-        queries = (latest @ self._affinity()).reshape(-1, stride, width)
+        queries = (latest @ affinity).reshape(-1, stride, width)
 
         keys = _transposed(inputs)
         attention = queries @ keys
-        np.clip(attention, -_MAX_ATTENTION_SCORE, _MAX_ATTENTION_SCORE, out=attention)
-        np.exp(attention, out=attention)
+        attention.clip(-_MAX_ATTENTION_SCORE, _MAX_ATTENTION_SCORE, out=attention)
+        np.exp2(attention, out=attention)
         attention *= self._is_visible
         attention /= self._row_sums(attention)
         mixed = (attention @ inputs).reshape(-1, width)
 
         hidden = mixed @ layers.value
         hidden += latest
-        np.tanh(hidden, out=hidden)
-        odds = hidden @ (layers.output / math.log(2))
-        np.exp2(odds, out=odds)
-        return _Activations(inputs, keys, latest, queries, attention, mixed, hidden, odds, odds @ self._class_odds())
+        return _Activations(inputs, keys, latest, queries, attention, mixed, np.tanh(hidden, out=hidden))
+
+    def _class_odds(self) -> np.ndarray:
+        return np.exp(self._layers.bias) * self._is_class
+
+    def _context_odds(self, hidden: np.ndarray, classes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For some tokens at a time: the factors on the class odds, and where the wanted classes are among them."""
+        output = self._layers.output / math.log(2)
+        for first in range(0, len(hidden), _OUTPUT_TOKENS):
+            some = slice(first, first + _OUTPUT_TOKENS)
+            odds = hidden[some] @ output
+            yield some, np.exp2(odds, out=odds), self._row_starts[: len(odds)] + classes[some]
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each wanted subword's probability, and zero past the end of a text."""
-        classes = self._vocabulary.class_of.take(windows.wanted)
-        result = self._vocabulary.log_share.take(windows.wanted)
-        for first in range(0, len(classes), _SCORED_WINDOWS):
-            some = slice(first, first + _SCORED_WINDOWS)
-            seen, wanted = self._forward(windows.shown[some]), classes[some].ravel()
-            logs = np.log(seen.odds.take(self._cells(wanted))) - np.log(seen.totals) + self._layers.bias.take(wanted)
-            result[some] += logs.reshape(-1, self._shape.stride)
+        classes, affinity, class_odds = self._vocabulary.class_of, self._affinity(), self._class_odds()
+        result = (self._vocabulary.log_share + self._layers.bias.take(classes)).take(windows.wanted)
+        for first in range(0, len(result), _SCORED_WINDOWS):
+            batch = slice(first, first + _SCORED_WINDOWS)
+            hidden, logs = self._attend(windows.shown[batch], affinity).hidden, result[batch].ravel()
+            for some, odds, wanted in self._context_odds(hidden, classes.take(windows.wanted[batch].ravel())):
+                logs[some] += np.log(odds.take(wanted)) - np.log(odds @ class_odds)
         result[windows.wanted < 0] = 0
         return result
 
+    def _output_slopes(self, hidden: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Fill in the gradients of the output layer, and return that of its input."""
+        slopes, class_odds = self._slopes, self._class_odds()
+        backward = _transposed(class_odds * self._layers.output)
+        d_hidden, counts = np.empty_like(hidden), (wanted >= 0).astype(np.float32)
+        # The slope of a logit is class_odds * errors * scale. The outer factors are applied to smaller matrices.
+        for some, errors, cells in self._context_odds(hidden, self._vocabulary.class_of.take(wanted)):
+            totals = errors @ class_odds
+            errors.ravel()[cells] -= totals / class_odds.take(cells - self._row_starts[: len(cells)])
+            scale = counts[some] / totals
+            scales = scale.repeat(self._shape.width).reshape(len(scale), -1)
+            slopes.bias[:] += scale @ errors
+            slopes.output[:] += (hidden[some] * scales).T @ errors
+            np.multiply(errors @ backward, scales, out=d_hidden[some])
+        slopes.bias[:] *= class_odds
+        slopes.output[:] *= class_odds
+        return d_hidden
+
     def gradient(self, shown: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of the windows' log probabilities. The next call overwrites it."""
         layers, slopes, stride, width = self._layers, self._slopes, self._shape.stride, self._shape.width
-        seen, wanted, class_odds = self._forward(shown), wanted.ravel(), self._class_odds()
-
-        # The slope of a logit is class_odds * errors * scale. The outer factors are applied to smaller matrices.
-        classes, errors = self._vocabulary.class_of.take(wanted), seen.odds
-        errors.ravel()[self._cells(classes)] -= seen.totals / class_odds.take(classes)
-        scale = (wanted >= 0) / seen.totals
-        scales = np.repeat(scale, width).reshape(-1, width)
-        slopes.bias[:] = class_odds * (scale @ errors)
-        slopes.output[:] = class_odds * ((seen.hidden * scales).T @ errors)
-        d_hidden = errors @ _transposed(class_odds * layers.output)
-        d_hidden *= scales
-        d_hidden *= 1 - np.square(seen.hidden)
+        self._gradient.fill(0)
+        affinity = self._affinity()
+        seen = self._attend(shown, affinity)
+        d_hidden = self._output_slopes(seen.hidden, wanted.ravel())
+        d_hidden *= np.subtract(1, np.square(seen.hidden, out=seen.hidden), out=seen.hidden)
 
         slopes.value[:] = seen.mixed.T @ d_hidden
-        d_mixed = (d_hidden @ _transposed(layers.value)).reshape(-1, stride, width)
+        d_mixed = np.matmul(d_hidden, _transposed(layers.value), out=seen.mixed).reshape(-1, stride, width)
         d_scores = d_mixed @ seen.keys
         d_scores -= self._row_sums(d_scores * seen.attention)
         d_scores *= seen.attention
+        d_scores *= math.log(2)
         d_queries = (d_scores @ seen.inputs).reshape(-1, width)
-        d_affinity = seen.latest.T @ d_queries / math.sqrt(width)
+        d_affinity = seen.latest.T @ d_queries / (math.sqrt(width) * math.log(2))
         slopes.query[:], slopes.key[:] = d_affinity @ layers.key, d_affinity.T @ layers.query
 
-        d_inputs = seen.attention.transpose(0, 2, 1) @ d_mixed
-        d_inputs += d_scores.transpose(0, 2, 1) @ seen.queries
-        d_hidden += d_queries @ _transposed(self._affinity())
+        d_hidden += np.matmul(d_queries, _transposed(affinity), out=seen.hidden)
+        d_inputs = np.matmul(seen.attention.transpose(0, 2, 1), d_mixed, out=seen.inputs)
+        d_inputs += np.matmul(d_scores.transpose(0, 2, 1), seen.queries, out=seen.keys.reshape(d_inputs.shape))
         d_inputs[:, -stride:] += d_hidden.reshape(-1, stride, width)
         slopes.position[:] = d_inputs.sum(axis=0)
-        rows = shown.ravel().astype(np.intp)
-        for column, values in enumerate(d_inputs.reshape(-1, width).T):
-            slopes.embedding[:, column] = np.bincount(rows, values, len(slopes.embedding))
+        # Read as complex numbers, the values are scattered two at a time.
+        pairs = self._pair_numbers.take(shown, axis=0).ravel()
+        np.add.at(slopes.embedding.view(np.complex64).ravel(), pairs, d_inputs.view(np.complex64).ravel())
         return self._gradient
 
     def learn(self, shown: np.ndarray, wanted: np.ndarray, rate: float) -> None:
-        """Take one Adam step on a batch of windows."""
-        gradient = self.gradient(shown, wanted)
+        """Take one Adam step on a batch of windows. The moments are kept as decayed sums, and updated in place."""
+        step = self.gradient(shown, wanted)
         first, second = _ADAM_DECAYS
         self._steps += 1
         # The epsilon also keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-        gradient += _ADAM_EPSILON
-        self._momentum += (1 - first) * (gradient - self._momentum)
-        self._variance += (1 - second) * (np.square(gradient) - self._variance)
-        unbiased_rate = rate * math.sqrt(1 - second**self._steps) / (1 - first**self._steps)
-        self.weights -= unbiased_rate * self._momentum / np.sqrt(self._variance + _ADAM_EPSILON)
+        step += _ADAM_EPSILON
+        self._momentum *= first
+        self._momentum += step
+        self._variance *= second
+        self._variance += np.square(step, out=step)
+        np.sqrt(np.add(self._variance, _ADAM_EPSILON / (1 - second), out=step), out=step)
+        np.divide(self._momentum, step, out=step)
+        step *= rate * (1 - first) / (1 - first**self._steps) * math.sqrt((1 - second**self._steps) / (1 - second))
+        self.weights -= step
         # Without this decay the softmax can harden on one position, from where no gradient leads away.
         self._layers.query[:] *= 1 - rate
         self._layers.key[:] *= 1 - rate
         limit = _MAX_LOGIT / (self._shape.width + 4)
-        np.clip(self._layers.output, -limit, limit, out=self._layers.output)
-        np.clip(self._layers.bias, -2 * limit, 2 * limit, out=self._layers.bias)
+        self._layers.output.clip(-limit, limit, out=self._layers.output)
+        self._layers.bias.clip(-2 * limit, 2 * limit, out=self._layers.bias)

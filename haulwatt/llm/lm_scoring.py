@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from haulwatt.llm.attention import Architecture, Network, Vocabulary, Windows
 from haulwatt.llm.frames import store
-from haulwatt.llm.subwords import read_tokenizer, shared_encoder
+from haulwatt.llm.subwords import ENCODED_BYTES, read_tokenizer, shared_encoder
 from haulwatt.llm.tasks import binary_array, flat_bytes, map_texts, slices, struct_array, take_lists
 from haulwatt.llm.unigrams import TALLY_FIELDS, Unigrams, lower_words, tally
 
@@ -136,7 +136,8 @@ def score_documents(
         encoded = binary_array(ids.astype(_id_type(n_ids)), bounds)
         return struct_array(ids=encoded, n_subwords=np.diff(bounds) + 1, **tally(coded, offsets, frequent.value))
 
-    fields = map_texts(spark, encode, f"struct<ids binary, n_subwords long, {TALLY_FIELDS}>").alias("fields")
+    returns = f"struct<ids binary, n_subwords long, {TALLY_FIELDS}>"
+    fields = map_texts(spark, encode, returns, slice_bytes=ENCODED_BYTES).alias("fields")
     row = F.monotonically_increasing_id().alias("row")
     encoded = store(texts.select("doc_id", "held_out", fields).select(row, "doc_id", "held_out", "fields.*"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulwatt.llm.frames import store
-from haulwatt.llm.subwords import SubwordEncoder, read_tokenizer, shared_encoder
+from haulwatt.llm.subwords import ENCODED_BYTES, SubwordEncoder, read_tokenizer, shared_encoder
 from haulwatt.llm.tasks import ship_library, slices, whole_text
 
 ID_BYTES = 4
@@ -29,7 +29,6 @@ ID_BYTES = 4
 _PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PLACED = pa.schema([*((name, pa.int64()) for name in _PIECE_COLUMNS), ("ids", pa.binary()), ("is_open", pa.bool_())])
 _WINDOWS_PER_BATCH = 1024
-_ENCODED_BYTES = 1 << 22
 _SERIAL_BITS = 32
 
 
@@ -105,7 +104,7 @@ def merge_leftovers(pieces: list[Piece], capacity: int, max_padding: int) -> Ite
 def _pieces(batches: Iterable[pa.RecordBatch], encoder: SubwordEncoder, capacity: int, end_id: int) -> Iterator[Piece]:
     end = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
-        for part in slices(batch["text"], _ENCODED_BYTES):
+        for part in slices(batch["text"], ENCODED_BYTES):
             ids, bounds = encoder.encode(batch["text"][part])
             for doc_id, (first, last) in zip(batch["doc_id"][part].to_pylist(), pairwise(bounds.tolist())):
                 whole = Piece(doc_id, 0, last - first + 1, ids[first:last].astype("<u4", copy=False).tobytes() + end)

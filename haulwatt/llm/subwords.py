@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from functools import lru_cache
 from itertools import chain
@@ -18,9 +19,12 @@ from haulwatt.llm.tasks import binary_array, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# Every call searches the whole memory, so it should be given about this much text.
+ENCODED_BYTES = 1 << 22
+
 _REMEMBERED_PIECES = 1 << 20
 _REMEMBERED_PIECE_BYTES = 32
-_PIECES_PER_CALL = 2048
+_PIECES_PER_RUN = 256
 _ID_LISTS = pa.list_(pa.uint32())
 
 # Characters beyond ASCII that a regular expression may take for white space, as numbers made of their UTF-8 bytes.
@@ -61,6 +65,14 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def _well_formed(texts: pa.Array) -> pa.Array:
+    """Binary texts with any malformed UTF-8 replaced."""
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
+
+
 class SubwordEncoder:
     """Cuts texts where the tokenizer would, and calls it only for pieces that are not in a bounded memory.
 
@@ -73,14 +85,17 @@ class SubwordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = self._is_plain_byte_level(json.loads(definition))
+        self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._token_bytes[number] = len(token)
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], _ID_LISTS)
 
     @staticmethod
     def _is_plain_byte_level(settings: dict) -> bool:
         splitter = settings["pre_tokenizer"] or {}
-        specials_survive = not any(
-            token["lstrip"] or token["rstrip"] or _safe_cuts(np.frombuffer(token["content"].encode(), np.uint8)).any()
+        specials_survive = all(
+            re.fullmatch(r"[\w<>|/\[\]]+", token["content"], re.ASCII) and not (token["lstrip"] or token["rstrip"])
             for token in settings["added_tokens"]
         )
         is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -88,7 +103,7 @@ class SubwordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of binary UTF-8 texts end to end, and the offsets at which each text's ids start and end."""
-        data, bounds = flat_bytes(texts)
+        data, bounds = flat_bytes(_well_formed(texts))
         cuts = _safe_cuts(data) if self._can_cut else np.zeros(len(data) + 1, bool)
         cuts[bounds] = True
         piece_bounds = np.flatnonzero(cuts)
@@ -112,12 +127,18 @@ class SubwordEncoder:
         return found
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        parts = [pa.array([], _ID_LISTS)]
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            texts = [piece.decode(errors="replace") for piece in pieces.slice(first, _PIECES_PER_CALL).to_pylist()]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.concat_arrays(parts)
+        """Pieces that meet at a safe cut are tokenized as one run, and parted again by their tokens' lengths."""
+        data, bounds = flat_bytes(pieces)
+        starts_run = ~_safe_cuts(data)[bounds] if self._can_cut else np.ones(len(bounds), bool)
+        starts_run[::_PIECES_PER_RUN] = True
+        runs = binary_array(data, bounds[starts_run]).view(pa.string()).to_pylist()
+        of_runs = [self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs]
+        ids = np.fromiter(chain.from_iterable(of_runs), np.uint32)
+        if self._can_cut:
+            offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right")
+        else:
+            offsets = np.cumsum([0, *map(len, of_runs)])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
         """A full memory keeps its older half, since frequent pieces are met early."""

@@ -60,7 +60,11 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def map_texts(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, texts: Column | None = None
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    texts: Column | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column with one value per text, which ``function`` computes for a slice of binary texts at a time.
 
@@ -70,7 +74,7 @@ def map_texts(
 
     @F.arrow_udf(returns)
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]) for part in slices(batch)])
+        return pa.concat_arrays([function(batch[part]) for part in slices(batch, slice_bytes)])
 
     return in_slices.asNondeterministic()(whole_text() if texts is None else texts)
 
