@@ -57,34 +57,36 @@ def lines_within(lines: DataFrame, cuts: DataFrame) -> DataFrame:
     return kept.repartition(*output).sortWithinPartitions(*output, "line_id").select(*output, "line_text")
 
 
-def _messages(rows: DataFrame, kind: str, record_id: Column, event_at: Column) -> DataFrame:
-    """Beside each message, ``arrived_at`` and ``copies`` tell when and how often its row reached the warehouse."""
-    counted = rows.groupBy(*rows.columns).count()
-    return counted.select(
-        F.col("vehicle_id").alias("message_key"),
-        F.lit(kind).alias("kind"),
-        record_id.alias("record_id"),
-        event_at.alias("event_at"),
-        json.encode(*json.encodable(rows.schema)).alias("body"),
-        (F.col("received_at") if "received_at" in rows.columns else event_at).alias("arrived_at"),
-        F.col("count").alias("copies"),
-    )
+def _envelope(kind: str) -> list[Column]:
+    """``message_key``, ``kind``, ``record_id`` and ``event_at`` for rows of the table that a kind is sent from."""
+    record_id, event_at = {
+        "telemetry": (F.col("event_id"), F.col("ts")),
+        "rollup": (F.col("report_date").cast("string"), midnight("report_date")),
+        "shipment": (F.concat_ws(":", "dispatch_id", "change_seq"), F.col("changed_at")),
+    }[kind]
+    columns = {"message_key": F.col("vehicle_id"), "kind": F.lit(kind), "record_id": record_id, "event_at": event_at}
+    return [value.alias(name) for name, value in columns.items()]
+
+
+def encode_rows(rows: DataFrame, kind: str, *more: Column) -> DataFrame:
+    """Every row, repeats too, as a JSON message keyed by vehicle, with any ``more`` columns."""
+    marked = rows.withColumn("message_type", F.lit(SHIPMENT_MESSAGE)) if kind == "shipment" else rows
+    return marked.select(*_envelope(kind), json.encode(*json.encodable(marked.schema)).alias("body"), *more)
 
 
 def telemetry_messages(telemetry: DataFrame) -> DataFrame:
     """Each distinct ping as a JSON message keyed by vehicle."""
-    return _messages(telemetry, "telemetry", F.col("event_id"), F.col("ts"))
+    return encode_rows(telemetry.distinct(), "telemetry")
 
 
 def rollup_messages(vehicle_days: DataFrame) -> DataFrame:
     """Each distinct daily snapshot as a JSON message keyed by vehicle."""
-    return _messages(vehicle_days, "rollup", F.col("report_date").cast("string"), midnight("report_date"))
+    return encode_rows(vehicle_days.distinct(), "rollup")
 
 
 def shipment_messages(leg_changes: DataFrame) -> DataFrame:
     """Each distinct leg change as a JSON message keyed by vehicle."""
-    marked = leg_changes.withColumn("message_type", F.lit(SHIPMENT_MESSAGE))
-    return _messages(marked, "shipment", F.concat_ws(":", "dispatch_id", "change_seq"), F.col("changed_at"))
+    return encode_rows(leg_changes.distinct(), "shipment")
 
 
 def in_key_order(messages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from haulwatt.functions.clock import midnight
 from haulwatt.operators import archive
 from haulwatt.operators.rows import broadcast_if_few, stack
 from haulwatt.operators.series import Measure, Series
@@ -97,23 +98,23 @@ def _send(warehouse: Warehouse, topic: Table) -> DataFrame:
 
     A record is delivered when the warehouse received it, and as often.
     """
-    outgoing = stack(
-        [
-            archive.telemetry_messages(warehouse["telemetry"]),
-            archive.rollup_messages(warehouse["vehicle_days"]),
-            archive.shipment_messages(warehouse["leg_changes"]),
-        ]
+    sources = {
+        "telemetry": ("telemetry", F.col("received_at")),
+        "rollup": ("vehicle_days", midnight("report_date")),
+        "shipment": ("leg_changes", F.col("received_at")),
+    }
+    deliveries = stack(
+        archive.encode_rows(warehouse[name], kind, arrived_at.alias("arrived_at"))
+        for kind, (name, arrived_at) in sources.items()
     )
     topic.create_if_missing(StructType.fromDDL(ddl(_MESSAGE)))
     sent = topic.read()
     ends = sent.groupBy("message_key").agg(F.max("key_position").alias("sent"))
-    deliveries = (
-        archive.in_key_order(outgoing.join(sent, _RECORD, "left_anti"))
-        .join(broadcast_if_few(ends), "message_key", "left")
-        .withColumn("key_position", F.coalesce("sent", F.lit(0)) + F.col("sequence_number"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    )
-    topic.publish_part(deliveries.select(*_MESSAGE), name=f"{topic.version():010d}")
+    unsent = materialize(deliveries.select(*_RECORD, "event_at").distinct().join(sent, _RECORD, "left_anti"))
+    position = (F.coalesce("sent", F.lit(0)) + F.col("sequence_number")).alias("key_position")
+    numbered = archive.in_key_order(unsent).join(broadcast_if_few(ends), "message_key", "left")
+    positions = numbered.select(*_RECORD, position)
+    topic.publish_part(deliveries.join(positions, _RECORD).select(*_MESSAGE), name=f"{topic.version():010d}")
     return topic.read()
 
 

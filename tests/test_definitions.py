@@ -23,5 +23,7 @@ def test_job_copes_with_empty_tables(spark, side_by_side, empty_dir, name):
     result = side_by_side(lambda name: JOBS[name](spark, empty_dir).toArrow())
     if name in DEFINITIONS:
         assert_same_table(result, run_sql(empty_dir, DEFINITIONS[name]))
+    elif name == "refresh_lakehouse":
+        assert set(result["rows_after"].to_pylist()) == set(result["total_after"].to_pylist()) == {0}
     else:
         assert result.num_rows == 0

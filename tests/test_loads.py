@@ -212,13 +212,17 @@ def test_a_manifest_lands_files_from_their_folders(spark, tmp_path, out_dir):
         (dimensions.topup_vehicles, "vehicles"),
     ],
 )
-def test_loading_into_the_warehouse_twice_equals_once(spark, warehouse, job, table):
-    data_dir = warehouse(**awkward_tables(seed=2))
-    versions = [Warehouse(spark, data_dir)[table]]
-    for _ in range(2):
-        job(spark, data_dir, out_dir=data_dir)
-        versions.append(Warehouse(spark, data_dir)[table])
-    original, once, twice = (Counter(map(str, records(version))) for version in versions)
+def test_loading_into_the_warehouse_twice_equals_once(spark, side_by_side, tmp_path, job, table):
+    def load_twice(job, table):
+        (tmp_path / job.__name__).mkdir()
+        data_dir = write_warehouse(tmp_path / job.__name__, **awkward_tables(seed=2))
+        versions = [Warehouse(spark, data_dir)[table]]
+        for _ in range(2):
+            job(spark, data_dir, out_dir=data_dir)
+            versions.append(Warehouse(spark, data_dir)[table])
+        return [Counter(map(str, records(version))) for version in versions]
+
+    original, once, twice = side_by_side(load_twice)
     assert once != original
     assert twice == once
 
