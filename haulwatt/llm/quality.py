@@ -24,7 +24,8 @@ REPEAT_WINDOW_WORDS = 8
 # The model is fitted on the counts of vote patterns, of which there are at most 3 to the power of this.
 MAX_RULES = 12
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, white space is that of ASCII.
+_WORD = r"\S+"
 
 # What the model believes of documents and rules before it sees any votes.
 _PRIOR_GOOD_SHARE = 0.8
@@ -59,8 +60,22 @@ RULES = (
 )
 
 
+def _hashes_of_runs(words: Column, width: int) -> Column:
+    """For each word, a hash of the ``width`` words that start there, made from the hashes of two shorter runs."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def paired(halves: Column) -> Column:
+        return F.zip_with(halves, F.slice(halves, width // 2 + 1, F.size(halves)), lambda a, b: F.xxhash64(a, b))
+
+    return let(_hashes_of_runs(words, width - width // 2), paired)
+
+
 def _repeated_words(words: Column) -> Column:
-    """The number of words inside windows that occur more than once. Equal windows meet by sorting."""
+    """The number of words inside windows that occur more than once.
+
+    Hashes clear most texts. Only where two are equal are the windows spelled out, and sorted so that twins meet.
+    """
     width = REPEAT_WINDOW_WORDS
 
     def starts_of_repeats(ordered: Column) -> Column:
@@ -74,14 +89,12 @@ def _repeated_words(words: Column) -> Column:
         gains = F.transform(starts, lambda start, i: F.least(F.lit(width), start - F.get(starts, i - 1)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, i: F.struct(text.alias("window"), i.alias("start"))))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(ordered, starts_of_repeats), covered))
+    def window(i: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, i, width)).alias("window"), i.alias("start"))
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-    return F.when(F.size(words) <= width, 0).otherwise(let(windows, count))
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - width + 1), window))
+    all_differ = (F.size(words) <= width) | (F.size(F.array_distinct(_hashes_of_runs(words, width))) == F.size(words))
+    return F.when(all_differ, 0).otherwise(let(let(ordered, starts_of_repeats), covered))
 
 
 def measure(docs: DataFrame) -> DataFrame:
