@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulwatt.llm.frames import store
+from haulwatt.llm.frames import shuffle_partitions, store
 from haulwatt.llm.tasks import ship_library, whole_text
 from haulwatt.operators.rows import broadcast_if_few
 from haulwatt.sources.workspace import output_folder
@@ -25,6 +25,7 @@ from haulwatt.sources.workspace import output_folder
 MAX_BUCKETS = 1 << 23
 
 _MIN_BUCKETS = 256
+_MIN_TASK_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 128
 
 
@@ -76,7 +77,8 @@ def write_shards(
     key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text").alias("key")
     size = F.octet_length(whole_text()) + _ROW_OVERHEAD_BYTES
     weights = store(docs.groupBy(key).agg(F.count("*").alias("rows"), F.sum(size).alias("bytes")))
-    n_buckets = max(_MIN_BUCKETS, math.ceil((weights.agg(F.sum("bytes")).first()[0] or 0) / bucket_bytes))
+    total_bytes = weights.agg(F.sum("bytes")).first()[0] or 0
+    n_buckets = max(_MIN_BUCKETS, math.ceil(total_bytes / bucket_bytes))
     if n_buckets > MAX_BUCKETS:
         raise ValueError(f"the corpus needs {n_buckets} buckets, and {MAX_BUCKETS} is the most; raise bucket_bytes")
 
@@ -94,7 +96,11 @@ def write_shards(
         return pa.table({"record": rows["record"].take(order), "shard": shard, "slot": positions - before_shard[shard]})
 
     schema = StructType([records.schema["record"]]).add("shard", "integer").add("slot", "long")
-    buckets = records.withColumn("bucket", F.pmod("key", F.lit(n_buckets))).groupBy("bucket")
+    # A task takes neighbouring buckets, so that tasks are equally full and each writes to few shards.
+    n_tasks = min(shuffle_partitions(spark), n_buckets, total_bytes // _MIN_TASK_BYTES + 1)
+    scattered = records.withColumn("bucket", F.pmod("key", F.lit(n_buckets)))
+    dealt = scattered.withColumn("task", F.floor(F.col("bucket") * n_tasks / n_buckets).cast("int"))
+    buckets = dealt.repartitionById(n_tasks, "task").groupBy("bucket", "task")
     placed = buckets.applyInArrow(shuffle_bucket, schema).select("record.*", "slot", "shard")
     folder = output_folder(spark, out_dir)
     placed.sortWithinPartitions("shard", "slot").write.parquet(folder.path, partitionBy="shard", compression="zstd")
