@@ -174,7 +174,8 @@ def fit_language_model(
         sample = store(drawn.distinct())
         sides = [(lang, n, sign) for n, duel in enumerate(duels) for sign, side in zip((1, -1), duel) for lang in side]
         roles = spark.createDataFrame(pa.table(list(zip(*sides)), names=["lang", "machine", "sign"]))
-        shown = sample.join(F.broadcast(roles), "lang").repartition(4 * len(duels), "machine")
+        assigned = sample.join(F.broadcast(roles), "lang").withColumn("machine", F.col("machine").cast("int"))
+        shown = assigned.repartitionById(len(duels), "machine")
         machines = _first_drawn(shown, ["machine", "sign"], sample_texts, sample_bytes).groupBy("machine")
         for machine, fitted in machines.applyInArrow(_fit_machine, "machine int, weights binary").collect():
             weights[:, machine] = np.frombuffer(fitted, np.float32)
