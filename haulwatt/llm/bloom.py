@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.llm.frames import store
-from haulwatt.llm.tasks import ship_library
+from haulwatt.llm.tasks import prepare_tasks
 
 _HASHES_PER_WORD = 2
 _MASK_BITS = 24
@@ -80,7 +80,7 @@ def twice_seen_filter(
 
     A filter that would be larger is folded onto itself. That adds false positives, but loses nothing.
     """
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     n_words = min(_power_of_two(expected_hashes // _HASHES_PER_WORD), 1 << 64 - _MASK_BITS)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulwatt.llm.frames import shuffle_partitions, store, with_group_extreme
-from haulwatt.llm.tasks import ship_library
+from haulwatt.llm.tasks import prepare_tasks
 from haulwatt.operators.rows import broadcast_if_few
 from haulwatt.sources.workspace import output_folder
 
@@ -116,7 +116,7 @@ def build_index(captures: DataFrame, out_dir: str | None = None, part_rows: int
     at most. ``out_dir`` must not exist, and defaults to a new folder in the shared one.
     """
     spark = captures.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     entries = store(captures.select(*ENTRY_COLUMNS, F.unix_micros("captured_at").alias("time_key")))
     count = entries.count()
     parts = max(math.ceil(count / part_rows), min(shuffle_partitions(spark), count // _MIN_PART_ROWS), 1)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatt.llm.frames import store, unused_name, with_fields
-from haulwatt.llm.tasks import map_texts, ship_library, whole_text
+from haulwatt.llm.tasks import map_texts, prepare_tasks, whole_text
 from haulwatt.llm.words import MIXER, WordBuffer, split_words
 
 UNDETERMINED = "und"
@@ -150,7 +150,7 @@ def fit_language_model(
     not depend on partitioning.
     """
     spark = labelled.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     usable = labelled.where(_has_letter()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     usable = usable.where(F.col("lang") != UNDETERMINED).withColumn("hash", F.xxhash64("text"))
     sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("hash")).limit(MAX_MACHINES + 2).collect())

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulwatt.llm.frames import store
 from haulwatt.llm.subwords import ENCODED_BYTES, SubwordEncoder, read_tokenizer, shared_encoder
-from haulwatt.llm.tasks import ship_library, slices, whole_text
+from haulwatt.llm.tasks import prepare_tasks, slices, whole_text
 
 ID_BYTES = 4
 
@@ -109,6 +109,7 @@ def _pieces(batches: Iterable[pa.RecordBatch], encoder: SubwordEncoder, capacity
             for doc_id, (first, last) in zip(batch["doc_id"][part].to_pylist(), pairwise(bounds.tolist())):
                 whole = Piece(doc_id, 0, last - first + 1, ids[first:last].astype("<u4", copy=False).tobytes() + end)
                 yield from (whole.part(start, start + capacity) for start in range(0, whole.length, capacity))
+        pa.default_memory_pool().release_unused()
 
 
 def _placed(windows: Iterable[tuple[list[Piece], bool]], producer: int) -> Iterator[pa.RecordBatch]:
@@ -145,7 +146,7 @@ def pack_documents(
     """
     if min(capacity, open_windows, merged_partitions) < 1 or max_padding < 0:
         raise ValueError("capacity, open_windows and merged_partitions must be positive, and max_padding not negative")
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulwatt.llm.frames import shuffle_partitions, store
-from haulwatt.llm.tasks import ship_library, whole_text
+from haulwatt.llm.tasks import prepare_tasks, whole_text
 from haulwatt.operators.rows import broadcast_if_few
 from haulwatt.sources.workspace import output_folder
 
@@ -73,7 +73,7 @@ def write_shards(
     if min(shards, bucket_bytes) < 1 or seed < 0:
         raise ValueError("shards and bucket_bytes must be positive, and seed not negative")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text").alias("key")
     size = F.octet_length(whole_text()) + _ROW_OVERHEAD_BYTES
     weights = store(docs.groupBy(key).agg(F.count("*").alias("rows"), F.sum(size).alias("bytes")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from haulwatt.llm.components import connected_components
 from haulwatt.llm.frames import attach, row_key, shuffle_partitions, store, unused_name, with_group_extreme
-from haulwatt.llm.tasks import map_texts, ship_library
+from haulwatt.llm.tasks import map_texts, prepare_tasks
 
 HASH_SEED = 42
 MAX_DISTANCE = 3
@@ -77,7 +77,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
     spark = fingerprints.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(batch["members"], max_distance) for batch in batches)

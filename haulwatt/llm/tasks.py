@@ -22,6 +22,10 @@ from haulwatt.sources.workspace import new_folder
 # Working arrays are a few dozen times the size of the text they describe.
 SLICE_BYTES = 1 << 21
 
+# Spark and the Python worker each hold two copies of an Arrow batch, and Spark's default is 64 MiB.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 _LIBRARY = Path(__file__).parents[1]
 _shipping = threading.Lock()
 
@@ -35,8 +39,11 @@ def _archive() -> bytes:
     return content.getvalue()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library where it is not installed. One from ``--py-files`` is there already."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let executors import this library, and keep Arrow batches small unless the session has its own limit."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    # A library that runs from an archive came with --py-files, and is there already.
     if not _LIBRARY.is_dir():
         return
     with _shipping:
@@ -70,11 +77,13 @@ def map_texts(
 
     It is declared non-deterministic only so that Spark does not evaluate it once more for a filter.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
 
     @F.arrow_udf(returns)
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]) for part in slices(batch, slice_bytes)])
+        results = pa.concat_arrays([function(batch[part]) for part in slices(batch, slice_bytes)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return in_slices.asNondeterministic()(whole_text() if texts is None else texts)
 

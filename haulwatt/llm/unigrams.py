@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.llm.frames import store
-from haulwatt.llm.tasks import ship_library, slices, whole_text
+from haulwatt.llm.tasks import prepare_tasks, slices, whole_text
 
 TALLY_FIELDS = "n_words long, n_frequent long, frequent_logs double, rare_words array<binary>"
 
@@ -74,7 +74,7 @@ class Unigrams:
     @classmethod
     def count(cls, docs: DataFrame, max_frequent: int = 1 << 19) -> Unigrams:
         """Count every word of every ``text``. The end of a text is a token too."""
-        ship_library(docs.sparkSession)
+        prepare_tasks(docs.sparkSession)
         partial = docs.select(whole_text().alias("text")).mapInArrow(_count_words, "word binary, count long")
         counts = store(partial.groupBy("word").agg(F.sum("count").alias("count")))
         magnitude = F.length(F.bin("count"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulwatt.llm.frames import attach, store, with_group_extreme
-from haulwatt.llm.tasks import SLICE_BYTES, ship_library, slices, whole_text
+from haulwatt.llm.tasks import SLICE_BYTES, prepare_tasks, slices, whole_text
 from haulwatt.llm.warc_format import (
     CorruptArchive,
     Record,
@@ -142,7 +142,7 @@ def write_archives(
     under new names, and only the files of attempts that Spark commits are listed, so read archives by that list.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     folder = output_folder(spark, out_dir)
     folder.make_folder()
     uri = folder.uri.rstrip("/")
@@ -223,7 +223,7 @@ def read_archives(files: DataFrame, with_payloads: bool = False) -> DataFrame:
     ``offset`` and ``length``, and if wanted a response's ``payload``. Page ids are null in other tools' archives.
     Responses are checked against their digests, and damage fails the job with :class:`CorruptArchive`.
     """
-    ship_library(files.sparkSession)
+    prepare_tasks(files.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):

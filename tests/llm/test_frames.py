@@ -30,6 +30,15 @@ def test_the_jobs_are_commands_with_typed_options():
     assert len(JOBS) == 10 and (arguments.command, arguments.seed) == ("shuffled_shards", 7)
 
 
+def test_a_sessions_own_batch_limit_is_respected(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(setting, "1000")
+    for session in (plain, tuned):
+        tasks.prepare_tasks(session)
+    assert (plain.conf.get(setting), tuned.conf.get(setting)) == (str(8 << 20), "1000")
+
+
 def test_slices_are_bounded_and_keep_every_text_whole():
     texts = pa.array([b"x" * length for length in (4, 4, 4, 30, 0, 0, 9, 9)])
     assert [(part.start, part.stop) for part in tasks.slices(texts, 10)] == [(0, 3), (3, 4), (4, 7), (7, 8)]
