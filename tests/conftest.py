@@ -14,6 +14,7 @@ def spark():
     """The session's time zone is far from UTC on purpose: no result may depend on it."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

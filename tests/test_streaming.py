@@ -2,6 +2,8 @@
 
 import random
 import time
+import uuid
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -97,24 +99,43 @@ def test_a_rerun_over_a_grown_table_equals_a_fresh_run(spark, side_by_side, half
     assert_matches_definition(side_by_side(run_twice), job.__name__, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def failing_dir(tmp_path_factory):
+    """Makes output folders in which the second write of a stream's main table fails, before or after its commit."""
+    replace_days, commits, calls = DailyTable.replace_days, {}, Counter()
+    root = tmp_path_factory.mktemp("failing")
+
+    def fail_in_second_batch(table, *arguments):
+        folder = Path(table.location.path).parent
+        calls[table.location.path] += 1
+        fails = folder in commits and type(table) is DailyTable and calls[table.location.path] == 2
+        if not fails or commits[folder]:
+            replace_days(table, *arguments)
+        if fails:
+            raise ConnectionError("the application died")
+
+    def make(is_committed):
+        folder = root / uuid.uuid4().hex
+        commits[folder] = is_committed
+        return str(folder)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DailyTable, "replace_days", fail_in_second_batch)
+        yield make
+
+
 @pytest.mark.parametrize(
     "job", [legs.stream_customer_otif, faults.stream_throttle_alerts, vehicles.stream_vehicle_state]
 )
 @pytest.mark.parametrize("is_committed", [False, True])
-def test_a_batch_that_fails_halfway_is_retried_cleanly(spark, awkward_dir, out_dir, monkeypatch, job, is_committed):
-    replace_days, calls = DailyTable.replace_days, []
-
-    def fail_in_second_batch(*arguments):
-        calls.append(arguments)
-        if len(calls) != 2 or is_committed:
-            replace_days(*arguments)
-        if len(calls) == 2:
-            raise ConnectionError("the application died")
-
-    monkeypatch.setattr(DailyTable, "replace_days", fail_in_second_batch)
-    with pytest.raises(StreamingQueryException):
-        job(spark, awkward_dir, out_dir)
-    assert_matches_definition(job(spark, awkward_dir, out_dir), job.__name__, awkward_dir)
+def test_a_batch_that_fails_halfway_is_retried(spark, side_by_side, awkward_dir, failing_dir, job, is_committed):
+    def fail_and_retry(job, is_committed):
+        out_dir = failing_dir(is_committed)
+        with pytest.raises(StreamingQueryException):
+            job(spark, awkward_dir, out_dir)
+        return job(spark, awkward_dir, out_dir)
+
+    assert_matches_definition(side_by_side(fail_and_retry), job.__name__, awkward_dir)
 
 
 @pytest.fixture(scope="module")
