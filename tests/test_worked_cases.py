@@ -540,6 +540,16 @@ CASES = {
         [(day(0), at(0), at(86_399), 9), (day(1), at(86_400), at(86_400), 10)],
         telemetry=[meter(0, 1), meter(86_400, 10), meter(86_399, 9, received_at=at(days=30))],
     ),
+    "stream_apply_leg_changes": case(
+        "dispatch_id change_seq actual_arrival_at",
+        [("a", 2, at(7)), ("b", 3, None)],
+        leg_changes=[
+            leg_change("a", 2, actual_arrival_at=at(7)),
+            leg_change("b", 2, actual_arrival_at=at(7)),
+            leg_change("a", 1, received_at=at(days=9)),
+            leg_change("b", 3, received_at=at(days=9)),
+        ],
+    ),
     "stream_customer_otif": case(
         "customer_id leg_count open_count overdue_count settled_count otif_ratio",
         [("C1", 2, 2, 1, 0, None), ("C2", 1, 0, 0, 1, 1)],
