@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from array import array
 from bisect import bisect_right
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,15 +51,19 @@ class BenchmarkIndex:
         self._items, starts, ends = np.array(windows, np.int32).reshape(-1, 3).T
         self._patterns = PatternSet(source, starts, ends)
 
+    def _ids_of(self, windows: Iterable[list[int]]) -> list[str]:
+        items = set(self._items[list(chain.from_iterable(windows))].tolist())
+        return sorted({self._item_ids[item] for item in items} - {None})
+
     def search(self, texts: pa.Array) -> pa.Array:
         """Per text: its number of words, the ranges of words inside any window, and the items of those windows."""
         buffer = WordBuffer(texts.to_pylist())
         bounds = buffer.bounds.tolist()
-        items, places = [set() for _ in range(len(texts))], set()
-        for pattern, start, end in self._patterns.occurrences(buffer):
-            items[bisect_right(bounds, start) - 1].add(self._item_ids[self._items[pattern]])
-            places.add((start, end - 1))
-        first_spaces, last_spaces = np.array(list(places), np.int64).reshape(-1, 2).T
+        found, places = [{} for _ in range(len(texts))], []
+        for equal_windows, start, end in self._patterns.occurrences(buffer):
+            found[bisect_right(bounds, start) - 1][equal_windows[0]] = equal_windows
+            places.append((start, end - 1))
+        first_spaces, last_spaces = np.array(places, np.int64).reshape(-1, 2).T
         (owners, starts), (_, ends) = buffer.locate(first_spaces), buffer.locate(last_spaces)
         spans = [[] for _ in range(len(texts))]
         for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
@@ -67,7 +71,7 @@ class BenchmarkIndex:
         return struct_array(
             n_words=buffer.word_counts,
             spans=pa.array(map(_united, spans), _SPANS),
-            item_ids=pa.array([sorted(found - {None}) for found in items], pa.list_(pa.string())),
+            item_ids=pa.array([self._ids_of(of_text.values()) for of_text in found], pa.list_(pa.string())),
         )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 
@@ -53,15 +55,17 @@ class _ShiftTable:
             cursors, limits = cursors[inside], limits[inside]
         return np.concatenate(stops)
 
-    def candidates(self, text: WordBuffer) -> Iterator[tuple[int, list[int]]]:
-        """Positions of the text, each with the patterns that may end there."""
+    def candidates(self, text: WordBuffer) -> Iterator[tuple[np.ndarray, list[int]]]:
+        """Buckets of patterns, each with the positions of the text at which they may end."""
         stops = self._stops(text)
         keys = self._bucket_keys(text, stops)
         firsts = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         filled = self._keys[firsts] == keys
         lasts = np.searchsorted(self._keys, keys[filled], "right")
+        stops_of = defaultdict(list)
         for stop, first, last in zip(stops[filled].tolist(), firsts[filled].tolist(), lasts.tolist()):
-            yield stop, self._patterns[first:last].tolist()
+            stops_of[first, last].append(stop)
+        return ((self._patterns[first:last], ends) for (first, last), ends in stops_of.items())
 
 
 class PatternSet:
@@ -76,11 +80,20 @@ class PatternSet:
             _ShiftTable(source, group, ends[group], min(int(lengths[group].min()), _MAX_REACH)) for group in groups
         ]
 
-    def occurrences(self, text: WordBuffer) -> Iterator[tuple[int, int, int]]:
-        """Every occurrence, overlapping ones too, as the pattern's index and its start and end in the text."""
+    def _by_spelling(self, patterns: np.ndarray) -> dict[bytes, list[int]]:
+        spelled = defaultdict(list)
+        for pattern, start, end in np.column_stack([patterns, self._starts[patterns], self._ends[patterns]]).tolist():
+            spelled[self._data[start:end]].append(pattern)
+        return spelled
+
+    def occurrences(self, text: WordBuffer) -> Iterator[tuple[list[int], int, int]]:
+        """Every occurrence, overlapping ones too: the indexes of the patterns spelled that way, its start and its end.
+
+        A position costs one comparison per length in its bucket, however many patterns share their ending.
+        """
         for table in self._tables:
-            for end, patterns in table.candidates(text):
-                for pattern in patterns:
-                    wanted = self._data[self._starts[pattern] : self._ends[pattern]]
-                    if text.data.endswith(wanted, 0, end):
-                        yield pattern, end - len(wanted), end
+            for bucket, ends in table.candidates(text):
+                spelled = self._by_spelling(bucket)
+                for end, length in product(ends, set(map(len, spelled))):
+                    if length <= end and (patterns := spelled.get(text.data[end - length : end])):
+                        yield patterns, end - length, end

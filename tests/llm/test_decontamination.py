@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,7 +49,24 @@ def test_the_search_finds_what_trying_every_position_finds(texts, ranges):
         for at in range(text.size)
         if text.data.startswith(source.data[start : start + length], at)
     ]
-    assert sorted(PatternSet(source, starts, starts + lengths).occurrences(text)) == expected
+    found = PatternSet(source, starts, starts + lengths).occurrences(text)
+    assert sorted((number, start, end) for numbers, start, end in found for number in numbers) == expected
+
+
+def test_equal_patterns_are_reported_together_once_per_occurrence():
+    source, text = WordBuffer([b"choose one answer"] * 1_000), WordBuffer([b"choose one answer now " * 50])
+    found = PatternSet(source, source.bounds[:-1], source.bounds[1:]).occurrences(text)
+    assert [len(numbers) for numbers, _, _ in found] == [1_000] * 50
+
+
+def test_items_that_share_a_template_are_told_apart():
+    template = " ".join(WORDS[:12])
+    index = decontamination.BenchmarkIndex([(str(n), f"q{n} {template} end".encode()) for n in range(5_000)], 13)
+    texts = [f"other {template} " * 2_000, f"q4321 {template}", f"{template} end " * 2_000]
+    near_miss, one_item, every_item = index.search(pa.array(texts, pa.binary())).to_pylist()
+    assert (near_miss["spans"], near_miss["item_ids"]) == ([], [])
+    assert (one_item["spans"], one_item["item_ids"]) == ([{"start": 0, "end": 13}], ["4321"])
+    assert (every_item["spans"], len(every_item["item_ids"])) == ([{"start": 0, "end": 26_000}], 5_000)
 
 
 def test_hits_are_counted_by_whole_words_against_a_twentieth(spark, corpus):
