@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from haulwatt.llm.tasks import prepare_tasks, slices, whole_text
 
 TALLY_FIELDS = "n_words long, n_frequent long, frequent_logs double, rare_words array<binary>"
 
-_FREQUENT_WORD_BYTES = 48
+# A frequent word takes one place in the broadcast for every this many bytes, rounded up.
+_PLACE_BYTES = 48
+
 _COUNTED_BYTES = 1 << 23
 
 
@@ -73,19 +76,24 @@ class Unigrams:
 
     @classmethod
     def count(cls, docs: DataFrame, max_frequent: int = 1 << 19) -> Unigrams:
-        """Count every word of every ``text``. The end of a text is a token too."""
+        """Count every word of every ``text``. The end of a text is a token too.
+
+        The ``max_frequent`` places go to the words with the most occurrences per place, so that a long one, such as
+        a URL in every footer, does not become a hot key either.
+        """
         prepare_tasks(docs.sparkSession)
         partial = docs.select(whole_text().alias("text")).mapInArrow(_count_words, "word binary, count long")
         counts = store(partial.groupBy("word").agg(F.sum("count").alias("count")))
-        magnitude = F.length(F.bin("count"))
-        levels = sorted(counts.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
-        too_many = np.cumsum([distinct for _, distinct, _ in levels]) > max_frequent
-        cut_off = max((level for (level, _, _), is_over in zip(levels, too_many) if is_over), default=0)
-        is_frequent = (magnitude > cut_off) & (F.octet_length("word") <= _FREQUENT_WORD_BYTES)
+        places = F.ceil(F.octet_length("word") / _PLACE_BYTES)
+        magnitude = F.length(F.bin(F.floor(F.col("count") / places)))
+        sums = F.sum(places).alias("places"), F.count("*").alias("distinct"), F.sum("count").alias("total")
+        levels = sorted(counts.groupBy(magnitude.alias("magnitude")).agg(*sums).collect(), reverse=True)
+        too_many = np.cumsum([level.places for level in levels]) > max_frequent
+        is_frequent = magnitude > max((level.magnitude for level in compress(levels, too_many)), default=0)
         table = counts.where(is_frequent).toArrow()
         frequent = pa.record_batch([column.combine_chunks() for column in table.columns], names=table.column_names)
         n_texts = docs.count()
-        n_words, n_distinct = sum(total for _, _, total in levels), sum(distinct for _, distinct, _ in levels)
+        n_words, n_distinct = sum(level.total for level in levels), sum(level.distinct for level in levels)
         return cls(frequent, counts.where(~is_frequent), n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
 
     def score(self, tallies: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from haulwatt.llm import jobs, lm_scoring
 from haulwatt.llm.attention import Architecture, Layers, Network, Vocabulary
+from haulwatt.llm.unigrams import Unigrams
 from tests.llm.corpus import document, frame, lower_ascii, odd_documents, prose
-from tests.support import records
+from tests.support import records, values
 
 SMALL = Architecture(window=6, stride=4, width=8, classes=8, embeddings=16)
 
@@ -105,6 +106,14 @@ def test_the_baseline_is_exact_on_odd_rows(spark, corpus):
     assert_baseline(records(jobs.language_model_scores(spark, corpus(documents=rows))), expected)
 
 
+def test_a_long_word_is_broadcast_only_if_it_is_frequent_for_its_size(spark):
+    url, blob = "https://example.org/" + "path/" * 20, "x" * 5_000
+    rows = [document(n, f"{url} word{n} {blob if n < 50 else ''}") for n in range(300)]
+    unigrams = Unigrams.count(frame(spark, rows), max_frequent=10)
+    assert unigrams.frequent.to_pylist() == [{"word": url.encode(), "count": 300}]
+    assert values(unigrams.rare, "count") == [1] * 300 + [50]
+
+
 def test_held_out_prose_scores_above_its_scrambled_twin_and_teaches_nothing(spark):
     rows = [document(n, "the quick brown fox jumps over my lazy dog " * 30 + prose(n, 9)) for n in range(600)]
     fluent = "the quick brown fox jumps over my lazy dog " * 5
