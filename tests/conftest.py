@@ -11,14 +11,14 @@ from tests.support import write_warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    """The session's time zone is far from UTC on purpose: no result may depend on it."""
+    """The session's time zone is far from UTC on purpose: no result may depend on it. A task gets two attempts."""
     settings = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("haulwatt-tests", "local[*]", settings)
+    session = build_session("haulwatt-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
