@@ -45,6 +45,10 @@ def _current_leg() -> Column:
     return F.when(changed.isNull() | is_stale, F.col("archived")).otherwise(changed)
 
 
+def _per_leg(images: DataFrame) -> DataFrame:
+    return images.groupBy("dispatch_id").agg(*(F.max(name).alias(name) for name in ("archived", "change")))
+
+
 def _per_vehicle(legs: DataFrame, *group: str) -> DataFrame:
     return legs.groupBy("vehicle_id", *group).agg(F.max("leg").alias("leg"), F.sum("closed").alias("closed"))
 
@@ -54,6 +58,7 @@ class FleetBoard:
 
     A copy with a lower sequence number can still withdraw what the board shows, so every ping and leg keeps one
     narrow row. The board is made from subtotals per vehicle, of which a batch redoes only the periods it changes.
+    An archive that has been written anew replaces the one before it, and what the topic has brought stays.
     """
 
     def __init__(self, folder: Location, archive: Location, dialects: DataFrame):
@@ -61,16 +66,21 @@ class FleetBoard:
         self._handoff = Table(folder / "board_handoff")
         self._pings = DailyTable(folder / "board_pings", utc_date("ts"))
         self._legs = DailyTable(folder / "board_legs", F.trunc(utc_date(_current_leg()["dispatched_at"]), "week"))
-        if not self.table.exists():
+        outputs = (Table(archive / name) for name in ("handoff", "shipments"))
+        edition, origin = str([output.folders() for output in outputs]), Table(folder / "board_origin")
+        if not origin.exists() or origin.read().first().edition != edition:
             self._start_from(archive)
+            origin.publish(folder.spark.range(1, numPartitions=1).select(F.lit(edition).alias("edition")))
 
     def _start_from(self, archive: Location) -> None:
         handoff = self._handoff.publish(_archived(archive, "handoff", message_schema(*_POSITION)))
         self._pings.create_if_missing(handoff.withColumn("sequence_number", F.lit(None).cast("long")).schema)
         no_change = F.lit(None).cast(f"struct<change_seq bigint, preference bigint, leg struct<{ddl(_LEG)}>>")
         shipments = _archived(archive, "shipments", _LEG)
-        archived = F.struct(*_LEG).alias("archived")
-        self._legs.replace_days(shipments.select("dispatch_id", archived, no_change.alias("change")))
+        legs = shipments.select("dispatch_id", F.struct(*_LEG).alias("archived"), no_change.alias("change"))
+        if self._legs.exists():
+            legs = _per_leg(stack([legs, self._legs.read().drop("archived").where(F.col("change").isNotNull())]))
+        self._legs.replace_days(legs)
         self._publish(self._last_pings(), self._last_legs())
 
     def _last_pings(self) -> DataFrame:
@@ -112,14 +122,11 @@ class FleetBoard:
             return self._last_pings()
 
         def merge_changes() -> DataFrame:
-            def newest(rows: DataFrame) -> DataFrame:
-                return rows.groupBy("dispatch_id").agg(*(F.max(name).alias(name) for name in ("archived", "change")))
-
             earliest_copy_first = F.bitwise_not("sequence_number").alias("preference")
             change = F.struct("change_seq", earliest_copy_first, F.struct(*_LEG).alias("leg"))
             not_archived = F.lit(None).cast(f"struct<{ddl(_LEG)}>").alias("archived")
             changes = decode_leg_changes(messages).select("dispatch_id", not_archived, change.alias("change"))
-            self._legs.upsert(materialize(changes), newest, movable_key=["dispatch_id"])
+            self._legs.upsert(materialize(changes), _per_leg, movable_key=["dispatch_id"])
             return self._last_legs()
 
         self._publish(*concurrently(self._folder.spark, [merge_pings, merge_changes]))
@@ -140,12 +147,12 @@ def stream_live_fleet_board(
 ) -> DataFrame:
     """Continue the written archive on the live topic: keep each vehicle's position and leg, and close open legs.
 
-    The board starts from the hand-off and shipments in ``archive_dir``. Without one, the first run writes an
-    archive to ``out_dir/history``.
+    The board starts from the hand-off and shipments in ``archive_dir``. Without one, each run writes an
+    archive to ``out_dir/history``. A later run takes in both a newer archive and the messages added since.
     """
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
     archive, board = Location(spark, archive_dir) if archive_dir else folder / "history", Table(folder / "fleet_board")
-    if not archive_dir and not board.exists():
+    if not archive_dir:
         rebuild_history(spark, data_dir, archive.path)
     writer = partial(board_writer, archive=archive, dialects=warehouse.lookups.dialects(), folder=folder)
     replay = Replay(warehouse["hub_messages"], "enqueued_at", folder / "replay", rows_per_batch)

@@ -90,9 +90,6 @@ def half_dir(tmp_path_factory):
 def test_a_rerun_over_a_grown_table_equals_a_fresh_run(spark, side_by_side, half_dir, awkward_dir, out_dir, job):
     def run_twice(job):
         options = {"out_dir": f"{out_dir}/{job.__name__}", "rows_per_batch": 10_000}
-        if job is board.stream_live_fleet_board:
-            exports.rebuild_history(spark, awkward_dir, f"{out_dir}/history", stage="pings")
-            options["archive_dir"] = f"{out_dir}/history"
         job(spark, half_dir, **options)
         return job(spark, awkward_dir, **options)
 
@@ -237,6 +234,23 @@ def test_the_board_closes_archived_legs_and_withdraws_a_superseded_ping(spark, w
     assert values(fleet.table.read(), *columns) == [("handoff", 40, "open", at(7), 1)]
 
 
+def test_the_board_takes_up_a_newer_archive_and_keeps_what_the_topic_brought(spark, warehouse, out_dir):
+    arrival = leg("second", 60, actual_arrival_at=at(90), message_type="shipment", change_seq=2)
+    live_dir, archive_dir = warehouse(hub_messages=hub_messages([arrival])), f"{out_dir}/archive"
+
+    def shown(**archived):
+        if archived:
+            exports.rebuild_history(spark, warehouse(**archived), archive_dir, stage="pings")
+        result = board.stream_live_fleet_board(spark, live_dir, out_dir, archive_dir)
+        return values(result, "soc_pct", "dispatch_id", "actual_arrival_at", "closed_since_handoff")
+
+    assert shown(telemetry=[ping(soc_pct=40.0)], legs=[leg("withdrawn", 99)]) == [(40, "withdrawn", None, 0)]
+    assert shown(telemetry=[ping(70, soc_pct=35.0)], legs=[leg("second", 60)]) == [(35, "second", at(90), 1)]
+    version = published(spark, out_dir, "board_legs").version()
+    assert shown() == [(35, "second", at(90), 1)]
+    assert published(spark, out_dir, "board_legs").version() == version
+
+
 def test_held_messages_are_reported_and_released_once_with_their_bodies(spark, out_dir):
     def deliver(*positions):
         rows = [("V1", n, "telemetry", f"r{n}", at(), at(n), f"body {n}") for n in positions]
