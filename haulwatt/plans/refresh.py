@@ -19,7 +19,7 @@ from haulwatt.plans import dashboards
 from haulwatt.plans.loads import write_changed_days
 from haulwatt.plans.reporting import report
 from haulwatt.sources import schemas
-from haulwatt.sources.drop import packed_lines
+from haulwatt.sources.drop import packed_lines, read_lines
 from haulwatt.sources.paths import Location
 from haulwatt.sources.records import screened, with_reasons
 from haulwatt.sources.tables import DailyTable, Table
@@ -34,6 +34,10 @@ _DASHBOARDS: dict[str, tuple[str, Callable[[Warehouse], DataFrame]]] = {
 }
 
 
+def _lines(given: Warehouse, drop_dir: str | None, *names: str) -> DataFrame:
+    return read_lines(given, drop_dir, *names) if drop_dir else packed_lines(given, *names)
+
+
 def _checked(rows: DataFrame, table: str) -> DataFrame:
     """Reject the rows that lack a value which later jobs rely on."""
     return with_reasons(rows, {f"null_{name}": F.col(name).isNull() for name in schemas.NEVER_NULL[table]})
@@ -44,10 +48,10 @@ def _refresh_vehicles(given: Warehouse, folder: Location) -> DataFrame:
     return Table(folder / "vehicles").publish(merged.select(*schemas.VEHICLES))
 
 
-def _refresh_telemetry(given: Warehouse, folder: Location) -> DataFrame:
+def _refresh_telemetry(given: Warehouse, folder: Location, dropped: DataFrame) -> DataFrame:
     """A line counts as received at its own time, so that a second run gives the same table."""
     aliases, table = given.lookups.dialects(), ping_table(folder / "telemetry")
-    lines = _checked(dialects.parse_pings(packed_lines(given, *PING_FILES), "line_text", aliases), "telemetry")
+    lines = _checked(dialects.parse_pings(dropped, "line_text", aliases), "telemetry")
     bodies = _checked(dialects.parse_ping_bodies(given.bodies(), aliases), "telemetry")
     is_ahead = {"future": untimeliness("enqueued_at")["future"]}
     bodies = with_reasons(bodies, is_ahead).withColumnRenamed("body", "line_text")
@@ -63,16 +67,16 @@ def _refresh_telemetry(given: Warehouse, folder: Location) -> DataFrame:
     return table.read()
 
 
-def _refresh_legs(given: Warehouse, folder: Location) -> DataFrame:
-    lines = _checked(FACTS["legs"].parse(packed_lines(given, SHIPMENT_FILE)), "legs")
+def _refresh_legs(given: Warehouse, folder: Location, dropped: DataFrame) -> DataFrame:
+    lines = _checked(FACTS["legs"].parse(dropped), "legs")
     with screened(lines, Table(folder / "shipment_quarantine")) as loaded:
         merged = ledger.merge_changes(archive.apply_lines(given["legs"], loaded, ["dispatch_id"]), given["leg_changes"])
         table = DailyTable(folder / "legs", utc_date("dispatched_at"))
         return write_changed_days(given, table, "legs", merged.select(*schemas.LEGS))
 
 
-def _refresh_history(given: Warehouse, folder: Location, telemetry: DataFrame) -> DataFrame:
-    lines = _checked(FACTS["vehicle_days"].parse(packed_lines(given, ROLLUP_FILE)), "vehicle_days")
+def _refresh_history(given: Warehouse, folder: Location, dropped: DataFrame, telemetry: DataFrame) -> DataFrame:
+    lines = _checked(FACTS["vehicle_days"].parse(dropped), "vehicle_days")
     with screened(lines, Table(folder / "rollup_quarantine")) as loaded:
         corrected = archive.apply_lines(given["vehicle_days"], loaded, history.VEHICLE_DAY).drop("outcome")
         merged = history.merge_rollup(corrected, history.roll_up(telemetry))
@@ -87,21 +91,31 @@ def _column_totals(dashboard: str, rows: DataFrame, moment: str) -> DataFrame:
     return by_column.withColumn("dashboard", F.lit(dashboard))
 
 
-def refresh_lakehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_lakehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, drop_dir: str | None = None
+) -> DataFrame:
     """Merge new vehicles, pings, legs and rollups into the stored tables, rebuild the dashboards, and tell what moved.
 
     Writes ``vehicles``, ``telemetry``, ``legs`` and ``vehicle_days``, with a quarantine for each source. Beside what
     the single loads reject, those get rows without a value that is never null in the table, and hub pings from the
     future. The three gold tables are replaced only once all of them have been computed. The result, also kept as
     ``refresh_report``, has each dashboard's rows and column totals before and after.
+
+    The ping, shipment and rollup files are read from ``drop_dir``, or else from the warehouse's own drop.
+    Lookups, new vehicles and hub messages always come from the warehouse.
     """
     live, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
     # Reading the tables now fixes their versions, also for a run that writes into the warehouse itself.
     stored = {name: live[name] for name in ("vehicles", "telemetry", "legs", "vehicle_days")}
     given = Warehouse(spark, data_dir, **stored)
-    loads = {"vehicles": _refresh_vehicles, "telemetry": _refresh_telemetry, "legs": _refresh_legs}
+    loads = {
+        "vehicles": _refresh_vehicles,
+        "telemetry": partial(_refresh_telemetry, dropped=_lines(given, drop_dir, *PING_FILES)),
+        "legs": partial(_refresh_legs, dropped=_lines(given, drop_dir, SHIPMENT_FILE)),
+    }
     tables = dict(zip(loads, concurrently(spark, (partial(load, given, folder) for load in loads.values()))))
-    updated = Warehouse(spark, data_dir, **tables, vehicle_days=_refresh_history(given, folder, tables["telemetry"]))
+    tables["vehicle_days"] = _refresh_history(given, folder, _lines(given, drop_dir, ROLLUP_FILE), tables["telemetry"])
+    updated = Warehouse(spark, data_dir, **tables)
 
     def compute(dashboard: str, moment: str) -> DataFrame:
         return materialize(_DASHBOARDS[dashboard][1](given if moment == "before" else updated))

@@ -124,3 +124,17 @@ def test_a_refresh_merges_everything_and_keeps_the_gold_tables_if_it_fails(spark
     assert contents() == before
     gold = ("asset_health", "operations", "sustainability")
     assert {published(spark, out_dir, name).version() for name in gold} == {1}
+
+
+def test_a_refresh_reads_the_files_of_a_given_drop(spark, warehouse, tmp_path, out_dir):
+    files = {
+        "truck_pings.ndjson": [as_sent(ping(event_id="filed"))],
+        "shipments.ndjson": [leg("filed", planned_distance_km=1), leg("filed", planned_distance_km=2)],
+        "daily_rollup.ndjson": [vehicle_day(0, vehicle_id="V2", date=day(-1))],
+    }
+    packed = packed_lines({"shipments.ndjson": [leg("packed")]})
+    data_dir = warehouse(archive_lines=packed, mapping_files=packed_documents(ALIASES))
+    refresh.refresh_lakehouse(spark, data_dir, out_dir, write_files(tmp_path / "drop", files))
+    assert values(published(spark, out_dir, "telemetry").read(), "event_id") == ["filed"]
+    assert values(published(spark, out_dir, "legs").read(), "dispatch_id", "planned_distance_km") == [("filed", 2)]
+    assert values(published(spark, out_dir, "vehicle_days").read(), "vehicle_id") == ["V1", "V2"]
