@@ -3,6 +3,7 @@
 Operators take a DataFrame with an integer ``doc_id`` and a ``text``. Unless one says otherwise:
 
 - a null text is an empty one, and a null ``doc_id`` is carried through;
+- a text is processed whole however long it is, so one text must fit into a task's memory;
 - every input row gets its own result, repeated rows too;
 - other columns are never read, and a result column replaces an input column of the same name;
 - an empty table gives an empty result with the usual columns.

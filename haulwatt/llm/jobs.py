@@ -14,10 +14,14 @@ from haulwatt.llm import (
     lm_scoring,
     packing,
     quality,
+    sentence_pieces,
     sharding,
     simhash,
+    token_alignment,
     warc,
+    whitening,
 )
+from haulwatt.llm.frames import store
 from haulwatt.llm.tables import read_table
 from haulwatt.llm.tasks import whole_text
 from haulwatt.sources.workspace import output_folder
@@ -117,3 +121,42 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path, capacity=1024, end_id=0)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode each document with a SentencePiece model and decode it again, with digests of the ids and the text."""
+    encoded = sentence_pieces.encode_texts(read_table(spark, data_dir, "documents"), model_path)
+    return sentence_pieces.decode_ids(encoded, model_path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(whole_text(), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Each embedding, in steps of 1/256, on its leading principal components, each scaled to variance 1."""
+    vectors = whitening.quantize(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), scale=256)
+    model = whitening.fit_whitening(vectors, components)
+    measured = whitening.whiten(vectors.withColumn("deviation", whitening.deviation(model.moments)), model)
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.moments.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(model)).alias("identity_error"),
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_path, model_path)
+    digest = F.when(F.col("n_groups") > 0, F.sha2(whole_text("groups"), 256)).otherwise("").alias("groups_sha256")
+    counts = "n_a", "n_b", "n_groups", "n_links"
+    linked = store(aligned.select(F.col("doc_id").cast("long"), *counts, digest, "links"))
+    scored = token_alignment.score_links(linked, token_alignment.count_links(linked))
+    return scored.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")

@@ -11,6 +11,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``NAME.parquet``, a file or a folder.
 
     ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``benchmark`` has ``item_id`` and
-    ``text``; ``pages`` has ``page_id``, ``url`` and ``html``.
+    ``text``; ``pages`` has ``page_id``, ``url`` and ``html``; ``embeddings`` has ``vec_id`` and ``embedding``.
     """
     return spark.read.parquet((Location(spark, str(data_dir)) / f"{name}.parquet").literal)

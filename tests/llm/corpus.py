@@ -23,6 +23,7 @@ CLASHING_COLUMNS = (
     *("prediction", "dropped_lines", "dropped_lines_key", "record", "bucket", "shard", "slot", "fingerprint", "first"),
     *("score", "held_out", "lang_pred", "n_words", "n_lines", "votes", "kept", "ids", "start", "length", "offset"),
     *("license_matches", "contaminated", "payload", "digest", "original", "path", "captured_at", "hash", "a.b"),
+    *("address", "sender", "groups", "links", "pair", "near", "far", "n_best", "whitened", "deviation", "place"),
 )
 
 SCHEMAS = {
@@ -31,6 +32,7 @@ SCHEMAS = {
     ),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
 }
 
 

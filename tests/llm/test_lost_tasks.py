@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from haulwatt.llm import line_dedup, lm_scoring, packing, sharding, simhash, warc
+from haulwatt.llm import line_dedup, lm_scoring, packing, sentence_pieces, sharding, simhash, token_alignment, warc
 from tests.llm.corpus import document, frame, prose
 from tests.support import assert_same_table
 
@@ -17,7 +17,9 @@ def archived(docs):
 OPERATORS = {
     "archives": archived,
     "groups": simhash.near_duplicate_groups,
+    "ids": lambda docs: sentence_pieces.encode_texts(docs, block_bytes=9_000).selectExpr("doc_id", "string(ids)"),
     "lines": line_dedup.dedup_lines,
+    "links": lambda docs: token_alignment.count_links(token_alignment.align_tokens(docs)),
     "pieces": packing.pack_documents,
     "scores": lambda docs: lm_scoring.score_documents(docs).drop("score"),
     "shards": lambda docs: sharding.write_shards(docs, shards=3),
