@@ -1,4 +1,4 @@
-"""UTC calendar arithmetic.
+"""Calendar arithmetic, in UTC unless a zone is named.
 
 Spark's own date functions follow the session time zone, which belongs to the caller. These
 work on epoch offsets instead, so a day or an hour means the same in every session.
@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTE = 60
+QUARTER_HOUR = 900
 HOUR = 3_600
 DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
@@ -55,6 +56,23 @@ def midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY)
 
 
+def wall_clock(instant: Column | str, time_zone: Column | str) -> Column:
+    """The instant at which UTC shows what a named zone's clock shows at this one."""
+    return F.from_utc_timestamp(instant, time_zone)
+
+
+def local_hour_start(instant: Column | str, time_zone: Column | str) -> Column:
+    """When the hour began that a zone's clock shows at an instant. It tells apart the two passes of a repeated hour."""
+    into_hour = F.pmod(F.unix_seconds(wall_clock(instant, time_zone)), F.lit(HOUR))
+    return F.timestamp_seconds(F.unix_seconds(instant) - into_hour)
+
+
+def hours_in_local_day(day: Column | str, time_zone: Column | str) -> Column:
+    """How long a date lasts in a zone: 24 hours, unless its clocks change."""
+    start, end = (F.to_utc_timestamp(midnight(F.date_add(day, days)), time_zone) for days in (0, 1))
+    return seconds_between(start, end) / HOUR
+
+
 def iso_text(instant: Column | str) -> Column:
     """An instant as ``2025-02-03T09:45:00Z``, with a fraction only if it has one."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

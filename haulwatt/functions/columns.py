@@ -33,6 +33,11 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def is_finite(value: Column | str) -> Column:
+    """Whether a number is neither infinite nor NaN; null for null."""
+    return F.abs(value) < float("inf")
+
+
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet ``where``, and 0 over nothing."""
     return F.coalesce(F.sum(value if where is None else F.when(where, as_column(value))), F.lit(0))

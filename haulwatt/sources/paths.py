@@ -49,6 +49,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The size of this file, or of each file below this folder that is not hidden, by URI and in order."""
+        file_system, path = self._resolve()
+        listed, sizes = file_system.listStatus(path) if self.exists() else [], {}
+        for name, status in sorted((status.getPath().getName(), status) for status in listed):
+            if not name.startswith((".", "_")):
+                uri = status.getPath().toUri().toASCIIString()
+                sizes |= {uri: status.getLen()} if status.isFile() else (self / name).file_sizes()
+        return sizes
+
     def make_folder(self) -> None:
         """Create this folder and its parents, if they are missing."""
         file_system, path = self._resolve()

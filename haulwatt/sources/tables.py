@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ _DAY = "utc_day"
 _WRITE = "write_id"
 
 
-class _Version(NamedTuple):
+class Version(NamedTuple):
     """What a version file says. ``folders`` maps each part of the table to its place under ``data/``."""
 
     number: int = 0
@@ -33,6 +34,7 @@ class _Version(NamedTuple):
     folders: Mapping[str, str] = {}
     file_format: str = "parquet"
     has_partition_columns: bool = False
+    key: Sequence[str] = ()
 
 
 class Table:
@@ -52,7 +54,7 @@ class Table:
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows."""
         if not self.exists():
-            self._commit(_Version(1, schema.json()))
+            self._commit(Version(1, schema.json()))
 
     def read(self) -> DataFrame:
         """The current version. The result stays readable when the table is replaced."""
@@ -60,11 +62,11 @@ class Table:
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
         """Replace the table and return the rows as read back from it."""
-        version = _Version(self._current().number + 1, rows.schema.json())
+        version = Version(self._current().number + 1, rows.schema.json())
         folder = self._write(rows, partition_by, file_format)
         # A partitioned write without rows leaves no folders from which to read the partition columns.
         if not partition_by or any("=" in name for name in (self.location / folder).names()):
-            version = _Version(version.number, version.schema, {"all": folder}, file_format, bool(partition_by))
+            version = Version(version.number, version.schema, {"all": folder}, file_format, bool(partition_by))
         self._commit(version)
         return self._scan(version)
 
@@ -75,17 +77,41 @@ class Table:
         """
         version = self._current()
         folder = self._write(rows, ())
-        added = _Version(version.number + 1, rows.schema.json(), {"added": folder})
+        added = Version(version.number + 1, rows.schema.json(), {"added": folder})
         written = self._scan(added)
         name = name or str(written.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
         self._commit(added._replace(folders={**version.folders, name: folder}))
         return written
 
+    def parts(self) -> list[str]:
+        """The sorted names of the parts that :meth:`publish_part` has added."""
+        return sorted(self._current().folders)
+
+    def read_part(self, name: str) -> DataFrame:
+        """The rows of one part."""
+        version = self._current()
+        return self._scan(version._replace(folders={name: version.folders[name]}))
+
+    def merge_parts(self, names: Sequence[str], order: Sequence[str]) -> None:
+        """Rewrite several parts as one, in ``order`` and under the first one's name."""
+        version = self._current()
+        merged = self._scan(version._replace(folders={name: version.folders[name] for name in names}))
+        folders = {name: folder for name, folder in version.folders.items() if name not in names}
+        folders[names[0]] = self._write(merged.orderBy(*order), ())
+        self._commit(version._replace(number=version.number + 1, folders=dict(sorted(folders.items()))))
+
+    def drop_parts(self, names: Collection[str]) -> None:
+        """Take those of the named parts that it has out of the table."""
+        version = self._current()
+        kept = {name: folder for name, folder in version.folders.items() if name not in names}
+        if kept != version.folders:
+            self._commit(version._replace(number=version.number + 1, folders=kept))
+
     def publish_files(self, write: Callable[[Location], object]) -> Location:
         """Replace the table by a folder of whatever files ``write`` puts there, and return that folder."""
         number, folder = self._current().number + 1, _new_folder()
         write(self.location / folder)
-        self._commit(_Version(number, StructType().add("line_text", "string").json(), {"all": folder}, "text"))
+        self._commit(Version(number, StructType().add("line_text", "string").json(), {"all": folder}, "text"))
         return self.location / folder
 
     def folders(self) -> list[str]:
@@ -101,7 +127,7 @@ class Table:
     def _version_file(self, number: int) -> Location:
         return self.location / "_versions" / f"{number:010d}.json"
 
-    def _current(self) -> _Version:
+    def _current(self) -> Version:
         """A stream adds a version per batch, so the newest is found by bisection rather than by listing."""
         beyond = 1
         while self._version_file(beyond).exists():
@@ -109,21 +135,23 @@ class Table:
         newest = bisect_left(range(1, beyond), True, key=lambda number: not self._version_file(number).exists())
         return self._numbered(newest)
 
-    def _numbered(self, number: int) -> _Version:
-        return _Version(**json.loads(self._version_file(number).read_text())) if number else _Version()
+    def _numbered(self, number: int) -> Version:
+        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str], file_format: str = "parquet") -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], file_format: str = "parquet", **options) -> str:
         folder = _new_folder()
-        rows.write.format(file_format).partitionBy(*partition_by).save((self.location / folder).path)
+        rows.write.format(file_format).partitionBy(*partition_by).save((self.location / folder).path, **options)
         return folder
 
-    def _commit(self, version: _Version) -> None:
+    def _commit(self, version: Version) -> None:
         """Fails if another run has taken the version's number in the meantime."""
         self._version_file(version.number).create_text(json.dumps(version._asdict()))
 
-    def _scan(self, version: _Version) -> DataFrame:
+    def _scan(self, version: Version) -> DataFrame:
         if not version.number:
             raise FileNotFoundError(f"no table has been written at {self.location.path}")
+        if version.key:
+            raise TypeError(f"{self.location.path} must be read as a KeyedTable with the key {version.key}")
         schema = StructType.fromJson(json.loads(version.schema))
         paths = [(self.location / folder).literal for folder in version.folders.values()]
         options = {"lineSep": "\n", "recursiveFileLookup": not version.has_partition_columns}
@@ -177,7 +205,7 @@ class DailyTable(Table):
             if days is not None and day not in days:
                 raise ValueError(f"rows fall on {day}, which is not among the days to replace")
             folders[day.isoformat()] = f"{written}/{name}"
-        self._commit(_Version(version.number + 1, rows.schema.json(), folders))
+        self._commit(Version(version.number + 1, rows.schema.json(), folders))
 
     def upsert(
         self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame], movable_key: Sequence[str] = ()
@@ -208,24 +236,36 @@ class DailyTable(Table):
         return distinct_days(places)
 
 
-class DailyTotals(DailyTable):
-    """Subtotals of each day of another daily table, so that a figure over all its days need not read their rows."""
+class TableGroup:
+    """Tables that change together or not at all. One pointer names their versions from before an unfinished change."""
+
+    def __init__(self, location: Location, *tables: Table):
+        self._pointer, self._tables = Table(location), tables
 
-    def __init__(self, location: Location, source: DailyTable, summarize: Callable[[DataFrame], DataFrame]):
-        """``summarize`` gets the source's rows with their ``day``, and must keep that column."""
-        super().__init__(location, F.col("day"))
-        self._source, self._summarize = source, summarize
+    def _finished_versions(self) -> list[int]:
+        before = self._pointer._current().folders
+        return [int(number) for number in before.values()] or [table.version() for table in self._tables]
 
-    def caught_up(self) -> DataFrame:
-        """All subtotals, after redoing the days that the source has changed. Each of its versions gets one here."""
-        for version in range(self.version() + 1, self._source.version() + 1):
-            days = self._source.days_changed_in(version)
-            totals = self._summarize(self._source.read_days(days).withColumn("day", self._source.day))
-            if days or self.exists():
-                self.replace_days(totals, days)
-            else:
-                self.create_if_missing(totals.schema)
-        return self.read()
+    def _point_to(self, numbers: Sequence[int]) -> None:
+        named = {table.location.path: str(number) for table, number in zip(self._tables, numbers)}
+        self._pointer._commit(Version(self._pointer.version() + 1, folders=named))
+
+    def read(self) -> list[DataFrame]:
+        """The tables as the last finished change left them."""
+        while True:
+            seen, numbers = self._pointer.version(), self._finished_versions()
+            if self._pointer.version() == seen:
+                return [table._scan(table._numbered(number)) for table, number in zip(self._tables, numbers)]
+
+    @contextmanager
+    def change(self) -> Iterator[None]:
+        """Encloses writes to the tables. What an earlier change left half done is taken back first."""
+        for table, number in zip(self._tables, self._finished_versions()):
+            if 0 < number < table.version():
+                table._commit(table._numbered(number)._replace(number=table.version() + 1))
+        self._point_to([table.version() for table in self._tables])
+        yield
+        self._point_to([])
 
 
 class DailyLog:
@@ -243,6 +283,20 @@ class DailyLog:
         """Add rows to the folders of their days."""
         rows.withColumn(_DAY, self.day).write.mode("append").partitionBy(_DAY).parquet(self.location.path)
 
+    def days(self) -> list[date]:
+        """The days that have rows, in order."""
+        return sorted(_day_folders(self.location))
+
+    def read_since(self, micros: int) -> DataFrame:
+        """The rows whose ``ts``, by which the log is split, is no earlier. The bound lets Parquet skip files."""
+        rows = self.read_days({day for day in self.days() if day >= _day_of(micros)})
+        return rows.where(F.col("ts") >= F.timestamp_micros(F.lit(micros)))
+
+    def read_before(self, micros: int) -> DataFrame:
+        """Rows that include the last ones before an instant: those of its day and of the last day before it."""
+        earlier = [day for day in self.days() if day < _day_of(micros)]
+        return self.read_days([*earlier[-1:], _day_of(micros)])
+
     def read_days(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of some days, or of all. Other days' files are not even listed."""
         names = [name for day, name in _day_folders(self.location).items() if days is None or day in days]
@@ -255,6 +309,10 @@ def distinct_days(days: DataFrame) -> set[date]:
     return {row[0] for row in days.distinct().collect()}
 
 
+def _day_of(micros: int) -> date:
+    return date(1970, 1, 1) + timedelta(microseconds=micros)
+
+
 def _new_folder() -> str:
     """Named like a partition, so that Spark can discover the partitions below several of them."""
     return f"data/{_WRITE}={uuid.uuid4().hex}"

@@ -43,6 +43,12 @@ class Topic:
             messages = messages.unionByName(self.retained, allowMissingColumns=True)
         return enqueued_since(messages, since)
 
+    def follow(self, since: Column | datetime | None = None, bytes_per_batch: int = 1 << 30) -> DataFrame:
+        """The messages in the topic's own folder, from ``since`` on, as a stream that reads them where they lie."""
+        self.location.make_folder()
+        reader = self.location.spark.readStream.schema(ddl(HUB_MESSAGES)).option("maxBytesPerTrigger", bytes_per_batch)
+        return enqueued_since(reader.parquet(self.location.literal), since)
+
     def read_in_order(self, since: Column | datetime | None = None) -> DataFrame:
         """The messages by key, and within a key in the order in which they were sent."""
         return self.read(since).orderBy("message_key", "enqueued_at", "sequence_number")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,16 @@ class Warehouse:
         recent = {day for day in stored if stored[-1] - day <= timedelta(max(days, 0))}
         return merged.read_days(recent, **({"family": families} if families else {})).select(*schemas.TELEMETRY)
 
+    def telemetry_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The messages from ``start`` until before ``end``. Of merged telemetry only those days are listed."""
+        merged = ping_table(self.location / "telemetry")
+        if "telemetry" in self._replacements or not merged.is_split():
+            rows = self["telemetry"]
+        else:
+            first, last = (moment.astimezone(UTC).date() for moment in (start, end))
+            rows = merged.read_days({day for day in merged.days() if first <= day <= last})
+        return rows.select(*schemas.TELEMETRY).where((F.col("ts") >= start) & (F.col("ts") < end))
+
     def lines(self, *file_names: str) -> DataFrame:
         """The lines of the named files in the newest drop, or of all, ready for parsing."""
         lines = self["archive_lines"]

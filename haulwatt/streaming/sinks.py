@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
 
@@ -50,5 +51,26 @@ def each_batch(
     stream: DataFrame, folder: Location, name: str, apply: Callable[[DataFrame], object]
 ) -> DataStreamWriter:
     """Hand each micro-batch to ``apply``, which must be idempotent: a batch comes again after a failure."""
-    checkpoint = folder / "checkpoints" / name
-    return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(lambda batch, _: apply(batch))
+    return each_numbered_batch(stream, folder, name, lambda batch, _: apply(batch))
+
+
+def each_numbered_batch(
+    stream: DataFrame, folder: Location, name: str, apply: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    """:func:`each_batch`, also handing over the batch's number, which stays the same when it comes again."""
+    return stream.writeStream.option("checkpointLocation", (folder / "checkpoints" / name).path).foreachBatch(apply)
+
+
+def batch_folder(table: Location, batch_number: int) -> Location:
+    """The partition of a Parquet table that holds one batch."""
+    return table / f"batch_number={batch_number}"
+
+
+def write_once(write: Callable[[str], object], target: Location) -> bool:
+    """Have ``write`` fill a folder that appears complete or not at all. False if it was there already."""
+    if target.exists():
+        return False
+    draft = Location(target.spark, f"{target.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    write(draft.path)
+    draft.move_to(target)
+    return True

@@ -23,6 +23,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def small_spark(spark):
+    """A session with few partitions, for streams of many tiny batches."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:

@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+import os
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -183,6 +184,36 @@ def write_warehouse(folder, **tables):
     return str(folder)
 
 
+class Inbox:
+    """A folder from which a stream reads one of the warehouse's tables, a delivery per batch."""
+
+    def __init__(self, spark, folder, name="telemetry"):
+        self._folder, self._name, self._numbers = Path(folder), name, itertools.count()
+        self._folder.mkdir(parents=True)
+        reader = spark.readStream.schema(schemas.ddl(schemas.TABLES[name])).option("maxFilesPerTrigger", 1)
+        self.stream = reader.parquet(str(folder))
+
+    def deliver(self, *rows):
+        number, draft = next(self._numbers), self._folder / ".draft"
+        pq.write_table(_arrow_table(self._name, rows), draft)
+        os.utime(draft, (START.timestamp() + number,) * 2)
+        draft.rename(self._folder / f"{number}.parquet")
+
+
+def spoil(folder, pattern="**/*.parquet"):
+    """Make stored files fail whoever reads them."""
+    for file in Path(folder).glob(pattern):
+        file.write_text("deliberately unreadable")
+
+
+def scanned(rows):
+    """The rows as dicts, and how many files and stored rows were read for them. Adaptive execution must be off."""
+    found = [row.asDict() for row in rows.collect()]
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place).metrics() for place in range(leaves.size())]
+    return found, *(sum(scan.apply(name).value() for scan in scans) for name in ("numFiles", "numOutputRows"))
+
+
 def published(spark, out_dir, name):
     return Table(Location(spark, out_dir) / name)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulwatt.operators.rows import last_per
 from haulwatt.sources.drop import Drop
 from haulwatt.sources.paths import Location
-from haulwatt.sources.tables import DailyTable, Table
+from haulwatt.sources.tables import DailyTable, Table, TableGroup
 from haulwatt.sources.workspace import output_folder, shared_folder
 from tests.support import day, records, values
 
@@ -45,6 +45,21 @@ def test_a_failed_write_leaves_the_old_version(spark, location):
     assert values(table.read(), "id") == [0, 1, 2]
 
 
+def test_tables_of_a_group_change_together_or_not_at_all(spark, location):
+    one, other = Table(location / "one"), Table(location / "other")
+    group = TableGroup(location / "group", one, other)
+    with group.change():
+        one.publish(spark.range(1))
+        other.publish(spark.range(1))
+    with pytest.raises(ConnectionError), group.change():
+        one.publish(spark.range(2))
+        raise ConnectionError("the application died")
+    assert [rows.count() for rows in group.read()] == [1, 1]
+    with group.change():
+        other.publish(one.read().union(spark.range(2)))
+    assert [rows.count() for rows in group.read()] == [1, 3]
+
+
 def test_an_upsert_rewrites_only_the_days_it_touches(spark, location):
     table = DailyTable(location, F.col("on"))
 
