@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +16,16 @@ from haulwatt.functions.message import operating_state, untimeliness
 from haulwatt.operators.dialects import PING, ROUTING_KEYS, message_kind, parse_ping_bodies, with_defect_reasons
 from haulwatt.operators.ledger import SHIPMENT_MESSAGE
 from haulwatt.operators.rows import first_per
+from haulwatt.sources.keyed import KeyedTable
 from haulwatt.sources.paths import Location
 from haulwatt.sources.records import REASONS, RECORD, accepted, field, with_fields, with_record
 from haulwatt.sources.schemas import HUB_MESSAGES, LEG_CHANGES, VEHICLES, ddl
 from haulwatt.sources.tables import DailyLog, distinct_days
 from haulwatt.sources.topic import enqueued_since
 from haulwatt.sources.warehouse import Warehouse
-from haulwatt.sources.workspace import output_folder
+from haulwatt.sources.workspace import materialize, output_folder
 from haulwatt.streaming.replay import Replay
-from haulwatt.streaming.sinks import each_batch, follow_files, read_files, run_available, to_files
+from haulwatt.streaming.sinks import each_numbered_batch, follow_files, read_files, run_available, to_files
 
 _VEHICLE_DATA = {name: VEHICLES[name] for name in ("home_depot_id", "battery_capacity_kwh")}
 _READINGS = ("soc_pct", "speed_kmh", "cumulative_energy_kwh", "cumulative_distance_km")
@@ -123,21 +124,35 @@ def silver_table(folder: Location) -> DailyLog:
     return DailyLog(folder / "silver", utc_date("ts"), _SILVER)
 
 
+def silver_ids(folder: Location) -> KeyedTable:
+    """The ``event_id`` of every ping in ``silver``, with the ``batch_number`` that brought it."""
+    index = KeyedTable(folder / "silver_ids", ["event_id"])
+    if not index.exists():
+        stored = silver_table(folder).read_days().select("event_id").distinct()
+        index.replace(stored.withColumn("batch_number", F.lit(-1).cast("long")))
+    return index
+
+
 def silver_writer(folder: Location) -> DataStreamWriter:
     """Follow the clean shelf of ``screened``, and add to ``silver`` the pings that it does not hold yet.
 
-    A redelivery carries the time of its original, so a batch looks its ids up in its own and the adjacent days.
-    The query keeps no state, a retried batch adds nothing, and a copy is recognised however late it comes.
+    Ids are looked up in an index of all history, so a copy is recognised however late it comes and whatever time
+    it carries. A batch enters its ids there before it appends. If it finds its own, it is being retried, and
+    appends only what its days of ``silver`` lack.
     """
-    silver = silver_table(folder)
+    silver, index = silver_table(folder), silver_ids(folder)
 
-    def merge(batch: DataFrame) -> None:
-        days = {day + timedelta(shift) for day in distinct_days(batch.select(silver.day)) for shift in (-1, 0, 1)}
-        firsts = first_per(batch, ["event_id"], ["sequence_number"])
-        silver.append(firsts.join(silver.read_days(days), "event_id", "left_anti"))
+    def merge(batch: DataFrame, number: int) -> None:
+        firsts = first_per(batch, ["event_id"], ["sequence_number"]).join(index.lookup(batch), "event_id", "left")
+        is_unknown = F.col("batch_number").isNull()
+        due = materialize(firsts.where(is_unknown | (F.col("batch_number") == number)))
+        if not index.put(due.where(is_unknown).withColumn("batch_number", F.lit(number).cast("long"))):
+            days = [] if due.isEmpty() else distinct_days(batch.select(silver.day))
+            due = due.join(silver.read_days(days), "event_id", "left_anti")
+        silver.append(due.select(*_SILVER))
 
     screened = follow_files(folder, "screened", ddl({**_SILVER, "shelf": "string"}))
-    return each_batch(screened.where(F.col("shelf") == "clean").drop("shelf"), folder, "silver", merge)
+    return each_numbered_batch(screened.where(F.col("shelf") == "clean").drop("shelf"), folder, "silver", merge)
 
 
 def stream_live_ingest(
@@ -155,6 +170,4 @@ def stream_live_ingest(
     replay.play(*writers, max_batches=max_batches)
     run_available(silver_writer(folder))
     columns = ("event_id", "vehicle_id", "oem", "ts", *_READINGS, "operating_state", *_VEHICLE_DATA)
-    # An id that comes back with a time days away from its first is in silver under both.
-    pings = silver_table(folder).read_days().select(*columns, "sequence_number")
-    return first_per(pings, ["event_id"], ["sequence_number"]).select(*columns)
+    return silver_table(folder).read_days().select(*columns)
