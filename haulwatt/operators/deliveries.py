@@ -21,11 +21,18 @@ CORRIDOR_KMH = 78
 
 DELAY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
+# The columns of :func:`customer_subtotals` that add up.
+LEG_COUNTS = ("leg_count", "open_count", "settled_count", "on_time_count")
+
+
+def nominal_kmh() -> Column:
+    """A leg's speed in good weather."""
+    return F.when(F.col("origin_depot_id") == F.col("dest_depot_id"), LOOP_KMH).otherwise(CORRIDOR_KMH)
+
 
 def nominal_hours() -> Column:
     """A leg's travel time in good weather."""
-    speed = F.when(F.col("origin_depot_id") == F.col("dest_depot_id"), LOOP_KMH).otherwise(CORRIDOR_KMH)
-    return F.col("planned_distance_km") / speed
+    return F.col("planned_distance_km") / nominal_kmh()
 
 
 def _delay_seconds() -> Column:
@@ -129,10 +136,10 @@ def service_levels(legs: DataFrame, customers: DataFrame, tiers: DataFrame) -> D
     )
 
 
-def customer_subtotals(legs: DataFrame, *group: str, **aggregates: Column) -> DataFrame:
-    """Counts of legs per group and customer. Open legs are also told apart by when they are ``due_at``."""
+def customer_subtotals(legs: DataFrame, **aggregates: Column) -> DataFrame:
+    """Counts of legs per customer. Open legs are also told apart by when they are ``due_at``."""
     is_open = F.col("actual_arrival_at").isNull()
-    return legs.groupBy(*group, "customer_id", F.when(is_open, F.col("promised_arrival_at")).alias("due_at")).agg(
+    return legs.groupBy("customer_id", F.when(is_open, F.col("promised_arrival_at")).alias("due_at")).agg(
         F.count("*").alias("leg_count"),
         F.count_if(is_open).alias("open_count"),
         F.count("delivered_on_time").alias("settled_count"),

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from haulwatt.functions.clock import utc_date
 from haulwatt.operators.messages import MESSAGE_ORDER, message_schema
 from haulwatt.operators.rows import first_per, last_per, stack
 from haulwatt.plans.exports import rebuild_history
+from haulwatt.sources.keyed import Changes, KeyedTable
 from haulwatt.sources.paths import Location
 from haulwatt.sources.records import accepted, from_json_lines
 from haulwatt.sources.schemas import LEGS, Schema, ddl
-from haulwatt.sources.tables import DailyTable, DailyTotals, Table
+from haulwatt.sources.tables import Table, TableGroup
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import concurrently, materialize, output_folder
 from haulwatt.streaming.hub import check_pings, decode_leg_changes
@@ -49,64 +50,92 @@ def _per_leg(images: DataFrame) -> DataFrame:
     return images.groupBy("dispatch_id").agg(*(F.max(name).alias(name) for name in ("archived", "change")))
 
 
-def _per_vehicle(legs: DataFrame, *group: str) -> DataFrame:
-    return legs.groupBy("vehicle_id", *group).agg(F.max("leg").alias("leg"), F.sum("closed").alias("closed"))
+def _ping_entries(pings: DataFrame) -> DataFrame:
+    return pings.select("vehicle_id", F.struct(*MESSAGE_ORDER, *_POSITION).alias("last"), F.lit(0).alias("closed"))
+
+
+def _leg_entries(legs: DataFrame) -> DataFrame:
+    was_open = F.col("archived").isNotNull() & F.col("archived.actual_arrival_at").isNull()
+    has_closed = (was_open & _current_leg()["actual_arrival_at"].isNotNull()).cast("int").alias("closed")
+    return legs.select(_current_leg()["vehicle_id"].alias("vehicle_id"), _current_leg().alias("last"), has_closed)
+
+
+def _per_vehicle(entries: DataFrame) -> DataFrame:
+    greatest = (F.max(name).alias(name) for name in entries.columns if name not in ("vehicle_id", "closed"))
+    return entries.groupBy("vehicle_id").agg(*greatest, F.sum("closed").alias("closed"))
+
+
+class _LastPerVehicle:
+    """Pings or legs by key, and beside them each vehicle's ``last`` one and its count of ``closed`` ones."""
+
+    def __init__(self, folder: Location, name: str, order: Sequence[str], entries: Callable[[DataFrame], DataFrame]):
+        self.rows, self.shown = KeyedTable(folder / f"board_{name}", order[-1:]), Table(folder / f"board_last_{name}")
+        self._order, self._entries = order, entries
+
+    def replace(self, rows: DataFrame) -> None:
+        self.rows.replace(materialize(rows))
+        self.shown.publish(_per_vehicle(self._entries(self.rows.read())))
+
+    def follow(self, changed: Changes) -> None:
+        """Only if a vehicle's last row is withdrawn or moved back are all rows searched for the next best."""
+        before = self._entries(changed.before).withColumn("closed", -F.col("closed")).withColumnRenamed("last", "gone")
+        entries = [self.shown.read().withColumnRenamed("last", "was"), before, self._entries(changed.after)]
+        was, gone, last = (F.struct(*(F.col(row)[name] for name in self._order)) for row in ("was", "gone", "last"))
+        is_replaced = F.col("gone").isNotNull() & (gone == was)
+        stays = F.when(~is_replaced, F.col("was"))
+        is_lost = is_replaced & (F.col("last").isNull() | (last < was))
+        columns = "vehicle_id", F.greatest(stays, "last").alias("last"), "closed", is_lost.alias("is_lost")
+        shown = materialize(_per_vehicle(stack(entries)).select(*columns))
+        if not (lost := shown.where("is_lost")).isEmpty():
+            searched = _per_vehicle(self._entries(self.rows.read()).join(lost, "vehicle_id", "left_semi"))
+            shown = stack([shown.where("NOT is_lost"), searched])
+        self.shown.publish(shown.drop("is_lost"))
 
 
 class FleetBoard:
     """The table ``fleet_board``, and the pings and legs behind it.
 
     A copy with a lower sequence number can still withdraw what the board shows, so every ping and leg keeps one
-    narrow row. The board is made from subtotals per vehicle, of which a batch redoes only the periods it changes.
+    narrow row. A batch looks up only its own keys, and moves each vehicle's last ping and leg on by what it changes.
     An archive that has been written anew replaces the one before it, and what the topic has brought stays.
     """
 
     def __init__(self, folder: Location, archive: Location, dialects: DataFrame):
         self.table, self._folder, self._dialects = Table(folder / "fleet_board"), folder, dialects
         self._handoff = Table(folder / "board_handoff")
-        self._pings = DailyTable(folder / "board_pings", utc_date("ts"))
-        self._legs = DailyTable(folder / "board_legs", F.trunc(utc_date(_current_leg()["dispatched_at"]), "week"))
+        self._pings = _LastPerVehicle(folder, "pings", MESSAGE_ORDER, _ping_entries)
+        self._legs = _LastPerVehicle(folder, "legs", ("dispatched_at", "dispatch_id"), _leg_entries)
+        tables = self._pings.rows, self._pings.shown, self._legs.rows, self._legs.shown
+        self._together = TableGroup(folder / "board_tables", *tables)
         outputs = (Table(archive / name) for name in ("handoff", "shipments"))
         edition, origin = str([output.folders() for output in outputs]), Table(folder / "board_origin")
         if not origin.exists() or origin.read().first().edition != edition:
-            self._start_from(archive)
+            with self._together.change():
+                self._start_from(archive)
+            self._publish()
             origin.publish(folder.spark.range(1, numPartitions=1).select(F.lit(edition).alias("edition")))
 
     def _start_from(self, archive: Location) -> None:
         handoff = self._handoff.publish(_archived(archive, "handoff", message_schema(*_POSITION)))
-        self._pings.create_if_missing(handoff.withColumn("sequence_number", F.lit(None).cast("long")).schema)
+        self._pings.rows.create_if_missing(handoff.withColumn("sequence_number", F.lit(None).cast("long")).schema)
+        self._pings.shown.create_if_missing(_per_vehicle(_ping_entries(handoff)).schema)
         no_change = F.lit(None).cast(f"struct<change_seq bigint, preference bigint, leg struct<{ddl(_LEG)}>>")
         shipments = _archived(archive, "shipments", _LEG)
         legs = shipments.select("dispatch_id", F.struct(*_LEG).alias("archived"), no_change.alias("change"))
-        if self._legs.exists():
-            legs = _per_leg(stack([legs, self._legs.read().drop("archived").where(F.col("change").isNotNull())]))
-        self._legs.replace_days(legs)
-        self._publish(self._last_pings(), self._last_legs())
-
-    def _last_pings(self) -> DataFrame:
-        summarize = partial(last_per, keys=["vehicle_id", "day"], order=MESSAGE_ORDER)
-        return DailyTotals(self._folder / "board_last_pings", self._pings, summarize).caught_up()
-
-    def _last_legs(self) -> DataFrame:
-        was_open = F.col("archived").isNotNull() & F.col("archived.actual_arrival_at").isNull()
-        has_closed = was_open & _current_leg()["actual_arrival_at"].isNotNull()
-        columns = {"leg": _current_leg(), "closed": has_closed.cast("long")}
-
-        def summarize(legs: DataFrame) -> DataFrame:
-            return _per_vehicle(legs.withColumns({**columns, "vehicle_id": _current_leg()["vehicle_id"]}), "day")
-
-        return DailyTotals(self._folder / "board_last_legs", self._legs, summarize).caught_up()
+        if self._legs.rows.exists():
+            legs = _per_leg(stack([legs, self._legs.rows.read().drop("archived").where(F.col("change").isNotNull())]))
+        self._legs.replace(legs)
 
-    def _publish(self, last_pings: DataFrame, last_legs: DataFrame) -> None:
-        sources = {"handoff": self._handoff.read(), "live": last_pings}
+    def _publish(self) -> None:
+        sources = {"handoff": self._handoff.read(), "live": self._pings.shown.read().select("vehicle_id", "last.*")}
         messages = stack(rows.withColumn("state_from", F.lit(name)) for name, rows in sources.items())
         positions = last_per(messages, ["vehicle_id"], [*MESSAGE_ORDER, F.col("state_from") == "handoff"])
-        board = positions.join(_per_vehicle(last_legs), "vehicle_id", "full").select(
+        board = positions.join(self._legs.shown.read(), "vehicle_id", "full").select(
             "vehicle_id",
             "state_from",
             F.col("ts").alias("last_ts"),
             *_POSITION,
-            *(f"leg.{name}" for name in ("dispatch_id", *_SHOWN_OF_LEG)),
+            *(f"last.{name}" for name in ("dispatch_id", *_SHOWN_OF_LEG)),
             F.coalesce("closed", F.lit(0)).alias("closed_since_handoff"),
         )
         self.table.publish(board)
@@ -114,22 +143,22 @@ class FleetBoard:
     def apply(self, messages: DataFrame) -> None:
         """Take in a batch of the topic. Taking it in again changes nothing."""
 
-        def merge_pings() -> DataFrame:
+        def merge_pings() -> None:
             checked = check_pings(messages, self._dialects)
             clean = accepted(checked).select(*message_schema(*_POSITION), "sequence_number")
             first_copy = partial(first_per, keys=["event_id"], order=["sequence_number"])
-            self._pings.upsert(materialize(clean), first_copy, movable_key=["event_id"])
-            return self._last_pings()
+            self._pings.follow(self._pings.rows.upsert(materialize(clean), first_copy))
 
-        def merge_changes() -> DataFrame:
+        def merge_changes() -> None:
             earliest_copy_first = F.bitwise_not("sequence_number").alias("preference")
             change = F.struct("change_seq", earliest_copy_first, F.struct(*_LEG).alias("leg"))
             not_archived = F.lit(None).cast(f"struct<{ddl(_LEG)}>").alias("archived")
             changes = decode_leg_changes(messages).select("dispatch_id", not_archived, change.alias("change"))
-            self._legs.upsert(materialize(changes), _per_leg, movable_key=["dispatch_id"])
-            return self._last_legs()
+            self._legs.follow(self._legs.rows.upsert(materialize(changes), _per_leg))
 
-        self._publish(*concurrently(self._folder.spark, [merge_pings, merge_changes]))
+        with self._together.change():
+            concurrently(self._folder.spark, [merge_pings, merge_changes])
+        self._publish()
 
 
 def board_writer(messages: DataFrame, archive: Location, dialects: DataFrame, folder: Location) -> DataStreamWriter:

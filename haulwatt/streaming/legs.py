@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from haulwatt.functions.clock import utc_date
-from haulwatt.operators.deliveries import customer_standing, customer_subtotals
+from haulwatt.functions.clock import plus_seconds
+from haulwatt.operators.deliveries import LEG_COUNTS, customer_standing, customer_subtotals
 from haulwatt.operators.ledger import latest_changes
-from haulwatt.operators.rows import overall
+from haulwatt.operators.rows import overall, stack
+from haulwatt.sources.keyed import Changes, KeyedTable
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import LEGS
-from haulwatt.sources.tables import DailyTable, DailyTotals, Table
+from haulwatt.sources.tables import Table, TableGroup
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
 from haulwatt.streaming.replay import Replay
@@ -23,49 +24,67 @@ from haulwatt.streaming.sinks import each_batch
 _IMAGE = tuple(dict.fromkeys(["dispatch_id", "change_seq", "change_type", "changed_at", *LEGS]))
 
 
-class CurrentLegs:
-    """Each leg's newest image, stored by dispatch day: legs change while young, so old days are left alone."""
+def current_legs(folder: Location) -> KeyedTable:
+    """Each leg's newest image, in buckets by ``dispatch_id``."""
+    return KeyedTable(folder / "current_legs", ["dispatch_id"])
 
-    def __init__(self, folder: Location, changes: DataFrame):
-        self.table = DailyTable(folder / "current_legs", utc_date("dispatched_at"))
-        self.table.create_if_missing(self._images(changes).schema)
 
-    @staticmethod
-    def _images(changes: DataFrame) -> DataFrame:
-        return changes.select(*_IMAGE, F.col("changed_at").alias("last_heard_at"))
+def _images(changes: DataFrame) -> DataFrame:
+    """``last_heard_at`` is the newest time of any of a leg's changes, superseded or not."""
+    return changes.select(*_IMAGE, F.col("changed_at").alias("last_heard_at"))
 
-    @staticmethod
-    def _newest(images: DataFrame) -> DataFrame:
-        return latest_changes(images, last_heard_at=F.max("last_heard_at"))
 
-    def apply(self, changes: DataFrame) -> None:
-        """Upsert a batch of changes. ``last_heard_at`` is the newest time of any change, superseded or not."""
-        self.table.upsert(self._images(changes), self._newest, movable_key=["dispatch_id"])
+def _apply(legs: KeyedTable, changes: DataFrame) -> Changes:
+    return legs.upsert(_images(changes), partial(latest_changes, last_heard_at=F.max("last_heard_at")))
 
 
 def leg_table_writer(changes: DataFrame, folder: Location) -> DataStreamWriter:
-    """Keep the table ``current_legs`` up to date."""
-    return each_batch(changes, folder, "current_legs", CurrentLegs(folder, changes).apply)
+    """Keep the table ``current_legs`` up to date. A batch reads only the files that can hold its legs."""
+    legs = current_legs(folder)
+    legs.create_if_missing(_images(changes).schema)
+    return each_batch(changes, folder, "current_legs", partial(_apply, legs))
+
+
+def _subtotals(legs: DataFrame) -> DataFrame:
+    return customer_subtotals(legs, last_heard_at=F.max("last_heard_at"))
+
+
+def _moved_on(subtotals: DataFrame, changed: Changes) -> DataFrame:
+    """Take the replaced images' counts out, and put the new ones in.
+
+    The clock never goes back, so the legs that are overdue share one ``due_at``, and a row.
+    """
+    withdrawn = _subtotals(changed.before).withColumns({name: -F.col(name) for name in LEG_COUNTS})
+    now = overall(stack(rows.select("last_heard_at") for rows in (subtotals, changed.after)), F.max("last_heard_at"))
+    due_at = F.when(F.col("due_at") < F.col("now"), plus_seconds("now", -1)).otherwise(F.col("due_at"))
+    return (
+        stack([subtotals, withdrawn, _subtotals(changed.after)])
+        .withColumn("now", now)
+        .groupBy("customer_id", due_at.alias("due_at"))
+        .agg(*(F.sum(name).alias(name) for name in LEG_COUNTS), F.max("now").alias("last_heard_at"))
+        .where(F.col("leg_count") > 0)
+    )
 
 
 def customer_standing_writer(changes: DataFrame, folder: Location) -> DataStreamWriter:
     """Keep ``current_legs`` and ``customer_otif`` up to date. The feed's newest change is the clock.
 
-    The standing adds up subtotals per dispatch day, of which a batch redoes only those that it changes.
+    A batch adjusts each customer's subtotals by the legs that it changes, and reads no others.
     """
-    legs, standing = CurrentLegs(folder, changes), Table(folder / "customer_otif")
-
-    def summarize(current: DataFrame) -> DataFrame:
-        return customer_subtotals(current, "day", last_heard_at=F.max("last_heard_at"))
+    legs, subtotals, standing = current_legs(folder), Table(folder / "customer_counts"), Table(folder / "customer_otif")
+    together = TableGroup(folder / "customer_otif_tables", legs, subtotals)
 
     def current_standing() -> DataFrame:
-        subtotals = DailyTotals(folder / "customer_days", legs.table, summarize).caught_up()
-        return customer_standing(subtotals, now=overall(subtotals, F.max("last_heard_at")))
+        counts = subtotals.read()
+        return customer_standing(counts, now=overall(counts, F.max("last_heard_at")))
 
     def apply(batch: DataFrame) -> None:
-        legs.apply(batch)
+        with together.change():
+            subtotals.publish(_moved_on(subtotals.read(), _apply(legs, batch)))
         standing.publish(current_standing())
 
+    legs.create_if_missing(_images(changes).schema)
+    subtotals.create_if_missing(_subtotals(legs.read()).schema)
     standing.create_if_missing(current_standing().schema)
     return each_batch(changes, folder, "customer_otif", apply)
 
@@ -81,7 +100,7 @@ def stream_apply_leg_changes(
     folder = output_folder(spark, out_dir)
     replay = Replay(Warehouse(spark, data_dir)["leg_changes"], "received_at", folder / "replay", rows_per_batch)
     replay.play(partial(leg_table_writer, folder=folder), max_batches=max_batches)
-    return Table(folder / "current_legs").read().select(*_IMAGE)
+    return current_legs(folder).read().select(*_IMAGE)
 
 
 def stream_customer_otif(
