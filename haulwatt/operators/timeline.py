@@ -155,15 +155,19 @@ def infer_triggers(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def odometer_tenths() -> Column:
+    """The odometer in whole tenths of a kilometre, which is its resolution."""
+    return F.round(F.col("cumulative_distance_km") * 10).try_cast("long")
+
+
 def with_milestones(messages: DataFrame, every_km: int = MILESTONE_KM) -> DataFrame:
     """Add to distinct messages ``milestone``, the marks passed, and ``is_milestone``, whether the last is new.
 
     Each feed counts from its own first odometer, since odometers jump between feeds. The
     arithmetic is in whole tenths of a kilometre, the odometer's resolution, so marks are exact.
     """
-    odometer = F.round(F.col("cumulative_distance_km") * 10).try_cast("long")
     history = Series(["vehicle_id", "ingested_by"], MESSAGE_ORDER).with_earlier(
-        messages.withColumn("_odometer", odometer),
+        messages.withColumn("_odometer", odometer_tenths()),
         _start=Measure(F.min, F.when(F.col("_odometer").isNotNull(), F.struct(*MESSAGE_ORDER, "_odometer"))),
         _furthest=Measure(F.max, F.col("_odometer")),
     )

@@ -1,70 +1,164 @@
-"""Fault reports on the stream. A late report counts in its place, so both results are tables that get revised."""
+"""Fault reports on the stream: episodes, and a throttle on repeated alerts.
+
+Reports in order are grouped from Spark's keyed state, in the batch that brings them, and an event-time timer
+removes the state of a fault that has gone quiet. A late report counts in its place. Its fault alone is redone by
+the batch operator, from a log of reports and from the first group that it can disturb.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from haulwatt.functions.clock import plus_seconds
+from haulwatt.functions.clock import MICROS_PER_SECOND, seconds_between, utc_date
+from haulwatt.functions.message import MAX_DELAY_SECONDS
 from haulwatt.operators.alerts import EPISODE_GAP_SECONDS, FAULT, REPEAT_SECONDS, find_episodes, reports, throttle
+from haulwatt.operators.rows import broadcast_if_few, stack
+from haulwatt.sources.keyed import KeyedTable
 from haulwatt.sources.paths import Location
+from haulwatt.sources.schemas import ddl
+from haulwatt.sources.tables import DailyLog
 from haulwatt.sources.warehouse import Warehouse
-from haulwatt.sources.workspace import output_folder
+from haulwatt.sources.workspace import concurrently, materialize, output_folder, send_with_tasks
+from haulwatt.streaming import bursts
+from haulwatt.streaming.bursts import Grouping
 from haulwatt.streaming.replay import Replay
-from haulwatt.streaming.revisions import RevisedTable
-from haulwatt.streaming.sinks import each_batch
+from haulwatt.streaming.sinks import batch_folder, each_numbered_batch, write_once
 
-_REPORT = {"vehicle_id": "string", "code": "string", "ts": "timestamp"}
+send_with_tasks(bursts)
 
+_REPORT = {"vehicle_id": "string", "code": "string", "ts": "timestamp"}
 
-class Episodes(RevisedTable):
-    """Fault episodes. A new report can lengthen one, or join two."""
+# A group goes by its first report. The pause that ends it counts from ``waits_from``.
+_GROUP = {**_REPORT, "waits_from": "timestamp", "report_count": "bigint"}
+
+
+class ReportGroups(ABC):
+    """The table ``name``, with one row per group of a fault's consecutive reports."""
+
+    name: str
+    grouping: Grouping
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+        self.log = DailyLog(folder / f"{self.name}_log", utc_date("ts"), _REPORT)
+        self.table = KeyedTable(folder / self.name, list(_REPORT))
+        self.table.create_if_missing(StructType.fromDDL(ddl(_GROUP)))
+
+    @abstractmethod
+    def derive(self, fault_reports: DataFrame) -> DataFrame:
+        """The groups of reports that may repeat, by the batch operator."""
+
+    def announce(self, started: DataFrame, redone: DataFrame, undone: DataFrame, batch_number: int) -> None:
+        """Called before the table changes, with the groups that reports in order start and those of a repair."""
+
+    def writer(self, telemetry: DataFrame) -> DataStreamWriter:
+        """The query that keeps the table. Its watermark cannot be pushed beyond ``received_at`` by a wrong clock."""
+        clocked = telemetry.select(F.least("ts", "received_at").alias("clock"))
+        clock = clocked.withWatermark("clock", f"{MAX_DELAY_SECONDS} seconds")
+        mentions = reports(telemetry).select(*FAULT, F.unix_micros("ts").alias("at"))
+        # Spark drops rows whose clock is behind the watermark. Reports carry none, so it drives only the timers.
+        timed = stack([clock.where(F.col("clock").isNull()), mentions.mapInArrow(bursts.gather_times, bursts.TIMES)])
+        grouped = timed.groupBy(*FAULT).applyInPandasWithState(
+            partial(self.grouping.follow), bursts.GROUPED, bursts.STATE, "update", GroupStateTimeout.EventTimeTimeout
+        )
+        return each_numbered_batch(grouped, self.folder, self.name, self._apply).outputMode("update")
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        batch = materialize(batch.withColumn("earliest", F.get("times", 0)))
+        fault_count, earliest = batch.agg(F.count("*"), F.min(F.when(F.isnull("groups"), F.col("earliest")))).first()
+        if not fault_count:
+            return
+        first, last, count = (F.col("group")[place] for place in range(3))
+        times = (F.timestamp_micros(time) for time in (first, first if self.grouping.counts_from_first else last))
+        in_order = batch.withColumn("group", F.explode("groups")).select(*FAULT, *times, count, "earliest")
+        in_order = in_order.toDF(*_GROUP, "earliest")
+        arrived = batch.withColumn("at", F.explode("times")).select(*FAULT, F.timestamp_micros("at").alias("ts"))
+
+        def revise() -> None:
+            redone = undone = in_order.select(*_GROUP).limit(0)
+            if earliest is not None:
+                redone, undone = self._repaired(batch.where(F.isnull("groups")), arrived, earliest)
+            self.announce(in_order.where(F.unix_micros("ts") >= F.col("earliest")), redone, undone, number)
+            self.table.put(stack([in_order, redone]), removed=None if earliest is None else undone)
+
+        concurrently(self.folder.spark, [revise, partial(self.log.append, arrived)])
+
+    def _repaired(self, late: DataFrame, arrived: DataFrame, earliest: int) -> tuple[DataFrame, DataFrame]:
+        """The late faults' groups as they now are, and the stored ones that those replace."""
+        late, ends_at = late.select(*FAULT, "earliest"), F.unix_micros("waits_from") + self.grouping.pause
+        is_recent = F.col("waits_from") > F.timestamp_micros(F.lit(earliest - self.grouping.pause))
+        stored = self.table.lookup(late, is_recent)
+        undone = materialize(stored.join(late, FAULT).where(ends_at > F.col("earliest")).select(*_GROUP))
+        starts = stack([undone.select(*FAULT, F.unix_micros("ts").alias("earliest")), late])
+        since = broadcast_if_few(starts.groupBy(*FAULT).agg(F.min("earliest").alias("since")))
+        logged = stack([self.log.read_since(starts.agg(F.min("earliest")).first()[0]), arrived])
+        fault_reports = materialize(logged.join(since, FAULT).where(F.unix_micros("ts") >= F.col("since")))
+        return materialize(self.derive(fault_reports).toDF(*_GROUP)), undone
+
+
+class Episodes(ReportGroups):
+    """Fault episodes. A late report can lengthen one, or join two."""
 
     name = "fault_episodes"
-    log_schema = _REPORT
-    keys = FAULT
-    first_column = "started_at"
+    grouping = Grouping(EPISODE_GAP_SECONDS * MICROS_PER_SECOND + 1, counts_from_first=False)
 
-    def derive(self, rows: DataFrame, settled: DataFrame | None) -> DataFrame:
-        return find_episodes(rows)
+    def derive(self, fault_reports: DataFrame) -> DataFrame:
+        return find_episodes(fault_reports).drop("lit_seconds")
 
-    def covers_until(self) -> Column:
-        return F.col("last_seen_at")
+    def read(self) -> DataFrame:
+        """One row per episode so far."""
+        episodes = self.table.read().withColumnsRenamed({"ts": "started_at", "waits_from": "last_seen_at"})
+        lit_seconds = seconds_between("started_at", "last_seen_at").alias("lit_seconds")
+        return episodes.select(*FAULT, "started_at", "last_seen_at", lit_seconds, "report_count")
 
-    def redo_from(self) -> Column:
-        within_reach = plus_seconds("last_seen_at", EPISODE_GAP_SECONDS) >= F.col("earliest")
-        return F.min(F.when(within_reach, F.col("started_at")))
 
+class PassedAlerts(ReportGroups):
+    """The reports that the throttle lets through.
 
-class PassedAlerts(RevisedTable):
-    """The reports that the throttle lets through. Each covers the wait that it starts."""
+    They also go out, each once, on the append-only ``alert_feed``, with the ``action`` pass. A late report can move
+    the waits after it. The feed then gets corrections, which withdraw alerts and pass others.
+    """
 
     name = "passed_alerts"
-    log_schema = _REPORT
-    keys = FAULT
-    first_column = "ts"
-
-    def derive(self, rows: DataFrame, settled: DataFrame | None) -> DataFrame:
-        return throttle(rows)
-
-    def covers_until(self) -> Column:
-        return plus_seconds("ts", REPEAT_SECONDS)
-
-    def redo_from(self) -> Column:
-        return F.min(F.when(self.covers_until() > F.col("earliest"), F.col("ts")))
+    grouping = Grouping(REPEAT_SECONDS * MICROS_PER_SECOND, counts_from_first=True)
+
+    def derive(self, fault_reports: DataFrame) -> DataFrame:
+        return throttle(fault_reports).select(*_REPORT, F.col("ts").alias("waits_from"), F.col("suppressed_after") + 1)
+
+    def announce(self, started: DataFrame, redone: DataFrame, undone: DataFrame, batch_number: int) -> None:
+        entries = [
+            (started, "pass", False),
+            (redone.join(undone, list(_REPORT), "left_anti"), "pass", True),
+            (undone.join(redone, list(_REPORT), "left_anti"), "withdraw", True),
+        ]
+        feed = stack(
+            rows.select(*_REPORT, F.lit(action).alias("action"), F.lit(is_correction).alias("is_correction"))
+            for rows, action, is_correction in entries
+        )
+        write_once(feed.write.parquet, batch_folder(self.folder / "alert_feed", batch_number))
+
+    def read(self) -> DataFrame:
+        """One row per passed report, with the number that were held back since the one before."""
+        # The throttle itself bounds this window, at 96 rows per fault and day.
+        held_back = F.lag(F.col("report_count") - 1, default=0).over(Window.partitionBy(*FAULT).orderBy("ts"))
+        return self.table.read().select(*_REPORT, held_back.alias("suppressed_before"))
 
 
 def episode_writer(telemetry: DataFrame, folder: Location) -> DataStreamWriter:
     """Keep the table ``fault_episodes`` up to date."""
-    return each_batch(reports(telemetry), folder, Episodes.name, Episodes(folder).absorb)
+    return Episodes(folder).writer(telemetry)
 
 
 def throttle_writer(telemetry: DataFrame, folder: Location) -> DataStreamWriter:
-    """Keep the table ``passed_alerts`` up to date."""
-    return each_batch(reports(telemetry), folder, PassedAlerts.name, PassedAlerts(folder).absorb)
+    """Keep the table ``passed_alerts`` up to date, and append to ``alert_feed``."""
+    return PassedAlerts(folder).writer(telemetry)
 
 
 def _replay_alerts(spark: SparkSession, data_dir: str, folder: Location, rows_per_batch: int | None) -> Replay:
@@ -97,6 +191,4 @@ def stream_throttle_alerts(
     folder = output_folder(spark, out_dir)
     replay = _replay_alerts(spark, data_dir, folder, rows_per_batch)
     replay.play(partial(throttle_writer, folder=folder), max_batches=max_batches)
-    # The throttle itself bounds this window, at 96 rows per fault and day.
-    held_back = F.lag("suppressed_after", default=0).over(Window.partitionBy(*FAULT).orderBy("ts"))
-    return PassedAlerts(folder).read().select(*FAULT, "ts", held_back.alias("suppressed_before"))
+    return PassedAlerts(folder).read()

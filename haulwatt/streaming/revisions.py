@@ -1,7 +1,7 @@
-"""Results over ordered series that stay exact, however late or often a row arrives.
+"""Results of scheduled loads that stay exact, however late or often a row arrives.
 
-Distance, episodes and throttling all depend on which row follows which. A late row changes that
-after the fact, and a watermark would have to drop it. So state is kept in tables instead: a log of
+Distance and energy depend on which row follows which, and a late row changes that after the
+fact. A scheduled load has no state store, so its state is kept in tables: a log of
 the narrow input rows, and result rows that each cover a stretch of one key's series. A batch redoes
 only the keys that it touches, from the first stretch that it disturbs, and reads and rewrites only
 those days. Redoing uses the batch operators, and so shares their rules and their handling of skew.
@@ -16,11 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatt.functions.clock import DAY, period_start, utc_date
+from haulwatt.functions.clock import utc_date
 from haulwatt.functions.columns import is_true
-from haulwatt.operators.messages import MESSAGE_ORDER
 from haulwatt.operators.rows import broadcast_if_few, last_per, stack
-from haulwatt.operators.series import Measure
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import Schema
 from haulwatt.sources.tables import DailyLog, DailyTable, Table, distinct_days
@@ -55,10 +53,6 @@ class RevisedTable(ABC):
     def redo_from(self) -> Column:
         """Aggregate over a key's results: from when a new row at ``earliest`` disturbs them, or null."""
 
-    def compact(self, results: DataFrame) -> DataFrame:
-        """Combine kept and new results before they are stored."""
-        return results
-
     def summarize(self, results: DataFrame) -> DataFrame:
         """Rows that can stand in for all of a key's results, as long as no new row :meth:`is_late` for them."""
         return last_per(results, self.keys, [self.first_column])
@@ -114,71 +108,5 @@ class RevisedTable(ABC):
         def revised(results: DataFrame) -> DataFrame:
             return stack([results.join(starts, keys, "left").where(~is_redone).drop("since"), derived])
 
-        self.table.replace_days(self.compact(revised(self.table.read_days(days))), days)
+        self.table.replace_days(revised(self.table.read_days(days)), days)
         self._summary.publish(self.summarize(revised(known)))
-
-
-class MessageTallies(RevisedTable):
-    """Measures over each vehicle's messages, stored per vehicle, day and feed.
-
-    Messages that arrive in order are only added on. A late one redoes its vehicle from the start
-    of its day. Either way a few *landmark* messages stand in for everything earlier.
-    """
-
-    keys = ("vehicle_id",)
-    first_column = "first_ts"
-
-    @abstractmethod
-    def annotate(self, messages: DataFrame) -> DataFrame:
-        """Add to distinct messages what the measures need to know about earlier ones."""
-
-    @abstractmethod
-    def measures(self) -> dict[str, Measure]:
-        """What to tally over annotated messages."""
-
-    def landmarks(self) -> dict[str, Measure]:
-        """The earlier messages that :meth:`annotate` needs, each as a struct with a field ``message``."""
-        return {"last": Measure(F.max, F.struct(self.message()))}
-
-    def message(self) -> Column:
-        """A whole log row as a struct that sorts in message order."""
-        return F.struct(*dict.fromkeys([*MESSAGE_ORDER, *self.log_schema])).alias("message")
-
-    def _tallied(self) -> dict[str, Measure]:
-        span = {"first_ts": Measure(F.min, F.col("ts")), "last_ts": Measure(F.max, F.col("ts"))}
-        return {**span, **self.landmarks(), **self.measures()}
-
-    def _combined(self, tallies: DataFrame, *group: str) -> DataFrame:
-        return tallies.groupBy(*group).agg(*(m.over_parts(name).alias(name) for name, m in self._tallied().items()))
-
-    def derive(self, rows: DataFrame, settled: DataFrame | None) -> DataFrame:
-        messages = rows.distinct().withColumn("is_new", F.lit(True))
-        if settled is not None:
-            landmarks = F.array_distinct(F.array_compact(F.array(*(f"{name}.message" for name in self.landmarks()))))
-            context = self._combined(settled, "vehicle_id", "ingested_by").select(F.inline(landmarks))
-            messages = materialize(stack([messages, context]))
-        return (
-            self.annotate(messages)
-            .where("is_new")
-            .groupBy("vehicle_id", utc_date("ts").alias("day"), "ingested_by")
-            .agg(*(measure.over_rows().alias(name) for name, measure in self._tallied().items()))
-        )
-
-    def covers_until(self) -> Column:
-        return F.col("last_ts")
-
-    def redo_from(self) -> Column:
-        return F.min(F.when(F.col("last_ts") >= F.col("earliest"), period_start("earliest", DAY)))
-
-    def compact(self, results: DataFrame) -> DataFrame:
-        return self._combined(results, "vehicle_id", "day", "ingested_by")
-
-    def summarize(self, results: DataFrame) -> DataFrame:
-        return self._combined(results, "vehicle_id", "ingested_by")
-
-    def is_late(self) -> Column:
-        return F.col("earliest") <= F.col("last_ts")
-
-    def per_vehicle(self) -> DataFrame:
-        """Every measure and landmark over each vehicle's whole series."""
-        return self._combined(self.summary(), "vehicle_id")

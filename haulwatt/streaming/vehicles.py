@@ -5,35 +5,28 @@ from __future__ import annotations
 from functools import partial
 from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from haulwatt.functions import json
 from haulwatt.functions.columns import is_true
 from haulwatt.functions.message import ARCHIVE_FEED, DRIVING_COLUMNS, LIVE_FEED
 from haulwatt.operators.alerts import light_switch
-from haulwatt.operators.anomalies import regression_flags
 from haulwatt.operators.history import END_OF_DAY, VEHICLE_DAY, rollup_candidates
-from haulwatt.operators.messages import (
-    BY_VEHICLE,
-    COUNTER_COLUMNS,
-    MESSAGE_ORDER,
-    last_messages,
-    message_schema,
-    narrow,
-    step_measures,
-)
+from haulwatt.operators.messages import COUNTER_COLUMNS, MESSAGE_ORDER, last_messages, message_schema, narrow
 from haulwatt.operators.rows import last_per
-from haulwatt.operators.series import Measure
-from haulwatt.operators.timeline import with_milestones
+from haulwatt.operators.timeline import MILESTONE_KM, odometer_tenths
 from haulwatt.sources.paths import Location
 from haulwatt.sources.records import from_json_lines, to_json_lines
 from haulwatt.sources.tables import DailyTable, Table
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
 from haulwatt.streaming.replay import Replay
-from haulwatt.streaming.revisions import MessageTallies
 from haulwatt.streaming.sinks import each_batch
+from haulwatt.streaming.stretches import LiveTally, RunningTally, Tally
+from haulwatt.streaming.tracking import Tracker, of_state
 
 _ODOMETER = "cumulative_distance_km"
 
@@ -72,58 +65,34 @@ def stream_daily_rollup(
     return rollup.select(*VEHICLE_DAY, "first_ts", F.col("ts").alias("last_ts"), *END_OF_DAY)
 
 
-class RunningState(MessageTallies):
+class RunningState(Tracker):
     """Distance, energy, counter regressions, the low-charge light and distance milestones."""
 
-    name = "running_state"
+    name = "vehicle_state"
     log_schema = message_schema(*COUNTER_COLUMNS, *DRIVING_COLUMNS, "state_of_health_pct", "soc_pct")
 
-    def annotate(self, messages: DataFrame) -> DataFrame:
-        return BY_VEHICLE.with_previous(with_milestones(messages), *COUNTER_COLUMNS, "state_of_health_pct")
-
-    def landmarks(self) -> dict[str, Measure]:
-        has_odometer = F.col(_ODOMETER).isNotNull()
-        return {
-            **super().landmarks(),
-            "first_metered": Measure(F.min, F.when(has_odometer, F.struct(self.message()))),
-            "furthest": Measure(F.max, F.when(has_odometer, F.struct(_ODOMETER, self.message()))),
-        }
-
-    def measures(self) -> dict[str, Measure]:
-        step, light = step_measures(earlier="previous.", later=""), light_switch()
-        return {
-            "message_count": Measure(F.sum, F.lit(1)),
-            "distance_km": Measure(F.sum, F.when(step["is_valid"], step["km"]).otherwise(0.0)),
-            "energy_kwh": Measure(F.sum, F.when(step["is_valid"], step["kwh"]).otherwise(0.0)),
-            "regression_count": Measure(F.sum, F.greatest(*regression_flags().values()).cast("int")),
-            "last_switch": Measure(F.max, F.when(light.isNotNull(), F.struct(*MESSAGE_ORDER, light.alias("is_on")))),
-            "milestone_count": Measure(F.sum, F.col("is_milestone").cast("int")),
-        }
-
-    def current(self) -> DataFrame:
-        """One row per vehicle."""
-        return self.per_vehicle().select(
-            "vehicle_id",
-            "message_count",
-            "last_ts",
-            "distance_km",
-            "energy_kwh",
-            "regression_count",
-            is_true(F.col("last_switch.is_on")).alias("low_charge_on"),
-            "milestone_count",
-        )
+    def tally(self, schema: pa.Schema) -> Tally:
+        return RunningTally(schema, milestone_tenths=10 * MILESTONE_KM)
 
+    def readings(self) -> list[Column | str]:
+        derived = light_switch().alias("light"), odometer_tenths().alias("odometer")
+        return [*COUNTER_COLUMNS, "state_of_health_pct", *derived]
 
-def vehicle_state_writer(telemetry: DataFrame, folder: Location) -> DataStreamWriter:
-    """Keep the table ``vehicle_state`` up to date."""
-    tallies, state = RunningState(folder), Table(folder / "vehicle_state")
-    state.create_if_missing(tallies.current().schema)
+    def columns(self, totals: dict[str, Column]) -> list[Column]:
+        return [
+            totals["message_count"].cast("long").alias("message_count"),
+            F.timestamp_micros(of_state("last.at", "long")).alias("last_ts"),
+            totals["distance_km"].alias("distance_km"),
+            totals["energy_kwh"].alias("energy_kwh"),
+            totals["regression_count"].cast("long").alias("regression_count"),
+            is_true(F.get(of_state("marks.light", "array<string>"), 2) == "true").alias("low_charge_on"),
+            totals["milestone_count"].cast("long").alias("milestone_count"),
+        ]
 
-    def apply(batch: DataFrame) -> None:
-        tallies.absorb(batch)
-        state.publish(tallies.current())
 
-    return each_batch(telemetry, folder, "vehicle_state", apply)
+def vehicle_state_writer(telemetry: DataFrame, folder: Location) -> DataStreamWriter:
+    """Keep the table ``vehicle_state`` up to date."""
+    return RunningState(folder).writer(telemetry)
 
 
 def stream_vehicle_state(
@@ -138,60 +107,50 @@ def stream_vehicle_state(
     pings = Warehouse(spark, data_dir)["telemetry"].select(*RunningState.log_schema, "received_at")
     replay = Replay(pings, "received_at", folder / "replay", rows_per_batch)
     replay.play(partial(vehicle_state_writer, folder=folder), max_batches=max_batches)
-    return Table(folder / "vehicle_state").read()
+    return RunningState(folder).read()
 
 
-class LiveProgress(MessageTallies):
+class LiveProgress(Tracker):
     """What each vehicle has reported and driven since its hand-off."""
 
-    name = "live_progress"
-    log_schema = message_schema("ingested_by", "soc_pct", _ODOMETER)
+    name = "live_state"
+    log_schema = message_schema("soc_pct", _ODOMETER)
 
-    def annotate(self, messages: DataFrame) -> DataFrame:
-        return BY_VEHICLE.with_previous(messages, _ODOMETER)
+    def tally(self, schema: pa.Schema) -> Tally:
+        return LiveTally(schema)
 
-    def measures(self) -> dict[str, Measure]:
-        return {
-            "live_count": Measure(F.sum, F.lit(1)),
-            "live_km": Measure(F.sum, F.greatest(F.col(_ODOMETER) - F.col(f"previous.{_ODOMETER}"), F.lit(0.0))),
-            "first": Measure(F.min, self.message()),
-        }
+    def readings(self) -> list[Column | str]:
+        return ["soc_pct", _ODOMETER, F.lit(False).alias("is_handoff")]
 
-    def current(self, handoff: DataFrame) -> DataFrame:
-        """One row per vehicle that has a hand-off or has been heard from since."""
-
-        def newest(name: str) -> Column:
-            return F.when(F.col("last").isNull(), F.col(f"handoff.{name}")).otherwise(F.col(f"last.message.{name}"))
-
-        return handoff.join(self.per_vehicle(), "vehicle_id", "full").select(
-            "vehicle_id",
-            F.col("handoff").isNotNull().alias("has_handoff"),
-            F.coalesce("live_count", F.lit(0)).alias("live_count"),
-            newest("ts").alias("last_ts"),
-            newest("soc_pct").alias("soc_pct"),
-            newest(_ODOMETER).alias(_ODOMETER),
-            (F.col(f"first.{_ODOMETER}") - F.col(f"handoff.{_ODOMETER}")).alias("handoff_step_km"),
-            F.coalesce("live_km", F.lit(0.0)).alias("live_km"),
-        )
+    def columns(self, totals: dict[str, Column]) -> list[Column]:
+        has_handoff = of_state("first.is_handoff", "boolean")
+        has_step = has_handoff & (totals["message_count"] > 0) & of_state(f"first.{_ODOMETER}", "double").isNotNull()
+        return [
+            has_handoff.alias("has_handoff"),
+            totals["message_count"].cast("long").alias("live_count"),
+            F.timestamp_micros(of_state("last.at", "long")).alias("last_ts"),
+            *(of_state(f"last.{name}", "double").alias(name) for name in ("soc_pct", _ODOMETER)),
+            F.when(has_step, totals["handoff_step_km"]).alias("handoff_step_km"),
+            totals["live_km"].alias("live_km"),
+        ]
 
 
 def resumed_state_writer(live: DataFrame, snapshot: DataFrame, folder: Location) -> DataStreamWriter:
     """Keep the table ``live_state`` up to date, starting from ``snapshot``: each vehicle's last archived message.
 
-    Live messages up to a vehicle's hand-off are already in the archive and are skipped.
+    The snapshot is stored at the first start, and seeds each vehicle's state when it is first heard. Live messages
+    up to a vehicle's hand-off are already in the archive and are skipped.
     """
-    handoff = snapshot.select("vehicle_id", F.struct(*MESSAGE_ORDER, "soc_pct", _ODOMETER).alias("handoff"))
-    progress, state = LiveProgress(folder), Table(folder / "live_state")
-    if not state.exists():
-        state.publish(progress.current(handoff))
-
-    def apply(batch: DataFrame) -> None:
-        progress.absorb(batch)
-        state.publish(progress.current(handoff))
-
-    is_newer = F.col("handoff").isNull() | (F.struct(*MESSAGE_ORDER) > F.struct("handoff.ts", "handoff.event_id"))
-    unseen = live.where(F.col(_ODOMETER).isNotNull()).join(handoff, "vehicle_id", "left").where(is_newer)
-    return each_batch(unseen, folder, "live_state", apply)
+    seeds = Table(folder / "live_state_seeds")
+    if not seeds.exists():
+        readings = "event_id", "soc_pct", _ODOMETER, F.lit(True).alias("is_handoff")
+        message = F.struct(F.unix_micros("ts").alias("at"), *readings)
+        start = json.encode(message.alias("first"), message.alias("last")).alias("start")
+        seeds.publish(snapshot.select("vehicle_id", F.struct(*MESSAGE_ORDER).alias("handoff"), start))
+    handoffs, starts = seeds.read().drop("start"), seeds.read().drop("handoff")
+    is_newer = F.col("handoff").isNull() | (F.struct(*MESSAGE_ORDER) > F.col("handoff"))
+    unseen = live.where(F.col(_ODOMETER).isNotNull()).join(handoffs, "vehicle_id", "left").where(is_newer)
+    return LiveProgress(folder, starts).writer(unseen)
 
 
 def stream_resume_from_archive(
@@ -222,4 +181,4 @@ def stream_resume_from_archive(
     replay = Replay(live, "received_at", cutover / "replay", rows_per_batch)
     for max_batches in (1, None):
         replay.play(partial(resumed_state_writer, snapshot=snapshot, folder=cutover), max_batches=max_batches)
-    return Table(folder / "live_state").publish(Table(cutover / "live_state").read())
+    return Table(folder / "live_state").publish(LiveProgress(cutover).read())
