@@ -22,7 +22,7 @@ from haulwatt.sources import schemas
 from haulwatt.sources.drop import packed_lines, read_lines
 from haulwatt.sources.paths import Location
 from haulwatt.sources.records import screened, with_reasons
-from haulwatt.sources.tables import DailyTable, Table
+from haulwatt.sources.tables import DailyTable, Table, TableGroup
 from haulwatt.sources.warehouse import PING_FILES, ROLLUP_FILE, SHIPMENT_FILE, Warehouse, ping_table
 from haulwatt.sources.workspace import concurrently, materialize, output_folder
 
@@ -34,6 +34,11 @@ _DASHBOARDS: dict[str, tuple[str, Callable[[Warehouse], DataFrame]]] = {
 }
 
 
+def gold_tables(folder: Location) -> TableGroup:
+    """The asset health, operations and sustainability tables. Read as a group, they are always from one refresh."""
+    return TableGroup(folder / "gold_tables", *(Table(folder / table) for table, _ in _DASHBOARDS.values()))
+
+
 def _lines(given: Warehouse, drop_dir: str | None, *names: str) -> DataFrame:
     return read_lines(given, drop_dir, *names) if drop_dir else packed_lines(given, *names)
 
@@ -122,8 +127,9 @@ def refresh_lakehouse(
 
     wanted = [(dashboard, moment) for dashboard in _DASHBOARDS for moment in ("before", "after")]
     computed = dict(zip(wanted, concurrently(spark, (partial(compute, *which) for which in wanted))))
-    for dashboard, (table, _) in _DASHBOARDS.items():
-        Table(folder / table).publish(computed[dashboard, "after"])
+    with gold_tables(folder).change():
+        for dashboard, (table, _) in _DASHBOARDS.items():
+            Table(folder / table).publish(computed[dashboard, "after"])
     totals = stack(_column_totals(dashboard, rows, moment) for (dashboard, moment), rows in computed.items())
     figures = (F.max(name).alias(name) for name in ("rows_before", "rows_after", "total_before", "total_after"))
     return report(folder, "refresh_report", totals.groupBy("dashboard", "column_name").agg(*figures))

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from functools import partial
 from posixpath import basename
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatt.operators.rows import stack
+from haulwatt.operators.rows import broadcast_if_few, stack
 from haulwatt.sources.lookups import Lookups
 from haulwatt.sources.paths import Location
 from haulwatt.sources.warehouse import Warehouse
-from haulwatt.sources.workspace import concurrently, new_folder
+from haulwatt.sources.workspace import concurrently, materialize, new_folder
 
 _log = logging.getLogger(__name__)
 
@@ -79,6 +79,19 @@ class Drop:
         )
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number all the lines of some files from 0 across those files, in ``line_id.row``.
+
+    A split's lines are consecutive already, so only one row per split passes through a single task.
+    """
+    split = F.col("line_id").dropFields("row").alias("_split")
+    sizes = lines.groupBy(split).agg(F.min("line_id.row").alias("first"), F.count("*").alias("size"))
+    shift = F.sum("size").over(Window.orderBy("_split")) - F.col("size") - F.col("first")
+    shifts = broadcast_if_few(materialize(sizes.select("_split", shift.alias("_shift"))))
+    number = _numbered_place(F.col("line_id.row") + F.col("_shift"))
+    return lines.select("*", split).join(shifts, "_split").withColumn("line_id", number).select(*lines.columns)
+
+
 def _restore(packed: DataFrame, text: Column, root: Location, names: Sequence[str]) -> None:
     wanted = packed.where(F.col("file_name").isin([basename(name) for name in names]))
     found = {row.file_name for row in wanted.select("file_name").distinct().collect()}

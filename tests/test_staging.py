@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from haulwatt.plans import dashboards, exports, loads, refresh, staging
+from haulwatt.sources.paths import Location
 from tests.awkward_fleet import MAKERS, as_sent
 from tests.support import (
     at,
@@ -51,6 +52,22 @@ def test_lines_are_staged_by_content_and_a_later_drop_adds_to_them(spark, empty_
         ("telemetry", "any.ndjson", 2, 50),
         ("vehicle_days", "other.ndjson", 1, None),
     ]
+    assert values(staged, "line_id") == [0, 4, 5, 6, 8]
+
+
+@pytest.mark.parametrize("name", ["a.ndjson", "z.ndjson"])
+def test_lines_are_numbered_in_the_manifests_order_whatever_their_files_names(
+    spark, side_by_side, empty_dir, tmp_path, name
+):
+    def staged(name):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+        first = [as_sent(ping(event_id=event_id, soc_pct=1.0)) for event_id in "abc"]
+        second = [as_sent(ping(event_id=event_id, soc_pct=2.0)) for event_id in "cd"]
+        root = write_files(tmp_path / name, with_manifest({name: first, "m.ndjson": second, **ALIASES}))
+        return values(staging.stage_manifest_tables(session, empty_dir, None, root), "line_id", "file_name", "reading")
+
+    assert side_by_side(staged) == [(0, name, 1), (1, name, 1), (2, name, 1), (4, "m.ndjson", 2)]
 
 
 def test_a_round_trip_reports_what_an_archive_cannot_hold(spark, warehouse, out_dir):
@@ -124,6 +141,7 @@ def test_a_refresh_merges_everything_and_keeps_the_gold_tables_if_it_fails(spark
     assert contents() == before
     gold = ("asset_health", "operations", "sustainability")
     assert {published(spark, out_dir, name).version() for name in gold} == {1}
+    assert [rows.count() for rows in refresh.gold_tables(Location(spark, out_dir)).read()] == [2, 1, 1]
 
 
 def test_a_refresh_reads_the_files_of_a_given_drop(spark, warehouse, tmp_path, out_dir):
