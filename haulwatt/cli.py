@@ -6,16 +6,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from haulwatt.catalog import jobs
 from haulwatt.session import build_session
 from haulwatt.sources.paths import Location
-from haulwatt.streaming.backfill import Runs
+from haulwatt.streaming.playback import Runs
 
-_STOP_BACKFILL = "stop_backfill"
+_STOP_COMMANDS = ("stop_backfill", "stop_playback")
 
 
 def _instant(text: str) -> datetime:
@@ -30,7 +30,7 @@ def _option(annotation: object) -> dict | None:
         return {"action": "store_true"}
     if get_origin(kind) is Sequence:
         return {"type": get_args(kind)[0], "nargs": "+"}
-    readers = {str: str, int: int, float: float, datetime: _instant}
+    readers = {str: str, int: int, float: float, date: date.fromisoformat, datetime: _instant}
     return {"type": readers[kind]} if kind in readers else None
 
 
@@ -52,9 +52,10 @@ def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.Argu
     for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         _add_job(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
-    if not offered:
-        stop = commands.add_parser(_STOP_BACKFILL, help="Ask a running backfill to stop after its current batch.")
-        stop.add_argument("out_dir", help="the output folder of that backfill")
+    for name in () if offered else _STOP_COMMANDS:
+        run = name.removeprefix("stop_")
+        stop = commands.add_parser(name, help=f"Ask a running {run} to stop after its current batch.")
+        stop.add_argument("out_dir", help=f"the output folder of that {run}")
     return parser
 
 
@@ -65,7 +66,7 @@ def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | No
     logging.getLogger("haulwatt").setLevel(logging.INFO)
     command = arguments.pop("command")
     spark = build_session(f"haulwatt {command}")
-    if command == _STOP_BACKFILL:
+    if command in _STOP_COMMANDS:
         Runs(Location(spark, arguments["out_dir"])).request_stop()
         return
     save, show = arguments.pop("save"), arguments.pop("show")

@@ -1,33 +1,33 @@
-"""Replaying the telemetry archive at a bounded rate, with progress, a stop switch and one run at a time."""
+"""Replaying the telemetry archive in place at a bounded rate, with progress, a stop switch and one run at a time."""
 
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
-from functools import partial
+import math
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from haulwatt.functions.clock import HOUR, iso_text, period_start
-from haulwatt.functions.columns import total
+from haulwatt.functions.clock import HOUR, period_start
 from haulwatt.functions.message import is_timer, untimeliness
+from haulwatt.operators.rows import stack
 from haulwatt.sources.paths import Location
 from haulwatt.sources.tables import Table
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
-from haulwatt.streaming.replay import Replay
-from haulwatt.streaming.sinks import each_batch
+from haulwatt.streaming.playback import Runs, TablePlayback, observed
+from haulwatt.streaming.replay import default_batch_size
+from haulwatt.streaming.sinks import batch_folder, each_numbered_batch, write_once
 
 _log = logging.getLogger(__name__)
 
 _COUNTS = "hourly_feed_counts"
 _COLUMNS = ("ts", "received_at", "vehicle_type", "ingested_by", "trigger_type")
+_FEED_HOUR = ("hour_start", "vehicle_type", "ingested_by")
 
 
 class Progress(NamedTuple):
@@ -39,66 +39,42 @@ class Progress(NamedTuple):
     event_clock: str | None
 
 
-class AlreadyRunning(RuntimeError):
-    """A backfill into the same folder has started and not ended."""
-
-
-class Runs:
-    """The runs of a backfill, kept as marker files so that other applications see them too."""
-
-    def __init__(self, folder: Location):
-        self._markers = folder / "runs"
-
-    def _latest(self) -> int:
-        return sum(name.endswith(".started") for name in self._markers.names())
-
-    def _marker(self, run: int, event: str) -> Location:
-        return self._markers / f"{run:06d}.{event}"
+def _counted(telemetry: DataFrame) -> DataFrame:
+    source = F.col("source") if "source" in telemetry.columns else F.lit("")
+    hours = telemetry.withColumns({"hour_start": period_start("ts", HOUR), "source": source})
+    return hours.groupBy(*_FEED_HOUR, "source").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_timer()).alias("timer_count"),
+        F.count_if(untimeliness("received_at")["late"]).alias("late_count"),
+        F.max("ts").alias("last_ts"),
+    )
 
-    def request_stop(self) -> None:
-        """Ask the latest run to stop after its current batch."""
-        switch = self._marker(self._latest(), "stop")
-        if not switch.exists():
-            switch.create_text("")
 
-    @contextmanager
-    def exclusive(self, take_over: bool = False) -> Iterator[Callable[[], bool]]:
-        """Be the one active run. Yields a function that tells whether it has been asked to stop."""
-        previous = self._latest()
-        if previous and not take_over and not self._marker(previous, "ended").exists():
-            raise AlreadyRunning(f"run {previous} in {self._markers.path} has not ended; if it died, pass take_over")
-        try:
-            self._marker(previous + 1, "started").create_text(self._markers.spark.sparkContext.applicationId)
-        except FileExistsError as rival:
-            raise AlreadyRunning(f"another run has just started in {self._markers.path}") from rival
-        try:
-            yield self._marker(previous + 1, "stop").exists
-        finally:
-            self._marker(previous + 1, "ended").create_text("")
+def _added_up(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("row_count", "timer_count", "late_count"))
+    return counts.groupBy(*_FEED_HOUR).agg(*sums, F.max("last_ts").alias("last_ts"))
 
 
-def feed_count_writer(
-    telemetry: DataFrame, folder: Location, around_batch: Callable[[], AbstractContextManager] = nullcontext
-) -> DataStreamWriter:
-    """Keep the table ``hourly_feed_counts`` up to date. Each batch is written inside ``around_batch()``.
+def feed_count_writer(telemetry: DataFrame, folder: Location, withdrawn: Sequence[str] = ()) -> DataStreamWriter:
+    """Keep the table ``hourly_feed_counts`` up to date. It has a few rows per hour, and no row is ever too late.
 
-    The state is a few rows per hour whatever the size of the fleet, so it is kept without a
-    watermark and no row is ever too late.
+    Each batch's own counts are kept too, by the ``source`` of their rows if they name one. From those the table is
+    rebuilt after a retry, and without the ``withdrawn`` sources.
     """
-    counts = telemetry.groupBy(period_start("ts", HOUR).alias("hour_start"), "vehicle_type", "ingested_by").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(is_timer()).alias("timer_count"),
-        F.count_if(untimeliness("received_at")["late"]).alias("late_count"),
-        F.max("ts").alias("last_ts"),
-    )
-    table = Table(folder / _COUNTS)
-    table.create_if_missing(counts.schema)
+    table, batches, schema = Table(folder / _COUNTS), folder / "batch_counts", _counted(telemetry).schema
+
+    def counts_in(location: Location) -> DataFrame:
+        return folder.spark.read.schema(schema).parquet(location.literal).where(~F.col("source").isin(list(withdrawn)))
 
-    def publish(batch: DataFrame) -> None:
-        with around_batch():
-            table.publish(batch)
+    def add(batch: DataFrame, number: int) -> None:
+        own = batch_folder(batches, number)
+        is_new = write_once(_counted(batch).write.parquet, own)
+        table.publish(_added_up(stack([table.read(), counts_in(own)]) if is_new else counts_in(batches)))
 
-    return each_batch(counts, folder, _COUNTS, publish).outputMode("complete")
+    table.create_if_missing(_added_up(_counted(telemetry)).schema)
+    if batches.exists():
+        table.publish(_added_up(counts_in(batches)))
+    return each_numbered_batch(telemetry, folder, _COUNTS, add)
 
 
 def stream_backfill(
@@ -113,40 +89,37 @@ def stream_backfill(
 ) -> DataFrame:
     """Replay stored telemetry as a stream at a bounded rate, into hourly counts per family and feed.
 
-    It ends when the archive is consumed, or after :meth:`Runs.request_stop`; a later run resumes.
-    A second run is refused while one is active, unless ``take_over`` declares that one dead.
+    The table's files are read where they lie. The run ends when they are consumed, or after
+    :meth:`Runs.request_stop`. A later run resumes and takes in new files, and a file that has been rewritten
+    replaces its earlier counts. A second run is refused while one is active, unless ``take_over`` declares that dead.
     """
     folder, pings = output_folder(spark, out_dir), Warehouse(spark, data_dir)["telemetry"].select(*_COLUMNS)
     counts = Table(folder / _COUNTS)
-
-    def standing() -> tuple[int, str | None]:
-        if not counts.exists():
-            return 0, None
-        return counts.read().agg(total("row_count"), iso_text(F.max("last_ts"))).first()
-
     with Runs(folder).exclusive(take_over) as stop_requested:
-        target_rows, rows_before, next_batch_due, has_stopped = pings.count(), standing()[0], time.monotonic(), False
-
-        @contextmanager
-        def supervised() -> Iterator[None]:
-            nonlocal rows_before, next_batch_due, has_stopped
-            if has_stopped := stop_requested():
-                raise InterruptedError("stopped on request; the next run begins with this batch")
-            yield
-            rows_so_far, event_clock = standing()
-            progress = Progress(rows_so_far - rows_before, rows_so_far, target_rows, event_clock)
-            rows_before = rows_so_far
+        playback, newest = TablePlayback(pings, folder), F.unix_micros(F.max("last_ts"))
+        stream = observed(playback.stream(), F.count("*"), clock=F.unix_micros(F.max("ts")))
+        writer = feed_count_writer(stream, folder, playback.withdrawn)
+        clock = counts.read().agg(newest).first()[0] if playback.reached else None
+        batches_left = math.inf if max_batches is None else max_batches
+
+        def rows_left() -> int:
+            return sum(part.row_count for part in playback.unplayed())
+
+        def report(figures: Row) -> None:
+            nonlocal clock, batches_left
+            clock = max((micros for micros in (clock, figures.clock) if micros is not None), default=None)
+            batches_left -= 1
+            progress = Progress(figures.paced, playback.row_count - rows_left(), playback.row_count, _as_text(clock))
             _log.info("backfill: %d rows in this batch, %d of %d so far, event clock %s", *progress)
             if on_progress:
                 on_progress(progress)
-            if rows_per_second and not stop_requested():
-                next_batch_due += progress.batch_rows / rows_per_second
-                time.sleep(max(0.0, next_batch_due - time.monotonic()))
-
-        replay = Replay(pings, "received_at", folder / "replay", rows_per_batch)
-        try:
-            replay.play(partial(feed_count_writer, folder=folder, around_batch=supervised), max_batches=max_batches)
-        except StreamingQueryException:
-            if not has_stopped:
-                raise
+
+        limit = default_batch_size(rows_left()) if rows_per_batch is None else rows_per_batch
+        playback.play(writer, limit, rows_per_second, lambda: batches_left <= 0 or stop_requested(), report)
     return counts.read()
+
+
+def _as_text(micros: int | None) -> str | None:
+    if micros is None:
+        return None
+    return (datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)).isoformat().replace("+00:00", "Z")

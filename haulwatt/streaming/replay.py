@@ -27,6 +27,11 @@ _MAX_ROWS_PER_FILE = 2_000_000
 _ROW_BITS = 33
 
 
+def default_batch_size(row_count: int) -> int:
+    """The limit per batch for playing so many rows, where the caller has set none."""
+    return min(max(1, math.ceil(row_count / DEFAULT_BATCHES)), DEFAULT_MAX_ROWS_PER_BATCH)
+
+
 class Replay:
     """A folder that stands in for a feed. Each run appends the rows of a table that the folder does not hold yet.
 
@@ -62,7 +67,7 @@ class Replay:
         """Write rows as equal batches. The file source reads older files first, so they are written in turn."""
         if max_batches == 0 or not (row_count := rows.count()):
             return False
-        limit = self._rows_per_batch or min(math.ceil(row_count / DEFAULT_BATCHES), DEFAULT_MAX_ROWS_PER_BATCH)
+        limit = self._rows_per_batch or default_batch_size(row_count)
         batch_count = math.ceil(row_count / limit)
         size, cores = row_count // batch_count, rows.sparkSession.sparkContext.defaultParallelism
         files = max(math.ceil(size / _MAX_ROWS_PER_FILE), min(cores, size // _MIN_ROWS_PER_FILE))
