@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatt.functions.clock import HOUR, seconds_between, utc_date, utc_hour
+from haulwatt.functions.clock import HOUR, QUARTER_HOUR, local_hour_start, seconds_between, utc_date, wall_clock
 from haulwatt.functions.columns import total
 from haulwatt.functions.energy import CHARGE_EFFICIENCY, grid_kwh, is_fast
 from haulwatt.operators.depots import with_nearest_depot
@@ -19,11 +19,9 @@ from haulwatt.operators.messages import (
 )
 from haulwatt.operators.rows import broadcast_if_few, first_per, overall, split_by_period
 from haulwatt.operators.series import Measure, Series
+from haulwatt.operators.tariffs import TARIFF_KEY, tariff_band
 from haulwatt.sources.workspace import materialize
 
-# The first and the last UTC hour of the weekday peak tariff.
-PEAK_HOURS = (8, 19)
-
 # What :func:`slice_hours` reads of the message that starts an interval.
 CHARGE_READINGS = ("is_charging", "charge_power_kw", "soc_pct", "latitude", "longitude")
 
@@ -108,19 +106,12 @@ def hour_of_day_profile(carbon_entries: DataFrame) -> DataFrame:
     )
 
 
-def with_grid_rates(rows: DataFrame, tariffs: DataFrame, carbon_profile: DataFrame) -> DataFrame:
-    """Add day type, tariff band, price and carbon intensity for each row's ``price_zone`` and ``hour_start``."""
-    is_weekend, hour = F.weekday(utc_date("hour_start")) >= 5, utc_hour("hour_start")
-    calendar = {
-        "hour_of_day": hour,
-        "day_type": F.when(is_weekend, "weekend").otherwise("weekday"),
-        "tariff_band": F.when(is_weekend, "weekend").when(hour.between(*PEAK_HOURS), "peak").otherwise("off_peak"),
-    }
-    return (
-        rows.withColumns(calendar)
-        .join(tariffs, ["price_zone", "hour_of_day", "day_type"], "left")
-        .join(carbon_profile, ["price_zone", "hour_of_day"], "left")
-    )
+def with_grid_rates(
+    rows: DataFrame, tariffs: DataFrame, carbon_profile: DataFrame, time_zone: str = "UTC", instant: str = "hour_start"
+) -> DataFrame:
+    """Add day type, tariff band, price and carbon intensity for each row's ``price_zone``, by a time zone's clock."""
+    priced = tariff_band(rows, time_zone, instant).join(tariffs, TARIFF_KEY, "left")
+    return priced.join(carbon_profile, ["price_zone", "hour_of_day"], "left")
 
 
 def draws_power() -> Column:
@@ -128,21 +119,38 @@ def draws_power() -> Column:
     return F.col("is_charging") & (F.col("seconds") > 0) & (F.col("charge_power_kw") > 0)
 
 
-def hour_slices(telemetry: DataFrame, depots: DataFrame, tariffs: DataFrame, carbon_profile: DataFrame) -> DataFrame:
-    """Grid energy per vehicle, UTC hour and price zone, with that hour's price and carbon intensity."""
-    charging = valid_intervals(telemetry, *CHARGE_READINGS).where(draws_power())
-    return slice_hours(charging, depots, tariffs, carbon_profile)
+def _charging_intervals(telemetry: DataFrame) -> DataFrame:
+    return valid_intervals(telemetry, *CHARGE_READINGS).where(draws_power())
+
+
+def _located_periods(charging: DataFrame, depots: DataFrame, width: int) -> DataFrame:
+    located = with_nearest_depot(charging, depots).fillna("unknown", ["depot_id", "price_zone"])
+    return split_by_period(located, "ts", "next.ts", width).withColumn("kwh", grid_kwh(F.col("period_seconds") / HOUR))
+
+
+def depot_quarters(telemetry: DataFrame, depots: DataFrame) -> DataFrame:
+    """Grid energy per depot and quarter of an hour. Charging away from all depots counts under ``unknown``."""
+    quarters = _located_periods(_charging_intervals(telemetry), depots, QUARTER_HOUR)
+    return quarters.groupBy("depot_id", "price_zone", "period_start").agg(F.sum("kwh").alias("grid_kwh"))
+
+
+def hour_slices(
+    telemetry: DataFrame, depots: DataFrame, tariffs: DataFrame, carbon_profile: DataFrame, time_zone: str = "UTC"
+) -> DataFrame:
+    """Grid energy per vehicle, hour of a time zone's clock and price zone, with its price and carbon intensity."""
+    return slice_hours(_charging_intervals(telemetry), depots, tariffs, carbon_profile, time_zone)
 
 
-def slice_hours(charging: DataFrame, depots: DataFrame, tariffs: DataFrame, carbon_profile: DataFrame) -> DataFrame:
-    """:func:`hour_slices` from the valid intervals that draw power."""
-    zoned = with_nearest_depot(charging, depots).fillna({"price_zone": "unknown"})
+def slice_hours(
+    charging: DataFrame, depots: DataFrame, tariffs: DataFrame, carbon_profile: DataFrame, time_zone: str = "UTC"
+) -> DataFrame:
+    """:func:`hour_slices` from the valid intervals that draw power. Every zone's hours start on a quarter of UTC's."""
     slices = (
-        split_by_period(zoned, "ts", "next.ts", HOUR)
-        .groupBy("vehicle_id", F.col("period_start").alias("hour_start"), "price_zone")
-        .agg(F.sum(grid_kwh(F.col("period_seconds") / HOUR)).alias("grid_kwh"))
+        _located_periods(charging, depots, HOUR if time_zone == "UTC" else QUARTER_HOUR)
+        .groupBy("vehicle_id", local_hour_start("period_start", time_zone).alias("hour_start"), "price_zone")
+        .agg(F.sum("kwh").alias("grid_kwh"), F.min("period_start").alias("at"))
     )
-    return with_grid_rates(slices, tariffs, carbon_profile).select(
+    return with_grid_rates(slices, tariffs, carbon_profile, time_zone, "at").select(
         "vehicle_id",
         "hour_start",
         "price_zone",
@@ -160,10 +168,10 @@ def mean_intensity() -> Column:
     return F.try_divide(F.sum(F.col("grid_kwh") * F.col("gco2_per_kwh")), rated_kwh)
 
 
-def cost_and_emissions(slices: DataFrame) -> DataFrame:
+def cost_and_emissions(slices: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Hour slices totalled per day and price zone. Energy without a tariff is shown, not priced at zero."""
     energy, price = F.col("grid_kwh"), F.col("price_sek_per_kwh")
-    return slices.groupBy(utc_date("hour_start").alias("charge_date"), "price_zone").agg(
+    return slices.groupBy(utc_date(wall_clock("hour_start", time_zone)).alias("charge_date"), "price_zone").agg(
         F.count_distinct("vehicle_id").alias("vehicle_count"),
         F.sum(energy).alias("grid_kwh"),
         F.try_divide(total(energy, F.col("tariff_band") == "peak"), F.sum(energy)).alias("peak_share"),

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatt.functions.columns import total
-from haulwatt.operators import charge_planning, charging, consumption, vehicles
+from haulwatt.operators import charge_planning, charging, consumption, tariffs, vehicles
 from haulwatt.operators.rows import overall
 from haulwatt.operators.weather import RouteWeather
 from haulwatt.plans.reporting import report
+from haulwatt.sources.paths import Location
 from haulwatt.sources.tables import Table
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import output_folder
@@ -48,16 +51,37 @@ def fast_charge_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return charging.fast_share(charge_sessions(spark, data_dir), Warehouse(spark, data_dir)["vehicles"])
 
 
-def charging_hour_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def charging_hour_slices(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
     """Split charging energy at hour boundaries, and attach each hour's tariff and grid carbon intensity."""
     warehouse = Warehouse(spark, data_dir)
     rates = warehouse.lookups.tariffs(), warehouse.lookups.carbon_profile()
-    return charging.hour_slices(warehouse["telemetry"], warehouse["depots"], *rates)
+    return charging.hour_slices(warehouse["telemetry"], warehouse["depots"], *rates, time_zone)
 
 
-def charging_cost_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def charging_cost_emissions(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
     """Total the cost and carbon of charging, and its share at peak tariff, per day and price zone."""
-    return charging.cost_and_emissions(charging_hour_slices(spark, data_dir))
+    return charging.cost_and_emissions(charging_hour_slices(spark, data_dir, time_zone), time_zone)
+
+
+def write_power_statement(warehouse: Warehouse, folder: Location, time_zones: Sequence[str] = ("UTC",)) -> DataFrame:
+    """Replace the table ``power_statement`` by the depots' statements on the clocks of any named time zones."""
+    quarters = charging.depot_quarters(warehouse["telemetry"], warehouse["depots"])
+    statement = tariffs.power_statement(quarters, warehouse.lookups.tariffs(), time_zones)
+    return Table(folder / "power_statement").publish(statement)
+
+
+def depot_power_statement(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    time_zones: Sequence[str] = ("Europe/Stockholm", "Asia/Kolkata"),
+) -> DataFrame:
+    """Build each depot's daily electricity statement on the tariff's local clock.
+
+    It shows energy, cost and the heaviest hour, and what pricing by UTC would have charged. Days on which the
+    clocks change are 23 or 25 hours long, and a zone may lie half an hour off UTC.
+    """
+    return write_power_statement(Warehouse(spark, data_dir), output_folder(spark, out_dir), time_zones)
 
 
 def charger_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
