@@ -1,23 +1,24 @@
 """Moving observed charging into the cheapest or cleanest time for which each vehicle stays parked.
 
-A stay is planned whole, in five-minute slots, by repeated bidding. Each session bids for as many of its best
-slots as it still needs. Each slot gives its free chargers to the bidders with the least time to spare. Bidding
-ends when every session has its energy or no free charger is left in its stay. This is a greedy heuristic: the
-plan is always feasible, but not proven optimal. No task holds more than one stay or one slot of one depot.
+Stays compete only if they overlap at one depot. Each chain of overlapping stays is therefore planned by itself, as a
+minimum-cost flow, and all of them in one pass. The plan places as much energy as the chargers allow, and that at the
+least cost. A task holds one narrow row per stay of its group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatt.functions.clock import HOUR, period_start, seconds_between
+from haulwatt.functions.clock import HOUR, seconds_between
+from haulwatt.functions.columns import is_finite, is_true
+from haulwatt.operators import charger_flow
 from haulwatt.operators.charging import with_grid_rates
 from haulwatt.operators.rows import split_by_period, stack
-from haulwatt.operators.series import Series
-from haulwatt.sources.workspace import materialize
+from haulwatt.operators.series import Measure, Series
+from haulwatt.sources.workspace import materialize, send_with_tasks
 
-SLOT_SECONDS = 300
+send_with_tasks(charger_flow)
 
 # The rate that each objective minimises.
 OBJECTIVES = {"cost": "price_sek_per_kwh", "carbon": "gco2_per_kwh"}
@@ -53,50 +54,29 @@ def _requests(sessions: DataFrame, legs: DataFrame, depots: DataFrame, packs: Da
     )
 
 
-def _wanted_kwh() -> Column:
-    """What a session would draw in a slot if it got all its better ones."""
-    best_first = Window.partitionBy(_SESSION).orderBy(F.asc_nulls_last("rate"), "slot")
-    better = best_first.rowsBetween(Window.unboundedPreceding, -1)
-    return F.least("offered_kwh", F.col("needed_kwh") - F.coalesce(F.sum("offered_kwh").over(better), F.lit(0.0)))
-
-
-def _with_bids(options: DataFrame) -> DataFrame:
-    spare_kwh = F.sum("offered_kwh").over(Window.partitionBy(_SESSION)) - F.col("needed_kwh")
-    spare_seconds = F.round(spare_kwh / F.col("power_kw") * HOUR)
-    return options.withColumns({"bids": _wanted_kwh() > _NEGLIGIBLE_KWH, "spare_seconds": spare_seconds})
-
-
-def _settle(bids: DataFrame) -> DataFrame:
-    """The options that are ``won``, and those that are still of use afterwards."""
-    slot = Window.partitionBy("depot_id", "slot")
-    place = F.count_if("bids").over(slot.orderBy("spare_seconds", _SESSION))
-    awarded = {"won": F.col("bids") & (place <= F.col("free")), "free": F.col("free") - F.count_if("bids").over(slot)}
-    gained = F.sum(F.when(F.col("won"), F.col("offered_kwh")).otherwise(0.0)).over(Window.partitionBy(_SESSION))
-    settled = bids.withColumns(awarded).withColumn("needed_kwh", F.col("needed_kwh") - gained)
-    return settled.where(F.col("won") | ((F.col("free") > 0) & (F.col("needed_kwh") > _NEGLIGIBLE_KWH)))
+def _grouped(requests: DataFrame) -> DataFrame:
+    """Add ``group``: the first of each chain of overlapping stays at a depot."""
+    in_order = Series(["depot_id"], ["started_at", _SESSION])
+    chained = in_order.with_earlier(requests, taken_until=Measure(F.max, F.col("leaves_at")))
+    opens = F.when(~is_true(F.col("started_at") < F.col("taken_until")), F.struct(*in_order.order))
+    marked = materialize(chained.withColumns({"opens": opens, "opened": opens}))
+    return in_order.carry_forward(marked, "opened").withColumn("group", F.coalesce("opens", "opened")[_SESSION])
 
 
 def _allocate(requests: DataFrame, rates: tuple[DataFrame, DataFrame], objective: str) -> DataFrame:
-    """The ``kwh`` that each session draws in each ``slot``. Every lost bid fills a slot, so bidding ends."""
-    slots = split_by_period(requests, "started_at", "leaves_at", SLOT_SECONDS)
-    options = with_grid_rates(slots.withColumn("hour_start", period_start("period_start", HOUR)), *rates).select(
-        _SESSION,
-        "depot_id",
-        "power_kw",
-        "needed_kwh",
-        F.col("needed_kwh").alias("whole_kwh"),
-        F.col("period_start").alias("slot"),
-        F.col(OBJECTIVES[objective]).alias("rate"),
-        (F.col("power_kw") * F.col("period_seconds") / HOUR).alias("offered_kwh"),
-        F.col("charger_count").cast("long").alias("free"),
-    )
-    options, won = options.where(F.col("offered_kwh") > _NEGLIGIBLE_KWH), []
-    while not won or options.count():
-        settled = materialize(_settle(_with_bids(options)))
-        won.append(settled.where("won"))
-        options = settled.where("NOT won")
-    held = stack(won).withColumn("needed_kwh", F.col("whole_kwh"))
-    return held.select(_SESSION, "slot", _wanted_kwh().alias("kwh"))
+    """The ``kwh`` that each session draws in each hour."""
+    can_charge = (F.col("power_kw") > 0) & is_finite("needed_kwh")
+    times = F.unix_micros("started_at").alias("arrives"), F.unix_micros("leaves_at").alias("leaves")
+    columns = "group", _SESSION, "price_zone", "charger_count", "power_kw", "needed_kwh"
+    stays = materialize(_grouped(requests.where(can_charge)).select(*columns, *times))
+    hour = F.explode(F.sequence(F.lit(0), F.lit(charger_flow.HOURS_PER_WEEK - 1))).alias("hour_of_week")
+    hours = stays.where(F.col("group") == F.col(_SESSION)).select(F.col("group").alias(_SESSION), "price_zone", hour)
+    rated = with_grid_rates(hours.withColumn("hour_start", F.timestamp_seconds(F.col("hour_of_week") * HOUR)), *rates)
+    week = rated.select(_SESSION, "hour_of_week", F.col(OBJECTIVES[objective]).cast("double").alias("rate"))
+    groups = stays.groupBy("group").cogroup(materialize(week.where(is_finite("rate"))).groupBy(_SESSION))
+    planned = groups.applyInPandas(charger_flow.plan_group, charger_flow.PLANNED)
+    hour_start = F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")
+    return planned.groupBy(_SESSION, hour_start).agg(F.sum("kwh").alias("kwh"))
 
 
 def _observed_rates(requests: DataFrame, rates: tuple[DataFrame, DataFrame]) -> DataFrame:
@@ -129,8 +109,7 @@ def plan_charging(
     if objective not in OBJECTIVES:
         raise ValueError(f"objective must be one of {list(OBJECTIVES)}, not {objective!r}")
     requests, rates = materialize(_requests(sessions, legs, depots, pack_limits, now)), (tariffs, carbon_profile)
-    hour = period_start("slot", HOUR).alias("hour_start")
-    placed = _allocate(requests, rates, objective).groupBy(_SESSION, hour).agg(F.sum("kwh").alias("kwh"))
+    placed = materialize(_allocate(requests, rates, objective))
     balance = requests.select(_SESSION, "needed_kwh").union(placed.select(_SESSION, -F.col("kwh")))
     unplaced = balance.groupBy(_SESSION).agg(F.sum("needed_kwh").alias("kwh"))
     drawn = stack([placed, unplaced]).where(F.col("kwh") > _NEGLIGIBLE_KWH)

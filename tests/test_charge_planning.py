@@ -2,11 +2,16 @@
 
 from collections import Counter
 from datetime import timedelta
+from functools import cache
+from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from haulwatt.operators import charge_planning, charging
+from haulwatt.operators import charge_planning, charger_flow, charging
 from haulwatt.plans import energy
 from haulwatt.sources.warehouse import Warehouse
 from tests.support import at, depot, frame, leg, published, records, run_sql, values
@@ -40,6 +45,50 @@ def energy_by_hour(plan):
     return {(name, start and start.hour): round(kwh, 6) for name, start, kwh in found}
 
 
+def best_by_brute_force(stays, rates, chargers):
+    """The most energy and its least cost, from every choice of sessions for every unit of time."""
+
+    @cache
+    def best(now, needs):
+        if now == len(rates):
+            return 0, 0
+        waiting = [n for n, (first, end, _, _) in enumerate(stays) if first <= now < end and needs[n]]
+        outcomes = []
+        for plugged in (chosen for size in range(chargers + 1) for chosen in combinations(waiting, size)):
+            energy, cost = best(now + 1, tuple(need - (n in plugged) for n, need in enumerate(needs)))
+            drawn = sum(stays[n][2] for n in plugged)
+            outcomes.append((energy + drawn, cost + drawn * rates[now]))
+        return min(outcomes, key=lambda outcome: (-outcome[0], outcome[1]))
+
+    return best(0, tuple(stay[3] for stay in stays))
+
+
+@settings(deadline=None, max_examples=500)
+@given(
+    st.lists(st.tuples(st.integers(0, 4), st.integers(1, 5), st.integers(1, 4), st.integers(1, 5)), max_size=5),
+    st.lists(st.tuples(st.integers(1, 3), st.integers(-2, 8)), min_size=5, max_size=5),
+    st.integers(0, 3),
+)
+def test_the_flow_equals_a_brute_force_optimum(sessions, intervals, chargers):
+    lengths, rates = map(np.array, zip(*intervals))
+    starts, schedule = np.append(0, lengths.cumsum()), charger_flow.Schedule(lengths, rates / 8, chargers)
+    stays = [(first, min(first + width, 5), power / 4, need) for first, width, power, need in sessions]
+    for stay in stays:
+        schedule.add(*stay)
+    drawn = [(stay[2] * time, rates[at]) for stay, use in zip(stays, schedule.use) for at, time in use.items()]
+    in_units = [(starts[first], starts[end], power, need) for first, end, power, need in stays]
+    expected = best_by_brute_force(in_units, rates.repeat(lengths), chargers)
+    assert (sum(energy for energy, _ in drawn), sum(energy * rate for energy, rate in drawn)) == expected
+
+
+def test_a_long_queue_takes_no_more_steps_than_a_short_one(spark, plan, monkeypatch):
+    steps, materialize = [], charge_planning.materialize
+    monkeypatch.setattr(charge_planning, "materialize", lambda rows: steps.append(1) or materialize(rows))
+    crowd = plan({f"V{n}": 18 + 500 for n in range(500)})
+    assert values(crowd.groupBy("is_placed").agg(F.round(F.sum("grid_kwh"), 6).alias("kwh")), "kwh") == [50_000]
+    assert len(steps) <= 10
+
+
 def test_charging_moves_to_the_best_hour_of_the_night(plan):
     cheapest = plan({"V1": 30})
     assert energy_by_hour(cheapest) == {("V1", 2): 100}
