@@ -21,6 +21,8 @@ from haulwatt.sources.workspace import materialize, output_folder
 from haulwatt.streaming.replay import Replay
 from haulwatt.streaming.sinks import each_batch
 
+_PARTS_PER_MERGE = 8
+
 _PLACE = ["message_key", "key_position"]
 _RECORD = ["message_key", "kind", "record_id"]
 _MESSAGE = {
@@ -54,9 +56,18 @@ class Resequencer:
         held = F.count_if(~F.col("is_cursor")).alias("held_count")
         return state.groupBy("message_key").agg((reached + 1).alias("missing_position"), held).where("held_count > 0")
 
+    def _compact(self, version: int) -> None:
+        """Merge the last eight batches' parts, then the last eight such, and so on, so that the parts stay few."""
+        span = 1
+        while version % (span * _PARTS_PER_MERGE) == 0:
+            span *= _PARTS_PER_MERGE
+        if len(parts := [name for name in self.released.parts() if version - span <= int(name) < version]) > 1:
+            self.released.merge_parts(parts, _PLACE)
+
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch. Its releases are filed under the state that they follow, so a retry replaces them."""
         state, version = self._state.read(), self._state.version()
+        self._compact(version)
         cursors = state.where("is_cursor").select("message_key", F.col("key_position").alias("reached"))
         known = stack([state, batch.select(*_MESSAGE, F.lit(False).alias("is_cursor"))])
         placed = known.join(broadcast_if_few(cursors), "message_key", "left").fillna({"reached": 0})

@@ -1,58 +1,100 @@
-"""Noticing, while it lasts, that a vehicle at work has stopped reporting."""
+"""Noticing, while it lasts, that a vehicle at work has stopped reporting.
+
+A *contact* is a stretch of the hub's clock in which a vehicle is heard without a long silence. Contacts from
+different batches join like intervals, in any order and however often. So a receipt that turns up late still counts:
+it can lengthen a contact that was over or join two, and so corrects their notices.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from haulwatt.functions.clock import MINUTE, period_start
+from haulwatt.functions.clock import MINUTE, period_number
 from haulwatt.functions.message import STATE_COLUMNS, operating_state
 from haulwatt.operators.messages import MESSAGE_ORDER, narrow
+from haulwatt.operators.rows import overall, stack
+from haulwatt.sources.keyed import KeyedTable
 from haulwatt.sources.paths import Location
+from haulwatt.sources.tables import Table, TableGroup
 from haulwatt.sources.warehouse import Warehouse
-from haulwatt.sources.workspace import output_folder
+from haulwatt.sources.workspace import materialize, output_folder
 from haulwatt.streaming.replay import Replay
-from haulwatt.streaming.sinks import read_files, to_files
+from haulwatt.streaming.sinks import each_batch
 
 SILENCE_MINUTES = 10
 
-# How far the hub's own receipts may be out of order.
-_RECEIPT_DISORDER = "1 minute"
-
 _LAST_KNOWN = ("latitude", "longitude", "soc_pct")
 
 
-def signal_losses(telemetry: DataFrame, silence_minutes: int = SILENCE_MINUTES) -> DataFrame:
-    """One row whenever a driving or charging vehicle has not been heard for ``silence_minutes`` whole minutes.
+def _ended_contacts(folder: Location) -> KeyedTable:
+    return KeyedTable(folder / "ended_contacts", ["vehicle_id", "first_minute"])
 
-    A session window on the minute of receipt closes as the watermark passes its end, so the notice
-    needs no further message from the vehicle, and no vehicle's clock can make a row late. A
-    vehicle's messages of one minute are combined before the shuffle, however many they are.
+
+def _minutes(telemetry: DataFrame) -> DataFrame:
+    """A contact per vehicle and minute of receipt. A flood of messages is combined before the shuffle.
 
     A message cannot be newer than its receipt, so a stamp from the future does not hide what follows it.
-    The watermark moves only with new messages: while the whole feed is down, no notice is raised.
     """
     sent_by = F.least("ts", "received_at").alias("sent_by")
     newest = F.struct(sent_by, *MESSAGE_ORDER, operating_state().alias("operating_state"), *_LAST_KNOWN)
     return (
-        telemetry.withColumn("minute", period_start("received_at", MINUTE))
-        .withWatermark("minute", _RECEIPT_DISORDER)
-        .groupBy("vehicle_id", F.session_window("minute", f"{silence_minutes} minutes"))
+        telemetry.groupBy("vehicle_id", period_number("received_at", MINUTE).alias("first_minute"))
         .agg(F.max("received_at").alias("last_heard_at"), F.max(newest).alias("newest"))
-        .select("vehicle_id", "last_heard_at", "newest.*")
-        .drop("sent_by")
-        .where(F.col("operating_state").isin("en_route", "charging"))
+        .withColumn("last_minute", F.col("first_minute"))
+    )
+
+
+def _joined(contacts: DataFrame, silence_minutes: int) -> DataFrame:
+    """The calendar bounds this window, at two rows per vehicle and minute."""
+    in_order = Window.partitionBy("vehicle_id").orderBy("first_minute", "last_minute")
+    heard_until = F.max("last_minute").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    latest = (F.max(name).alias(name) for name in ("last_heard_at", "newest", "last_minute"))
+    return (
+        contacts.withColumn("follows_silence", F.col("first_minute") - heard_until > silence_minutes)
+        .withColumn("contact", F.count_if("follows_silence").over(in_order))
+        .groupBy("vehicle_id", "contact")
+        .agg(F.min("first_minute").alias("first_minute"), *latest)
+        .drop("contact")
     )
 
 
 def signal_loss_writer(
     telemetry: DataFrame, folder: Location, silence_minutes: int = SILENCE_MINUTES
 ) -> DataStreamWriter:
-    """Append each notice once to ``signal_losses``."""
-    return to_files(signal_losses(telemetry, silence_minutes), folder, "signal_losses")
+    """Keep :func:`signal_losses` up to date: a contact ends after ``silence_minutes`` whole minutes without a message.
+
+    The newest receipt of any vehicle is the clock. A notice thus needs no further message from its own vehicle, but
+    none is raised while the whole feed is down. Ended contacts are read only for vehicles with a late receipt.
+    """
+    ongoing, ended = Table(folder / "ongoing_contacts"), _ended_contacts(folder)
+    together = TableGroup(folder / "contact_tables", ongoing, ended)
+    for table in (ongoing, ended):
+        table.create_if_missing(_minutes(telemetry).schema)
+
+    def apply(batch: DataFrame) -> None:
+        with together.change():
+            heard, known, reopened = materialize(_minutes(batch)), [ongoing.read()], None
+            late = heard.where(F.col("first_minute") < overall(known[0], F.max("last_minute")))
+            if (earliest := late.agg(F.min("first_minute")).first()[0]) is not None:
+                reopened = materialize(ended.lookup(late, F.col("last_minute") >= earliest - silence_minutes))
+                known.append(reopened)
+            contacts = materialize(_joined(stack([*known, heard]), silence_minutes))
+            clock = contacts.agg(F.max("last_minute")).first()[0]
+            is_over = F.col("last_minute") + silence_minutes < F.lit(clock)
+            ended.put(contacts.where(is_over), removed=reopened)
+            ongoing.publish(contacts.where(~is_over))
+
+    return each_batch(telemetry, folder, "signal_losses", apply)
+
+
+def signal_losses(folder: Location) -> DataFrame:
+    """One notice, with the last known position and charge, per contact that ended while driving or charging."""
+    contacts = _ended_contacts(folder).read().select("vehicle_id", "last_heard_at", "newest.*").drop("sent_by")
+    return contacts.where(F.col("operating_state").isin("en_route", "charging"))
 
 
 def stream_signal_loss(
@@ -68,4 +110,4 @@ def stream_signal_loss(
     pings = narrow(Warehouse(spark, data_dir)["telemetry"], *STATE_COLUMNS, *_LAST_KNOWN, "received_at")
     replay = Replay(pings, "received_at", folder / "replay", rows_per_batch)
     replay.play(partial(signal_loss_writer, folder=folder, silence_minutes=silence_minutes), max_batches=max_batches)
-    return read_files(folder, "signal_losses", signal_losses(pings).schema)
+    return signal_losses(folder)

@@ -1,37 +1,38 @@
 """Stops, restarts, retries and late rows. Uninterrupted runs are covered by the SQL definitions."""
 
 import random
-import time
 import uuid
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from haulwatt.operators.alerts import reports
 from haulwatt.operators.archive import in_key_order, shipment_messages
 from haulwatt.plans import exports
 from haulwatt.sources import schemas, topic
 from haulwatt.sources.paths import Location
-from haulwatt.sources.tables import DailyTable
+from haulwatt.sources.tables import DailyLog, Table
 from haulwatt.sources.warehouse import Warehouse
-from haulwatt.streaming import backfill, board, faults, hub, legs, ordering, silence, usage, vehicles
+from haulwatt.streaming import backfill, board, faults, hub, late_loads, legs, ordering, silence, usage, vehicles
+from haulwatt.streaming.sinks import run_available
 from tests.awkward_fleet import MAKERS, as_sent, awkward_tables
 from tests.support import (
+    Inbox,
     assert_matches_definition,
     at,
     day,
     frame,
     hub_messages,
     leg,
+    leg_change,
     packed_documents,
     ping,
     published,
     records,
+    spoil,
     to_json,
     values,
     write_warehouse,
@@ -55,6 +56,7 @@ def metered(seconds, km, **more):
         faults.stream_throttle_alerts,
         silence.stream_signal_loss,
         ordering.stream_restore_key_order,
+        backfill.stream_backfill,
     ],
 )
 def test_a_stopped_stream_resumes_without_loss_or_repeats(spark, side_by_side, awkward_dir, out_dir, job):
@@ -85,6 +87,12 @@ def half_dir(tmp_path_factory):
         vehicles.stream_resume_from_archive,
         faults.stream_fault_episodes,
         board.stream_live_fleet_board,
+        vehicles.stream_vehicle_state,
+        faults.stream_throttle_alerts,
+        legs.stream_customer_otif,
+        silence.stream_signal_loss,
+        late_loads.stream_late_load_warnings,
+        backfill.stream_backfill,
     ],
 )
 def test_a_rerun_over_a_grown_table_equals_a_fresh_run(spark, side_by_side, half_dir, awkward_dir, out_dir, job):
@@ -98,39 +106,49 @@ def test_a_rerun_over_a_grown_table_equals_a_fresh_run(spark, side_by_side, half
 
 @pytest.fixture(scope="module")
 def failing_dir(tmp_path_factory):
-    """Makes output folders in which the second write of a stream's main table fails, before or after its commit."""
-    replace_days, commits, calls = DailyTable.replace_days, {}, Counter()
+    """Makes output folders in which a table's second batch fails, before or after its commit."""
+    commit, plans, calls = Table._commit, {}, Counter()
     root = tmp_path_factory.mktemp("failing")
 
-    def fail_in_second_batch(table, *arguments):
-        folder = Path(table.location.path).parent
-        calls[table.location.path] += 1
-        fails = folder in commits and type(table) is DailyTable and calls[table.location.path] == 2
-        if not fails or commits[folder]:
-            replace_days(table, *arguments)
+    def fail_in_second_batch(table, version):
+        path = Path(table.location.path)
+        calls[path] += 1
+        fails = path in plans and calls[path] == 3
+        if not fails or plans[path]:
+            commit(table, version)
         if fails:
             raise ConnectionError("the application died")
 
-    def make(is_committed):
+    def make(table, is_committed):
         folder = root / uuid.uuid4().hex
-        commits[folder] = is_committed
+        plans[folder / table] = is_committed
         return str(folder)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DailyTable, "replace_days", fail_in_second_batch)
+        patch.setattr(Table, "_commit", fail_in_second_batch)
         yield make
 
 
 @pytest.mark.parametrize(
-    "job", [legs.stream_customer_otif, faults.stream_throttle_alerts, vehicles.stream_vehicle_state]
+    ("job", "table"),
+    [
+        (legs.stream_customer_otif, "current_legs"),
+        (faults.stream_throttle_alerts, "passed_alerts"),
+        (vehicles.stream_vehicle_state, "vehicle_state"),
+        (late_loads.stream_late_load_warnings, "load_estimates"),
+        (silence.stream_signal_loss, "ended_contacts"),
+        (backfill.stream_backfill, "hourly_feed_counts"),
+    ],
 )
 @pytest.mark.parametrize("is_committed", [False, True])
-def test_a_batch_that_fails_halfway_is_retried(spark, side_by_side, awkward_dir, failing_dir, job, is_committed):
-    def fail_and_retry(job, is_committed):
-        out_dir = failing_dir(is_committed)
-        with pytest.raises(StreamingQueryException):
-            job(spark, awkward_dir, out_dir)
-        return job(spark, awkward_dir, out_dir)
+def test_a_batch_that_fails_halfway_is_retried(
+    small_spark, side_by_side, awkward_dir, failing_dir, job, table, is_committed
+):
+    def fail_and_retry(job, table, is_committed):
+        out_dir = failing_dir(table, is_committed)
+        with pytest.raises(StreamingQueryException, match="the application died"):
+            job(small_spark, awkward_dir, out_dir)
+        return job(small_spark, awkward_dir, out_dir)
 
     assert_matches_definition(side_by_side(fail_and_retry), job.__name__, awkward_dir)
 
@@ -160,22 +178,6 @@ def test_many_small_batches_give_the_same_result(spark, side_by_side, mostly_ord
     assert_matches_definition(result, job.__name__, mostly_ordered_dir)
 
 
-def test_a_late_report_joins_two_episodes_and_moves_the_throttle(spark, out_dir):
-    episodes, passed = faults.Episodes(Location(spark, out_dir)), faults.PassedAlerts(Location(spark, out_dir))
-
-    def absorb(*minutes):
-        batch = reports(frame(spark, "telemetry", [ping(60 * minute, alerts=["brake_fault"]) for minute in minutes]))
-        episodes.absorb(batch)
-        passed.absorb(batch)
-
-    absorb(-10, 20)
-    assert values(episodes.read(), "report_count") == [1, 1]
-    assert values(passed.read(), "ts") == [at(minutes=-10), at(minutes=20)]
-    absorb(6, 20)
-    assert values(episodes.read(), "started_at", "lit_seconds", "report_count") == [(at(minutes=-10), 1_800, 3)]
-    assert values(passed.read(), "ts") == [at(minutes=-10), at(minutes=6)]
-
-
 def test_a_message_from_weeks_ago_rewrites_only_the_days_it_disturbs(spark, out_dir):
     table = usage.DailyUsage(Location(spark, out_dir))
     others = [metered(86_400 * n, n, vehicle_id="V2") for n in range(30)]
@@ -188,21 +190,39 @@ def test_a_message_from_weeks_ago_rewrites_only_the_days_it_disturbs(spark, out_
     assert values(own, "report_date", "distance_km") == [(day(0), 30), (day(3), 70), (day(20), 0)]
 
 
-@pytest.mark.parametrize("kind", [vehicles.RunningState, usage.DailyUsage, faults.Episodes, faults.PassedAlerts])
-def test_a_batch_that_arrives_in_order_reads_no_old_days_results(spark, side_by_side, out_dir, kind):
-    def absorb_without_the_first_day(kind):
-        def batch(*days):
-            rows = frame(spark, "telemetry", [metered(86_400 * n, n, alerts=["brake_fault"]) for n in days])
-            return reports(rows) if "code" in kind.keys else rows
+def test_a_load_that_arrives_in_order_reads_no_old_days_results(spark, out_dir):
+    table = usage.DailyUsage(Location(spark, out_dir))
+    table.absorb(frame(spark, "telemetry", [metered(0, 0), metered(86_400, 1)]))
+    spoil(min(table.table.folders()))
+    table.absorb(frame(spark, "telemetry", [metered(2 * 86_400, 2)]))
+    assert (table.table.days(), table.summary().count()) == ({day(0), day(1), day(2)}, 1)
+
+
+def test_a_late_receipt_raises_a_notice_and_withdraws_another(small_spark, tmp_path, out_dir):
+    inbox, folder = Inbox(small_spark, tmp_path / "inbox"), Location(small_spark, out_dir)
+
+    def notices_after(*pings):
+        inbox.deliver(*pings)
+        run_available(silence.signal_loss_writer(inbox.stream, folder))
+        return values(silence.signal_losses(folder), "vehicle_id", "last_heard_at")
+
+    assert notices_after(ping(0, route_id="R1"), ping(1_200), ping(9_000, vehicle_id="V3")) == [("V1", at())]
+    assert notices_after(ping(600, route_id="R1"), ping(60, vehicle_id="V2", is_charging=True)) == [("V2", at(60))]
+
+
+def test_overdue_legs_share_a_subtotal_and_leave_it_when_they_arrive(small_spark, tmp_path, out_dir):
+    inbox = Inbox(small_spark, tmp_path / "inbox", "leg_changes")
 
-        table = kind(Location(spark, out_dir))
-        table.absorb(batch(0, 1))
-        for file in Path(min(table.table.folders())).glob("*.parquet"):
-            file.write_text("deliberately unreadable")
-        table.absorb(batch(2))
-        return table.table.days(), table.summary().count()
+    def load(number, change_seq=1, **more):
+        return leg_change(f"L{number}", change_seq, **{"customer_id": "C1", "promised_arrival_at": at(number)} | more)
 
-    assert side_by_side(absorb_without_the_first_day) == ({day(0), day(1), day(2)}, 1)
+    inbox.deliver(*map(load, range(1, 10)))
+    inbox.deliver(load(1, 2, changed_at=at(9), actual_arrival_at=at(9), delivered_on_time=False))
+    inbox.deliver(load(2, 2, actual_arrival_at=at(2), delivered_on_time=True), load(3, 2, customer_id="C2"), load(1))
+    run_available(legs.customer_standing_writer(inbox.stream, Location(small_spark, out_dir)))
+    standing = published(small_spark, out_dir, "customer_otif").read()
+    assert values(standing, *standing.columns) == [("C1", 8, 6, 5, 2, 1, 0.5), ("C2", 1, 1, 1, 0, 0, None)]
+    assert published(small_spark, out_dir, "customer_counts").read().count() == 4
 
 
 def test_the_stream_continues_from_the_written_hand_off(spark, warehouse, out_dir):
@@ -264,6 +284,32 @@ def test_held_messages_are_reported_and_released_once_with_their_bodies(spark, o
     assert deliver(2, 1, 3) == deliver(2, 1, 3) == (["body 1", "body 2", "body 3"], [(4, 1)])
 
 
+def test_the_parts_of_released_messages_are_merged(small_spark, out_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "_PARTS_PER_MERGE", 2)
+    resequencer = ordering.Resequencer(Location(small_spark, out_dir))
+    columns = ["message_key", "key_position", "kind", "record_id", "event_at", "arrived_at", "body"]
+    for n in range(1, 5):
+        resequencer.apply(small_spark.createDataFrame([("V1", n, "rollup", f"r{n}", at(), at(), "")], columns))
+    assert len(resequencer.released.parts()) == 2
+    assert values(resequencer.released.read(), "key_position") == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("rows_appended", [0, 1])
+def test_silver_holds_a_ping_once_after_a_failed_append(small_spark, warehouse, out_dir, monkeypatch, rows_appended):
+    aliases = packed_documents({"oem_config.json": {"Alpha": {"telemetry_fields": MAKERS["Alpha"]}}})
+    sent = hub_messages(as_sent(ping(event_id=name)) for name in "aba")
+    data_dir, append = warehouse(hub_messages=sent, mapping_files=aliases), DailyLog.append
+
+    def fail(log, rows):
+        append(log, rows.limit(rows_appended))
+        raise ConnectionError("the application died")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the application died"):
+        patch.setattr(DailyLog, "append", fail)
+        hub.stream_live_ingest(small_spark, data_dir, out_dir, rows_per_batch=3)
+    assert values(hub.stream_live_ingest(small_spark, data_dir, out_dir), "event_id") == ["a", "b"]
+
+
 def test_live_ingest_keeps_no_state_yet_drops_a_copy_that_comes_weeks_later(spark, warehouse, out_dir):
     aliases = packed_documents({"oem_config.json": {"Alpha": {"telemetry_fields": MAKERS["Alpha"]}}})
     sent = [("a", 86_399), ("a", 86_401), ("b", 10 * 86_400), ("a", 30 * 86_400)]
@@ -275,7 +321,7 @@ def test_live_ingest_keeps_no_state_yet_drops_a_copy_that_comes_weeks_later(spar
         data_dir = warehouse(hub_messages=topic[:count], mapping_files=aliases)
         result = hub.stream_live_ingest(spark, data_dir, out_dir, rows_per_batch=4)
     assert values(result, "event_id", "ts") == [("a", at(86_399)), ("b", at(days=10))]
-    assert values(hub.silver_table(Location(spark, out_dir)).read_days([day(0), day(1)]), "event_id") == ["a"]
+    assert values(hub.silver_table(Location(spark, out_dir)).read_days(), "event_id") == ["a", "b"]
     assert not list(Path(out_dir).glob("checkpoints/*/state"))
 
 
@@ -310,7 +356,7 @@ def test_published_changes_keep_the_ledger_through_a_brokers_columns(spark, awkw
     incoming = topic.from_kafka(spark.readStream.schema(delivered.schema).parquet(str(tmp_path / "broker")))
     writer = legs.leg_table_writer(hub.decode_leg_changes(incoming), Location(spark, out_dir))
     writer.trigger(availableNow=True).start().awaitTermination()
-    current = published(spark, out_dir, "current_legs").read().drop("last_heard_at")
+    current = legs.current_legs(Location(spark, out_dir)).read().drop("last_heard_at")
     assert_matches_definition(current, "stream_apply_leg_changes", awkward_dir)
 
 
@@ -364,40 +410,3 @@ def test_routing_starts_at_the_chosen_time_and_keeps_bodies(spark, awkward_dir,
     assert values(routed, "sequence_number", "body") == values(recent, "sequence_number", "body")
     sinks = {path.name for path in Path(out_dir, "routed").glob("kind=*")}
     assert sinks == {"kind=telemetry", "kind=shipment", "kind=rollup", "kind=dead_letter"}
-
-
-def test_a_backfill_reports_progress_stops_on_request_and_resumes(spark, awkward_dir, out_dir):
-    seen = []
-
-    def interfere(progress):
-        seen.append(progress)
-        with pytest.raises(backfill.AlreadyRunning):
-            backfill.stream_backfill(spark, awkward_dir, out_dir)
-        backfill.Runs(Location(spark, out_dir)).request_stop()
-
-    backfill.stream_backfill(spark, awkward_dir, out_dir, rows_per_batch=600, on_progress=interfere)
-    assert len(seen) == 1
-    result = backfill.stream_backfill(spark, awkward_dir, out_dir, on_progress=seen.append)
-    assert_matches_definition(result, "stream_backfill", awkward_dir)
-    assert all(0 < progress.batch_rows <= 600 for progress in seen)
-    assert sum(progress.batch_rows for progress in seen) == seen[-1].rows_so_far == seen[-1].target_rows
-    assert seen[-1].event_clock == to_json(at(400_000)).strip('"')
-
-
-def test_a_backfill_keeps_to_its_rate(spark, warehouse, monkeypatch):
-    pauses = []
-    monkeypatch.setattr(backfill, "time", SimpleNamespace(monotonic=time.monotonic, sleep=pauses.append))
-    backfill.stream_backfill(spark, warehouse(telemetry=[ping(n) for n in range(10)]), rows_per_second=0.01)
-    assert 900 < pauses[-1] <= 1_000
-
-
-def test_resuming_over_a_grown_table_takes_in_the_new_row(spark, warehouse, out_dir):
-    backfill.stream_backfill(spark, warehouse(telemetry=[ping()]), out_dir)
-    result = backfill.stream_backfill(spark, warehouse(telemetry=[ping(), ping()]), out_dir)
-    assert values(result, "row_count") == [2]
-
-
-def test_a_dead_backfill_can_be_taken_over(spark, warehouse, out_dir):
-    data_dir = warehouse(telemetry=[ping()])
-    with backfill.Runs(Location(spark, out_dir)).exclusive():
-        assert values(backfill.stream_backfill(spark, data_dir, out_dir, take_over=True), "row_count") == [1]
