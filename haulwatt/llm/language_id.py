@@ -22,7 +22,7 @@ from haulwatt.llm.words import MIXER, WordBuffer, split_words
 
 UNDETERMINED = "und"
 
-# Related languages by ISO 639-1 code. Any other label is a family of its own.
+# Related languages by ISO 639-1 code. The families of all other labels are learned from their texts.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "celtic": ("br", "cy", "ga", "gd"),
@@ -35,10 +35,14 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
 }
 
-# The model is broadcast, at 32 KiB a machine.
-MAX_MACHINES = 2048
+# The model is broadcast. It has at most this many weights, so beyond 2,048 machines each gets fewer features.
+MAX_WEIGHTS = 1 << 24
+
+# More labels than this are taken for a wrong column rather than for languages.
+MAX_LANGUAGES = 4096
 
 _FEATURE_BITS = 13
+_PROFILE_BITS = 11
 _GRAM_BYTES = (1, 2, 3, 4)
 _GRAMS_PER_STEP = 1 << 18
 _EXCERPT_WORDS = 4
@@ -53,21 +57,21 @@ _Features = tuple[np.ndarray, np.ndarray]
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
-def features(text: bytes) -> _Features:
+def features(text: bytes, bits: int = _FEATURE_BITS) -> _Features:
     """The hash slots of all n-grams of a text's words, and the square roots of their shares: a vector of length 1."""
     buffer = WordBuffer([text])
-    counts = np.zeros(1 << _FEATURE_BITS, np.int64)
+    counts = np.zeros(1 << bits, np.int64)
     for first in range(0, buffer.size, _GRAMS_PER_STEP):
         starts = slice(first, min(first + _GRAMS_PER_STEP, buffer.size))
         grams = np.concatenate([buffer.blocks(starts, width) for width in _GRAM_BYTES])
-        counts += np.bincount((grams * MIXER >> 64 - _FEATURE_BITS).view(np.int64), minlength=len(counts))
+        counts += np.bincount((grams * MIXER >> 64 - bits).view(np.int64), minlength=len(counts))
     slots = np.flatnonzero(counts > 0)
     return slots, np.sqrt(counts[slots] / (buffer.size * len(_GRAM_BYTES))).astype(np.float32)
 
 
-def fit_svm(examples: Sequence[_Features], signs: Sequence[int]) -> np.ndarray:
+def fit_svm(examples: Sequence[_Features], signs: Sequence[int], bits: int) -> np.ndarray:
     """The weights of a linear machine with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
-    weights = np.zeros(1 << _FEATURE_BITS, np.float32)
+    weights = np.zeros(1 << bits, np.float32)
     duals = [0.0] * len(examples)
     ridge = 1 / (2 * _PENALTY)
     random = np.random.default_rng(0)
@@ -87,13 +91,13 @@ def fit_svm(examples: Sequence[_Features], signs: Sequence[int]) -> np.ndarray:
 
 def _fit_machine(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     """Each text is shown whole and as a few words from its middle, so that short texts get sound margins too."""
-    examples, signs = [], []
+    examples, signs, bits = [], [], rows["bits"][0].as_py()
     for row in rows.sort_by([("draw", "ascending"), ("sign", "ascending")]).select(["text", "sign"]).to_pylist():
         words = split_words(row["text"])
         excerpt = b" ".join(words[len(words) // 2 :][:_EXCERPT_WORDS])
-        examples += [features(row["text"]), features(excerpt)]
+        examples += [features(row["text"], bits), features(excerpt, bits)]
         signs += [row["sign"]] * 2
-    weights = fit_svm(examples, signs)
+    weights = fit_svm(examples, signs, bits)
     return pa.table({"machine": pa.array([key[0].as_py()], pa.int32()), "weights": [weights.tobytes()]})
 
 
@@ -119,7 +123,7 @@ class LanguageModel:
         """A text's language, and the product of the confidences of both steps."""
         if not text or not self.families:
             return UNDETERMINED, 0.0
-        slots, values = features(text)
+        slots, values = features(text, len(self.between).bit_length() - 1)
         family, of_family = _elect((values @ self.between[slots]).tolist(), len(self.families))
         member, of_member = _elect((values @ self.within[family][slots]).tolist(), len(self.families[family]))
         return self.families[family][member], of_family * of_member
@@ -137,6 +141,47 @@ def _first_drawn(rows: DataFrame, group: Sequence[str], max_texts: int, max_byte
     return rows.withColumn("fits", fits).where("fits")
 
 
+def _profile(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """The direction of a language's mean feature vector."""
+    total = np.zeros(1 << _PROFILE_BITS, np.float32)
+    for text in rows.sort_by("draw")["text"].to_pylist():
+        slots, values = features(text, _PROFILE_BITS)
+        total[slots] += values
+    return pa.table({"lang": [key[0].as_py()], "profile": [(total / np.linalg.norm(total)).tobytes()]})
+
+
+def cluster(profiles: np.ndarray) -> list[list[int]]:
+    """Families of rows, from joining the two with the most similar profiles until n^(2/3) are left.
+
+    With that many, and none over twice their mean size, the two steps together need close to the fewest machines.
+    """
+    members, sizes = [[row] for row in range(len(profiles))], np.ones(len(profiles), int)
+    n_families, similarity = math.ceil(len(members) ** (2 / 3)), profiles @ profiles.T
+    np.fill_diagonal(similarity, -np.inf)
+    for _ in range(len(members) - n_families):
+        pair = sorted(divmod(int(similarity.argmax()), len(members)))
+        kept, gone = pair
+        joined = np.average(similarity[pair], axis=0, weights=sizes[pair])
+        members[kept], members[gone], sizes[kept] = members[kept] + members[gone], [], sizes[pair].sum()
+        joined[sizes + sizes[kept] > 2 * len(members) / n_families] = -np.inf
+        similarity[kept] = similarity[:, kept] = joined
+        similarity[gone] = similarity[:, gone] = -np.inf
+    return [sorted(family) for family in members if family]
+
+
+def _learned_families(sample: DataFrame) -> list[list[str]]:
+    found = sorted(sample.groupBy("lang").applyInArrow(_profile, "lang string, profile binary").collect())
+    profiles = np.frombuffer(b"".join(row.profile for row in found), np.float32).reshape(-1, 1 << _PROFILE_BITS)
+    return [[found[row].lang for row in family] for family in cluster(profiles)]
+
+
+def _draw_sample(usable: DataFrame, sizes: Mapping[str, int], sample_texts: int) -> DataFrame:
+    """A draw is a text's expected rank within its language, so related languages get equal parts of a side."""
+    n_texts = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair))[F.col("lang")]
+    draw = (F.col("hash") / 2.0**64 + 0.5) * n_texts
+    return store(usable.select("lang", "text", draw.alias("draw")).where(F.col("draw") <= sample_texts).distinct())
+
+
 def fit_language_model(
     labelled: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
@@ -148,34 +193,37 @@ def fit_language_model(
     Each machine is fitted in a task of its own. Per side it sees at most ``sample_texts`` distinct whole texts, and
     no more once they reach ``sample_bytes``. Texts are drawn by their hashes, so copies count once and the model does
     not depend on partitioning.
+
+    Labels that ``families`` does not list are put into families by the n-grams of their texts. There may be up to
+    ``MAX_LANGUAGES`` labels. From some 300 on, the machines get fewer features so that the model stays within 64 MiB.
     """
     spark = labelled.sparkSession
     prepare_tasks(spark)
     usable = labelled.where(_has_letter()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     usable = usable.where(F.col("lang") != UNDETERMINED).withColumn("hash", F.xxhash64("text"))
-    sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("hash")).limit(MAX_MACHINES + 2).collect())
-
-    family_of = {lang: family for family, members in families.items() for lang in members}
+    sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("hash")).limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang holds more than {MAX_LANGUAGES} labels")
+
+    sample = _draw_sample(usable, sizes, sample_texts) if len(sizes) > 1 else None
+    family_of = {lang: (family,) for family, members in families.items() for lang in members}
+    if len(sizes.keys() - family_of.keys()) > 1:
+        unlisted = _first_drawn(sample.where(~F.col("lang").isin(*family_of)), ["lang"], sample_texts, sample_bytes)
+        family_of |= {lang: (None, members[0]) for members in _learned_families(unlisted) for lang in members}
     relatives: dict[tuple, list[str]] = {}
     for lang in sorted(sizes):
-        relatives.setdefault((family_of[lang],) if lang in family_of else (None, lang), []).append(lang)
+        relatives.setdefault(family_of.get(lang, (None, lang)), []).append(lang)
     groups = list(relatives.values())
     contests = [groups, *([[lang] for lang in group] for group in groups)]
     per_contest = [math.comb(len(rivals), 2) for rivals in contests]
-    if sum(per_contest) > MAX_MACHINES:
-        raise ValueError(f"these labels need more than {MAX_MACHINES} machines; put more of them into families")
+    bits = min(_FEATURE_BITS, (MAX_WEIGHTS // max(sum(per_contest), 1)).bit_length() - 1)
 
-    weights = np.zeros((1 << _FEATURE_BITS, sum(per_contest)), np.float32)
+    weights = np.zeros((1 << bits, sum(per_contest)), np.float32)
     if duels := [duel for rivals in contests for duel in combinations(rivals, 2)]:
-        # A draw is a text's expected rank within its language, so related languages get equal parts of a side.
-        n_texts = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair))[F.col("lang")]
-        draw = (F.col("hash") / 2.0**64 + 0.5) * n_texts
-        drawn = usable.select("lang", "text", draw.alias("draw")).where(F.col("draw") <= sample_texts)
-        sample = store(drawn.distinct())
         sides = [(lang, n, sign) for n, duel in enumerate(duels) for sign, side in zip((1, -1), duel) for lang in side]
         roles = spark.createDataFrame(pa.table(list(zip(*sides)), names=["lang", "machine", "sign"]))
         assigned = sample.join(F.broadcast(roles), "lang").withColumn("machine", F.col("machine").cast("int"))
-        shown = assigned.repartitionById(len(duels), "machine")
+        shown = assigned.withColumn("bits", F.lit(bits)).repartitionById(len(duels), "machine")
         machines = _first_drawn(shown, ["machine", "sign"], sample_texts, sample_bytes).groupBy("machine")
         for machine, fitted in machines.applyInArrow(_fit_machine, "machine int, weights binary").collect():
             weights[:, machine] = np.frombuffer(fitted, np.float32)

@@ -1,3 +1,5 @@
+import random
+import string
 import zlib
 
 import numpy as np
@@ -73,3 +75,29 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     held_out = records(jobs.document_languages(spark, sample_dir).where("held_out").join(docs, "doc_id"))
     assert sum(row["lang_pred"] == row["lang"] for row in held_out) >= 0.98 * len(held_out) > 100
+
+
+def test_the_families_of_150_unlisted_languages_are_learned(spark):
+    def text(number, seed):
+        """Invented languages, of which each five share a stock of syllables."""
+        *stocks, draw = map(random.Random, (f"family {number // 5}", f"language {number}", seed))
+        syllables = ["".join(stock.choices(string.ascii_lowercase, k=3)) for stock in stocks for _ in range(6)]
+        return " ".join("".join(draw.choices(syllables, k=2)) for _ in range(40))
+
+    rows = [document(seed, text(number, seed), f"x-{number:03d}") for number in range(150) for seed in range(3)]
+    model = language_id.fit_language_model(frame(spark, rows))
+    assert len(model.families) == 29 and all(len(family) % 5 == 0 for family in model.families)
+    assert sum(model.predict(text(number, 9).encode())[0] == f"x-{number:03d}" for number in range(150)) >= 147
+
+
+def test_a_model_of_too_many_machines_gets_fewer_features(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_WEIGHTS", 4_000)
+    model = language_id.fit_language_model(frame(spark, LABELLED), families={})
+    assert sum(machines.size for machines in (model.between, *model.within)) <= 4_000
+    assert any({"de", "nl"} <= set(family) for family in model.families)
+    assert [model.predict(prose("unseen", 30, lang).encode())[0] for lang in SYLLABLES] == list(SYLLABLES)
+
+
+def test_an_exact_tie_goes_to_the_first_label():
+    undecided = np.zeros((16, 1), np.float32)
+    assert language_id.LanguageModel([["a", "b"], ["c", "d"]], undecided, [undecided] * 2).predict(b"x") == ("a", 0.25)
