@@ -1,4 +1,4 @@
-"""The standard notices by which texts declare common public licenses."""
+"""The standard notices by which texts declare common public licenses, and the openings of their full texts."""
 
 from __future__ import annotations
 
@@ -6,28 +6,38 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. Words in braces tell it from its relatives, and a match must have all of them."""
+    """One wording of a license. A match must have all the words in braces.
+
+    They tell the license from its relatives, and a declaration from a mere mention.
+    """
 
     license: str
     text: str
 
 
-def _gnu(license: str, name: str, version: str) -> list[Template]:
+def _gnu(license: str, name: str, version: str, issued: str) -> list[Template]:
     return [
-        Template(license, f"licensed under the {{{name} Public License}}, version {{{version}}}"),
+        Template(license, f"licensed {{under}} the {{{name} License}}, version {{{version}}}"),
         Template(
             license,
-            f"is free software: you can redistribute it and/or modify it under the terms of the {{{name} Public "
-            f"License}} as published by the Free Software Foundation, either version {{{version}}} of the License, "
+            f"is free software: you can {{redistribute it}} and/or modify it under the terms of the {{{name} "
+            f"License}} as published by the Free Software Foundation, either {{version {version}}} of the License, "
             "or (at your option) any later version.",
         ),
+        Template(license, f"{{{name} License Version {version}, {issued}}} Copyright"),
     ]
 
 
 def _creative_commons(code: str, name: str) -> list[Template]:
+    former = name.replace("NoDerivatives", "NoDerivs")
+    versions = {"2.0": former, "3.0": former, "4.0": name}
     return [
-        Template(f"CC-{code}-4.0", f"licensed under {{CC {code} 4.0}}"),
-        Template(f"CC-{code}-4.0", f"licensed under a {{Creative Commons {name} 4.0}} International License"),
+        Template(f"CC-{code}-{version}", wording)
+        for version, title in versions.items()
+        for wording in (
+            f"licensed {{under}} {{CC {code} {version}}}",
+            f"licensed {{under}} a {{Creative Commons {title} {version}}} License",
+        )
     ]
 
 
@@ -40,10 +50,10 @@ _BSD_TWO_CLAUSES = (
 )
 
 # Licenses go by their SPDX identifiers. The longer wordings are quoted from the licenses themselves.
-TEMPLATES = (
+_NOTICES = (
     Template("LicenseRef-All-Rights-Reserved", "{All rights reserved}"),
-    Template("MIT", "released under the {MIT License}"),
-    Template("MIT", "licensed under the {MIT License}"),
+    Template("MIT", "released {under} the {MIT License}"),
+    Template("MIT", "licensed {under} the {MIT License}"),
     Template(
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -53,7 +63,7 @@ TEMPLATES = (
         "following conditions: The above copyright notice and this permission notice shall be included in all "
         "copies or substantial portions of the Software.",
     ),
-    Template("Apache-2.0", "Licensed under the {Apache License}, Version {2.0}"),
+    Template("Apache-2.0", "Licensed {under} the {Apache License}, Version {2.0}"),
     Template(
         "Apache-2.0",
         'Licensed under the {Apache License}, Version {2.0} (the "License"); you may not use this file except in '
@@ -72,12 +82,21 @@ TEMPLATES = (
     ),
     Template("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}."),
     Template("Unlicense", "This is free and {unencumbered} software released into the public domain."),
-    *_gnu("GPL-2.0", "GNU General", "2"),
-    *_gnu("GPL-3.0", "GNU General", "3"),
-    *_gnu("LGPL-2.1", "GNU Lesser General", "2.1"),
-    *_gnu("LGPL-3.0", "GNU Lesser General", "3"),
-    *_gnu("AGPL-3.0", "GNU Affero General", "3"),
+    *_gnu("GPL-1.0", "GNU General Public", "1", "February 1989"),
+    *_gnu("GPL-2.0", "GNU General Public", "2", "June 1991"),
+    *_gnu("GPL-3.0", "GNU General Public", "3", "29 June 2007"),
+    *_gnu("LGPL-2.0", "GNU Library General Public", "2", "June 1991"),
+    *_gnu("LGPL-2.1", "GNU Lesser General Public", "2.1", "February 1999"),
+    *_gnu("LGPL-3.0", "GNU Lesser General Public", "3", "29 June 2007"),
+    *_gnu("AGPL-3.0", "GNU Affero General Public", "3", "19 November 2007"),
+    Template("GFDL-1.2", "{GNU Free Documentation License Version 1.2, November 2002} Copyright"),
+    Template("GFDL-1.3", "{GNU Free Documentation License Version 1.3, 3 November 2008} Copyright"),
+    Template("Apache-2.0", "{Apache License Version 2.0, January 2004}"),
+    Template("MPL-1.1", "{Mozilla Public License Version 1.1} 1. {Definitions}"),
+    Template("MPL-2.0", "{Mozilla Public License Version 2.0} 1. {Definitions}"),
+    Template("Artistic-1.0-Perl", 'The "{Artistic License}" Preamble The intent of this document is to state'),
     Template("CC0-1.0", "{CC0 1.0} Universal Public Domain Dedication"),
+    Template("CC0-1.0", "Creative Commons {Legal Code CC0 1.0} Universal"),
     *_creative_commons("BY", "Attribution"),
     *_creative_commons("BY-SA", "Attribution-ShareAlike"),
     *_creative_commons("BY-ND", "Attribution-NoDerivatives"),
@@ -85,3 +104,7 @@ TEMPLATES = (
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
+
+_LISTED = dict.fromkeys(notice.license for notice in _NOTICES if not notice.license.startswith("LicenseRef"))
+
+TEMPLATES = (*_NOTICES, *(Template(license, f"{{SPDX-License-Identifier: {license}}}") for license in _LISTED))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from haulwatt.llm.license_templates import TEMPLATES, Template
 from haulwatt.llm.tasks import map_texts, slices
-from haulwatt.llm.words import MIXER, WORD, WordBuffer, split_words
+from haulwatt.llm.words import MIXER, WORD, WordBuffer, spaced, split_words
 
 # Any shared passage of GRAM_BYTES + WINNOW_WINDOW - 1 bytes, counting a space around each word, gives a candidate.
 GRAM_BYTES = 12
@@ -64,6 +64,8 @@ def align(template: Sequence[bytes], words: Sequence[bytes], diagonal: int, band
 
     Returns its score and, for each template word that it matches, the index of the equal word.
     """
+    if diagonal >= 0 and words[diagonal : diagonal + len(template)] == template:
+        return _MATCH_SCORE * len(template), {i: diagonal + i for i in range(len(template))}
     nothing = best = (0, None)
     above = {}
     for i, wanted in enumerate(template):
@@ -87,6 +89,9 @@ def align(template: Sequence[bytes], words: Sequence[bytes], diagonal: int, band
     return score, matched
 
 
+_Candidates = dict[tuple[int, int], list[int]]
+
+
 class _Match(NamedTuple):
     score: int
     coverage: float
@@ -129,36 +134,53 @@ class LicenseIndex:
             self._words.append(buffer.words(0))
             for fingerprint, word in zip(hashes.tolist(), buffer.locate(positions)[1].tolist()):
                 self._postings[fingerprint].add((number, word))
+        self._phrase_texts = [
+            [spaced(words[phrase.start : phrase.stop]) for phrase in phrases]
+            for words, phrases in zip(self._words, self._phrases)
+        ]
         self._is_present = np.zeros(1 << _PRESENCE_BITS, bool)
         self._is_present[np.array(list(self._postings), np.int64) % len(self._is_present)] = True
 
-    def _candidates(self, buffer: WordBuffer) -> dict[int, set[tuple[int, int]]]:
-        """Per text, the templates that share a fingerprint with it and the word where each would start."""
+    def _candidates(self, buffer: WordBuffer) -> dict[int, _Candidates]:
+        """Per text, the templates that share a fingerprint with it and where each would start, with those words."""
         positions, hashes = winnow(buffer)
         likely = np.flatnonzero(self._is_present[hashes & (len(self._is_present) - 1)])
         texts, words = buffer.locate(positions[likely])
-        candidates = defaultdict(set)
+        candidates = defaultdict(lambda: defaultdict(list))
         for fingerprint, text, word in zip(hashes[likely].tolist(), texts.tolist(), words.tolist()):
             for template, template_word in self._postings.get(fingerprint, ()):
-                candidates[text].add((template, word - template_word))
+                candidates[text][template, word - template_word].append(word)
         return candidates
 
-    def _matches(self, words: list[bytes], candidates: set[tuple[int, int]]) -> Iterator[_Match]:
-        for number, diagonal in candidates:
+    def _matches(self, words: list[bytes], candidates: _Candidates) -> Iterator[_Match]:
+        """The best supported candidates come first, and settle those whose words their alignments cover."""
+        aligned = defaultdict(set)
+        for (number, diagonal), shared in sorted(candidates.items(), key=lambda item: (-len(item[1]), item[0])):
+            if aligned[number].issuperset(shared):
+                continue
             template = self._words[number]
             # In a wider band, the next occurrence of a short notice could be aligned instead of this one.
             band = min(self._band, len(template) // 2)
-            nearby = set(words[max(diagonal - band, 0) : diagonal + len(template) + band])
-            if sum(word in nearby for word in template) / len(template) < self._min_coverage:
-                continue
-            score, matched = align(template, words, diagonal, band)
-            coverage = len(matched) / len(template)
-            has_key_phrases = all(
-                all(word in matched for word in phrase) and matched[phrase[-1]] - matched[phrase[0]] == len(phrase) - 1
-                for phrase in self._phrases[number]
-            )
-            if coverage >= self._min_coverage and has_key_phrases:
-                yield _Match(score, coverage, self._licenses[number], min(matched.values()), max(matched.values()))
+            if self._could_match(number, words[max(diagonal - band, 0) : diagonal + len(template) + band]):
+                if match := self._judged(number, *align(template, words, diagonal, band)):
+                    aligned[number].update(range(match.first_word, match.last_word + 1))
+                    yield match
+
+    def _could_match(self, number: int, nearby: list[bytes]) -> bool:
+        text, template = spaced(nearby), self._words[number]
+        if not all(phrase in text for phrase in self._phrase_texts[number]):
+            return False
+        return sum(map(set(nearby).__contains__, template)) / len(template) >= self._min_coverage
+
+    def _judged(self, number: int, score: int, matched: dict[int, int]) -> _Match | None:
+        coverage = len(matched) / len(self._words[number])
+        has_key_phrases = all(
+            all(word in matched for word in phrase) and matched[phrase[-1]] - matched[phrase[0]] == len(phrase) - 1
+            for phrase in self._phrases[number]
+        )
+        if coverage < self._min_coverage or not has_key_phrases:
+            return None
+        return _Match(score, coverage, self._licenses[number], min(matched.values()), max(matched.values()))
 
     def scan(self, texts: list[bytes]) -> list[list[tuple[str, float, int, int]]]:
         """The matches of each text: license, coverage, and the range of code points."""
@@ -166,7 +188,8 @@ class LicenseIndex:
         found = [[] for _ in texts]
         for text, candidates in self._candidates(buffer).items():
             if matches := _best_of_rivals(list(self._matches(buffer.words(text), candidates))):
-                spans = [word.span() for word in WORD.finditer(texts[text].decode(errors="replace"))]
+                words = islice(WORD.finditer(texts[text].decode(errors="replace")), matches[-1].last_word + 1)
+                spans = [word.span() for word in words]
                 found[text] = [(m.license, m.coverage, spans[m.first_word][0], spans[m.last_word][1]) for m in matches]
         return found
 

@@ -1,4 +1,6 @@
 import json
+import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from haulwatt.llm import jobs, licenses
 from haulwatt.llm.license_templates import TEMPLATES, Template
-from haulwatt.llm.words import WordBuffer
+from haulwatt.llm.words import WordBuffer, split_words
 from tests.llm.corpus import document, multiset, odd_documents, prose, run_sql
 from tests.support import records
 
@@ -39,6 +41,47 @@ def test_fragments_and_lookalikes_are_not_reported():
     assert scan("Not all rights are reserved; small rights reserved.") == []
 
 
+def test_a_mention_is_no_declaration_but_a_tag_is():
+    assert scan("It means either the GNU General Public License, Version 2.0, or the MIT License.") == []
+    found = scan("// SPDX-License-Identifier: GPL-2.0-only\nText is available under CC BY-SA 3.0.")
+    assert [name for name, _, _ in found] == ["GPL-2.0", "CC-BY-SA-3.0"]
+
+
+# The full texts that Debian systems hold, and their licenses.
+FULL_TEXTS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+}
+
+
+@pytest.mark.parametrize("file_name", FULL_TEXTS)
+def test_a_full_text_is_its_own_license_and_none_that_it_mentions(file_name):
+    if not (file := Path("/usr/share/common-licenses", file_name)).exists():
+        pytest.skip("this system has no such text")
+    names = {name for name, _, _ in scan(file.read_text(encoding="utf-8"))}
+    assert names - {"LicenseRef-All-Rights-Reserved"} == {FULL_TEXTS[file_name]}
+
+
+@pytest.mark.parametrize("template", TEMPLATES[::3], ids=lambda template: template.license)
+def test_the_scan_equals_an_unbanded_alignment_against_every_template(template):
+    # The notice is deliberately damaged.
+    draw, notice = random.Random(template.text), split_words(template.text.encode())
+    edited = [draw.choices([word, b"", b"other", word + b" more"], [30, 1, 1, 1])[0] for word in notice]
+    text = f"{prose(1, 9)} {b' '.join(edited).decode()} {prose(2, 9)}"
+    words = split_words(text.encode())
+    alignments = (licenses.align(split_words(other.text.encode()), words, 0, 999) for other in TEMPLATES)
+    matches = [match for number, alignment in enumerate(alignments) if (match := INDEX._judged(number, *alignment))]
+    expected = [(match.license, round(match.coverage, 2)) for match in licenses._best_of_rivals(matches)]
+    assert [found[:2] for found in scan(text)] == expected
+
+
+def test_a_tie_goes_to_the_first_license_by_name():
+    twins = licenses.LicenseIndex([Template(name, "you may use this as you like") for name in "BA"], 0.75, 12)
+    assert twins.scan([b"You may use this as you like"]) == [[("A", 1, 0, 28)]]
+
+
 def test_each_of_several_notices_has_its_own_span():
     found = scan("© Åsa. All rights reserved. Licensed under CC BY-NC 4.0. All rights reserved")
     spans = [span for _, _, span in found]
