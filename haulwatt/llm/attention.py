@@ -40,7 +40,7 @@ class Architecture:
     embeddings: int = 2048
 
     def __post_init__(self):
-        are_positive = min(self.stride, self.width, self.classes) > 0
+        are_positive = min(self.stride, self.width, self.classes - 1) > 0
         if not (are_positive and self.width % 2 == 0 and self.stride <= self.window and 8 <= self.embeddings < 1 << 16):
             raise ValueError("sizes must be positive, width even, stride at most window, and embeddings 8 to 65,535")
 
@@ -92,10 +92,12 @@ class Vocabulary:
         self.row = np.where(rank < own, rank, own + rank % shared).astype(np.uint16)
 
         # A class is a stretch of the alphabet, so it tells how the next subword begins. All are about equally common.
+        # The end has the first class to itself, so that context alone decides on it.
         smoothed = counts + 0.1
-        capped = np.minimum(smoothed, smoothed.sum() / architecture.classes)[by_spelling]
-        self.class_of = np.empty(len(counts), np.int32)
-        self.class_of[by_spelling] = (np.cumsum(capped) - capped / 2) / capped.sum() * architecture.classes
+        spelled = by_spelling[by_spelling != self.end]
+        capped = np.minimum(smoothed, smoothed.sum() / architecture.classes)[spelled]
+        self.class_of = np.zeros(len(counts), np.int32)
+        self.class_of[spelled] = 1 + (np.cumsum(capped) - capped / 2) / capped.sum() * (architecture.classes - 1)
         self.class_counts = np.bincount(self.class_of, smoothed, architecture.classes)
         self.log_share = np.log(smoothed / self.class_counts[self.class_of])
 

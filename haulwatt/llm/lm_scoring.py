@@ -1,13 +1,15 @@
 """Scoring documents by how likely a language model trained on the corpus finds them.
 
 Training is one pass over all training tokens, by local descent with parameter averaging: in each of a few phases,
-every task improves the shared weights on its own texts, and Spark averages the outcomes.
+every shard improves the shared weights on its own texts, and Spark averages the outcomes. A hash of a document
+decides its phase, its shard and its place there, so the model does not depend on how the input is partitioned.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,15 @@ from haulwatt.llm.subwords import ENCODED_BYTES, read_tokenizer, shared_encoder
 from haulwatt.llm.tasks import binary_array, flat_bytes, map_texts, slices, struct_array, take_lists
 from haulwatt.llm.unigrams import TALLY_FIELDS, Unigrams, lower_words, tally
 
-# Each phase's percentage of the training texts, and its learning rate. Early phases are short, because tasks
-# drift apart fastest while the weights are still random.
-_PHASES = ((5, 0.02), (25, 0.01), (70, 0.005))
+# The learning rate of each phase. The first is a single shard, because shards that start from random weights drift
+# too far apart to be averaged. The first two each take at most this share of the texts.
+_RATES = (0.02, 0.008, 0.002)
+_EARLY_SHARE = 0.3
+
+# A shard has about this many subwords, or more if a phase would have too many shards.
+_SHARD_SUBWORDS = 4_000_000
+_MAX_SHARDS = 1 << 16
+
 _WINDOWS_PER_STEP = 160
 _AVERAGED_BLOCKS = 16
 
@@ -88,12 +96,14 @@ def _train_phase(texts: DataFrame, vocabulary: Broadcast, weights: np.ndarray, r
     return np.frombuffer(b"".join(block for _, block in means), np.float32) if means else weights
 
 
-def _train(training: DataFrame, vocabulary: Broadcast, seed: int) -> np.ndarray:
+def _train(training: DataFrame, vocabulary: Broadcast, n_subwords: int, seed: int) -> np.ndarray:
     weights = vocabulary.value.initial_weights(seed)
-    lot = F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(100))
-    ranges = pairwise(accumulate((percentage for percentage, _ in _PHASES), initial=0))
-    for (first, end), (_, rate) in zip(ranges, _PHASES):
-        weights = _train_phase(training.where(lot.between(first, end - 1)), vocabulary, weights, rate, seed)
+    first_share = min(_EARLY_SHARE, _SHARD_SUBWORDS / max(n_subwords, 1))
+    for (low, high), rate in zip(pairwise([0, first_share, first_share + _EARLY_SHARE, 1]), _RATES):
+        shards = int(np.clip(math.ceil((high - low) * n_subwords / _SHARD_SUBWORDS), 1, _MAX_SHARDS if low else 1))
+        shard = ((F.col("lot") - low) / (high - low) * shards).cast("int")
+        texts = training.where((F.col("lot") >= low) & (F.col("lot") < high)).repartitionById(shards, shard)
+        weights = _train_phase(texts.sortWithinPartitions("lot"), vocabulary, weights, rate, seed)
     return weights
 
 
@@ -111,8 +121,8 @@ def score_documents(
     read a text as its words, split at ASCII white space and with A-Z lower-cased, and then an end. A null or empty
     text is only that end.
 
-    ``score`` is the attention model's log10 probability of the text's ``n_subwords`` subwords, the end included. It
-    varies slightly with the partitioning of the input. ``base_score`` adds up log10((c + 1) / (N + V + 1)) over the
+    ``score`` is the attention model's log10 probability of the text's ``n_subwords`` subwords, the end included.
+    Unlike the baseline it pays for spelling unknown words. ``base_score`` adds up log10((c + 1) / (N + V + 1)) over the
     ``n_tokens`` words and the end, where c is a token's count, N (``train_tokens``) the number of all training
     tokens and V that of distinct ones; ``n_known`` of them have c > 0. With nothing to learn from, the baseline is 0
     and all subwords are about equally likely. At most ``max_frequent_words`` word counts are broadcast.
@@ -139,12 +149,13 @@ def score_documents(
     returns = f"struct<ids binary, n_subwords long, {TALLY_FIELDS}>"
     fields = map_texts(spark, encode, returns, slice_bytes=ENCODED_BYTES).alias("fields")
     row = F.monotonically_increasing_id().alias("row")
-    encoded = store(texts.select("doc_id", "held_out", fields).select(row, "doc_id", "held_out", "fields.*"))
+    lot = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "fields.ids"), 11) / 2**53).alias("lot")
+    encoded = store(texts.select("doc_id", "held_out", fields).select(row, lot, "doc_id", "held_out", "fields.*"))
 
     training = encoded.where("NOT held_out")
-    alphabet = np.array([n_ids, *by_spelling])
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(_count_subwords(training, n_ids), alphabet, architecture))
-    weights = _train(training, vocabulary, seed)
+    alphabet, counts = np.array([n_ids, *by_spelling]), _count_subwords(training, n_ids)
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(counts, alphabet, architecture))
+    weights = _train(training, vocabulary, int(counts.sum()), seed)
 
     def score(batch: pa.Array) -> pa.Array:
         windows = _windows(vocabulary.value, batch)

@@ -50,6 +50,27 @@ def test_a_score_depends_on_earlier_tokens_of_its_own_text_only():
     assert changed[8] != pytest.approx(alone[8], abs=1e-5)
 
 
+def test_batched_windows_equal_a_plain_forward_pass_for_each_token():
+    vocabulary, network = small_network()
+    layers, text, overlap = Layers.of(network.weights, SMALL), [3, 1, 4, 1, 5, 19, 2, 6, 5], SMALL.window - SMALL.stride
+    rows, expected = [0] * (overlap + 1) + vocabulary.row[text].tolist(), []
+    for place, token in enumerate([*text, vocabulary.end]):
+        seen = rows[place - place % SMALL.stride : place + overlap + 1]
+        inputs = layers.embedding[seen] + layers.position[: len(seen)]
+        attention = np.exp(inputs @ layers.key @ (inputs[-1] @ layers.query) / math.sqrt(SMALL.width))
+        hidden = np.tanh(attention @ inputs / attention.sum() @ layers.value + inputs[-1])
+        odds = np.exp(hidden @ layers.output + layers.bias) * (vocabulary.class_counts > 0)
+        expected.append(math.log(odds[vocabulary.class_of[token]] / odds.sum()) + vocabulary.log_share[token])
+    assert token_scores(vocabulary, network, text) == pytest.approx(expected, abs=1e-4)
+
+
+def test_scores_do_not_depend_on_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_SHARD_SUBWORDS", 5_000)
+    docs = frame(spark, [document(n, prose(n, 100)) for n in range(200)])
+    few, many = (values(lm_scoring.score_documents(docs.repartition(n)), "doc_id", "score") for n in (1, 6))
+    assert [score for _, score in few] == pytest.approx([score for _, score in many], rel=1e-5)
+
+
 def test_the_probabilities_of_all_next_tokens_add_up_to_one():
     vocabulary, network = small_network()
     continued = [token_scores(vocabulary, network, [3, 1, 4, token])[3] for token in range(vocabulary.end)]
