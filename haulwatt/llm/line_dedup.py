@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulwatt.functions.columns import evaluated_once, is_true
 from haulwatt.llm.bloom import may_contain, twice_seen_filter
 from haulwatt.llm.frames import attach, let, row_key, store, unused_name, with_group_extreme
 from haulwatt.llm.tasks import map_texts, slices, struct_array, whole_text
@@ -108,8 +109,16 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = 32
     return _with_dropped_lines(docs, name, min_chars, max_filter_bytes).withColumns(results).drop(name)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = 32 << 20) -> DataFrame:
-    """As :func:`dedup_lines`, but changing only ``text`` and adding no column."""
-    name = unused_name(docs, "dropped_lines")
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = 32 << 20, min_kept_share: float = 0.0
+) -> DataFrame:
+    """As :func:`dedup_lines`, but changing only ``text`` and adding no column.
+
+    A row goes if less than ``min_kept_share`` of its text's bytes are left. Such a remnant is what a copy had of its
+    own, and would no longer be recognised as one.
+    """
+    name, kept = unused_name(docs, "dropped_lines"), unused_name(docs, "kept")
     marked = _with_dropped_lines(docs, name, min_chars, max_filter_bytes)
-    return marked.withColumn("text", _without(F.col(name))).drop(name)
+    is_remnant = is_true(F.octet_length(kept) < min_kept_share * F.octet_length("text"))
+    trimmed = marked.withColumn(kept, evaluated_once(_without(F.col(name)))).where(~is_remnant)
+    return trimmed.withColumn("text", F.col(kept)).drop(name, kept)
