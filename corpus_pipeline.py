@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all
-that the stage before it kept. All but the last return the columns that they were given.
+that the stage before it kept. All but the last return the columns that they were given. An empty table gives an
+empty one.
 """
 
 from __future__ import annotations
@@ -19,30 +20,46 @@ from haulwatt.sources.workspace import output_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' labels, and drop texts that cannot be placed in one of them.
 
-    That drops texts without letters, and everything if no document has a label.
+    That drops null texts and others without letters, and everything if no document has a label. A row without a
+    label or id is judged like any other, and repeated rows share their verdict. A tie goes to the first label.
     """
     return language_id.keep_identified(docs, language_id.fit_language_model(docs), min_score=0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line to the first document that has it, and bring ``n_chars`` up to date."""
-    cleaned = line_dedup.drop_repeated_lines(docs, min_chars=10)
+    """Leave each shared line to the first document that has it, and bring ``n_chars`` up to date.
+
+    A document that is left with less than a fifth of its text goes: it was a copy, and the next stage could not tell
+    that from its remnant. Rows with one id are one document, so repeated rows both stay, and rows without an id come
+    last. A null or empty text stays as it is.
+    """
+    cleaned = line_dedup.drop_repeated_lines(docs, min_chars=10, min_kept_share=0.2)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints are linked within 2 bits."""
+    """Keep one document of each group whose fingerprints are linked within 2 bits: that with the lowest id.
+
+    Rows without an id come last, a tie goes by the texts' hashes, and of repeated rows one stays. Null and empty
+    texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is made of benchmark passages."""
+    """Drop documents of which a twentieth or more is made of benchmark passages.
+
+    Each row is judged by itself. Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs, benchmark, window_words=13, min_percent=5)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, with ids and a checksum, in sequences of 1,024."""
+    """Tokenize the documents and place their pieces, with ids and a checksum, in sequences of 1,024.
+
+    Every row is packed, repeated ones too. A null or empty text is just the end id, and a long one is cut into pieces.
+    """
     return packing.pack_documents(docs, capacity=1024, end_id=0).withColumn("ids_crc32", F.crc32("ids"))
 
 
