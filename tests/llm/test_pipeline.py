@@ -1,5 +1,7 @@
+from collections import Counter
+
 import corpus_pipeline
-from tests.llm.corpus import CLASHING_COLUMNS, SCHEMAS, document, odd_documents, prose
+from tests.llm.corpus import CLASHING_COLUMNS, SCHEMAS, document, frame, multiset, odd_documents, prose
 from tests.support import records, values
 
 PASSAGE = prose("passage", 60).replace("\n", " ")
@@ -15,6 +17,7 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_reach_the_end(spar
         document(103, clean[0]["text"].replace("\n", " ").upper()),
         document(104, f"{prose(104, 100)} {QUESTION}"),
         document(105, clean[1]["text"], "de"),
+        document(106, clean[4]["text"].replace(" ", " edited ", 1)),
     ]
     data_dir = corpus(documents=clean + planted + odd_documents(), benchmark=[{"item_id": 1, "text": QUESTION}])
     pieces = corpus_pipeline.run(spark, data_dir, out_dir)
@@ -24,14 +27,29 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_reach_the_end(spar
         {row["doc_id"]: row for row in records(docs.where("doc_id BETWEEN 0 AND 999"))} for docs in written
     )
 
-    assert identified.keys() == {*range(40), 101, 102, 103, 104, 105}
+    assert identified.keys() == {*range(40), 101, 102, 103, 104, 105, 106}
     assert trimmed[101]["text"] == planted[1]["text"]
     assert (trimmed[102]["text"], trimmed[102]["n_chars"]) == (prose(102, 200), len(prose(102, 200)))
-    assert trimmed.keys() == identified.keys() and trimmed[105]["text"] == ""
+    assert identified.keys() - trimmed.keys() == {105, 106}
     assert trimmed.keys() - distinct.keys() == {103}
     assert distinct.keys() - decontaminated.keys() == {104}
     assert all(decontaminated[row["doc_id"]] == row | dict.fromkeys(CLASHING_COLUMNS, "mine") for row in clean)
     assert values(pieces.where("start = 0"), "doc_id") == values(written[-1], "doc_id")
+    assert all(values(written[-1], "text"))
+
+
+def test_each_stage_treats_odd_rows_as_it_says(spark, corpus):
+    labelled = [document(n, prose(n, 40)) for n in range(5)]
+    data_dir, rows = corpus(benchmark=[{"item_id": None, "text": None}]), labelled + odd_documents()
+
+    def dropped_by(stage):
+        kept = stage(spark, frame(spark, rows, clashing=True).coalesce(2), data_dir)
+        kept = kept.where("start = 0") if stage is corpus_pipeline.pack else kept
+        return Counter(doc_id for (doc_id,) in (multiset(rows, "doc_id") - multiset(kept, "doc_id")).elements())
+
+    without_letters, later_wordless = [9_000, 9_001, 9_002, 9_005, None], [9_001, 9_002, None]
+    expected = [without_letters, [], [*later_wordless, -5], [], []]
+    assert [dropped_by(stage) for _, stage in corpus_pipeline.STAGES] == [Counter(ids) for ids in expected]
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, corpus):
