@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from haulwatt.llm.frames import shuffle_partitions
@@ -102,8 +102,12 @@ def _answer(model: PieceModel, requests: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(answers, _PARCEL)
 
 
-def _assemble(key: tuple[pa.Scalar], layouts: pa.Table, answers: pa.Table) -> pa.Table:
-    if key[0].as_py() < 0:
+def _is_bucket(key: tuple[pa.Scalar, ...]) -> bool:
+    return key[-1].as_py() < 0
+
+
+def _assemble(key: tuple[pa.Scalar, ...], layouts: pa.Table, answers: pa.Table) -> pa.Table:
+    if _is_bucket(key):
         return _ENCODED.empty_table()
     [layout] = layouts.to_pylist()
     answered = (_lists_in(answer, np.int32) for answer in answers.sort_by("sender").to_pylist())
@@ -113,6 +117,13 @@ def _assemble(key: tuple[pa.Scalar], layouts: pa.Table, answers: pa.Table) -> pa
     return pa.table({"doc_id": layout["doc_ids"], "ids": ids}, _ENCODED)
 
 
+def _delivered(parcels: DataFrame) -> GroupedData:
+    """Parcels by address. Addresses are dealt to tasks in turn, since a hash would leave some with several blocks."""
+    tasks, address = shuffle_partitions(parcels.sparkSession), F.col("address")
+    task = F.pmod(F.shiftright(address, 32) + address % 2**32, F.lit(tasks)).cast("int")
+    return parcels.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "address")
+
+
 def encode_texts(docs: DataFrame, model_path: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id`` and ``ids`` for every row: what the library's ``encode`` gives for the whole ``text``.
 
@@ -133,15 +144,15 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, block_bytes: in
             yield _ask(shared_model(model.value), block, partition << 32 | number, buckets)
             pa.default_memory_pool().release_unused()
 
-    def answer(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-        return _answer(shared_model(model.value), parcels.to_pylist()) if key[0].as_py() < 0 else _PARCEL.empty_table()
+    def answer(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
+        return _answer(shared_model(model.value), parcels.to_pylist()) if _is_bucket(key) else _PARCEL.empty_table()
 
     # Sorted, so that a task which runs again forms the same blocks in whatever order its rows reach it.
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     in_order = texts.sortWithinPartitions("doc_id", F.xxhash64("text"))
     # Both later steps get all parcels and skip the other's. Filtering here would make Spark run this step twice.
-    parcels = in_order.mapInArrow(ask, _PARCEL_DDL).groupBy("address")
-    answers = parcels.applyInArrow(answer, _PARCEL_DDL).groupBy("address")
+    parcels = _delivered(in_order.mapInArrow(ask, _PARCEL_DDL))
+    answers = _delivered(parcels.applyInArrow(answer, _PARCEL_DDL))
     return parcels.cogroup(answers).applyInArrow(_assemble, "doc_id long, ids array<int>")
 
 
