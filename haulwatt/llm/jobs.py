@@ -157,6 +157,6 @@ def tokenizer_alignment(
     aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_path, model_path)
     digest = F.when(F.col("n_groups") > 0, F.sha2(whole_text("groups"), 256)).otherwise("").alias("groups_sha256")
     counts = "n_a", "n_b", "n_groups", "n_links"
-    linked = store(aligned.select(F.col("doc_id").cast("long"), *counts, digest, "links"))
+    linked = store(aligned.select("doc_id", *counts, digest, "links"))
     scored = token_alignment.score_links(linked, token_alignment.count_links(linked))
     return scored.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")

@@ -19,21 +19,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatt.llm.diagonals import Links, find_links
-from haulwatt.llm.frames import store, unused_name, with_fields
+from haulwatt.llm.frames import store, unused_name
 from haulwatt.llm.piece_model import PieceModel, flat_ids, read_model
 from haulwatt.llm.subwords import ENCODED_BYTES, SubwordEncoder, read_tokenizer
-from haulwatt.llm.tasks import binary_array, flat_bytes, map_texts, prepare_tasks, struct_array
+from haulwatt.llm.tasks import binary_array, flat_bytes, map_texts, prepare_tasks, slices, struct_array, whole_text
 
 # The most id pairs whose counts go to every executor, at 17 bytes each.
 BROADCAST_PAIRS = 1 << 20
 
+# Tokenizing gains from large slices of text, but the working arrays of an alignment are sixty times its size.
+_ALIGNED_BYTES = 1 << 19
+
 # A task passes its counts on once it has gathered this many.
 _GATHERED_PAIRS = 1 << 21
 
 # What follows an id in ``groups``: within one side, after the A side, after the B side, and at the end of the text.
 _SEPARATORS = (",", "|", ";", "")
 
-_ALIGNED = "struct<n_a long, n_b long, n_groups long, n_links long, groups string, links binary>"
+_ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
 _SCORED = "struct<n_best long, count_sum long, rare array<long>>"
 
 
@@ -65,7 +68,7 @@ class _Tokens:
 
 
 class Aligner:
-    """Tokenizes a slice of texts both ways, and aligns them all at once, laid end to end."""
+    """Tokenizes a slice of texts both ways, and aligns many at once, laid end to end."""
 
     def __init__(self, definition: str, model: bytes):
         settings = json.loads(definition) | {"added_tokens": []}
@@ -74,11 +77,21 @@ class Aligner:
         ids = range(max(map(len, self._spellings)))
         self._labels = pa.array([f"{number}{separator}" for number in ids for separator in _SEPARATORS], pa.binary())
 
-    def align(self, texts: pa.Array) -> pa.Array:
-        """The fields of :func:`align_tokens` for binary texts."""
-        spaced = pc.binary_replace_slice(texts.cast(pa.binary()), 0, 0, b" ")
-        a = _Tokens(*self._a.encode(spaced), self._spellings[0])
-        b = _Tokens(*flat_ids(self._b.encode(texts)), self._spellings[1])
+    def align(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The rows of :func:`align_tokens` for ids and binary texts."""
+        spaced = pc.binary_replace_slice(docs["text"].cast(pa.binary()), 0, 0, b" ")
+        sides = list(zip([self._a.encode(spaced), flat_ids(self._b.encode(docs["text"]))], self._spellings))
+        pa.default_memory_pool().release_unused()
+
+        def tokens(part: slice) -> Iterator[_Tokens]:
+            for (ids, bounds), spellings in sides:
+                within = bounds[part.start : part.stop + 1]
+                yield _Tokens(ids[within[0] : within[-1]], within - within[0], spellings)
+
+        for part in slices(spaced, _ALIGNED_BYTES):
+            yield pa.record_batch({"doc_id": docs["doc_id"][part], **self._aligned(spaced[part], *tokens(part))})
+
+    def _aligned(self, spaced: pa.Array, a: _Tokens, b: _Tokens) -> dict[str, np.ndarray | pa.Array]:
         is_faithful = pc.and_(pc.equal(a.texts, spaced), pc.equal(b.texts, spaced)).to_numpy(zero_copy_only=False)
         a, b = a.only(is_faithful), b.only(is_faithful)
 
@@ -87,14 +100,14 @@ class Aligner:
         closing = Links(*(field.compress(links.closes_group) for field in links))
         pairs = np.empty((len(links.a), 2), "<u4")
         pairs[:, 0], pairs[:, 1] = a.ids.take(links.a), b.ids.take(links.b)
-        return struct_array(
-            n_a=np.diff(a.bounds),
-            n_b=np.diff(b.bounds),
-            n_groups=np.diff(np.searchsorted(closing.a, a.bounds)),
-            n_links=np.diff(link_bounds),
-            groups=self._written(a, b, closing),
-            links=binary_array(pairs.ravel(), 2 * link_bounds),
-        )
+        return {
+            "n_a": np.diff(a.bounds),
+            "n_b": np.diff(b.bounds),
+            "n_groups": np.diff(np.searchsorted(closing.a, a.bounds)),
+            "n_links": np.diff(link_bounds),
+            "groups": self._written(a, b, closing),
+            "links": binary_array(pairs.ravel(), 2 * link_bounds),
+        }
 
     def _written(self, a: _Tokens, b: _Tokens, closing: Links) -> pa.Array:
         labels_a, labels_b = (side.ids.astype(np.int32) * len(_SEPARATORS) for side in (a, b))
@@ -115,7 +128,7 @@ def _shared_aligner(definition: str, model: bytes) -> Aligner:
 
 
 def align_tokens(docs: DataFrame, tokenizer_path: str | None = None, model_path: str | None = None) -> DataFrame:
-    """The rows plus the alignment of each whole ``text``: ``groups``, ``links`` and the counts ``n_a`` to ``n_links``.
+    """Per row, repeats included: ``doc_id``, the ``groups`` and ``links`` of its whole ``text``, and their counts.
 
     A reads a space and the text, since B adds that space itself. The strings of special tokens are plain text.
     ``groups`` reads like ``a1,a2|b1;a3|b2,b3``. ``links`` holds each link's A and B id in order, as little-endian
@@ -123,12 +136,15 @@ def align_tokens(docs: DataFrame, tokenizer_path: str | None = None, model_path:
     exactly, such as one with malformed UTF-8 or a U+2581.
     """
     spark = docs.sparkSession
+    prepare_tasks(spark)
     files = spark.sparkContext.broadcast((read_tokenizer(tokenizer_path), read_model(model_path)))
 
-    def align(texts: pa.Array) -> pa.Array:
-        return _shared_aligner(*files.value).align(texts)
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], ENCODED_BYTES):
+                yield from _shared_aligner(*files.value).align(batch[part])
 
-    return with_fields(docs, map_texts(spark, align, _ALIGNED, slice_bytes=ENCODED_BYTES))
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(align, _ALIGNED)
 
 
 def _pairs(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:

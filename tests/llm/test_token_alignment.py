@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -95,6 +96,7 @@ def test_the_job_equals_brute_force(spark, corpus, sample_dir, tables):
 def test_pairs_that_are_not_broadcast_are_joined(spark, broadcast_pairs):
     rows = [document(n % 8 or None, prose(n % 5, 60)) for n in range(12)] + [document(9, None)]
     aligned = token_alignment.align_tokens(frame(spark, rows, clashing=True).coalesce(2))
+    aligned = aligned.withColumns(dict.fromkeys(["row", "pair", "near", "far", "n_best"], F.lit("mine")))
     scored = token_alignment.score_links(aligned, token_alignment.count_links(aligned), broadcast_pairs)
     expected = Counter((row[0], *row[5:7], "mine", "mine") for row in by_brute_force(rows).elements())
     assert multiset(scored, "doc_id", "n_best", "count_sum", "row", "pair") == expected
