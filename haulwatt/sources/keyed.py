@@ -2,8 +2,8 @@
 
 Ids such as ``event_id`` and ``dispatch_id`` are in no order of time, so a table split by day must be searched whole.
 Here each write adds a *run* of Parquet files: one per hash bucket of the key, sorted, and with a Bloom filter. A
-lookup opens only the buckets of its keys, and Parquet skips those whose filters rule the keys out. Runs of similar
-size are merged, so there are few of them, and a run gets more buckets as it grows.
+lookup reads only those of its keys' buckets whose filters do not rule the keys out. Runs of similar size are merged,
+so there are few of them, and a run gets more buckets as it grows.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulwatt.operators.rows import last_per, stack
+from haulwatt.operators.rows import broadcast_if_few, last_per, stack
+from haulwatt.sources import key_filters
 from haulwatt.sources.paths import Location
 from haulwatt.sources.tables import Table, Version
 from haulwatt.sources.workspace import materialize
 
 ROWS_PER_BUCKET = 1 << 20
 
-# Up to this many keys go to the Parquet reader as a filter. More are joined to the buckets that they fall in.
+# Up to this many keys go to the Parquet reader as a filter. More are joined to a table of the runs' filters.
 PROBED_KEYS = 8192
 
 # Probing pays only if the table is this many times larger than what is looked for.
@@ -46,6 +47,14 @@ class _Run(NamedTuple):
     bits: int
     folder: str
 
+    @property
+    def keys_per_bucket(self) -> float:
+        return self.row_count / 2**self.bits
+
+    @property
+    def filters(self) -> str:
+        return f"{self.folder}/_filters/all"
+
 
 class Changes(NamedTuple):
     """The rows that an upsert has replaced, and those that it has put in."""
@@ -74,16 +83,14 @@ class KeyedTable(Table):
 
         ``where`` is pushed down to the files. It must hold for a row if it holds for one that this has replaced.
         """
-        version, column = self._current(), self.key[0]
+        version = self._current()
         if not (runs := _runs(version)):
             return self._scan(version)
-        values = wanted.select(column).dropna().distinct()
-        limit = min(PROBED_KEYS, sum(run.row_count for run in runs) // _PROBE_ADVANTAGE)
-        probes = dict(values.select(F.try_validate_utf8(column), self._bucket(_HASH_BITS)).take(limit + 1))
-        if len(probes) <= limit and None not in probes:
+        values = wanted.select(self.key[0]).dropna().distinct()
+        if (probes := self._probes(values, sum(run.row_count for run in runs))) is not None:
             found = self._probed(version, probes)
         else:
-            found = self._stored(version, self._folders_of(runs, values)).join(values, column, "left_semi")
+            found = self._joined(version, values)
         return self._resolved(version, found if where is None else found.where(where))
 
     def put(self, rows: DataFrame, removed: DataFrame | None = None) -> int:
@@ -126,14 +133,28 @@ class KeyedTable(Table):
         folders = (f"{run.folder}/{_BUCKET}={bucket}" for bucket in buckets)
         return [folder for folder in folders if (self.location / folder).exists()]
 
-    def _folders_of(self, runs: Sequence[_Run], values: DataFrame) -> list[str]:
-        """The folders that can hold the values. The driver gets at most one number per bucket of the largest run."""
-        bits, folders = max(run.bits for run in runs), []
-        finest = [row[0] for row in values.select(self._bucket(bits)).distinct().collect()] if bits else [0]
-        for run in runs:
-            buckets = {bucket >> bits - run.bits for bucket in finest}
-            folders += [run.folder] if len(buckets) == 1 << run.bits else self._bucket_folders(run, buckets)
-        return folders
+    def _hashed(self, rows: DataFrame, run: _Run) -> DataFrame:
+        return rows.select(self._bucket(run.bits).alias(_BUCKET), F.xxhash64(self.key[0]).alias("hash"))
+
+    def _joined(self, version: Version, values: DataFrame) -> DataFrame:
+        """The stored rows of any number of values. The driver gets at most one number per bucket."""
+        runs = _runs(version)
+        folders = [run.folder for run in runs if not run.bits]
+        if len(folders) < len(runs):
+            values = broadcast_if_few(materialize(values))
+        for run in (run for run in runs if run.bits):
+            filters = self.location.spark.read.schema(key_filters.SCHEMA).parquet((self.location / run.filters).literal)
+            hit = key_filters.buckets_hit(filters, self._hashed(values, run), run.keys_per_bucket)
+            folders += [f"{run.folder}/{_BUCKET}={row.bucket}" for row in hit.collect()]
+        return self._stored(version, folders).join(values, self.key[0], "left_semi")
+
+    def _probes(self, values: DataFrame, row_count: int) -> dict[str, int] | None:
+        """The values with their hashes, if they are few, and the table is large enough for skipping to pay."""
+        if row_count * _PROBE_ADVANTAGE < self._rows_per_bucket:
+            return None
+        limit = min(PROBED_KEYS, row_count // _PROBE_ADVANTAGE)
+        found = dict(values.select(F.try_validate_utf8(self.key[0]), self._bucket(_HASH_BITS)).take(limit + 1))
+        return found if len(found) <= limit and None not in found else None
 
     def _probed(self, version: Version, hashes: dict[str, int]) -> DataFrame:
         folders_by_values = defaultdict(list)
@@ -166,23 +187,29 @@ class KeyedTable(Table):
 
     def _add_run(self, version: Version, rows: DataFrame, row_count: int) -> None:
         """Write rows, merged with the runs from the oldest one that they and all newer runs outweigh enough."""
-        runs, number = _runs(version), version.number + 1
-        rows, kept = rows.withColumn(_WRITTEN_IN, F.lit(number)), []
-        row_count += sum(run.row_count for run in runs)
-        while runs and runs[0].row_count * _RUNS_PER_MERGE > row_count:
-            kept.append(runs.pop(0))
+        merged, kept, version = _runs(version), [], version._replace(number=version.number + 1, key=self.key)
+        rows = rows.withColumn(_WRITTEN_IN, F.lit(version.number))
+        row_count += sum(run.row_count for run in merged)
+        while merged and merged[0].row_count * _RUNS_PER_MERGE > row_count:
+            kept.append(merged.pop(0))
             row_count -= kept[-1].row_count
-        if runs:
-            rows = last_per(stack([self._stored(version, (run.folder for run in runs)), rows]), self.key, [_WRITTEN_IN])
-        if not kept:
-            rows = rows.where(_IS_LIVE)
-
-        bits = min(_HASH_BITS, (math.ceil(row_count / self._rows_per_bucket) - 1).bit_length())
+        if merged:
+            older = self._stored(version, (run.folder for run in merged))
+            rows = last_per(stack([older, rows]), self.key, [_WRITTEN_IN])
+        added = self._write_run(version, rows if kept else rows.where(_IS_LIVE), row_count, is_counted=not merged)
+        folders = {f"{run.number} {run.row_count} {run.bits}": run.folder for run in (*kept, added)}
+        self._commit(version._replace(folders=folders))
+
+    def _write_run(self, version: Version, rows: DataFrame, most_rows: int, is_counted: bool) -> _Run:
+        bits = min(_HASH_BITS, (math.ceil(most_rows / self._rows_per_bucket) - 1).bit_length())
         bucketed = rows.withColumn(_BUCKET, self._bucket(bits).cast("int")).repartitionById(1 << bits, _BUCKET)
-        bloom_filter = {"enabled": True, "expected.ndv": (row_count >> bits) + 1, "fpp": _FALSE_POSITIVE_RATE}
+        bloom_filter = {"enabled": True, "expected.ndv": (most_rows >> bits) + 1, "fpp": _FALSE_POSITIVE_RATE}
         options = {f"parquet.bloom.filter.{name}#{self.key[0]}": value for name, value in bloom_filter.items()}
         options["parquet.bloom.filter.max.bytes"] = 4 * ROWS_PER_BUCKET
         folder = self._write(bucketed.sortWithinPartitions(_BUCKET, *self.key), [_BUCKET], **options)
-        kept.append(_Run(number, self._stored(version, [folder]).count() if runs else row_count, bits, folder))
-        folders = {f"{run.number} {run.row_count} {run.bits}": run.folder for run in kept}
-        self._commit(version._replace(number=number, folders=folders, key=self.key))
+        written = self._stored(version, [folder])
+        run = _Run(version.number, most_rows if is_counted else written.count(), bits, folder)
+        if bits:
+            filters = key_filters.build(self._hashed(written, run), run.keys_per_bucket)
+            filters.write.parquet((self.location / run.filters).path)
+        return run

@@ -211,6 +211,7 @@ def scanned(rows):
     found = [row.asDict() for row in rows.collect()]
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaves.apply(place).metrics() for place in range(leaves.size())]
+    scans = [scan for scan in scans if scan.contains("numFiles")]
     return found, *(sum(scan.apply(name).value() for scan in scans) for name in ("numFiles", "numOutputRows"))
 
 

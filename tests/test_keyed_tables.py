@@ -55,22 +55,30 @@ def test_a_batch_of_pings_reads_few_of_the_stored_ids(session, out_dir):
     index = KeyedTable(Location(session, out_dir) / "silver_ids", ["event_id"], rows_per_bucket=4_000)
     index.replace(ids(session, 0, 200_000))
     index.put(ids(session, 200_000, 203_000))
-    batch = ids(session, 500_000, 500_300).union(ids(session, 7, 8))
-    found, files, rows_read = scanned(hub.silver_ids(Location(session, out_dir)).lookup(batch))
-    assert found == [ids(session, 7, 8).first().asDict()]
+    known = ids(session, 7, 8)
+
+    def looked_up(new_ids):
+        batch = ids(session, 500_000, 500_000 + new_ids).union(known)
+        found, files, rows_read = scanned(hub.silver_ids(Location(session, out_dir)).lookup(batch))
+        assert found == [known.first().asDict()]
+        return files, rows_read / 203_000
+
     # Nearly all 64 buckets get a new id, so it is their Bloom filters that spare the reading.
-    assert files > 60 and rows_read < 0.04 * 203_000
+    files, share_read = looked_up(300)
+    assert files > 60 and share_read < 0.04
+    files, share_read = looked_up(100_000)
+    assert files < 6 and share_read < 0.1
 
 
 def test_a_batch_of_changes_reads_only_the_files_that_can_hold_its_legs(session, tmp_path, out_dir):
     folder, inbox = Location(session, out_dir), Inbox(session, tmp_path / "inbox", "leg_changes")
     writer, table = legs.leg_table_writer(inbox.stream, folder), legs.current_legs(folder)
-    stored = table.read().unionByName(ids(session, 0, 64_000, "dispatch_id"), allowMissingColumns=True)
-    KeyedTable(table.location, table.key, rows_per_bucket=2_000).replace(stored.fillna({"change_seq": 1}))
+    stored = table.read().unionByName(ids(session, 0, 160_000, "dispatch_id"), allowMissingColumns=True)
+    KeyedTable(table.location, table.key, rows_per_bucket=5_000).replace(stored.fillna({"change_seq": 1}))
     (name,) = values(ids(session, 5, 6, "dispatch_id"), "dispatch_id")
     wanted = frame(session, "leg_changes", [leg_change(name)])
     found, files, rows_read = scanned(table.lookup(wanted))
-    assert (len(found), files) == (1, 1) and rows_read < 2_500
+    assert (len(found), files) == (1, 1) and rows_read < 160_000 / 25
 
     (needed,) = table.lookup(wanted).inputFiles()
     for bucket in (bucket for bucket in range(32) if f"/bucket={bucket}/" not in needed):
