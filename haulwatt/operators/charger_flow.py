@@ -9,6 +9,7 @@ paths. Times are whole microseconds.
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,88 +25,123 @@ _UNPLACED_RATE = 1e6
 
 _TOLERANCE = 1e-8
 
-# A session gives up time in one interval and takes as much in another. Either may be this, which stands for none.
-_NOWHERE = -1
-_Move = tuple[int, int, int]
+# The sessions along a path, from its end back to the newest, each with what it costs to get that far.
+_Path = list[tuple[int, float]]
 
 
 class Schedule:
-    """The cheapest flow for the sessions added so far. ``use`` has each one's time per interval.
+    """The cheapest flow for the sessions added so far. ``use`` has each one's time in the intervals of its stay.
 
     A full interval has a price on top of its rate, such that no session would rather be elsewhere. That keeps the
     cost of every exchange from being negative, so Dijkstra's search finds the shortest path, and stays local.
+    Intervals that cost the same are searched and exchanged together.
     """
 
     def __init__(self, lengths: np.ndarray, rates: np.ndarray, chargers: int):
-        self.use: list[dict[int, int]] = []
+        self.use: list[np.ndarray] = []
         self._lengths, self._rates, self._free = lengths, rates, lengths * max(chargers, 0)
         self._prices = np.zeros(len(lengths))
-        self._stays: list[tuple[int, int, float]] = []
+        self._stays: list[slice] = []
+        self._powers: list[float] = []
         self._users: dict[int, set[int]] = defaultdict(set)
         self._costs, self._queue = np.full((2, len(lengths)), np.inf)
-        self._taker, self._given_up = np.zeros((2, len(lengths)), int)
+        self._taker = np.zeros(len(lengths), int)
 
     def add(self, first: int, end: int, power: float, needed: int) -> None:
         """Add a session that stays from interval ``first`` until before ``end``. ``power`` is at most 1."""
-        self._stays.append((first, end, power))
-        self.use.append({})
+        self._stays.append(slice(first, end))
+        self._powers.append(power)
+        self.use.append(np.zeros(end - first, np.int64))
         while needed:
-            moves = self._cheapest_path()
-            limits = [needed, *(self.use[session][left] for session, left, _ in moves if left != _NOWHERE)]
-            limits += [self._lengths[to] - self.use[session].get(to, 0) for session, _, to in moves if to != _NOWHERE]
-            amount = int(min(*limits, needed if moves[0][2] == _NOWHERE else self._free[moves[0][2]]))
-            for session, left, to in moves:
-                self._change(session, left, -amount)
-                self._change(session, to, amount)
-            needed -= amount
-
-    def _change(self, session: int, interval: int, amount: int) -> None:
-        if interval != _NOWHERE:
-            self._free[interval] -= amount
-            self._users[interval].discard(session)
-            if time := self.use[session].pop(interval, 0) + amount:
-                self.use[session][interval] = time
-                self._users[interval].add(session)
-
-    def _offer(self, session: int, given_up: int, cost_so_far: float) -> None:
-        """Note what it costs to reach each interval in which a session could take more. Free ones win ties."""
-        first, end, power = self._stays[session]
-        costs = cost_so_far + power * self._rates[first:end] + self._prices[first:end]
-        costs[[at - first for at, time in self.use[session].items() if time == self._lengths[at]]] = np.inf
-        better = np.flatnonzero(costs < self._costs[first:end] - _TOLERANCE)
-        reached = first + better
-        self._costs[reached], self._taker[reached], self._given_up[reached] = costs[better], session, given_up
-        self._queue[reached] = costs[better] - _TOLERANCE * (self._free[reached] > 0)
-
-    def _cheapest_path(self) -> list[_Move]:
-        """The moves, last first, that give the newest session more time or leave some session's unplaced."""
-        newest = len(self.use) - 1
-        low, high, power = self._stays[newest]
-        entered, passed, last, total = {newest: 0.0}, {}, (newest, _NOWHERE, _NOWHERE), power * _UNPLACED_RATE
-        self._offer(newest, _NOWHERE, 0.0)
-        while self._queue[interval := low + int(self._queue[low:high].argmin())] < total - _TOLERANCE:
-            if self._free[interval]:
-                last, total = self._move_to(interval), self._costs[interval]
+            needed -= self._shift(*self._cheapest_path(), needed)
+
+    def _costs_for(self, session: int, cost_so_far: float) -> np.ndarray:
+        stay = self._stays[session]
+        return cost_so_far + self._powers[session] * self._rates[stay] + self._prices[stay]
+
+    def _offer(self, session: int, cost_so_far: float) -> float:
+        """Note the cost of each interval in which a session could take more, and return the least of a free one."""
+        stay, costs = self._stays[session], self._costs_for(session, cost_so_far)
+        better = np.flatnonzero((costs < self._costs[stay] - _TOLERANCE) & (self.use[session] < self._lengths[stay]))
+        if not len(better):
+            return np.inf
+        reached, costs = stay.start + better, costs[better]
+        is_free = self._free[reached] > 0
+        self._costs[reached], self._queue[reached], self._taker[reached] = costs, costs - _TOLERANCE * is_free, session
+        return costs[is_free].min(initial=np.inf)
+
+    def _cheapest_path(self) -> tuple[_Path, float | None]:
+        """How the newest session gets more time, and the cost of the free intervals that end the path.
+
+        Each session takes time from the one before it in the list. Without a cost, the first is left unplaced.
+        """
+        last = len(self.use) - 1
+        span, total, is_placed = self._stays[last], self._powers[last] * _UNPLACED_RATE, False
+        entered, passed = {last: (0.0, None)}, []
+        self._offer(last, 0.0)
+        while self._queue[nearest := span.start + int(self._queue[span].argmin())] < total - _TOLERANCE:
+            cost, rate, price = (float(values[nearest]) for values in (self._costs, self._rates, self._prices))
+            taker = int(self._taker[nearest])
+            if self._free[nearest]:
+                last, total, is_placed = taker, cost, True
                 break
-            passed[interval] = cost = float(self._costs[interval])
-            self._costs[interval], self._queue[interval] = -np.inf, np.inf
-            for session in self._users[interval]:
-                first, end, power = self._stays[session]
-                without = cost - power * self._rates[interval] - self._prices[interval]
-                if without < entered.get(session, np.inf) - _TOLERANCE:
-                    entered[session], low, high = without, min(low, first), max(high, end)
-                    self._offer(session, interval, without)
+            is_alike = (self._queue[span] == cost) & (self._rates[span] == rate) & (self._taker[span] == taker)
+            passed.append((alike := span.start + np.flatnonzero(is_alike), cost))
+            self._costs[alike], self._queue[alike] = -np.inf, np.inf
+            for session in set().union(*map(self._users.__getitem__, alike.tolist())):
+                stay, power = self._stays[session], self._powers[session]
+                if (without := cost - power * rate - price) < entered.get(session, (np.inf,))[0] - _TOLERANCE:
+                    entered[session] = without, taker
+                    span = slice(min(span.start, stay.start), max(span.stop, stay.stop))
                     if without + power * _UNPLACED_RATE < total - _TOLERANCE:
-                        last, total = (session, interval, _NOWHERE), without + power * _UNPLACED_RATE
-        self._prices[list(passed)] += total - np.array(list(passed.values()))
-        self._costs[low:high] = self._queue[low:high] = np.inf
-        moves = [last]
-        while moves[-1][1] != _NOWHERE:
-            moves.append(self._move_to(moves[-1][1]))
-        return moves
-
-    def _move_to(self, interval: int) -> _Move:
-        return int(self._taker[interval]), int(self._given_up[interval]), interval
+                        last, total = session, without + power * _UNPLACED_RATE
+                    if min(total, self._offer(session, without)) < cost + _TOLERANCE / 2:
+                        break
+        for alike, cost in passed:
+            self._prices[alike] += total - cost
+        self._costs[span] = self._queue[span] = np.inf
+        path = []
+        while last is not None:
+            path.append((last, entered[last][0]))
+            last = entered[last][1]
+        return path, total if is_placed else None
+
+    def _shift(self, path: _Path, free_cost: float | None, needed: int) -> int:
+        """Move as much time as fits along a path, through all the intervals in which it costs the same."""
+        handovers = [self._handover(*giver, *taker) for giver, taker in pairwise(path)]
+        if free_cost is not None:
+            session, stay = path[0][0], self._stays[path[0][0]]
+            room = np.minimum(self._free[stay], self._lengths[stay] - self.use[session])
+            handovers.append((None, session, stay.start, room * (self._costs_for(*path[0]) <= free_cost + _TOLERANCE)))
+        amount = min([needed, *(int(room.sum()) for *_, room in handovers)])
+        for giver, taker, first, room in handovers:
+            moved = np.diff(np.minimum(room.cumsum(), amount), prepend=0)
+            intervals = np.flatnonzero(moved)
+            self._change(taker, first + intervals, moved[intervals])
+            if giver is not None:
+                self._change(giver, first + intervals, -moved[intervals])
+        return amount
+
+    def _handover(self, giver: int, giver_cost: float, taker: int, taker_cost: float) -> tuple:
+        """The two sessions, the first interval that they share, and from there on how much time can change hands."""
+        stays = self._stays[giver], self._stays[taker]
+        first, end = max(stay.start for stay in stays), min(stay.stop for stay in stays)
+        gives, takes = (slice(first - stay.start, end - stay.start) for stay in stays)
+        excess = self._costs_for(taker, taker_cost)[takes] - self._costs_for(giver, giver_cost)[gives]
+        room = np.minimum(self.use[giver][gives], self._lengths[first:end] - self.use[taker][takes])
+        return giver, taker, first, room * (excess <= _TOLERANCE)
+
+    def _change(self, session: int, intervals: np.ndarray, amounts: np.ndarray) -> None:
+        own = intervals - self._stays[session].start
+        self._free[intervals] -= amounts
+        self.use[session][own] += amounts
+        for interval, time in zip(intervals.tolist(), self.use[session][own].tolist()):
+            (self._users[interval].add if time else self._users[interval].discard)(session)
+
+
+def _by_hour(hours: np.ndarray, times: np.ndarray) -> list[tuple[int, float]]:
+    totals = np.bincount(hours - hours[0], times)
+    return [(hours[0] + later, totals[later]) for later in np.flatnonzero(totals)]
 
 
 def plan_group(stays: pd.DataFrame, week: pd.DataFrame) -> pd.DataFrame:
@@ -120,9 +156,10 @@ def plan_group(stays: pd.DataFrame, week: pd.DataFrame) -> pd.DataFrame:
     firsts, ends = np.searchsorted(cuts, [stays["arrives"], stays["leaves"]]).tolist()
     for stay in zip(firsts, ends, stays["power_kw"] / stays["power_kw"].max(), needed):
         schedule.add(*stay)
+    sessions = zip(stays["start_event_id"], stays["needed_kwh"], needed, firsts, schedule.use)
     planned = [
-        (name, cuts[interval] // _HOUR, kwh * time / whole)
-        for name, kwh, whole, use in zip(stays["start_event_id"], stays["needed_kwh"], needed, schedule.use)
-        for interval, time in use.items()
+        (name, hour, kwh * time / whole)
+        for name, kwh, whole, first, use in sessions
+        for hour, time in _by_hour(cuts[first : first + len(use)] // _HOUR, use)
     ]
     return pd.DataFrame(planned, columns=["start_event_id", "hour", "kwh"])

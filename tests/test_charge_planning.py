@@ -75,7 +75,7 @@ def test_the_flow_equals_a_brute_force_optimum(sessions, intervals, chargers):
     stays = [(first, min(first + width, 5), power / 4, need) for first, width, power, need in sessions]
     for stay in stays:
         schedule.add(*stay)
-    drawn = [(stay[2] * time, rates[at]) for stay, use in zip(stays, schedule.use) for at, time in use.items()]
+    drawn = [pair for stay, use in zip(stays, schedule.use) for pair in zip(stay[2] * use, rates[stay[0] :])]
     in_units = [(starts[first], starts[end], power, need) for first, end, power, need in stays]
     expected = best_by_brute_force(in_units, rates.repeat(lengths), chargers)
     assert (sum(energy for energy, _ in drawn), sum(energy * rate for energy, rate in drawn)) == expected
