@@ -73,19 +73,24 @@ class SeriesTables:
     def run(self, warehouse: Warehouse, start: datetime, end: datetime, state: DataFrame | None = None) -> None:
         """Take in the messages from ``start`` until before ``end``, and no others. Running it again changes nothing.
 
-        ``state`` is that of all earlier messages, by default the one saved by the run before.
+        ``state`` is that of all earlier messages, by default the one saved by the run before. If the range brings new
+        messages from before other runs, those are withdrawn and must be made again.
         """
         others, part = [span for span in self.runs() if span != (start, end)], _name((start, end))
         if end <= start or any(start < other_end and other_start < end for other_start, other_end in others):
             raise ValueError(f"the range {part} is empty or overlaps another run's")
-        earlier = [span for span in others if span < (start, end)]
-        if state is None and earlier:
-            state = self.state.read_part(_name(earlier[-1]))
+        earlier, later = ([_name(span) for span in others if (span[0] < start) == before] for before in (True, False))
         telemetry = warehouse.telemetry_between(start, end)
+        if later and telemetry.count() != self._rows_taken(part):
+            for table in (self.state, self.intervals, self.trips, self.sessions):
+                table.drop_parts(later)
+            later = []
+        if state is None and earlier:
+            state = self.state.read_part(earlier[-1])
         extended = continuation.extend(telemetry, state)
 
         def write_runs(table: Table, rows: DataFrame) -> DataFrame:
-            if earlier == others:
+            if not later:
                 table.publish_part(rows.where("is_open"), _OPEN)
             return table.publish_part(rows.where("NOT is_open"), part)
 
@@ -98,6 +103,9 @@ class SeriesTables:
         after = extended.state.join(figures, "vehicle_id", "left").fillna(0)
         self.state.publish_part(after.withColumn("run_date", F.lit(start.astimezone(UTC).date())), part)
 
+    def _rows_taken(self, part: str) -> int:
+        return self.state.read_part(part).agg(total("row_count")).first()[0] if part in self.state.parts() else 0
+
     def summary(self) -> DataFrame:
         """Per run and vehicle seen by then: what the run added, and what it left open."""
         if not self.state.exists():
@@ -139,11 +147,7 @@ def continue_series_from_state(
     every run and vehicle, what was added and what was left open.
     """
     warehouse, tables = Warehouse(spark, data_dir), SeriesTables(output_folder(spark, out_dir))
-    days = [run_date] if run_date else _days_due(warehouse, tables)
-    if not run_date:
-        # The states after a day that is redone are out of date, also if this run should stop before it reaches them.
-        tables.state.drop_parts([_name(_day(day)) for day in days])
-    for day in days:
+    for day in [run_date] if run_date else _days_due(warehouse, tables):
         tables.run(warehouse, *_day(day))
         _log.info("extended the series by %s", day)
     return tables.summary()

@@ -63,8 +63,10 @@ def test_a_run_reads_only_its_range_and_replaces_the_open_trip(small_spark, ware
 
 def test_a_day_that_has_gained_a_message_is_run_again_with_those_after_it(small_spark, warehouse, out_dir):
     known = [metered(6, 0), metered(30, 100)]
-    for pings in (known, [*known, metered(7, 60)]):
-        result = series.continue_series_from_state(small_spark, warehouse(telemetry=pings), out_dir)
+    series.continue_series_from_state(small_spark, warehouse(telemetry=known), out_dir)
+    grown = warehouse(telemetry=[*known, metered(7, 60)])
+    assert series.continue_series_from_state(small_spark, grown, out_dir, run_date=day(0)).count() == 1
+    result = series.continue_series_from_state(small_spark, grown, out_dir)
     assert values(result, "run_date", "distance_km") == [(day(0), 60), (day(1), 40)]
 
 
