@@ -6,6 +6,7 @@ Spark's file source can limit a micro-batch only to whole files, so slices are r
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -49,9 +50,14 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
     return (Slice(**row) for batch in batches for row in batch.to_pylist())
 
 
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop's name for S3 is not pyarrow's."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _lines_in(part: Slice) -> Iterator[bytes]:
     """The lines that begin in a slice's range, wherever they end."""
-    file_system, path = FileSystem.from_uri(part.uri)
+    file_system, path = _resolve(part.uri)
     opened = file_system.open_input_file(path) if part.start else file_system.open_input_stream(path)
     with io.BufferedReader(opened, _BUFFER_BYTES) as file:
         position = file.seek(part.start - 1) + len(file.readline()) if part.start else 0
@@ -78,7 +84,7 @@ def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The schema's columns and the ``source`` of slices of Parquet files. Other row groups are not read."""
     for part in _slices(batches):
-        file_system, path = FileSystem.from_uri(part.uri)
+        file_system, path = _resolve(part.uri)
         with pq.ParquetFile(path, filesystem=file_system, coerce_int96_timestamp_unit="us") as file:
             groups, skipped, wanted = list(range(file.num_row_groups)), part.first_row, part.row_count
             while skipped >= (size := file.metadata.row_group(groups[0]).num_rows):

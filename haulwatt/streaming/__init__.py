@@ -2,6 +2,6 @@
 
 Each ``*_writer`` function takes any streaming DataFrame and an output folder, and returns a
 checkpointed ``DataStreamWriter`` for the caller to start with a trigger of their choice. Each
-``stream_*`` job runs such a writer over a replay of a stored table and returns the final result.
+``stream_*`` job runs such a writer over a stored table and returns the final result.
 Running a job again with the same ``out_dir`` resumes it, and takes in the rows that the table has gained.
 """

@@ -9,11 +9,13 @@ from functools import partial
 from posixpath import basename
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatt.functions import json
 from haulwatt.operators.series import Series
+from haulwatt.plans import reporting
 from haulwatt.plans.manifest import listed_line_files
 from haulwatt.sources.drop import unpack_documents
 from haulwatt.sources.lookups import MANIFEST_FILE
@@ -44,6 +46,9 @@ class Report(NamedTuple):
     missing_files: list[str]
 
 
+_REPORT = "messages_sent bigint, skipped_lines bigint, messages_per_second double, missing_files array<string>"
+
+
 def play_archive(
     archive: Location,
     folder: Location,
@@ -120,16 +125,18 @@ def stream_archive_to_topic(
     The files in ``archive_dir`` are played as by :func:`play_archive`, by default at 500 messages a second. Without
     that folder the warehouse's own drop is restored to ``archive`` and played at full speed, with a stop and a resume
     after the first batch as a drill. Returns the topic's messages, numbered per file and key in the order sent.
+    ``playback_report`` has a row per run.
     """
     folder = output_folder(spark, out_dir)
     if archive_dir:
         rate = MESSAGES_PER_SECOND if messages_per_second is None else messages_per_second
-        play_archive(Location(spark, archive_dir), folder, lines_per_batch or LINES_PER_BATCH, rate, take_over)
+        runs = [play_archive(Location(spark, archive_dir), folder, lines_per_batch or LINES_PER_BATCH, rate, take_over)]
     else:
         names, line_count = _unpack(Warehouse(spark, data_dir), folder / "archive")
-        limit = lines_per_batch or default_batch_size(line_count)
-        for on_progress in (lambda _: Runs(folder).request_stop(), None):
-            play_archive(folder / "archive", folder, limit, messages_per_second or 0, take_over, on_progress, names)
+        limit, rate = lines_per_batch or default_batch_size(line_count), messages_per_second or 0
+        play = partial(play_archive, folder / "archive", folder, limit, rate, take_over, paths=names)
+        runs = [play(on_progress=lambda _: Runs(folder).request_stop()), play()]
+    reporting.report(folder, "playback_report", spark.createDataFrame(pa.table([*zip(*runs)], Report._fields), _REPORT))
     sent = Topic(folder / "topic").read(headers={"file_name": "string"})
     numbered = Series(["file_name", "message_key"], ["sequence_number"]).numbered(sent, "key_position")
     return numbered.select("file_name", "message_key", "key_position", "body")

@@ -24,6 +24,7 @@ from tests.support import (
     packed_documents,
     packed_lines,
     ping,
+    published,
     records,
     to_json,
     values,
@@ -110,6 +111,8 @@ def test_an_archive_is_sent_at_its_rate_reported_and_consumed(spark, tmp_path, o
         ("V1", 3, sent[2]),
         ("new", 1, '{"pod_id":"new"}'),
     ]
+    report = published(spark, out_dir, "playback_report").read()
+    assert values(report, "messages_sent", "skipped_lines", "missing_files") == [(1, 0, ["gone.ndjson"])]
     run_available(hub.routing_writer(Topic(folder / "topic").follow(), folder))
     assert values(spark.read.parquet(f"{out_dir}/routed"), "kind") == ["dead_letter"] + ["telemetry"] * 4
 
