@@ -15,10 +15,12 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from haulwatt.functions.clock import midnight
+from haulwatt.functions.json import read_as
 from haulwatt.llm.frames import attach, store, with_group_extreme
 from haulwatt.llm.tasks import SLICE_BYTES, prepare_tasks, slices, whole_text
 from haulwatt.llm.warc_format import (
@@ -121,6 +123,15 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return attach(pages, F.struct("page_id", digest), facts, "original", fact_bytes=url_bytes + 64)
 
 
+def _given_time(pages: DataFrame) -> Column:
+    if "captured_at" not in pages.columns:
+        return F.lit(None)
+    if ("captured_at", "timestamp") in pages.dtypes:
+        return F.col("captured_at")
+    text = F.col("captured_at").cast("string")
+    return F.coalesce(read_as(text, "timestamp"), midnight(read_as(text, "date")))
+
+
 def write_archives(
     pages: DataFrame,
     out_dir: str | None = None,
@@ -131,8 +142,9 @@ def write_archives(
 ) -> DataFrame:
     """Write a record per page to ``.warc.gz`` files in ``out_dir``; return their ``path``, ``records`` and ``bytes``.
 
-    ``pages`` has ``page_id``, ``url``, ``html`` and optionally a timestamp ``captured_at``, for which ``default_time``
-    stands in. The payload is the html in UTF-8, empty for null. A missing URL becomes ``about:blank``.
+    ``pages`` has ``page_id``, ``url``, ``html`` and optionally ``captured_at``: a timestamp, a date or ISO text, in
+    UTC unless it has a zone. Where that is missing or is none of these, ``default_time`` stands in.
+    The payload is the html in UTF-8, empty for null. A missing URL becomes ``about:blank``.
 
     Of the pages with one payload (by SHA-256) of at least ``min_revisit_bytes``, that with the largest id is a
     response and the others revisit it. A null id is the smallest. All rows with that largest id are responses, and a
@@ -161,11 +173,10 @@ def write_archives(
                         break
             yield pa.record_batch({"path": [f"{uri}/{name}"], "records": [count], "bytes": [size]})
 
-    given_time = F.col("captured_at") if ("captured_at", "timestamp") in pages.dtypes else F.lit(None)
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string").cast("binary"),
-        F.coalesce(given_time, F.lit(default_time)).alias("captured_at"),
+        F.coalesce(_given_time(pages), F.lit(default_time)).alias("captured_at"),
         whole_text("html").alias("payload"),
     )
     files = _with_originals(rows, min_revisit_bytes).mapInArrow(write, "path string, records long, bytes long")

@@ -114,3 +114,9 @@ def test_the_index_is_globally_ordered_and_spreads_a_hot_url(spark, out_dir):
     assert [row["capture_number"] for row in hot] == list(range(300)) and len({row["part"] for row in hot}) >= 3
     as_stored = records(session.read.parquet(out_dir), "_metadata.file_name", "_metadata.row_index")
     assert [(row["url_key"], row["captured_at"]) for row in as_stored] == in_order
+
+
+@pytest.mark.parametrize("given", ["timestamp_ntz'2025-02-03'", "'2025-02-03T01:00:00+01:00'", "date'2025-02-03'"])
+def test_a_capture_time_of_another_type_is_kept(spark, given):
+    pages = frame(spark, ROWS[:1], "pages").selectExpr("*", f"{given} AS captured_at")
+    assert [row["captured_at"] for row in records(warc.read_archives(warc.write_archives(pages)))] == [at()]
