@@ -12,12 +12,12 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from haulwatt.llm.frames import shuffle_partitions, store
-from haulwatt.llm.tasks import prepare_tasks, whole_text
+from haulwatt.llm.tasks import prepare_tasks
 from haulwatt.operators.rows import broadcast_if_few
 from haulwatt.sources.workspace import output_folder
 
@@ -37,6 +37,13 @@ def fisher_yates(count: int, random: np.random.Generator) -> list[int]:
     return order
 
 
+def _row_bytes(docs: DataFrame) -> Column:
+    """About how much memory a row takes. Columns other than numbers are measured as text."""
+    varying = (field.name.replace("`", "``") for field in docs.schema if not isinstance(field.dataType, NumericType))
+    sizes = (F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)) for name in varying)
+    return sum(sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+
+
 def _spread_repeats(records: DataFrame, weights: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """Give keys of their own to repeats of a row that together exceed ``limit`` bytes, since they would share a bucket.
 
@@ -68,15 +75,14 @@ def write_shards(
     Shards differ by at most one row, and slots count from 0 without gaps. A shard is several Parquet files, each
     in slot order, so that no task handles a whole shard. ``out_dir`` must not exist, and defaults to a new folder in
     the shared one. Every row is written as it is, with nulls and repeats. The order follows from ids, texts, ``seed``
-    and ``bucket_bytes``, not from partitioning, unless one id and text repeats so often that it must be spread.
+    and the number of buckets, not from partitioning, unless one id and text repeats so often that it must be spread.
     """
     if min(shards, bucket_bytes) < 1 or seed < 0:
         raise ValueError("shards and bucket_bytes must be positive, and seed not negative")
     spark = docs.sparkSession
     prepare_tasks(spark)
     key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text").alias("key")
-    size = F.octet_length(whole_text()) + _ROW_OVERHEAD_BYTES
-    weights = store(docs.groupBy(key).agg(F.count("*").alias("rows"), F.sum(size).alias("bytes")))
+    weights = store(docs.groupBy(key).agg(F.count("*").alias("rows"), F.sum(_row_bytes(docs)).alias("bytes")))
     total_bytes = weights.agg(F.sum("bytes")).first()[0] or 0
     n_buckets = max(_MIN_BUCKETS, math.ceil(total_bytes / bucket_bytes))
     if n_buckets > MAX_BUCKETS:

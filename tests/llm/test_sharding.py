@@ -56,3 +56,11 @@ def test_a_flood_of_one_row_is_spread_over_all_buckets(spark):
     assert_even_and_gapless(result, 4)
     flood = Counter(row["shard"] for row in result if row["doc_id"] == 0)
     assert flood == dict.fromkeys(range(4), pytest.approx(250, abs=60))
+
+
+def test_wide_extra_columns_count_towards_the_size_of_a_bucket(spark, monkeypatch):
+    bucket_counts, offsets = [], sharding._bucket_offsets
+    monkeypatch.setattr(sharding, "_bucket_offsets", lambda rows, n: bucket_counts.append(n) or offsets(rows, n))
+    docs = spark.range(50).selectExpr("id AS doc_id", "'' AS text", "array(repeat('x', 10000)) AS wide")
+    assert sharding.write_shards(docs, shards=1, bucket_bytes=1_000).count() == 50
+    assert bucket_counts[0] >= 500
