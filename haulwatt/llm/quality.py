@@ -28,6 +28,7 @@ MAX_RULES = 12
 _WORD = r"\S+"
 
 # What the model believes of documents and rules before it sees any votes.
+PRIOR_WEIGHT = 0.1
 _PRIOR_GOOD_SHARE = 0.8
 _PRIOR_ACCURACY_ON_GOOD = 0.98
 _PRIOR_ACCURACY_ON_BAD = 0.4
@@ -181,7 +182,7 @@ def _improved(model: LabelModel, patterns: list[tuple[list[int], float]], prior_
     )
 
 
-def fit_label_model(voted: DataFrame, n_rules: int, prior_weight: float = 0.1) -> LabelModel:
+def fit_label_model(voted: DataFrame, n_rules: int, prior_weight: float = PRIOR_WEIGHT) -> LabelModel:
     """Estimate the rules' accuracies from all rows' ``votes``: arrays of 1 (good), -1 (bad) and 0 (abstains).
 
     Spark counts the rows of each pattern of votes, which is all that the estimate depends on. The
@@ -202,16 +203,18 @@ def fit_label_model(voted: DataFrame, n_rules: int, prior_weight: float = 0.1) -
     return model
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5, prior_weight: float = PRIOR_WEIGHT
+) -> DataFrame:
     """Per row: the columns of :func:`measure`, ``base_failed``, ``kept``, ``quality_probability`` and ``objections``.
 
     ``base_failed`` marks texts too short or too repetitive to use, null and empty ones among them. The others are
     kept if their probability is at least ``min_probability``. ``objections`` names the rules that voted against.
-    Texts are read once and never shuffled.
+    ``prior_weight`` is that of :func:`fit_label_model`. Texts are read once and never shuffled.
     """
     votes = F.array(*(F.when(F.expr(rule.against), -1).when(F.expr(rule.in_favour), 1).otherwise(0) for rule in rules))
     voted = store(measure(docs)).withColumn("votes", votes)
-    probability = fit_label_model(voted, len(rules)).probability(F.col("votes"))
+    probability = fit_label_model(voted, len(rules), prior_weight).probability(F.col("votes"))
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     verdicts = {

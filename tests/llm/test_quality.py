@@ -50,6 +50,12 @@ def test_the_rules_accuracies_are_recovered_without_labels(spark):
     by_posterior, all_must_pass = voted.agg(*(F.avg((v == (F.col("truth") > 0)).cast("int")) for v in verdicts)).first()
     assert by_posterior > 0.93 > 0.7 > all_must_pass
 
+    # The default prior trusts objections far more than these rules deserve, which costs some five points here.
+    by_default = quality.fit_label_model(voted, len(accuracies))
+    assert sorted(by_default.accuracy_on_bad, reverse=True) == list(by_default.accuracy_on_bad)
+    is_right = (by_default.probability(F.col("votes")) >= 0.5) == (F.col("truth") > 0)
+    assert voted.where(is_right).count() > 0.87 * len(truths)
+
 
 def test_junk_goes_and_prose_stays(spark):
     # The junk is made up for the test.
