@@ -1,4 +1,6 @@
 import hashlib
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from haulwatt.llm import decontamination, jobs
 from haulwatt.llm.definitions import BENCHMARK_CONTAMINATION
 from haulwatt.llm.words import WordBuffer
 from haulwatt.llm.wu_manber import PatternSet
-from tests.llm.corpus import document, frame, multiset, odd_documents, prose, run_sql
+from tests.llm.corpus import document, frame, lower_ascii, multiset, odd_documents, prose, run_sql
 from tests.support import assert_same_table, records, values
 
 # The benchmark items are made up for the test.
@@ -108,3 +110,26 @@ def test_only_contaminated_rows_are_dropped_and_no_column_changes(spark):
     assert kept.columns == docs.columns
     assert set(multiset(kept, "doc_id", "contaminated")) == {(2, "mine"), (4, "mine"), (6, "mine")}
     assert decontamination.drop_contaminated(docs, frame(spark, [], "benchmark")).count() == len(DOCUMENTS)
+
+
+def by_brute_force(row, benchmark):
+    def words_of(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+
+    words, hit, items = words_of(row["text"]), set(), set()
+    for item in benchmark:
+        own = words_of(item["text"])
+        width = min(13, len(own))
+        windows = [own[start : start + width] for start in range(len(own) - width + 1) if width]
+        for start in (start for start in range(len(words)) if words[start : start + width] in windows):
+            hit.update(range(start, start + width))
+            items.add(str(item["item_id"]))
+    digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+    return row["doc_id"], len(words), len(hit), len(items), digest, bool(hit) and 20 * len(hit) >= len(words)
+
+
+def test_the_job_equals_brute_force_on_odd_rows(spark, corpus):
+    texts = [None, "", "two words", "again " * 20, prose("repeated", 30), prose("long", 20), "ΣΟΦΟΣ"]
+    benchmark, rows = [{"item_id": 7 + n, "text": text} for n, text in enumerate(texts)], odd_documents()
+    result = jobs.benchmark_contamination(spark, corpus(documents=rows, benchmark=benchmark))
+    assert multiset(result, *result.columns) == Counter(by_brute_force(row, benchmark) for row in rows)

@@ -22,12 +22,12 @@ def empty_corpus(tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_an_empty_table_gives_an_empty_result(spark, side_by_side, empty_corpus, name):
     result = side_by_side(lambda name: JOBS[name](spark, empty_corpus).toArrow())
-    assert result.num_rows == 0 and result.column_names[0] in ("doc_id", "page_id")
+    assert result.num_rows == 0 and result.column_names[0] in ("doc_id", "page_id", "vec_id")
 
 
 def test_the_jobs_are_commands_with_typed_options():
     arguments = cli.build_parser(JOBS).parse_args(["shuffled_shards", "tables", "--seed", "7"])
-    assert len(JOBS) == 10 and (arguments.command, arguments.seed) == ("shuffled_shards", 7)
+    assert len(JOBS) == 13 and (arguments.command, arguments.seed) == ("shuffled_shards", 7)
 
 
 def test_a_sessions_own_batch_limit_is_respected(spark):

@@ -1,10 +1,13 @@
+import hashlib
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from haulwatt.llm import bloom, frames, jobs, line_dedup
 from haulwatt.llm.definitions import REPEATED_LINES
-from tests.llm.corpus import document, frame, odd_documents, run_sql
+from tests.llm.corpus import document, frame, lower_ascii, multiset, odd_documents, run_sql
 from tests.support import assert_same_table, values
 
 DOCUMENTS = [
@@ -65,3 +68,14 @@ def test_only_suspected_repeats_are_shuffled(spark):
     text = F.format_string("a line of document %d\na line of document %d\nthe common footer", "id", "id")
     suspects = line_dedup.suspected_repeats(spark.range(5_000).select(F.col("id").alias("doc_id"), text.alias("text")))
     assert 5_000 <= suspects.count() < 5_100
+
+
+def test_the_job_equals_brute_force_on_odd_rows(spark, corpus):
+    rows, owners, expected = [*DOCUMENTS, *odd_documents(), document(9_999, "Padded line of text")], {}, Counter()
+    for row in sorted(rows, key=lambda row: (row["doc_id"] is None, row["doc_id"] or 0)):
+        doc_id, lines = row["doc_id"], (row["text"] or "").split("\n")
+        keys = [lower_ascii(line.strip(" \t\n\x0b\x0c\r")) for line in lines]
+        kept = [line for line, key in zip(lines, keys) if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id]
+        expected[doc_id, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()] += 1
+    result = jobs.repeated_lines(spark, corpus(documents=rows))
+    assert multiset(result, *result.columns) == expected
