@@ -25,7 +25,8 @@ ID_LISTS = pa.list_(pa.int32())
 # trimming of spaces. Chunks come from a text to which all three have been applied.
 _NO_NORMALIZATION = bytes.fromhex("1a06 1200 1800 2000")
 
-_SEGMENTED_BYTES = 1 << 18
+# Only so much text at a time exists as Python objects and working arrays.
+_SLICE_BYTES = 1 << 18
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -60,8 +61,13 @@ class PieceModel:
 
     def cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The chunks of binary texts end to end, and the positions at which each text's chunks start and end."""
+        parts = [self._chunks(texts[part]) for part in slices(texts, _SLICE_BYTES)] or [self._chunks(texts)]
+        chunks, counts = zip(*parts)
+        return pa.concat_arrays(chunks).dictionary_encode(), np.append(0, np.cumsum(np.concatenate(counts)))
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         marker = MARKER.encode()
-        marked = (self._processor.normalize(text.as_py()).replace(marker, b" ") for text in texts)
+        marked = [self._processor.normalize(text).replace(marker, b" ") for text in texts.to_pylist()]
         data, bounds = flat_bytes(pa.array(marked, pa.binary()))
         cuts = np.zeros(len(data) + 1, bool)
         if self.can_cut:
@@ -69,11 +75,11 @@ class PieceModel:
             np.greater(is_marker[1:], is_marker[:-1], out=cuts[1:-1])
         cuts[bounds] = True
         chunk_bounds = np.flatnonzero(cuts)
-        return binary_array(data, chunk_bounds).dictionary_encode(), np.searchsorted(chunk_bounds, bounds)
+        return binary_array(data, chunk_bounds), np.diff(np.searchsorted(chunk_bounds, bounds))
 
     def segment(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk."""
-        parts = (chunks[part].to_pylist() for part in slices(chunks, _SEGMENTED_BYTES))
+        parts = (chunks[part].to_pylist() for part in slices(chunks, _SLICE_BYTES))
         segmented = (pa.array(self._segmenter.encode(part, num_threads=1), ID_LISTS) for part in parts)
         return pa.concat_arrays([pa.array([], ID_LISTS), *segmented])
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from haulwatt.llm.frames import shuffle_partitions
 from haulwatt.llm.piece_model import ID_LISTS, PieceModel, flat_ids, join_by_position, read_model, shared_model
-from haulwatt.llm.tasks import binary_array, flat_bytes, prepare_tasks, whole_text
+from haulwatt.llm.tasks import binary_array, flat_bytes, prepare_tasks, slices, whole_text
 
 BLOCK_BYTES = 16 << 20
 
@@ -36,6 +36,9 @@ _PARTITIONS_PER_BUCKET = 4
 # A longer chunk is hardly a word. Blocks send it to different buckets, lest its copies fill one.
 _WORD_BYTES = 1024
 
+# A layout is joined, and its ids are handed to Spark, about this much of it at a time.
+_JOINED_BYTES = 1 << 20
+
 # Layouts, requests and answers are all parcels of compressed lists. Buckets have negative addresses.
 _PARCEL_DDL = "address long, sender long, doc_ids array<long>, lengths binary, items binary"
 _PARCEL = pa.schema(
@@ -77,7 +80,8 @@ def _ask(model: PieceModel, docs: pa.RecordBatch, block: int, buckets: range) ->
     """A block's layout and its requests. Slots count through the requests in the order of their buckets."""
     chunks, text_bounds = model.cut(docs["text"])
     distinct = chunks.dictionary
-    hashes = np.fromiter(map(zlib.crc32, distinct.to_pylist()), np.int64, len(distinct))
+    pa.default_memory_pool().release_unused()
+    hashes = np.fromiter(map(zlib.crc32, distinct.to_numpy(zero_copy_only=False)), np.int64, len(distinct))
     hashes[pc.binary_length(distinct).to_numpy() > _WORD_BYTES] += zlib.crc32(block.to_bytes(8))
     places = (hashes % len(buckets)).astype(np.int16)
     order = np.argsort(places, kind="stable")
@@ -112,9 +116,11 @@ def _assemble(key: tuple[pa.Scalar, ...], layouts: pa.Table, answers: pa.Table)
     [layout] = layouts.to_pylist()
     answered = (_lists_in(answer, np.int32) for answer in answers.sort_by("sender").to_pylist())
     parts = (pa.ListArray.from_arrays(bounds.astype(np.int32), ids) for ids, bounds in answered)
-    ids = join_by_position(pa.concat_arrays([pa.array([], ID_LISTS), *parts]), *_lists_in(layout, np.int32))
+    table, (slots, bounds) = pa.concat_arrays([pa.array([], ID_LISTS), *parts]), _lists_in(layout, np.int32)
+    spans = (bounds[texts.start : texts.stop + 1] for texts in slices(binary_array(slots, bounds), _JOINED_BYTES))
+    ids = [join_by_position(table, slots[span[0] : span[-1]], span - span[0]) for span in spans]
     pa.default_memory_pool().release_unused()
-    return pa.table({"doc_id": layout["doc_ids"], "ids": ids}, _ENCODED)
+    return pa.table({"doc_id": layout["doc_ids"], "ids": pa.chunked_array(ids)}, _ENCODED)
 
 
 def _delivered(parcels: DataFrame) -> GroupedData:
