@@ -77,7 +77,9 @@ class LoadWatch:
         """The loads that a batch changes or has pings of, with their stored progress and whether that ``is_redone``."""
         shipments = stack(rows.select("shipment_id") for rows in (pings, changed.after))
         stored = materialize(self._loads.lookup(shipments))
-        revised = changed.after.where(load_progress.is_load()).join(stored.select(*TERMS, *PROGRESS), TERMS, "left")
+        # A load that had arrived has ignored later pings, so its progress does not outlive a change.
+        under_way = stored.where(F.col("actual_arrival_at").isNull()).select(*TERMS, *PROGRESS)
+        revised = changed.after.where(load_progress.is_load()).join(under_way, TERMS, "left")
         untouched = stored.join(changed.after, "dispatch_id", "left_anti")
         loads = stack([untouched, revised.withColumn("is_changed", F.lit(True))])
 

@@ -42,4 +42,5 @@ def test_early_and_late_pings_and_a_changed_leg_count_in_their_place(small_spark
     assert after(changes=[load(1)]) == [(2, 2, at(minutes=20), 13, at(minutes=100))]
     assert after([en_route(0, 100)]) == [(3, 1, at(minutes=50), 39, at(minutes=80))]
     assert after(changes=[load(3, actual_arrival_at=at(minutes=50)), load(2)]) == [(2, 0, None, 26, at(minutes=60))]
-    assert after(changes=[load(4, shipment_id="H2")]) == []
+    assert after(changes=[load(4, actual_arrival_at=at(minutes=51))]) == [(3, 1, at(minutes=50), 39, at(minutes=80))]
+    assert after(changes=[load(5, shipment_id="H2")]) == []
