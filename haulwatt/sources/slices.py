@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -81,6 +82,12 @@ def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"source": [part.source] * len(some), "line_number": numbers, "line": some})
 
 
+def _partition_value(path: str, column: str) -> pa.Scalar:
+    """What a folder named ``column=value`` on the path says, or null."""
+    named = re.search(f"/{re.escape(column)}=(?!__HIVE_DEFAULT_PARTITION__/)([^/]*)/", path)
+    return pa.scalar(named and unquote(named[1]))
+
+
 def read_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The schema's columns and the ``source`` of slices of Parquet files. Other row groups are not read."""
     for part in _slices(batches):
@@ -90,10 +97,11 @@ def read_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[
             while skipped >= (size := file.metadata.row_group(groups[0]).num_rows):
                 groups, skipped = groups[1:], skipped - size
             stored = [name for name in schema.names if name in file.schema_arrow.names]
+            constants = {name: _partition_value(path, name) for name in schema.names}
             for batch in file.iter_batches(row_groups=groups, columns=stored, use_threads=False):
                 rows = batch.slice(min(skipped, len(batch)), wanted)
                 skipped, wanted = max(0, skipped - len(batch)), wanted - len(rows)
-                found = (rows[name] if name in stored else pa.nulls(len(rows)) for name in schema.names)
+                found = (rows[name] if name in stored else pa.repeat(constants[name], len(rows)) for name in constants)
                 columns = [column.cast(kind, safe=False) for column, kind in zip(found, schema.types)]
                 yield pa.record_batch([*columns, pa.repeat(part.source, len(rows))], [*schema.names, "source"])
                 if not wanted:

@@ -61,10 +61,13 @@ def test_ranges_of_any_width_hold_each_line_once(tmp_path_factory, text, width):
 
 @pytest.mark.parametrize(("first", "count"), [(0, 3), (7, 7), (12, 20), (49, 1)])
 def test_a_slice_of_parquet_crosses_row_groups_and_fills_missing_columns(tmp_path, first, count):
-    pq.write_table(pa.table({"n": range(50)}), tmp_path / "rows", row_group_size=7)
-    part = slices.Slice("rows", (tmp_path / "rows").as_uri(), 0, 0, 50, first, count)
-    read = pa.Table.from_batches(slices.read_rows(task_input(part), pa.schema({"n": pa.int64(), "gone": pa.string()})))
-    assert read.to_pylist() == [{"n": n, "gone": None, "source": "rows"} for n in range(first, first + count)]
+    file = tmp_path / "feed=a%3Ab" / "rows"
+    file.parent.mkdir()
+    pq.write_table(pa.table({"n": range(50)}), file, row_group_size=7)
+    schema = pa.schema({"n": pa.int64(), "feed": pa.string(), "gone": pa.float64()})
+    read = slices.read_rows(task_input(slices.Slice("rows", file.as_uri(), 0, 0, 50, first, count)), schema)
+    constants = {"feed": "a:b", "gone": None, "source": "rows"}
+    assert pa.Table.from_batches(read).to_pylist() == [{"n": n, **constants} for n in range(first, first + count)]
 
 
 def test_a_large_file_is_counted_only_just_ahead_and_played_in_order(spark, tmp_path, out_dir):
