@@ -100,7 +100,8 @@ class SeriesTables:
             partial(write_runs, self.sessions, extended.sessions),
         ]
         figures = _figures(telemetry, *concurrently(telemetry.sparkSession, writes))
-        after = extended.state.join(figures, "vehicle_id", "left").fillna(0)
+        zero_if_silent = {name: F.coalesce(name, F.lit(0)) for name in figures.columns[1:]}
+        after = extended.state.join(figures, "vehicle_id", "left").withColumns(zero_if_silent)
         self.state.publish_part(after.withColumn("run_date", F.lit(start.astimezone(UTC).date())), part)
 
     def _rows_taken(self, part: str) -> int:

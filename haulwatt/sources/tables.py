@@ -175,11 +175,6 @@ class DailyTable(Table):
         """The days that have rows."""
         return set(map(date.fromisoformat, self._current().folders))
 
-    def days_changed_in(self, version: int) -> set[date]:
-        """The days that one write added, replaced or emptied."""
-        before, after = self._numbered(version - 1).folders, self._numbered(version).folders
-        return {date.fromisoformat(day) for day, _ in before.items() ^ after.items()}
-
     def read_days(self, days: Collection[date], **subfolders: Collection[str]) -> DataFrame:
         """The rows of some days, and of the named values of subfolders. Other days' files are not even listed."""
         version = self._current()

@@ -4,10 +4,13 @@ import json
 import math
 from pathlib import Path
 
+import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from haulwatt.sources.paths import Location
-from haulwatt.streaming import faults, stretches, vehicles
+from haulwatt.streaming import bursts, faults, stretches, vehicles
 from haulwatt.streaming.sinks import run_available
 from tests.support import Inbox, assert_matches_definition, at, day, frame, ping, spoil, values
 
@@ -94,6 +97,43 @@ def test_a_flood_in_one_second_that_no_task_can_gather_is_still_exact(small_spar
     assert_matches_definition(result, "stream_vehicle_state", data_dir)
 
 
+class StoredState:
+    """One key's entry in a state store, with its event-time timer."""
+
+    def __init__(self):
+        self.getOption, self.hasTimedOut, self.watermark_ms, self.timeout_ms = None, False, 0, 0
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+    def setTimeoutTimestamp(self, timeout_ms):
+        assert timeout_ms > self.watermark_ms
+        self.timeout_ms = timeout_ms
+
+    def update(self, value):
+        self.getOption = value
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.tuples(st.integers(0, 9), st.lists(st.integers(-8, 12), min_size=1, max_size=4))), st.booleans())
+def test_groups_from_state_alone_are_right_whatever_has_expired_or_come_late(batches, counts_from_first):
+    grouping, state, seen, expected = bursts.Grouping(4_000, counts_from_first), StoredState(), set(), {}
+    for elapsed_ms, offsets_ms in batches:
+        state.watermark_ms += elapsed_ms
+        if state.timeout_ms < state.watermark_ms:
+            state.update(None)
+        times = [1_000 * (state.watermark_ms + offset) for offset in offsets_ms]
+        [result] = grouping.follow(("V1", "brake_fault"), iter([pd.DataFrame({"times": [times]})]), state)
+
+        seen, stored, expected, group = seen | set(times), expected, {}, None
+        for time in sorted(seen):
+            joins = group and time < group[0 if counts_from_first else 1] + 4_000
+            group = [group[0], time, group[2] + 1] if joins else [time, time, 1]
+            expected[group[0]] = group
+        if (groups := result["groups"][0]) is not None:
+            assert stored | {group[0]: group for group in groups} == expected
+
+
 def test_a_late_report_joins_two_episodes_and_moves_the_throttle(small_spark, tmp_path, out_dir):
     inbox, folder = Inbox(small_spark, tmp_path / "inbox"), Location(small_spark, out_dir)
     episodes, passed = faults.Episodes(folder), faults.PassedAlerts(folder)
