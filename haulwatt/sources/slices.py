@@ -44,6 +44,7 @@ class Slice(NamedTuple):
 
 
 SLICE = ", ".join(f"{name} {'string' if name in ('source', 'uri') else 'bigint'}" for name in Slice._fields)
+COUNTS = "source string, start bigint, range_rows bigint"
 LINES = "source string, line_number bigint, line binary"
 
 
@@ -68,9 +69,10 @@ def _lines_in(part: Slice) -> Iterator[bytes]:
 
 
 def count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``start`` and ``range_rows`` of each slice of a text file."""
+    """The ``range_rows`` of each slice of a text file."""
     for part in _slices(batches):
-        yield pa.record_batch({"start": [part.start], "range_rows": [sum(1 for _ in _lines_in(part))]})
+        line_count = sum(1 for _ in _lines_in(part))
+        yield pa.record_batch({"source": [part.source], "start": [part.start], "range_rows": [line_count]})
 
 
 def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

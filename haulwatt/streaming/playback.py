@@ -195,7 +195,8 @@ class TablePlayback(Playback):
 class LinePlayback(Playback):
     """The lines of text files, in order. A file may be a folder of parts, and may gain whole lines between runs.
 
-    Lines are counted just ahead of the playback, in as many ranges of bytes at a time as there are cores.
+    Lines are counted just ahead of the playback: first in one range of bytes, then in twice as many at a time, up to a
+    full range for each core.
     """
 
     def __init__(self, files: Mapping[str, Location], folder: Location, range_bytes: int = _RANGE_BYTES):
@@ -203,22 +204,33 @@ class LinePlayback(Playback):
         self._files, self._range_bytes = files, range_bytes
 
     def unplayed(self) -> Iterator[Slice]:
+        ahead, size, most_ranges = [], 0, 1
+        most_bytes = self.spark.sparkContext.defaultParallelism * self._range_bytes
+        for part in self._ranges():
+            ahead.append(part)
+            if (size := size + part.end - part.start) >= most_bytes or len(ahead) == most_ranges:
+                yield from self._counted(ahead)
+                ahead, size, most_ranges = [], 0, 2 * len(ahead)
+        if ahead:
+            yield from self._counted(ahead)
+
+    def _ranges(self) -> Iterator[Slice]:
         for name, file in self._files.items():
+            root = file.uri
             for uri, size in file.file_sizes().items():
-                source = f"{name}/{quote(uri.removeprefix(file.uri), safe='')}"
+                source = f"{name}/{quote(uri.removeprefix(root), safe='')}"
                 last = self.reached.get(source, Slice(source, uri, 0, 0))._replace(uri=uri)
-                yield last.after(last.row_count)
-                yield from self._counted(Slice(source, uri, last.end, size))
-
-    def _counted(self, rest: Slice) -> Iterator[Slice]:
-        width = max(rest.end, 1) if rest.uri.endswith(slices.COMPRESSED) else self._range_bytes
-        starts, cores = range(rest.start, rest.end, width), self.spark.sparkContext.defaultParallelism
-        for first in range(0, len(starts), cores):
-            parts = [rest._replace(start=start, end=min(start + width, rest.end)) for start in starts[first:][:cores]]
-            listed = self.spark.createDataFrame(pa.Table.from_pylist([part._asdict() for part in parts]))
-            counted = listed.repartition(len(parts)).mapInArrow(slices.count_lines, "start bigint, range_rows bigint")
-            counts = dict(counted.collect())
-            yield from (part._replace(range_rows=counts[part.start]).after(0) for part in parts)
+                if (rest := last.after(last.row_count)).row_count:
+                    yield rest
+                width = max(size, 1) if uri.endswith(slices.COMPRESSED) else self._range_bytes
+                for start in range(last.end, size, width):
+                    yield Slice(source, uri, start, min(start + width, size))
+
+    def _counted(self, parts: list[Slice]) -> list[Slice]:
+        listed = self.spark.createDataFrame(pa.Table.from_pylist([part._asdict() for part in parts]))
+        spread = listed.repartition(min(len(parts), self.spark.sparkContext.defaultParallelism))
+        counts = {row[:2]: row.range_rows for row in spread.mapInArrow(slices.count_lines, slices.COUNTS).collect()}
+        return [part._replace(range_rows=counts[part.source, part.start]).after(0) for part in parts]
 
     def stream(self) -> DataFrame:
         """Each line's ``file`` by its name in ``files``, its ``line_number`` in the order played, and ``line_text``."""
