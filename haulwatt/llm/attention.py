@@ -1,8 +1,8 @@
 """A small causal self-attention network over subwords, with its gradients, in numpy.
 
 It is sized so that a CPU can train on every token of a corpus and then score every token. The output is
-factored by class (Goodman, 2001): the network predicts the class of the next subword, and corpus counts say how
-likely each subword is within its class. Probabilities over the whole vocabulary still add up to one.
+factored by class (Goodman, 2001): the network predicts the learned class of the next subword, and corpus counts say
+how likely each subword is within its class. Probabilities over the whole vocabulary still add up to one.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ _MAX_LOGIT = 80.0
 _MAX_ATTENTION_SCORE = 40.0
 
 _START = 0
+_SMOOTHING = 0.1
 _SCORED_WINDOWS = 160
 
 # The output layer is the widest, and stays in the processor's cache if taken this many tokens at a time.
@@ -78,26 +79,32 @@ class Windows(NamedTuple):
     first_of_text: np.ndarray
 
 
+def embedding_rows(counts: np.ndarray, by_spelling: np.ndarray, architecture: Architecture) -> np.ndarray:
+    """Each subword's row. Frequent ones have their own, and the others share the last eighth with like spellings."""
+    shared = architecture.embeddings // 8
+    own = architecture.embeddings - shared
+    rows = np.argsort(np.argsort(-counts, kind="stable")) + 1
+    rare = by_spelling[rows[by_spelling] >= own]
+    weights = counts[rare] + _SMOOTHING
+    rows[rare] = own + (np.cumsum(weights) - weights / 2) / weights.sum() * shared
+    return rows.astype(np.uint16)
+
+
+def rows_before(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For the rows of texts laid end to end, the row that the network is shown just before each."""
+    before = np.append(_START, rows)
+    before[bounds] = _START
+    return before[:-1]
+
+
 class Vocabulary:
     """How subwords enter and leave the network. The last id is the end of a text."""
 
-    def __init__(self, counts: np.ndarray, by_spelling: np.ndarray, architecture: Architecture):
-        self.architecture = architecture
-        self.end = len(counts) - 1
-
-        # Frequent subwords have an embedding each, and the others share the last eighth.
-        shared = architecture.embeddings // 8
-        own = architecture.embeddings - shared
-        rank = np.argsort(np.argsort(-counts, kind="stable")) + 1
-        self.row = np.where(rank < own, rank, own + rank % shared).astype(np.uint16)
-
-        # A class is a stretch of the alphabet, so it tells how the next subword begins. All are about equally common.
-        # The end has the first class to itself, so that context alone decides on it.
-        smoothed = counts + 0.1
-        spelled = by_spelling[by_spelling != self.end]
-        capped = np.minimum(smoothed, smoothed.sum() / architecture.classes)[spelled]
-        self.class_of = np.zeros(len(counts), np.int32)
-        self.class_of[spelled] = 1 + (np.cumsum(capped) - capped / 2) / capped.sum() * (architecture.classes - 1)
+    def __init__(self, counts: np.ndarray, rows: np.ndarray, row_classes: np.ndarray, architecture: Architecture):
+        """``row_classes`` uses all classes but one. The end has that to itself, so that context alone decides on it."""
+        self.architecture, self.row, self.end = architecture, rows, len(counts) - 1
+        self.class_of = np.append(1 + row_classes[rows[:-1]], 0).astype(np.int32)
+        smoothed = counts + _SMOOTHING
         self.class_counts = np.bincount(self.class_of, smoothed, architecture.classes)
         self.log_share = np.log(smoothed / self.class_counts[self.class_of])
 

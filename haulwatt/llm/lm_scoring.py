@@ -1,5 +1,6 @@
 """Scoring documents by how likely a language model trained on the corpus finds them.
 
+Spark first counts which subwords follow which, and those counts group the subwords into the network's classes.
 Training is one pass over all training tokens, by local descent with parameter averaging: in each of a few phases,
 every shard improves the shared weights on its own texts, and Spark averages the outcomes. A hash of a document
 decides its phase, its shard and its place there, so the model does not depend on how the input is partitioned.
@@ -8,7 +9,7 @@ decides its phase, its shard and its place there, so the model does not depend o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from haulwatt.llm.attention import Architecture, Network, Vocabulary, Windows
+from haulwatt.llm.attention import Architecture, Network, Vocabulary, Windows, embedding_rows, rows_before
+from haulwatt.llm.exchange import learn_classes
 from haulwatt.llm.frames import store
 from haulwatt.llm.subwords import ENCODED_BYTES, read_tokenizer, shared_encoder
 from haulwatt.llm.tasks import binary_array, flat_bytes, map_texts, slices, struct_array, take_lists
@@ -34,6 +36,9 @@ _EARLY_SHARE = 0.3
 _SHARD_SUBWORDS = 4_000_000
 _MAX_SHARDS = 1 << 16
 
+# The size of the table of pair counts from which classes are learned, whatever that of the corpus.
+_PAIR_CELLS = 1 << 21
+
 _WINDOWS_PER_STEP = 160
 _AVERAGED_BLOCKS = 16
 
@@ -42,30 +47,51 @@ def _id_type(n_ids: int) -> str:
     return "<u2" if n_ids <= 1 << 16 else "<u4"
 
 
-def _windows(vocabulary: Vocabulary, encoded: pa.Array) -> Windows:
+def _unpacked(encoded: pa.Array, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(encoded)
-    ids = data.view(_id_type(vocabulary.end))
-    return vocabulary.windows(ids, bounds // ids.itemsize)
+    ids = data.view(_id_type(n_ids))
+    return ids, bounds // ids.itemsize
 
 
-def _count_subwords(training: DataFrame, n_ids: int) -> np.ndarray:
-    """How often each id occurs, and last the number of texts. The result is as large as the tokenizer's vocabulary."""
+def _windows(vocabulary: Vocabulary, encoded: pa.Array) -> Windows:
+    return vocabulary.windows(*_unpacked(encoded, vocabulary.end))
+
+
+def _histogram(
+    training: DataFrame, n_ids: int, size: int, cells_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """How often ``cells_of``, given the ids and bounds of all texts, names each number below ``size``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_ids + 1, np.int64)
+        counts = np.zeros(size, np.int64)
         for batch in batches:
-            counts[n_ids] += len(batch)
             for part in slices(batch["ids"]):
-                counts += np.bincount(flat_bytes(batch["ids"][part])[0].view(_id_type(n_ids)), minlength=len(counts))
-        yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+                counts += np.bincount(cells_of(*_unpacked(batch["ids"][part], n_ids)), minlength=size)
+        yield pa.record_batch({"cell": np.flatnonzero(counts).astype(np.int32), "count": counts[counts > 0]})
 
-    partial = training.select("ids").mapInArrow(count, "id long, count long")
-    totals = partial.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(n_ids + 1, np.int64)
-    counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
+    partial = training.select("ids").mapInArrow(count, "cell int, count long")
+    totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(size, np.int64)
+    counts[totals["cell"].to_numpy()] = totals["count"].to_numpy()
     return counts
 
 
+def _count_subwords(training: DataFrame, n_ids: int) -> np.ndarray:
+    """How often each id occurs, and last the number of texts."""
+    return _histogram(training, n_ids, n_ids + 1, lambda ids, bounds: np.append(ids, np.full(len(bounds) - 1, n_ids)))
+
+
+def _count_pairs(training: DataFrame, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """How often each embedding row follows each context. Rows share contexts as far as ``_PAIR_CELLS`` demands."""
+    n_contexts = min(n_rows, _PAIR_CELLS // n_rows)
+
+    def cells(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        shown = rows.take(ids).astype(np.int64)
+        return shown * n_contexts + rows_before(shown, bounds) % n_contexts
+
+    return _histogram(training, len(rows) - 1, n_rows * n_contexts, cells).reshape(n_rows, n_contexts)
+
+
 def _average_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, weighted = 0, 0.0
     for batch in batches:
@@ -153,8 +179,10 @@ def score_documents(
     encoded = store(texts.select("doc_id", "held_out", fields).select(row, lot, "doc_id", "held_out", "fields.*"))
 
     training = encoded.where("NOT held_out")
-    alphabet, counts = np.array([n_ids, *by_spelling]), _count_subwords(training, n_ids)
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(counts, alphabet, architecture))
+    counts = _count_subwords(training, n_ids)
+    rows = embedding_rows(counts, np.array([n_ids, *by_spelling]), architecture)
+    classes = learn_classes(_count_pairs(training, rows, architecture.embeddings), architecture.classes - 1)
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(counts, rows, classes, architecture))
     weights = _train(training, vocabulary, int(counts.sum()), seed)
 
     def score(batch: pa.Array) -> pa.Array:

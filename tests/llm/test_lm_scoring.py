@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulwatt.llm import jobs, lm_scoring
-from haulwatt.llm.attention import Architecture, Layers, Network, Vocabulary
+from haulwatt.llm.attention import Architecture, Layers, Network, Vocabulary, embedding_rows, rows_before
+from haulwatt.llm.exchange import learn_classes
 from haulwatt.llm.unigrams import Unigrams
 from tests.llm.corpus import document, frame, lower_ascii, odd_documents, prose
 from tests.support import records, values
@@ -17,8 +18,13 @@ from tests.support import records, values
 SMALL = Architecture(window=6, stride=4, width=8, classes=8, embeddings=16)
 
 
+def small_vocabulary(counts):
+    rows = embedding_rows(counts, np.arange(len(counts)), SMALL)
+    return Vocabulary(counts, rows, (np.arange(SMALL.embeddings) - 1) % (SMALL.classes - 1), SMALL)
+
+
 def small_network(spread=4):
-    vocabulary = Vocabulary(np.arange(21)[::-1] ** 2, np.arange(21), SMALL)
+    vocabulary = small_vocabulary(np.arange(21)[::-1] ** 2)
     return vocabulary, Network(vocabulary, spread * vocabulary.initial_weights(seed=1))
 
 
@@ -92,7 +98,7 @@ def test_gradients_agree_with_finite_differences(layer):
 
 
 def test_attention_learns_what_the_previous_token_cannot_tell():
-    vocabulary = Vocabulary(np.ones(8), np.arange(8), SMALL)
+    vocabulary = small_vocabulary(np.ones(8))
     network, draw = Network(vocabulary, vocabulary.initial_weights(seed=0)), random.Random(0)
     for _ in range(400):
         windows = windows_of(vocabulary, *([cue, 5, 6, cue] for cue in draw.choices(range(4), k=16)))
@@ -100,6 +106,38 @@ def test_attention_learns_what_the_previous_token_cannot_tell():
     assert all(token_scores(vocabulary, network, [cue, 5, 6, cue])[3] > math.log(0.9) for cue in range(4))
 
 
+def test_rare_subwords_share_rows_with_their_neighbours_in_the_alphabet():
+    counts, by_spelling = np.array([9] * 13 + [1] * 4), np.array([16, 13, *range(13), 14, 15])
+    assert embedding_rows(counts, by_spelling, SMALL).tolist() == [*range(1, 14), 14, 15, 15, 14]
+
+
+def test_no_pair_reaches_from_one_text_into_the_next():
+    assert rows_before(np.array([5, 6, 7, 8, 9]), np.array([0, 2, 2, 5, 5])).tolist() == [0, 5, 0, 7, 8]
+
+
+def test_subwords_that_follow_the_same_contexts_share_a_class():
+    draw = np.random.default_rng(0)
+    kinds, profiles = draw.integers(4, size=60), draw.dirichlet(np.full(30, 0.2), 4)
+    classes = learn_classes(np.array([draw.multinomial(300, profiles[kind]) for kind in kinds]), 4)
+    assert len(set(zip(kinds, classes))) == len(set(classes)) == 4
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_no_single_move_makes_the_counted_pairs_likelier(seed):
+    def likelihood(classes):
+        total = 0.0
+        for row, context in zip(*pairs.nonzero()):
+            members = pairs[classes == classes[row]]
+            chance = members[:, context].sum() / pairs[:, context].sum() * pairs[row].sum() / members.sum()
+            total += pairs[row, context] * math.log(chance)
+        return total
+
+    pairs = np.random.default_rng(seed).geometric(0.3, (12, 6)) - 1
+    learned = learn_classes(pairs, 3, sweeps=20)
+    moved = (np.where(np.arange(12) == row, other, learned) for row in range(12) for other in range(3))
+    assert max(map(likelihood, moved)) == pytest.approx(likelihood(learned))
+
+
 def plain_baseline(rows, is_held_out):
     tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(row["text"])), None] for row in rows]
     counts = Counter(token for row, own in zip(rows, tokens) if not is_held_out(row["doc_id"]) for token in own)
