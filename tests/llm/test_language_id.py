@@ -1,6 +1,8 @@
 import random
 import string
 import zlib
+from itertools import permutations
+from unittest.mock import ANY
 
 import numpy as np
 import pytest
@@ -101,3 +103,41 @@ def test_a_model_of_too_many_machines_gets_fewer_features(spark, monkeypatch):
 def test_an_exact_tie_goes_to_the_first_label():
     undecided = np.zeros((16, 1), np.float32)
     assert language_id.LanguageModel([["a", "b"], ["c", "d"]], undecided, [undecided] * 2).predict(b"x") == ("a", 0.25)
+
+
+def test_predictions_equal_a_vote_of_machines_solved_by_newtons_method(spark, corpus):
+    def vector(text):
+        slots, weights = language_id.features(text)
+        return np.bincount(slots, weights, 1 << 13)
+
+    def machine(one, other):
+        signed = [(x, 1 if lang in one else -1) for lang, x in examples if lang in one + other]
+        shown = np.array([sign * x for x, sign in signed])
+        support = shown
+        for _ in range(20):
+            weights = np.linalg.solve(support @ support.T + np.eye(len(support)) / 4, np.ones(len(support))) @ support
+            support = shown[shown @ weights < 1]
+        return weights
+
+    def elect(rivals, x):
+        margins = {one: [machines[one, other] @ x for other in rivals if other != one] or [np.inf] for one in rivals}
+        winner = max(rivals, key=lambda one: (sum(margin > 0 for margin in margins[one]), min(margins[one])))
+        return winner, 1 / (1 + np.exp(-4 * min(margins[winner])))
+
+    mixed = [document(500 + n, prose(n, 20, "de") + " " + prose(n, 3 * n, "nl"), None) for n in range(12)]
+    rows, examples = [*LABELLED[:90], *mixed], []
+    for row in rows:
+        if row["lang"] and zlib.crc32(str(row["doc_id"]).encode()) % 5:
+            whole = row["text"].encode()
+            examples += [(row["lang"], vector(text)) for text in (whole, b" ".join(whole.lower().split()[30:34]))]
+    families = [("de", "en", "nl"), ("es", "fr"), ("ru",)]
+    contests = [families, *([(lang,) for lang in family] for family in families)]
+    machines = {duel: machine(*duel) for rivals in contests for duel in permutations(rivals, 2)}
+    expected = []
+    for row in rows:
+        family, of_family = elect(families, x := vector(row["text"].encode()))
+        (lang,), of_lang = elect([(lang,) for lang in family], x)
+        # Coordinate descent stops within a tolerance, so a text on the very boundary may fall to either side.
+        lang = ANY if of_lang == pytest.approx(0.5, abs=0.005) else lang
+        expected.append((row["doc_id"], lang, pytest.approx(of_family * of_lang, abs=0.02)))
+    assert values(jobs.document_languages(spark, corpus(documents=rows)), "doc_id", "lang_pred", "score") == expected

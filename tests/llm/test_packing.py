@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import groupby, starmap
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from haulwatt.llm import jobs, packing, subwords
-from tests.llm.corpus import document, frame, multiset, odd_documents, prose
+from tests.llm.corpus import document, frame, multiset, odd_documents, prose, write_corpus
 from tests.support import records
 
 # Characters and strings on which the tokenizer's split pattern turns.
@@ -114,3 +115,37 @@ def test_repeated_rows_are_packed_again_and_sequences_are_padded_unless_a_power_
         assert sequence[row["n_tokens"] :] == [99_999] * padding
         ids.update(sequence[: row["n_tokens"]])
     assert ids == {64: 30, 275: 30, 269: 30, 288: 30, 0: 31}
+
+
+def plain_best_fit(pieces, limit, max_padding):
+    """The closed and the open windows, as lists of tokens, from trying every open window for each piece."""
+    closed, windows = [], []
+    for tokens in pieces:
+        if len(tokens) < 1024 and len(windows) == limit and all(len(w) + len(tokens) > 1024 for w in windows):
+            windows.remove(fullest := max(windows, key=len))
+            cut = 1024 - len(fullest) if 1024 - len(fullest) > max_padding else 0
+            closed.append(fullest + tokens[:cut])
+            tokens = tokens[cut:]
+        if best := max((w for w in windows if len(w) + len(tokens) <= 1024), key=len, default=[]):
+            windows.remove(best)
+        (closed if len(best) + len(tokens) == 1024 else windows).append(best + tokens)
+    return closed, sorted(windows, key=len, reverse=True)
+
+
+def test_the_sequences_equal_best_fit_on_plain_lists(spark, tmp_path, tokenizer):
+    def pieces_of(windows):
+        return [list(run) for window in windows for _, run in groupby(window, lambda at: (at[0], at[1] // 1024))]
+
+    draw = random.Random(1)
+    texts = [row["text"] for row in odd_documents()] + [prose(n, draw.randrange(400)) for n in range(500)]
+    sizes = [len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1 for text in texts]
+    tokens = [[(doc_id, place) for place in range(size)] for doc_id, size in enumerate(sizes)]
+    closed, leftovers = plain_best_fit(pieces_of(tokens), 128, 8)
+    merged, rest = plain_best_fit(sorted(pieces_of(leftovers), key=len, reverse=True), None, 8)
+    poured, last = plain_best_fit(pieces_of(window for window in rest if len(window) < 1016), 1, 0)
+    expected = [*closed, *merged, *(window for window in rest if len(window) >= 1016), *poured, *last]
+
+    data_dir, found = write_corpus(tmp_path, parts=1, documents=starmap(document, enumerate(texts))), defaultdict(list)
+    for row in records(jobs.packed_sequences(spark, data_dir), "offset"):
+        found[row["sequence_id"]] += [(row["doc_id"], row["start"] + place) for place in range(row["length"])]
+    assert sorted(found.values()) == sorted(expected)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from haulwatt.llm import jobs, sharding
@@ -64,3 +65,26 @@ def test_wide_extra_columns_count_towards_the_size_of_a_bucket(spark, monkeypatc
     docs = spark.range(50).selectExpr("id AS doc_id", "'' AS text", "array(repeat('x', 10000)) AS wide")
     assert sharding.write_shards(docs, shards=1, bucket_bytes=1_000).count() == 50
     assert bucket_counts[0] >= 500
+
+
+def test_the_shards_equal_a_scatter_and_shuffle_in_memory(spark, corpus):
+    rows, buckets = [*odd_documents(), *(document(number, f"text {number % 9}") for number in range(1_500))], {}
+    for row in rows:
+        key = xxhash.xxh64_intdigest((7).to_bytes(4, "little"), 42)
+        if row["doc_id"] is not None:
+            key = xxhash.xxh64_intdigest(row["doc_id"].to_bytes(8, "little", signed=True), key)
+        if row["text"] is not None:
+            key = xxhash.xxh64_intdigest(row["text"].encode(), key)
+        signed, checksum = key - (key >> 63 << 64), zlib.crc32((row["text"] or "").encode())
+        buckets.setdefault(key % 256, []).append((signed, row["doc_id"], checksum))
+    shuffled = []
+    for number, bucket in sorted(buckets.items()):
+        bucket.sort(key=lambda entry: entry[0])
+        shuffled += [bucket[place] for place in sharding.fisher_yates(len(bucket), np.random.default_rng([7, number]))]
+    expected, filled = Counter(), Counter()
+    for position, (_, doc_id, checksum) in enumerate(shuffled):
+        shard = position * 16 // len(rows)
+        expected[doc_id, checksum, shard, filled[shard]] += 1
+        filled[shard] += 1
+    result = jobs.shuffled_shards(spark, corpus(documents=rows), seed=7)
+    assert multiset(result, "doc_id", "text_crc32", "shard", "slot") == expected

@@ -120,3 +120,19 @@ def test_the_index_is_globally_ordered_and_spreads_a_hot_url(spark, out_dir):
 def test_a_capture_time_of_another_type_is_kept(spark, given):
     pages = frame(spark, ROWS[:1], "pages").selectExpr("*", f"{given} AS captured_at")
     assert [row["captured_at"] for row in records(warc.read_archives(warc.write_archives(pages)))] == [at()]
+
+
+def test_random_pages_equal_a_comparison_of_all_payloads(spark, corpus):
+    draw = random.Random(0)
+    bodies = [None, "", *(f"<p>{prose(number, 20, 'fr')}</p>" for number in range(60))]
+    pages = [(n, f"https://example.org/{draw.randrange(30)}", draw.choice(bodies)) for n in range(-20, 230)]
+    expected = Counter()
+    for page_id, _, html in pages:
+        payload, original = (html or "").encode(), max(n for n, _, other in pages if (other or "") == (html or ""))
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected[page_id, len(payload), digest(payload), *kind] += 1
+    result = records(jobs.archive_pages(spark, corpus(pages=(dict(zip(ROWS[0], page)) for page in pages))), "position")
+    assert multiset(result, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
+    keys = sorted(url.replace("https://example.org", "org,example)") for _, url, _ in pages)
+    histories = [(position, key, position - keys.index(key)) for position, key in enumerate(keys)]
+    assert [(row["position"], row["url_key"], row["capture_number"]) for row in result] == histories
