@@ -13,6 +13,10 @@ from haulwatt.functions.clock import period_number, plus_seconds
 # The most rows of a few narrow columns that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# The most keys that a filter names. Spark has Parquet test each key against each page only for lists of up to ten.
+_LISTED_KEYS = 200
+_KEYS_PER_LIST = 10
+
 
 def _pick(choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence, extra: dict) -> DataFrame:
     """An aggregate rather than a ranking window: each task passes on one row per key, however hot."""
@@ -51,6 +55,18 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def maybe_among(stored: DataFrame, key: str) -> Column:
+    """A filter to put before a join on a string ``key``, which lets Parquet skip the pages of other keys.
+
+    It passes every row whose key the materialized rows have. If they have many keys, it passes all rows.
+    """
+    keys = [row[0] for row in stored.select(F.try_validate_utf8(key)).distinct().take(_LISTED_KEYS + 1)]
+    if len(keys) > _LISTED_KEYS or None in keys:
+        return F.lit(True)
+    lists = (F.col(key).isin(keys[first : first + _KEYS_PER_LIST]) for first in range(0, len(keys), _KEYS_PER_LIST))
+    return reduce(lambda one, other: one | other, lists, F.lit(False))
+
+
 def split_by_period(spans: DataFrame, start: str, end: str, width: int) -> DataFrame:
     """One row per span and epoch-aligned period that it overlaps. Spans must last a second or more.
 

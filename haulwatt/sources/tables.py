@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -264,7 +265,7 @@ class TableGroup:
 
 
 class DailyLog:
-    """An append-only log, split by UTC day.
+    """An append-only log, as a plain Parquet table that is partitioned by UTC day.
 
     A retried append repeats its rows, so either its readers drop repeats or its writer looks first.
     """
@@ -280,7 +281,7 @@ class DailyLog:
 
     def days(self) -> list[date]:
         """The days that have rows, in order."""
-        return sorted(_day_folders(self.location))
+        return sorted({day for day, _ in self._parts()})
 
     def read_since(self, micros: int) -> DataFrame:
         """The rows whose ``ts``, by which the log is split, is no earlier. The bound lets Parquet skip files."""
@@ -294,9 +295,52 @@ class DailyLog:
 
     def read_days(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of some days, or of all. Other days' files are not even listed."""
-        names = [name for day, name in _day_folders(self.location).items() if days is None or day in days]
+        return self._scan([folder for day, folder in self._parts() if days is None or day in days])
+
+    def _parts(self) -> list[tuple[date, str]]:
+        return list(_day_folders(self.location).items())
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.location.spark.read.schema(ddl(self.schema))
-        return reader.parquet(*((self.location / name).literal for name in names))
+        return reader.parquet(*((self.location / folder).literal for folder in folders), recursiveFileLookup=True)
+
+
+class MergedLog(DailyLog):
+    """A log that stays quick to read however many micro-batches append to it.
+
+    An append adds a part to each of its days, all in one step. Every ``fan_in``-th append merges each day's parts of
+    the last ``fan_in`` appends, every ``fan_in``²-th those of the last ``fan_in``², and so on. So both the parts of a
+    day and the rewrites of a row grow only with the logarithm of the number of appends. Files are sorted by ``key``
+    and ``ts``, so that a filter on a few keys skips most of their pages.
+    """
+
+    def __init__(self, location: Location, day: Column, schema: Schema, key: Sequence[str] = (), fan_in: int = 32):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        super().__init__(location, day, schema)
+        self._table, self._order, self._fan_in = Table(location), [_DAY, *key, "ts"], fan_in
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. If that fails, the log stays as it was."""
+        version = self._table._current()
+        number, span = version.number + 1, 1
+        parts = {**version.folders, **self._written(rows.withColumn(_DAY, self.day), number)}
+        while number % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        recent = [name for name in parts if int(name.split()[1]) > number - span]
+        per_day = Counter(map(_day_of_part, recent))
+        if merged := [parts.pop(name) for name in recent if per_day[_day_of_part(name)] > 1]:
+            # The hash lets a flood of rows with one key and time be cut into several ranges.
+            order = *self._order, F.hash(*self.schema)
+            parts |= self._written(self._scan(merged).withColumn(_DAY, self.day).repartitionByRange(*order), number)
+        self._table._commit(Version(number, rows.schema.json(), parts))
+
+    def _parts(self) -> list[tuple[date, str]]:
+        return [(_day_of_part(name), folder) for name, folder in self._table._current().folders.items()]
+
+    def _written(self, rows: DataFrame, number: int) -> dict[str, str]:
+        folder = self._table._write(rows.sortWithinPartitions(*self._order), [_DAY])
+        return {f"{day} {number}": f"{folder}/{name}" for day, name in _day_folders(self.location / folder).items()}
 
 
 def distinct_days(days: DataFrame) -> set[date]:
@@ -308,6 +352,10 @@ def _day_of(micros: int) -> date:
     return date(1970, 1, 1) + timedelta(microseconds=micros)
 
 
+def _day_of_part(name: str) -> date:
+    return date.fromisoformat(name.split()[0])
+
+
 def _new_folder() -> str:
     """Named like a partition, so that Spark can discover the partitions below several of them."""
     return f"data/{_WRITE}={uuid.uuid4().hex}"

@@ -19,11 +19,11 @@ from pyspark.sql.types import StructType
 from haulwatt.functions.clock import MICROS_PER_SECOND, seconds_between, utc_date
 from haulwatt.functions.message import MAX_DELAY_SECONDS
 from haulwatt.operators.alerts import EPISODE_GAP_SECONDS, FAULT, REPEAT_SECONDS, find_episodes, reports, throttle
-from haulwatt.operators.rows import broadcast_if_few, stack
+from haulwatt.operators.rows import broadcast_if_few, maybe_among, stack
 from haulwatt.sources.keyed import KeyedTable
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import ddl
-from haulwatt.sources.tables import DailyLog
+from haulwatt.sources.tables import MergedLog
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import concurrently, materialize, output_folder, send_with_tasks
 from haulwatt.streaming import bursts
@@ -47,7 +47,7 @@ class ReportGroups(ABC):
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self.log = DailyLog(folder / f"{self.name}_log", utc_date("ts"), _REPORT)
+        self.log = MergedLog(folder / f"{self.name}_log", utc_date("ts"), _REPORT, ["vehicle_id"])
         self.table = KeyedTable(folder / self.name, list(_REPORT))
         self.table.create_if_missing(StructType.fromDDL(ddl(_GROUP)))
 
@@ -98,7 +98,8 @@ class ReportGroups(ABC):
         undone = materialize(stored.join(late, FAULT).where(ends_at > F.col("earliest")).select(*_GROUP))
         starts = stack([undone.select(*FAULT, F.unix_micros("ts").alias("earliest")), late])
         since = broadcast_if_few(starts.groupBy(*FAULT).agg(F.min("earliest").alias("since")))
-        logged = stack([self.log.read_since(starts.agg(F.min("earliest")).first()[0]), arrived])
+        earlier = self.log.read_since(starts.agg(F.min("earliest")).first()[0])
+        logged = stack([earlier.where(maybe_among(late, "vehicle_id")), arrived])
         fault_reports = materialize(logged.join(since, FAULT).where(F.unix_micros("ts") >= F.col("since")))
         return materialize(self.derive(fault_reports).toDF(*_GROUP)), undone
 

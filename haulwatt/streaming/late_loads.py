@@ -24,7 +24,7 @@ from haulwatt.operators.rows import stack
 from haulwatt.sources.keyed import Changes, KeyedTable
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import ddl
-from haulwatt.sources.tables import DailyLog, TableGroup
+from haulwatt.sources.tables import MergedLog, TableGroup
 from haulwatt.sources.warehouse import Warehouse
 from haulwatt.sources.workspace import concurrently, materialize, output_folder
 from haulwatt.streaming.replay import Replay
@@ -45,7 +45,7 @@ class LoadWatch:
     """The table ``load_estimates``: every leg with a shipment and a promise, and how far it has come."""
 
     def __init__(self, folder: Location):
-        self.log = DailyLog(folder / "load_pings", utc_date("ts"), PING)
+        self.log = MergedLog(folder / "load_pings", utc_date("ts"), PING)
         self._legs = KeyedTable(folder / "load_legs", ["dispatch_id"])
         self._loads = KeyedTable(folder / "load_estimates", _LOAD_KEY)
         self._legs.create_if_missing(StructType.fromDDL(ddl(_CHANGE)))

@@ -24,7 +24,7 @@ from haulwatt.plans.reporting import report
 from haulwatt.sources.keyed import KeyedTable
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import LEG_CHANGES, ddl
-from haulwatt.sources.tables import DailyLog, Table, TableGroup
+from haulwatt.sources.tables import MergedLog, Table, TableGroup
 from haulwatt.sources.workspace import materialize
 from haulwatt.streaming.replay import Replay
 from haulwatt.streaming.sinks import each_batch
@@ -54,7 +54,7 @@ class RunLedger:
 
     def __init__(self, folder: Location, sent_at: str = "changed_at"):
         """``sent_at`` names the feed's column of sending time."""
-        self.log = DailyLog(folder / "change_log", utc_date("ts"), {"ts": "timestamp", **_IMAGE})
+        self.log = MergedLog(folder / "change_log", utc_date("ts"), {"ts": "timestamp", **_IMAGE})
         self._runs, self._legs = Table(folder / "producer_runs"), KeyedTable(folder / "run_legs", _LEG_KEY)
         self._runs.create_if_missing(StructType.fromDDL(f"run_id string, first {_PLACE}, last {_PLACE}"))
         self._legs.create_if_missing(StructType.fromDDL(ddl({"run_id": "string", **_IMAGE})))

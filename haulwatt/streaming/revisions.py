@@ -21,7 +21,7 @@ from haulwatt.functions.columns import is_true
 from haulwatt.operators.rows import broadcast_if_few, last_per, stack
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import Schema
-from haulwatt.sources.tables import DailyLog, DailyTable, Table, distinct_days
+from haulwatt.sources.tables import DailyTable, MergedLog, Table, distinct_days
 from haulwatt.sources.workspace import materialize
 
 
@@ -37,7 +37,7 @@ class RevisedTable(ABC):
     first_column: str
 
     def __init__(self, folder: Location):
-        self.log = DailyLog(folder / f"{self.name}_log", utc_date("ts"), self.log_schema)
+        self.log = MergedLog(folder / f"{self.name}_log", utc_date("ts"), self.log_schema)
         self.table = DailyTable(folder / self.name, utc_date(self.first_column))
         self._summary = Table(folder / f"{self.name}_summary")
 

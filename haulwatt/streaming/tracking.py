@@ -24,10 +24,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from haulwatt.functions.clock import utc_date
-from haulwatt.operators.rows import broadcast_if_few, last_per, stack
+from haulwatt.operators.rows import broadcast_if_few, last_per, maybe_among, stack
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import Schema
-from haulwatt.sources.tables import DailyLog, Table
+from haulwatt.sources.tables import MergedLog, Table
 from haulwatt.sources.workspace import concurrently, materialize, send_with_tasks
 from haulwatt.streaming import stretches
 from haulwatt.streaming.sinks import each_batch
@@ -59,8 +59,8 @@ class Tracker(ABC):
     def __init__(self, folder: Location, starts: DataFrame | None = None):
         """``starts`` gives, as JSON in ``start``, the state with which a ``vehicle_id`` begins."""
         self.table, self._folder = Table(folder / self.name), folder
-        self.log = DailyLog(folder / f"{self.name}_log", utc_date("ts"), self.log_schema)
-        self.savepoints = DailyLog(folder / f"{self.name}_savepoints", utc_date("ts"), _SAVEPOINT)
+        self.log = MergedLog(folder / f"{self.name}_log", utc_date("ts"), self.log_schema, ["vehicle_id"])
+        self.savepoints = MergedLog(folder / f"{self.name}_savepoints", utc_date("ts"), _SAVEPOINT, ["vehicle_id"])
         self._tally = self.tally(to_arrow_schema(self._prepared(self.log.read_days([])).drop("vehicle_id").schema))
         self._starts = starts
         if not self.table.exists():
@@ -130,9 +130,11 @@ class Tracker(ABC):
     def _repaired(self, late: DataFrame, earliest: int) -> DataFrame:
         """The late vehicles' states from their late periods on. No row before the instant ``earliest`` is read."""
         rewinds = broadcast_if_few(late.select("vehicle_id", _period_start("late_in_period").alias("since")))
+        may_be_late = maybe_among(late, "vehicle_id")
 
-        def from_then_on(log: DailyLog) -> DataFrame:
-            return log.read_since(earliest).join(rewinds, "vehicle_id").where(F.col("ts") >= F.col("since"))
+        def from_then_on(log: MergedLog) -> DataFrame:
+            logged = log.read_since(earliest).where(may_be_late)
+            return logged.join(rewinds, "vehicle_id").where(F.col("ts") >= F.col("since"))
 
         # Repairs save a period's state again. Messages are only ever added, so the one that counts most is right.
         ends_before = F.coalesce(of_state("last.at", "long") < F.unix_micros("since"), F.lit(True))

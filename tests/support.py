@@ -201,9 +201,11 @@ class Inbox:
 
 
 def spoil(folder, pattern="**/*.parquet"):
-    """Make stored files fail whoever reads them."""
-    for file in Path(folder).glob(pattern):
+    """Make stored files fail whoever reads them, and tell how many there are."""
+    files = list(Path(folder).glob(pattern))
+    for file in files:
         file.write_text("deliberately unreadable")
+    return len(files)
 
 
 def scanned(rows):

@@ -2,6 +2,7 @@
 
 import json
 import math
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -10,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from haulwatt.sources.paths import Location
-from haulwatt.streaming import bursts, faults, stretches, vehicles
+from haulwatt.sources.tables import MergedLog
+from haulwatt.streaming import bursts, faults, stretches, tracking, vehicles
 from haulwatt.streaming.sinks import run_available
 from tests.support import Inbox, assert_matches_definition, at, day, frame, ping, spoil, values
 
@@ -67,13 +69,21 @@ def test_a_late_message_redoes_only_its_vehicle_from_its_hour(small_spark, tmp_p
     days = [metered(86_400 * n, 40 * n, vehicle_id=name) for n in range(5) for name in ("V1", "V2")]
     assert after(*days) == [("V1", 5, 160, 0, 3), ("V2", 5, 160, 0, 3)]
     for number in range(3):
-        spoil(out_dir, f"*/utc_day={day(number)}/*.parquet")
+        assert spoil(out_dir, f"**/utc_day={day(number)}/*.parquet")
     assert after(metered(86_400 * 3 + 7_200, 210)) == [("V1", 6, 210, 1, 3), ("V2", 5, 160, 0, 3)]
     assert state.savepoints.read_days([day(3), day(4)]).where("vehicle_id = 'V2'").count() == 2
     assert after(metered(86_400 * 5, 255))[0] == ("V1", 7, 305, 1, 4)
     assert after(days[8])[0] == ("V1", 7, 305, 1, 4)
 
 
+def test_repairs_from_merged_logs_give_the_defined_state(small_spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tracking, "MergedLog", partial(MergedLog, fan_in=2))
+    pings = [metered(1_500 * n, 7 * n, vehicle_id=f"V{n % 3}", received_at=at(days=2 + n * 7 % 11)) for n in range(90)]
+    data_dir = warehouse(telemetry=pings)
+    result = vehicles.stream_vehicle_state(small_spark, data_dir, rows_per_batch=30)
+    assert_matches_definition(result, "stream_vehicle_state", data_dir)
+
+
 def test_the_hand_off_seeds_the_state_store_and_a_repair(small_spark, tmp_path, out_dir):
     inbox, folder = Inbox(small_spark, tmp_path / "inbox"), Location(small_spark, out_dir)
     inbox.deliver(metered(-20, 99), metered(-2, 6), metered(0, 1, vehicle_id="V2"))
