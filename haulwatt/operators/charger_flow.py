@@ -9,7 +9,7 @@ paths. Times are whole microseconds.
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,17 +24,42 @@ _UNKNOWN_RATE = 1e3
 _UNPLACED_RATE = 1e6
 
 _TOLERANCE = 1e-8
+_NOBODY = -1
 
 # The sessions along a path, from its end back to the newest, each with what it costs to get that far.
 _Path = list[tuple[int, float]]
 
 
+class _Labels:
+    """For sessions or intervals: the least ``cost`` at which a search has come to each, and for which ``taker``."""
+
+    def __init__(self, size: int):
+        self.cost, self.taker = np.full(size, np.inf), np.full(size, _NOBODY)
+        self._touched: list[np.ndarray] = []
+
+    def lower(self, places: np.ndarray, costs: np.ndarray, takers: np.ndarray) -> np.ndarray:
+        """Keep the least of the costs offered for each place, and return the places that this improves."""
+        better = (costs < self.cost[places] - _TOLERANCE).nonzero()
+        places, costs, takers = places[better], costs[better], takers[better]
+        np.minimum.at(self.cost, places, costs)
+        is_least = costs == self.cost[places]
+        self.taker[places[is_least]] = takers[is_least]
+        self._touched.append(np.unique(places[is_least]))
+        return self._touched[-1]
+
+    def clear(self) -> tuple[np.ndarray, np.ndarray]:
+        """Forget a search, and return the places that it came to, some perhaps repeated, with their costs."""
+        places, self._touched = np.concatenate(self._touched), []
+        costs, self.cost[places] = self.cost[places], np.inf
+        return places, costs
+
+
 class Schedule:
     """The cheapest flow for the sessions added so far. ``use`` has each one's time in the intervals of its stay.
 
     A full interval has a price on top of its rate, such that no session would rather be elsewhere. That keeps the
-    cost of every exchange from being negative, so Dijkstra's search finds the shortest path, and stays local.
-    Intervals that cost the same are searched and exchanged together.
+    cost of every exchange from being negative, so a search can stop wherever it costs as much as the best path so far,
+    and stays local. It takes all exchanges of one depth at once. Intervals that cost the same are exchanged together.
     """
 
     def __init__(self, lengths: np.ndarray, rates: np.ndarray, chargers: int):
@@ -42,15 +67,14 @@ class Schedule:
         self._lengths, self._rates, self._free = lengths, rates, lengths * max(chargers, 0)
         self._prices = np.zeros(len(lengths))
         self._stays: list[slice] = []
-        self._powers: list[float] = []
+        self._numbers, self._powers = np.arange(len(lengths)), np.zeros(0)
         self._users: dict[int, set[int]] = defaultdict(set)
-        self._costs, self._queue = np.full((2, len(lengths)), np.inf)
-        self._taker = np.zeros(len(lengths), int)
+        self._entered, self._reached = _Labels(0), _Labels(len(lengths))
 
     def add(self, first: int, end: int, power: float, needed: int) -> None:
         """Add a session that stays from interval ``first`` until before ``end``. ``power`` is at most 1."""
         self._stays.append(slice(first, end))
-        self._powers.append(power)
+        self._powers, self._entered = np.append(self._powers, power), _Labels(len(self._stays))
         self.use.append(np.zeros(end - first, np.int64))
         while needed:
             needed -= self._shift(*self._cheapest_path(), needed)
@@ -59,51 +83,47 @@ class Schedule:
         stay = self._stays[session]
         return cost_so_far + self._powers[session] * self._rates[stay] + self._prices[stay]
 
-    def _offer(self, session: int, cost_so_far: float) -> float:
-        """Note the cost of each interval in which a session could take more, and return the least of a free one."""
-        stay, costs = self._stays[session], self._costs_for(session, cost_so_far)
-        better = np.flatnonzero((costs < self._costs[stay] - _TOLERANCE) & (self.use[session] < self._lengths[stay]))
-        if not len(better):
-            return np.inf
-        reached, costs = stay.start + better, costs[better]
-        is_free = self._free[reached] > 0
-        self._costs[reached], self._queue[reached], self._taker[reached] = costs, costs - _TOLERANCE * is_free, session
-        return costs[is_free].min(initial=np.inf)
+    def _offer(self, sessions: np.ndarray) -> np.ndarray:
+        """Reach the intervals in which some sessions could take more, and return those that get cheaper."""
+        listed = sessions.tolist()
+        uses = [self.use[session] for session in listed]
+        intervals = np.concatenate([self._numbers[self._stays[session]] for session in listed])
+        has_room = np.concatenate(uses) < self._lengths[intervals]
+        intervals, takers = intervals[has_room], sessions.repeat([*map(len, uses)])[has_room]
+        costs = self._entered.cost[takers] + self._powers[takers] * self._rates[intervals] + self._prices[intervals]
+        return self._reached.lower(intervals, costs, takers)
+
+    def _displace(self, intervals: np.ndarray) -> np.ndarray:
+        """Enter the sessions that could give up time in some intervals, and return those that get cheaper."""
+        users = [self._users[interval] for interval in intervals.tolist()]
+        givers, intervals = np.fromiter(chain.from_iterable(users), int), intervals.repeat([*map(len, users)])
+        costs = self._reached.cost[intervals] - self._powers[givers] * self._rates[intervals] - self._prices[intervals]
+        return self._entered.lower(givers, costs, self._reached.taker[intervals])
 
     def _cheapest_path(self) -> tuple[_Path, float | None]:
         """How the newest session gets more time, and the cost of the free intervals that end the path.
 
         Each session takes time from the one before it in the list. Without a cost, the first is left unplaced.
         """
-        last = len(self.use) - 1
-        span, total, is_placed = self._stays[last], self._powers[last] * _UNPLACED_RATE, False
-        entered, passed = {last: (0.0, None)}, []
-        self._offer(last, 0.0)
-        while self._queue[nearest := span.start + int(self._queue[span].argmin())] < total - _TOLERANCE:
-            cost, rate, price = (float(values[nearest]) for values in (self._costs, self._rates, self._prices))
-            taker = int(self._taker[nearest])
-            if self._free[nearest]:
-                last, total, is_placed = taker, cost, True
-                break
-            is_alike = (self._queue[span] == cost) & (self._rates[span] == rate) & (self._taker[span] == taker)
-            passed.append((alike := span.start + np.flatnonzero(is_alike), cost))
-            self._costs[alike], self._queue[alike] = -np.inf, np.inf
-            for session in set().union(*map(self._users.__getitem__, alike.tolist())):
-                stay, power = self._stays[session], self._powers[session]
-                if (without := cost - power * rate - price) < entered.get(session, (np.inf,))[0] - _TOLERANCE:
-                    entered[session] = without, taker
-                    span = slice(min(span.start, stay.start), max(span.stop, stay.stop))
-                    if without + power * _UNPLACED_RATE < total - _TOLERANCE:
-                        last, total = session, without + power * _UNPLACED_RATE
-                    if min(total, self._offer(session, without)) < cost + _TOLERANCE / 2:
-                        break
-        for alike, cost in passed:
-            self._prices[alike] += total - cost
-        self._costs[span] = self._queue[span] = np.inf
+        entered, reached, last = self._entered, self._reached, len(self.use) - 1
+        sessions, total, is_placed = entered.lower(np.array([last]), np.zeros(1), np.array([_NOBODY])), np.inf, False
+        while len(sessions):
+            unplaced = entered.cost[sessions] + self._powers[sessions] * _UNPLACED_RATE
+            if unplaced[least := unplaced.argmin()] < total - _TOLERANCE:
+                last, total, is_placed = sessions[least], unplaced[least], False
+            intervals = self._offer(sessions)
+            free = intervals[self._free[intervals] > 0]
+            if len(free) and reached.cost[least := free[reached.cost[free].argmin()]] < total - _TOLERANCE:
+                last, total, is_placed = reached.taker[least], reached.cost[least], True
+            contested = intervals[reached.cost[intervals] < total - _TOLERANCE]
+            sessions = self._displace(contested) if len(contested) else contested
         path = []
-        while last is not None:
-            path.append((last, entered[last][0]))
-            last = entered[last][1]
+        while last != _NOBODY:
+            path.append((int(last), float(entered.cost[last])))
+            last = entered.taker[last]
+        entered.clear()
+        passed, costs = reached.clear()
+        self._prices[passed] += np.where(costs < total - _TOLERANCE, total - costs, 0)
         return path, total if is_placed else None
 
     def _shift(self, path: _Path, free_cost: float | None, needed: int) -> int:
