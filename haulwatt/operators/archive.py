@@ -90,5 +90,8 @@ def shipment_messages(leg_changes: DataFrame) -> DataFrame:
 
 
 def in_key_order(messages: DataFrame) -> DataFrame:
-    """Add ``sequence_number``, which numbers each key's messages from 1 in the order of their events."""
-    return Series(["message_key"], ["event_at", "kind", "record_id"]).numbered(messages, "sequence_number")
+    """Add ``sequence_number``, which numbers each key's messages from 1 in the order of their events.
+
+    The copies of a message share a number.
+    """
+    return Series(["message_key"], ["event_at", "kind", "record_id"]).ranked(messages, "sequence_number")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulwatt.functions.columns import evaluated_once
-from haulwatt.operators.rows import stack
+from haulwatt.operators.rows import first_per, stack
 from haulwatt.sources.workspace import materialize
 
 # The sample has a fixed number of slots, which bounds everything that is broadcast here.
@@ -82,8 +82,8 @@ class Series:
         place the cuts, so marks should be the sparser of the two. The cuts are drawn at once and stored.
         """
         cuts = materialize(self._cut_points(self._placed(rows), _most_cuts(rows)))
-        located = self._segmented(marks, cuts).withColumn(_SEGMENT, evaluated_once(F.col(_SEGMENT)))
-        carried = self._carried_in(located, {mark: Measure(F.max, F.col(mark))})
+        located = self._located(marks, cuts)
+        carried = _carried_in(_of_cut_keys(located), {mark: Measure(F.max, F.col(mark))})
         both = stack([self._overlapping(rows, cuts), located.select(*marks.columns, _SEGMENT)])
         row = F.when(F.col("_right").isNotNull(), F.struct(*dict.fromkeys([*self.order, *columns])))
         window = self._within_segment()
@@ -111,6 +111,28 @@ class Series:
         counted = self.with_earlier(rows, **{name: Measure(F.sum, F.lit(1))})
         return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
+    def ranked(self, rows: DataFrame, name: str) -> DataFrame:
+        """:meth:`numbered` for rows that may share keys and order. Those share a position."""
+        return self._ranked(rows, name).select(*rows.columns, name)
+
+    def firsts_with_earlier(self, rows: DataFrame, preference: str, **measures: Measure) -> DataFrame:
+        """:meth:`with_earlier` for rows that may share keys and order. Of those, the least in ``preference`` is kept.
+
+        Whole rows are shuffled only once, and come out sorted by keys and order.
+        """
+        segmented, window, position = self._located(rows), self._within_segment(preference), F.struct(*self.order)
+        local = (
+            segmented.select(*rows.columns, _SEGMENT)
+            .repartitionByRange(*self.keys, _SEGMENT)
+            .withColumn("_is_repeat", F.lag(position).over(window).eqNullSafe(position))
+            .where("NOT _is_repeat")
+            .withColumns({name: measure.over_rows().over(_earlier(window)) for name, measure in measures.items()})
+        )
+        place, values = [_KEY, "_last_segment", _SEGMENT, _POSITION], (m.value.alias(n) for n, m in measures.items())
+        firsts = first_per(_of_cut_keys(segmented).select(*place, preference, *values), place, [preference])
+        carried = _carried_in(firsts, measures, {name: measure.over_parts(name) for name, measure in measures.items()})
+        return self._with_carried(local, carried, measures).select(*rows.columns, *measures)
+
     def runs(
         self, rows: DataFrame, ahead: Sequence[str], continues: Column, member: Column, **measures: Measure
     ) -> DataFrame:
@@ -138,8 +160,8 @@ class Series:
             .select(*self.keys, *measures)
         )
 
-    def _within_segment(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SEGMENT).orderBy(*self.order)
+    def _within_segment(self, *then: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _SEGMENT).orderBy(*self.order, *then)
 
     def _cut_points(self, placed: DataFrame, most_cuts: int) -> DataFrame:
         """One row per heavy key, with its sorted cut points. Each slot of the sample keeps its lowest hash."""
@@ -162,14 +184,12 @@ class Series:
         """Add to every row its key's cut points, and its segment: how many of them lie at or before it."""
         most_cuts, placed = _most_cuts(rows), self._placed(rows)
         cuts = self._cut_points(placed, most_cuts) if cuts is None else cuts
-        located = placed.join(F.broadcast(cuts), _KEY, "left").withColumn(_SEGMENT, F.lit(0))
-        # A binary search, one projection per step. Unlike a lambda it stays in generated code,
-        # where the cut points are read in place rather than copied for each row.
-        for bit in reversed(range(most_cuts.bit_length())):
-            further = F.col(_SEGMENT) + 2**bit
-            reached = F.get(_CUTS, further - 1) <= F.col(_POSITION)
-            located = located.withColumn(_SEGMENT, F.when(reached, further).otherwise(F.col(_SEGMENT)))
-        return located
+        located = placed.join(F.broadcast(cuts), _KEY, "left")
+        return with_cuts_passed(located, _SEGMENT, _CUTS, _POSITION, most_cuts)
+
+    def _located(self, rows: DataFrame, cuts: DataFrame | None = None) -> DataFrame:
+        # Catalyst traces a join key back through projections, which would triple its size at each step of the search.
+        return self._segmented(rows, cuts).withColumn(_SEGMENT, evaluated_once(F.col(_SEGMENT)))
 
     def _overlapping(self, rows: DataFrame, cuts: DataFrame | None = None) -> DataFrame:
         """A cut row joins the segments on its ``_left`` and ``_right``, so every adjacent pair shares a segment."""
@@ -194,30 +214,52 @@ class Series:
         )
 
     def _with_earlier(self, rows: DataFrame, measures: dict[str, Measure], contributes: Column) -> DataFrame:
-        # Catalyst traces a join key back through projections, which would triple its size at each step of the search.
-        segmented = self._segmented(rows).withColumn(_SEGMENT, evaluated_once(F.col(_SEGMENT)))
-        earlier = _earlier(self._within_segment())
+        segmented, earlier = self._located(rows), _earlier(self._within_segment())
         local = segmented.withColumns({name: measure.over_rows().over(earlier) for name, measure in measures.items()})
-        carried = self._carried_in(segmented.where(contributes), measures)
+        carried = _carried_in(_of_cut_keys(segmented.where(contributes)), measures)
+        return self._with_carried(local, carried, measures).select(*rows.columns, *measures)
+
+    def _ranked(self, rows: DataFrame, name: str) -> DataFrame:
+        segmented, count = self._located(rows), {name: Measure(F.sum, F.lit(1))}
+        local = segmented.withColumn(name, F.dense_rank().over(self._within_segment()))
+        carried = _carried_in(_of_cut_keys(segmented), count, {name: F.count_distinct(_POSITION)})
+        return self._with_carried(local, carried, count)
+
+    def _with_carried(self, local: DataFrame, carried: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         whole = {name: measure.combine(F.col(f"_carried_{name}"), F.col(name)) for name, measure in measures.items()}
         joined = local.withColumn(_KEY, F.struct(*self.keys)).join(F.broadcast(carried), [_KEY, _SEGMENT], "left")
-        return joined.withColumns(whole).select(*rows.columns, *measures)
-
-    def _carried_in(self, segmented: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """For every segment after a cut, the measures over all of the key's earlier segments."""
-        totals = (
-            segmented.where(F.col(_CUTS).isNotNull())
-            .groupBy(_KEY, F.size(_CUTS).alias("_last_segment"), _SEGMENT)
-            .agg(*(measure.over_rows().alias(name) for name, measure in measures.items()))
-        )
-        by_segment = Window.partitionBy(_KEY).orderBy(_SEGMENT)
-        carried = {f"_carried_{name}": measure.over_parts(name).over(by_segment) for name, measure in measures.items()}
-        until = F.coalesce(F.lead(_SEGMENT).over(by_segment), F.col("_last_segment"))
-        return (
-            totals.withColumns({**carried, "_until": until})
-            .where(F.col("_until") > F.col(_SEGMENT))
-            .select(_KEY, F.explode(F.sequence(F.col(_SEGMENT) + 1, "_until")).alias(_SEGMENT), *carried)
-        )
+        return joined.withColumns(whole)
+
+
+def with_cuts_passed(rows: DataFrame, name: str, cuts: str, position: str, most_cuts: int) -> DataFrame:
+    """Add how many elements of the sorted array ``cuts`` lie at or before each row's ``position``."""
+    rows = rows.withColumn(name, F.lit(0))
+    # A binary search, one projection per step. Unlike a lambda it stays in generated code,
+    # where the cut points are read in place rather than copied for each row.
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col(name) + 2**bit
+        reached = F.get(cuts, further - 1) <= F.col(position)
+        rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
+    return rows
+
+
+def _of_cut_keys(segmented: DataFrame) -> DataFrame:
+    return segmented.where(F.col(_CUTS).isNotNull()).withColumn("_last_segment", F.size(_CUTS))
+
+
+def _carried_in(rows: DataFrame, measures: dict[str, Measure], totals: dict[str, Column] | None = None) -> DataFrame:
+    """For every segment after a cut, the measures over the key's earlier segments. ``totals`` aggregate one segment."""
+    totals = totals or {name: measure.over_rows() for name, measure in measures.items()}
+    by_segment = Window.partitionBy(_KEY).orderBy(_SEGMENT)
+    carried = {f"_carried_{name}": measure.over_parts(name).over(by_segment) for name, measure in measures.items()}
+    until = F.coalesce(F.lead(_SEGMENT).over(by_segment), F.col("_last_segment"))
+    return (
+        rows.groupBy(_KEY, "_last_segment", _SEGMENT)
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({**carried, "_until": until})
+        .where(F.col("_until") > F.col(_SEGMENT))
+        .select(_KEY, F.explode(F.sequence(F.col(_SEGMENT) + 1, "_until")).alias(_SEGMENT), *carried)
+    )
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

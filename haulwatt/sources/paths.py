@@ -70,6 +70,11 @@ class Location:
         if target.exists() or not file_system.rename(path, target._resolve()[1]):
             raise FileExistsError(f"could not move {self.path} to {target.path}")
 
+    def set_modified(self, unix_seconds: float) -> None:
+        """Set the time at which this file counts as last written."""
+        file_system, path = self._resolve()
+        file_system.setTimes(path, int(unix_seconds * 1000), -1)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         file_system, path = self._resolve()

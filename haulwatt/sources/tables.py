@@ -23,6 +23,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import Schema, ddl
 
+# Zstandard stores JSON text in half the space that Snappy needs. Small row groups let several tasks share a file.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
+
 _DAY = "utc_day"
 _WRITE = "write_id"
 
@@ -140,7 +143,7 @@ class Table:
         return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str], file_format: str = "parquet", **options) -> str:
-        folder = _new_folder()
+        folder, options = _new_folder(), (PARQUET_OPTIONS if file_format == "parquet" else {}) | options
         rows.write.format(file_format).partitionBy(*partition_by).save((self.location / folder).path, **options)
         return folder
 

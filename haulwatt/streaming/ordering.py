@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from haulwatt.functions.clock import midnight
 from haulwatt.operators import archive
-from haulwatt.operators.rows import broadcast_if_few, stack
+from haulwatt.operators.rows import broadcast_if_few, first_per, stack
 from haulwatt.operators.series import Measure, Series
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import ddl
@@ -37,6 +37,13 @@ _MESSAGE = {
 _RELEASED = {**_MESSAGE, "previous_record_id": "string", "released_at": "timestamp", "was_held": "boolean"}
 
 
+def _pending(known: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The cursors and the messages beyond them, each with the position that its key has ``reached``."""
+    reached = cursors.select("message_key", F.col("key_position").alias("reached"))
+    placed = known.join(broadcast_if_few(reached), "message_key", "left").fillna({"reached": 0})
+    return placed.where(F.col("is_cursor") | (F.col("key_position") > F.col("reached")))
+
+
 class Resequencer:
     """Releases a message once it and all lower positions of its key have arrived.
 
@@ -68,34 +75,32 @@ class Resequencer:
         """Take in a batch. Its releases are filed under the state that they follow, so a retry replaces them."""
         state, version = self._state.read(), self._state.version()
         self._compact(version)
-        cursors = state.where("is_cursor").select("message_key", F.col("key_position").alias("reached"))
-        known = stack([state, batch.select(*_MESSAGE, F.lit(False).alias("is_cursor"))])
-        placed = known.join(broadcast_if_few(cursors), "message_key", "left").fillna({"reached": 0})
-        pending = placed.where(F.col("is_cursor") | (F.col("key_position") > F.col("reached")))
-
-        # Bodies take no part in the ordering, and are moved only once it is decided where they go.
-        copies = pending.groupBy(*_PLACE, "reached", "is_cursor", "record_id")
-        firsts = copies.agg(F.min("arrived_at").alias("arrived_at"))
-        counted = Series(["message_key"], ["key_position"]).with_earlier(
-            materialize(firsts),
+        cursors = state.where("is_cursor")
+        arrived = batch.dropna(subset=_PLACE).select(*_MESSAGE, F.lit(False).alias("is_cursor"))
+        known = stack([state, arrived])
+        counted = Series(["message_key"], ["key_position"]).firsts_with_earlier(
+            _pending(known, cursors),
+            "arrived_at",
             arrived_before=Measure(F.sum, (~F.col("is_cursor")).cast("long")),
             latest_before=Measure(F.max, F.col("arrived_at")),
             previous=Measure(F.max, F.struct("key_position", "record_id")),
         )
         has_no_gap = F.col("key_position") <= F.col("reached") + F.coalesce("arrived_before", F.lit(0)) + 1
-        decided = materialize(
-            counted.withColumns({"is_released": has_no_gap, "released_at": F.greatest("arrived_at", "latest_before")})
-        )
-        whole = decided.where("NOT is_cursor").join(pending, [*_PLACE, "is_cursor", "record_id", "arrived_at"])
-
-        was_held = F.col("released_at") > F.col("arrived_at")
-        release = {"previous_record_id": F.col("previous.record_id"), "was_held": was_held}
-        released = whole.where("is_released").withColumns(release).select(*_RELEASED).distinct()
-        self.released.publish_part(released.orderBy(*_PLACE), name=f"{version:010d}")
-        newest = (F.max("key_position"), F.max_by("record_id", "key_position"), F.max("released_at"), F.lit(True))
-        moved = decided.where("is_released").groupBy("message_key").agg(*newest)
-        held = whole.where("NOT is_released").select(*state.columns).distinct()
-        state = self._state.publish(stack([held, moved.toDF(*_PLACE, "record_id", "arrived_at", "is_cursor")]))
+        released_at = F.greatest("arrived_at", "latest_before")
+        release = {
+            "previous_record_id": F.col("previous.record_id"),
+            "released_at": released_at,
+            "was_held": released_at > F.col("arrived_at"),
+        }
+        due = counted.where(has_no_gap & ~F.col("is_cursor")).withColumns(release).select(*_RELEASED)
+        released = self.released.publish_part(due, name=f"{version:010d}")
+
+        passed = stack([cursors, released.withColumn("arrived_at", F.col("released_at"))])
+        newest = (F.max("key_position"), F.max_by("record_id", "key_position"), F.max("arrived_at"), F.lit(True))
+        moved = passed.groupBy("message_key").agg(*newest).toDF(*_PLACE, "record_id", "arrived_at", "is_cursor")
+        moved = materialize(moved)
+        held = first_per(_pending(known.where("NOT is_cursor"), moved), _PLACE, ["arrived_at"]).select(*state.columns)
+        state = self._state.publish(stack([held, moved]))
         self.waiting.publish(self._gaps(state))
 
 
@@ -121,11 +126,13 @@ def _send(warehouse: Warehouse, topic: Table) -> DataFrame:
     topic.create_if_missing(StructType.fromDDL(ddl(_MESSAGE)))
     sent = topic.read()
     ends = sent.groupBy("message_key").agg(F.max("key_position").alias("sent"))
-    unsent = materialize(deliveries.select(*_RECORD, "event_at").distinct().join(sent, _RECORD, "left_anti"))
-    position = (F.coalesce("sent", F.lit(0)) + F.col("sequence_number")).alias("key_position")
-    numbered = archive.in_key_order(unsent).join(broadcast_if_few(ends), "message_key", "left")
-    positions = numbered.select(*_RECORD, position)
-    topic.publish_part(deliveries.join(positions, _RECORD).select(*_MESSAGE), name=f"{topic.version():010d}")
+    if topic.parts():
+        unsent = materialize(deliveries.select(*_RECORD).join(sent, _RECORD, "left_anti"))
+        deliveries = deliveries.join(broadcast_if_few(unsent), _RECORD, "left_semi")
+    position = F.coalesce("sent", F.lit(0)) + F.col("sequence_number")
+    numbered = archive.in_key_order(deliveries).join(broadcast_if_few(ends), "message_key", "left")
+    messages = numbered.dropna(subset=_RECORD).withColumn("key_position", position).select(*_MESSAGE)
+    topic.publish_part(messages, name=f"{topic.version():010d}")
     return topic.read()
 
 

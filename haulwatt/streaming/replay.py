@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+import time
 import uuid
-from bisect import bisect_right
 from collections.abc import Callable
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from haulwatt.functions.columns import evaluated_once
+from haulwatt.operators.series import Series, with_cuts_passed
 from haulwatt.sources.paths import Location
+from haulwatt.sources.tables import PARQUET_OPTIONS
+from haulwatt.sources.workspace import materialize
 from haulwatt.streaming.sinks import run_available
 
 # Without a given batch size, new rows are played in this many batches, or more if they would be larger than this.
@@ -23,9 +26,6 @@ DEFAULT_MAX_ROWS_PER_BATCH = 1_000_000_000
 _MIN_ROWS_PER_FILE = 2_000
 _MAX_ROWS_PER_FILE = 2_000_000
 
-# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
-_ROW_BITS = 33
-
 
 def default_batch_size(row_count: int) -> int:
     """The limit per batch for playing so many rows, where the caller has set none."""
@@ -43,14 +43,14 @@ class Replay:
         if rows_per_batch is not None and rows_per_batch < 1:
             raise ValueError("rows_per_batch must be at least 1")
         self._rows, self._arrival, self._rows_per_batch = rows, arrival, rows_per_batch
-        self._sorted, self._batches = folder / "sorted", folder / "batches"
+        self._drafts, self._batches = folder / "drafts", folder / "batches"
 
     def play(self, *writers: Callable[[DataFrame], DataStreamWriter], max_batches: int | None = None) -> None:
         """Run the writers, each built on the stream, until they have read every row or ``max_batches`` new batches."""
         is_resumed = bool(self._batches.names())
         if is_resumed:
             self._drain(writers)
-        new_rows = self._rows.exceptAll(self._appended()) if is_resumed else self._rows
+        new_rows = materialize(self._rows.exceptAll(self._appended())) if is_resumed else self._rows
         if self._append(new_rows, max_batches) or not is_resumed:
             self._drain(writers)
 
@@ -64,35 +64,40 @@ class Replay:
         run_available(*(writer(reader.parquet(f"{self._batches.literal}/*")) for writer in writers))
 
     def _append(self, rows: DataFrame, max_batches: int | None) -> bool:
-        """Write rows as equal batches. The file source reads older files first, so they are written in turn."""
+        """Write rows as equal batches, all in one pass."""
         if max_batches == 0 or not (row_count := rows.count()):
             return False
         limit = self._rows_per_batch or default_batch_size(row_count)
         batch_count = math.ceil(row_count / limit)
         size, cores = row_count // batch_count, rows.sparkSession.sparkContext.defaultParallelism
         files = max(math.ceil(size / _MAX_ROWS_PER_FILE), min(cores, size // _MIN_ROWS_PER_FILE))
-        between = self._in_arrival_order(rows, batch_count * files)
-        earlier = len(self._batches.names())
-        for batch in range(batch_count)[:max_batches]:
-            part = between(batch * row_count // batch_count, (batch + 1) * row_count // batch_count - 1)
-            part.repartition(files).write.parquet((self._batches / f"{earlier + batch:012d}-files-{files}").path)
+        wanted, draft = min(batch_count, max_batches or batch_count) * files, self._drafts / uuid.uuid4().hex
+        dealt = self._with_file(rows, row_count, batch_count * files).where(F.col("_file") < wanted)
+        dealt.repartitionById(wanted, "_file").drop("_file").write.options(**PARQUET_OPTIONS).parquet(draft.path)
+        self._hand_over(draft, files)
         return True
 
-    def _in_arrival_order(self, rows: DataFrame, ranges: int) -> Callable[[int, int], DataFrame]:
-        """Store rows sorted by arrival, and return a function that reads those from one position to another."""
+    def _with_file(self, rows: DataFrame, row_count: int, file_count: int) -> DataFrame:
+        """Add ``_file``, which divides rows equally by arrival. Only their times are sorted to find the borders."""
         # A row's place in the scan breaks ties, so a flood with one arrival time is spread out too.
-        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-        ranged = numbered.repartitionByRange(ranges, self._arrival, "_row")
-        places = {"_row": F.monotonically_increasing_id(), "key_range": F.spark_partition_id()}
-        placed, folder = ranged.sortWithinPartitions(self._arrival).withColumns(places), self._sorted / uuid.uuid4().hex
-        placed.write.parquet(folder.path, partitionBy="key_range")
-        stored = rows.sparkSession.read.schema(placed.schema).parquet(folder.literal)
-        sizes = dict(stored.groupBy("key_range").count().collect())
-        starts = list(accumulate((sizes.get(key_range, 0) for key_range in range(ranges)), initial=0))
-
-        def between(*positions: int) -> DataFrame:
-            key_ranges = [bisect_right(starts, position) - 1 for position in positions]
-            ids = [(key_range << _ROW_BITS) + at - starts[key_range] for key_range, at in zip(key_ranges, positions)]
-            return stored.where(F.col("key_range").between(*key_ranges) & F.col("_row").between(*ids)).drop(*places)
-
-        return between
+        placed = rows.withColumn("_place", F.struct(self._arrival, F.monotonically_increasing_id().alias("_row")))
+        numbered = Series(["_feed"], ["_place"]).numbered(placed.select(F.lit(0).alias("_feed"), "_place"), "number")
+        # File ``n`` starts after ``n * row_count // file_count`` rows.
+        starts_file = F.pmod((1 - F.col("number")) * file_count, F.lit(row_count)) < file_count
+        starts = numbered.where(starts_file & (F.col("number") > 1))
+        borders = F.broadcast(starts.agg(F.sort_array(F.collect_list("_place")).alias("_borders")))
+        located = with_cuts_passed(placed.crossJoin(borders), "_file", "_borders", "_place", file_count - 1)
+        return located.select(*rows.columns, evaluated_once(F.col("_file")).alias("_file"))
+
+    def _hand_over(self, draft: Location, files: int) -> None:
+        """Move written files into the feed, a whole batch at a time. The file source reads older files first."""
+        names = sorted((int(name.split("-")[1]), name) for name in draft.names() if name.startswith("part-"))
+        earlier, now = len(self._batches.names()), time.time()
+        self._batches.make_folder()
+        for batch, first in enumerate(range(0, len(names), files)):
+            folder = draft / str(batch)
+            folder.make_folder()
+            for _, name in names[first : first + files]:
+                (draft / name).move_to(folder / name)
+                (folder / name).set_modified(now + batch)
+            folder.move_to(self._batches / f"{earlier + batch:012d}-files-{files}")

@@ -132,3 +132,15 @@ def test_a_flood_is_spread_over_the_tasks(uncoalesced, flood):
     sizes = [row["count"] for row in paired.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == telemetry.distinct().count() - 1_000
     assert max(sizes) < 2 * sum(sizes) / 16
+
+
+@SAMPLING
+def test_rows_of_one_place_share_a_rank_or_give_way_to_the_preferred_one(rows, groups, sample_one_in):
+    series = Series(["key"], ["at", "id"], sample_one_in)
+    repeated = rows.withColumn("copy", F.explode(F.lit([2, 1, 1])))
+    ranks = {(row["key"], row["id"]): row["id"] + 1 for group in groups for row in group}
+    assert by_row(series.ranked(repeated, "rank").drop("copy").distinct(), "rank") == ranks
+    firsts = series.firsts_with_earlier(repeated, "copy", before=Measure(F.sum, F.col("copy")))
+    found = by_row(firsts, "before")
+    assert found == {place: rank - 1 or None for place, rank in ranks.items()}
+    assert list(found) == sorted(found, key=lambda place: (place[0] is not None, place))
