@@ -1,15 +1,36 @@
 """How often jobs shuffle their widest columns, and how compactly they store them."""
 
+import gzip
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from haulwatt.plans import staging
 from haulwatt.sources.paths import Location
 from haulwatt.streaming import ordering
 from haulwatt.streaming.replay import Replay
 from haulwatt.streaming.sinks import each_batch
-from tests.support import at, ping, values
+from tests.awkward_fleet import MAKERS
+from tests.support import at, leg, packed_documents, ping, published, values, write_warehouse
+
+ALIASES = packed_documents({"oem_config.json": {name: {"telemetry_fields": keys} for name, keys in MAKERS.items()}})
+MANY = 26_000
+
+
+@pytest.fixture(scope="module")
+def large_dir(tmp_path_factory):
+    pings = [ping(second, driver_id="Åsa") for second in range(MANY)]
+    legs = [leg(f"L{second}", second) for second in range(MANY)]
+    folder = tmp_path_factory.mktemp("large")
+    return write_warehouse(folder, telemetry=[*pings[::-1], *pings[:9]], legs=legs, mapping_files=ALIASES)
+
+
+def unzipped_lines(spark, out_dir, name, part=""):
+    (folder,) = published(spark, out_dir, name).folders()
+    files = sorted(Path(folder, part).glob("part-*"))
+    return [line for file in files for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
 
 
 @pytest.fixture
@@ -52,3 +73,9 @@ def test_a_replay_shuffles_once_into_equal_batches_in_order_of_arrival(spark, tm
     assert [len(batch) for batch in batches] == [4_333, 4_334, 4_334]
     assert (list(arrivals), sorted(payloads)) == (values(rows, "arrival"), list(range(13_001)))
     assert shuffles_of("payload") == 1
+
+
+def test_a_large_archive_is_compressed_and_comes_back_unchanged(spark, large_dir, out_dir):
+    result = staging.archive_round_trip(spark, large_dir, out_dir)
+    assert values(result, "table_name", "row_count", "changed_count") == [("legs", MANY, 0), ("telemetry", MANY, 0)]
+    assert len(unzipped_lines(spark, out_dir, "archive", "truck_pings.ndjson")) == MANY
