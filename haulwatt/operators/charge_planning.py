@@ -25,6 +25,7 @@ OBJECTIVES = {"cost": "price_sek_per_kwh", "carbon": "gco2_per_kwh"}
 
 _SESSION = "start_event_id"
 _NEGLIGIBLE_KWH = 1e-9
+_TASKS_PER_CORE = 4
 
 
 def _requests(sessions: DataFrame, legs: DataFrame, depots: DataFrame, packs: DataFrame, now: Column) -> DataFrame:
@@ -73,7 +74,10 @@ def _allocate(requests: DataFrame, rates: tuple[DataFrame, DataFrame], objective
     hours = stays.where(F.col("group") == F.col(_SESSION)).select(F.col("group").alias(_SESSION), "price_zone", hour)
     rated = with_grid_rates(hours.withColumn("hour_start", F.timestamp_seconds(F.col("hour_of_week") * HOUR)), *rates)
     week = rated.select(_SESSION, "hour_of_week", F.col(OBJECTIVES[objective]).cast("double").alias("rate"))
-    groups = stays.groupBy("group").cogroup(materialize(week.where(is_finite("rate"))).groupBy(_SESSION))
+    # The rows are so few for the work that they make, that adaptive execution would give them all to one task.
+    tasks = _TASKS_PER_CORE * max(stays.sparkSession.sparkContext.defaultParallelism, stays.rdd.getNumPartitions())
+    known = materialize(week.where(is_finite("rate"))).repartition(tasks, _SESSION)
+    groups = stays.repartition(tasks, "group").groupBy("group").cogroup(known.groupBy(_SESSION))
     planned = groups.applyInPandas(charger_flow.plan_group, charger_flow.PLANNED)
     hour_start = F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")
     return planned.groupBy(_SESSION, hour_start).agg(F.sum("kwh").alias("kwh"))

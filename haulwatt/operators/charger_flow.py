@@ -4,12 +4,16 @@ Time is cut into intervals in which neither the rate nor the set of parked vehic
 flows from sessions to intervals. A session takes at most an interval's length, and all together at most that for
 each charger, which is exactly when they can take turns within it. The cheapest flow is found by successive shortest
 paths. Times are whole microseconds.
+
+Every stay adds two intervals, so at a busy depot each session spans thousands of them. There the flow goes to pools of
+intervals instead, whose number follows the hours and the chargers rather than the stays.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,6 +30,9 @@ _UNPLACED_RATE = 1e6
 _TOLERANCE = 1e-8
 _NOBODY = -1
 
+# Up to this many stays, pooling their intervals saves no time.
+_FEW_STAYS = 64
+
 # The sessions along a path, from its end back to the newest, each with what it costs to get that far.
 _Path = list[tuple[int, float]]
 
@@ -79,6 +86,10 @@ class Schedule:
         while needed:
             needed -= self._shift(*self._cheapest_path(), needed)
 
+    def overbooked(self) -> np.ndarray:
+        """Which intervals are so full that they leave time unplaced, given that all sessions have a power of 1."""
+        return self._prices > _UNPLACED_RATE / 2
+
     def _costs_for(self, session: int, cost_so_far: float) -> np.ndarray:
         stay = self._stays[session]
         return cost_so_far + self._powers[session] * self._rates[stay] + self._prices[stay]
@@ -159,27 +170,251 @@ class Schedule:
             (self._users[interval].add if time else self._users[interval].discard)(session)
 
 
+class _Pool(NamedTuple):
+    """Some intervals of one hour, the sessions that charge in them for ``times``, and the charger time ``booked``."""
+
+    intervals: np.ndarray
+    users: np.ndarray = np.zeros(0, int)
+    times: np.ndarray = np.zeros(0, np.int64)
+    booked: int = 0
+    price: float = 0.0
+
+
+class PooledSchedule:
+    """A flow as good as that of :class:`Schedule`, found over pools of intervals. At first each hour is one pool.
+
+    A pool limits only the total of each session and that of all, so the best flow into pools is at least as good as
+    any real plan. It is a real plan if the sessions can take turns within every pool. A pool in which they cannot is
+    split into its overbooked intervals and the rest, and the flow is repaired, until no such pool is left.
+
+    Searches go from pool to pool, each step by the session that is cheapest to move. One more node, the *outside*,
+    takes the pools' booked time and the sessions' unplaced time.
+    """
+
+    def __init__(self, lengths: np.ndarray, rates: np.ndarray, hours: np.ndarray, chargers: int, stays: list[tuple]):
+        """``stays`` are as for :meth:`Schedule.add`. ``hours`` rise, and the intervals of one share a rate."""
+        self._lengths, self._interval_rates, self._hours, self._chargers = lengths, rates, hours, max(chargers, 0)
+        self._firsts, self._ends, self._powers, self._unplaced = map(np.array, zip(*stays))
+        arrivals, departures = (np.bincount(at, minlength=len(lengths) + 1) for at in (self._firsts, self._ends))
+        self._usable = lengths * np.minimum((arrivals - departures).cumsum()[:-1], self._chargers)
+        parked = defaultdict(list)
+        for session, (first, end, *_) in enumerate(stays):
+            for hour in range(hours[first], hours[end - 1] + 1):
+                parked[hour].append(session)
+        self._parked = {hour: np.array(parked[hour], int) for hour in np.unique(hours).tolist()}
+        self._lay_out([*map(_Pool, np.split(np.arange(len(hours)), np.flatnonzero(np.diff(hours)) + 1))])
+
+    def solve(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each session, the hours of the pools in its stay and its time in each."""
+        # Any order gives an optimum. In this one, a session seldom displaces an earlier one or splits a pool.
+        for session in np.lexsort((self._firsts - self._ends, -self._powers.round(12))).tolist():
+            self._add(session)
+        while self._split_overbooked():
+            self._settle(np.flatnonzero(self._excess > 0))
+        stays = zip(self._base, self._low, self._high)
+        return [(self._pool_hours[low:high], self._use[base + low : base + high]) for base, low, high in stays]
+
+    def _lay_out(self, pools: list[_Pool]) -> None:
+        """A session's use of a pool, and its room for more there, stand at its ``_base`` plus the pool's number."""
+        self._pools, self._outside, leading = pools, len(pools), [pool.intervals[0] for pool in pools]
+        self._pool_hours, self._rates = self._hours[leading], self._interval_rates[leading]
+        self._low = np.searchsorted(self._pool_hours, self._hours[self._firsts])
+        self._high = np.searchsorted(self._pool_hours, self._hours[self._ends - 1], "right")
+        self._base = (self._high - self._low).cumsum() - self._high
+        self._use, self._room = np.zeros((2, (self._high - self._low).sum()), np.int64)
+        for number, pool in enumerate(pools):
+            sessions = self._parked[self._pool_hours[number]]
+            arrives, leaves = self._within(pool.intervals, sessions)
+            self._room[self._base[sessions] + number] = leaves - arrives
+            self._use[self._base[pool.users] + number] = pool.times
+        self._room -= self._use
+        self._booked = np.array([pool.booked for pool in pools], np.int64)
+        self._free = np.array([self._usable[pool.intervals].sum() for pool in pools]) - self._booked
+        self._excess = np.array([*(pool.times.sum() - pool.booked for pool in pools), 0])
+        self._prices = np.array([*(pool.price for pool in pools), 0])
+        self._changed = self._excess != 0
+        self._known_exits: dict[int, tuple] = {}
+        self._entry_costs, self._entrants = np.zeros(len(pools)), np.zeros(len(pools), int)
+        self._is_stale = np.ones(len(pools), bool)
+
+    def _within(self, intervals: np.ndarray, sessions: np.ndarray) -> np.ndarray:
+        """When sessions arrive and leave, by a clock that runs only during some intervals."""
+        clock = np.append(0, self._lengths[intervals].cumsum())
+        return clock[np.searchsorted(intervals, [self._firsts[sessions], self._ends[sessions]])]
+
+    def _users(self, pool: int) -> np.ndarray:
+        sessions = self._parked[self._pool_hours[pool]]
+        return sessions[self._use[self._base[sessions] + pool] > 0]
+
+    def _add(self, session: int) -> None:
+        """Give a session what is cheapest at the present prices, and then make room for it."""
+        pools = np.arange(self._low[session], self._high[session])
+        costs = self._powers[session] * (self._rates[pools] - _UNPLACED_RATE) + self._prices[pools]
+        pools = pools[costs.argsort(kind="stable")[: np.count_nonzero(costs < 0)]]
+        for pool in pools.tolist():
+            if amount := self._movable(self._outside, pool, session):
+                self._move(self._outside, pool, session, amount)
+        self._settle(pools)
+
+    def _settle(self, nodes: np.ndarray) -> None:
+        for node in nodes.tolist():
+            while self._excess[node] > 0:
+                steps = self._cheapest_steps(node)
+                amount = min(self._excess[node], -self._excess[steps[0][1]], *(self._movable(*step) for step in steps))
+                for step in steps:
+                    self._move(*step, amount)
+
+    def _movable(self, source: int, target: int, session: int) -> int:
+        if session == _NOBODY:
+            return self._free[source] if target == self._outside else self._booked[target]
+        held = self._unplaced[session] if source == self._outside else self._use[self._base[session] + source]
+        return held if target == self._outside else min(held, self._room[self._base[session] + target])
+
+    def _move(self, source: int, target: int, session: int, amount: int) -> None:
+        """Move time of a session. Without one, a step to the outside books charger time and one from it frees some."""
+        for node, gain in ((source, -amount), (target, amount)):
+            self._excess[node] += gain
+            self._known_exits.pop(node, None)
+            if session == _NOBODY:
+                if node != self._outside:
+                    self._booked[node] -= gain
+                    self._free[node] += gain
+                    self._is_stale[node] = True
+            elif node == self._outside:
+                self._unplaced[session] += gain
+                self._is_stale[self._low[session] : self._high[session]] = True
+            else:
+                self._use[self._base[session] + node] += gain
+                self._room[self._base[session] + node] -= gain
+                self._changed[node] = self._is_stale[node] = True
+        if session != _NOBODY:
+            base, low, high = self._base[session], self._low[session], self._high[session]
+            for pool in (low + self._use[base + low : base + high].nonzero()[0]).tolist():
+                self._known_exits.pop(pool, None)
+
+    def _exits(self, pool: int) -> tuple[slice, np.ndarray, np.ndarray, float, int]:
+        """The pools that a pool's users can move to with the least cost and its session, and the same for outside."""
+        if pool not in self._known_exits:
+            users, exits = self._users(pool), (slice(0, 0), np.zeros(0), np.zeros(0, int), np.inf, _NOBODY)
+            if len(users):
+                near, powers = slice(self._low[users].min(), self._high[users].max()), self._powers[users]
+                pools = np.arange(near.start, near.stop)
+                in_stay = (self._low[users, None] <= pools) & (pools < self._high[users, None])
+                has_room = in_stay & (self._room.take(self._base[users, None] + pools, mode="clip") > 0)
+                costs = np.where(has_room, powers[:, None] * (self._rates[near] - self._rates[pool]), np.inf)
+                unplaced = powers.min() * (_UNPLACED_RATE - self._rates[pool]), users[powers.argmin()]
+                exits = near, costs.min(0), users[costs.argmin(0)], *unplaced
+            self._known_exits[pool] = (*exits[:3], 0.0, _NOBODY) if self._free[pool] else exits
+        return self._known_exits[pool]
+
+    def _entries(self) -> tuple[slice, np.ndarray, np.ndarray, float, int]:
+        """The exits of the outside: into each pool by the strongest session with unplaced time, or by a booking."""
+        for pool in np.flatnonzero(self._is_stale).tolist():
+            sessions = self._parked[self._pool_hours[pool]]
+            waiting = sessions[(self._unplaced[sessions] > 0) & (self._room[self._base[sessions] + pool] > 0)]
+            if len(waiting):
+                self._entrants[pool] = strongest = waiting[self._powers[waiting].argmax()]
+                self._entry_costs[pool] = self._powers[strongest] * (self._rates[pool] - _UNPLACED_RATE)
+            else:
+                self._entrants[pool], self._entry_costs[pool] = _NOBODY, 0 if self._booked[pool] else np.inf
+        self._is_stale[:] = False
+        return slice(0, self._outside), self._entry_costs, self._entrants, np.inf, _NOBODY
+
+    def _cheapest_steps(self, start: int) -> list[tuple[int, int, int]]:
+        """Dijkstra's path to the nearest node that lacks time, as source, target and session, last step first.
+
+        Each step costs the tolerance on top, so that of equally cheap paths a short one is taken.
+        """
+        outside, prices, exits = self._outside, self._prices, {}
+        distances, frontier = np.full((2, outside + 1), np.inf)
+        sources, node, distances[start] = np.empty(outside + 1, int), start, 0
+        while self._excess[node] >= 0:
+            near, costs, _, leaving, _ = exits[node] = self._entries() if node == outside else self._exits(node)
+            so_far, frontier[node] = distances[node], np.inf
+            offset = so_far - prices[node] + _TOLERANCE
+            offers = np.maximum(costs + prices[near] + offset, so_far)
+            better = (offers < distances[near]).nonzero()[0]
+            distances[near][better] = frontier[near][better] = offers[better]
+            sources[near][better] = node
+            if (offer := max(leaving + offset, so_far)) < distances[outside]:
+                distances[outside], frontier[outside], sources[outside] = offer, offer, node
+            node = int(frontier.argmin())
+            if self._excess[outside] < 0 and frontier[outside] == frontier[node]:
+                node = outside
+        prices += np.maximum(distances[node] - distances, 0)
+        prices -= prices[outside]
+        steps = []
+        while node != start:
+            near, _, movers, _, leaver = exits[source := int(sources[node])]
+            steps.append((source, node, leaver if node == outside else movers[node - near.start]))
+            node = source
+        return steps
+
+    def _split_overbooked(self) -> bool:
+        """Split the pools whose users cannot take turns, and tell whether there were any."""
+        pools = []
+        for number, pool in enumerate(self._pools):
+            users = self._users(number)
+            times = self._use[self._base[users] + number]
+            filled = _Pool(pool.intervals, users, times, self._booked[number], self._prices[number])
+            pools += self._parts(filled) if self._changed[number] else [filled]
+        if is_split := len(pools) > len(self._pools):
+            self._lay_out(pools)
+        return is_split
+
+    def _parts(self, pool: _Pool) -> list[_Pool]:
+        """The pool itself if its users can take turns. If not, what does not fit stays in the overbooked part."""
+        if len(pool.users) <= self._chargers:
+            return [pool]
+        stays, clock = self._within(pool.intervals, pool.users), self._lengths[pool.intervals].cumsum()
+        if len(cuts := np.union1d(stays, [0, clock[-1]])) == 2:
+            return [pool]
+        (firsts, ends), trial = np.searchsorted(cuts, stays), Schedule(np.diff(cuts), 0.0 * cuts[1:], self._chargers)
+        order = np.lexsort((-pool.times, ends - firsts))
+        for user in order:
+            trial.add(firsts[user], ends[user], 1.0, pool.times[user])
+        if not (is_over := trial.overbooked()).any():
+            return [pool]
+        spared = np.array([use[~is_over[firsts[user] : ends[user]]].sum() for user, use in zip(order, trial.use)])
+        is_crowded, users = is_over[np.searchsorted(cuts, clock) - 1], pool.users[order]
+        full = self._usable[pool.intervals[is_crowded]].sum()
+        return [
+            _Pool(pool.intervals[is_crowded], users, pool.times[order] - spared, full, pool.price),
+            _Pool(pool.intervals[~is_crowded], users, spared, pool.booked - full, pool.price),
+        ]
+
+
 def _by_hour(hours: np.ndarray, times: np.ndarray) -> list[tuple[int, float]]:
     totals = np.bincount(hours - hours[0], times)
     return [(hours[0] + later, totals[later]) for later in np.flatnonzero(totals)]
 
 
+def _cheapest_times(
+    lengths: np.ndarray, rates: np.ndarray, hours: np.ndarray, chargers: int, stays: list[tuple]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    if len(stays) > _FEW_STAYS:
+        return PooledSchedule(lengths, rates, hours, chargers, stays).solve()
+    schedule = Schedule(lengths, rates, chargers)
+    for stay in stays:
+        schedule.add(*stay)
+    return [(hours[first:end], use) for (first, end, *_), use in zip(stays, schedule.use)]
+
+
 def plan_group(stays: pd.DataFrame, week: pd.DataFrame) -> pd.DataFrame:
     """Each stay's energy per hour. ``week`` has the known rates by ``hour_of_week``, which counts from the epoch."""
     stays = stays.sort_values(["power_kw", "leaves", "start_event_id"], ascending=[False, True, True])
-    hours = np.arange(stays["arrives"].min() // _HOUR + 1, stays["leaves"].max() // _HOUR + 1) * _HOUR
-    cuts = np.unique(np.concatenate([stays["arrives"], stays["leaves"], hours]))
-    rates = np.full(HOURS_PER_WEEK, _UNKNOWN_RATE)
+    hour_starts = np.arange(stays["arrives"].min() // _HOUR + 1, stays["leaves"].max() // _HOUR + 1) * _HOUR
+    cuts = np.unique(np.concatenate([stays["arrives"], stays["leaves"], hour_starts]))
+    rates, hours = np.full(HOURS_PER_WEEK, _UNKNOWN_RATE), cuts[:-1] // _HOUR
     rates[week["hour_of_week"].to_numpy(int)] = week["rate"] / (week["rate"].abs().max() or 1)
-    schedule = Schedule(np.diff(cuts), rates[cuts[:-1] // _HOUR % HOURS_PER_WEEK], int(stays["charger_count"].iloc[0]))
     needed = [max(1, int(time)) for time in stays["needed_kwh"] / stays["power_kw"] * _HOUR + 1e-3]
     firsts, ends = np.searchsorted(cuts, [stays["arrives"], stays["leaves"]]).tolist()
-    for stay in zip(firsts, ends, stays["power_kw"] / stays["power_kw"].max(), needed):
-        schedule.add(*stay)
-    sessions = zip(stays["start_event_id"], stays["needed_kwh"], needed, firsts, schedule.use)
+    wishes = list(zip(firsts, ends, stays["power_kw"] / stays["power_kw"].max(), needed))
+    chargers = int(stays["charger_count"].iloc[0])
+    times = _cheapest_times(np.diff(cuts), rates[hours % HOURS_PER_WEEK], hours, chargers, wishes)
     planned = [
         (name, hour, kwh * time / whole)
-        for name, kwh, whole, first, use in sessions
-        for hour, time in _by_hour(cuts[first : first + len(use)] // _HOUR, use)
+        for name, kwh, whole, own in zip(stays["start_event_id"], stays["needed_kwh"], needed, times)
+        for hour, time in _by_hour(*own)
     ]
     return pd.DataFrame(planned, columns=["start_event_id", "hour", "kwh"])

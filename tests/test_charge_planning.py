@@ -6,6 +6,7 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,6 +82,41 @@ def test_the_flow_equals_a_brute_force_optimum(sessions, intervals, chargers):
     assert (sum(energy for energy, _ in drawn), sum(energy * rate for energy, rate in drawn)) == expected
 
 
+@pytest.mark.parametrize("seed", range(60))
+def test_the_pooled_flow_is_as_good_as_the_plain_one(seed):
+    draw = np.random.default_rng(seed)
+    hours, lengths = np.arange(6).repeat(draw.integers(1, 9, 6)), draw.integers(1, 30, 48)
+    lengths, rates, chargers = lengths[: len(hours)], draw.integers(-2, 8, 6)[hours] / 8, seed % 5
+    spans = [sorted(draw.choice(len(hours) + 1, 2, replace=False)) for _ in range(draw.integers(1, 40))]
+    stays = [(first, end, draw.integers(1, 9) / 8, draw.integers(1, 120)) for first, end in spans]
+    plain = charger_flow.Schedule(lengths, rates, chargers)
+    for stay in stays:
+        plain.add(*stay)
+
+    def outcome(plan):
+        drawn = [(stay[2] * use, rates[hours.searchsorted(when)]) for stay, (when, use) in zip(stays, plan)]
+        return sum(energy.sum() for energy, _ in drawn), sum(energy @ rate for energy, rate in drawn)
+
+    pooled = charger_flow.PooledSchedule(lengths, rates, hours, chargers, stays).solve()
+    assert outcome(pooled) == outcome((hours[stay[0] : stay[1]], use) for stay, use in zip(stays, plain.use))
+
+
+def test_a_crowded_depot_is_filled_without_following_each_stay_through_all_its_intervals(monkeypatch):
+    hour, draw, add = 3_600_000_000, np.random.default_rng(0), charger_flow.Schedule.add
+
+    def add_if_short(schedule, first, end, *wish):
+        assert end - first < 100
+        add(schedule, first, end, *wish)
+
+    monkeypatch.setattr(charger_flow.Schedule, "add", add_if_short)
+    arrives = draw.integers(0, 48 * hour, 2_000)
+    stays = pd.DataFrame({"arrives": arrives, "leaves": arrives + draw.integers(hour, 20 * hour, 2_000)})
+    stays = stays.assign(start_event_id=stays.index.astype(str), charger_count=5, power_kw=100.0, needed_kwh=60.0)
+    plan = charger_flow.plan_group(stays, pd.DataFrame({"hour_of_week": range(168), "rate": draw.random(168)}))
+    assert plan.groupby("hour")["kwh"].sum().loc[1:48].tolist() == pytest.approx([500] * 48)
+    assert plan.groupby("start_event_id")["kwh"].sum().max() == pytest.approx(60)
+
+
 def test_a_long_queue_takes_no_more_steps_than_a_short_one(spark, plan, monkeypatch):
     steps, materialize = [], charge_planning.materialize
     monkeypatch.setattr(charge_planning, "materialize", lambda rows: steps.append(1) or materialize(rows))
