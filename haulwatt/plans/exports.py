@@ -21,7 +21,7 @@ from haulwatt.plans.reporting import report
 from haulwatt.plans.staging import write_drop
 from haulwatt.sources import schemas
 from haulwatt.sources.paths import Location
-from haulwatt.sources.records import accepted, field, to_json_lines, with_fields, with_record
+from haulwatt.sources.records import accepted, field, line_file_options, to_json_lines, with_fields, with_record
 from haulwatt.sources.tables import Table
 from haulwatt.sources.topic import Topic
 from haulwatt.sources.warehouse import Warehouse
@@ -33,20 +33,21 @@ MAX_TEST_BATCH = 25
 
 
 class _Output(NamedTuple):
-    """An archive output: the stage that owns it, the column it is ordered by, and what a row is about."""
+    """An archive output: the stage that owns it, its source, the column it is ordered by, and what a row is about."""
 
     stage: str
+    table: str
     time: str
     subject: str = "vehicle_id"
 
 
 _OUTPUTS = {
-    "daily_rollup": _Output("rollup", "report_date"),
-    "truck_pings": _Output("pings", "ts"),
-    "pod_pings": _Output("pings", "ts"),
-    "shipments": _Output("pings", "dispatched_at"),
-    "handoff": _Output("pings", "ts"),
-    "weather_hourly": _Output("weather", "observed_at", "region"),
+    "daily_rollup": _Output("rollup", "vehicle_days", "report_date"),
+    "truck_pings": _Output("pings", "telemetry", "ts"),
+    "pod_pings": _Output("pings", "telemetry", "ts"),
+    "shipments": _Output("pings", "legs", "dispatched_at"),
+    "handoff": _Output("pings", "telemetry", "ts"),
+    "weather_hourly": _Output("weather", "weather_hours", "observed_at", "region"),
 }
 
 # The stages that each choice runs. Pings are of little use without their weather.
@@ -74,12 +75,13 @@ def _archive_rows(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse["telemetry"].where(F.col("vehicle_type") == family).distinct()
 
 
-def _write_output(warehouse: Warehouse, folder: Location, name: str) -> DataFrame:
+def _write_output(warehouse: Warehouse, folder: Location, name: str, compression: str | None) -> DataFrame:
     """Write one output in time order, and measure it by reading it back."""
     output = _OUTPUTS[name]
     rows = _archive_rows(warehouse, name)
     ordered = rows.orderBy(output.time, rows.columns[0])
-    lines = Table(folder / name).publish(to_json_lines(ordered), file_format="text")
+    options = line_file_options(warehouse[output.table], compression)
+    lines = Table(folder / name).publish(to_json_lines(ordered), file_format="text", **options)
     at = F.coalesce(json.read_as(field(output.time), "timestamp"), midnight(json.read_as(field(output.time), "date")))
     found = with_record(lines, "line_text", output.subject, output.time).select(
         field(output.subject).alias("subject"), at.alias("at"), feeds.line_bytes("line_text").alias("size")
@@ -96,7 +98,12 @@ def _write_output(warehouse: Warehouse, folder: Location, name: str) -> DataFram
 
 
 def rebuild_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stage: str = "all", with_drop: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stage: str = "all",
+    with_drop: bool = False,
+    compression: str | None = None,
 ) -> DataFrame:
     """Write the archive as JSON lines in time order, in one ``stage`` (rollup, pings or weather) or in all.
 
@@ -105,6 +112,8 @@ def rebuild_history(
 
     The outputs keep the tables' column names. ``with_drop`` also writes the archive as ``drop``, in the format of
     the source files, which the load jobs and ``stage_manifest_tables`` read.
+
+    The outputs of large tables are gzipped, unless ``compression`` (gzip or none) decides for all.
     """
     if stage not in _STAGES:
         raise ValueError(f"stage must be one of {list(_STAGES)}, not {stage!r}")
@@ -113,12 +122,12 @@ def rebuild_history(
     if stage == "pings" and not rollup_state.exists():
         _log.warning("no rollup state in %s: run the rollup stage for the history to join up", folder.path)
     names = [name for name, output in _OUTPUTS.items() if output.stage in _STAGES[stage]]
-    measures = concurrently(spark, (partial(_write_output, warehouse, folder, name) for name in names))
+    measures = concurrently(spark, (partial(_write_output, warehouse, folder, name, compression) for name in names))
     if "rollup" in _STAGES[stage]:
         readings = (name for name in schemas.VEHICLE_DAYS if name not in history.VEHICLE_DAY)
         rollup_state.publish(history.latest_snapshots(warehouse["vehicle_days"], *readings))
     if with_drop:
-        Table(folder / "drop").publish_files(partial(write_drop, warehouse))
+        Table(folder / "drop").publish_files(partial(write_drop, warehouse, compression=compression))
     return report(folder, f"{stage}_stage_report", stack(measures)).drop("byte_count")
 
 

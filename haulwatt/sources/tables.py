@@ -64,10 +64,12 @@ class Table:
         """The current version. The result stays readable when the table is replaced."""
         return self._scan(self._current())
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
-        """Replace the table and return the rows as read back from it."""
+    def publish(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **options: str | int
+    ) -> DataFrame:
+        """Replace the table and return the rows as read back from it. ``options`` go to Spark's writer."""
         version = Version(self._current().number + 1, rows.schema.json())
-        folder = self._write(rows, partition_by, file_format)
+        folder = self._write(rows, partition_by, file_format, **options)
         # A partitioned write without rows leaves no folders from which to read the partition columns.
         if not partition_by or any("=" in name for name in (self.location / folder).names()):
             version = Version(version.number, version.schema, {"all": folder}, file_format, bool(partition_by))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from haulwatt.plans import staging
 from haulwatt.sources.paths import Location
-from haulwatt.streaming import ordering
+from haulwatt.streaming import board, ordering
 from haulwatt.streaming.replay import Replay
 from haulwatt.streaming.sinks import each_batch
 from tests.awkward_fleet import MAKERS
@@ -79,3 +79,10 @@ def test_a_large_archive_is_compressed_and_comes_back_unchanged(spark, large_dir
     result = staging.archive_round_trip(spark, large_dir, out_dir)
     assert values(result, "table_name", "row_count", "changed_count") == [("legs", MANY, 0), ("telemetry", MANY, 0)]
     assert len(unzipped_lines(spark, out_dir, "archive", "truck_pings.ndjson")) == MANY
+
+
+def test_the_board_starts_from_a_large_history_that_is_compressed(spark, large_dir, out_dir):
+    result = board.stream_live_fleet_board(spark, large_dir, out_dir)
+    assert values(result, "state_from", "last_ts", "dispatch_id") == [("handoff", at(MANY - 1), f"L{MANY - 1}")]
+    for name in ("truck_pings", "shipments"):
+        assert len(unzipped_lines(spark, out_dir, f"history/{name}")) == MANY
