@@ -63,23 +63,21 @@ _GRAINS = {"all": ("telemetry", "shipment", "rollup"), "pings": ("telemetry", "s
 
 
 def _archive_rows(warehouse: Warehouse, name: str) -> DataFrame:
-    if name == "daily_rollup":
-        return warehouse["vehicle_days"].distinct()
-    if name == "shipments":
-        return warehouse["legs"]
-    if name == "weather_hourly":
-        return warehouse["weather_hours"].distinct()
+    """An output's rows in time order. Copies meet in the shuffle that sorts them, and are dropped there."""
+    rows = warehouse[_OUTPUTS[name].table]
     if name == "handoff":
-        return last_messages(warehouse["telemetry"], *schemas.TELEMETRY)
-    family = TRUCK if name == "truck_pings" else POD
-    return warehouse["telemetry"].where(F.col("vehicle_type") == family).distinct()
+        rows = last_messages(rows, *schemas.TELEMETRY)
+    elif name in ("truck_pings", "pod_pings"):
+        rows = rows.where(F.col("vehicle_type") == (TRUCK if name == "truck_pings" else POD))
+    order = _OUTPUTS[name].time, rows.columns[0]
+    if name not in ("handoff", "shipments"):
+        rows = rows.repartitionByRange(*order).distinct()
+    return rows.orderBy(*order)
 
 
 def _write_output(warehouse: Warehouse, folder: Location, name: str, compression: str | None) -> DataFrame:
     """Write one output in time order, and measure it by reading it back."""
-    output = _OUTPUTS[name]
-    rows = _archive_rows(warehouse, name)
-    ordered = rows.orderBy(output.time, rows.columns[0])
+    output, ordered = _OUTPUTS[name], _archive_rows(warehouse, name)
     options = line_file_options(warehouse[output.table], compression)
     lines = Table(folder / name).publish(to_json_lines(ordered), file_format="text", **options)
     at = F.coalesce(json.read_as(field(output.time), "timestamp"), midnight(json.read_as(field(output.time), "date")))

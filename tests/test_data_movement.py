@@ -1,13 +1,14 @@
 """How often jobs shuffle their widest columns, and how compactly they store them."""
 
 import gzip
+import json
 import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from haulwatt.plans import staging
+from haulwatt.plans import exports, staging
 from haulwatt.sources.paths import Location
 from haulwatt.streaming import board, ordering
 from haulwatt.streaming.replay import Replay
@@ -86,3 +87,12 @@ def test_the_board_starts_from_a_large_history_that_is_compressed(spark, large_d
     assert values(result, "state_from", "last_ts", "dispatch_id") == [("handoff", at(MANY - 1), f"L{MANY - 1}")]
     for name in ("truck_pings", "shipments"):
         assert len(unzipped_lines(spark, out_dir, f"history/{name}")) == MANY
+
+
+def test_one_shuffle_sorts_each_familys_history_and_drops_its_copies(spark, large_dir, out_dir, shuffles_of):
+    exports.rebuild_history(spark, large_dir, out_dir, stage="pings")
+    # The third sorts the hand-off, which has one row per vehicle.
+    assert shuffles_of("battery_temp_c") == 3
+    pings = [json.loads(line) for line in unzipped_lines(spark, out_dir, "truck_pings")]
+    expected = [(f"{at(second):%Y-%m-%dT%H:%M:%SZ}", "Åsa") for second in range(MANY)]
+    assert [(row["ts"], row["driver_id"]) for row in pings] == expected
