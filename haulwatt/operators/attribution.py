@@ -10,7 +10,14 @@ from haulwatt.functions.energy import CHARGE_EFFICIENCY
 from haulwatt.functions.geo import great_circle_km, whole_metres
 from haulwatt.functions.message import is_driving
 from haulwatt.operators.charging import CHARGE_READINGS, draws_power, mean_intensity
-from haulwatt.operators.messages import BY_VEHICLE, COUNTER_COLUMNS, MESSAGE_ORDER, distinct_messages, step_measures
+from haulwatt.operators.messages import (
+    COUNTER_COLUMNS,
+    MESSAGE_ORDER,
+    RAW_BY_VEHICLE,
+    distinct_messages,
+    narrow,
+    step_measures,
+)
 from haulwatt.operators.rows import overall, stack
 from haulwatt.operators.series import Measure, Series
 from haulwatt.sources.workspace import materialize
@@ -46,8 +53,8 @@ def _leg_intervals(telemetry: DataFrame, legs: DataFrame, *columns: str) -> Data
     """The valid intervals, each with the ``dispatch_id`` that :func:`with_current_leg` would give it, from one sort."""
     no_event = F.lit(None).cast("string").alias("event_id")
     dispatches = legs.select("vehicle_id", F.col("dispatched_at").alias("ts"), no_event, _leg())
-    messages = distinct_messages(telemetry, *COUNTER_COLUMNS, *columns)
-    paired = BY_VEHICLE.with_next_and_latest(messages, dispatches, "_leg", *COUNTER_COLUMNS)
+    messages = narrow(telemetry, *COUNTER_COLUMNS, *columns)
+    paired = RAW_BY_VEHICLE.with_next_and_latest(messages, dispatches, "_leg", *COUNTER_COLUMNS)
     return paired.withColumns({**step_measures(), "dispatch_id": _leg_under_way()["dispatch_id"]}).where("is_valid")
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions import json
-from haulwatt.functions.clock import iso_text, period_start
+from haulwatt.functions.clock import iso_text, period_start, utc_date
 from haulwatt.functions.message import ARCHIVE_FEED, POD, ROLLUP_FEED, sensor_defects
 from haulwatt.operators.ledger import SHIPMENT_MESSAGE
 from haulwatt.operators.messages import IDENTITY, message_schema
-from haulwatt.operators.rows import first_per, stack
+from haulwatt.operators.rows import HOME, first_per, gathered_by_day, stack
 from haulwatt.sources.records import (
     REASONS,
     accepted,
@@ -142,12 +142,13 @@ def merge_copies(telemetry: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per ``event_id`` out of stored rows and :func:`incoming_copies`, with ``loaded_from`` and ``copy_count``.
 
     The vehicle's own archive is trusted over the live feed. After that, what is stored stays, a
-    file goes before the hub, and the earliest copy wins.
+    file goes before the hub, and the earliest copy wins. The result is gathered by UTC day.
     """
     copies = stack([telemetry.select(*TELEMETRY, F.lit("stored").alias("loaded_from")), incoming])
     place = F.array_position(F.lit(["stored", "file", "hub"]), F.col("loaded_from"))
     preference = [~F.col("ingested_by").eqNullSafe(ARCHIVE_FEED), place, "line_id", "sequence_number"]
-    merged = first_per(copies, ["event_id"], preference, copy_count=F.count("*"))
+    gathered = gathered_by_day(copies, ["event_id"], utc_date("ts"), "vehicle_id")
+    merged = first_per(gathered, [HOME, "event_id"], preference, copy_count=F.count("*"))
     return merged.select(*TELEMETRY, "loaded_from", "copy_count")
 
 

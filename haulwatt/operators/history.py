@@ -12,7 +12,7 @@ from haulwatt.functions.clock import utc_date
 from haulwatt.functions.columns import as_column, is_true
 from haulwatt.functions.energy import effective_capacity_kwh, is_fast, payload_kg
 from haulwatt.functions.message import ROLLUP_FEED
-from haulwatt.operators.messages import BY_VEHICLE, MESSAGE_ORDER, distinct_messages
+from haulwatt.operators.messages import MESSAGE_ORDER, RAW_BY_VEHICLE, narrow
 from haulwatt.operators.rows import last_per, stack
 from haulwatt.operators.vehicles import with_battery_specs
 from haulwatt.sources.schemas import VEHICLE_DAYS
@@ -60,7 +60,7 @@ def rollup_candidates(telemetry: DataFrame) -> DataFrame:
 def roll_up(telemetry: DataFrame) -> DataFrame:
     """Each vehicle's end-of-day readings, and the ``sessions`` and ``fast_sessions`` that it started that day."""
     columns = ("report_date", *END_OF_DAY, "charge_session_id", "charge_power_kw")
-    paired = BY_VEHICLE.with_previous(distinct_messages(rollup_candidates(telemetry), *columns), "charge_session_id")
+    paired = RAW_BY_VEHICLE.with_previous(narrow(rollup_candidates(telemetry), *columns), "charge_session_id")
     session = F.col("charge_session_id")
     plugs_in = session.isNotNull() & ~session.eqNullSafe(F.col("previous.charge_session_id"))
     started = {"sessions": F.count_if(plugs_in), "fast_sessions": F.count_if(plugs_in & is_fast("charge_power_kw"))}

@@ -24,6 +24,7 @@ COUNTER_COLUMNS = ("ingested_by", "cumulative_distance_km", "cumulative_energy_k
 # Several messages can share a second, so the id breaks ties.
 MESSAGE_ORDER = ("ts", "event_id")
 BY_VEHICLE = Series(["vehicle_id"], MESSAGE_ORDER)
+RAW_BY_VEHICLE = Series(["vehicle_id"], MESSAGE_ORDER, has_copies=True)
 
 
 def message_schema(*columns: str) -> Schema:

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -60,12 +62,14 @@ class Measure(NamedTuple):
 class Series:
     """The rows of each ``keys`` value, in ``order``. No two rows may share both keys and order.
 
-    One row in ``sample_one_in`` competes to be a cut point.
+    One row in ``sample_one_in`` competes to be a cut point. If the series ``has_copies``, the methods that find
+    neighbours keep one of all equal rows. Their own sort brings those together, which saves a shuffle.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     sample_one_in: int = 128
+    has_copies: bool = False
 
     def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the struct ``next``: the order columns and ``columns`` of the following row, or null."""
@@ -85,15 +89,20 @@ class Series:
         located = self._located(marks, cuts)
         carried = _carried_in(_of_cut_keys(located), {mark: Measure(F.max, F.col(mark))})
         both = stack([self._overlapping(rows, cuts), located.select(*marks.columns, _SEGMENT)])
-        row = F.when(F.col("_right").isNotNull(), F.struct(*dict.fromkeys([*self.order, *columns])))
-        window = self._within_segment()
+        fields, rest = list(dict.fromkeys([*self.order, *columns])), self._compared(rows)
+        row = F.when(F.col("_right").isNotNull(), F.struct(*dict.fromkeys([*fields, *rest])))
+        window = self._within_segment(*rest)
         found = {"next": F.expr("lead(_row) IGNORE NULLS").over(window), mark: F.max(mark).over(_earlier(window))}
+        is_copy = F.col("next").eqNullSafe(F.col("_row")) if self.has_copies else F.lit(False)
+        following = F.when(F.col("next").isNotNull(), F.struct(*(F.col("next")[name].alias(name) for name in fields)))
         return (
-            both.withColumn("_row", row)
-            .withColumns({**found, _KEY: F.struct(*self.keys)})
-            .where(F.col(_SEGMENT) == F.col("_right"))
+            both.repartition(*self.keys, _SEGMENT)
+            .withColumn("_row", row)
+            .withColumns(found)
+            .where((F.col(_SEGMENT) == F.col("_right")) & ~is_copy)
+            .withColumn(_KEY, F.struct(*self.keys))
             .join(F.broadcast(carried), [_KEY, _SEGMENT], "left")
-            .select(*rows.columns, "next", F.greatest(mark, f"_carried_{mark}").alias(mark))
+            .select(*rows.columns, following.alias("next"), F.greatest(mark, f"_carried_{mark}").alias(mark))
         )
 
     def with_earlier(self, rows: DataFrame, **measures: Measure) -> DataFrame:
@@ -163,6 +172,10 @@ class Series:
     def _within_segment(self, *then: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SEGMENT).orderBy(*self.order, *then)
 
+    def _compared(self, rows: DataFrame) -> list[str]:
+        """The columns beside keys and order by which copies are known, if there can be any."""
+        return [name for name in rows.columns if self.has_copies and name not in (*self.keys, *self.order)]
+
     def _cut_points(self, placed: DataFrame, most_cuts: int) -> DataFrame:
         """One row per heavy key, with its sorted cut points. Each slot of the sample keeps its lowest hash."""
         draw = F.xxhash64(*self.keys, *self.order)
@@ -204,13 +217,17 @@ class Series:
     def _with_neighbour(self, rows: DataFrame, columns: Sequence[str], forward: bool) -> DataFrame:
         overlapping = self._overlapping(rows)
         name, shift, own_side = ("next", F.lead, "_right") if forward else ("previous", F.lag, "_left")
-        fields = list(dict.fromkeys([*self.order, *columns]))
-        window = self._within_segment()
-        neighbour = F.struct(*(shift(column).over(window).alias(column) for column in fields))
+        fields, rest = list(dict.fromkeys([*self.order, *columns])), self._compared(rows)
+        window = self._within_segment(*rest)
+        shifted = {f"_other_{column}": shift(column).over(window) for column in (*fields, *rest, _SEGMENT)}
+        is_equal = (F.col(column).eqNullSafe(F.col(f"_other_{column}")) for column in (*self.order, *rest, _SEGMENT))
+        is_copy = reduce(and_, is_equal) if self.has_copies else F.lit(False)
+        neighbour = F.struct(*(F.col(f"_other_{column}").alias(column) for column in fields))
         return (
-            overlapping.withColumn(name, F.when(shift(_SEGMENT).over(window).isNotNull(), neighbour))
-            .where(F.col(_SEGMENT) == F.col(own_side))
-            .drop("_left", "_right")
+            overlapping.withColumns(shifted)
+            .where((F.col(_SEGMENT) == F.col(own_side)) & ~is_copy)
+            .withColumn(name, F.when(F.col(f"_other_{_SEGMENT}").isNotNull(), neighbour))
+            .drop("_left", "_right", *shifted)
         )
 
     def _with_earlier(self, rows: DataFrame, measures: dict[str, Measure], contributes: Column) -> DataFrame:

@@ -24,6 +24,7 @@ from haulwatt.sources.records import accepted, screened
 from haulwatt.sources.tables import DailyTable, Table
 from haulwatt.sources.warehouse import (
     PING_FILES,
+    PING_ORDER,
     POD_PING_FILE,
     ROLLUP_FILE,
     SHIPMENT_FILE,
@@ -137,12 +138,12 @@ def unify_telemetry(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     warehouse, table = Warehouse(spark, data_dir), ping_table(output_folder(spark, out_dir) / "telemetry")
     incoming = dialects.incoming_copies(warehouse.lines(*PING_FILES), warehouse.bodies(), warehouse.lookups.dialects())
+    incoming = materialize(incoming)
     if table.location == warehouse.location / "telemetry" and table.exists():
-        incoming = materialize(incoming)
         days = table.days_affected_by(incoming, movable_key=["event_id"])
-        table.replace_days(dialects.merge_copies(table.read_days(days), incoming), days)
+        table.replace_days(dialects.merge_copies(table.read_days(days), incoming), days, PING_ORDER)
     else:
-        table.replace_days(dialects.merge_copies(warehouse["telemetry"], incoming))
+        table.replace_days(dialects.merge_copies(warehouse["telemetry"], incoming), local_order=PING_ORDER)
     return table.read().select(
         "event_id",
         "vehicle_id",

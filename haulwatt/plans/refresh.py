@@ -23,7 +23,7 @@ from haulwatt.sources.drop import packed_lines, read_lines
 from haulwatt.sources.paths import Location
 from haulwatt.sources.records import screened, with_reasons
 from haulwatt.sources.tables import DailyTable, Table, TableGroup
-from haulwatt.sources.warehouse import PING_FILES, ROLLUP_FILE, SHIPMENT_FILE, Warehouse, ping_table
+from haulwatt.sources.warehouse import PING_FILES, PING_ORDER, ROLLUP_FILE, SHIPMENT_FILE, Warehouse, ping_table
 from haulwatt.sources.workspace import concurrently, materialize, output_folder
 
 # Each dashboard's gold table, and how its rows are made.
@@ -68,7 +68,7 @@ def _refresh_telemetry(given: Warehouse, folder: Location, dropped: DataFrame) -
         is_in_place = table.location == given.location / "telemetry" and table.is_split()
         days = table.days_affected_by(incoming, movable_key=["event_id"]) if is_in_place else None
         stored = table.read_days(days) if is_in_place else given["telemetry"]
-        table.replace_days(dialects.merge_copies(stored, incoming).select(*schemas.TELEMETRY), days)
+        table.replace_days(dialects.merge_copies(stored, incoming).select(*schemas.TELEMETRY), days, PING_ORDER)
     return table.read()
 
 

@@ -23,6 +23,9 @@ SHIPMENT_FILE = "shipments.ndjson"
 ROLLUP_FILE = "daily_rollup.ndjson"
 WEATHER_FILE = "weather_hourly.ndjson"
 
+# The order in which stored messages compress best.
+PING_ORDER = ("vehicle_id", "ts")
+
 
 def ping_table(location: Location) -> DailyTable:
     """A table of messages, in folders by UTC day and ``vehicle_type``."""

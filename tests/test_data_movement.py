@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from haulwatt.plans import exports, staging
+from haulwatt.operators import attribution, history
+from haulwatt.plans import exports, refresh, staging
 from haulwatt.sources.paths import Location
+from haulwatt.sources.workspace import materialize
 from haulwatt.streaming import board, ordering
 from haulwatt.streaming.replay import Replay
 from haulwatt.streaming.sinks import each_batch
-from tests.awkward_fleet import MAKERS
-from tests.support import at, leg, packed_documents, ping, published, values, write_warehouse
+from tests.awkward_fleet import MAKERS, as_sent
+from tests.support import at, frame, leg, packed_documents, packed_lines, ping, published, values, write_warehouse
 
 ALIASES = packed_documents({"oem_config.json": {name: {"telemetry_fields": keys} for name, keys in MAKERS.items()}})
 MANY = 26_000
@@ -28,6 +30,11 @@ def large_dir(tmp_path_factory):
     return write_warehouse(folder, telemetry=[*pings[::-1], *pings[:9]], legs=legs, mapping_files=ALIASES)
 
 
+def driven_twice(**more):
+    """Two copies each of three messages, 10 km apart."""
+    return [ping(60 * n, cumulative_distance_km=10.0 * n, **more) for n in range(3)] * 2
+
+
 def unzipped_lines(spark, out_dir, name, part=""):
     (folder,) = published(spark, out_dir, name).folders()
     files = sorted(Path(folder, part).glob("part-*"))
@@ -96,3 +103,22 @@ def test_one_shuffle_sorts_each_familys_history_and_drops_its_copies(spark, larg
     pings = [json.loads(line) for line in unzipped_lines(spark, out_dir, "truck_pings")]
     expected = [(f"{at(second):%Y-%m-%dT%H:%M:%SZ}", "Åsa") for second in range(MANY)]
     assert [(row["ts"], row["driver_id"]) for row in pings] == expected
+
+
+def test_a_refresh_joins_copies_of_different_days_and_stores_messages_by_vehicle(spark, warehouse, out_dir):
+    stored = [ping(9 - n, vehicle_id=f"V{n % 2}") for n in range(6)]
+    live = ping(-86_400, event_id="moved", ingested_by="event_hub_stream")
+    lines = packed_lines({"truck_pings.ndjson": [as_sent(ping(0, event_id="moved"))]})
+    data_dir = warehouse(telemetry=[*stored, *stored, live], archive_lines=lines, mapping_files=ALIASES)
+    refresh.refresh_lakehouse(spark, data_dir, out_dir)
+    merged = published(spark, out_dir, "telemetry").read().selectExpr("vehicle_id", "second(ts)").collect()
+    assert merged == [("V0", 5), ("V0", 7), ("V0", 9), ("V1", 0), ("V1", 4), ("V1", 6), ("V1", 8)]
+
+
+def test_rolling_up_and_metering_drop_copies_in_their_own_sort(spark, shuffles_of):
+    telemetry = frame(spark, "telemetry", driven_twice(charge_session_id="S1"))
+    assert values(materialize(history.roll_up(telemetry)), "sessions") == [1]
+    assert shuffles_of("charge_session_id") == 1
+    metered = materialize(attribution.meter_legs(telemetry, frame(spark, "legs", [leg("L1")])))
+    assert values(metered, "interval_count", "measured_km") == [(2, 20)]
+    assert shuffles_of("cumulative_distance_km") == 1

@@ -144,3 +144,11 @@ def test_rows_of_one_place_share_a_rank_or_give_way_to_the_preferred_one(rows, g
     found = by_row(firsts, "before")
     assert found == {place: rank - 1 or None for place, rank in ranks.items()}
     assert list(found) == sorted(found, key=lambda place: (place[0] is not None, place))
+
+
+@SAMPLING
+@pytest.mark.parametrize("side", ["next", "previous"])
+def test_copies_count_once_also_where_a_cut_falls_on_them(rows, sample_one_in, side):
+    plain, raw = (Series(["key"], ["at", "id"], sample_one_in, has_copies) for has_copies in (False, True))
+    found = getattr(raw, f"with_{side}")(rows.union(rows).union(rows.where("id % 2 = 0")), "value")
+    assert by_row(found, side) == by_row(getattr(plain, f"with_{side}")(rows, "value"), side)
