@@ -129,12 +129,18 @@ def rebuild_history(
     return report(folder, f"{stage}_stage_report", stack(measures)).drop("byte_count")
 
 
-def export_dialect_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export telemetry as JSON lines under each maker's own keys, one folder per family, and read it back."""
+def export_dialect_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compression: str | None = None
+) -> DataFrame:
+    """Export telemetry as JSON lines under each maker's own keys, one folder per family, and read it back.
+
+    A large export is gzipped, unless ``compression`` (gzip or none) decides.
+    """
     warehouse = Warehouse(spark, data_dir)
-    aliases = warehouse.lookups.dialects()
+    telemetry, aliases = warehouse["telemetry"], warehouse.lookups.dialects()
+    options = line_file_options(telemetry, compression)
     written = Table(output_folder(spark, out_dir) / "dialect_archive").publish(
-        dialects.to_dialect_lines(warehouse["telemetry"], aliases), partition_by=["vehicle_type"], file_format="text"
+        dialects.to_dialect_lines(telemetry, aliases), partition_by=["vehicle_type"], file_format="text", **options
     )
     return dialects.describe_dialect_lines(written, aliases)
 

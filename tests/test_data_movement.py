@@ -122,3 +122,13 @@ def test_rolling_up_and_metering_drop_copies_in_their_own_sort(spark, shuffles_o
     metered = materialize(attribution.meter_legs(telemetry, frame(spark, "legs", [leg("L1")])))
     assert values(metered, "interval_count", "measured_km") == [(2, 20)]
     assert shuffles_of("cumulative_distance_km") == 1
+
+
+def test_a_large_export_is_compressed_unless_plain_text_is_asked_for(spark, large_dir, out_dir):
+    lines = values(exports.export_dialect_archive(spark, large_dir, out_dir), "line_text")
+    assert len(lines) == MANY
+    assert sorted(unzipped_lines(spark, out_dir, "dialect_archive", "vehicle_type=human_driven")) == lines
+    exports.export_dialect_archive(spark, large_dir, out_dir, compression="none")
+    (folder,) = published(spark, out_dir, "dialect_archive").folders()
+    plain = [line for file in Path(folder).glob("*/part-*") for line in file.read_text("utf-8").splitlines()]
+    assert sorted(plain) == lines
