@@ -74,24 +74,25 @@ def encode_rows(rows: DataFrame, kind: str, *more: Column) -> DataFrame:
     return marked.select(*_envelope(kind), json.encode(*json.encodable(marked.schema)).alias("body"), *more)
 
 
-def telemetry_messages(telemetry: DataFrame) -> DataFrame:
-    """Each distinct ping as a JSON message keyed by vehicle."""
-    return encode_rows(telemetry.distinct(), "telemetry")
+def telemetry_messages(telemetry: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """Each distinct ping as a JSON message keyed by vehicle. ``keep_copies`` leaves repeats to a later step."""
+    return encode_rows(telemetry if keep_copies else telemetry.distinct(), "telemetry")
 
 
-def rollup_messages(vehicle_days: DataFrame) -> DataFrame:
-    """Each distinct daily snapshot as a JSON message keyed by vehicle."""
-    return encode_rows(vehicle_days.distinct(), "rollup")
+def rollup_messages(vehicle_days: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """:func:`telemetry_messages` for daily snapshots."""
+    return encode_rows(vehicle_days if keep_copies else vehicle_days.distinct(), "rollup")
 
 
-def shipment_messages(leg_changes: DataFrame) -> DataFrame:
-    """Each distinct leg change as a JSON message keyed by vehicle."""
-    return encode_rows(leg_changes.distinct(), "shipment")
+def shipment_messages(leg_changes: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """:func:`telemetry_messages` for leg changes."""
+    return encode_rows(leg_changes if keep_copies else leg_changes.distinct(), "shipment")
 
 
-def in_key_order(messages: DataFrame) -> DataFrame:
+def in_key_order(messages: DataFrame, keep_copies: bool = True) -> DataFrame:
     """Add ``sequence_number``, which numbers each key's messages from 1 in the order of their events.
 
-    The copies of a message share a number.
+    The copies of a message share a number. Without ``keep_copies`` only one of them stays.
     """
-    return Series(["message_key"], ["event_at", "kind", "record_id"]).ranked(messages, "sequence_number")
+    series = Series(["message_key"], ["event_at", "kind", "record_id"], has_copies=True)
+    return (series.ranked if keep_copies else series.numbered)(messages, "sequence_number")

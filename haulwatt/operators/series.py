@@ -63,7 +63,7 @@ class Series:
     """The rows of each ``keys`` value, in ``order``. No two rows may share both keys and order.
 
     One row in ``sample_one_in`` competes to be a cut point. If the series ``has_copies``, the methods that find
-    neighbours keep one of all equal rows. Their own sort brings those together, which saves a shuffle.
+    neighbours or number rows keep one of all equal rows. Their own sort brings those together, which saves a shuffle.
     """
 
     keys: Sequence[str]
@@ -117,6 +117,8 @@ class Series:
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its series, from 1."""
+        if self.has_copies:
+            return self._ranked(rows, name, *self._compared(rows)).where("_is_first").select(*rows.columns, name)
         counted = self.with_earlier(rows, **{name: Measure(F.sum, F.lit(1))})
         return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
@@ -236,10 +238,12 @@ class Series:
         carried = _carried_in(_of_cut_keys(segmented.where(contributes)), measures)
         return self._with_carried(local, carried, measures).select(*rows.columns, *measures)
 
-    def _ranked(self, rows: DataFrame, name: str) -> DataFrame:
-        segmented, count = self._located(rows), {name: Measure(F.sum, F.lit(1))}
-        local = segmented.withColumn(name, F.dense_rank().over(self._within_segment()))
-        carried = _carried_in(_of_cut_keys(segmented), count, {name: F.count_distinct(_POSITION)})
+    def _ranked(self, rows: DataFrame, name: str, *then: str) -> DataFrame:
+        segmented, count, window = self._located(rows), {name: Measure(F.sum, F.lit(1))}, self._within_segment(*then)
+        is_first = F.row_number().over(window) == F.rank().over(window)
+        local = segmented.withColumns({name: F.dense_rank().over(window), "_is_first": is_first})
+        places = F.count_distinct(_POSITION, *map(F.xxhash64, then))
+        carried = _carried_in(_of_cut_keys(segmented), count, {name: places})
         return self._with_carried(local, carried, count)
 
     def _with_carried(self, local: DataFrame, carried: DataFrame, measures: dict[str, Measure]) -> DataFrame:

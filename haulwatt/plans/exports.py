@@ -168,13 +168,13 @@ def ledger_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _outgoing(warehouse: Warehouse, kind: str, families: Sequence[str]) -> DataFrame:
     is_chosen = F.col("vehicle_type").isin(*families) if families else F.lit(True)
     if kind == "telemetry":
-        return archive.telemetry_messages(warehouse["telemetry"].where(is_chosen))
+        return archive.telemetry_messages(warehouse["telemetry"].where(is_chosen), keep_copies=True)
     if kind == "shipment":
-        return archive.shipment_messages(warehouse["leg_changes"].where(is_chosen))
+        return archive.shipment_messages(warehouse["leg_changes"].where(is_chosen), keep_copies=True)
     days = warehouse["vehicle_days"]
     if families:
         days = days.join(warehouse["vehicles"].where(is_chosen), "vehicle_id", "left_semi")
-    return archive.rollup_messages(days)
+    return archive.rollup_messages(days, keep_copies=True)
 
 
 def publish_keyed_messages(
@@ -190,7 +190,7 @@ def publish_keyed_messages(
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, out_dir)
     outgoing = [_outgoing(warehouse, kind, families) for kind in _GRAINS[grain]]
     topic = Topic(folder / "topic")
-    sent_at = topic.send(archive.in_key_order(stack(outgoing)))
+    sent_at = topic.send(archive.in_key_order(stack(outgoing), keep_copies=False))
     headers = {"kind": "string", "record_id": "string", "event_at": "timestamp"}
     published = topic.read(sent_at, headers)
     expected = stack(messages.select("kind", "message_key", "record_id").distinct() for messages in outgoing)

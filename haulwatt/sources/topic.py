@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from haulwatt.sources.paths import Location
 from haulwatt.sources.schemas import HUB_MESSAGES, ddl
+from haulwatt.sources.tables import PARQUET_OPTIONS
 
 _ORDER_HEADER = "sequence_number"
 
@@ -32,7 +33,8 @@ class Topic:
         just_after = F.unix_micros(F.max("enqueued_at")) + 1
         micros = self.read().agg(F.greatest(F.unix_micros(F.current_timestamp()), just_after)).first()[0]
         enqueued_at = F.timestamp_micros(F.lit(micros))
-        messages.withColumn("enqueued_at", enqueued_at).write.mode("append").parquet(self.location.path)
+        writer = messages.withColumn("enqueued_at", enqueued_at).write.options(**PARQUET_OPTIONS)
+        writer.mode("append").parquet(self.location.path)
         return enqueued_at
 
     def read(self, since: Column | datetime | None = None, headers: dict[str, str] | None = None) -> DataFrame:

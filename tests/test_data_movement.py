@@ -132,3 +132,10 @@ def test_a_large_export_is_compressed_unless_plain_text_is_asked_for(spark, larg
     (folder,) = published(spark, out_dir, "dialect_archive").folders()
     plain = [line for file in Path(folder).glob("*/part-*") for line in file.read_text("utf-8").splitlines()]
     assert sorted(plain) == lines
+
+
+def test_one_shuffle_numbers_published_messages_and_drops_only_their_exact_copies(spark, warehouse, shuffles_of):
+    pings = driven_twice()
+    result = exports.publish_keyed_messages(spark, warehouse(telemetry=[*pings, pings[0] | {"soc_pct": 1.0}]))
+    assert values(result, "key_position", "event_at") == [(1, at(0)), (2, at(0)), (3, at(60)), (4, at(120))]
+    assert shuffles_of("body|battery_temp_c") == 1

@@ -152,3 +152,9 @@ def test_copies_count_once_also_where_a_cut_falls_on_them(rows, sample_one_in, s
     plain, raw = (Series(["key"], ["at", "id"], sample_one_in, has_copies) for has_copies in (False, True))
     found = getattr(raw, f"with_{side}")(rows.union(rows).union(rows.where("id % 2 = 0")), "value")
     assert by_row(found, side) == by_row(getattr(plain, f"with_{side}")(rows, "value"), side)
+
+
+@SAMPLING
+def test_copies_are_numbered_once_across_cuts(rows, groups, sample_one_in):
+    numbered = Series(["key"], ["at", "id"], sample_one_in, has_copies=True).numbered(rows.union(rows), "number")
+    assert by_row(numbered, "number") == {(row["key"], row["id"]): row["id"] + 1 for group in groups for row in group}
