@@ -10,10 +10,10 @@ from haulwatt.functions.columns import total
 from haulwatt.functions.energy import CHARGE_EFFICIENCY, grid_kwh, is_fast
 from haulwatt.operators.depots import with_nearest_depot
 from haulwatt.operators.messages import (
-    BY_VEHICLE,
     COUNTER_COLUMNS,
     MESSAGE_ORDER,
-    distinct_messages,
+    RAW_BY_VEHICLE,
+    for_pairing,
     step_measures,
     valid_intervals,
 )
@@ -40,8 +40,8 @@ def find_sessions(telemetry: DataFrame, *start_columns: str) -> DataFrame:
         F.when(is_open, F.col("soc_pct")).otherwise(F.col("next.soc_pct")).alias("end_soc_pct"),
     )
     readings = ("charge_session_id", "soc_pct", "charge_power_kw", *start_columns)
-    sessions = BY_VEHICLE.runs(
-        distinct_messages(telemetry, *COUNTER_COLUMNS, *readings),
+    sessions = RAW_BY_VEHICLE.runs(
+        for_pairing(telemetry, *COUNTER_COLUMNS, *readings),
         ahead=[*COUNTER_COLUMNS, "charge_session_id", "soc_pct"],
         member=F.col("charge_session_id").isNotNull(),
         continues=F.col("next.charge_session_id") == F.col("charge_session_id"),

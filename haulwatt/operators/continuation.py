@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatt.functions.energy import CHARGE_EFFICIENCY
-from haulwatt.functions.message import STATE_COLUMNS
+from haulwatt.functions.message import DRIVING_COLUMNS, STATE_COLUMNS
 from haulwatt.operators.charging import find_sessions
-from haulwatt.operators.messages import COUNTER_COLUMNS, MESSAGE_ORDER
+from haulwatt.operators.messages import COUNTER_COLUMNS, MESSAGE_ORDER, RAW_BY_VEHICLE
 from haulwatt.operators.rows import stack
 from haulwatt.operators.timeline import describe_intervals, find_trips
 from haulwatt.sources.workspace import concurrently, materialize
@@ -27,6 +27,9 @@ _MESSAGE = (
     *("soc_pct", "cargo_weight_kg", "charge_power_kw", "charge_session_id", "driver_id", "shipment_id"),
 )
 
+# What they read of the message after it. One sort pairs the messages for all three.
+_AHEAD = (*COUNTER_COLUMNS, *DRIVING_COLUMNS, "charge_session_id", "soc_pct")
+
 
 class Extension(NamedTuple):
     """The intervals that end in a range, the trips and sessions that it closes or leaves open, and the state after."""
@@ -67,14 +70,16 @@ def extend(telemetry: DataFrame, state: DataFrame | None = None) -> Extension:
     their open trips and sessions are returned again unchanged.
     """
     carried = [] if state is None else [state.select("vehicle_id", "last.*")]
-    messages = materialize(stack([telemetry.select("vehicle_id", *_MESSAGE), *carried]))
+    raw = stack([telemetry.select("vehicle_id", *_MESSAGE), *carried])
+    paired = RAW_BY_VEHICLE.paired(raw, *_AHEAD)
+    messages = materialize(paired.withColumn("next", F.col("next").dropFields("event_id")))
 
     def runs(find: Callable[[DataFrame], DataFrame], open_one: str, continued: Mapping[str, Column]) -> DataFrame:
         return materialize(find(messages) if state is None else _stitched(find(messages), state, open_one, continued))
 
     kinds = (find_trips, "open_trip", _continued_trip()), (find_sessions, "open_session", _continued_session())
     trips, sessions = concurrently(telemetry.sparkSession, (partial(runs, *kind) for kind in kinds))
-    after = messages.groupBy("vehicle_id").agg(F.max(F.struct(*_MESSAGE)).alias("last"))
+    after = messages.where(F.col("next").isNull()).select("vehicle_id", F.struct(*_MESSAGE).alias("last"))
     for name, found in {"open_trip": trips, "open_session": sessions}.items():
         after = after.join(found.where("is_open").select("vehicle_id", F.struct("*").alias(name)), "vehicle_id", "left")
     return Extension(describe_intervals(messages), trips, sessions, after)

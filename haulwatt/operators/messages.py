@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from haulwatt.functions.clock import HOUR, seconds_between
 from haulwatt.functions.columns import is_true
 from haulwatt.operators.rows import last_per
-from haulwatt.operators.series import Series
+from haulwatt.operators.series import Series, is_paired
 from haulwatt.sources.schemas import TELEMETRY, Schema
 
 IDENTITY = ("event_id", "vehicle_id", "ts")
@@ -45,6 +45,11 @@ def distinct_messages(telemetry: DataFrame, *columns: str) -> DataFrame:
     return narrow(telemetry, *columns).distinct()
 
 
+def for_pairing(telemetry: DataFrame, *columns: str) -> DataFrame:
+    """What ``RAW_BY_VEHICLE`` needs of raw telemetry. Messages that it has paired already stay as they are."""
+    return telemetry if is_paired(telemetry) else narrow(telemetry, *columns)
+
+
 def last_messages(telemetry: DataFrame, *columns: str) -> DataFrame:
     """Each vehicle's last message, with its identity and the given columns."""
     return last_per(narrow(telemetry, *columns), ["vehicle_id"], MESSAGE_ORDER)
@@ -68,16 +73,16 @@ def step_measures(earlier: str = "", later: str = "next.") -> dict[str, Column]:
 
 
 def with_intervals(messages: DataFrame, ahead: Sequence[str] = ()) -> DataFrame:
-    """Add to distinct messages the step to the vehicle's next one, and its ``ahead`` columns under ``next``.
+    """Add to each distinct message the step to the vehicle's next one, and its ``ahead`` columns under ``next``.
 
     A vehicle's last message stays, with a null ``next`` and an invalid step.
     """
-    return BY_VEHICLE.with_next(messages, *COUNTER_COLUMNS, *ahead).withColumns(step_measures())
+    return RAW_BY_VEHICLE.with_next(messages, *COUNTER_COLUMNS, *ahead).withColumns(step_measures())
 
 
 def intervals(telemetry: DataFrame, *columns: str, ahead: Sequence[str] = ()) -> DataFrame:
     """:func:`with_intervals` over the distinct messages of raw telemetry, keeping ``columns``."""
-    return with_intervals(distinct_messages(telemetry, *COUNTER_COLUMNS, *columns, *ahead), ahead)
+    return with_intervals(for_pairing(telemetry, *COUNTER_COLUMNS, *columns, *ahead), ahead)
 
 
 def valid_intervals(telemetry: DataFrame, *columns: str, ahead: Sequence[str] = ()) -> DataFrame:

@@ -73,7 +73,11 @@ class Series:
 
     def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the struct ``next``: the order columns and ``columns`` of the following row, or null."""
-        return self._with_neighbour(rows, columns, forward=True).drop(_SEGMENT)
+        return self.paired(rows, *columns).drop(_SEGMENT)
+
+    def paired(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """:meth:`with_next` in a form that can be stored, and that it and :meth:`runs` take without pairing again."""
+        return rows if is_paired(rows) else self._with_neighbour(rows, columns, forward=True)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the struct ``previous``: the order columns and ``columns`` of the preceding row, or null."""
@@ -153,7 +157,7 @@ class Series:
         in the same one. These and the measures can read the ``ahead`` columns from ``next``.
         """
         ends = F.col("next").isNull() | ~F.coalesce(continues, F.lit(False))
-        members = self._with_neighbour(rows, ahead, forward=True).where(member).withColumn("_ends", ends)
+        members = self.paired(rows, *ahead).where(member).withColumn("_ends", ends)
         pieces = (
             members.withColumn("_piece", F.count_if("_ends").over(_earlier(self._within_segment())))
             .groupBy(*self.keys, _SEGMENT, "_piece")
@@ -252,6 +256,11 @@ class Series:
         return joined.withColumns(whole)
 
 
+def is_paired(rows: DataFrame) -> bool:
+    """Whether rows come from :meth:`Series.paired`."""
+    return _SEGMENT in rows.columns
+
+
 def with_cuts_passed(rows: DataFrame, name: str, cuts: str, position: str, most_cuts: int) -> DataFrame:
     """Add how many elements of the sorted array ``cuts`` lie at or before each row's ``position``."""
     rows = rows.withColumn(name, F.lit(0))

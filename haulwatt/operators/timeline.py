@@ -24,7 +24,9 @@ from haulwatt.operators.messages import (
     COUNTER_COLUMNS,
     IDENTITY,
     MESSAGE_ORDER,
+    RAW_BY_VEHICLE,
     distinct_messages,
+    for_pairing,
     intervals,
     narrow,
     step_measures,
@@ -74,8 +76,8 @@ def find_trips(telemetry: DataFrame) -> DataFrame:
     Trips come from state, because the live feed carries no ignition events. Silence ends no trip.
     """
     step = step_measures()
-    trips = BY_VEHICLE.runs(
-        distinct_messages(telemetry, *COUNTER_COLUMNS, *DRIVING_COLUMNS, "driver_id", "shipment_id"),
+    trips = RAW_BY_VEHICLE.runs(
+        for_pairing(telemetry, *COUNTER_COLUMNS, *DRIVING_COLUMNS, "driver_id", "shipment_id"),
         ahead=[*COUNTER_COLUMNS, *DRIVING_COLUMNS],
         member=is_driving(),
         continues=(F.col("next.route_id") == F.col("route_id")) & ~F.col("next.is_charging"),

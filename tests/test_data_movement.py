@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from haulwatt.operators import attribution, history
-from haulwatt.plans import exports, refresh, staging
+from haulwatt.operators.series import Series
+from haulwatt.plans import exports, refresh, series, staging
 from haulwatt.sources.paths import Location
 from haulwatt.sources.workspace import materialize
 from haulwatt.streaming import board, ordering
@@ -139,3 +140,11 @@ def test_one_shuffle_numbers_published_messages_and_drops_only_their_exact_copie
     result = exports.publish_keyed_messages(spark, warehouse(telemetry=[*pings, pings[0] | {"soc_pct": 1.0}]))
     assert values(result, "key_position", "event_at") == [(1, at(0)), (2, at(0)), (3, at(60)), (4, at(120))]
     assert shuffles_of("body|battery_temp_c") == 1
+
+
+def test_a_daily_run_pairs_its_messages_once_for_intervals_trips_and_sessions(small_spark, warehouse, monkeypatch):
+    pairings, pair = [], Series._with_neighbour
+    monkeypatch.setattr(Series, "_with_neighbour", lambda *given, **side: pairings.append(1) or pair(*given, **side))
+    result = series.continue_series_from_state(small_spark, warehouse(telemetry=driven_twice(route_id="R1")))
+    assert values(result, "last_ts", "interval_count", "open_trip_km") == [(at(120), 2, 20)]
+    assert len(pairings) == 1
