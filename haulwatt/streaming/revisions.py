@@ -76,7 +76,7 @@ class RevisedTable(ABC):
     def absorb(self, batch: DataFrame) -> None:
         """Log a batch and bring the results up to date. Absorbing it again changes nothing."""
         batch = batch.select(*self.log_schema)
-        self.log.append(batch.distinct())
+        self.log.append(batch)
         if self.table.exists():
             self._revise(batch)
         else:
@@ -85,7 +85,9 @@ class RevisedTable(ABC):
 
     def _revise(self, batch: DataFrame) -> None:
         keys, summary = list(self.keys), self.summary()
-        arrivals = batch.groupBy(*keys).agg(F.min("ts").alias("earliest"), F.collect_set(utc_date("ts")).alias("days"))
+        per_day = batch.groupBy(*keys, utc_date("ts").alias("day")).agg(F.min("ts").alias("ts"))
+        extent = F.min("ts").alias("earliest"), F.collect_list("day").alias("days")
+        arrivals = materialize(per_day.groupBy(*keys).agg(*extent))
         late = arrivals.join(summary, keys).where(self.is_late()).select(*keys)
         known = summary
         if not late.isEmpty():

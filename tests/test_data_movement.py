@@ -13,7 +13,7 @@ from haulwatt.operators.series import Series
 from haulwatt.plans import exports, refresh, series, staging
 from haulwatt.sources.paths import Location
 from haulwatt.sources.workspace import materialize
-from haulwatt.streaming import board, ordering
+from haulwatt.streaming import board, ordering, usage
 from haulwatt.streaming.replay import Replay
 from haulwatt.streaming.sinks import each_batch
 from tests.awkward_fleet import MAKERS, as_sent
@@ -148,3 +148,10 @@ def test_a_daily_run_pairs_its_messages_once_for_intervals_trips_and_sessions(sm
     result = series.continue_series_from_state(small_spark, warehouse(telemetry=driven_twice(route_id="R1")))
     assert values(result, "last_ts", "interval_count", "open_trip_km") == [(at(120), 2, 20)]
     assert len(pairings) == 1
+
+
+def test_an_increment_is_shuffled_once_on_its_way_into_daily_usage(small_spark, warehouse, shuffles_of):
+    late = ping(30, cumulative_distance_km=4.0, received_at=at(days=1))
+    result = usage.incremental_daily_usage(small_spark, warehouse(telemetry=[*driven_twice(), late, late]))
+    assert values(result, "interval_count", "distance_km") == [(3, 20)]
+    assert shuffles_of("cumulative_distance_km") == 2
